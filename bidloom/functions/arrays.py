@@ -12,6 +12,10 @@ def constant(value: dict | list | tuple, data_type: str = "array<string>") -> Co
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def struct_of(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -27,7 +27,8 @@ def is_blank(text: Column | str) -> Column:
 
 def collapse_space(text: Column | str) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"[{_SPACE}]+", " "))
+    # A lone space is left alone, so that ordinary text passes without a single replacement.
+    return F.trim(F.regexp_replace(text, f"[{_SPACE}](?:[{_SPACE}]+|(?<! ))", " "))
 
 
 def clean_text(text: Column | str) -> Column:

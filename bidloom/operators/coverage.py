@@ -6,7 +6,7 @@ Each measure is a small column computed beside the page, followed by an aggregat
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.arrays import let
+from bidloom.functions.arrays import let, struct_of
 from bidloom.operators.details import field_names
 from bidloom.schema import DETAIL_FIELDS, RUN_KEY
 
@@ -76,9 +76,9 @@ def unmapped_pairs(origins: Column) -> Column:
         pairs = F.filter(origin["pairs"], lambda pair: pair["rule"].isNull())
         return F.transform(
             pairs,
-            lambda pair: F.struct(
-                F.struct(origin["origin"].alias("origin"), F.lower(pair["caption"]).alias("caption")).alias("place"),
-                pair["value_text"].alias("value_text"),
+            lambda pair: struct_of(
+                place=struct_of(origin=origin["origin"], caption=F.lower(pair["caption"])),
+                value_text=pair["value_text"],
             ),
         )
 

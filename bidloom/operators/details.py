@@ -12,6 +12,7 @@ corrects four of them:
 * an empty value never overwrites an earlier one.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,73 +20,36 @@ from pyspark.sql import functions as F
 
 from bidloom.catalog import Template, page_template
 from bidloom.functions import outline
-from bidloom.functions.arrays import constant, first_where, let, span
+from bidloom.functions.arrays import constant, first_where, let, span, struct_of
 from bidloom.functions.text import clean_text, or_empty
 from bidloom.functions.values import digits_and_dots, first_number
 from bidloom.schema import DETAIL_FIELDS
 
 
-@cache
-def caption_pairs(templates: tuple[Template, ...], strict: bool = False) -> Column:
-    """The pairs in an outlined page's caption tables: an array of ``(caption, value_text, rule)`` in page order."""
-    template = page_template(templates)
-    tables = F.filter("tables", lambda table: outline.has_class(table, template["table_class"]))
-    rows = F.flatten(F.transform(tables, outline.rows_of))
-    starts = F.flatten(F.transform(rows, lambda row: _pair_starts(row, template)))
+def field_names(fields: Sequence[str] = DETAIL_FIELDS) -> Column:
+    return constant(tuple(fields))
 
-    def text_at(position: Column) -> Column:
-        return clean_text(outline.raw_text(F.col("cells")[position]))
-
-    def pair(start: Column) -> Column:
-        value = F.when(start["role"] == "P", text_at(start["position"] + 1)).otherwise("")
-        return let(
-            text_at(start["position"]),
-            lambda caption: _pair(caption, value, matching_rule(caption, template["caption_rules"], strict)),
-        )
 
-    return F.transform(starts, pair)
+def caption_pairs(templates: tuple[Template, ...], strict: bool = False) -> Column:
+    """The pairs in an outlined page's caption tables: an array of ``(caption, value_text, rule)`` in page order."""
+    return F.transform(_find_caption_pairs(templates, strict), _read_pair)
 
 
-@cache
 def section_pairs(templates: tuple[Template, ...], strict: bool = False) -> Column:
     """An outlined page's named sections: an array of ``(section_no, section_label, pairs)`` in section order."""
-    template = page_template(templates)
-
-    def pair(row: Column, rules: Column) -> Column:
-        cells = span(F.col("cells"), row["first_cell"] + 1, row["n_cells"] - 1)
-        if strict:
-            cells = let(cells, lambda rest: _before_next_caption(rest, template))
-        value = clean_text(F.array_join(F.transform(cells, outline.raw_text), " "))
-        return let(
-            clean_text(outline.raw_text(outline.cell_at(row, 0))),
-            lambda caption: _pair(caption, value, matching_rule(caption, rules)),
-        )
-
-    def read_section(section: Column) -> Column:
-        rows = let(outline.table_around(section["section_label"]), outline.rows_of)
-        pairs = F.transform(F.filter(rows, lambda row: row["n_cells"] >= 2), lambda row: pair(row, section["rules"]))
-        return F.struct(
-            section["section_no"].alias("section_no"),
-            section["section_label"].alias("section_label"),
-            F.coalesce(pairs, F.array()).alias("pairs"),
-        )
-
-    return F.transform(template["sections"], read_section)
+    return F.transform(
+        _find_section_pairs(templates, strict, None),
+        lambda section: section.withField("pairs", F.transform(section["pairs"], _read_pair)),
+    )
 
 
 def pairs_by_origin(templates: tuple[Template, ...], strict: bool = False) -> Column:
     """All pairs of an outlined page: an array of ``(origin, pairs)``, the origin being "generic" or a section label."""
-
-    def origin(name: Column, pairs: Column) -> Column:
-        return F.struct(name.alias("origin"), pairs.alias("pairs"))
-
-    sections = F.transform(section_pairs(templates, strict), lambda each: origin(each["section_label"], each["pairs"]))
-    return F.concat(F.array(origin(F.lit("generic"), caption_pairs(templates, strict))), sections)
-
-
-def field_names() -> Column:
-    """``DETAIL_FIELDS`` as an array."""
-    return constant(DETAIL_FIELDS)
+    generic = struct_of(origin=F.lit("generic"), pairs=caption_pairs(templates, strict))
+    sections = F.transform(
+        section_pairs(templates, strict), lambda each: struct_of(origin=each["section_label"], pairs=each["pairs"])
+    )
+    return F.concat(F.array(generic), sections)
 
 
 def matching_rule(caption: Column, rules: Column, strict: bool = False) -> Column:
@@ -105,55 +69,57 @@ def matching_rule(caption: Column, rules: Column, strict: bool = False) -> Colum
 
 
 @cache
-def field_values(templates: tuple[Template, ...], strict: bool = False) -> Column:
-    """The record of an outlined page, as an array in ``DETAIL_FIELDS`` order.
+def field_values(
+    templates: tuple[Template, ...], strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS
+) -> Column:
+    """The record of an outlined page, as an array in the order of ``fields``. Other fields are not read.
 
     The page's own link is written first, then the caption pairs, then the sections. A field's last write wins.
     """
     to_amount = first_number if strict else digits_and_dots
-
-    def write(field: Column, value: Column) -> Column:
-        return F.struct(field.alias("field"), value.alias("value"))
+    wanted = field_names(fields)
 
     def write_of(pair: Column) -> Column:
-        rule, text = pair["rule"], pair["value_text"]
-        return write(rule["field_name"], F.when(rule["is_amount"], to_amount(text)).otherwise(text))
-
-    def last_writes(latest_first: Column) -> Column:
-        return let(
-            latest_first["field"],
-            lambda written: F.transform(
-                field_names(),
-                lambda field: or_empty(F.get(latest_first, F.array_position(written, field).cast("int") - 1)["value"]),
-            ),
+        rule, text = pair["rule"], _value_text(pair)
+        return struct_of(field=rule["field_name"], value=F.when(rule["is_amount"], to_amount(text)).otherwise(text))
+
+    def last_writes(latest_first: Column, written: Column) -> Column:
+        return F.transform(
+            wanted, lambda field: or_empty(F.get(latest_first, F.array_position(written, field).cast("int") - 1)["value"])
         )
 
-    pairs = F.concat(caption_pairs(templates, strict), F.flatten(section_pairs(templates, strict)["pairs"]))
-    writes = F.transform(pairs, write_of)
+    sections = _find_section_pairs(templates, strict, fields)
+    pairs = F.concat(_find_caption_pairs(templates, strict), F.flatten(sections["pairs"]))
+    writes = F.transform(F.filter(pairs, lambda pair: F.array_contains(wanted, pair["rule"]["field_name"])), write_of)
     if strict:
-        writes = F.filter(writes, lambda each: each["value"] != "")
-    own_link = F.array(write(F.lit("tender_detail_url"), F.col("url")))
-    return let(F.reverse(F.concat(own_link, writes)), last_writes)
+        writes = F.filter(writes, lambda write: write["value"] != "")
+    own_link = F.array(struct_of(field=F.lit("tender_detail_url"), value=F.col("url")))
+    return let(
+        F.reverse(F.concat(own_link, writes)),
+        lambda latest_first: let(latest_first["field"], lambda written: last_writes(latest_first, written)),
+    )
 
 
 def contested_fields(templates: tuple[Template, ...]) -> Column:
     """The fields of an outlined page that several pairs write to: an array of ``(field_name, n_writes, value)``."""
 
-    def describe(written: Column, field: Column, value: Column) -> Column:
-        n_writes = F.size(written) - F.size(F.array_remove(written, field))
-        return F.struct(field.alias("field_name"), n_writes.alias("n_writes"), value.alias("value"))
+    def count_writes(written: Column) -> Column:
+        return F.zip_with(
+            field_names(),
+            field_values(templates),
+            lambda field, value: struct_of(
+                field_name=field, n_writes=F.size(written) - F.size(F.array_remove(written, field)), value=value
+            ),
+        )
 
-    fields = let(
-        F.flatten(pairs_by_origin(templates)["pairs"])["rule"]["field_name"],
-        lambda written: F.zip_with(field_names(), field_values(templates), lambda field, value: describe(written, field, value)),
-    )
+    fields = let(F.flatten(pairs_by_origin(templates)["pairs"])["rule"]["field_name"], count_writes)
     return F.filter(fields, lambda field: field["n_writes"] > 1)
 
 
-def widen(pages: DataFrame, values: str) -> DataFrame:
-    """Replace a column of ``field_values`` by one column per field."""
-    fields = (f"{values}[{position}] AS {name}" for position, name in enumerate(DETAIL_FIELDS))
-    return pages.selectExpr(f"* EXCEPT ({values})", *fields)
+def widen(pages: DataFrame, fields: Sequence[str] = DETAIL_FIELDS) -> DataFrame:
+    """Replace the column ``field_values`` by one column per field."""
+    columns = (f"field_values[{position}] AS {name}" for position, name in enumerate(fields))
+    return pages.selectExpr("* EXCEPT (field_values)", *columns)
 
 
 def one_row_per_pair(pages: DataFrame) -> DataFrame:
@@ -164,8 +130,61 @@ def one_row_per_pair(pages: DataFrame) -> DataFrame:
     )
 
 
-def _pair(caption: Column, value: Column, rule: Column) -> Column:
-    return F.struct(caption.alias("caption"), value.alias("value_text"), rule.alias("rule"))
+@cache
+def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column:
+    template = page_template(templates)
+    tables = F.filter("tables", lambda table: outline.has_class(table, template["table_class"]))
+    rows = F.flatten(F.transform(tables, outline.rows_of))
+    return F.transform(
+        F.flatten(F.transform(rows, lambda row: _pair_starts(row, template))),
+        lambda start: _find_pair(start["position"], (start["role"] == "P").cast("int"), template["caption_rules"], strict),
+    )
+
+
+@cache
+def _find_section_pairs(templates: tuple[Template, ...], strict: bool, fields: tuple[str, ...] | None) -> Column:
+    """The sections that can fill any of ``fields``, or all sections, each with its found pairs."""
+    template = page_template(templates)
+
+    def n_value_cells(row: Column) -> Column:
+        if not strict:
+            return row["n_cells"] - 1
+        rest = span(F.col("cells"), row["first_cell"] + 1, row["n_cells"] - 1)
+        is_caption = F.transform(rest, lambda cell: outline.has_class(cell, template["caption_class"]))
+        return F.array_position(F.array_append(is_caption, True), True).cast("int") - 1
+
+    def find_section(section: Column) -> Column:
+        rows = let(outline.table_around(section["section_label"]), outline.rows_of)
+        pairs = F.transform(
+            F.filter(rows, lambda row: row["n_cells"] >= 2),
+            lambda row: _find_pair(row["first_cell"], n_value_cells(row), section["rules"]),
+        )
+        return struct_of(
+            section_no=section["section_no"], section_label=section["section_label"], pairs=F.coalesce(pairs, F.array())
+        )
+
+    sections = template["sections"]
+    if fields:
+        sections = F.filter(sections, lambda each: F.arrays_overlap(each["rules"]["field_name"], field_names(fields)))
+    return F.transform(sections, find_section)
+
+
+def _find_pair(caption_at: Column, n_value_cells: Column, rules: Column, strict: bool = False) -> Column:
+    """A caption, its rule and the span of the cells behind it. The value is read only if it is needed."""
+    return let(
+        clean_text(outline.raw_text(F.col("cells")[caption_at])),
+        lambda caption: struct_of(
+            caption=caption, rule=matching_rule(caption, rules, strict), first_cell=caption_at + 1, n_cells=n_value_cells
+        ),
+    )
+
+
+def _value_text(pair: Column) -> Column:
+    return clean_text(F.array_join(F.transform(outline.cells_of(pair), outline.raw_text), " "))
+
+
+def _read_pair(pair: Column) -> Column:
+    return struct_of(caption=pair["caption"], value_text=_value_text(pair), rule=pair["rule"])
 
 
 def _pair_starts(row: Column, template: Column) -> Column:
@@ -181,12 +200,5 @@ def _pair_starts(row: Column, template: Column) -> Column:
         return F.when(outline.has_class(cell, template["caption_class"]), as_caption).when(is_value, "v").otherwise("-")
 
     paired = F.regexp_replace(F.array_join(F.transform(outline.cells_of(row), letter), ""), "[cb][vb]", "P-")
-    cells = F.transform(
-        F.split(paired, ""), lambda role, at: F.struct((row["first_cell"] + at).alias("position"), role.alias("role"))
-    )
+    cells = F.transform(F.split(paired, ""), lambda role, at: struct_of(position=row["first_cell"] + at, role=role))
     return F.filter(cells, lambda cell: cell["role"].isin("P", "c", "b"))
-
-
-def _before_next_caption(cells: Column, template: Column) -> Column:
-    is_caption = F.transform(cells, lambda cell: outline.has_class(cell, template["caption_class"]))
-    return F.slice(cells, 1, F.array_position(F.array_append(is_caption, True), True).cast("int") - 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.catalog import Template, page_template
 from bidloom.functions import outline
+from bidloom.functions.arrays import struct_of
 from bidloom.functions.links import resolve_link
 from bidloom.functions.text import or_empty, trimmed
 from bidloom.functions.values import to_stamp, whole_number
@@ -29,10 +30,10 @@ def directory_entries(templates: tuple[Template, ...]) -> Column:
 
     def entry(row: Column) -> Column:
         count_cell = outline.cell_at(row, template["count_cell"])
-        return F.struct(
-            or_empty(name_of(row)).alias("org_name"),
-            outline.tight_text(count_cell).alias("tender_count"),
-            resolve_link(F.col("base_url"), outline.first_href(count_cell)).alias("org_url"),
+        return struct_of(
+            org_name=or_empty(name_of(row)),
+            tender_count=outline.tight_text(count_cell),
+            org_url=resolve_link(F.col("base_url"), outline.first_href(count_cell)),
         )
 
     rows = outline.data_rows(template["row_marker"], template["directory_cells"], lambda row: name_of(row) != "")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidloom.catalog import Template, page_template
 from bidloom.functions import outline
-from bidloom.functions.arrays import first_where, let
+from bidloom.functions.arrays import first_where, let, struct_of
 from bidloom.functions.links import resolve_link
 from bidloom.functions.text import or_empty
 from bidloom.functions.values import last_tender_id
@@ -36,13 +36,13 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
         return outline.cell_at(row, template["title_cell"])
 
     def tender(row: Column, title: Column, href: Column) -> Column:
-        return F.struct(
-            title.alias("title"),
-            or_empty(outline.spaced_text(outline.cell_at(row, 1))).alias("published_text"),
-            or_empty(outline.spaced_text(outline.cell_at(row, 2))).alias("closing_text"),
-            last_tender_id(title).alias("tender_id"),
-            href.alias("href"),
-            F.when(href.contains(template["link_marker"]), resolve_link(F.col("base_url"), href)).alias("detail_url"),
+        return struct_of(
+            title=title,
+            published_text=or_empty(outline.spaced_text(outline.cell_at(row, 1))),
+            closing_text=or_empty(outline.spaced_text(outline.cell_at(row, 2))),
+            tender_id=last_tender_id(title),
+            href=href,
+            detail_url=F.when(href.contains(template["link_marker"]), resolve_link(F.col("base_url"), href)),
         )
 
     def read_row(row: Column) -> Column:

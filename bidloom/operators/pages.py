@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from bidloom.catalog import Portal, portal_setting
 from bidloom.functions import markup, outline
+from bidloom.functions.arrays import struct_of
 from bidloom.functions.text import challenge_indicators, clean_text, is_blank, normalised
 from bidloom.operators.keyed import last_by
 from bidloom.schema import PAGE_KEY, PAGE_KINDS
@@ -70,15 +71,15 @@ def positioned_cells() -> Column:
     """The cells of an outlined page, row by row, as an array. A nested cell appears under every enclosing row."""
 
     def describe(row: Column, row_pos: Column, cell: Column, cell_pos: Column) -> Column:
-        return F.struct(
-            row_pos.alias("row_pos"),
-            cell_pos.alias("cell_pos"),
-            row["marker"].alias("row_marker"),
-            cell["classes"].alias("classes"),
-            outline.first_href(cell).alias("href"),
-            outline.tight_text(cell).alias("tight_text"),
-            outline.spaced_text(cell).alias("spaced_text"),
-            clean_text(outline.raw_text(cell)).alias("clean_text"),
+        return struct_of(
+            row_pos=row_pos,
+            cell_pos=cell_pos,
+            row_marker=row["marker"],
+            classes=cell["classes"],
+            href=outline.first_href(cell),
+            tight_text=outline.tight_text(cell),
+            spaced_text=outline.spaced_text(cell),
+            clean_text=clean_text(outline.raw_text(cell)),
         )
 
     def cells_in(row: Column, row_pos: Column) -> Column:

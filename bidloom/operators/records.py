@@ -46,10 +46,11 @@ def follow_links(stubs: DataFrame, details: DataFrame) -> DataFrame:
 
     The detail page's ID wins, and the listing's stands in when the page gave none.
     """
+    fields = [name for name in details.columns if name in DETAIL_FIELDS]
     pages = details.where(F.col("page_no") == 1).select(
-        *RUN_KEY, F.col("url").alias("detail_url"), values.to_stamp("run_ts").alias("fetch_date"), *DETAIL_FIELDS
+        *RUN_KEY, F.col("url").alias("detail_url"), values.to_stamp("run_ts").alias("fetch_date"), *fields
     )
-    links = stubs.withColumnsRenamed({"tender_id": "listing_id", "org_name": "organisation"}).drop("title")
+    links = stubs.withColumnsRenamed({"tender_id": "listing_id", "org_name": "organisation"})
     return look_up(links, pages, [*RUN_KEY, "detail_url"], "left").withColumns(
         {
             "source_website": F.col("source"),

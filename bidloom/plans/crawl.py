@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from bidloom.catalog import STANDARD, Portal, Template
 from bidloom.operators import details, directories, listings, pages, records
 from bidloom.operators.keyed import narrow_towards
-from bidloom.schema import PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
+from bidloom.schema import DETAIL_FIELDS, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
 from bidloom.sources.scratch import materialise
 from bidloom.sources.tables import Tables
 
 INDEX_KINDS = ("directory", "listing")
 
+_LINK_COLUMNS = (*ROW_KEY, "org_name", "tender_count", "tender_id", "detail_url")
+
 
 class Crawl:
     """The stages that jobs and reports share. Those that feed several branches are computed once and kept."""
@@ -37,18 +39,20 @@ class Crawl:
         html_chars = F.length("html").alias("html_chars")
         return pages.latest_per_page(usable.select(*PAGE_KEY, "template", "capture_id", "run_ts", "fetched_at", html_chars))
 
-    def extract(self, kinds: Sequence[str], wanted: DataFrame | None = None, **columns: Column) -> DataFrame:
-        """One row per current page of these kinds, with ``columns`` computed from its outline.
+    def parse(self, kinds: Sequence[str], wanted: DataFrame | None = None, **columns: Column) -> DataFrame:
+        """One row per usable capture of these kinds, with ``columns`` computed from its outline. Works on streams.
 
         ``wanted`` names links by ``source``, ``run_id`` and ``url``; other pages may then be left unparsed.
         """
-        loads = pages.usable_captures(pages.spread(self.captures), self.portals, kinds)
+        loads = pages.usable_captures(self._spread_captures, self.portals, kinds)
         if wanted is not None:
             loads = narrow_towards(loads, wanted, [*RUN_KEY, "url"])
         extracted = (column.alias(name) for name, column in columns.items())
-        return pages.latest_per_page(
-            pages.with_outline(loads).select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", *extracted)
-        )
+        return pages.with_outline(loads).select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", *extracted)
+
+    def extract(self, kinds: Sequence[str], **columns: Column) -> DataFrame:
+        """``parse``, keeping only each page's current version."""
+        return pages.latest_per_page(self.parse(kinds, **columns))
 
     @cached_property
     def directory_pages(self) -> DataFrame:
@@ -81,16 +85,28 @@ class Crawl:
         """The linked rows above each listing's first known tender: the detail pages worth reading."""
         return listings.linked(listings.rows_until_known(visits, self.listing_pages))
 
-    def details(self, strict: bool = False, wanted: DataFrame | None = None) -> DataFrame:
+    def detail_loads(
+        self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """One wide record per usable capture of a detail page, superseded ones included."""
+        field_values = details.field_values(self.templates, strict, fields)
+        return details.widen(self.parse(["detail"], wanted, field_values=field_values), fields)
+
+    def details(self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
         """One wide record per current detail page."""
-        return details.widen(
-            self.extract(["detail"], wanted, field_values=details.field_values(self.templates, strict)), "field_values"
-        )
+        return pages.latest_per_page(self.detail_loads(strict, fields))
 
-    def follow(self, stubs: DataFrame, strict: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    def follow(
+        self, stubs: DataFrame, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS, carry: Sequence[str] = ()
+    ) -> DataFrame:
         """``records.follow_links`` for these listing rows, which keep their position and the columns in ``carry``."""
-        links = materialise(stubs.select(*ROW_KEY, "org_name", "tender_count", "tender_id", "detail_url", *carry), "links")
-        return records.follow_links(links, self.details(strict, links.withColumnRenamed("detail_url", "url")))
+        links = materialise(stubs.select(*_LINK_COLUMNS, *carry), "links")
+        loads = self.detail_loads(strict, fields, wanted=links.withColumnRenamed("detail_url", "url"))
+        return records.follow_links(links, pages.latest_per_page(loads))
+
+    @cached_property
+    def _spread_captures(self) -> DataFrame:
+        return pages.spread(self.captures)
 
     @cached_property
     def _index_pages(self) -> DataFrame:

@@ -25,10 +25,10 @@ def pending_visits(crawl: Crawl, tables: Tables) -> DataFrame:
     return crawl.visits(stored_ids(tables), saved_positions(tables))
 
 
-def followed_stubs(tables: Tables) -> DataFrame:
+def followed_stubs(tables: Tables, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
     """Every listing row that the next job would follow, as a record if its detail page exists."""
     crawl = Crawl.standard(tables)
-    return crawl.follow(crawl.stubs(pending_visits(crawl, tables)))
+    return crawl.follow(crawl.stubs(pending_visits(crawl, tables)), fields=fields)
 
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.catalog import STANDARD
 from bidloom.functions.values import to_portal_time
 from bidloom.operators import audits, coverage, details, directories, listings, sequential
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
@@ -63,12 +64,14 @@ def listing_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenders whose listing row and detail page disagree on the ID. Every run may fetch these again."""
     crawl = Crawl.standard(Tables(spark, data_dir))
-    return audits.disagreeing_ids(crawl.follow(listings.linked(crawl.listing_rows(crawl.visits()))))
+    rows = listings.linked(crawl.listing_rows(crawl.visits()))
+    return audits.disagreeing_ids(crawl.follow(rows, fields=("tender_id",)))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured listing and detail pages that no path from a directory reaches."""
-    crawl = Crawl(Tables(spark, data_dir).read("captures"), Tables(spark, data_dir).enabled_portals("standard"))
+    tables = Tables(spark, data_dir)
+    crawl = Crawl(tables.read("captures"), tables.enabled_portals(STANDARD))
     visits = materialise(crawl.visits(), "visits")
     stray_details = audits.unreached_details(crawl.current_pages(["detail"]), crawl.listing_rows(visits))
     return audits.unreached_listings(crawl.listing_pages, visits).union(stray_details)
@@ -77,7 +80,7 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequential_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a one-by-one crawl would follow, where each organisation also knows what earlier ones took."""
     tables = Tables(spark, data_dir)
-    crawl = Crawl(tables.read("captures"), tables.enabled_portals("standard"))
+    crawl = Crawl(tables.read("captures"), tables.enabled_portals(STANDARD))
     rows = listings.rows_until_known(pending_visits(crawl, tables), crawl.listing_pages)
     marked = sequential.mark_takeable(rows.select(*ROW_KEY, "tender_id", "detail_url"), crawl.current_pages(["detail"]))
     stubs = listings.linked(sequential.cut_in_turn(materialise(marked, "uncut-rows")))
@@ -110,7 +113,7 @@ def extraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _extracted_ids(crawl: Crawl, visits: DataFrame) -> DataFrame:
     """Position, organisation and final ID of each record that a job would extract for these visits."""
-    extracted = crawl.follow(crawl.stubs(visits)).where("has_detail")
+    extracted = crawl.follow(crawl.stubs(visits), fields=("tender_id",)).where("has_detail")
     return materialise(extracted.select(*ROW_KEY, "organisation", "source_website", "tender_id"), "extracted-ids")
 
 

@@ -164,7 +164,7 @@ def extract_tender_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.followed_stubs(Tables(spark, data_dir)).where("has_detail")
+    return extraction.followed_stubs(Tables(spark, data_dir), ("tender_id", "title")).where("has_detail")
 
 
 def _stored_values(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> DataFrame:

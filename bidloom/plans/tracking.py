@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidloom.operators import changes
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
-from bidloom.schema import ORG_KEY, TENDER_KEY
+from bidloom.schema import ORG_KEY, RUN_KEY
 from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
 from bidloom.sources.scratch import materialise, scratch_folder
@@ -43,8 +43,9 @@ def tender_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is loaded with the earlier runs, and the latest is merged in as it would be after a crawl.
     """
-    details = Crawl.standard(Tables(spark, data_dir)).details(strict=True)
-    tracked = materialise(details.select(*TENDER_KEY, "run_id", "capture_id", *changes.TRACKED_FIELDS), "tracked-fields")
+    fields = ("tender_id", *changes.TRACKED_FIELDS)
+    details = Crawl.standard(Tables(spark, data_dir)).details(strict=True, fields=fields)
+    tracked = materialise(details.select(*RUN_KEY, "capture_id", *fields), "tracked-fields")
     is_latest = F.col("run_id") == tracked.agg(F.max("run_id")).scalar()
     history = history_table(Folder(spark, scratch_folder(spark, "preview")))
     extend_history(history, tracked.where(~is_latest))

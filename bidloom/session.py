@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.app.name": "bidloom",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

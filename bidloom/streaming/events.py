@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from bidloom.catalog import Portal, Template
 from bidloom.functions.values import floor_time, to_portal_time
-from bidloom.operators import details, listings, pages
+from bidloom.operators import listings, pages
 from bidloom.operators.keyed import look_up
+from bidloom.plans.crawl import Crawl
 from bidloom.schema import RUN_KEY, TENDER_KEY
 from bidloom.sources.batches import BatchTable, KeyedTable
 from bidloom.streaming.follower import Follower
@@ -108,8 +109,8 @@ class DeadlineStream(_EventStream):
     table_key = TENDER_KEY
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        outlined = pages.with_outline(pages.usable_captures(arrivals, self.portals, ["detail"]))
-        extracted = details.widen(outlined.withColumn("field_values", details.field_values(self.templates, True)), "field_values")
+        crawl = Crawl(arrivals, self.portals, self.templates)
+        extracted = crawl.detail_loads(strict=True, fields=("tender_id", "bid_submission_end_date"))
         deadline = to_portal_time("bid_submission_end_date").alias("deadline")
         return extracted.select(*TENDER_KEY, "fetched_at", "capture_id", deadline)
 
