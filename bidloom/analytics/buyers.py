@@ -115,13 +115,13 @@ def _full_form(name: Column) -> Column:
 
 
 def _likely_originals(spellings: DataFrame) -> DataFrame:
-    """``(node, parent)``: each misspelt form, with the best-established form that is one slip away.
+    """``(node, parent)``: each misspelt form, with the commonest form that is one slip away.
 
     Two forms are one slip apart if dropping at most one letter from each makes them equal, so each
     form meets only the best one under each of its shortened variants. Numbers must agree. A form that
     the portal itself gives as the head of the organisation chain is attested, and never a misspelling.
     """
-    standing = F.struct(F.bool_or("is_attested").alias("is_attested"), F.sum("n_tenders"), "form")
+    standing = F.struct(F.sum("n_tenders"), F.bool_or("is_attested").alias("is_attested"), "form")
     forms = spellings.where(F.length("form") >= MIN_LETTERS_FOR_TYPO).groupBy("form").agg(standing.alias("standing"))
     shortened = F.overlay("form", F.lit(""), "dropped", 1)
     variants = (

@@ -7,7 +7,7 @@ markers and two ordered lists of rules. Both are configuration, and enter a plan
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.arrays import constant
@@ -75,10 +75,20 @@ _TEMPLATE_TYPE = f"""struct<
     sections array<struct<section_no int, section_label string, rules {_RULES_TYPE}>>>"""
 
 
-def portal_setting(portals: Sequence[Portal], setting: str, source: str = "source") -> Column:
+def portal_names(spark: SparkSession, portals: Sequence[Portal]) -> DataFrame:
+    """The portals as a table with the one column ``source``."""
+    return spark.range(1, numPartitions=1).select(F.explode(constant([p.source for p in portals])).alias("source"))
+
+
+def is_one_of(portals: Sequence[Portal]) -> Column:
+    """Whether the column ``source`` names one of the portals. Unlike a join, this reaches the file scan."""
+    return F.col("source").isin([portal.source for portal in portals])
+
+
+def portal_setting(portals: Sequence[Portal], setting: str) -> Column:
     """The ``base_url`` or ``template`` of the portal that the column ``source`` names."""
     settings = {portal.source: getattr(portal, setting) for portal in portals}
-    return constant(settings, "map<string, string>")[F.col(source)]
+    return constant(settings, "map<string, string>")[F.col("source")]
 
 
 def page_template(templates: Sequence[Template]) -> Column:

@@ -8,7 +8,7 @@ The descendants of an element are contiguous in document order, so an element na
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
@@ -24,123 +24,152 @@ OUTLINE_SCHEMA = """
     tables  array<struct<classes: string, first_row: int, n_rows: int>>
 """
 
-# HTML elements whose content is not markup, those without content, and the tags that end a table row.
+# How the parts of a table nest, the HTML elements whose content is not markup, and those without content.
+_OUTSIDE, _TABLE, _GROUP, _ROW, _CELL = range(5)
+_LEVELS = {"table": _TABLE, "tbody": _GROUP, "thead": _GROUP, "tfoot": _GROUP, "tr": _ROW, "td": _CELL, "th": _CELL}
 _RAW_ELEMENTS = ("script", "style", "title", "textarea")
-_VOID_ELEMENTS = {"area", "base", "br", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_ROW_ENDS = {"/tr", "tbody", "/tbody", "thead", "/thead", "tfoot", "/tfoot", "colgroup", "col", "caption"}
+_VOID_ELEMENTS = ("area", "base", "br", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+_COMMENT = "!"
+_COMPLETE_AS_ONE_TOKEN = {"", _COMMENT, *_RAW_ELEMENTS, *_VOID_ELEMENTS}
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?"""
 _RAW = "|".join(rf"{name}(?=[\s/>]){_TAG_REST}.*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)" for name in _RAW_ELEMENTS)
 _MARKUP = rf"/[a-z]{_TAG_REST}|{_RAW}|[a-z]{_TAG_REST}|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*>?"
-# Most cells hold nothing but text. Such a cell is one token and never enters the stack.
+# Most cells hold nothing but text. Such a plain cell is one token and never enters the stack.
 _TOKEN = re.compile(rf"<(?:(td(?=[\s>])(?>{_TAG_REST}))([^<]*+)</td>|({_MARKUP}))", _FLAGS)
-_TAG = re.compile(rf"(/?[a-z][^\s/>]*)({_TAG_REST})(.*?)(?:</\1(?=[\s/>])[^>]*>?)?\Z", _FLAGS)
+_BETWEEN_TEXTS = re.compile(rf"<(?:textarea(?=[\s/>]){_TAG_REST}|{_MARKUP})", _FLAGS)
+_TAG = re.compile(rf"(/?)([a-z][^\s/>]*)({_TAG_REST})(.*?)(?:</\2(?=[\s/>])[^>]*>?)?\Z", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#\w++;?|\w++(?:;|(?!=)))", _FLAGS)
 _OVERLONG_CODE = re.compile(r"&#0*(\d{1,8})\d*", _FLAGS)
-_BETWEEN_TEXTS = re.compile(rf"<(?:textarea(?=[\s/>]){_TAG_REST}|{_MARKUP})", _FLAGS)
 
-_OUTSIDE, _TABLE, _ROW, _CELL = range(4)
+
+def outlines(pages: Iterable[str | None]) -> Iterator[tuple]:
+    """Outline each page as ``OUTLINE_SCHEMA`` describes. Pages repeat their tags, so recent ones are remembered."""
+    read_tag = lru_cache(maxsize=512)(_read_tag)
+    return (_outline(html or "", read_tag) for html in pages)
 
 
-def _decode(text: str) -> str:
-    """Decode entities. A numeric one is out of range from eight digits on, and ``unescape`` raises on thousands."""
-    return unescape(_OVERLONG_CODE.sub(r"&#\1", text) if "&#" in text else text)
+def body_texts(pages: Iterable[str | None]) -> Iterator[tuple[str]]:
+    """The text that each page shows, with a space for every tag and without title, comments, scripts and styles."""
+    return ((_decode(_BETWEEN_TEXTS.sub(" ", html or "")),) for html in pages)
 
 
-def _decode_in_attribute(entity: re.Match) -> str:
-    """Decode whole entities only, so that ``?a=1&copy=2&notice=3`` stays a query string."""
-    return _decode(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
+class _Nesting:
+    """The open parts of tables, opened and closed by the rules of a browser."""
+
+    def __init__(self):
+        self.nodes, self.anchors, self.cells, self.rows, self.tables = [], [], [], [], []
+        self.level, self.table_no = _OUTSIDE, None
+        self._open = []
+
+    def start(self, name: str, level: int, attributes: dict[str, str]) -> None:
+        if level == _TABLE and self.level not in (_OUTSIDE, _CELL):
+            self.close(_TABLE)
+        if level == _TABLE or self.descend_to(level - 1):
+            self._push(name, level, attributes)
+
+    def end(self, name: str, level: int) -> None:
+        """An end tag counts only if its element is open in the innermost table."""
+        if self.level >= level and self._open[level - self.level - 1][0] == name:
+            self.close(level)
+
+    def descend_to(self, level: int) -> bool:
+        """Close what lies deeper, or imply a missing ``tbody`` and ``tr``. Outside a table, neither is possible."""
+        if self.level > level:
+            self.close(level + 1)
+        while _OUTSIDE < self.level < level:
+            self._push("tbody" if self.level == _TABLE else "tr", self.level + 1, {})
+        return self.level == level
+
+    def close(self, level: int) -> None:
+        """Close the innermost table's element at this level, and all within it."""
+        for _ in range(self.level - level + 1):
+            name, self.level, self.table_no, slot, attribute, first, first_anchor = self._open.pop()
+            if name == "tr":
+                self.rows[slot] = (attribute, first, len(self.cells) - first)
+            elif name == "td":
+                n_nodes, n_anchors = len(self.nodes) - first, len(self.anchors) - first_anchor
+                self.cells[slot] = (attribute, first, n_nodes, first_anchor, n_anchors)
+            elif name == "table":
+                self.tables[slot] = (attribute, first, len(self.rows) - first)
+
+    def _push(self, name: str, level: int, attributes: dict[str, str]) -> None:
+        """Reserve the element's slot, which keeps document order, and note where its children will begin."""
+        if name == "tr":
+            siblings, children, attribute = self.rows, self.cells, attributes.get("id")
+        elif name == "table":
+            siblings, children, attribute = self.tables, self.rows, attributes.get("class")
+        else:
+            siblings, children, attribute = self.cells if name == "td" else [], self.nodes, attributes.get("class")
+        self._open.append((name, self.level, self.table_no, len(siblings), attribute, len(children), len(self.anchors)))
+        self.level, self.table_no = level, len(siblings) if level == _TABLE else self.table_no
+        siblings.append(None)
 
 
-def _read_tag(markup: str) -> tuple[str, dict[str, str], str]:
-    """Split what follows a ``<`` into name (``/td`` for an end tag, ``!`` for a comment), attributes and content."""
+def _outline(html: str, read_tag: Callable) -> tuple[list, list, list, list, list]:
+    page = _Nesting()
+    nodes = page.nodes
+    pieces = iter(_TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n")))
+    tokens = list(zip_longest(pieces, pieces, pieces, pieces, fillvalue=""))
+    for position, (text, plain_cell, cell_text, markup) in enumerate(tokens):
+        if text:
+            nodes.append((_decode(text) if "&" in text else text, None, page.table_no))
+        name, is_end, level, attributes, content = read_tag(plain_cell or markup)
+        if plain_cell:
+            if page.level == _ROW or page.descend_to(_ROW):
+                page.cells.append((attributes.get("class"), len(nodes), 1, 0, 0))
+            nodes.append((_decode(cell_text) if "&" in cell_text else cell_text, None, page.table_no))
+        elif is_end:
+            if level:
+                page.end(name, level)
+        elif level:
+            page.start(name, level, attributes)
+        elif name == "a":
+            label = _first_direct_text(tokens, position + 1, read_tag)
+            page.anchors.append((attributes.get("href"), attributes.get("class"), "disabled" in attributes, label))
+        elif content:
+            nodes.append((_decode(content), None, page.table_no) if name == "textarea" else (None, content, page.table_no))
+    while page.level:
+        page.close(_TABLE)
+    return nodes, page.anchors, page.cells, page.rows, page.tables
+
+
+def _first_direct_text(tokens: list[tuple], start: int, read_tag: Callable) -> str | None:
+    """Look ahead from an anchor's start tag. Another anchor or any part of a table ends the search."""
+    depth = 0
+    for position in range(start, len(tokens)):
+        text, plain_cell, _, markup = tokens[position]
+        if text and not depth:
+            return _decode(text)
+        name, is_end, level, _, _ = read_tag(plain_cell or markup)
+        depth += 0 if name in _COMPLETE_AS_ONE_TOKEN else -1 if is_end else 1
+        if level or name == "a" or depth < 0:
+            break
+    return None
+
+
+def _read_tag(markup: str) -> tuple[str, bool, int, dict[str, str], str]:
+    """Split what follows a ``<`` into name, whether it is an end tag, table level, attributes and raw content."""
     if markup.startswith("!--"):
-        return "!", {}, markup[3:].removesuffix("-->")
+        return _COMMENT, False, _OUTSIDE, {}, markup[3:].removesuffix("-->")
     tag = _TAG.match(markup)
-    if not tag or not tag[2].endswith(">"):
-        return "", {}, ""
+    if not tag or not tag[3].endswith(">"):
+        return "", False, _OUTSIDE, {}, ""
     attributes = {
         name.lower(): _ENTITY.sub(_decode_in_attribute, "".join(value))
-        for name, *value in reversed(_ATTRIBUTE.findall(tag[2]))
+        for name, *value in reversed(_ATTRIBUTE.findall(tag[3]))
     }
-    return tag[1].lower(), attributes, tag[3]
-
-
-def _outline(html: str, read_tag) -> tuple[list, list, list, list, list]:
-    nodes, anchors, cells, rows, tables = [], [], [], [], []
-    # Open elements as (level, nearest table, slot to fill on closing, attribute, children before, anchors before).
-    stack = [(_OUTSIDE, None, None, None, 0, 0)]
-    # The tags open inside the latest anchor; None once that anchor has its label or is closed.
-    in_anchor = None
-
-    def close(down_to):
-        while stack[-1][0] >= down_to:
-            kind, _, slot, attribute, start, anchor_start = stack.pop()
-            if kind == _TABLE:
-                tables[slot] = (attribute, start, len(rows) - start)
-                return
-            if kind == _ROW:
-                rows[slot] = (attribute, start, len(cells) - start)
-            elif slot is not None:
-                cells[slot] = (attribute, start, len(nodes) - start, anchor_start, len(anchors) - anchor_start)
-
-    pieces = iter(_TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n")))
-    for text, plain_cell, cell_text, markup in zip_longest(pieces, pieces, pieces, pieces, fillvalue=""):
-        level, table_no = stack[-1][:2]
-        if text:
-            nodes.append((_decode(text) if "&" in text else text, None, table_no))
-            if in_anchor == []:
-                anchors[-1], in_anchor = (*anchors[-1][:3], nodes[-1][0]), None
-        name, attributes, content = read_tag(plain_cell or markup)
-        if level and name in ("td", "tr", "th"):
-            if level == _CELL or name == "tr":
-                close(_ROW if name == "tr" else _CELL)
-            if stack[-1][0] == _TABLE:
-                stack.append((_ROW, table_no, len(rows), attributes.get("id") if name == "tr" else None, len(cells), 0))
-                rows.append(None)
-            if plain_cell:
-                cells.append((attributes.get("class"), len(nodes), 1, 0, 0))
-            elif name == "td":
-                stack.append((_CELL, table_no, len(cells), attributes.get("class"), len(nodes), len(anchors)))
-                cells.append(None)
-            elif name == "th":
-                stack.append((_CELL, table_no, None, None, 0, 0))
-            in_anchor = None
-        elif level and (name in _ROW_ENDS or name in ("/td", "/th", "/table")):
-            close(_ROW if name in _ROW_ENDS else _TABLE if name == "/table" else _CELL)
-            in_anchor = None
-        elif name == "table":
-            if level in (_TABLE, _ROW):
-                close(_TABLE)
-            stack.append((_TABLE, len(tables), len(tables), attributes.get("class"), len(rows), 0))
-            tables.append(None)
-        elif name == "a":
-            anchors.append((attributes.get("href"), attributes.get("class"), "disabled" in attributes, None))
-            in_anchor = []
-        elif name == "textarea":
-            nodes.append((_decode(content), None, table_no))
-        elif name == "!" or name in _RAW_ELEMENTS:
-            nodes.append((None, content, table_no))
-        elif in_anchor is not None and name and name.lstrip("/") not in _VOID_ELEMENTS:
-            if name[0] != "/":
-                in_anchor.append(name)
-            else:
-                in_anchor = in_anchor[:-1] if name[1:] in in_anchor else None
-        if plain_cell:
-            nodes.append((_decode(cell_text) if "&" in cell_text else cell_text, None, table_no))
-    while len(stack) > 1:
-        close(_TABLE)
-    return nodes, anchors, cells, rows, tables
+    name = tag[2].lower()
+    return name, bool(tag[1]), _LEVELS.get(name, _OUTSIDE), attributes, tag[4]
 
 
-def outlines(pages: Iterable[str | None]) -> Iterator[tuple]:
-    """Outline each page as ``OUTLINE_SCHEMA`` describes. Pages repeat their tags, so recent ones are remembered."""
-    read_tag = lru_cache(maxsize=512)(_read_tag)
-    return (_outline(html or "", read_tag) for html in pages)
+def _decode(text: str) -> str:
+    """Decode entities. A numeric one is out of range from eight digits on, and ``unescape`` raises on thousands."""
+    return unescape(_OVERLONG_CODE.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def body_texts(pages: Iterable[str | None]) -> Iterator[tuple[str]]:
-    """The text that each page shows, with a space for every tag and without title, comments, scripts and styles."""
-    return ((_decode(_BETWEEN_TEXTS.sub(" ", html or "")),) for html in pages)
+def _decode_in_attribute(entity: re.Match) -> str:
+    """Decode whole entities only, so that ``?a=1&copy=2&notice=3`` stays a query string."""
+    return _decode(entity[0]) if entity[1][0] == "#" else html5.get(entity[1], entity[0])

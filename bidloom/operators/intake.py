@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Portal
+from bidloom.catalog import Portal, is_one_of
 from bidloom.functions.text import is_blank
 from bidloom.operators.pages import latest_per_page
 from bidloom.schema import PAGE_KEY, PAGE_KINDS
@@ -13,10 +13,9 @@ from bidloom.schema import PAGE_KEY, PAGE_KINDS
 
 def check_captures(captures: DataFrame, portals: Sequence[Portal]) -> DataFrame:
     """One narrow row per distinct capture: ``n_rows`` deliveries, and its first ``fault`` or null."""
-    source = F.col("source")
     fault = (
-        F.when(~source.isin([portal.source for portal in portals]), "unknown_source")
-        .when(~source.isin([portal.source for portal in portals if portal.enabled]), "disabled")
+        F.when(~is_one_of(portals), "unknown_source")
+        .when(~is_one_of([portal for portal in portals if portal.enabled]), "disabled")
         .when(~F.col("page_kind").isin(*PAGE_KINDS), "bad_kind")
         .when(F.col("page_no") < 1, "bad_page_no")
         .when(is_blank("html"), "empty")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from bidloom.catalog import Portal, portal_setting
+from bidloom.catalog import Portal, is_one_of, portal_setting
 from bidloom.functions import markup, outline
 from bidloom.functions.arrays import struct_of
 from bidloom.functions.text import challenge_indicators, clean_text, is_blank, normalised
@@ -31,7 +31,7 @@ _PAGES_PER_BATCH = 48
 def usable_captures(captures: DataFrame, portals: Sequence[Portal], kinds: Sequence[str] = PAGE_KINDS) -> DataFrame:
     """The successful loads of these portals and page kinds, with their portal's ``template`` and ``base_url``."""
     return captures.where(
-        F.col("source").isin([portal.source for portal in portals])
+        is_one_of(portals)
         & F.col("page_kind").isin(list(kinds))
         & (F.col("page_no") >= 1)
         & ~is_blank("html")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Portal, portal_setting
+from bidloom.catalog import Portal, portal_names, portal_setting
+from bidloom.functions.arrays import constant
 from bidloom.functions.text import is_blank
 from bidloom.schema import ORG_KEY, ROW_KEY, RUN_KEY
 
@@ -23,7 +24,7 @@ def failed_directories(captures: DataFrame, directory_pages: DataFrame, portals:
         .groupBy("run_id")
         .agg(F.collect_set("source").alias("captured"), F.collect_set("listing_source").alias("sound"))
     )
-    expected = F.lit([portal.source for portal in portals]).cast("array<string>")
+    expected = constant([portal.source for portal in portals])
     failed = runs.withColumn("source", F.explode(F.array_except(expected, "sound")))
     reason = F.when(F.array_contains("captured", F.col("source")), "empty_directory").otherwise("no_directory")
     return _rejects(failed, "source", RUN_KEY, portal_setting(portals, "base_url"), reason)
@@ -31,7 +32,7 @@ def failed_directories(captures: DataFrame, directory_pages: DataFrame, portals:
 
 def failed_portals(spark: SparkSession, portals: Sequence[Portal], reason: str) -> DataFrame:
     """Portals that failed as a whole, in no run in particular."""
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit([p.source for p in portals])).alias("source"))
+    names = portal_names(spark, portals)
     return _rejects(names, "source", ["source"], portal_setting(portals, "base_url"), F.lit(reason))
 
 

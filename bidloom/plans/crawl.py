@@ -33,6 +33,13 @@ class Crawl:
         captures = tables.read("captures").where(F.col("page_kind").isin(list(kinds)))
         return cls(captures, tables.enabled_portals(STANDARD), [template])
 
+    @classmethod
+    def of_all_layouts(cls, tables: Tables) -> "Crawl":
+        """The enabled portals of every HTML template. There need not be any captures yet."""
+        templates = [tables.standard_template(), *tables.custom_templates()]
+        portals = [portal for template in templates for portal in tables.enabled_portals(template.template)]
+        return cls(tables.read_or_empty("captures"), portals, templates)
+
     def current_pages(self, kinds: Sequence[str] = PAGE_KINDS) -> DataFrame:
         """The latest usable capture of each page, without its HTML."""
         usable = pages.usable_captures(self.captures, self.portals, kinds)

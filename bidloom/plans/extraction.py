@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 from bidloom.operators import details, directories, pages, records
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.schema import DETAIL_FIELDS, FIELDS, ORG_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
+from bidloom.sources.store import saved_positions, stored_ids
 from bidloom.sources.tables import Tables
 
 
-def stored_ids(tables: Tables) -> DataFrame:
-    return records.known_ids(tables.read("tenders"))
-
-
-def saved_positions(tables: Tables) -> DataFrame:
-    return directories.resume_positions(tables.read("progress"))
-
-
 def pending_visits(crawl: Crawl, tables: Tables) -> DataFrame:
     """The organisations that the next job would process, each with its listing's extent and cut."""
     return crawl.visits(stored_ids(tables), saved_positions(tables))

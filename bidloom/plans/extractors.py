@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.catalog import FEED, Portal, Template
+from bidloom.catalog import FEED, Portal, Template, is_one_of
 from bidloom.operators import directories, feeds, listings, records, rejects
 from bidloom.plans.crawl import Crawl
 from bidloom.plans.job import Extractor, Harvest, Job
@@ -48,7 +48,7 @@ class FeedExtractor:
         self.responses = responses
 
     def __call__(self, job: Job, portals: Sequence[Portal]) -> Iterator[Harvest]:
-        responses = self.responses.where(F.col("source").isin([portal.source for portal in portals]))
+        responses = self.responses.where(is_one_of(portals))
         quarantine = job.workspace.table(self.QUARANTINE, TABLE_SCHEMAS["feed_pages"])
         quarantine.append_missing(feeds.unreadable_responses(responses), ["response_id"], job.name)
         silent = rejects.failed_portals(job.workspace.spark, portals, "no_response").join(
@@ -59,8 +59,8 @@ class FeedExtractor:
 
 def default_extractors(tables: Tables) -> dict[str, Extractor]:
     """An extractor for the standard template, for each further layout in the tables, and for feeds."""
-    templates = [tables.standard_template(), *tables.custom_templates()]
-    html = HtmlExtractor(tables.read_or_empty("captures"), templates)
+    crawl = Crawl.of_all_layouts(tables)
+    html = HtmlExtractor(crawl.captures, crawl.templates)
     return {**html.by_template(), FEED: FeedExtractor(tables.read_or_empty("feed_pages"))}
 
 

@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.analytics import buyers, demand, id_filter, profiles, refloats, relations
-from bidloom.operators import records
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.job import Workspace
 from bidloom.schema import TENDER_KEY
+from bidloom.sources.store import stored_records, stored_rows, typed_records
 from bidloom.sources.tables import Tables
 
 
-def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.first_written(Tables(spark, data_dir).read("tenders"))
-
-
-def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.with_types(stored_records(spark, data_dir))
-
-
 def closing_soon(
     spark: SparkSession,
     data_dir: str,
@@ -28,72 +20,72 @@ def closing_soon(
     horizon: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """A bidder's work list: the tenders whose deadline falls within ``horizon`` of ``as_of``, in portal-local time."""
-    return demand.closing_within(typed_records(spark, data_dir), as_of, horizon)
+    return demand.closing_within(typed_records(Tables(spark, data_dir)), as_of, horizon)
 
 
 def chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and value of tenders at every level of the buying hierarchy."""
-    return demand.by_chain_level(typed_records(spark, data_dir))
+    return demand.by_chain_level(typed_records(Tables(spark, data_dir)))
 
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly number and value of published tenders per portal and product category."""
-    return demand.by_month(typed_records(spark, data_dir))
+    return demand.by_month(typed_records(Tables(spark, data_dir)))
 
 
 def top_tenders(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Each organisation's largest tenders, and their share of all that it put out to tender."""
-    return demand.largest_per_organisation(typed_records(spark, data_dir), top)
+    return demand.largest_per_organisation(typed_records(Tables(spark, data_dir)), top)
 
 
 def discovery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long tenders take to reach the store after publication, and how many arrive too late to bid."""
-    return demand.lag_to_store(typed_records(spark, data_dir))
+    return demand.lag_to_store(typed_records(Tables(spark, data_dir)))
 
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest of each tender's numbered versions."""
-    return relations.newest_versions(stored_records(spark, data_dir))
+    return relations.newest_versions(stored_records(Tables(spark, data_dir)))
 
 
 def retender_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tender traced back to the first attempt, through the earlier IDs that descriptions quote."""
-    return relations.retender_families(stored_records(spark, data_dir))
+    return relations.retender_families(stored_records(Tables(spark, data_dir)))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that show one procurement across portals and versions, grouped so that it is counted once."""
-    return relations.same_procurement(stored_records(spark, data_dir))
+    return relations.same_procurement(stored_records(Tables(spark, data_dir)))
 
 
 def refloated_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work that an organisation put out again under a new ID, found by an almost identical title."""
-    return refloats.earlier_attempts(stored_records(spark, data_dir))
+    return refloats.earlier_attempts(stored_records(Tables(spark, data_dir)))
 
 
 def organisation_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name for the spellings of an organisation that differ only in case, spacing or punctuation."""
-    return buyers.spelling_aliases(stored_records(spark, data_dir))
+    return buyers.spelling_aliases(stored_records(Tables(spark, data_dir)))
 
 
 def buyer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """One register of buyers across all portals, with abbreviated and misspelt names resolved."""
-    return buyers.buyer_register(stored_records(spark, data_dir))
+    return buyers.buyer_register(stored_records(Tables(spark, data_dir)))
 
 
 def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blanks, longest value and approximate distinct values of all 40 fields, over all rows, repeats included."""
-    return profiles.field_profile(Tables(spark, data_dir).read("tenders"))
+    return profiles.field_profile(stored_rows(Tables(spark, data_dir)))
 
 
 def value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the extreme tender values, per product category and overall."""
-    return profiles.value_distribution(typed_records(spark, data_dir))
+    return profiles.value_distribution(typed_records(Tables(spark, data_dir)))
 
 
 def frequent_authorities(spark: SparkSession, data_dir: str, min_per_mille: int = 5) -> DataFrame:
     """The inviting authorities that stand behind a notable share of all tenders."""
-    return profiles.leading_authorities(stored_records(spark, data_dir), min_per_mille)
+    return profiles.leading_authorities(stored_records(Tables(spark, data_dir)), min_per_mille)
 
 
 def publish_id_filter(workspace: Workspace) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Portal
+from bidloom.catalog import Portal, portal_names
 from bidloom.operators.rejects import REJECTS_SCHEMA, failed_portals
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.folders import Folder
@@ -70,14 +70,17 @@ class Workspace:
     """An output folder: store, progress, rejects and the names of finished jobs. One job runs in it at a time.
 
     Store and progress start as the ``tenders`` and ``progress`` tables of ``seed``, or empty without them.
+    Opening a workspace checks the store's fields, so no job can start on a store of another shape.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, seed: Tables | None = None):
         self.spark = spark
         self.folder = Folder(spark, output_dir)
         self.store = TenderStore(self.folder, seed)
+        self.store.check()
         self.progress = ProgressLog(self.folder, seed)
         self.rejects = self.table("rejects", REJECTS_SCHEMA)
+        self.reports = self.table("reports", "source string, n_written bigint, n_rejected bigint")
         self._finished = self.folder / "finished_jobs"
 
     @classmethod
@@ -145,17 +148,21 @@ class Job:
 
     def rejects(self) -> DataFrame:
         """What this job failed on. A stretch that was done again after a stop counts once."""
-        table = self.workspace.rejects
-        return table.scan(table.batches(self.name)).drop("batch").distinct()
-
-    def report(self, portals: Sequence[Portal]) -> DataFrame:
-        """New records and rejects per portal, zeros included, and their total in the row whose ``source`` is null."""
-        names = F.lit([None, *(portal.source for portal in portals)]).cast("array<string>")
-        zeros = self.workspace.spark.range(1, numPartitions=1).select(F.explode(names), F.lit(0), F.lit(0))
-        written = self.records().select(F.explode(F.array("source_website", F.lit(None))), F.lit(1), F.lit(0))
-        rejected = self.rejects().select(F.explode(F.array("source", F.lit(None))), F.lit(0), F.lit(1))
-        counted = zeros.union(written).union(rejected).toDF("source", "n_written", "n_rejected")
-        return counted.groupBy("source").agg(*(F.sum(name).alias(name) for name in ("n_written", "n_rejected")))
+        return self.workspace.rejects.tagged(self.name).distinct()
+
+    def write_report(self, portals: Sequence[Portal]) -> None:
+        """Count new records and rejects per portal, zeros included, and in total under a null ``source``."""
+        events = (
+            portal_names(self.workspace.spark, portals)
+            .select("source", F.lit(None).alias("written"))
+            .union(self.records().select("source_website", F.lit(True)))
+            .union(self.rejects().select("source", F.lit(False)))
+        )
+        counts = F.count_if("written").alias("n_written"), F.count_if(~F.col("written")).alias("n_rejected")
+        self.workspace.reports.append(events.rollup("source").agg(*counts), self.name)
+
+    def report(self) -> DataFrame:
+        return self.workspace.reports.tagged(self.name).orderBy(F.asc_nulls_last("source"))
 
     def _commit(self, harvest: Harvest) -> None:
         """Progress is saved last, so a stop before it repeats this stretch, whose records are then known."""

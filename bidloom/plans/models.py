@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.learning import block_pages, categories, estimates, layouts, rule_suggestions
 from bidloom.operators import coverage, details, pages
 from bidloom.plans.crawl import Crawl
-from bidloom.plans.insights import stored_records, typed_records
 from bidloom.sources.scratch import materialise
+from bidloom.sources.store import stored_records, typed_records
 from bidloom.sources.tables import Tables
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product category for every stored tender, learnt from the text of those that have one."""
-    return categories.predict_categories(stored_records(spark, data_dir))
+    return categories.predict_categories(stored_records(Tables(spark, data_dir)))
 
 
 def value_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated value for every stored tender, from deposit, fee, duration, category and buyer."""
-    return estimates.estimate_values(typed_records(spark, data_dir))
+    return estimates.estimate_values(typed_records(Tables(spark, data_dir)))
 
 
 def block_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

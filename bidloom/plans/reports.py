@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import STANDARD
+from bidloom.catalog import STANDARD, portal_names
 from bidloom.functions.values import to_portal_time
 from bidloom.operators import audits, coverage, details, directories, listings, sequential
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
-from bidloom.plans.extraction import pending_visits, saved_positions, stored_ids
+from bidloom.plans.extraction import pending_visits
 from bidloom.schema import ROW_KEY
 from bidloom.sources.scratch import materialise
+from bidloom.sources.store import saved_positions, stored_ids
 from bidloom.sources.tables import Tables
 
 
@@ -26,8 +27,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     crawl = Crawl.standard(tables)
     pending = directories.pending_organisations(crawl.organisations, saved_positions(tables))
-    portals = tables.read("sources").where(F.col("source").isin([portal.source for portal in crawl.portals]))
-    return audits.summarise_run(portals, pending, _extracted_ids(crawl, pending_visits(crawl, tables)), stored_ids(tables))
+    extracted = _extracted_ids(crawl, pending_visits(crawl, tables))
+    return audits.summarise_run(portal_names(spark, crawl.portals), pending, extracted, stored_ids(tables))
 
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,22 @@
 run in a scratch folder and return what it wrote, so they preview a run without touching any state.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import FEED, STANDARD, Portal, Template
+from bidloom.catalog import FEED, STANDARD, is_one_of
 from bidloom.functions.text import trimmed
+from bidloom.plans.crawl import Crawl
 from bidloom.plans.extractors import FeedExtractor, HtmlExtractor, default_extractors
 from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
 from bidloom.schema import FIELDS
 from bidloom.sources.scratch import scratch_folder
 from bidloom.sources.tables import Tables
 
-REPORT_SCHEMA = "source string, n_written bigint, n_rejected bigint"
-
 
 def run(
     spark: SparkSession,
@@ -39,39 +38,29 @@ def run(
     portals = [portal for portal in tables.enabled_portals() if templates is None or portal.template in templates]
     job = _next_job(Workspace(spark, output_dir, tables), options or RunOptions())
     job.run(portals, {**default_extractors(tables), **(extractors or {})})
-    job.workspace.table("reports", REPORT_SCHEMA).append(job.report(portals), job.name)
+    job.write_report(portals)
     return job
 
 
 def backfill(spark: SparkSession, input_dir: str, output_dir: str, options: RunOptions | None = None) -> Workspace:
     """Apply the captured runs of all HTML portals one after another, as if the job had followed each crawl."""
     tables = Tables(spark, input_dir)
-    templates = [tables.standard_template(), *tables.custom_templates()]
-    portals = [portal for template in templates for portal in tables.enabled_portals(template.template)]
     workspace = Workspace(spark, output_dir, tables)
-    run_by_run(workspace, workspace.next_job_name("backfill"), tables.read("captures"), portals, templates, options)
+    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.of_all_layouts(tables), options)
     return workspace
 
 
-def run_by_run(
-    workspace: Workspace,
-    name: str,
-    captures: DataFrame,
-    portals: Sequence[Portal],
-    templates: Sequence[Template],
-    options: RunOptions | None = None,
-) -> None:
+def run_by_run(workspace: Workspace, name: str, crawl: Crawl, options: RunOptions | None = None) -> None:
     """Do one job per captured run, oldest first, each on the portals captured in it.
 
     Each job sees what the earlier ones stored. Under the same ``name``, finished runs are not done again.
     """
-    of_portals = captures.where(F.col("source").isin([portal.source for portal in portals]))
-    crawls = of_portals.groupBy("run_id").agg(F.collect_set("source").alias("sources")).orderBy("run_id")
-    for run_id, sources in crawls.collect():
+    captures = crawl.captures.where(is_one_of(crawl.portals))
+    for run_id, sources in sorted(captures.groupBy("run_id").agg(F.collect_set("source")).collect()):
         job = Job(workspace, f"{name}.run{run_id}", options or RunOptions())
         if not workspace.is_finished(job.name):
-            extractor = HtmlExtractor(captures.where(F.col("run_id") == run_id), templates)
-            job.run([portal for portal in portals if portal.source in sources], extractor.by_template())
+            extractor = HtmlExtractor(captures.where(F.col("run_id") == run_id), crawl.templates)
+            job.run([portal for portal in crawl.portals if portal.source in sources], extractor.by_template())
     workspace.mark_finished(name)
 
 
@@ -134,8 +123,7 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a backfill of the standard portals, each with the run that wrote it."""
     tables = Tables(spark, data_dir)
     workspace = Workspace.preview(tables)
-    portals, templates = tables.enabled_portals(STANDARD), [tables.standard_template()]
-    run_by_run(workspace, workspace.next_job_name("backfill"), tables.read("captures"), portals, templates)
+    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.standard(tables))
     return workspace.store.added().select("run_id", *FIELDS)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import portal_setting
+from bidloom.catalog import is_one_of, portal_setting
 from bidloom.functions import links, text, values
 from bidloom.operators import details, directories, listings, records
 from bidloom.plans import extraction
@@ -11,7 +11,7 @@ from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.job import Workspace
 from bidloom.schema import AMOUNT_FIELDS, FIELDS, ORG_KEY, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
 from bidloom.sources.scratch import scratch_folder
-from bidloom.sources.store import describe_fields
+from bidloom.sources.store import describe_fields, stored_ids, stored_rows
 from bidloom.sources.tables import Tables
 
 
@@ -34,7 +34,7 @@ def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def enabled_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures of enabled portals, before any is judged usable."""
     tables = Tables(spark, data_dir)
-    is_enabled = F.col("source").isin([portal.source for portal in tables.enabled_portals()])
+    is_enabled = is_one_of(tables.enabled_portals())
     return tables.read("captures").where(is_enabled).select("capture_id", *PAGE_KEY).distinct()
 
 
@@ -80,7 +80,7 @@ def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing row, and whether the store holds its tender."""
-    known_ids = extraction.stored_ids(Tables(spark, data_dir))
+    known_ids = stored_ids(Tables(spark, data_dir))
     return listings.mark_known(extraction.listing_rows(spark, data_dir), known_ids).select(*ROW_KEY, "tender_id", "is_known")
 
 
@@ -88,7 +88,7 @@ def take_until_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows above each listing's first stored tender, including those without a usable link."""
     tables = Tables(spark, data_dir)
     crawl = Crawl.standard(tables, INDEX_KINDS)
-    rows = listings.rows_until_known(crawl.visits(extraction.stored_ids(tables)), crawl.listing_pages)
+    rows = listings.rows_until_known(crawl.visits(stored_ids(tables)), crawl.listing_pages)
     return rows.select(*ROW_KEY, "tender_id", "detail_url")
 
 
@@ -109,7 +109,7 @@ def drop_blank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new tender, the listing row whose record is the one to be stored."""
-    known_ids = extraction.stored_ids(Tables(spark, data_dir))
+    known_ids = stored_ids(Tables(spark, data_dir))
     return records.unseen(_extracted(spark, data_dir), known_ids, records.CRAWL_ORDER).select(*ROW_KEY, "tender_id")
 
 
@@ -135,7 +135,7 @@ def pivot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def tender_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A self-contained store, made by appending the input's records to an empty one, and read back."""
     store = Workspace(spark, scratch_folder(spark, "preview")).store
-    store.add_unseen(records.keyed_rows(Tables(spark, data_dir).read("tenders")), ("row_id",), "adopt")
+    store.add_unseen(records.keyed_rows(stored_rows(Tables(spark, data_dir))), ("row_id",), "adopt")
     return store.read().select(*FIELDS)
 
 
@@ -159,7 +159,7 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_tender_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored row, the ID that a listing would yield for it. If the two differ, it never cuts a listing."""
-    tenders = Tables(spark, data_dir).read("tenders")
+    tenders = stored_rows(Tables(spark, data_dir))
     return tenders.select("row_id", "tender_id", values.last_tender_id("tender_id").alias("listed_as"))
 
 
@@ -168,4 +168,4 @@ def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_values(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> DataFrame:
-    return Tables(spark, data_dir).read("tenders").unpivot("row_id", list(fields), "field_name", "stored")
+    return stored_rows(Tables(spark, data_dir)).unpivot("row_id", list(fields), "field_name", "stored")

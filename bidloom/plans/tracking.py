@@ -11,6 +11,8 @@ from bidloom.sources.folders import Folder
 from bidloom.sources.scratch import materialise, scratch_folder
 from bidloom.sources.tables import Tables
 
+HISTORY_FIELDS = ("tender_id", *changes.TRACKED_FIELDS)
+
 
 def directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations that joined, left or moved between runs. Any of these misplaces a saved resume position."""
@@ -43,9 +45,8 @@ def tender_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is loaded with the earlier runs, and the latest is merged in as it would be after a crawl.
     """
-    fields = ("tender_id", *changes.TRACKED_FIELDS)
-    details = Crawl.standard(Tables(spark, data_dir)).details(strict=True, fields=fields)
-    tracked = materialise(details.select(*RUN_KEY, "capture_id", *fields), "tracked-fields")
+    details = Crawl.standard(Tables(spark, data_dir)).details(strict=True, fields=HISTORY_FIELDS)
+    tracked = materialise(details.select(*RUN_KEY, "capture_id", *HISTORY_FIELDS), "tracked-fields")
     is_latest = F.col("run_id") == tracked.agg(F.max("run_id")).scalar()
     history = history_table(Folder(spark, scratch_folder(spark, "preview")))
     extend_history(history, tracked.where(~is_latest))

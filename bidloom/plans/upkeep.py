@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.operators import records, sheets
 from bidloom.operators.validation import store_problems
 from bidloom.plans.crawl import Crawl
-from bidloom.plans.extraction import saved_positions, stored_ids
 from bidloom.plans.job import Workspace
 from bidloom.schema import FIELDS, TABLE_SCHEMAS
 from bidloom.sources import spreadsheets
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.scratch import materialise
+from bidloom.sources.store import saved_positions, stored_ids, stored_rows
 from bidloom.sources.tables import Tables
 
 
@@ -34,7 +34,7 @@ def source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows with a broken key, an unreadable value or impossible dates, once per problem."""
     tables = Tables(spark, data_dir)
-    return store_problems(tables.read("tenders"), tables.portals)
+    return store_problems(stored_rows(tables), tables.portals)
 
 
 def keyless_records(workspace: Workspace) -> BatchTable:

@@ -73,6 +73,10 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self.scan(self.live_batches()).drop("batch")
 
+    def tagged(self, tag: str) -> DataFrame:
+        """The rows that were appended under this tag, even if a snapshot has replaced them since."""
+        return self.scan(self.batches(tag)).drop("batch")
+
     def compact(self) -> None:
         """Rewrite the table as one batch, so that readers have few files to open."""
         self.replace(self.read())

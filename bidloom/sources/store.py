@@ -5,7 +5,7 @@ everything newer as batches in their own folder. The input is never changed, and
 becomes a working copy without being rewritten.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.arrays import constant
@@ -19,6 +19,7 @@ from bidloom.sources.tables import Tables
 # Columns that may follow the 40 fields and say where a row came from.
 _PROVENANCE = {"run_id": "bigint", "sheet_id": "bigint", "row_no": "int", "action": "string", "n_copies": "bigint"}
 _STORE_SCHEMA = ", ".join([TABLE_SCHEMAS["tenders"], *(f"{name} {kind}" for name, kind in _PROVENANCE.items())])
+_SAVES_SCHEMA = "source string, next_org_index string, last_org_name string, last_run string, run_id bigint"
 
 
 class StoreSchemaError(ValueError):
@@ -64,25 +65,48 @@ def _as_written(table: Folder) -> DataFrame:
     return table.spark.read.option("mergeSchema", "true").parquet(table.path).drop("row_id", *_PROVENANCE)
 
 
+def stored_rows(tables: Tables) -> DataFrame:
+    """A folder's ``tenders``, with whatever jobs that had it as their output have added."""
+    return TenderStore(tables.folder, tables).read()
+
+
+def stored_records(tables: Tables) -> DataFrame:
+    return records.first_written(stored_rows(tables))
+
+
+def typed_records(tables: Tables) -> DataFrame:
+    return records.with_types(stored_records(tables))
+
+
+def stored_ids(tables: Tables) -> DataFrame:
+    return records.known_ids(stored_rows(tables))
+
+
+def saved_positions(tables: Tables) -> DataFrame:
+    return ProgressLog(tables.folder, tables).positions()
+
+
 class TenderStore:
-    """The tender records. Opening a store checks its fields, so no job can start on a store of another shape."""
+    """The tender records: ``row_id`` in the order of appending, the 40 fields, and where a row came from."""
 
     def __init__(self, output: Folder, seed: Tables | None = None):
         self._table = BatchTable(output / "tenders", _STORE_SCHEMA)
-        self._seed = None
-        if seed and seed.location("tenders").exists():
-            check_fields(seed.location("tenders"))
-            self._seed = seed.read("tenders")
+        self._seed = seed.location("tenders") if seed and seed.location("tenders").exists() else None
+
+    def check(self) -> None:
+        """Raise if the store exists but cannot be read, or does not have the 40 fields in order."""
+        if self._seed:
+            check_fields(self._seed)
         for latest in self._table.batches()[-1:]:
             check_fields(latest.folder)
 
     def read(self, without_job: str | None = None) -> DataFrame:
         """All rows; with ``without_job``, the store as that job found it."""
         batches = [batch for batch in self._table.live_batches() if batch.tag != without_job]
-        rows = self._table.scan(batches).drop("batch")
         if self._seed is None or any(batch.tag == SNAPSHOT for batch in batches):
-            return rows
-        return rows.unionByName(self._seed, allowMissingColumns=True)
+            return self._table.scan(batches).drop("batch")
+        seed = self._table.spark.read.schema(_STORE_SCHEMA).parquet(self._seed.path)
+        return seed.union(self._table.scan(batches).drop("batch")) if batches else seed
 
     def added(self, by_job: str | None = None) -> DataFrame:
         """The rows appended to this working copy, by one job or by all."""
@@ -103,7 +127,7 @@ class TenderStore:
         """Make ``rows`` the whole store in one step. Rows with a null ``row_id`` get a new one."""
         self._table.replace(self._shaped(rows.withColumn("row_id", F.coalesce("row_id", self._fresh_row_id()))))
 
-    def _fresh_row_id(self):
+    def _fresh_row_id(self) -> Column:
         highest = self.read().agg(F.zeroifnull(F.max("row_id"))).scalar()
         return highest + 1 + F.monotonically_increasing_id()
 
@@ -116,9 +140,7 @@ class ProgressLog:
     """Where each portal's crawl stands. Saves are only ever appended, and a portal's latest one counts."""
 
     def __init__(self, output: Folder, seed: Tables | None = None):
-        self._table = BatchTable(
-            output / "progress", "source string, next_org_index string, last_org_name string, last_run string, run_id bigint"
-        )
+        self._table = BatchTable(output / "progress", _SAVES_SCHEMA)
         self._seed = seed
 
     def positions(self, without_job: str | None = None) -> DataFrame:
@@ -131,7 +153,7 @@ class ProgressLog:
         return resume_positions(saves, ("batch", "batch_id"))
 
     def saves_of(self, job: str) -> DataFrame:
-        return self._table.scan(self._table.batches(job))
+        return self._table.tagged(job)
 
     def save(self, states: DataFrame, job: str) -> None:
         self._table.append(states, job)

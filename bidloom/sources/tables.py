@@ -15,7 +15,7 @@ MAX_SETTINGS_ROWS = 10_000
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The limit tells the optimiser so, which then drops joins and unions with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 class Tables:
@@ -24,6 +24,8 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no folder of tables at {data_dir}")
 
     def location(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"

@@ -47,7 +47,7 @@ class _EventStream(Follower):
 
     def write(self, batch: DataFrame, tag: str) -> None:
         self.events.append(batch, tag)
-        touched = self.events.scan(self.events.batches(tag)).select(*self.event_key).distinct()
+        touched = self.events.tagged(tag).select(*self.event_key).distinct()
         self.table.append(self.answer(look_up(self.events.read(), touched, self.event_key, "left_semi")), tag)
 
     def read(self) -> DataFrame:

@@ -53,8 +53,12 @@ class _Builder(HTMLParser):
         if tag in CELLS | GROUPS | {"tr"}:
             if not table:
                 return
-            row = self.here.nearest({"tr"}, within={"table"})
-            self.here = (row or Node("tr", table)) if tag in CELLS else table
+            parent = table
+            if tag not in GROUPS:
+                parent = self.here.nearest(GROUPS, within={"table"}) or Node("tbody", parent)
+            if tag in CELLS:
+                parent = self.here.nearest({"tr"}, within={"table"}) or Node("tr", parent)
+            self.here = parent
         elif tag == "table" and table and not self.here.nearest(CELLS, within={"table"}):
             self.here = table.parent
         elif tag == "a":
