@@ -34,6 +34,9 @@ class Rule:
     is_amount: bool = False
     two_way: bool = False
 
+    def matches(self, caption: str) -> bool:
+        return self.match_key in caption or (self.two_way and caption in self.match_key)
+
 
 @dataclass(frozen=True)
 class Section:
@@ -66,13 +69,19 @@ class Template:
     caption_rules: tuple[Rule, ...] = ()
     sections: tuple[Section, ...] = ()
 
+    def markers(self) -> dict[str, str | int]:
+        """Everything but the rules: the template's row of ``page_layouts``."""
+        return {name: value for name, value in vars(self).items() if not isinstance(value, tuple)}
+
 
-_RULES_TYPE = "array<struct<priority bigint, match_key string, field_name string, is_amount boolean, two_way boolean>>"
-_TEMPLATE_TYPE = f"""struct<
-    row_marker string, directory_cells int, name_cell int, count_cell int, listing_cells int, title_cell int,
-    link_marker string, next_word string, table_class string, caption_class string, value_class string,
-    caption_rules {_RULES_TYPE},
-    sections array<struct<section_no int, section_label string, rules {_RULES_TYPE}>>>"""
+_RULEBOOK_TYPE = """struct<
+    rules array<struct<priority bigint, match_key string, field_name string, is_amount boolean, two_way boolean>>,
+    keys array<string>, unshadowed_keys array<string>>"""
+_SETTING_TYPES = {
+    "rulebook": _RULEBOOK_TYPE,
+    "sections": f"array<struct<section_no int, section_label string, rulebook {_RULEBOOK_TYPE}>>",
+    **{name: "int" if isinstance(value, int) else "string" for name, value in Template().markers().items()},
+}
 
 
 def portal_names(spark: SparkSession, portals: Sequence[Portal]) -> DataFrame:
@@ -91,9 +100,26 @@ def portal_setting(portals: Sequence[Portal], setting: str) -> Column:
     return constant(settings, "map<string, string>")[F.col("source")]
 
 
-def page_template(templates: Sequence[Template]) -> Column:
-    """The template that a page's ``template`` column names, as a struct; one expression thus serves all layouts."""
-    if len(templates) == 1:
-        return constant(asdict(templates[0]), _TEMPLATE_TYPE)
-    by_name = {template.template: asdict(template) for template in templates}
-    return constant(by_name, f"map<string, {_TEMPLATE_TYPE}>")[F.col("template")]
+def template_setting(templates: Sequence[Template], setting: str) -> Column:
+    """A marker, the ``rulebook`` or the ``sections`` of the template that the column ``template`` names.
+
+    One expression thus serves all layouts. With a single layout it folds to a constant.
+    """
+    by_name = {template.template: _as_data(template)[setting] for template in templates}
+    name = F.lit(templates[0].template) if len(templates) == 1 else F.col("template")
+    return constant(by_name, f"map<string, {_SETTING_TYPES[setting]}>")[name]
+
+
+def _as_data(template: Template) -> dict:
+    sections = [
+        {"section_no": section.section_no, "section_label": section.section_label, "rulebook": _rulebook(section.rules)}
+        for section in template.sections
+    ]
+    return template.markers() | {"rulebook": _rulebook(template.caption_rules), "sections": sections}
+
+
+def _rulebook(rules: Sequence[Rule]) -> dict:
+    """The rules, and their keys for direct lookup. A key is shadowed if an earlier rule would take it as a caption."""
+    keys = [rule.match_key for rule in rules]
+    unshadowed = [None if any(rule.matches(key) for rule in rules[:place]) else key for place, key in enumerate(keys)]
+    return {"rules": [asdict(rule) for rule in rules], "keys": keys, "unshadowed_keys": unshadowed}

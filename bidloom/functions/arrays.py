@@ -26,6 +26,11 @@ def span(items: Column, first: Column, length: Column) -> Column:
     return F.transform(F.array_repeat(first, length), lambda start, offset: items[start + offset])
 
 
+def index_of(items: Column, value: Column) -> Column:
+    """The position from 0 at which the value first occurs, or -1, for which ``get`` gives null."""
+    return F.array_position(items, value).cast("int") - 1
+
+
 def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     """The first item that meets the condition, or null."""
     return F.get(F.filter(items, condition), 0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidloom.functions.arrays import first_where, let, span
-from bidloom.functions.text import trimmed
+from bidloom.functions.text import clean_text, or_empty, trimmed
 
 # With fewer marked rows than this, a page is taken not to mark its data rows at all.
 MIN_MARKED_ROWS = 3
@@ -38,9 +38,13 @@ def first_href(cell: Column) -> Column:
     return F.get(F.array_compact(anchors["href"]), 0)
 
 
-def raw_text(cell: Column) -> Column:
-    """The cell's text nodes joined unchanged."""
-    return F.array_join(_texts(cell), "")
+def cleaned_text(first_cell: Column, n_cells: Column | None = None) -> Column:
+    """The cleaned text of one cell or a span of cells: text nodes are joined unchanged, and cells by a space."""
+    text = _raw_text(F.col("cells")[first_cell])
+    if n_cells is not None:
+        several = F.array_join(F.transform(span(F.col("cells"), first_cell, n_cells), _raw_text), " ")
+        text = F.when(n_cells == 1, text).otherwise(several)
+    return let(text, clean_text)
 
 
 def tight_text(cell: Column) -> Column:
@@ -71,5 +75,10 @@ def _texts(cell: Column) -> Column:
     return span(F.col("nodes"), cell["first_node"], cell["n_nodes"])["text"]
 
 
+def _raw_text(cell: Column) -> Column:
+    only_text = or_empty(F.col("nodes")[cell["first_node"]]["text"])
+    return F.when(cell["n_nodes"] == 1, only_text).otherwise(F.array_join(_texts(cell), ""))
+
+
 def _trimmed_texts(cell: Column) -> Column:
     return F.transform(_texts(cell), lambda text: trimmed(text))

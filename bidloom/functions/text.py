@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Control white space and every Unicode separator. Spark's own \s and trim miss most, the no-break space included.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"\x09-\x0D\x1C-\x1F\x85\p{Z}"
+# Single-spaced ASCII that does not end in a colon. Most text is, and this test is much cheaper than cleaning.
+_ALREADY_CLEAN = r"^[!-~]++(?: [!-~]++)*+(?<!:)\z"
 _WORD = r"\p{L}\p{M}\p{Nd}"
 
 # Phrases that suggest a bot challenge when they occur in a page's text.
@@ -31,9 +33,10 @@ def collapse_space(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, f"[{_SPACE}](?:[{_SPACE}]+|(?<! ))", " "))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column) -> Column:
     """Collapse white space and drop trailing colons, once: ``a : :`` gives ``a :``."""
-    return F.rtrim(F.rtrim(collapse_space(text), F.lit(":")))
+    cleaned = F.regexp_replace(collapse_space(text), r" ?(?<!:):++\z", "")
+    return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(cleaned)
 
 
 def normalised(text: Column | str) -> Column:

@@ -13,15 +13,15 @@ corrects four of them:
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Template, page_template
+from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
-from bidloom.functions.arrays import constant, first_where, let, span, struct_of
-from bidloom.functions.text import clean_text, or_empty
+from bidloom.functions.arrays import constant, first_where, index_of, let, span, struct_of
+from bidloom.functions.text import or_empty
 from bidloom.functions.values import digits_and_dots, first_number
 from bidloom.schema import DETAIL_FIELDS
 
@@ -52,19 +52,18 @@ def pairs_by_origin(templates: tuple[Template, ...], strict: bool = False) -> Co
     return F.concat(F.array(generic), sections)
 
 
-def matching_rule(caption: Column, rules: Column, strict: bool = False) -> Column:
-    """The first of the ordered rules that matches a cleaned caption, or null."""
+def matching_rule(caption: Column, rulebook: Column, strict: bool = False) -> Column:
+    """The rule that takes a cleaned caption, or null. Most captions equal a key, which spares trying each rule."""
+
+    def matches(text: Column, rule: Column) -> Column:
+        contains_key = text.contains(rule["match_key"])
+        return contains_key if strict else contains_key | (rule["two_way"] & rule["match_key"].contains(text))
 
     def choose(text: Column) -> Column:
-        if strict:
-            return let(
-                F.filter(rules, lambda rule: text.contains(rule["match_key"])),
-                lambda found: F.coalesce(first_where(found, lambda rule: rule["match_key"] == text), F.get(found, 0)),
-            )
-        return first_where(
-            rules, lambda rule: text.contains(rule["match_key"]) | (rule["two_way"] & rule["match_key"].contains(text))
-        )
+        equal_key = index_of(rulebook["keys" if strict else "unshadowed_keys"], text)
+        return F.coalesce(F.get(rules, equal_key), first_where(rules, lambda rule: matches(text, rule)))
 
+    rules = rulebook["rules"]
     return let(F.lower(caption), choose)
 
 
@@ -84,9 +83,7 @@ def field_values(
         return struct_of(field=rule["field_name"], value=F.when(rule["is_amount"], to_amount(text)).otherwise(text))
 
     def last_writes(latest_first: Column, written: Column) -> Column:
-        return F.transform(
-            wanted, lambda field: or_empty(F.get(latest_first, F.array_position(written, field).cast("int") - 1)["value"])
-        )
+        return F.transform(wanted, lambda field: or_empty(F.get(latest_first, index_of(written, field))["value"]))
 
     sections = _find_section_pairs(templates, strict, fields)
     pairs = F.concat(_find_caption_pairs(templates, strict), F.flatten(sections["pairs"]))
@@ -132,73 +129,75 @@ def one_row_per_pair(pages: DataFrame) -> DataFrame:
 
 @cache
 def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column:
-    template = page_template(templates)
-    tables = F.filter("tables", lambda table: outline.has_class(table, template["table_class"]))
+    """Pair up the cells of all rows of the caption tables.
+
+    A cell may be a caption (c), a value (v) or both (b), and one that serves as a value starts no pair.
+    Spelling the cells as a word of these letters lets one left-to-right replacement mark the pairs (P).
+    """
+    setting = partial(template_setting, templates)
+
+    def positions_in(row: Column) -> Column:
+        """The positions of the row's cells, and a null that keeps pairs from reaching into the next row."""
+        return F.transform(F.array_repeat(row["first_cell"], row["n_cells"] + 1), lambda first, at: F.when(at < row["n_cells"], first + at))
+
+    def letter(position: Column) -> Column:
+        cell = F.col("cells")[position]
+        is_caption, is_value = (outline.has_class(cell, setting(name)) for name in ("caption_class", "value_class"))
+        return F.when(is_caption, F.when(is_value, "b").otherwise("c")).when(is_value, "v").otherwise("-")
+
+    def pair_at(position: Column, role: Column) -> Column:
+        return F.when(role.isin("P", "c", "b"), _find_pair(position, (role == "P").cast("int"), setting("rulebook"), strict))
+
+    def pairs_among(positions: Column) -> Column:
+        roles = F.regexp_replace(F.array_join(F.transform(positions, letter), ""), "[cb][vb]", "P-")
+        return F.array_compact(F.zip_with(positions, F.split(roles, ""), pair_at))
+
+    tables = F.filter("tables", lambda table: outline.has_class(table, setting("table_class")))
     rows = F.flatten(F.transform(tables, outline.rows_of))
-    return F.transform(
-        F.flatten(F.transform(rows, lambda row: _pair_starts(row, template))),
-        lambda start: _find_pair(start["position"], (start["role"] == "P").cast("int"), template["caption_rules"], strict),
-    )
+    return let(F.flatten(F.transform(rows, positions_in)), pairs_among)
 
 
 @cache
 def _find_section_pairs(templates: tuple[Template, ...], strict: bool, fields: tuple[str, ...] | None) -> Column:
     """The sections that can fill any of ``fields``, or all sections, each with its found pairs."""
-    template = page_template(templates)
+    setting = partial(template_setting, templates)
 
     def n_value_cells(row: Column) -> Column:
         if not strict:
             return row["n_cells"] - 1
         rest = span(F.col("cells"), row["first_cell"] + 1, row["n_cells"] - 1)
-        is_caption = F.transform(rest, lambda cell: outline.has_class(cell, template["caption_class"]))
-        return F.array_position(F.array_append(is_caption, True), True).cast("int") - 1
+        is_caption = F.transform(rest, lambda cell: outline.has_class(cell, setting("caption_class")))
+        return index_of(F.array_append(is_caption, True), F.lit(True))
 
     def find_section(section: Column) -> Column:
         rows = let(outline.table_around(section["section_label"]), outline.rows_of)
         pairs = F.transform(
             F.filter(rows, lambda row: row["n_cells"] >= 2),
-            lambda row: _find_pair(row["first_cell"], n_value_cells(row), section["rules"]),
+            lambda row: _find_pair(row["first_cell"], n_value_cells(row), section["rulebook"]),
         )
         return struct_of(
             section_no=section["section_no"], section_label=section["section_label"], pairs=F.coalesce(pairs, F.array())
         )
 
-    sections = template["sections"]
+    sections = setting("sections")
     if fields:
-        sections = F.filter(sections, lambda each: F.arrays_overlap(each["rules"]["field_name"], field_names(fields)))
+        sections = F.filter(sections, lambda each: F.arrays_overlap(each["rulebook"]["rules"]["field_name"], field_names(fields)))
     return F.transform(sections, find_section)
 
 
-def _find_pair(caption_at: Column, n_value_cells: Column, rules: Column, strict: bool = False) -> Column:
+def _find_pair(caption_at: Column, n_value_cells: Column, rulebook: Column, strict: bool = False) -> Column:
     """A caption, its rule and the span of the cells behind it. The value is read only if it is needed."""
     return let(
-        clean_text(outline.raw_text(F.col("cells")[caption_at])),
+        outline.cleaned_text(caption_at),
         lambda caption: struct_of(
-            caption=caption, rule=matching_rule(caption, rules, strict), first_cell=caption_at + 1, n_cells=n_value_cells
+            caption=caption, rule=matching_rule(caption, rulebook, strict), first_cell=caption_at + 1, n_cells=n_value_cells
         ),
     )
 
 
 def _value_text(pair: Column) -> Column:
-    return clean_text(F.array_join(F.transform(outline.cells_of(pair), outline.raw_text), " "))
+    return outline.cleaned_text(pair["first_cell"], pair["n_cells"])
 
 
 def _read_pair(pair: Column) -> Column:
     return struct_of(caption=pair["caption"], value_text=_value_text(pair), rule=pair["rule"])
-
-
-def _pair_starts(row: Column, template: Column) -> Column:
-    """The cells of a row that start a pair, as ``(position, role)``. The role is ``P`` if a value follows.
-
-    A cell may be a caption (c), a value (v) or both (b), and one that serves as a value starts no pair.
-    Spelling the row as a word of these letters lets one left-to-right replacement settle that.
-    """
-
-    def letter(cell: Column) -> Column:
-        is_value = outline.has_class(cell, template["value_class"])
-        as_caption = F.when(is_value, "b").otherwise("c")
-        return F.when(outline.has_class(cell, template["caption_class"]), as_caption).when(is_value, "v").otherwise("-")
-
-    paired = F.regexp_replace(F.array_join(F.transform(outline.cells_of(row), letter), ""), "[cb][vb]", "P-")
-    cells = F.transform(F.split(paired, ""), lambda role, at: struct_of(position=row["first_cell"] + at, role=role))
-    return F.filter(cells, lambda cell: cell["role"].isin("P", "c", "b"))

@@ -1,11 +1,11 @@
 """Directory pages: each portal's ordered organisations, and which of them a run must process."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Template, page_template
+from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import struct_of
 from bidloom.functions.links import resolve_link
@@ -23,20 +23,20 @@ def directory_entries(templates: tuple[Template, ...]) -> Column:
 
     ``org_url`` is null where the count cell has no link. Such a row is not an organisation.
     """
-    template = page_template(templates)
+    setting = partial(template_setting, templates)
 
     def name_of(row: Column) -> Column:
-        return outline.tight_text(outline.cell_at(row, template["name_cell"]))
+        return outline.tight_text(outline.cell_at(row, setting("name_cell")))
 
     def entry(row: Column) -> Column:
-        count_cell = outline.cell_at(row, template["count_cell"])
+        count_cell = outline.cell_at(row, setting("count_cell"))
         return struct_of(
             org_name=or_empty(name_of(row)),
             tender_count=outline.tight_text(count_cell),
             org_url=resolve_link(F.col("base_url"), outline.first_href(count_cell)),
         )
 
-    rows = outline.data_rows(template["row_marker"], template["directory_cells"], lambda row: name_of(row) != "")
+    rows = outline.data_rows(setting("row_marker"), setting("directory_cells"), lambda row: name_of(row) != "")
     return F.transform(rows, entry)
 
 

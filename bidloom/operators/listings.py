@@ -5,12 +5,12 @@ it ends and where it is cut are each a minimum over its pages, which Spark pre-a
 are then fetched by blocks of page numbers.
 """
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Template, page_template
+from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import first_where, let, struct_of
 from bidloom.functions.links import resolve_link
@@ -30,10 +30,10 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
 
     ``detail_url`` is null unless the title's ``href`` carries the template's link marker.
     """
-    template = page_template(templates)
+    setting = partial(template_setting, templates)
 
     def title_cell(row: Column) -> Column:
-        return outline.cell_at(row, template["title_cell"])
+        return outline.cell_at(row, setting("title_cell"))
 
     def tender(row: Column, title: Column, href: Column) -> Column:
         return struct_of(
@@ -42,7 +42,7 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
             closing_text=or_empty(outline.spaced_text(outline.cell_at(row, 2))),
             tender_id=last_tender_id(title),
             href=href,
-            detail_url=F.when(href.contains(template["link_marker"]), resolve_link(F.col("base_url"), href)),
+            detail_url=F.when(href.contains(setting("link_marker")), resolve_link(F.col("base_url"), href)),
         )
 
     def read_row(row: Column) -> Column:
@@ -50,7 +50,7 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
         return let(title, lambda text: let(href, lambda link: tender(row, text, link)))
 
     rows = outline.data_rows(
-        template["row_marker"], template["listing_cells"], lambda row: title_cell(row)["n_anchors"] > 0
+        setting("row_marker"), setting("listing_cells"), lambda row: title_cell(row)["n_anchors"] > 0
     )
     return F.transform(rows, read_row)
 
@@ -58,7 +58,7 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
 @cache
 def has_next(templates: tuple[Template, ...]) -> Column:
     """Whether an outlined page's pager is live. The pager is the first anchor that says "next", even a title."""
-    next_word = F.lower(page_template(templates)["next_word"])
+    next_word = F.lower(template_setting(templates, "next_word"))
 
     def is_live(pager: Column) -> Column:
         return pager.isNotNull() & ~pager["disabled"] & ~or_empty(pager["classes"]).contains("disabled")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from bidloom.catalog import Portal, is_one_of, portal_setting
 from bidloom.functions import markup, outline
 from bidloom.functions.arrays import struct_of
-from bidloom.functions.text import challenge_indicators, clean_text, is_blank, normalised
+from bidloom.functions.text import challenge_indicators, is_blank, normalised
 from bidloom.operators.keyed import last_by
 from bidloom.schema import PAGE_KEY, PAGE_KINDS
 
@@ -79,7 +79,7 @@ def positioned_cells() -> Column:
             href=outline.first_href(cell),
             tight_text=outline.tight_text(cell),
             spaced_text=outline.spaced_text(cell),
-            clean_text=clean_text(outline.raw_text(cell)),
+            clean_text=outline.cleaned_text(row["first_cell"] + cell_pos),
         )
 
     def cells_in(row: Column, row_pos: Column) -> Column:

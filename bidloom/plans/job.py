@@ -20,7 +20,7 @@ from bidloom.catalog import Portal, portal_names
 from bidloom.operators.rejects import REJECTS_SCHEMA, failed_portals
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.folders import Folder
-from bidloom.sources.scratch import scratch_folder
+from bidloom.sources.scratch import scratch_folder, scratch_scope
 from bidloom.sources.store import ProgressLog, TenderStore
 from bidloom.sources.tables import Tables
 
@@ -125,8 +125,9 @@ class Job:
         errors = []
         for extractor, served in by_extractor.items():
             try:
-                for harvest in extractor(self, served):
-                    self._commit(harvest)
+                with scratch_scope():
+                    for harvest in extractor(self, served):
+                        self._commit(harvest)
             except Exception as error:
                 log.exception("%s failed on %s", self.name, [portal.source for portal in served])
                 self._reject(served, "extractor_failed")

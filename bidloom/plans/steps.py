@@ -146,7 +146,7 @@ def store_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that cleaning would change, which marks them as edited by hand."""
-    cleaned = _stored_values(spark, data_dir, FIELDS).withColumn("cleaned", text.clean_text("stored"))
+    cleaned = _stored_values(spark, data_dir, FIELDS).withColumn("cleaned", text.clean_text(F.col("stored")))
     return cleaned.where(F.col("cleaned") != F.col("stored"))
 
 

@@ -1,5 +1,6 @@
 """Folders on whatever file system Spark can reach: local, HDFS or an object store."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,24 +15,21 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.in_hadoop()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder is missing. A plain file lists itself."""
-        file_system, path = self._resolve()
+        file_system, path = self.in_hadoop()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
-    def create(self, remove_on_exit: bool = False) -> None:
-        """Make the folder. It is only ever removed on exit if this call made it."""
-        file_system, path = self._resolve()
-        is_new = not file_system.exists(path)
+    def create(self) -> None:
+        file_system, path = self.in_hadoop()
         if not file_system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
-        if is_new and remove_on_exit:
-            file_system.deleteOnExit(path)
 
-    def _resolve(self):
+    def in_hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop ``FileSystem`` and ``Path`` of this folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,23 +12,43 @@ from bidloom.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder that all executors can reach. It is removed when the application ends."""
+    """Make a new, empty folder that all executors can reach.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    These folders are the only thing that the library ever removes.
+    """
     folder = Folder(spark, _shared_root(spark)) / f"bidloom-{purpose}-{uuid.uuid4().hex}"
-    folder.create(remove_on_exit=True)
+    folder.create()
+    file_system, path = folder.in_hadoop()
+    if scope := _innermost_scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder.path
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read it back.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block, so that a long-running application does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_innermost_scope.reset, _innermost_scope.set(scope))
+        yield
+
+
+def materialise(rows: DataFrame, purpose: str, read_by: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read it back, in their own session or in ``read_by``.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table lets each later branch
     read only its own columns, and gives the planner a true size to choose joins by.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    spark = read_by or rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

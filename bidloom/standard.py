@@ -1,7 +1,5 @@
 """The settings that a new installation starts with: the standard layout, its rules and the record's headers."""
 
-from dataclasses import asdict
-
 from bidloom.catalog import STANDARD, Template
 from bidloom.schema import AMOUNT_FIELDS, DETAIL_FIELDS, HEADERS
 
@@ -59,7 +57,7 @@ def settings_rows() -> dict[str, list[dict]]:
             {"field_no": field_no, "field_name": name, "header_text": header}
             for field_no, (name, header) in enumerate(HEADERS.items(), 1)
         ],
-        "page_layouts": [{name: value for name, value in asdict(Template()).items() if not isinstance(value, tuple)}],
+        "page_layouts": [Template().markers()],
         "caption_rules": _prioritised(captions),
         "section_rules": _prioritised(sections),
     }
