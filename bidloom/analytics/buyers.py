@@ -3,12 +3,11 @@
 Both functions take the store with one record per portal and ID, and work on its distinct spellings.
 """
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.analytics.graphs import trace_roots
+from bidloom.functions.arrays import constant
 from bidloom.functions.text import collapse_space, name_key, words
 from bidloom.operators.keyed import look_up
 from bidloom.sources.scratch import materialise
@@ -58,19 +57,7 @@ def buyer_register(records: DataFrame) -> DataFrame:
     One row per portal and spelling. ``buyer_id`` is the buyer's first ``row_id``, ``buyer_name`` its
     commonest sound spelling, and ``match_kind`` says how this spelling differs from that name.
     """
-    head_office = F.substring_index("organization_chain", "||", 1).alias("head_office")
-    named = records.groupBy("source_website", "organisation", head_office).agg(
-        F.count("*").alias("n_tenders"), F.min("row_id").alias("first_row")
-    )
-    spellings = materialise(
-        named.groupBy("source_website", "organisation", _full_form(F.col("organisation")).alias("form")).agg(
-            F.sum("n_tenders").alias("n_tenders"),
-            F.min("first_row").alias("first_row"),
-            F.bool_or(_full_form(F.col("organisation")) == _full_form(F.col("head_office"))).alias("is_attested"),
-        ),
-        "spellings",
-    ).where(F.col("form") != "")
-
+    spellings = materialise(_spellings(records), "spellings").where(F.col("form") != "")
     corrections = trace_roots(_likely_originals(spellings)).select(F.col("node").alias("form"), "root")
     resolved = look_up(spellings, corrections, ["form"], "left").withColumns(
         {"buyer": F.coalesce("root", "form"), "name": collapse_space("organisation")}
@@ -107,10 +94,27 @@ def _commonest(spelling: str) -> Column:
     return F.min(F.struct(-F.col("n_tenders"), spelling))[spelling]
 
 
+def _spellings(records: DataFrame) -> DataFrame:
+    """Each portal's distinct spellings, with their ``form`` and whether any of their chains begins with it."""
+    head_office = F.substring_index("organization_chain", "||", 1).alias("head_office")
+    return (
+        records.groupBy("source_website", "organisation", head_office)
+        .agg(F.count("*").alias("n_tenders"), F.min("row_id").alias("first_row"))
+        .withColumn("form", _full_form(F.col("organisation")))
+        .groupBy("source_website", "organisation", "form")
+        .agg(
+            F.sum("n_tenders").alias("n_tenders"),
+            F.min("first_row").alias("first_row"),
+            F.bool_or(F.col("form") == _full_form(F.col("head_office"))).alias("is_attested"),
+        )
+    )
+
+
 def _full_form(name: Column) -> Column:
     """The name with its abbreviations written out, and without case, spacing or punctuation."""
-    written_out = F.create_map(*map(F.lit, chain(*ABBREVIATIONS.items())))
-    parts = F.transform(words(F.replace(name, F.lit("&"), F.lit(" and "))), lambda word: F.coalesce(written_out[word], word))
+    written_out = constant(ABBREVIATIONS, "map<string, string>")
+    spoken = F.replace(name, F.lit("&"), F.lit(" and "))
+    parts = F.transform(words(spoken), lambda word: F.coalesce(written_out[word], word))
     return F.replace(F.array_join(parts, ""), F.lit(" "))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.arrays import constant
 from bidloom.functions.text import normalised, or_empty, trimmed
 from bidloom.schema import FIELDS
 from bidloom.sources.scratch import materialise
@@ -28,7 +29,7 @@ def field_profile(tenders: DataFrame) -> DataFrame:
     )
     return (
         per_portal.withColumn("source", F.explode(F.array("source", F.lit(None))))
-        .groupBy("source", F.lit(list(FIELDS))[F.col("field_no")].alias("field_name"))
+        .groupBy("source", constant(FIELDS)[F.col("field_no")].alias("field_name"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_blank").alias("n_blank"),
@@ -50,11 +51,12 @@ def value_distribution(typed: DataFrame) -> DataFrame:
     sketches = paise.groupBy("product_category").agg(
         F.count("*").alias("n_tenders"), F.kll_sketch_agg_bigint("paise", _KLL_SIZE).alias("sketch")
     )
-    quantiles = (
-        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(name)
-        for name, rank in QUANTILES.items()
-    )
-    return sketches.select("product_category", "n_tenders", *quantiles)
+
+    def rupees_at(rank: float) -> Column:
+        in_paise = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
+        return (in_paise.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
+    return sketches.withColumns({name: rupees_at(rank) for name, rank in QUANTILES.items()}).drop("sketch")
 
 
 def leading_authorities(records: DataFrame, min_per_mille: int) -> DataFrame:

@@ -15,6 +15,9 @@ from bidloom.functions.arrays import constant
 STANDARD = "standard"
 FEED = "feed"
 
+# Behind a standard portal's base URL, this opens its directory of organisations.
+DIRECTORY_QUERY = "?page=FrontEndTendersByOrganisation&service=page"
+
 
 @dataclass(frozen=True)
 class Portal:

@@ -129,8 +129,10 @@ def _outline(html: str, read_tag: Callable) -> tuple[list, list, list, list, lis
         elif name == "a":
             label = _first_direct_text(tokens, position + 1, read_tag)
             page.anchors.append((attributes.get("href"), attributes.get("class"), "disabled" in attributes, label))
+        elif name == "textarea":
+            nodes.append((_decode(content), None, page.table_no))
         elif content:
-            nodes.append((_decode(content), None, page.table_no) if name == "textarea" else (None, content, page.table_no))
+            nodes.append((None, content, page.table_no))
     while page.level:
         page.close(_TABLE)
     return nodes, page.anchors, page.cells, page.rows, page.tables

@@ -70,10 +70,6 @@ def to_stamp(time: str) -> Column:
     return F.concat(F.substring(F.col(time).cast("string"), 1, 16), F.lit(" UTC"))
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    return (later - earlier).cast("bigint")
-
-
 def minutes_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("interval minute").cast("bigint")
 

@@ -18,8 +18,9 @@ from bidloom.learning.splits import is_training_row, split_of
 from bidloom.schema import RECORD_KEY
 from bidloom.sources.scratch import materialise
 
+# The model has one weight per category and word, and goes to every task. Should hand edits ever leave more
+# labels than this, the rarest are never predicted; their records are still classified.
 MAX_CATEGORIES = 4096
-# The model has one weight per category and word, and goes to every task.
 _MAX_WEIGHTS = 2**23
 _MAX_WORDS = 2**16
 
@@ -36,13 +37,12 @@ def predict_categories(records: DataFrame) -> DataFrame:
     examples = materialise(labelled.withColumn("split", split_of("label", "row_id")), "category-examples")
     shown = ("row_id", *RECORD_KEY, "split", "label")
 
-    training = examples.where(is_training_row())
-    sizes = dict(sorted(training.groupBy("label").count().take(MAX_CATEGORIES + 1)))
-    if len(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"product_category has over {MAX_CATEGORIES} values, so it is free text and not a category")
+    by_size = examples.where(is_training_row()).groupBy("label").count().orderBy(F.desc("count"), "label")
+    sizes = dict(by_size.take(MAX_CATEGORIES))
     if not sizes:
         return examples.selectExpr(*shown, "string(NULL) AS predicted", "double(NULL) AS confidence")
 
+    training = examples.where(is_training_row() & F.col("label").isin(list(sizes)))
     counting = CountVectorizerModel.from_vocabulary(_telling_words(training, sizes), "terms", "features")
     numbering = StringIndexerModel.from_labels(list(sizes), "label", "category_no")
     model = NaiveBayes(labelCol="category_no", smoothing=0.25).fit(numbering.transform(counting.transform(training)))
@@ -52,7 +52,7 @@ def predict_categories(records: DataFrame) -> DataFrame:
 
 
 def _telling_words(training: DataFrame, sizes: Mapping[str, int]) -> list[str]:
-    """The words whose G statistic against the categories is over twice what chance gives, as many as the model holds."""
+    """The strongest of the words whose G statistic against the categories is over twice what chance gives."""
     prior = constant(sizes, "map<string, bigint>")[F.col("label")] / sum(sizes.values())
     n = F.col("count")
     g_statistic = 2 * (F.sum(n * F.ln(n / prior)) - F.sum(n) * F.ln(F.sum(n)))

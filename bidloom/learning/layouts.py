@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidloom.analytics.graphs import connected_components
 from bidloom.functions import outline
-from bidloom.functions.arrays import let
+from bidloom.functions.arrays import index_of, let
 from bidloom.functions.text import is_blank
 from bidloom.operators.keyed import look_up
 from bidloom.operators.pages import with_outline
@@ -26,32 +26,10 @@ _BANDS = 16
 
 def page_markers() -> Column:
     """The sorted markers of an outlined page. Tables that only frame others, and prose, leave none."""
-
-    def prefixed(prefix: str, classes: Column) -> Column:
-        names = F.array_remove(F.split(F.array_join(F.array_distinct(classes), " "), r"\s+"), "")
-        return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
-
-    def row_markers(row: Column) -> Column:
-        link_cell = F.array_position(F.transform(outline.cells_of(row), lambda cell: cell["n_anchors"] > 0), True)
-        stem = F.lower(F.regexp_substr(row["marker"], F.lit(r"\p{L}+")))
-        return let(
-            link_cell,
-            lambda at: F.when(
-                (at > 0) & (row["n_cells"] > 1),
-                F.array(F.concat(F.lit("width="), row["n_cells"]), F.concat(F.lit("link@"), at - 1), F.concat(F.lit("tr#"), stem)),
-            ).otherwise(F.array()),
-        )
-
-    def is_innermost(elements: str, first: str, length: str):
-        """An element holds no other of its kind if the next one starts beyond its span."""
-        return lambda element, at: F.coalesce(F.get(elements, at + 1)[first] >= element[first] + element[length], F.lit(True))
-
-    tables = F.filter("tables", is_innermost("tables", "first_row", "n_rows"))
-    rows = F.filter("rows", is_innermost("rows", "first_cell", "n_cells"))
-    markers = F.concat(
-        prefixed("table.", tables["classes"]), prefixed("td.", F.col("cells.classes")), F.flatten(F.transform(rows, row_markers))
-    )
-    return F.sort_array(F.array_compact(F.array_distinct(markers)))
+    table_classes = _class_markers("table.", _innermost("tables", "first_row", "n_rows")["classes"])
+    cell_classes = _class_markers("td.", F.col("cells.classes"))
+    row_shapes = F.flatten(F.transform(_innermost("rows", "first_cell", "n_cells"), _row_markers))
+    return F.sort_array(F.array_compact(F.array_distinct(F.concat(table_classes, cell_classes, row_shapes))))
 
 
 def mark_pages(captures: DataFrame) -> DataFrame:
@@ -82,9 +60,38 @@ def cluster_layouts(marked_pages: DataFrame) -> DataFrame:
     return look_up(layouts, _template_groups(layouts), ["source"], "left")
 
 
+def _innermost(elements: str, first: str, length: str) -> Column:
+    """The tables or rows that hold no other, which is so if the next one starts beyond their span."""
+
+    def holds_none(element: Column, at: Column) -> Column:
+        return F.coalesce(F.get(elements, at + 1)[first] >= element[first] + element[length], F.lit(True))
+
+    return F.filter(elements, holds_none)
+
+
+def _class_markers(prefix: str, classes: Column) -> Column:
+    names = F.array_remove(F.split(F.array_join(F.array_distinct(classes), " "), r"\s+"), "")
+    return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
+
+
+def _row_markers(row: Column) -> Column:
+    """Width, link position and id stem of a row that has several cells and a link; nothing for other rows."""
+
+    def describe(link_cell: Column) -> Column:
+        stem = F.lower(F.regexp_substr(row["marker"], F.lit(r"\p{L}+")))
+        parts = {"width=": row["n_cells"], "link@": link_cell, "tr#": stem}
+        markers = F.array(*(F.concat(F.lit(prefix), value) for prefix, value in parts.items()))
+        return F.when((link_cell >= 0) & (row["n_cells"] > 1), markers).otherwise(F.array())
+
+    has_link = F.transform(outline.cells_of(row), lambda cell: cell["n_anchors"] > 0)
+    return let(index_of(has_link, F.lit(True)), describe)
+
+
 def _layout_of_signatures(usage: DataFrame) -> DataFrame:
     """``(markers, layout_id)``. A signature is compared only with the commonest one in each of its bands."""
-    signatures = usage.groupBy("markers").agg(F.sum("n_pages").alias("n_pages"), F.min("example_capture_id").alias("node"))
+    signatures = usage.groupBy("markers").agg(
+        F.sum("n_pages").alias("n_pages"), F.min("example_capture_id").alias("node")
+    )
 
     def min_hash(seed: Column) -> Column:
         return F.array_min(F.transform("markers", lambda marker: F.xxhash64(marker, seed)))
@@ -94,8 +101,8 @@ def _layout_of_signatures(usage: DataFrame) -> DataFrame:
     leaders = banded.groupBy("band").agg(F.max(F.struct("n_pages", "node", "markers")).alias("leader"))
     in_both, in_either = (combine("markers", "leader.markers") for combine in (F.array_intersect, F.array_union))
     links = look_up(banded, leaders, ["band"]).where(F.size(in_both) >= MIN_SIMILARITY * F.size(in_either))
-    clustered = signatures.join(connected_components(links.select("node", F.col("leader.node").alias("like"))), "node", "left")
-    return clustered.select("markers", F.coalesce("root", "node").alias("layout_id"))
+    roots = connected_components(links.select("node", F.col("leader.node").alias("like")))
+    return signatures.join(roots, "node", "left").select("markers", F.coalesce("root", "node").alias("layout_id"))
 
 
 def _template_groups(layouts: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ it appears on just those pages where that field stays empty.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.arrays import struct_of
+from bidloom.operators.details import field_names
 from bidloom.operators.keyed import first_by, look_up
 from bidloom.schema import AMOUNT_FIELDS, DETAIL_FIELDS
 from bidloom.sources.scratch import materialise
@@ -27,13 +29,13 @@ def pairs_in_context(origins: Column) -> Column:
         pairs = origin["pairs"]
         return F.transform(
             pairs,
-            lambda pair, at: F.struct(
-                origin["origin"].alias("origin"),
-                F.lower(pair["caption"]).alias("caption"),
-                pair["rule"]["field_name"].alias("field_name"),
-                F.xxhash64(F.lower(F.get(pairs, at - 1)["caption"])).alias("follows"),
-                F.xxhash64(F.lower(F.get(pairs, at + 1)["caption"])).alias("precedes"),
-                pair["value_text"].alias("value_text"),
+            lambda pair, at: struct_of(
+                origin=origin["origin"],
+                caption=F.lower(pair["caption"]),
+                field_name=pair["rule"]["field_name"],
+                follows=F.xxhash64(F.lower(F.get(pairs, at - 1)["caption"])),
+                precedes=F.xxhash64(F.lower(F.get(pairs, at + 1)["caption"])),
+                value_text=pair["value_text"],
             ),
         )
 
@@ -41,13 +43,16 @@ def pairs_in_context(origins: Column) -> Column:
 
 
 def suggest_rules(pages: DataFrame) -> DataFrame:
-    """The likeliest field for each unmapped caption of pages with ``pairs`` in context and ``empty_fields``.
+    """The likeliest field for each unmapped caption of the pages, whose ``pairs`` are ``pairs_in_context``.
 
     ``score`` is the weighted likeness times ``vacancy``, the share of the caption's pages that lack the
     field. A caption is ``recommended`` from ``MIN_SCORE`` and ``MIN_PAIRS`` on; with a low score it
     probably names data that the record has no field for. Captions that are mapped elsewhere are left out.
     """
-    pairs = pages.select("source", "capture_id", "empty_fields", F.inline("pairs"))
+    filled = F.filter("pairs", lambda pair: pair["value_text"] != "")["field_name"]
+    pairs = pages.withColumn("empty_fields", F.array_except(field_names(), filled)).select(
+        "source", "empty_fields", F.inline("pairs")
+    )
     unmapped = pairs.where(F.col("field_name").isNull() & (F.col("caption") != ""))
     usage = unmapped.groupBy(*_CAPTION_KEY).agg(
         F.count("*").alias("n_pairs"),
@@ -86,7 +91,8 @@ def suggest_rules(pages: DataFrame) -> DataFrame:
 def _feature_counts(pairs: DataFrame) -> DataFrame:
     """How often each feature occurs with each field, and with each unmapped caption."""
     shape = F.regexp_replace(F.regexp_replace("value_text", r"[\p{L}\p{M}]+", "a"), r"\p{Nd}[\p{Nd},]*", "9")
-    contexts = pairs.groupBy(*_CAPTION_KEY, "field_name", "follows", "precedes", F.xxhash64(shape).alias("shape")).count()
+    context = ("follows", "precedes", F.xxhash64(shape).alias("shape"))
+    contexts = pairs.groupBy(*_CAPTION_KEY, "field_name", *context).count()
     features = F.create_map(
         F.lit("wording"),
         F.transform(F.split("caption", " "), lambda word: F.xxhash64(word)),
@@ -108,13 +114,16 @@ def _likeness(counts: DataFrame) -> DataFrame:
     """Per caption, field and aspect, the overlap of the two distributions. A feature meets each field at most once."""
     profile_key = (*_CAPTION_KEY, "field_name", "aspect")
     totals = counts.groupBy(*profile_key).agg(F.sum("n").alias("total"))
-    shares = look_up(counts, totals, profile_key).withColumn("share", (F.col("n") / F.col("total")).cast("decimal(10,9)"))
+    # Decimals add up to the same score in any order.
+    share = (F.col("n") / F.col("total")).cast("decimal(10,9)")
+    shares = look_up(counts, totals, profile_key).withColumn("share", share)
     captions = shares.where(F.col("field_name") == "").select(*_CAPTION_KEY, "aspect", "feature", "share")
     fields = shares.where(F.col("field_name").isin(*DETAIL_FIELDS)).select(
         "field_name", "aspect", "feature", F.col("share").alias("field_share")
     )
-    overlaps = (
-        F.zeroifnull(F.sum(F.when(F.col("aspect") == aspect, F.least("share", "field_share")))).cast("double").alias(aspect)
-        for aspect in WEIGHTS
-    )
-    return captions.join(fields, ["aspect", "feature"]).groupBy(*_CAPTION_KEY, "field_name").agg(*overlaps)
+
+    def overlap(aspect: str) -> Column:
+        in_common = F.when(F.col("aspect") == aspect, F.least("share", "field_share")).otherwise(0)
+        return F.sum(in_common).cast("double").alias(aspect)
+
+    return captions.join(fields, ["aspect", "feature"]).groupBy(*_CAPTION_KEY, "field_name").agg(*map(overlap, WEIGHTS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.text import is_blank
+from bidloom.functions.text import is_blank, trimmed
 from bidloom.functions.values import advertised_count
 from bidloom.operators import listings, records
 from bidloom.operators.keyed import first_by, look_up, min_before
@@ -27,7 +27,7 @@ def organisation_status(visits: DataFrame, stubs: DataFrame) -> DataFrame:
 def summarise_run(portals: DataFrame, pending: DataFrame, extracted: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Records extracted, written and dropped, at the levels ``organisation``, ``source`` and ``total``.
 
-    Portals and organisations without records enter as rows that count nothing, so their zeros appear.
+    Every portal and pending organisation, and the total, also enters as a row that counts nothing, so zeros appear.
     """
     place = ("source", "organisation")
     written = records.unseen(extracted, known_ids, records.CRAWL_ORDER)
@@ -39,18 +39,15 @@ def summarise_run(portals: DataFrame, pending: DataFrame, extracted: DataFrame,
         written.select(*place, F.lit(True).alias("is_written")),
     ):
         tallies = tallies.unionByName(rows, allowMissingColumns=True)
-    totals = tallies.rollup(*place).agg(
-        F.lit(["organisation", "source", None, "total"])[F.grouping_id().cast("int")].alias("level"),
-        F.count("is_blank").alias("n_extracted"),
-        F.count("is_written").alias("n_written"),
-        F.count_if("is_blank").alias("n_blank"),
-    )
-    level = F.col("level")
-    is_named = (level == "total") | F.when(level == "source", F.col("source")).otherwise(F.col("organisation")).isNotNull()
-    n_repeated = F.col("n_extracted") - F.col("n_written") - F.col("n_blank")
-    return totals.where(is_named).select(
-        "level", *place, "n_extracted", "n_written", "n_blank", n_repeated.alias("n_repeated")
+    level = (
+        F.when(F.col("organisation").isNotNull(), "organisation")
+        .when(F.col("source").isNotNull() & (F.grouping("organisation") == 1), "source")
+        .when(F.grouping("source") == 1, "total")
     )
+    counts = {"n_extracted": F.count("is_blank"), "n_written": F.count("is_written"), "n_blank": F.count_if("is_blank")}
+    counts["n_repeated"] = counts["n_extracted"] - counts["n_written"] - counts["n_blank"]
+    totals = tallies.rollup(*place).agg(level.alias("level"), *(count.alias(name) for name, count in counts.items()))
+    return totals.dropna(subset="level").select("level", *place, *counts)
 
 
 def inventory(sources: DataFrame, organisations: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -59,11 +56,27 @@ def inventory(sources: DataFrame, organisations: DataFrame, known_ids: DataFrame
         organisations.groupBy(*RUN_KEY)
         .count()
         .groupBy("source")
-        .agg(F.count("*").alias("n_runs"), F.max("run_id").alias("latest_run"), F.max_by("count", "run_id").alias("n_orgs"))
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.max("run_id").alias("latest_run"),
+            F.max_by("count", "run_id").alias("n_orgs"),
+        )
     )
     stored = known_ids.groupBy("source").agg(F.count("*").alias("n_known"))
     portals = sources.select("source", "template", F.coalesce("enabled", F.lit(True)).alias("enabled"))
-    return portals.join(runs, "source", "left").join(stored, "source", "left").fillna(0, ["n_runs", "n_orgs", "n_known"])
+    counted = portals.join(runs, "source", "left").join(stored, "source", "left")
+    return counted.fillna(0, ["n_runs", "n_orgs", "n_known"])
+
+
+def portal_states(sources: DataFrame, stored_before: DataFrame, added: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per catalogued portal: its rows before a job, the rows and distinct IDs that the job added, and its progress."""
+    portal = trimmed("source_website").alias("source")
+    before = stored_before.groupBy(portal).agg(F.count("*").alias("rows_before"))
+    new = added.groupBy(portal).agg(F.count("*").alias("rows_added"), F.count_distinct("tender_id").alias("ids_added"))
+    states = sources.select("source")
+    for per_portal in (before, new, positions):
+        states = states.join(per_portal, "source", "left")
+    return states.fillna(0).fillna("")
 
 
 def explain_misses(listing_rows: DataFrame, extracted: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -124,7 +137,8 @@ def disagreeing_ids(followed: DataFrame) -> DataFrame:
 def unreached_listings(listing_pages: DataFrame, visits: DataFrame) -> DataFrame:
     """The listing pages that no organisation links to, or that lie beyond the end of paging."""
     reach = visits.groupBy(*listings.LISTING_KEY).agg(F.zeroifnull(F.max("last_page")).alias("last_page"))
-    cause = F.when(F.col("last_page").isNull(), "no_organisation").when(F.col("page_no") > F.col("last_page"), "past_end")
+    last_page = F.col("last_page")
+    cause = F.when(last_page.isNull(), "no_organisation").when(F.col("page_no") > last_page, "past_end")
     return (
         look_up(listing_pages, reach, listings.LISTING_KEY, "left")
         .withColumns({"page_kind": F.lit("listing"), "url": F.col("org_url"), "cause": cause})
@@ -138,3 +152,17 @@ def unreached_details(detail_pages: DataFrame, listing_rows: DataFrame) -> DataF
     links = listings.linked(listing_rows).select(*RUN_KEY, F.col("detail_url").alias("url"), F.lit(1).alias("page_no"))
     unreached = detail_pages.join(links.distinct(), links.columns, "left_anti")
     return unreached.select("capture_id", *PAGE_KEY, F.lit("no_listing_row").alias("cause"))
+
+
+def pages_to_fetch(
+    failed_directories: DataFrame, failed_organisations: DataFrame, stubs: DataFrame, directory_query: str
+) -> DataFrame:
+    """The distinct page keys of unusable directories, of each listing's first missing page, and of missing details."""
+    directory_url = F.concat("url", F.lit(directory_query))
+    return (
+        failed_directories.select(*RUN_KEY, F.lit("directory"), directory_url, F.lit(1))
+        .union(failed_organisations.select(*RUN_KEY, F.lit("listing"), "url", "page_no"))
+        .union(stubs.where(~F.col("has_detail")).select(*RUN_KEY, F.lit("detail"), "detail_url", F.lit(1)))
+        .toDF(*PAGE_KEY)
+        .distinct()
+    )

@@ -30,7 +30,8 @@ def directory_moves(organisations: DataFrame) -> DataFrame:
     sides = look_up(organisations, neighbours, RUN_KEY).selectExpr(
         "source",
         "org_name",
-        "stack(2, run_id, before, NULL, org_pos, after, run_id, org_pos, NULL) AS (run_id, previous_run, old_pos, new_pos)",
+        """stack(2, run_id, before, NULL, org_pos,
+                    after, run_id, org_pos, NULL) AS (run_id, previous_run, old_pos, new_pos)""",
     )
     positions = (
         sides.dropna(subset=["run_id", "previous_run"])
@@ -127,7 +128,9 @@ def revised_versions(history: DataFrame, tender_snapshots: DataFrame) -> DataFra
         .withColumn("version_no", version_no.cast("int"))
     )
     versions = numbered.groupBy(*VERSION_KEY, *TRACKED_FIELDS).agg(
-        F.min("from_run").alias("from_run"), F.sum("n_runs").alias("n_runs"), F.max("last_seen_run").alias("last_seen_run")
+        F.min("from_run").alias("from_run"),
+        F.sum("n_runs").alias("n_runs"),
+        F.max("last_seen_run").alias("last_seen_run"),
     )
     to_run = F.lead("from_run").over(so_far).alias("to_run")
     return versions.select(*VERSION_KEY, "from_run", to_run, "n_runs", *TRACKED_FIELDS, "last_seen_run")

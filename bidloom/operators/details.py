@@ -138,7 +138,8 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column
 
     def positions_in(row: Column) -> Column:
         """The positions of the row's cells, and a null that keeps pairs from reaching into the next row."""
-        return F.transform(F.array_repeat(row["first_cell"], row["n_cells"] + 1), lambda first, at: F.when(at < row["n_cells"], first + at))
+        slots = F.array_repeat(row["first_cell"], row["n_cells"] + 1)
+        return F.transform(slots, lambda first, at: F.when(at < row["n_cells"], first + at))
 
     def letter(position: Column) -> Column:
         cell = F.col("cells")[position]
@@ -146,7 +147,8 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column
         return F.when(is_caption, F.when(is_value, "b").otherwise("c")).when(is_value, "v").otherwise("-")
 
     def pair_at(position: Column, role: Column) -> Column:
-        return F.when(role.isin("P", "c", "b"), _find_pair(position, (role == "P").cast("int"), setting("rulebook"), strict))
+        pair = _find_pair(position, (role == "P").cast("int"), setting("rulebook"), strict)
+        return F.when(role.isin("P", "c", "b"), pair)
 
     def pairs_among(positions: Column) -> Column:
         roles = F.regexp_replace(F.array_join(F.transform(positions, letter), ""), "[cb][vb]", "P-")
@@ -179,10 +181,10 @@ def _find_section_pairs(templates: tuple[Template, ...], strict: bool, fields: t
             section_no=section["section_no"], section_label=section["section_label"], pairs=F.coalesce(pairs, F.array())
         )
 
-    sections = setting("sections")
-    if fields:
-        sections = F.filter(sections, lambda each: F.arrays_overlap(each["rulebook"]["rules"]["field_name"], field_names(fields)))
-    return F.transform(sections, find_section)
+    def is_needed(section: Column) -> Column:
+        return F.arrays_overlap(section["rulebook"]["rules"]["field_name"], field_names(fields))
+
+    return F.transform(F.filter(setting("sections"), is_needed) if fields else setting("sections"), find_section)
 
 
 def _find_pair(caption_at: Column, n_value_cells: Column, rulebook: Column, strict: bool = False) -> Column:
@@ -190,7 +192,10 @@ def _find_pair(caption_at: Column, n_value_cells: Column, rulebook: Column, stri
     return let(
         outline.cleaned_text(caption_at),
         lambda caption: struct_of(
-            caption=caption, rule=matching_rule(caption, rulebook, strict), first_cell=caption_at + 1, n_cells=n_value_cells
+            caption=caption,
+            rule=matching_rule(caption, rulebook, strict),
+            first_cell=caption_at + 1,
+            n_cells=n_value_cells,
         ),
     )
 

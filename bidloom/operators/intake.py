@@ -20,12 +20,14 @@ def check_captures(captures: DataFrame, portals: Sequence[Portal]) -> DataFrame:
         .when(F.col("page_no") < 1, "bad_page_no")
         .when(is_blank("html"), "empty")
     )
-    return captures.groupBy("capture_id", *PAGE_KEY, "fetched_at", fault.alias("fault")).agg(F.count("*").alias("n_rows"))
+    copies = captures.groupBy("capture_id", *PAGE_KEY, "fetched_at", fault.alias("fault"))
+    return copies.agg(F.count("*").alias("n_rows"))
 
 
 def outcomes(checked: DataFrame) -> DataFrame:
     """Give each checked capture its ``outcome``: its fault, or else ``accepted`` or ``superseded``."""
-    latest = latest_per_page(checked.where(F.col("fault").isNull())).select("capture_id", F.lit("accepted").alias("won"))
+    sound = checked.where(F.col("fault").isNull())
+    latest = latest_per_page(sound).select("capture_id", F.lit("accepted").alias("won"))
     return checked.join(latest, "capture_id", "left").select(
         "capture_id", "source", "run_id", "n_rows", F.coalesce("fault", "won", F.lit("superseded")).alias("outcome")
     )

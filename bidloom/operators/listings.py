@@ -149,3 +149,10 @@ def rows_until_known(visits: DataFrame, listing_pages: DataFrame) -> DataFrame:
 def linked(rows: DataFrame) -> DataFrame:
     """The rows that lead to a detail page. Apply this after the cut: a known row ends a listing even without a link."""
     return rows.where(F.col("detail_url").isNotNull())
+
+
+def mark_captured(rows: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Add ``has_detail``: whether the page that the row links to was captured. That needs no parsing."""
+    captured = detail_pages.where(F.col("page_no") == 1).select(*RUN_KEY, F.col("url").alias("detail_url"), "page_kind")
+    marked = look_up(rows, captured, [*RUN_KEY, "detail_url"], "left")
+    return marked.select(*rows.columns, F.col("page_kind").isNotNull().alias("has_detail"))

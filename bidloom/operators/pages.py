@@ -24,6 +24,9 @@ from bidloom.schema import PAGE_KEY, PAGE_KINDS
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+# Of two loads of a page, the one with the greater of these is the later.
+PAGE_VERSION = ("fetched_at", "capture_id")
+
 # Handing outlines back in small groups keeps few Python objects alive, which spares the garbage collector.
 _PAGES_PER_BATCH = 48
 
@@ -39,8 +42,7 @@ def usable_captures(captures: DataFrame, portals: Sequence[Portal], kinds: Seque
 
 
 def latest_per_page(loads: DataFrame) -> DataFrame:
-    """Keep each page's latest load; loads in the same instant go by capture ID."""
-    return last_by(loads, PAGE_KEY, ["fetched_at", "capture_id"])
+    return last_by(loads, PAGE_KEY, PAGE_VERSION)
 
 
 def spread(captures: DataFrame) -> DataFrame:

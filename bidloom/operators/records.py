@@ -18,7 +18,6 @@ from bidloom.schema import (
     ORG_KEY,
     PORTAL_DATE_FIELDS,
     RECORD_KEY,
-    ROW_KEY,
     RUN_KEY,
     TENDER_KEY,
 )

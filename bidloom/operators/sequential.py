@@ -16,24 +16,19 @@ from bidloom.sources.scratch import materialise
 _ID_KEY = (*RUN_KEY, "tender_id")
 
 
-def mark_takeable(rows: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Add ``is_takeable``: whether the row's detail page exists, so that reaching the row makes its ID known."""
-    captured = detail_pages.where(F.col("page_no") == 1).select(*RUN_KEY, F.col("url").alias("detail_url"), "page_kind")
-    marked = look_up(rows, captured, [*RUN_KEY, "detail_url"], "left")
-    return marked.select(*rows.columns, F.col("page_kind").isNotNull().alias("is_takeable"))
-
-
 def cut_in_turn(rows: DataFrame) -> DataFrame:
-    """The ``mark_takeable`` rows that stand above the first ID which an earlier organisation of the run took.
+    """The rows that stand above the first ID which an earlier organisation of the run took.
+
+    An organisation takes the IDs of the rows that it reaches and for which ``has_detail`` holds.
 
     Reaching more rows can only cut more, so successive passes alternate between too many rows and too
     few, each containing or contained in the next. Two passes of equal size are therefore the answer.
     Each pass settles at least one more link of any chain of organisations that cut each other.
     """
-    identified = rows.where(F.col("tender_id") != "").select(*ROW_KEY, "tender_id", "is_takeable")
+    identified = rows.where(F.col("tender_id") != "").select(*ROW_KEY, "tender_id", "has_detail")
     contested_ids = (
         identified.groupBy(*_ID_KEY)
-        .agg((F.min(F.when(F.col("is_takeable"), F.col("org_pos"))) < F.max("org_pos")).alias("is_contested"))
+        .agg((F.min(F.when(F.col("has_detail"), F.col("org_pos"))) < F.max("org_pos")).alias("is_contested"))
         .where("is_contested")
     )
     contested = materialise(look_up(identified, contested_ids, _ID_KEY, "left_semi"), "contested-rows")
@@ -45,7 +40,7 @@ def cut_in_turn(rows: DataFrame) -> DataFrame:
 
 
 def _cuts(contested: DataFrame, reached: DataFrame) -> DataFrame:
-    takers = reached.where("is_takeable").groupBy(*_ID_KEY).agg(F.min("org_pos").alias("first_taker"))
+    takers = reached.where("has_detail").groupBy(*_ID_KEY).agg(F.min("org_pos").alias("first_taker"))
     known_by_then = look_up(contested, takers, _ID_KEY).where(F.col("first_taker") < F.col("org_pos"))
     return known_by_then.groupBy(*ORG_KEY).agg(F.min(F.struct(*LISTING_ORDER)).alias("cut"))
 

@@ -43,8 +43,8 @@ class Crawl:
     def current_pages(self, kinds: Sequence[str] = PAGE_KINDS) -> DataFrame:
         """The latest usable capture of each page, without its HTML."""
         usable = pages.usable_captures(self.captures, self.portals, kinds)
-        html_chars = F.length("html").alias("html_chars")
-        return pages.latest_per_page(usable.select(*PAGE_KEY, "template", "capture_id", "run_ts", "fetched_at", html_chars))
+        described = ("template", "capture_id", "run_ts", "fetched_at", F.length("html").alias("html_chars"))
+        return pages.latest_per_page(usable.select(*PAGE_KEY, *described))
 
     def parse(self, kinds: Sequence[str], wanted: DataFrame | None = None, **columns: Column) -> DataFrame:
         """One row per usable capture of these kinds, with ``columns`` computed from its outline. Works on streams.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bidloom.operators import details, directories, pages, records
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
-from bidloom.schema import DETAIL_FIELDS, FIELDS, ORG_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
+from bidloom.schema import DETAIL_FIELDS, FIELDS, ORG_KEY, ROW_KEY, RUN_KEY
 from bidloom.sources.store import saved_positions, stored_ids
 from bidloom.sources.tables import Tables
 
@@ -33,8 +33,10 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table cell of every current page, with position, classes, link and text: a base for new extractors."""
     tables = Tables(spark, data_dir)
-    crawl = Crawl(tables.read("captures"), tables.enabled_portals())
-    return crawl.extract(PAGE_KINDS, cell_rows=pages.positioned_cells()).select("capture_id", F.inline("cell_rows"))
+    # A page's cells outweigh its HTML, so here the version is chosen first and the cells are never shuffled.
+    current = pages.latest_per_page(pages.usable_captures(tables.read("captures"), tables.enabled_portals()))
+    outlined = pages.with_outline(current.select("capture_id", "html"))
+    return outlined.select("capture_id", F.inline(pages.positioned_cells()))
 
 
 def challenge_pages(spark: SparkSession, data_dir: str) -> DataFrame:

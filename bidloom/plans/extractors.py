@@ -68,7 +68,8 @@ def _resume(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:
     """The pending organisations that this job has yet to do, and their linked rows above the cut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     pending = directories.pending_organisations(organisations, job.positions_at_start())
-    remaining = directories.not_yet_done(pending, job.workspace.progress.saves_of(job.name))
+    saved = job.workspace.progress.saves_of(job.name)
+    remaining = pending if saved is None else directories.not_yet_done(pending, saved)
     remaining = remaining.withColumn("stretch", F.floor(F.col("share_before") * job.options.commits))
     visits = materialise(listings.visit(remaining, crawl.listing_pages, job.known_at_start()), "visits")
     return visits, crawl.stubs(visits)
@@ -77,7 +78,7 @@ def _resume(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:
 def _sweep(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:
     """Every organisation, and all their linked rows with an unknown ID, wherever these stand."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
-    uncut = listings.visit(organisations, crawl.listing_pages).withColumns({"hit_known": F.lit(False), "stretch": F.lit(0)})
-    visits = materialise(uncut, "visits")
+    uncut = listings.visit(organisations, crawl.listing_pages)
+    visits = materialise(uncut.withColumns({"hit_known": F.lit(False), "stretch": F.lit(0)}), "visits")
     rows = listings.mark_known(listings.linked(crawl.listing_rows(visits)), job.known_at_start())
     return visits, rows.where(~F.col("is_known"))

@@ -69,16 +69,17 @@ Extractor = Callable[["Job", Sequence[Portal]], Iterable[Harvest]]
 class Workspace:
     """An output folder: store, progress, rejects and the names of finished jobs. One job runs in it at a time.
 
-    Store and progress start as the ``tenders`` and ``progress`` tables of ``seed``, or empty without them.
+    Store and progress continue those of ``seed``, which may be this very folder, or else start empty.
     Opening a workspace checks the store's fields, so no job can start on a store of another shape.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, seed: Tables | None = None):
         self.spark = spark
         self.folder = Folder(spark, output_dir)
-        self.store = TenderStore(self.folder, seed)
+        base = seed.folder if seed and not seed.folder.is_same(self.folder) else None
+        self.store = TenderStore(self.folder, base)
         self.store.check()
-        self.progress = ProgressLog(self.folder, seed)
+        self.progress = ProgressLog(self.folder, base)
         self.rejects = self.table("rejects", REJECTS_SCHEMA)
         self.reports = self.table("reports", "source string, n_written bigint, n_rejected bigint")
         self._finished = self.folder / "finished_jobs"

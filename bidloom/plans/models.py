@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.learning import block_pages, categories, estimates, layouts, rule_suggestions
-from bidloom.operators import coverage, details, pages
+from bidloom.operators import details, pages
 from bidloom.plans.crawl import Crawl
 from bidloom.sources.scratch import materialise
 from bidloom.sources.store import stored_records, typed_records
@@ -29,12 +29,9 @@ def block_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def caption_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unmapped caption of the standard portals, the field that it most likely stands for."""
     crawl = Crawl.standard(Tables(spark, data_dir))
-    described = crawl.extract(
-        ["detail"],
-        pairs=rule_suggestions.pairs_in_context(details.pairs_by_origin(crawl.templates, strict=True)),
-        empty_fields=coverage.empty_fields(details.field_values(crawl.templates, strict=True)),
-    )
-    return rule_suggestions.suggest_rules(materialise(described.select("source", "capture_id", "pairs", "empty_fields"), "pairs"))
+    pairs = rule_suggestions.pairs_in_context(details.pairs_by_origin(crawl.templates, strict=True))
+    described = crawl.extract(["detail"], pairs=pairs).select("source", "pairs")
+    return rule_suggestions.suggest_rules(materialise(described, "pairs"))
 
 
 def layout_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

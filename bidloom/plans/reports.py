@@ -1,11 +1,10 @@
 """Reports on the captured crawls of the standard portals: outcomes, failures, blind spots and extraction quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bidloom.catalog import STANDARD, portal_names
+from bidloom.catalog import DIRECTORY_QUERY, STANDARD, portal_names
 from bidloom.functions.values import to_portal_time
-from bidloom.operators import audits, coverage, details, directories, listings, sequential
+from bidloom.operators import audits, coverage, details, directories, listings, rejects, sequential
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.extraction import pending_visits
 from bidloom.schema import ROW_KEY
@@ -78,12 +77,28 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unreached_listings(crawl.listing_pages, visits).union(stray_details)
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str, directory_query: str = DIRECTORY_QUERY) -> DataFrame:
+    """The pages that a fetcher should load next: those that the job would turn to and that are not captured.
+
+    Fetching these and asking again, until nothing is left, loads no page beyond a listing's first stored tender.
+    """
+    tables = Tables(spark, data_dir)
+    crawl = Crawl(tables.read("captures"), tables.enabled_portals(STANDARD))
+    visits = materialise(pending_visits(crawl, tables), "visits")
+    return audits.pages_to_fetch(
+        rejects.failed_directories(crawl.captures, crawl.directory_pages, crawl.portals),
+        rejects.failed_organisations(visits),
+        listings.mark_captured(crawl.stubs(visits), crawl.current_pages(["detail"])),
+        directory_query,
+    )
+
+
 def sequential_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a one-by-one crawl would follow, where each organisation also knows what earlier ones took."""
     tables = Tables(spark, data_dir)
     crawl = Crawl(tables.read("captures"), tables.enabled_portals(STANDARD))
     rows = listings.rows_until_known(pending_visits(crawl, tables), crawl.listing_pages)
-    marked = sequential.mark_takeable(rows.select(*ROW_KEY, "tender_id", "detail_url"), crawl.current_pages(["detail"]))
+    marked = listings.mark_captured(rows.select(*ROW_KEY, "tender_id", "detail_url"), crawl.current_pages(["detail"]))
     stubs = listings.linked(sequential.cut_in_turn(materialise(marked, "uncut-rows")))
     return stubs.select(*ROW_KEY, "tender_id", "detail_url")
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.catalog import FEED, STANDARD, is_one_of
-from bidloom.functions.text import trimmed
+from bidloom.operators import audits
 from bidloom.plans.crawl import Crawl
 from bidloom.plans.extractors import FeedExtractor, HtmlExtractor, default_extractors
 from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
 from bidloom.schema import FIELDS
 from bidloom.sources.scratch import scratch_folder
+from bidloom.sources.store import stored_rows
 from bidloom.sources.tables import Tables
 
 
@@ -36,7 +37,7 @@ def run(
     """
     tables = Tables(spark, input_dir)
     portals = [portal for portal in tables.enabled_portals() if templates is None or portal.template in templates]
-    job = _next_job(Workspace(spark, output_dir, tables), options or RunOptions())
+    job = _next_job(Workspace(spark, output_dir, tables), options)
     job.run(portals, {**default_extractors(tables), **(extractors or {})})
     job.write_report(portals)
     return job
@@ -70,29 +71,30 @@ def new_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     Of each pending organisation it takes the linked rows above the first stored tender, reads their
     detail pages, and keeps the first record of every ID that the store lacks.
     """
-    return _standard_job(spark, data_dir, _preview_folder(spark)).records().select(*FIELDS)
+    return _standard_job(Tables(spark, data_dir)).records().select(*FIELDS)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portals, organisations and tenders that the job of ``new_tenders`` fails on, with links to retry."""
-    return _standard_job(spark, data_dir, _preview_folder(spark)).rejects()
+    return _standard_job(Tables(spark, data_dir)).rejects()
 
 
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that a new installation creates. Nothing is known yet, so no listing is cut."""
-    job = _standard_job(spark, data_dir, _preview_folder(spark), from_scratch=True)
-    return job.workspace.store.read().select(*FIELDS)
+    workspace = Workspace(spark, scratch_folder(spark, "preview"))
+    _standard_job(Tables(spark, data_dir), workspace=workspace)
+    return workspace.store.read().select(*FIELDS)
 
 
 def capped_run(spark: SparkSession, data_dir: str, max_orgs: int | None = 5, max_per_org: int | None = 10) -> DataFrame:
     """A trial run on each portal's first organisations and the first records of each."""
     options = RunOptions(max_orgs=max_orgs, max_per_org=max_per_org)
-    return _standard_job(spark, data_dir, _preview_folder(spark), options).records().select(*FIELDS)
+    return _standard_job(Tables(spark, data_dir), options).records().select(*FIELDS)
 
 
 def catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strict sweep, which also finds the tenders hidden below a stored one or behind the resume position."""
-    return _standard_job(spark, data_dir, _preview_folder(spark), RunOptions(strict=True)).records().select(*FIELDS)
+    return _standard_job(Tables(spark, data_dir), RunOptions(strict=True)).records().select(*FIELDS)
 
 
 def custom_template_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``run`` appends for all enabled portals together, each record with its portal's template."""
     templates = Tables(spark, data_dir).read("sources").select(F.col("source").alias("source_website"), "template")
-    added = run(spark, data_dir, _preview_folder(spark)).records()
+    added = run(spark, data_dir, scratch_folder(spark, "preview")).records()
     return added.join(templates, "source_website").select("template", *FIELDS)
 
 
@@ -144,26 +146,14 @@ def stop_after(appends: int) -> Callable[[], None]:
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the job midway, start it again from its written state, and show each portal's state."""
-    output_dir, options = _preview_folder(spark), RunOptions(commits=3)
+    tables, output_dir = Tables(spark, data_dir), scratch_folder(spark, "preview")
     with suppress(Stopped):
-        _standard_job(spark, data_dir, output_dir, options, after_append=stop_after(appends=2))
-    workspace = _standard_job(spark, data_dir, output_dir).workspace
-
-    tables = Tables(spark, data_dir)
-    before = tables.read("tenders").groupBy(trimmed("source_website").alias("source")).agg(F.count("*").alias("rows_before"))
-    added = (
-        workspace.store.added()
-        .groupBy(F.col("source_website").alias("source"))
-        .agg(F.count("*").alias("rows_added"), F.count_distinct("tender_id").alias("ids_added"))
+        _standard_job(tables, RunOptions(commits=3), Workspace(spark, output_dir, tables), stop_after(appends=2))
+    workspace = Workspace(spark, output_dir, tables)
+    _standard_job(tables, workspace=workspace)
+    return audits.portal_states(
+        tables.read("sources"), stored_rows(tables), workspace.store.added(), workspace.progress.positions()
     )
-    state = tables.read("sources").select("source")
-    for per_portal in (before, added, workspace.progress.positions()):
-        state = state.join(per_portal, "source", "left")
-    return state.fillna(0).fillna("")
-
-
-def _preview_folder(spark: SparkSession) -> str:
-    return scratch_folder(spark, "preview")
 
 
 def _next_job(
@@ -176,14 +166,12 @@ def _next_job(
 
 
 def _standard_job(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
+    tables: Tables,
     options: RunOptions | None = None,
-    from_scratch: bool = False,
+    workspace: Workspace | None = None,
     after_append: Callable[[], None] | None = None,
 ) -> Job:
-    tables = Tables(spark, input_dir)
-    job = _next_job(Workspace(spark, output_dir, None if from_scratch else tables), options, after_append)
+    """Run the job on the portals of the standard template, by default in a preview workspace."""
+    job = _next_job(workspace or Workspace.preview(tables), options, after_append)
     extractor = HtmlExtractor(tables.read("captures"), [tables.standard_template()])
     return job.run(tables.enabled_portals(STANDARD), extractor.by_template())

@@ -57,13 +57,14 @@ def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of each directory page, including those that are no organisation for want of a link."""
     crawl = Crawl.standard(Tables(spark, data_dir), ["directory"])
     pages = crawl.extract(["directory"], entries=directories.directory_entries(crawl.templates))
-    return pages.select("capture_id", F.posexplode("entries").alias("row_pos", "entry")).select("capture_id", "row_pos", "entry.*")
+    entries = pages.select("capture_id", F.posexplode("entries").alias("row_pos", "entry"))
+    return entries.select("capture_id", "row_pos", "entry.*")
 
 
 def first_orgs(spark: SparkSession, data_dir: str, max_orgs: int | None = 5) -> DataFrame:
     """The organisations that a trial run limits each portal and run to."""
     organisations = Crawl.standard(Tables(spark, data_dir), ["directory"]).organisations
-    return directories.first_organisations(organisations, max_orgs).select(*ORG_KEY, "org_name", "tender_count", "org_url")
+    return directories.first_organisations(organisations, max_orgs).drop("run_ts")
 
 
 def org_listing_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing row, and whether the store holds its tender."""
-    known_ids = stored_ids(Tables(spark, data_dir))
-    return listings.mark_known(extraction.listing_rows(spark, data_dir), known_ids).select(*ROW_KEY, "tender_id", "is_known")
+    marked = listings.mark_known(extraction.listing_rows(spark, data_dir), stored_ids(Tables(spark, data_dir)))
+    return marked.select(*ROW_KEY, "tender_id", "is_known")
 
 
 def take_until_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_details(workspace: Workspace, crawl: Crawl) -> None:
     """Compact the store and merge in each tender's latest detail page, extracted in strict mode."""
-    _rewrite(workspace, records.merge_updates(records.first_written(workspace.store.read()), crawl.details(strict=True)))
+    target = records.first_written(workspace.store.read())
+    _rewrite(workspace, records.merge_updates(target, crawl.details(strict=True)))
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ DEFAULTS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. ``settings`` win over those of ``spark-submit``, which win over ``DEFAULTS``."""
-    # The settings of spark-submit are only visible once the JVM is attached.
-    SparkContext._ensure_initialized()
+    settings = settings or {}
+    # Those of spark-submit are only visible once the JVM is attached, and memory settings must precede its launch.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(settings.items()))
     conf = SparkConf()
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).config(map=settings or {}).getOrCreate()
+    return SparkSession.builder.config(conf=conf).config(map=settings).getOrCreate()

@@ -92,17 +92,26 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key, where appending is an upsert: a key's row in the latest batch wins.
+    """A table with one row per key, where appending is an upsert.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table.
+    A key's row with the highest ``version`` wins; by default that is the one in the latest batch. An
+    upsert writes only its own rows and reads none, so its cost does not grow with the table.
     Each batch must hold a key at most once.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str] = ("batch",),
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(folder, schema, partition_by)
         self.key = key
+        self.version = version
 
     def read(self) -> DataFrame:
         batches = self.live_batches()
         rows = self.scan(batches)
-        return (last_by(rows, self.key, ["batch"]) if len(batches) > 1 else rows).drop("batch")
+        return (last_by(rows, self.key, self.version) if len(batches) > 1 else rows).drop("batch")

@@ -18,6 +18,11 @@ class Folder:
         file_system, path = self.in_hadoop()
         return file_system.exists(path)
 
+    def is_same(self, other: "Folder") -> bool:
+        """Whether both name one place, however they spell it."""
+        mine, theirs = (file_system.makeQualified(path) for file_system, path in (self.in_hadoop(), other.in_hadoop()))
+        return mine.equals(theirs)
+
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder is missing. A plain file lists itself."""
         file_system, path = self.in_hadoop()

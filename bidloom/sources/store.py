@@ -1,14 +1,16 @@
 """The state that outlives a run: the tender store and each portal's progress.
 
-Both are copy-on-write. They start out as the input table of the same name, if there is one, and keep
-everything newer as batches in their own folder. The input is never changed, and a store of any size
-becomes a working copy without being rewritten.
+A folder's state is its input table (``tenders.parquet``, ``progress.parquet``), if it has one, followed by
+the batches that jobs wrote there. A folder can also continue the state of a ``base`` folder, which it
+never changes. That makes a working copy of a store of any size without rewriting a row.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.arrays import constant
+from bidloom.functions.arrays import constant, struct_of
 from bidloom.operators import records
 from bidloom.operators.directories import resume_positions
 from bidloom.schema import FIELDS, TABLE_SCHEMAS
@@ -19,7 +21,7 @@ from bidloom.sources.tables import Tables
 # Columns that may follow the 40 fields and say where a row came from.
 _PROVENANCE = {"run_id": "bigint", "sheet_id": "bigint", "row_no": "int", "action": "string", "n_copies": "bigint"}
 _STORE_SCHEMA = ", ".join([TABLE_SCHEMAS["tenders"], *(f"{name} {kind}" for name, kind in _PROVENANCE.items())])
-_SAVES_SCHEMA = "source string, next_org_index string, last_org_name string, last_run string, run_id bigint"
+_SAVES_SCHEMA = f"{TABLE_SCHEMAS['progress']}, run_id bigint"
 
 
 class StoreSchemaError(ValueError):
@@ -37,11 +39,11 @@ def describe_fields(table: Folder) -> DataFrame:
     """One row per column that the table has or should have, with its positions from 1, its nulls and a ``status``."""
     found = _as_written(table)
     described = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.lit(position).alias("found_pos"),
-            F.lit(kind).alias("found_type"),
-            (F.count("*") - F.count(found[position - 1])).alias("n_null"),
+        struct_of(
+            field_name=F.lit(name),
+            found_pos=F.lit(position),
+            found_type=F.lit(kind),
+            n_null=F.count_if(found[position - 1].isNull()),
         )
         for position, (name, kind) in enumerate(found.dtypes, 1)
     )
@@ -66,8 +68,7 @@ def _as_written(table: Folder) -> DataFrame:
 
 
 def stored_rows(tables: Tables) -> DataFrame:
-    """A folder's ``tenders``, with whatever jobs that had it as their output have added."""
-    return TenderStore(tables.folder, tables).read()
+    return TenderStore(tables.folder).read()
 
 
 def stored_records(tables: Tables) -> DataFrame:
@@ -83,30 +84,33 @@ def stored_ids(tables: Tables) -> DataFrame:
 
 
 def saved_positions(tables: Tables) -> DataFrame:
-    return ProgressLog(tables.folder, tables).positions()
+    return ProgressLog(tables.folder).positions()
 
 
 class TenderStore:
     """The tender records: ``row_id`` in the order of appending, the 40 fields, and where a row came from."""
 
-    def __init__(self, output: Folder, seed: Tables | None = None):
-        self._table = BatchTable(output / "tenders", _STORE_SCHEMA)
-        self._seed = seed.location("tenders") if seed and seed.location("tenders").exists() else None
+    def __init__(self, folder: Folder, base: Folder | None = None):
+        self._table = BatchTable(folder / "tenders", _STORE_SCHEMA)
+        self._input = folder / "tenders.parquet"
+        self._base = TenderStore(base) if base else None
 
     def check(self) -> None:
         """Raise if the store exists but cannot be read, or does not have the 40 fields in order."""
-        if self._seed:
-            check_fields(self._seed)
+        if self._base:
+            self._base.check()
+        if self._input.exists():
+            check_fields(self._input)
         for latest in self._table.batches()[-1:]:
             check_fields(latest.folder)
 
     def read(self, without_job: str | None = None) -> DataFrame:
         """All rows; with ``without_job``, the store as that job found it."""
         batches = [batch for batch in self._table.live_batches() if batch.tag != without_job]
-        if self._seed is None or any(batch.tag == SNAPSHOT for batch in batches):
-            return self._table.scan(batches).drop("batch")
-        seed = self._table.spark.read.schema(_STORE_SCHEMA).parquet(self._seed.path)
-        return seed.union(self._table.scan(batches).drop("batch")) if batches else seed
+        parts = [] if batches and batches[0].tag == SNAPSHOT else self._inherited()
+        if batches or not parts:
+            parts.append(self._table.scan(batches).drop("batch"))
+        return reduce(DataFrame.union, parts)
 
     def added(self, by_job: str | None = None) -> DataFrame:
         """The rows appended to this working copy, by one job or by all."""
@@ -127,6 +131,12 @@ class TenderStore:
         """Make ``rows`` the whole store in one step. Rows with a null ``row_id`` get a new one."""
         self._table.replace(self._shaped(rows.withColumn("row_id", F.coalesce("row_id", self._fresh_row_id()))))
 
+    def _inherited(self) -> list[DataFrame]:
+        parts = [self._base.read()] if self._base else []
+        if self._input.exists():
+            parts.append(self._input.spark.read.schema(_STORE_SCHEMA).parquet(self._input.path))
+        return parts
+
     def _fresh_row_id(self) -> Column:
         highest = self.read().agg(F.zeroifnull(F.max("row_id"))).scalar()
         return highest + 1 + F.monotonically_increasing_id()
@@ -139,21 +149,26 @@ class TenderStore:
 class ProgressLog:
     """Where each portal's crawl stands. Saves are only ever appended, and a portal's latest one counts."""
 
-    def __init__(self, output: Folder, seed: Tables | None = None):
-        self._table = BatchTable(output / "progress", _SAVES_SCHEMA)
-        self._seed = seed
+    def __init__(self, folder: Folder, base: Folder | None = None):
+        self._table = BatchTable(folder / "progress", _SAVES_SCHEMA)
+        self._input = folder / "progress.parquet"
+        self._base = ProgressLog(base) if base else None
 
     def positions(self, without_job: str | None = None) -> DataFrame:
         """One row per portal that has a save; with ``without_job``, as that job found them."""
-        saves = self._table.scan([batch for batch in self._table.batches() if batch.tag != without_job])
-        if self._seed is None:
-            return resume_positions(saves, ("batch",))
-        # Seed rows have no batch, and null sorts below every batch.
-        saves = saves.unionByName(self._seed.read_or_empty("progress"), allowMissingColumns=True)
-        return resume_positions(saves, ("batch", "batch_id"))
+        return resume_positions(self._saves(without_job), order=("is_copy", "batch", "batch_id"))
 
-    def saves_of(self, job: str) -> DataFrame:
-        return self._table.tagged(job)
+    def saves_of(self, job: str) -> DataFrame | None:
+        """What a job has saved so far, if anything."""
+        return self._table.tagged(job) if self._table.batches(job) else None
 
     def save(self, states: DataFrame, job: str) -> None:
         self._table.append(states, job)
+
+    def _saves(self, without_job: str | None = None) -> DataFrame:
+        """Rows of the input table have a null ``batch``, which sorts below every batch."""
+        saves = self._table.scan([batch for batch in self._table.batches() if batch.tag != without_job])
+        if self._input.exists():
+            saves = saves.union(self._input.spark.read.schema(saves.schema).parquet(self._input.path))
+        saves = saves.withColumn("is_copy", F.lit(self._base is not None))
+        return saves.union(self._base._saves()) if self._base else saves

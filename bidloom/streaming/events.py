@@ -18,19 +18,16 @@ from bidloom.operators import listings, pages
 from bidloom.operators.keyed import look_up
 from bidloom.plans.crawl import Crawl
 from bidloom.schema import RUN_KEY, TENDER_KEY
-from bidloom.sources.batches import BatchTable, KeyedTable
-from bidloom.streaming.follower import Follower
+from bidloom.sources.batches import BatchTable
+from bidloom.streaming.follower import TableFollower
 
 _HOUR = timedelta(hours=1)
 _LINK_KEY = (*RUN_KEY, "detail_url")
 
 
-class _EventStream(Follower):
+class _EventStream(TableFollower):
     event_schema: str
     event_key: tuple[str, ...]
-    table_name: str
-    table_schema: str
-    table_key: tuple[str, ...]
 
     def __init__(
         self, spark: SparkSession, inbox: str, output_dir: str, portals: Sequence[Portal], templates: Sequence[Template]
@@ -38,8 +35,7 @@ class _EventStream(Follower):
         super().__init__(spark, inbox, output_dir)
         self.portals = portals
         self.templates = tuple(templates)
-        self.events = BatchTable(self.output / "events", self.event_schema)
-        self.table = KeyedTable(self.output / self.table_name, self.table_schema, self.table_key)
+        self.events = BatchTable(self.output / f"{self.table_name}_events", self.event_schema)
 
     @abstractmethod
     def answer(self, events: DataFrame) -> DataFrame:
@@ -50,14 +46,12 @@ class _EventStream(Follower):
         touched = self.events.tagged(tag).select(*self.event_key).distinct()
         self.table.append(self.answer(look_up(self.events.read(), touched, self.event_key, "left_semi")), tag)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class DetailMatchStream(_EventStream):
     """Matches each link on a captured listing with the first load of its detail page within the hour, if any."""
 
-    event_schema = "source string, run_id bigint, detail_url string, capture_id bigint, fetched_at timestamp_ntz, is_link boolean"
+    event_schema = """source string, run_id bigint, detail_url string, capture_id bigint, fetched_at timestamp_ntz,
+        is_link boolean"""
     event_key = _LINK_KEY
     table_name = "detail_matches"
     table_schema = """capture_id bigint, detail_url string, source string, run_id bigint, listed_at timestamp_ntz,
@@ -101,7 +95,8 @@ class DetailMatchStream(_EventStream):
 class DeadlineStream(_EventStream):
     """Keeps the tenders whose deadline was extended or brought forward between two loads of their page."""
 
-    event_schema = "source string, tender_id string, fetched_at timestamp_ntz, capture_id bigint, deadline timestamp_ntz"
+    event_schema = """source string, tender_id string, fetched_at timestamp_ntz, capture_id bigint,
+        deadline timestamp_ntz"""
     event_key = TENDER_KEY
     table_name = "deadline_changes"
     table_schema = """source string, tender_id string, first_deadline timestamp_ntz, latest_deadline timestamp_ntz,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.schema import TABLE_SCHEMAS
+from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
 
 
@@ -16,6 +17,7 @@ class Follower(ABC):
     Spark delivers a batch again after a crash, so every ``write`` is safe to repeat.
     """
 
+    table_name: str
     input_table = "captures"
     output_mode = "append"
 
@@ -44,7 +46,7 @@ class Follower(ABC):
         writer = (
             self.transform(reader.parquet(self.inbox))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.output / "checkpoint").path)
+            .option("checkpointLocation", (self.output / "checkpoints" / self.table_name).path)
             .foreachBatch(lambda batch, batch_id: self.write(batch, f"stream.{batch_id}"))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -52,3 +54,21 @@ class Follower(ABC):
     def drain(self, max_files_per_batch: int | None = None) -> None:
         """Process what has arrived, then stop."""
         self.start(max_files_per_batch, availableNow=True).awaitTermination()
+
+
+class TableFollower(Follower):
+    """A follower whose batches are upserts into one keyed table."""
+
+    table_schema: str
+    table_key: tuple[str, ...]
+    table_version = ("batch",)
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.output / self.table_name, self.table_schema, self.table_key, self.table_version)
+
+    def write(self, batch: DataFrame, tag: str) -> None:
+        self.table.append(batch, tag)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

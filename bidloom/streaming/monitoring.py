@@ -2,34 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.text import is_blank
 from bidloom.functions.values import floor_time
 from bidloom.operators.pages import flag_challenges
 from bidloom.schema import RUN_KEY
-from bidloom.sources.batches import KeyedTable
-from bidloom.streaming.follower import Follower
+from bidloom.streaming.follower import TableFollower
 
 SESSION_GAP_MINUTES = 10
 RUN_TIME_LIMIT = timedelta(hours=1)
 
 
-class HealthStream(Follower):
+class HealthStream(TableFollower):
     """Page loads, failed loads and challenge pages per portal and clock hour."""
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
-        super().__init__(spark, inbox, output_dir)
-        schema = """source string, hour_start timestamp_ntz, n_loads bigint, n_failed bigint, n_challenged bigint,
-            trouble_rate double"""
-        self.table = KeyedTable(self.output / "portal_health", schema, ["source", "hour_start"])
+    table_name = "portal_health"
+    table_schema = """source string, hour_start timestamp_ntz, n_loads bigint, n_failed bigint, n_challenged bigint,
+        trouble_rate double"""
+    table_key = ("source", "hour_start")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         hour_start = floor_time("fetched_at", 60).alias("hour_start")
-        loads = flag_challenges(arrivals.select("capture_id", "source", hour_start, is_blank("html").alias("failed"), "html"))
+        failed = is_blank("html").alias("failed")
+        loads = flag_challenges(arrivals.select("capture_id", "source", hour_start, failed, "html"))
         hours = (
             loads.dropDuplicates(["capture_id"])
             .groupBy("source", "hour_start")
@@ -41,14 +39,8 @@ class HealthStream(Follower):
         )
         return hours.withColumn("trouble_rate", (F.col("n_failed") + F.col("n_challenged")) / F.col("n_loads"))
 
-    def write(self, batch: DataFrame, tag: str) -> None:
-        self.table.append(batch, tag)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
-class SessionStream(Follower):
+class SessionStream(TableFollower):
     """Each run's unbroken working sessions, which show stalls and sessions beyond the run time limit.
 
     The stream keeps one row per slot of the clock. A slot is as long as the greatest allowed gap, so its
@@ -57,12 +49,10 @@ class SessionStream(Follower):
     """
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
-        super().__init__(spark, inbox, output_dir)
-        schema = """source string, run_id bigint, slot timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz,
-            n_loads bigint, n_details bigint"""
-        self.table = KeyedTable(self.output / "crawl_activity", schema, [*RUN_KEY, "slot"])
+    table_name = "crawl_activity"
+    table_schema = """source string, run_id bigint, slot timestamp_ntz, started_at timestamp_ntz,
+        ended_at timestamp_ntz, n_loads bigint, n_details bigint"""
+    table_key = (*RUN_KEY, "slot")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         loads = arrivals.select("capture_id", *RUN_KEY, "page_kind", "fetched_at").dropDuplicates(["capture_id"])
@@ -73,9 +63,6 @@ class SessionStream(Follower):
             F.count_if(F.col("page_kind") == "detail").alias("n_details"),
         )
 
-    def write(self, batch: DataFrame, tag: str) -> None:
-        self.table.append(batch, tag)
-
     def read(self) -> DataFrame:
         in_time = Window.partitionBy(*RUN_KEY).orderBy("slot")
         pause = F.col("started_at") - F.lag("ended_at").over(in_time)

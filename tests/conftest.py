@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Tests are too short for the optimising compiler to pay back the cores that it takes.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -43,6 +46,19 @@ def data_dir(request, tmp_path_factory):
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """The collected rows of a query. A small query mostly waits, so those that the module needs run side by side."""
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=4)
+    results = {
+        query: pool.submit(lambda query=query: query(spark, data_dir).collect())
+        for query in dict.fromkeys(case["query"] for case in cases)
+    }
+    yield lambda query: results[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def model_of():
     return cache(Model)

@@ -17,7 +17,9 @@ DATES = (
     *("08-Mar-2026 02:30 AM", "30-APR-2026 11:59 pm Next Caption", "\xa025-dec-2025 01:00 AM", "29-Feb-2024 01:00 AM"),
     *("29-Feb-2026 01:00 AM", "01-May-2026 00:30 AM", "1-May-2026 01:30 AM", "01-Mai-2026 01:30 AM", "NA", ""),
 )
-AMOUNTS = ("1,000", "Rs. 1,000", "12,34,567.50", "0.00", ".1180", "1.2.3", "125.505", "१२३", "NA", "", " 77 ", "9" * 16 + ".99")
+AMOUNTS = (
+    "1,000", "Rs. 1,000", "12,34,567.50", "0.00", ".1180", "1.2.3", "125.505", "१२३", "NA", "", " 77 ", "9" * 16 + ".99"
+)
 CAPTIONS = {
     "Tender Fee in ₹": AMOUNTS,
     "Tender Fee Exemption Allowed": ("No", "Yes"),
@@ -31,7 +33,8 @@ CAPTIONS = {
     "Tender Detail URL": ("elsewhere", ""),
     "": ("stray",),
 }
-WORDS = "repair road bridge east west ward lot phase canal tank roof wall gate pipe pump line main drain yard shed".split()
+WORDS = """repair road bridge east west ward lot phase canal tank
+    roof wall gate pipe pump line main drain yard shed""".split()
 
 
 def awkward_site(seed):
@@ -42,7 +45,9 @@ def awkward_site(seed):
             _crawl(site, random, {"source": source, "run_id": run_id})
         for _ in range(2):
             index = random.choice([None, "", " 2 ", "-1", "3", "2.0", "99", "1"])
-            site.saved(index, source, last_org_name=random.choice([None, "Roads"]), last_run=random.choice([None, "then"]))
+            site.saved(
+                index, source, last_org_name=random.choice([None, "Roads"]), last_run=random.choice([None, "then"])
+            )
     site.capture("directory", "", "<p>Security\n<b>check</b></p>", source="Blocked")
     _mishaps(site, random)
     _store(site, random)
@@ -54,12 +59,20 @@ def awkward_site(seed):
 def _catalogue(site):
     site.portal(PORTALS[1], enabled=None)
     site.portal("Off", enabled=False)
-    for source, template in {"Narrow": "narrow", "Never": "standard", "Blocked": "standard", "Feed": "feed", "Lost": "?"}.items():
+    for source, template in {
+        "Narrow": "narrow",
+        "Never": "standard",
+        "Blocked": "standard",
+        "Feed": "feed",
+        "Lost": "?",
+    }.items():
         site.portal(source, template)
     layouts = site.tables["page_layouts"]
     layouts.append(layouts[0] | {"template": "narrow", "row_marker": "FORMAL_", "listing_cells": 5, "next_word": "Nex"})
     for name in ("caption_rules", "section_rules"):
-        site.tables[name] += [rule | {"template": "narrow", "priority": -rule["priority"]} for rule in site.tables[name][::2]]
+        site.tables[name] += [
+            rule | {"template": "narrow", "priority": -rule["priority"]} for rule in site.tables[name][::2]
+        ]
 
 
 def _link(random, query):
@@ -98,7 +111,9 @@ def _crawl(site, random, run):
                 cells = ["1", random.choice(DATES), random.choice(DATES), "", title, "chain"]
                 rows.append(row(*cells[: random.choice([6] * 9 + [5, 1])], marker=marker()))
             live = ["<a>Next</a>", "<a><img src=x> NEXT &gt;</a>"] * 3
-            pager = random.choice([*live, "", "<a disabled>Next</a>", '<a class="is-disabled">Next</a>', "<a><b>Next</b></a>"])
+            pager = random.choice(
+                [*live, "", "<a disabled>Next</a>", '<a class="is-disabled">Next</a>', "<a><b>Next</b></a>"]
+            )
             html = _page(random, table(*rows) + pager)
             site.capture("listing", f"?org={org}", html, page_no=page_no, seconds=600 * random.randrange(8), **run)
 
@@ -123,7 +138,10 @@ def _detail(random, shown_id):
     parts = [
         random.choice([""] * 6 + ["<!-- Critical Dates -->", "<p>Work Item Details of Robotics</p>"]),
         table(f"<tr>{cells('Tender ID', shown_id)}</tr>", *rows(), *nested, classes="wide tablebg"),
-        *(table(row(label), *rows()) for label in ("Work Item Details", "<!--Critical Dates-->", "Tender Inviting Authority")),
+        *(
+            table(row(label), *rows())
+            for label in ("Work Item Details", "<!--Critical Dates-->", "Tender Inviting Authority")
+        ),
     ]
     return _page(random, "".join(parts))
 
@@ -151,16 +169,28 @@ def _stored_values(random):
     return {
         **{name: random.choice([*DATES, None]) for name in PORTAL_DATE_FIELDS},
         **{name: random.choice([*AMOUNTS, None]) for name in ("tender_fee_rs", "emd_amount_rs", "tender_value_rs")},
-        "fetch_date": random.choice(["2026-05-20 06:30 UTC", " 2026-03-08 02:30 UTC", "2026-02-30 01:00 UTC", "2026-05-20 06:30", None]),
+        "fetch_date": random.choice(
+            ["2026-05-20 06:30 UTC", " 2026-03-08 02:30 UTC", "2026-02-30 01:00 UTC", "2026-05-20 06:30", None]
+        ),
         "organisation": random.choice(["Dept of Roads", "DEPT of Roads.", " Dept of Roads", "जल बोर्ड", "…", "", None]),
         "organization_chain": random.choice(["A||B||C", " A || ||B", "A|||B", "||", "A", "", None]),
         "tender_count": random.choice(["1,204 x", "12\tx", "1234567890", "007", None]),
         "tender_reference_number": random.choice(["R/1", "r/1\xa0", "NA", None]),
-        "title": random.choice([" ".join(random.sample(WORDS[: random.choice([6, 11, 20])], 5) + WORDS[: random.choice([0, 9, 16])]), "Road", " ROAD", "na", None]),
+        "title": random.choice(
+            [
+                " ".join(random.sample(WORDS[: random.choice([6, 11, 20])], 5) + WORDS[: random.choice([0, 9, 16])]),
+                "Road",
+                " ROAD",
+                "na",
+                None,
+            ]
+        ),
         "work_description": f'Retender of {", ".join(quoted)}',
         "product_category": random.choice(["Roads", "Roads ", "Water", "NA", "", None]),
         "authority_name": random.choice(["Chief  Engineer", "chief engineer ", "Clerk", "NA", None]),
-        "authority_address": random.choice(['a,"b"', "x\r\ny\rz\n", "back\\", '\\"', "#1", " pad ", "﻿é", '""', "nul\0l"]),
+        "authority_address": random.choice(
+            ['a,"b"', "x\r\ny\rz\n", "back\\", '\\"', "#1", " pad ", "\N{ZERO WIDTH NO-BREAK SPACE}é", '""', "nul\0l"]
+        ),
     }
 
 
@@ -168,14 +198,25 @@ def _store(site, random):
     for _ in range(220):
         source = random.choice([*PORTALS[:3] * 3, " P\xa0", "p", "Stranger", " ", None])
         old_id = f"2025_OLD_{random.randrange(40)}_{random.choice([1, 1, 1, '01', 9, 10, 10**9])}"
-        stored_id = random.choice([old_id] * 6 + [random.choice(IDS), f" {random.choice(IDS)} ", "2025_OLD_1", "", None])
+        stored_id = random.choice(
+            [old_id] * 6 + [random.choice(IDS), f" {random.choice(IDS)} ", "2025_OLD_1", "", None]
+        )
         site.stored(stored_id, source, **_stored_values(random))
     site.stored("B/1", "Feed")
 
 
 def _sheets(site, random):
     headers = list(HEADERS.values())
-    variants = [headers, headers[::-1], headers[2:], [*headers, "Tender ID", None], [" TENDER id", "Title", "title"], ["x"], [], None]
+    variants = [
+        headers,
+        headers[::-1],
+        headers[2:],
+        [*headers, "Tender ID", None],
+        [" TENDER id", "Title", "title"],
+        ["x"],
+        [],
+        None,
+    ]
     for sheet_id, header in enumerate([*variants, headers]):
         for row_no in range(1 + (sheet_id == len(variants)), random.randrange(2, 12)):
             values = dict.fromkeys(FIELDS) | _stored_values(random)
@@ -184,7 +225,9 @@ def _sheets(site, random):
             by_header = {HEADERS[name].lower(): value for name, value in values.items()}
             cells = [by_header.pop((name or "").strip().lower(), "extra") for name in header or []]
             cells = header if row_no == 1 else random.choice([cells] * 5 + [cells[:8], [*cells, "more"], [], None])
-            site.tables["sheet_rows"].append({"sheet_id": sheet_id, "row_no": row_no, "source": random.choice(["P ", None]), "cells": cells})
+            site.tables["sheet_rows"].append(
+                {"sheet_id": sheet_id, "row_no": row_no, "source": random.choice(["P ", None]), "cells": cells}
+            )
 
 
 def _feeds(site, random):
@@ -196,7 +239,9 @@ def _feeds(site, random):
             {
                 "bid_no": member(f"B/{random.randrange(25)}", " B/2 :", " "),
                 "title": member("Pumps\xa0 and pipes:", "\U0001f6a7"),
-                "buyer": member({"name": member("Water", ""), "offices": member(["North ", "", None, 3, "Yard:"], "North")}),
+                "buyer": member(
+                    {"name": member("Water", ""), "offices": member(["North ", "", None, 3, "Yard:"], "North")}
+                ),
                 "value": member(*AMOUNTS),
                 "closes": member(*DATES),
                 "link": member("/bids/1", "../2?x=./y", ""),

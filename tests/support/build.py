@@ -67,7 +67,9 @@ class Site:
         self.portal("P")
 
     def portal(self, source, template="standard", enabled=True):
-        self.tables["sources"].append({"source": source, "base_url": BASE_URL, "template": template, "enabled": enabled})
+        self.tables["sources"].append(
+            {"source": source, "base_url": BASE_URL, "template": template, "enabled": enabled}
+        )
 
     def capture(self, page_kind, link, html, source="P", run_id=1, page_no=1, seconds=None):
         capture_id, run_ts = next(self._ids), FIRST_RUN_AT + timedelta(weeks=run_id - 1)
@@ -104,11 +106,15 @@ class Site:
         self.tables["tenders"].append({"row_id": next(self._ids), **values})
 
     def saved(self, index, source="P", **state):
-        self.tables["progress"].append({"batch_id": next(self._ids), "source": source, "next_org_index": index, **state})
+        self.tables["progress"].append(
+            {"batch_id": next(self._ids), "source": source, "next_org_index": index, **state}
+        )
 
     def response(self, payload, source, run_id=1):
         times = {"run_ts": FIRST_RUN_AT, "fetched_at": FIRST_RUN_AT}
-        self.tables["feed_pages"].append({"response_id": next(self._ids), "source": source, "run_id": run_id, "payload": payload, **times})
+        self.tables["feed_pages"].append(
+            {"response_id": next(self._ids), "source": source, "run_id": run_id, "payload": payload, **times}
+        )
 
     def write(self, folder):
         for name, rows in self.tables.items():

@@ -4,31 +4,29 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from bidloom.schema import TABLE_SCHEMAS
 
 
-def rows_of(frame):
-    return [row.asDict() for row in frame.collect()]
-
-
 def values_of(frame, *columns):
     """The sorted values of one column, or the sorted tuples of several."""
     rows = sorted((tuple(row) for row in frame.select(*columns).collect()), key=repr)
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
-def assert_same_rows(frame, expected):
-    """``expected`` yields mappings that have at least the frame's columns."""
+def assert_same_rows(result, expected):
+    """``result`` is a DataFrame or its collected rows; ``expected`` yields mappings with at least its columns."""
+    rows, expected = result.collect() if isinstance(result, DataFrame) else result, list(expected)
+    columns = list(rows[0].asDict() if rows else expected and expected[0])
 
-    def tally(rows):
-        cells = ((row[name] for name in frame_columns) for row in rows)
+    def tally(mappings):
+        cells = ((mapping[name] for name in columns) for mapping in mappings)
         return Counter(tuple(f"{cell:.12g}" if isinstance(cell, float) else cell for cell in row) for row in cells)
 
-    frame_columns = frame.columns
-    found, wanted = tally(frame.collect()), tally(expected)
-    surplus, missing = (sorted(rows, key=repr)[:3] for rows in (found - wanted, wanted - found))
-    assert not surplus and not missing, f"{frame_columns}\nsurplus {surplus}\nmissing {missing}"
+    found, wanted = tally(rows), tally(expected)
+    surplus, missing = (sorted(difference, key=repr)[:3] for difference in (found - wanted, wanted - found))
+    assert not surplus and not missing, f"{columns}\nsurplus {surplus}\nmissing {missing}"
 
 
 def run_sql(sql, data_dir):

@@ -62,7 +62,9 @@ class CrawlModel:
     @cached_property
     def usable(self):
         loads = (c for c in self.captures.values() if c.source in self.portals and c.page_kind in PAGE_KINDS)
-        return ordered((c(**self.portals[c.source]) for c in loads if c.page_no > 0 and strip(c.html)), "fetched_at capture_id")
+        return ordered(
+            (c(**self.portals[c.source]) for c in loads if c.page_no > 0 and strip(c.html)), "fetched_at capture_id"
+        )
 
     @cached_property
     def current_pages(self):
@@ -221,11 +223,16 @@ class CrawlModel:
             tables = filter(None, (node.nearest({"table"}) for node in mentions[:1]))
             rows = [cells for table in tables for row in table.below("tr") if len(cells := row.below("td")) > 1]
             pairs = [
-                (cleaned(key), cleaned(*takewhile(lambda c: not (strict and c.has_class(self.layout.caption_class)), rest)))
+                (
+                    cleaned(key),
+                    cleaned(*takewhile(lambda c: not (strict and c.has_class(self.layout.caption_class)), rest)),
+                )
                 for key, *rest in rows
             ]
             section = page(origin=label, section_no=number, section_label=label)
-            found += self._numbered(section, pairs, lambda text, own=rules: [r for r in own if r.match_key.lower() in text])
+            found += self._numbered(
+                section, pairs, lambda text, own=rules: [r for r in own if r.match_key.lower() in text]
+            )
         return found
 
     @staticmethod
@@ -313,7 +320,11 @@ class CrawlModel:
             known = set(self.known)
             for org in orgs:
                 own = self.stubs([org], known)
-                known |= {r.pick("source tender_id") for r in own if r.tender_id and (*r.pick("source run_id detail_url"), 1) in captured}
+                known |= {
+                    r.pick("source tender_id")
+                    for r in own
+                    if r.tender_id and (*r.pick("source run_id detail_url"), 1) in captured
+                }
                 stubs += own
         return stubs
 
@@ -326,7 +337,9 @@ class CrawlModel:
     def feed_ingest(self):
         feeds = {name: portal for name, portal in self.portals.items() if portal.template == "feed"}
         responses = ordered((r for r in self.table("feed_pages") if r.source in feeds), "run_id fetched_at response_id")
-        return unseen((_bid_record(r(**feeds[r.source]), bid) for r in responses for bid in bids_of(r.payload) or []), self.known)
+        return unseen(
+            (_bid_record(r(**feeds[r.source]), bid) for r in responses for bid in bids_of(r.payload) or []), self.known
+        )
 
     @property
     def union_sources(self):
@@ -337,11 +350,17 @@ class CrawlModel:
         before = Counter(strip(row.source_website) for row in self.table("tenders"))
         added = Counter(row.source for row in self.new_tenders)
         ends = {
-            org.source: {"next_org_index": org.org_pos + 1, "last_org_name": org.org_name, "last_run": plain.stamp(org.run_ts)}
+            org.source: {
+                "next_org_index": org.org_pos + 1,
+                "last_org_name": org.org_name,
+                "last_run": plain.stamp(org.run_ts),
+            }
             for org in self.org_directory
         }
         return [
-            row(rows_before=before[row.source], rows_added=added[row.source], ids_added=added[row.source])(**ends.get(row.source, {}))
+            row(rows_before=before[row.source], rows_added=added[row.source], ids_added=added[row.source])(
+                **ends.get(row.source, {})
+            )
             for row in self.source_progress
         ]
 

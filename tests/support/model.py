@@ -7,9 +7,10 @@ from fractions import Fraction
 from functools import cached_property
 from itertools import groupby, pairwise
 
+from bidloom.catalog import DIRECTORY_QUERY
 from bidloom.schema import AMOUNT_FIELDS, CONTENT_FIELDS, DETAIL_FIELDS, FIELDS
 from tests.support import plain
-from tests.support.crawl_model import ORG, ROW, CrawlModel, unseen
+from tests.support.crawl_model import ORG, PAGE, ROW, CrawlModel, unseen
 from tests.support.plain import Row, firsts, grouped, indexed, ordered, strip
 
 INDICATORS = ("captcha", "verify", "robot", "recaptcha", "not a robot", "enter the code", "security check")
@@ -42,17 +43,29 @@ class Model(CrawlModel):
         rows = []
         for org in self.pending_orgs:
             n_new, hit = len(self.stubs([org], self.known)), any(map(self.is_known, self.listings[org.pick(ORG)]))
-            status = first_true("no tenders", failed=not self.pages_of_org[org.pick(ORG)], new=n_new, **{"up-to-date": hit})
+            status = first_true(
+                "no tenders", failed=not self.pages_of_org[org.pick(ORG)], new=n_new, **{"up-to-date": hit}
+            )
             rows.append(org(n_new=n_new, hit_known=hit, status=status))
         return rows
 
     @property
     def rejected_rows(self):
-        with_pages, with_orgs = (indexed(rows, "source run_id") for rows in (self.pages("directory"), self.org_directory))
+        with_pages, with_orgs = (
+            indexed(rows, "source run_id") for rows in (self.pages("directory"), self.org_directory)
+        )
         for portal in (portal for portal in self.portals.values() if portal.template == self.template):
             for run in {(portal.source, capture.run_id) for capture in self.captures.values()} - set(with_orgs):
                 reason = "empty_directory" if run in with_pages else "no_directory"
-                yield portal(level="source", run_id=run[1], org_pos=None, page_no=None, row_pos=None, url=portal.base_url, reason=reason)
+                yield portal(
+                    level="source",
+                    run_id=run[1],
+                    org_pos=None,
+                    page_no=None,
+                    row_pos=None,
+                    url=portal.base_url,
+                    reason=reason,
+                )
         for org in self.org_status:
             pages = self.pages_of_org[org.pick(ORG)]
             if not pages or (pages[-1].has_next and not org.hit_known):
@@ -64,6 +77,15 @@ class Model(CrawlModel):
             if not made or not made.tender_id:
                 yield stub(level="tender", url=stub.detail_url, reason="blank_id" if made else "no_detail")
 
+    @property
+    def crawl_frontier(self):
+        wanted = {
+            "source": lambda row: row(page_kind="directory", url=row.url + DIRECTORY_QUERY, page_no=1),
+            "organisation": lambda row: row(page_kind="listing"),
+            "tender": lambda row: row(page_kind="detail", page_no=1),
+        }
+        return firsts((wanted[row.level](row) for row in self.rejected_rows if row.reason != "blank_id"), PAGE)
+
     @property
     def run_summary(self):
         standard = [name for name, portal in self.portals.items() if portal.template == "standard"]
@@ -85,7 +107,13 @@ class Model(CrawlModel):
         for portal in self.table("sources"):
             runs = Counter(org.run_id for org in self.org_directory if org.source == portal.source)
             latest, n_known = max(runs, default=None), sum(source == portal.source for source, _ in self.known)
-            yield portal(enabled=portal.enabled is not False, n_runs=len(runs), latest_run=latest, n_orgs=runs[latest], n_known=n_known)
+            yield portal(
+                enabled=portal.enabled is not False,
+                n_runs=len(runs),
+                latest_run=latest,
+                n_orgs=runs[latest],
+                n_known=n_known,
+            )
 
     @property
     def missed_tenders(self):
@@ -176,7 +204,9 @@ class Model(CrawlModel):
         for default, strict in zip(self.tender_details, self.strict_details, strict=True):
             for name in DETAIL_FIELDS:
                 old, new = default[name], strict[name]
-                zeros = Row(source=default.source, field_name=name, n_pages=0, n_same=0, n_recovered=0, n_lost=0, n_changed=0)
+                zeros = Row(
+                    source=default.source, field_name=name, n_pages=0, n_same=0, n_recovered=0, n_lost=0, n_changed=0
+                )
                 tally = tallies.setdefault((default.source, name), zeros)
                 tally["n_pages"] += 1
                 tally[first_true("n_changed", n_same=old == new, n_recovered=not old, n_lost=not new)] += 1
@@ -185,7 +215,9 @@ class Model(CrawlModel):
     @property
     def directory_changes(self):
         for (source,), orgs in grouped(self.org_directory, "source").items():
-            runs = [(run, {o.org_name: o.org_pos for o in rows[::-1]}) for (run,), rows in grouped(orgs, "run_id").items()]
+            runs = [
+                (run, {o.org_name: o.org_pos for o in rows[::-1]}) for (run,), rows in grouped(orgs, "run_id").items()
+            ]
             for (previous_run, old), (run_id, new) in pairwise(runs):
                 for name in {name for name, _ in old.items() ^ new.items()}:
                     yield Row(source=source, run_id=run_id, org_name=name, previous_run=previous_run)(
@@ -204,7 +236,9 @@ class Model(CrawlModel):
             is_gone = (source, latest[source], last.org_name) in read_whole
             status = first_true("unknown", listed=last.run_id == latest[source], delisted=is_gone)
             if tender_id:
-                yield last(first_run=rows[0].run_id, last_run=last.run_id, n_runs=len(indexed(rows, "run_id")), status=status)
+                yield last(
+                    first_run=rows[0].run_id, last_run=last.run_id, n_runs=len(indexed(rows, "run_id")), status=status
+                )
 
     @cached_property
     def snapshots(self):
@@ -249,11 +283,15 @@ class Model(CrawlModel):
     @property
     def sheet_import(self):
         found = []
-        for top, *rows in grouped(ordered((r for r in self.table("sheet_rows") if r.row_no > 0), "sheet_id row_no"), "sheet_id").values():
+        for top, *rows in grouped(
+            ordered((r for r in self.table("sheet_rows") if r.row_no > 0), "sheet_id row_no"), "sheet_id"
+        ).values():
             header = [strip(cell).lower() for cell in (top.row_no == 1 and top.cells) or []]
             for row in rows:
                 by_header = dict(reversed(list(zip(header, [*(row.cells or []), *[""] * len(header)], strict=False))))
-                values = Row({f.field_name: by_header.get(f.header_text.lower()) or "" for f in self.table("record_fields")})
+                values = Row(
+                    {f.field_name: by_header.get(f.header_text.lower()) or "" for f in self.table("record_fields")}
+                )
                 portal = strip(values.source_website) or strip(row.source)
                 found.append(row(**values)(source_website=portal, tender_id=strip(values.tender_id)))
         return unseen((row for row in found if row.source_website and row.tender_id.lower() != "tender id"), self.known)
@@ -271,19 +309,32 @@ class Model(CrawlModel):
         loads = grouped(self.pages("detail", self.usable), "source run_id url")
         for listing in self.pages("listing", self.usable):
             for url in {row.detail_url for row in self.rows_on(listing)} - {None}:
-                waits = ((load, load.fetched_at - listing.fetched_at) for load in loads[listing.source, listing.run_id, url])
+                waits = (
+                    (load, load.fetched_at - listing.fetched_at) for load in loads[listing.source, listing.run_id, url]
+                )
                 in_time = (load for load, wait in waits if timedelta(0) <= wait <= timedelta(hours=1))
                 match = next(in_time, Row(capture_id=None, fetched_at=None))
-                yield listing(detail_url=url, listed_at=listing.fetched_at, detail_capture_id=match.capture_id, detail_at=match.fetched_at)
+                yield listing(
+                    detail_url=url,
+                    listed_at=listing.fetched_at,
+                    detail_capture_id=match.capture_id,
+                    detail_at=match.fetched_at,
+                )
 
     @property
     def stream_deadline_changes(self):
         pages = (self.detail_record(page, strict=True) for page in self.pages("detail", self.usable))
-        dated = (p(deadline=time) for p in pages if p.tender_id and (time := plain.portal_time(p.bid_submission_end_date)))
+        dated = (
+            p(deadline=time) for p in pages if p.tender_id and (time := plain.portal_time(p.bid_submission_end_date))
+        )
         for seen in grouped(dated, "source tender_id").values():
-            if moves := [new(later=new.deadline > old.deadline) for old, new in pairwise(seen) if old.deadline != new.deadline]:
+            if moves := [
+                new(later=new.deadline > old.deadline) for old, new in pairwise(seen) if old.deadline != new.deadline
+            ]:
                 n_extended = sum(move.later for move in moves)
-                yield seen[0](first_deadline=seen[0].deadline, latest_deadline=seen[-1].deadline, n_extended=n_extended)(
+                yield seen[0](
+                    first_deadline=seen[0].deadline, latest_deadline=seen[-1].deadline, n_extended=n_extended
+                )(
                     n_advanced=len(moves) - n_extended, last_moved_at=moves[-1].fetched_at
                 )
 
@@ -291,7 +342,9 @@ class Model(CrawlModel):
     def resolve_links(self):
         for page in self.current_pages:
             hrefs = [anchor.attrs["href"] for anchor in self.tree(page.capture_id).below("a") if "href" in anchor.attrs]
-            yield from (page(link_pos=at, href=href, url=plain.resolve(page.base_url, href)) for at, href in enumerate(hrefs))
+            yield from (
+                page(link_pos=at, href=href, url=plain.resolve(page.base_url, href)) for at, href in enumerate(hrefs)
+            )
 
     @property
     def first_orgs(self):
@@ -357,12 +410,27 @@ class Model(CrawlModel):
     def store_schema_check(self):
         for position, name in enumerate(FIELDS, 1):
             n_null = sum(row[name] is None for row in self.table("tenders"))
-            yield Row(field_name=name, expected_pos=position, found_pos=position, found_type="string", n_null=n_null, status="ok")
+            yield Row(
+                field_name=name,
+                expected_pos=position,
+                found_pos=position,
+                found_type="string",
+                n_null=n_null,
+                status="ok",
+            )
 
     @property
     def clean_text(self):
-        values = (Row(row_id=row.row_id, field_name=name, stored=row[name]) for row in self.table("tenders") for name in FIELDS)
-        return [value(cleaned=text) for value in values if value.stored and (text := plain.clean(value.stored)) != value.stored]
+        values = (
+            Row(row_id=row.row_id, field_name=name, stored=row[name])
+            for row in self.table("tenders")
+            for name in FIELDS
+        )
+        return [
+            value(cleaned=text)
+            for value in values
+            if value.stored and (text := plain.clean(value.stored)) != value.stored
+        ]
 
     @property
     def clean_amounts(self):

@@ -33,5 +33,5 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(statement(query.__name__), data_dir))
+def test_query_matches_its_sql(result_of, data_dir, query):
+    assert_same_rows(result_of(query), run_sql(statement(query.__name__), data_dir))

@@ -1,6 +1,7 @@
 """Sketches, the ID filter and the similarity search, against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -47,7 +48,9 @@ def test_quantiles_are_stored_values_of_the_right_rank(spark, data_dir):
 
 
 def test_quantiles_hold_beyond_the_size_of_the_sketch(spark):
-    amounts = spark.range(1, 300_001).selectExpr("'x' AS product_category", "cast(id * id AS decimal(18,2)) AS tender_value_rs")
+    amounts = spark.range(1, 300_001).selectExpr(
+        "'x' AS product_category", "cast(id * id AS decimal(18,2)) AS tender_value_rs"
+    )
     for line in profiles.value_distribution(amounts).collect():
         assert_quantiles(line, [n * n for n in range(1, 300_001)])
 
@@ -64,7 +67,9 @@ def test_written_filter_is_small_and_rarely_wrong(spark, site, tmp_path):
         site.stored(f"T{number}")
     site.stored("T-1", source="Q")
     workspace = Workspace(spark, tmp_path / "output", Tables(spark, site.write(tmp_path / "input")))
-    asked = spark.range(60_000).selectExpr("id", "explode(array('P', 'Q', 'R')) AS source", "concat('T', id) AS tender_id")
+    asked = spark.range(60_000).selectExpr(
+        "id", "explode(array('P', 'Q', 'R')) AS source", "concat('T', id) AS tender_id"
+    )
     answers = id_filter.ask_filter(asked, insights.publish_id_filter(workspace))
     is_stored = ((F.col("source") == "P") & (F.col("id") < 30_000)).alias("is_stored")
     yes_rate = dict(answers.groupBy(is_stored).agg(F.avg(F.col("maybe_known").cast("int"))).collect())
@@ -73,18 +78,20 @@ def test_written_filter_is_small_and_rarely_wrong(spark, site, tmp_path):
 
 
 def assert_all_refloats_are_found(spark, data_dir, model):
-    titles = (
-        row(organisation=row.organisation.strip(), words={word.lower() for word in regex.findall(r"[\pL\pM\p{Nd}]+", row.title)})
-        for row in model.store_dedup
+    def words(title):
+        return {word.lower() for word in regex.findall(r"[\pL\pM\p{Nd}]+", title)}
+
+    titles = (row(organisation=row.organisation.strip(), words=words(row.title)) for row in model.store_dedup)
+    eligible = (row for row in titles if row.organisation and len(row.words) >= 4)
+    similar = {}
+    for (source, _), rows in grouped(eligible, "source_website organisation").items():
+        for earlier, later in combinations(rows, 2):
+            n_common, n_either = len(later.words & earlier.words), len(later.words | earlier.words)
+            if 5 * n_common >= 4 * n_either:
+                similar[source, later.tender_id, earlier.tender_id] = n_common / n_either
+    found = values_of(
+        insights.refloated_tenders(spark, data_dir), "source_website", "tender_id", "earlier_id", "similarity"
     )
-    similar = {
-        (*later.pick("source_website tender_id"), earlier.tender_id): len(later.words & earlier.words) / len(later.words | earlier.words)
-        for rows in grouped((row for row in titles if row.organisation and len(row.words) >= 4), "source_website organisation").values()
-        for place, later in enumerate(rows)
-        for earlier in rows[:place]
-        if 5 * len(later.words & earlier.words) >= 4 * len(later.words | earlier.words)
-    }
-    found = values_of(insights.refloated_tenders(spark, data_dir), "source_website", "tender_id", "earlier_id", "similarity")
     assert sorted(row[:2] for row in found) == sorted({pair[:2] for pair in similar})
     assert all(similar[row[:3]] == row[3] for row in found)
 

@@ -12,7 +12,11 @@ DATES = table(row("Critical Dates"), f"<tr>{pair('Published Date', 'then')}{pair
 
 # A page, the fields that it fills by default, and those that it fills in strict mode.
 DETAIL_CASES = [
-    (caption_table(("Organisation Chain :", "A&nbsp; B")), {"organization_chain": "A B"}, {"organization_chain": "A B"}),
+    (
+        caption_table(("Organisation Chain :", "A&nbsp; B")),
+        {"organization_chain": "A B"},
+        {"organization_chain": "A B"},
+    ),
     (
         caption_table(FEE, ("Tender Fee Exemption Allowed", "No")),
         {},
@@ -68,7 +72,9 @@ def test_listings_end_at_a_known_tender_a_dead_pager_or_a_gap(spark, site, tmp_p
     site.listing("Gap", ["F"], more=True)
     site.listing("Gap", ["HIDDEN"], page_no=3)
     stubs = extraction.listing_stubs(spark, site.write(tmp_path))
-    assert values_of(stubs, "tender_id", "detail_url") == [(tender_id(n), f"{BASE_URL}?service=direct&sp={n}") for n in "ACDEF"]
+    assert values_of(stubs, "tender_id", "detail_url") == [
+        (tender_id(n), f"{BASE_URL}?service=direct&sp={n}") for n in "ACDEF"
+    ]
 
 
 def test_a_listing_of_many_blocks_keeps_its_order(spark, site, tmp_path):

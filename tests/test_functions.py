@@ -14,7 +14,14 @@ from bidloom.functions.links import resolve_link
 from tests.support import plain
 
 CASES = {
-    text.clean_text: {"  Tender\xa0ID : ": "Tender ID", "a\n\t b": "a b", "x:::": "x", ":": "", "a : :": "a :", "10:30": "10:30"},
+    text.clean_text: {
+        "  Tender\xa0ID : ": "Tender ID",
+        "a\n\t b": "a b",
+        "x:::": "x",
+        ":": "",
+        "a : :": "a :",
+        "10:30": "10:30",
+    },
     text.is_blank: {None: True, "": True, "\x1c\x85\N{IDEOGRAPHIC SPACE}": True, "\N{ZERO WIDTH SPACE}": False},
     text.name_key: {"DEPT of Roads.": "deptofroads", "जल-बोर्ड २": "जलबोर्ड२", "& ²": ""},
     values.digits_and_dots: {"₹ 1,23,456.50": "123456.50", "NA": "", "Rs. 1,000": ".1000", "-5": "5", "१२,३": "१२३"},

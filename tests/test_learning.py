@@ -34,7 +34,9 @@ def test_estimates_beat_the_median_and_are_repeatable(spark, sample_dir):
 
 
 def test_block_pages_are_told_better_than_by_keywords(spark, sample_dir, model_of):
-    flagged = {page.capture_id: page.is_challenge for page in model_of(sample_dir).challenge_pages if (page.html or "").strip()}
+    flagged = {
+        page.capture_id: page.is_challenge for page in model_of(sample_dir).challenge_pages if (page.html or "").strip()
+    }
     rows = models.block_page_classifier(spark, sample_dir).collect()
     assert sorted(row.capture_id for row in rows) == sorted(flagged)
     mistakes = sum(row.predicted != row.label for row in held_out(rows))
@@ -57,7 +59,9 @@ def test_a_single_label_is_learnt_only_from_a_training_row(spark, site, tmp_path
     site.tables["page_labels"].append({"capture_id": labelled_id, "is_blocked": True})
     data_dir = site.write(tmp_path)
     assert values_of(models.category_classifier(spark, data_dir), "predicted") == ["Roads" if is_learnt else None] * 2
-    assert values_of(models.value_estimator(spark, data_dir), "estimate") == [pytest.approx(1000, rel=0.01) if is_learnt else None] * 2
+    assert values_of(models.value_estimator(spark, data_dir), "estimate") == [
+        pytest.approx(1000, rel=0.01) if is_learnt else None
+    ] * 2
     assert values_of(models.block_page_classifier(spark, data_dir), "score") == [float(is_learnt)]
 
 
@@ -73,7 +77,11 @@ def test_a_renamed_caption_is_traced_to_its_field(spark, site, tmp_path):
 
 def test_discovered_templates_are_those_of_the_catalogue(spark, sample_dir, model_of):
     templates = {portal.source: portal.template for portal in model_of(sample_dir).table("sources")}
-    groups = {pair for pair in values_of(models.layout_discovery(spark, sample_dir), "source", "template_of") if pair[0] in templates}
+    groups = {
+        pair
+        for pair in values_of(models.layout_discovery(spark, sample_dir), "source", "template_of")
+        if pair[0] in templates
+    }
     assert all(templates[source] == templates[like] for source, like in groups)
     assert len({like for _, like in groups}) == len({templates[source] for source, _ in groups}) == 2
 
@@ -90,16 +98,24 @@ def test_buyers_absorb_their_variants_but_not_their_neighbours(spark, site, tmp_
         "Canal Division 2": ("Canal Division 2", "exact"),
     }
     for number, name in enumerate([proper, *expected]):
-        site.stored(str(number), "PQ"[number % 2], organisation=name, organization_chain=name if "Velmira" in name else "")
+        site.stored(
+            str(number), "PQ"[number % 2], organisation=name, organization_chain=name if "Velmira" in name else ""
+        )
     register = insights.buyer_matching(spark, site.write(tmp_path)).collect()
     assert {row.organisation: (row.buyer_name, row.match_kind) for row in register} == expected
-    assert {(row.buyer_id, row.buyer_tenders, row.buyer_portals) for row in register if row.buyer_name == proper} == {(1, 5, 2)}
+    assert {
+        (row.buyer_id, row.buyer_tenders, row.buyer_portals) for row in register if row.buyer_name == proper
+    } == {(1, 5, 2)}
 
 
 def test_buyers_agree_with_the_chains_that_they_were_not_shown(spark, sample_dir, model_of, site, tmp_path):
-    stored = [row for row in model_of(sample_dir).store_dedup if "||" in row.organization_chain and row.organisation.strip()]
+    stored = [
+        row for row in model_of(sample_dir).store_dedup if "||" in row.organization_chain and row.organisation.strip()
+    ]
     site.tables["tenders"] = [row(organization_chain="") for row in stored]
     buyer_of = dict(values_of(insights.buyer_matching(spark, site.write(tmp_path)), "organisation", "buyer_id"))
-    pairs = [Row(buyer=buyer_of[row.organisation], head=row.organization_chain.split("||")[0].strip()) for row in stored]
+    pairs = [
+        Row(buyer=buyer_of[row.organisation], head=row.organization_chain.split("||")[0].strip()) for row in stored
+    ]
     for one, other in (("buyer", "head"), ("head", "buyer")):
         assert mean(len({pair[other] for pair in group}) == 1 for group in grouped(pairs, one).values()) >= 0.98

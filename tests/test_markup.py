@@ -69,7 +69,9 @@ def test_outline_agrees_with_a_document_tree(pieces):
     assert cell_texts(html) == [["".join(cell.texts()) for cell in row.below("td")] for row in rows]
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<td ", "<td>", "<!--", "<script>", "<table><td>", "<a><b>", "<b>", "9", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<td ", "<td>", "<!--", "<script>", "<table><td>", "<a><b>", "<b>", "9", "&"]
+)
 def test_hostile_pages_take_linear_time(piece):
     html = "<table><td><a>&#" + piece * 100_000
     started = time.process_time()

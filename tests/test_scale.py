@@ -36,10 +36,14 @@ def as_if_large(spark):
 
 
 def test_joining_a_summary_back_splits_the_hot_key(as_if_large):
-    rows = as_if_large.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS load")
+    rows = as_if_large.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS load"
+    )
     sizes = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(sizes, "key").groupBy("key").agg(F.max("load"), F.max("count")))
-    assert "skew=true" in final_plan(keyed.look_up(rows, sizes, ["key"]).groupBy("key").agg(F.max("load"), F.max("count")))
+    assert "skew=true" in final_plan(
+        keyed.look_up(rows, sizes, ["key"]).groupBy("key").agg(F.max("load"), F.max("count"))
+    )
 
 
 def test_detail_pages_are_parsed_once_and_their_html_is_never_shuffled(as_if_large, sample_dir):
@@ -83,7 +87,9 @@ def test_running_aggregates_carry_across_blocks(spark):
 def passes(monkeypatch):
     """Collects an entry for each table that a graph algorithm writes."""
     written, materialise = [], graphs.materialise
-    monkeypatch.setattr(graphs, "materialise", lambda rows, purpose: written.append(purpose) or materialise(rows, purpose))
+    monkeypatch.setattr(
+        graphs, "materialise", lambda rows, purpose: written.append(purpose) or materialise(rows, purpose)
+    )
     return written
 
 

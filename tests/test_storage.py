@@ -1,6 +1,7 @@
 """Batch tables, store upkeep and the file formats."""
 
 import json
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -41,6 +42,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    outer = Path(scratch.scratch_folder(spark, "outer"))
+    with pytest.raises(OSError, match="failed"), scratch.scratch_scope():
+        inner = Path(scratch.scratch_folder(spark, "inner"))
+        raise OSError("failed")
+    assert outer.exists() and not inner.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -65,7 +74,10 @@ def test_landing_twice_changes_nothing_and_a_reload_supersedes(spark, site, tmp_
     site.detail("A")
     land("reloaded")
     assert values_of(landing.page_table(output).read(), "capture_id") == [3]
-    assert values_of(landing.capture_quarantine(output).read(), "capture_id", "outcome") == [(1, "superseded"), (2, "empty")]
+    assert values_of(landing.capture_quarantine(output).read(), "capture_id", "outcome") == [
+        (1, "superseded"),
+        (2, "empty"),
+    ]
 
 
 def test_compacting_and_merging_again_change_no_field(spark, site, tmp_path):
@@ -92,7 +104,9 @@ def test_a_second_import_appends_nothing(spark, site, tmp_path):
         site.tables["sheet_rows"].append({"sheet_id": 1, "row_no": row_no, "source": "P", "cells": cells})
     sheet_rows = Tables(spark, site.write(tmp_path / "input")).read("sheet_rows")
     workspace = Workspace(spark, tmp_path / "output")
-    assert values_of(upkeep.import_sheets(workspace, sheet_rows, HEADERS), "source_website", "tender_id") == [("P", "X")]
+    assert values_of(
+        upkeep.import_sheets(workspace, sheet_rows, HEADERS), "source_website", "tender_id"
+    ) == [("P", "X")]
     assert upkeep.import_sheets(workspace, sheet_rows, HEADERS).isEmpty()
     assert values_of(upkeep.keyless_sheet_rows(workspace).read(), "cells") == [["No ID"]]
 
@@ -127,8 +141,13 @@ def test_damaged_json_lines_are_set_aside_as_they_came(spark, site, tmp_path):
     (tmp_path / "inbox" / "0.jsonl").write_text("\n".join([*damaged, line, "", line]), encoding="utf-8")
 
     summary = capture_files.scan_json_lines(spark, str(tmp_path / "inbox"), tmp_path / "output")
-    assert values_of(summary, "damaged", "source", "n_lines", "n_captures") == [(False, "P", 2, 1), (True, None, 4, None)]
-    assert set(values_of(capture_files.damaged_lines(Folder(spark, tmp_path / "output")).read(), "damaged_line")) == set(damaged)
+    assert values_of(summary, "damaged", "source", "n_lines", "n_captures") == [
+        (False, "P", 2, 1),
+        (True, None, 4, None),
+    ]
+    assert set(
+        values_of(capture_files.damaged_lines(Folder(spark, tmp_path / "output")).read(), "damaged_line")
+    ) == set(damaged)
     intact = capture_files.read_json_lines(spark, str(tmp_path / "inbox")).where("damaged_line IS NULL")
     assert_same_rows(intact.drop("damaged_line"), [capture, capture])
 

@@ -80,7 +80,10 @@ def test_deadline_moves_follow_fetch_order_not_arrival(follow_captures, tables,
 
 def test_id_index_counts_a_repeated_batch_once(spark, model, tmp_path):
     stream = follow(lambda *folders: KnownIdStream(spark, *folders), in_two_parts(model.table("tenders"), 0), tmp_path)
-    keys = (Row(source=strip(r.source_website), tender_id=strip(r.tender_id), row_id=r.row_id) for r in model.table("tenders"))
+    keys = (
+        Row(source=strip(r.source_website), tender_id=strip(r.tender_id), row_id=r.row_id)
+        for r in model.table("tenders")
+    )
     expected = (
         rows[0](first_row_id=min(r.row_id for r in rows), last_row_id=max(r.row_id for r in rows), n_rows=len(rows))
         for key, rows in grouped(keys, "source tender_id").items()
@@ -106,7 +109,9 @@ def test_tender_stream_survives_a_crash_before_and_after_saving_progress(spark,
     first_run = [capture for capture in site.tables["captures"] if capture["run_id"] == 1]
 
     def open_stream(inbox, output):
-        return TenderStream(Workspace(spark, output, tables), inbox, tables.enabled_portals(), [tables.standard_template()])
+        return TenderStream(
+            Workspace(spark, output, tables), inbox, tables.enabled_portals(), [tables.standard_template()]
+        )
 
     write_table(tmp_path / "inbox" / "0.parquet", "captures", first_run)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
