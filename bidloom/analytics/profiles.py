@@ -18,14 +18,18 @@ _KLL_SIZE = 8192
 
 def field_profile(tenders: DataFrame) -> DataFrame:
     """Blanks, longest value and approximate distinct values of each field: per portal, and overall under null."""
-    values = tenders.select(
-        trimmed(or_empty("source_website")).alias("source"), F.posexplode(F.array(*FIELDS)).alias("field_no", "text")
-    ).withColumn("text", trimmed(or_empty("text")))
-    per_portal = values.groupBy("source", "field_no").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("text") == "").alias("n_blank"),
-        F.max(F.length("text")).alias("max_chars"),
-        F.hll_sketch_agg(F.when(F.col("text") != "", F.col("text")), _HLL_LOG_REGISTERS).alias("sketch"),
+    measures = ", ".join(
+        f"""struct(count_if({name} = '') AS n_blank, max(length({name})) AS max_chars,
+            hll_sketch_agg(if({name} = '', NULL, {name}), {_HLL_LOG_REGISTERS}) AS sketch)"""
+        for name in FIELDS
+    )
+    # Aggregating before the fields fan out keeps the groups few enough to stay in a hash table.
+    per_portal = (
+        tenders.select(*(trimmed(or_empty(name)).alias(name) for name in FIELDS))
+        .groupBy(F.col("source_website").alias("source"))
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({measures})").alias("fields"))
+        .select("source", "n_rows", F.posexplode("fields").alias("field_no", "field"))
+        .select("source", "n_rows", "field_no", "field.*")
     )
     return (
         per_portal.withColumn("source", F.explode(F.array("source", F.lit(None))))

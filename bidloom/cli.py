@@ -48,7 +48,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the job on every crawl that arrives in a folder."""
-    crawl = Crawl.of_all_layouts(Tables(spark, args.tables))
+    crawl = Crawl.of_layouts(Tables(spark, args.tables))
     stream = TenderStream(_workspace(spark, args), args.inbox, crawl.portals, crawl.templates, _options(args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     stream.start(**trigger).awaitTermination()
@@ -66,12 +66,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert unseen tenders and refresh amended ones from the captured detail pages."""
-    upkeep.merge_details(_workspace(spark, args), Crawl.of_all_layouts(Tables(spark, args.tables)))
+    upkeep.merge_details(_workspace(spark, args), Crawl.of_layouts(Tables(spark, args.tables)))
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extend the versioned history of the tenders by the captured runs that it lacks."""
-    details = Crawl.of_all_layouts(Tables(spark, args.tables)).details(strict=True, fields=tracking.HISTORY_FIELDS)
+    details = Crawl.of_layouts(Tables(spark, args.tables)).details(strict=True, fields=tracking.HISTORY_FIELDS)
     tracking.extend_history(tracking.history_table(Folder(spark, args.state)), details)
 
 

@@ -103,4 +103,6 @@ def _replace_html(pages: DataFrame, read: Callable[[Iterable[str | None]], Itera
                 columns = carried.slice(start, len(values)).columns + values.flatten()
                 yield pa.RecordBatch.from_arrays(columns, carried.column_names + added.names)
 
-    return pages.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added.fields))
+    # A page with broken bytes must not fail the task that holds thousands of others.
+    readable = pages.withColumn("html", F.make_valid_utf8("html"))
+    return readable.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added.fields))

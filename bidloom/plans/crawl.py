@@ -34,9 +34,10 @@ class Crawl:
         return cls(captures, tables.enabled_portals(STANDARD), [template])
 
     @classmethod
-    def of_all_layouts(cls, tables: Tables) -> "Crawl":
-        """The enabled portals of every HTML template. There need not be any captures yet."""
-        templates = [tables.standard_template(), *tables.custom_templates()]
+    def of_layouts(cls, tables: Tables, templates: Sequence[Template] | None = None) -> "Crawl":
+        """The enabled portals of these HTML templates, by default of all. There need not be any captures yet."""
+        if templates is None:
+            templates = [tables.standard_template(), *tables.custom_templates()]
         portals = [portal for template in templates for portal in tables.enabled_portals(template.template)]
         return cls(tables.read_or_empty("captures"), portals, templates)
 

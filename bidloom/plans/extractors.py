@@ -59,7 +59,7 @@ class FeedExtractor:
 
 def default_extractors(tables: Tables) -> dict[str, Extractor]:
     """An extractor for the standard template, for each further layout in the tables, and for feeds."""
-    crawl = Crawl.of_all_layouts(tables)
+    crawl = Crawl.of_layouts(tables)
     html = HtmlExtractor(crawl.captures, crawl.templates)
     return {**html.by_template(), FEED: FeedExtractor(tables.read_or_empty("feed_pages"))}
 

@@ -47,7 +47,7 @@ def backfill(spark: SparkSession, input_dir: str, output_dir: str, options: RunO
     """Apply the captured runs of all HTML portals one after another, as if the job had followed each crawl."""
     tables = Tables(spark, input_dir)
     workspace = Workspace(spark, output_dir, tables)
-    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.of_all_layouts(tables), options)
+    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.of_layouts(tables), options)
     return workspace
 
 
@@ -100,10 +100,10 @@ def catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_template_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new records of the portals whose layout is described only by rows of the layout and rule tables."""
     tables = Tables(spark, data_dir)
-    extractors = HtmlExtractor(tables.read("captures"), tables.custom_templates()).by_template()
-    portals = [portal for portal in tables.enabled_portals() if portal.template in extractors]
+    crawl = Crawl.of_layouts(tables, tables.custom_templates())
     job = _next_job(Workspace.preview(tables))
-    return job.run(portals, extractors).records().select(*FIELDS)
+    job.run(crawl.portals, HtmlExtractor(crawl.captures, crawl.templates).by_template())
+    return job.records().select(*FIELDS)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

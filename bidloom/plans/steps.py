@@ -9,7 +9,7 @@ from bidloom.operators import details, directories, listings, records
 from bidloom.plans import extraction
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.job import Workspace
-from bidloom.schema import AMOUNT_FIELDS, FIELDS, ORG_KEY, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
+from bidloom.schema import AMOUNT_FIELDS, DETAIL_FIELDS, FIELDS, ORG_KEY, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
 from bidloom.sources.scratch import scratch_folder
 from bidloom.sources.store import describe_fields, stored_ids, stored_rows
 from bidloom.sources.tables import Tables
@@ -53,6 +53,20 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return hrefs.select("capture_id", "source", F.posexplode("hrefs").alias("link_pos", "href")).withColumn("url", url)
 
 
+def challenge_page_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portal and run, how many loads each challenge indicator fired on. A steady count points to a false alarm."""
+    flagged = extraction.challenge_pages(spark, data_dir).where("is_challenge")
+    fired = flagged.withColumn("indicator", F.explode(F.split("indicators", ",")))
+    return fired.groupBy(*RUN_KEY, "indicator").agg(F.count("*").alias("n_loads"))
+
+
+def cell_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that read differently as part of a directory, of a listing and of a detail page."""
+    readings = ("tight_text", "spaced_text", "clean_text")
+    cells = extraction.html_cells(spark, data_dir).select("capture_id", "row_pos", "cell_pos", *readings)
+    return cells.where(F.least(*readings) != F.greatest(*readings))
+
+
 def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of each directory page, including those that are no organisation for want of a link."""
     crawl = Crawl.standard(Tables(spark, data_dir), ["directory"])
@@ -133,6 +147,18 @@ def pivot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("capture_id", F.inline("contested"))
 
 
+def custom_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the further layouts make of each of their detail pages, to try a template out before it feeds the store."""
+    tables = Tables(spark, data_dir)
+    extracted = Crawl.of_layouts(tables, tables.custom_templates()).details()
+    return extracted.select("capture_id", *RUN_KEY, "url", *DETAIL_FIELDS)
+
+
+def conform_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row in the record's shape: the 40 fields in order, with '' in place of null."""
+    return records.conform(stored_rows(Tables(spark, data_dir)), before=["row_id"])
+
+
 def tender_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A self-contained store, made by appending the input's records to an empty one, and read back."""
     store = Workspace(spark, scratch_folder(spark, "preview")).store

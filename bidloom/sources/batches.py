@@ -26,6 +26,9 @@ class Batch(NamedTuple):
     tag: str
     folder: Folder
 
+    def is_committed(self) -> bool:
+        return (self.folder / "_SUCCESS").exists()
+
 
 class BatchTable:
     """An append-only table. A missing folder is an empty table; a folder with anything else in it is an error."""
@@ -41,6 +44,9 @@ class BatchTable:
         name = f"batch={number:010d}-{tag}"
         if not _BATCH_FOLDER.fullmatch(name):
             raise ValueError(f"a batch tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+        if self.partition_by:
+            # Otherwise every task writes a small file into every folder. Rebalancing also splits a hot folder.
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet((self.folder / name).path, partitionBy=list(self.partition_by) or None)
 
@@ -54,13 +60,12 @@ class BatchTable:
 
     def batches(self, tag: str | None = None) -> list[Batch]:
         """The committed batches, oldest first; with ``tag``, only those that carry it."""
-        return [b for b in self._attempts() if tag in (None, b.tag) and (b.folder / "_SUCCESS").exists()]
+        return [batch for batch in self._attempts() if tag in (None, batch.tag) and batch.is_committed()]
 
     def live_batches(self) -> list[Batch]:
         """The committed batches from the latest snapshot on."""
-        batches = self.batches()
-        start = max((place for place, batch in enumerate(batches) if batch.tag == SNAPSHOT), default=0)
-        return batches[start:]
+        start = max((batch.number for batch in self.batches(SNAPSHOT)), default=0)
+        return [batch for batch in self._attempts() if batch.number >= start and batch.is_committed()]
 
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of these batches, with a ``batch`` column that sorts in the order of writing."""

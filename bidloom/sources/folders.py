@@ -19,8 +19,9 @@ class Folder:
         return file_system.exists(path)
 
     def is_same(self, other: "Folder") -> bool:
-        """Whether both name one place, however they spell it."""
-        mine, theirs = (file_system.makeQualified(path) for file_system, path in (self.in_hadoop(), other.in_hadoop()))
+        """Whether both name one place. Comparing a child of each also evens out endings such as ``/.``."""
+        children = ((folder / "child").in_hadoop() for folder in (self, other))
+        mine, theirs = (file_system.makeQualified(path) for file_system, path in children)
         return mine.equals(theirs)
 
     def names(self) -> list[str]:

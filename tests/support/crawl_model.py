@@ -329,9 +329,13 @@ class CrawlModel:
         return stubs
 
     @cached_property
-    def custom_template_run(self):
+    def custom_models(self):
         names = [layout.template for layout in self.table("page_layouts") if layout.template != "standard"]
-        return [row for name in names for row in CrawlModel(self.data_dir, name).new_tenders]
+        return [CrawlModel(self.data_dir, name) for name in names]
+
+    @property
+    def custom_template_run(self):
+        return [row for model in self.custom_models for row in model.new_tenders]
 
     @cached_property
     def feed_ingest(self):

@@ -346,6 +346,24 @@ class Model(CrawlModel):
                 page(link_pos=at, href=href, url=plain.resolve(page.base_url, href)) for at, href in enumerate(hrefs)
             )
 
+    @property
+    def challenge_page_flag(self):
+        flagged = (page for page in self.challenge_pages if page.is_challenge)
+        fired = (page(indicator=phrase) for page in flagged for phrase in page.indicators.split(","))
+        return [loads[0](n_loads=len(loads)) for loads in grouped(fired, "source run_id indicator").values()]
+
+    @property
+    def cell_text(self):
+        return [cell for cell in self.html_cells if not cell.tight_text == cell.spaced_text == cell.clean_text]
+
+    @property
+    def custom_template(self):
+        return [page for model in self.custom_models for page in model.tender_details]
+
+    @property
+    def conform_record(self):
+        return [row(**{name: row[name] or "" for name in FIELDS}) for row in self.table("tenders")]
+
     @property
     def first_orgs(self):
         return [org for org in self.org_directory if org.org_pos < 5]

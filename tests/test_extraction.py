@@ -1,5 +1,6 @@
 """The rules of extraction, each on the smallest pages that show it."""
 
+from bidloom.operators.pages import flag_challenges
 from bidloom.plans import extraction, reports
 from bidloom.schema import DETAIL_FIELDS
 from bidloom.standard import settings_rows
@@ -94,6 +95,11 @@ def test_a_cut_organisation_no_longer_cuts_the_next(spark, site, tmp_path):
     assert values_of(stubs, "org_pos", "row_pos") == [(org, row_pos) for org in (0, 2, 4, 6) for row_pos in (0, 1)]
 
 
+def test_a_page_with_broken_bytes_fails_nothing(spark):
+    loads = spark.range(1).selectExpr("concat('<p>', string(unhex('FF')), 'captcha') AS html")
+    assert values_of(flag_challenges(loads), "indicators") == ["captcha"]
+
+
 def test_built_in_settings_equal_the_given_ones(sample_dir):
     for name, rows in settings_rows().items():
         assert rows == [row for row in Model(sample_dir).table(name) if row.get("template", "standard") == "standard"]
