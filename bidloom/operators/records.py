@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions import values
 from bidloom.functions.text import is_blank, trimmed
-from bidloom.operators.keyed import first_by, first_rows, last_by, look_up
+from bidloom.operators.keyed import first_by, first_rows, last_by, look_up, narrow_towards
 from bidloom.schema import (
     AMOUNT_FIELDS,
     CONTENT_FIELDS,
@@ -104,9 +104,14 @@ def keyed_rows(tenders: DataFrame) -> DataFrame:
     return trim_keys(tenders.where(has_key()))
 
 
-def known_ids(tenders: DataFrame) -> DataFrame:
-    """The distinct ``(source, tender_id)`` of the store, and how many rows hold each."""
+def known_ids(tenders: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """The distinct ``(source, tender_id)`` of the store, and how many rows hold each.
+
+    If only the keys in ``asked`` matter, others may be left out. A small crawl then shuffles little of a large store.
+    """
     keys = keyed_rows(tenders.select(*RECORD_KEY)).toDF(*TENDER_KEY)
+    if asked is not None:
+        keys = narrow_towards(keys, asked, TENDER_KEY)
     return keys.groupBy(*TENDER_KEY).agg(F.count("*").alias("n_rows"))
 
 

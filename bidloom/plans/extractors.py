@@ -52,9 +52,9 @@ class FeedExtractor:
         quarantine = job.workspace.table(self.QUARANTINE, TABLE_SCHEMAS["feed_pages"])
         quarantine.append_missing(feeds.unreadable_responses(responses), ["response_id"], job.name)
         silent = rejects.failed_portals(job.workspace.spark, portals, "no_response").join(
-            responses.select("source").distinct(), "source", "anti"
+            responses.select("source").distinct(), "source", "left_anti"
         )
-        yield Harvest(feeds.feed_records(responses, portals), feeds.FEED_ORDER, silent)
+        yield Harvest(materialise(feeds.feed_records(responses, portals), "records"), feeds.FEED_ORDER, silent)
 
 
 def default_extractors(tables: Tables) -> dict[str, Extractor]:
@@ -68,10 +68,11 @@ def _resume(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:
     """The pending organisations that this job has yet to do, and their linked rows above the cut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     pending = directories.pending_organisations(organisations, job.positions_at_start())
-    saved = job.workspace.progress.saves_of(job.name)
+    saved = job.workspace.progress.saves_of(lambda name: name == job.name)
     remaining = pending if saved is None else directories.not_yet_done(pending, saved)
     remaining = remaining.withColumn("stretch", F.floor(F.col("share_before") * job.options.commits))
-    visits = materialise(listings.visit(remaining, crawl.listing_pages, job.known_at_start()), "visits")
+    known_ids = job.known_at_start(asked=listings.explode_tenders(crawl.listing_pages))
+    visits = materialise(listings.visit(remaining, crawl.listing_pages, known_ids), "visits")
     return visits, crawl.stubs(visits)
 
 

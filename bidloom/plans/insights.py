@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.analytics import buyers, demand, id_filter, profiles, refloats, relations
+from bidloom.operators.records import known_ids
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.job import Workspace
 from bidloom.schema import TENDER_KEY
@@ -91,7 +92,7 @@ def frequent_authorities(spark: SparkSession, data_dir: str, min_per_mille: int
 def publish_id_filter(workspace: Workspace) -> DataFrame:
     """Write a Bloom filter of the store's IDs to ``id_filter``, for crawlers to fetch, and return the written copy."""
     table = workspace.table("id_filter", id_filter.FILTER_SCHEMA)
-    table.replace(id_filter.build_filter(workspace.store.known_ids()))
+    table.replace(id_filter.build_filter(known_ids(workspace.store.read())))
     return table.read()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.catalog import Portal, portal_names
+from bidloom.operators.records import known_ids
 from bidloom.operators.rejects import REJECTS_SCHEMA, failed_portals
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.folders import Folder
@@ -138,8 +139,8 @@ class Job:
         self.workspace.mark_finished(self.name)
         return self
 
-    def known_at_start(self) -> DataFrame:
-        return self.workspace.store.known_ids(without_job=self.name)
+    def known_at_start(self, asked: DataFrame | None = None) -> DataFrame:
+        return known_ids(self.workspace.store.read(without_job=self.name), asked)
 
     def positions_at_start(self) -> DataFrame:
         return self.workspace.progress.positions(without_job=self.name)

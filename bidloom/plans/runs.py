@@ -16,7 +16,7 @@ from bidloom.operators import audits
 from bidloom.plans.crawl import Crawl
 from bidloom.plans.extractors import FeedExtractor, HtmlExtractor, default_extractors
 from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
-from bidloom.schema import FIELDS
+from bidloom.schema import FIELDS, RUN_KEY
 from bidloom.sources.scratch import scratch_folder
 from bidloom.sources.store import stored_rows
 from bidloom.sources.tables import Tables
@@ -51,13 +51,17 @@ def backfill(spark: SparkSession, input_dir: str, output_dir: str, options: RunO
     return workspace
 
 
-def run_by_run(workspace: Workspace, name: str, crawl: Crawl, options: RunOptions | None = None) -> None:
+def run_by_run(
+    workspace: Workspace, name: str, crawl: Crawl, options: RunOptions | None = None, skip: DataFrame | None = None
+) -> None:
     """Do one job per captured run, oldest first, each on the portals captured in it.
 
     Each job sees what the earlier ones stored. Under the same ``name``, finished runs are not done again.
+    ``skip`` names further crawls to leave out, by ``source`` and ``run_id``.
     """
     captures = crawl.captures.where(is_one_of(crawl.portals))
-    for run_id, sources in sorted(captures.groupBy("run_id").agg(F.collect_set("source")).collect()):
+    crawls = captures if skip is None else captures.select(*RUN_KEY).distinct().join(skip, list(RUN_KEY), "left_anti")
+    for run_id, sources in sorted(crawls.groupBy("run_id").agg(F.collect_set("source")).collect()):
         job = Job(workspace, f"{name}.run{run_id}", options or RunOptions())
         if not workspace.is_finished(job.name):
             extractor = HtmlExtractor(captures.where(F.col("run_id") == run_id), crawl.templates)

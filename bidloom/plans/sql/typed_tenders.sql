@@ -1,4 +1,4 @@
-SELECT * EXCLUDE (amount_shape, count_shape, date_shape) REPLACE (
+SELECT * EXCLUDE (n_copies, amount_shape, count_shape, date_shape) REPLACE (
     try_strptime(regexp_extract(trimmed(fetch_date), '^\d{4}-\d\d-\d\d \d\d:\d\d UTC$'), '%Y-%m-%d %H:%M UTC')
         AS fetch_date,
     try_cast(regexp_extract(replace(trimmed(tender_fee_rs), ',', ''), amount_shape) AS DECIMAL(18, 2))

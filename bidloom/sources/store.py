@@ -5,6 +5,7 @@ the batches that jobs wrote there. A folder can also continue the state of a ``b
 never changes. That makes a working copy of a store of any size without rewriting a row.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.arrays import constant, struct_of
 from bidloom.operators import records
 from bidloom.operators.directories import resume_positions
-from bidloom.schema import FIELDS, TABLE_SCHEMAS
+from bidloom.schema import FIELDS, RECORD_KEY, TABLE_SCHEMAS, TENDER_KEY
 from bidloom.sources.batches import SNAPSHOT, BatchTable
 from bidloom.sources.folders import Folder
 from bidloom.sources.tables import Tables
@@ -116,15 +117,13 @@ class TenderStore:
         """The rows appended to this working copy, by one job or by all."""
         return self._table.scan([batch for batch in self._table.batches(by_job) if batch.tag != SNAPSHOT]).drop("batch")
 
-    def known_ids(self, without_job: str | None = None) -> DataFrame:
-        return records.known_ids(self.read(without_job))
-
     def add_unseen(self, candidates: DataFrame, order: tuple[str, ...], job: str) -> None:
         """Append the first candidate of each unknown key. Offering the same candidates again adds nothing.
 
         New rows get a ``row_id`` above all earlier ones, rising along ``order`` within each portal.
         """
-        new = records.unseen(candidates, self.known_ids(), order).orderBy("source_website", *order)
+        known_ids = records.known_ids(self.read(), asked=candidates.select(*RECORD_KEY).toDF(*TENDER_KEY))
+        new = records.unseen(candidates, known_ids, order).orderBy("source_website", *order)
         self._table.append(self._shaped(new.withColumn("row_id", self._fresh_row_id())), job)
 
     def replace(self, rows: DataFrame) -> None:
@@ -158,9 +157,10 @@ class ProgressLog:
         """One row per portal that has a save; with ``without_job``, as that job found them."""
         return resume_positions(self._saves(without_job), order=("is_copy", "batch", "batch_id"))
 
-    def saves_of(self, job: str) -> DataFrame | None:
-        """What a job has saved so far, if anything."""
-        return self._table.tagged(job) if self._table.batches(job) else None
+    def saves_of(self, is_wanted: Callable[[str], bool]) -> DataFrame | None:
+        """What the jobs with a wanted name have saved so far, if anything."""
+        batches = [batch for batch in self._table.batches() if is_wanted(batch.tag)]
+        return self._table.scan(batches) if batches else None
 
     def save(self, states: DataFrame, job: str) -> None:
         self._table.append(states, job)

@@ -9,6 +9,8 @@ from bidloom.schema import TABLE_SCHEMAS
 from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
 
+TAG_PREFIX = "stream."
+
 
 class Follower(ABC):
     """Follows ``inbox`` and keeps its tables and its checkpoint together in ``output_dir``.
@@ -47,7 +49,7 @@ class Follower(ABC):
             self.transform(reader.parquet(self.inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.output / "checkpoints" / self.table_name).path)
-            .foreachBatch(lambda batch, batch_id: self.write(batch, f"stream.{batch_id}"))
+            .foreachBatch(lambda batch, batch_id: self.write(batch, f"{TAG_PREFIX}{batch_id}"))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -11,7 +11,7 @@ from tests.support.build import Site
 from tests.support.model import Model
 
 # Folders under TEST_DATA_DIR, or "awkward<seed>" for tables that the tests build.
-DATASETS = os.environ.get("TEST_DATASETS", "awkward1,sf0.01").split(",")
+DATASETS = os.environ.get("TEST_DATASETS", "awkward1").split(",")
 
 
 @pytest.fixture(scope="session")

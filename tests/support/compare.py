@@ -29,6 +29,12 @@ def assert_same_rows(result, expected):
     assert not surplus and not missing, f"{columns}\nsurplus {surplus}\nmissing {missing}"
 
 
+def assert_matches_sql(rows, sql, data_dir):
+    expected = run_sql(sql, data_dir)
+    assert_same_rows(rows, expected)
+    assert [list(row.asDict()) for row in rows[:1]] == [list(row) for row in expected[:1]]
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

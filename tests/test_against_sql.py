@@ -4,7 +4,7 @@ import pytest
 
 from bidloom.plans import extraction, insights, landing, steps, upkeep
 from bidloom.plans.sql import statement
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql
 
 QUERIES = [
     landing.capture_intake,
@@ -34,4 +34,4 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(result_of, data_dir, query):
-    assert_same_rows(result_of(query), run_sql(statement(query.__name__), data_dir))
+    assert_matches_sql(result_of(query), statement(query.__name__), data_dir)

@@ -101,8 +101,9 @@ def test_a_late_load_joins_two_sessions(spark, site, tmp_path):
     assert sessions == [(1, 1, 0, False), (1, 7, 1, False), (2, 8, 8, True)]
 
 
-def test_tender_stream_survives_a_crash_before_and_after_saving_progress(spark, site, tmp_path, monkeypatch):
-    site.crawl({"Roads": ["B", "A"], "Water": ["B", "W"]}, run_id=1)
+def test_tender_stream_survives_crashes_and_a_crawl_that_comes_again(spark, site, tmp_path, monkeypatch):
+    site.saved("1")
+    site.crawl({"Done": ["SKIPPED"], "Roads": ["B", "A"], "Water": ["B", "W"]}, run_id=1)
     site.crawl({"Roads": ["C", "B", "HIDDEN"], "Water": []}, run_id=2)
     site.crawl({"Roads": ["SKIPPED"], "Water": [], "Ports": ["D", "C", "HIDDEN"]}, run_id=3)
     tables = Tables(spark, site.write(tmp_path / "input"))
@@ -117,7 +118,7 @@ def test_tender_stream_survives_a_crash_before_and_after_saving_progress(spark,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(ProgressLog, "save")
         open_stream(str(tmp_path / "inbox"), str(tmp_path / "output")).drain()
-    stream = follow(open_stream, [first_run, site.tables["captures"][len(first_run) :]], tmp_path)
+    stream = follow(open_stream, [first_run, site.tables["captures"][len(first_run) :], first_run], tmp_path)
 
     written = [(1, "A"), (1, "B"), (1, "W"), (2, "C"), (3, "D")]
     assert values_of(stream.read(), "run_id", "tender_id") == [(run, tender_id(name)) for run, name in written]
