@@ -38,7 +38,9 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the new tenders of all enabled portals, or resume a run that was stopped."""
-    return runs.run(spark, args.tables, args.state, _options(args), args.template).report()
+    captures = landing.landed_captures(Folder(spark, args.state)) if args.landed else None
+    job = runs.run(spark, args.tables, args.state, _options(args), templates=args.template, captures=captures)
+    return job.write_report()
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument("--commits", type=int, default=1, help="commit in this many stretches")
     of[init].add_argument("--portal", nargs=2, action="append", required=True, metavar=("NAME", "BASE_URL"))
     of[run].add_argument("--template", action="append", help="only the portals of this template")
+    of[run].add_argument("--landed", action="store_true", help="read the pages that 'land' accepted")
     of[follow].add_argument("inbox", help="the folder in which Parquet files of captures arrive")
     of[follow].add_argument("--every", help="keep running and look this often, e.g. '5 minutes'")
     of[export].add_argument("csv_dir", help="a folder that does not exist yet")

@@ -1,6 +1,6 @@
 """A set of captures read as a crawl: directories lead to listings, and listings to detail pages."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +29,14 @@ class Crawl:
     @classmethod
     def standard(cls, tables: Tables, kinds: Sequence[str] = PAGE_KINDS) -> "Crawl":
         """The enabled portals of the standard template. The rule tables are only read for detail pages."""
-        template = tables.standard_template() if "detail" in kinds else Template()
+        templates = tables.templates([STANDARD]) if "detail" in kinds else [Template()]
         captures = tables.read("captures").where(F.col("page_kind").isin(list(kinds)))
-        return cls(captures, tables.enabled_portals(STANDARD), [template])
+        return cls(captures, tables.enabled_portals(STANDARD), templates)
 
     @classmethod
-    def of_layouts(cls, tables: Tables, templates: Sequence[Template] | None = None) -> "Crawl":
-        """The enabled portals of these HTML templates, by default of all. There need not be any captures yet."""
-        if templates is None:
-            templates = [tables.standard_template(), *tables.custom_templates()]
+    def of_layouts(cls, tables: Tables, names: Collection[str] | None = None) -> "Crawl":
+        """The enabled portals of the named HTML templates, by default of all. There need not be any captures yet."""
+        templates = tables.templates({portal.template for portal in tables.portals} if names is None else names)
         portals = [portal for template in templates for portal in tables.enabled_portals(template.template)]
         return cls(tables.read_or_empty("captures"), portals, templates)
 

@@ -57,11 +57,16 @@ class FeedExtractor:
         yield Harvest(materialise(feeds.feed_records(responses, portals), "records"), feeds.FEED_ORDER, silent)
 
 
-def default_extractors(tables: Tables) -> dict[str, Extractor]:
-    """An extractor for the standard template, for each further layout in the tables, and for feeds."""
-    crawl = Crawl.of_layouts(tables)
-    html = HtmlExtractor(crawl.captures, crawl.templates)
-    return {**html.by_template(), FEED: FeedExtractor(tables.read_or_empty("feed_pages"))}
+def default_extractors(
+    tables: Tables, portals: Sequence[Portal], captures: DataFrame | None = None
+) -> dict[str, Extractor]:
+    """An extractor for each HTML template and feed among the portals. Only the tables that these need are read."""
+    names, extractors = {portal.template for portal in portals}, {}
+    if templates := tables.templates(names):
+        extractors = HtmlExtractor(tables.read("captures") if captures is None else captures, templates).by_template()
+    if FEED in names:
+        extractors[FEED] = FeedExtractor(tables.read_or_empty("feed_pages"))
+    return extractors
 
 
 def _resume(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:

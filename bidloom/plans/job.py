@@ -11,7 +11,7 @@ The outcome therefore does not depend on where or how often a job is stopped.
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,11 @@ class RunOptions:
         if self.strict and self.commits > 1:
             raise ValueError("a strict sweep saves no progress, so it commits once")
 
+    @property
+    def kind(self) -> str:
+        """Sweeps and trial runs are numbered apart, so that neither is taken for the restart of an ordinary run."""
+        return "sweep" if self.strict else "trial" if self.max_orgs or self.max_per_org else "run"
+
 
 @dataclass(frozen=True)
 class Harvest:
@@ -110,17 +115,18 @@ class Job:
 
     workspace: Workspace
     name: str
-    options: RunOptions = field(default_factory=RunOptions)
+    portals: tuple[Portal, ...]
+    options: RunOptions = RunOptions()
     after_append: Callable[[], None] | None = None
 
-    def run(self, portals: Sequence[Portal], extractors: Mapping[str, Extractor]) -> "Job":
+    def run(self, extractors: Mapping[str, Extractor]) -> "Job":
         """Harvest the portals, each by the extractor of its template. Portals that share one are done together.
 
         If an extractor raises, its portals are reported as rejects and the others go on. The error is
         raised once they are done, and the job stays open for another attempt.
         """
         by_extractor = defaultdict(list)
-        for portal in portals:
+        for portal in self.portals:
             by_extractor[extractors.get(portal.template)].append(portal)
         if unserved := by_extractor.pop(None, None):
             self._reject(unserved, "no_extractor")
@@ -153,18 +159,16 @@ class Job:
         """What this job failed on. A stretch that was done again after a stop counts once."""
         return self.workspace.rejects.tagged(self.name).distinct()
 
-    def write_report(self, portals: Sequence[Portal]) -> None:
+    def write_report(self) -> DataFrame:
         """Count new records and rejects per portal, zeros included, and in total under a null ``source``."""
         events = (
-            portal_names(self.workspace.spark, portals)
+            portal_names(self.workspace.spark, self.portals)
             .select("source", F.lit(None).alias("written"))
             .union(self.records().select("source_website", F.lit(True)))
             .union(self.rejects().select("source", F.lit(False)))
         )
         counts = F.count_if("written").alias("n_written"), F.count_if(~F.col("written")).alias("n_rejected")
         self.workspace.reports.append(events.rollup("source").agg(*counts), self.name)
-
-    def report(self) -> DataFrame:
         return self.workspace.reports.tagged(self.name).orderBy(F.asc_nulls_last("source"))
 
     def _commit(self, harvest: Harvest) -> None:

@@ -17,6 +17,12 @@ def page_table(output: Folder) -> KeyedTable:
     return KeyedTable(output / "pages", TABLE_SCHEMAS["captures"], PAGE_KEY, partition_by=["source", "page_kind"])
 
 
+def landed_captures(output: Folder) -> DataFrame:
+    """All rows of ``page_table``, for a run to read. It picks each page's latest version itself, after parsing."""
+    table = page_table(output)
+    return table.scan(table.live_batches()).drop("batch")
+
+
 def capture_quarantine(output: Folder) -> KeyedTable:
     return KeyedTable(output / "quarantined_captures", f"{TABLE_SCHEMAS['captures']}, outcome string", ["capture_id"])
 

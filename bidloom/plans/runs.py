@@ -11,10 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import FEED, STANDARD, is_one_of
+from bidloom.catalog import FEED, STANDARD, is_one_of, portal_setting
 from bidloom.operators import audits
 from bidloom.plans.crawl import Crawl
-from bidloom.plans.extractors import FeedExtractor, HtmlExtractor, default_extractors
+from bidloom.plans.extractors import HtmlExtractor, default_extractors
 from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
 from bidloom.schema import FIELDS, RUN_KEY
 from bidloom.sources.scratch import scratch_folder
@@ -26,33 +26,48 @@ def run(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    options: RunOptions | None = None,
+    options: RunOptions = RunOptions(),
+    *,
     templates: Collection[str] | None = None,
+    captures: DataFrame | None = None,
     extractors: Mapping[str, Extractor] | None = None,
+    ignore_input_state: bool = False,
+    after_append: Callable[[], None] | None = None,
 ) -> Job:
-    """Run the job on every enabled portal, or on those of the given ``templates``, and write its report.
+    """Run the job on the enabled portals, or resume it if it was stopped.
+
+    Records, progress and rejects go to ``output_dir``. They continue the store and progress of
+    ``input_dir``, unless ``ignore_input_state`` is set.
 
-    Records, progress and rejects go to ``output_dir``, on top of the ``tenders`` and ``progress`` tables
-    of ``input_dir`` if it has them. ``extractors`` adds or replaces extractors, by template name.
+    :param templates: only the portals of these templates.
+    :param captures: pages to read in place of the input table, such as landed ones or those of JSON lines.
+    :param extractors: further or other extractors, by template name.
+    :param after_append: called between each append and its progress save.
     """
     tables = Tables(spark, input_dir)
-    portals = [portal for portal in tables.enabled_portals() if templates is None or portal.template in templates]
-    job = _next_job(Workspace(spark, output_dir, tables), options)
-    job.run(portals, {**default_extractors(tables), **(extractors or {})})
-    job.write_report(portals)
-    return job
+    portals = tuple(portal for portal in tables.enabled_portals() if templates is None or portal.template in templates)
+    workspace = Workspace(spark, output_dir, None if ignore_input_state else tables)
+    job = Job(workspace, workspace.next_job_name(options.kind), portals, options, after_append)
+    return job.run({**default_extractors(tables, portals, captures), **(extractors or {})})
 
 
-def backfill(spark: SparkSession, input_dir: str, output_dir: str, options: RunOptions | None = None) -> Workspace:
-    """Apply the captured runs of all HTML portals one after another, as if the job had followed each crawl."""
+def backfill(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    templates: Collection[str] | None = None,
+) -> Workspace:
+    """Apply the captured runs of the HTML portals one after another, as if the job had followed each crawl."""
     tables = Tables(spark, input_dir)
     workspace = Workspace(spark, output_dir, tables)
-    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.of_layouts(tables), options)
+    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.of_layouts(tables, templates), options)
     return workspace
 
 
 def run_by_run(
-    workspace: Workspace, name: str, crawl: Crawl, options: RunOptions | None = None, skip: DataFrame | None = None
+    workspace: Workspace, name: str, crawl: Crawl, options: RunOptions = RunOptions(), skip: DataFrame | None = None
 ) -> None:
     """Do one job per captured run, oldest first, each on the portals captured in it.
 
@@ -62,10 +77,10 @@ def run_by_run(
     captures = crawl.captures.where(is_one_of(crawl.portals))
     crawls = captures if skip is None else captures.select(*RUN_KEY).distinct().join(skip, list(RUN_KEY), "left_anti")
     for run_id, sources in sorted(crawls.groupBy("run_id").agg(F.collect_set("source")).collect()):
-        job = Job(workspace, f"{name}.run{run_id}", options or RunOptions())
+        portals = tuple(portal for portal in crawl.portals if portal.source in sources)
+        job = Job(workspace, f"{name}.run{run_id}", portals, options)
         if not workspace.is_finished(job.name):
-            extractor = HtmlExtractor(captures.where(F.col("run_id") == run_id), crawl.templates)
-            job.run([portal for portal in crawl.portals if portal.source in sources], extractor.by_template())
+            job.run(HtmlExtractor(captures.where(F.col("run_id") == run_id), crawl.templates).by_template())
     workspace.mark_finished(name)
 
 
@@ -75,61 +90,51 @@ def new_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     Of each pending organisation it takes the linked rows above the first stored tender, reads their
     detail pages, and keeps the first record of every ID that the store lacks.
     """
-    return _standard_job(Tables(spark, data_dir)).records().select(*FIELDS)
+    return _preview(spark, data_dir).records().select(*FIELDS)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portals, organisations and tenders that the job of ``new_tenders`` fails on, with links to retry."""
-    return _standard_job(Tables(spark, data_dir)).rejects()
+    return _preview(spark, data_dir).rejects()
 
 
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that a new installation creates. Nothing is known yet, so no listing is cut."""
-    workspace = Workspace(spark, scratch_folder(spark, "preview"))
-    _standard_job(Tables(spark, data_dir), workspace=workspace)
-    return workspace.store.read().select(*FIELDS)
+    return _preview(spark, data_dir, ignore_input_state=True).workspace.store.read().select(*FIELDS)
 
 
 def capped_run(spark: SparkSession, data_dir: str, max_orgs: int | None = 5, max_per_org: int | None = 10) -> DataFrame:
     """A trial run on each portal's first organisations and the first records of each."""
-    options = RunOptions(max_orgs=max_orgs, max_per_org=max_per_org)
-    return _standard_job(Tables(spark, data_dir), options).records().select(*FIELDS)
+    return _preview(spark, data_dir, options=RunOptions(max_orgs, max_per_org)).records().select(*FIELDS)
 
 
 def catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strict sweep, which also finds the tenders hidden below a stored one or behind the resume position."""
-    return _standard_job(Tables(spark, data_dir), RunOptions(strict=True)).records().select(*FIELDS)
+    return _preview(spark, data_dir, options=RunOptions(strict=True)).records().select(*FIELDS)
 
 
 def custom_template_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new records of the portals whose layout is described only by rows of the layout and rule tables."""
-    tables = Tables(spark, data_dir)
-    crawl = Crawl.of_layouts(tables, tables.custom_templates())
-    job = _next_job(Workspace.preview(tables))
-    job.run(crawl.portals, HtmlExtractor(crawl.captures, crawl.templates).by_template())
-    return job.records().select(*FIELDS)
+    templates = Tables(spark, data_dir).custom_template_names()
+    return _preview(spark, data_dir, templates).records().select(*FIELDS)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new records of the portals that answer in JSON. Unreadable responses are quarantined."""
-    tables = Tables(spark, data_dir)
-    job = _next_job(Workspace.preview(tables))
-    job.run(tables.enabled_portals(FEED), {FEED: FeedExtractor(tables.read("feed_pages"))})
-    return job.records().select(*FIELDS)
+    return _preview(spark, data_dir, [FEED]).records().select(*FIELDS)
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ``run`` appends for all enabled portals together, each record with its portal's template."""
-    templates = Tables(spark, data_dir).read("sources").select(F.col("source").alias("source_website"), "template")
-    added = run(spark, data_dir, scratch_folder(spark, "preview")).records()
-    return added.join(templates, "source_website").select("template", *FIELDS)
+    """What one job appends for all enabled portals together, each record with its portal's template."""
+    job = _preview(spark, data_dir, templates=None)
+    job.write_report()
+    template = portal_setting(job.portals, "template", source="source_website")
+    return job.records().select(template.alias("template"), *FIELDS)
 
 
 def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a backfill of the standard portals, each with the run that wrote it."""
-    tables = Tables(spark, data_dir)
-    workspace = Workspace.preview(tables)
-    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.standard(tables))
+    workspace = backfill(spark, data_dir, scratch_folder(spark, "preview"), templates=[STANDARD])
     return workspace.store.added().select("run_id", *FIELDS)
 
 
@@ -152,30 +157,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the job midway, start it again from its written state, and show each portal's state."""
     tables, output_dir = Tables(spark, data_dir), scratch_folder(spark, "preview")
     with suppress(Stopped):
-        _standard_job(tables, RunOptions(commits=3), Workspace(spark, output_dir, tables), stop_after(appends=2))
-    workspace = Workspace(spark, output_dir, tables)
-    _standard_job(tables, workspace=workspace)
+        run(spark, data_dir, output_dir, RunOptions(commits=3), templates=[STANDARD], after_append=stop_after(2))
+    workspace = run(spark, data_dir, output_dir, templates=[STANDARD]).workspace
     return audits.portal_states(
         tables.read("sources"), stored_rows(tables), workspace.store.added(), workspace.progress.positions()
     )
 
 
-def _next_job(
-    workspace: Workspace, options: RunOptions | None = None, after_append: Callable[[], None] | None = None
-) -> Job:
-    """Sweeps and trial runs are numbered apart, so that neither is taken for the restart of an ordinary run."""
-    options = options or RunOptions()
-    kind = "sweep" if options.strict else "trial" if options.max_orgs or options.max_per_org else "run"
-    return Job(workspace, workspace.next_job_name(kind), options, after_append)
-
-
-def _standard_job(
-    tables: Tables,
-    options: RunOptions | None = None,
-    workspace: Workspace | None = None,
-    after_append: Callable[[], None] | None = None,
-) -> Job:
-    """Run the job on the portals of the standard template, by default in a preview workspace."""
-    job = _next_job(workspace or Workspace.preview(tables), options, after_append)
-    extractor = HtmlExtractor(tables.read("captures"), [tables.standard_template()])
-    return job.run(tables.enabled_portals(STANDARD), extractor.by_template())
+def _preview(spark: SparkSession, data_dir: str, templates: Collection[str] | None = (STANDARD,), **settings) -> Job:
+    return run(spark, data_dir, scratch_folder(spark, "preview"), templates=templates, **settings)

@@ -150,7 +150,7 @@ def pivot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the further layouts make of each of their detail pages, to try a template out before it feeds the store."""
     tables = Tables(spark, data_dir)
-    extracted = Crawl.of_layouts(tables, tables.custom_templates()).details()
+    extracted = Crawl.of_layouts(tables, tables.custom_template_names()).details()
     return extracted.select("capture_id", *RUN_KEY, "url", *DETAIL_FIELDS)
 
 

@@ -1,11 +1,12 @@
 """The folder of input tables, each read with its declared schema."""
 
+from collections.abc import Collection
 from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from bidloom.catalog import STANDARD, Portal, Rule, Section, Template
+from bidloom.catalog import FEED, STANDARD, Portal, Rule, Section, Template
 from bidloom.schema import FIELDS, TABLE_SCHEMAS
 from bidloom.sources.folders import Folder
 
@@ -46,17 +47,15 @@ class Tables:
     def enabled_portals(self, template: str | None = None) -> tuple[Portal, ...]:
         return tuple(portal for portal in self.portals if portal.enabled and template in (None, portal.template))
 
-    def standard_template(self) -> Template:
-        return Template(**self._rules_of(STANDARD))
+    def custom_template_names(self) -> set[str]:
+        return {portal.template for portal in self.portals} - {STANDARD, FEED}
 
-    def custom_templates(self) -> tuple[Template, ...]:
-        """The further HTML layouts that ``page_layouts`` describes, each with its rules."""
-        layouts = self._settings("page_layouts") if self.location("page_layouts").exists() else []
-        return tuple(
-            Template(**layout.asDict(), **self._rules_of(layout.template))
-            for layout in layouts
-            if layout.template != STANDARD
-        )
+    def templates(self, names: Collection[str]) -> tuple[Template, ...]:
+        """The HTML templates among these names, each with its rules. The standard one's markers are built in."""
+        layouts = [{"template": STANDARD}] if STANDARD in names else []
+        if (custom := set(names) - {STANDARD, FEED}) and self.location("page_layouts").exists():
+            layouts += [row.asDict() for row in self._settings("page_layouts") if row.template in custom]
+        return tuple(Template(**layout, **self._rules_of(layout["template"])) for layout in layouts)
 
     def headers(self) -> dict[str, str]:
         """Each field's worksheet header, in worksheet order."""

@@ -10,7 +10,8 @@ def test_commands_build_on_each_other(spark, site, tmp_path, capsys):
     main(["init", home, "--portal", "P", BASE_URL])
     site.crawl({"Roads": ["A"]}, run_id=1)
     write_table(tmp_path / "home" / "captures.parquet", "captures", site.tables["captures"])
-    main(["run", home])
+    main(["land", home])
+    main(["run", home, "--landed"])
     assert "n_written" in capsys.readouterr().out
 
     site.tables["captures"].clear()

@@ -69,12 +69,12 @@ def test_health_counts_each_capture_once(follow_captures, model):
 
 
 def test_links_find_their_detail_loads_whichever_arrives_first(follow_captures, tables, model):
-    stream = follow_captures(DetailMatchStream, tables.enabled_portals("standard"), [tables.standard_template()])
+    stream = follow_captures(DetailMatchStream, tables.enabled_portals("standard"), tables.templates(["standard"]))
     assert_same_rows(stream.read(), model.stream_detail_matches)
 
 
 def test_deadline_moves_follow_fetch_order_not_arrival(follow_captures, tables, model):
-    stream = follow_captures(DeadlineStream, tables.enabled_portals("standard"), [tables.standard_template()])
+    stream = follow_captures(DeadlineStream, tables.enabled_portals("standard"), tables.templates(["standard"]))
     assert_same_rows(stream.read(), model.stream_deadline_changes)
 
 
@@ -111,7 +111,7 @@ def test_tender_stream_survives_crashes_and_a_crawl_that_comes_again(spark, site
 
     def open_stream(inbox, output):
         return TenderStream(
-            Workspace(spark, output, tables), inbox, tables.enabled_portals(), [tables.standard_template()]
+            Workspace(spark, output, tables), inbox, tables.enabled_portals(), tables.templates(["standard"])
         )
 
     write_table(tmp_path / "inbox" / "0.parquet", "captures", first_run)
