@@ -6,6 +6,7 @@ markers and two ordered lists of rules. Both are configuration, and enter a plan
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,7 @@ def template_setting(templates: Sequence[Template], setting: str) -> Column:
     return constant(by_name, f"map<string, {_SETTING_TYPES[setting]}>")[name]
 
 
+@cache
 def _as_data(template: Template) -> dict:
     sections = [
         {"section_no": section.section_no, "section_label": section.section_label, "rulebook": _rulebook(section.rules)}

@@ -17,6 +17,10 @@ _FUNCTIONS = {
 
 def statement(name: str) -> str:
     """The SQL of a query as one self-contained statement."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Write out the shared statements and functions that the SQL uses."""
     text = re.sub(rf"\b({'|'.join(_FUNCTIONS)})\(([\w.]+)\)", lambda call: _FUNCTIONS[call[1]](call[2]), text)
     return re.sub(rf"\b({'|'.join(_SHARED)})\b", lambda shared: f"({statement(shared[1])})", text)

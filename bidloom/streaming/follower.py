@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder of arriving Parquet files in, a table kept current out."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,8 +42,14 @@ class Follower(ABC):
     def read(self) -> DataFrame:
         """The result for all that has arrived so far."""
 
-    def start(self, max_files_per_batch: int | None = None, **trigger) -> StreamingQuery:
-        """Start, or resume from the checkpoint. ``trigger`` goes to ``DataStreamWriter.trigger``."""
+    def start(
+        self, max_files_per_batch: int | None = None, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Start, or resume from the checkpoint. ``trigger`` goes to ``DataStreamWriter.trigger``.
+
+        The first start fixes ``state_partitions`` for good, by default to the session's shuffle partitions.
+        Every batch commits each of them, so there should be about one per core.
+        """
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.input_table]).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -51,11 +59,12 @@ class Follower(ABC):
             .option("checkpointLocation", (self.output / "checkpoints" / self.table_name).path)
             .foreachBatch(lambda batch, batch_id: self.write(batch, f"{TAG_PREFIX}{batch_id}"))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _shuffle_partitions(self.spark, state_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def drain(self, max_files_per_batch: int | None = None) -> None:
+    def drain(self, max_files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
         """Process what has arrived, then stop."""
-        self.start(max_files_per_batch, availableNow=True).awaitTermination()
+        self.start(max_files_per_batch, state_partitions, availableNow=True).awaitTermination()
 
 
 class TableFollower(Follower):
@@ -74,3 +83,15 @@ class TableFollower(Follower):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so a change need not outlast that moment."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tests are too short for the optimising compiler to pay back the cores that it takes.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
