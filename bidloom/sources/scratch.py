@@ -55,6 +55,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
