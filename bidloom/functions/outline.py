@@ -35,7 +35,7 @@ def has_class(element: Column, name: Column) -> Column:
 
 def first_href(cell: Column) -> Column:
     anchors = span(F.col("anchors"), cell["first_anchor"], cell["n_anchors"])
-    return F.get(F.array_compact(anchors["href"]), 0)
+    return F.when(cell["n_anchors"] > 0, F.get(F.array_compact(anchors["href"]), 0))
 
 
 def cleaned_text(first_cell: Column, n_cells: Column | None = None) -> Column:
@@ -49,12 +49,12 @@ def cleaned_text(first_cell: Column, n_cells: Column | None = None) -> Column:
 
 def tight_text(cell: Column) -> Column:
     """The cell's text nodes, each trimmed, joined with nothing. Directories are read this way."""
-    return F.array_join(_trimmed_texts(cell), "")
+    return _trimmed_text(cell, separator="")
 
 
 def spaced_text(cell: Column) -> Column:
     """The cell's non-blank text nodes, each trimmed, joined by a space. Listings are read this way."""
-    return F.array_join(F.array_remove(_trimmed_texts(cell), ""), " ")
+    return _trimmed_text(cell, separator=" ")
 
 
 def data_rows(marker: Column, min_cells: Column, looks_like_data: Callable[[Column], Column]) -> Column:
@@ -75,10 +75,15 @@ def _texts(cell: Column) -> Column:
     return span(F.col("nodes"), cell["first_node"], cell["n_nodes"])["text"]
 
 
+def _only_text(cell: Column) -> Column:
+    """The text of a cell with a single node, as most are. It needs none of the arrays that joining builds."""
+    return or_empty(F.col("nodes")[cell["first_node"]]["text"])
+
+
 def _raw_text(cell: Column) -> Column:
-    only_text = or_empty(F.col("nodes")[cell["first_node"]]["text"])
-    return F.when(cell["n_nodes"] == 1, only_text).otherwise(F.array_join(_texts(cell), ""))
+    return F.when(cell["n_nodes"] == 1, _only_text(cell)).otherwise(F.array_join(_texts(cell), ""))
 
 
-def _trimmed_texts(cell: Column) -> Column:
-    return F.transform(_texts(cell), lambda text: trimmed(text))
+def _trimmed_text(cell: Column, separator: str) -> Column:
+    pieces = F.array_remove(F.transform(_texts(cell), trimmed), "")
+    return F.when(cell["n_nodes"] == 1, trimmed(_only_text(cell))).otherwise(F.array_join(pieces, separator))

@@ -13,7 +13,7 @@ corrects four of them:
 """
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import constant, first_where, index_of, let, span, struct_of
+from bidloom.functions.reuse import built_once
 from bidloom.functions.text import or_empty
 from bidloom.functions.values import digits_and_dots, first_number
 from bidloom.schema import DETAIL_FIELDS
@@ -67,7 +68,7 @@ def matching_rule(caption: Column, rulebook: Column, strict: bool = False) -> Co
     return let(F.lower(caption), choose)
 
 
-@cache
+@built_once
 def field_values(
     templates: tuple[Template, ...], strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS
 ) -> Column:
@@ -127,7 +128,7 @@ def one_row_per_pair(pages: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column:
     """Pair up the cells of all rows of the caption tables.
 
@@ -159,7 +160,7 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column
     return let(F.flatten(F.transform(rows, positions_in)), pairs_among)
 
 
-@cache
+@built_once
 def _find_section_pairs(templates: tuple[Template, ...], strict: bool, fields: tuple[str, ...] | None) -> Column:
     """The sections that can fill any of ``fields``, or all sections, each with its found pairs."""
     setting = partial(template_setting, templates)

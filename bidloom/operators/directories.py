@@ -1,6 +1,6 @@
 """Directory pages: each portal's ordered organisations, and which of them a run must process."""
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import struct_of
 from bidloom.functions.links import resolve_link
+from bidloom.functions.reuse import built_once
 from bidloom.functions.text import or_empty, trimmed
 from bidloom.functions.values import to_stamp, whole_number
 from bidloom.operators.keyed import last_by, look_up, sum_before
@@ -17,7 +18,7 @@ from bidloom.schema import RUN_KEY
 _PAGES_PER_BLOCK = 4096
 
 
-@cache
+@built_once
 def directory_entries(templates: tuple[Template, ...]) -> Column:
     """The data rows of an outlined directory page: an array of ``(org_name, tender_count, org_url)``.
 

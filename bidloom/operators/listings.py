@@ -5,7 +5,7 @@ it ends and where it is cut are each a minimum over its pages, which Spark pre-a
 are then fetched by blocks of page numbers.
 """
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import first_where, let, struct_of
 from bidloom.functions.links import resolve_link
+from bidloom.functions.reuse import built_once
 from bidloom.functions.text import or_empty
 from bidloom.functions.values import last_tender_id
 from bidloom.operators.keyed import look_up
@@ -24,7 +25,7 @@ LISTING_KEY = (*RUN_KEY, "org_url")
 _PAGES_PER_BLOCK = 256
 
 
-@cache
+@built_once
 def tender_rows(templates: tuple[Template, ...]) -> Column:
     """The data rows of an outlined listing page, as an array.
 
@@ -55,7 +56,7 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
     return F.transform(rows, read_row)
 
 
-@cache
+@built_once
 def has_next(templates: tuple[Template, ...]) -> Column:
     """Whether an outlined page's pager is live. The pager is the first anchor that says "next", even a title."""
     next_word = F.lower(template_setting(templates, "next_word"))

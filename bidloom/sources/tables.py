@@ -1,8 +1,8 @@
 """The folder of input tables, each read with its declared schema."""
 
+from collections import defaultdict
 from collections.abc import Collection
 from functools import cached_property
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -25,6 +25,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
+        self._loaded: dict[str, list[Row]] = {}
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no folder of tables at {data_dir}")
 
@@ -64,27 +65,26 @@ class Tables:
             raise ValueError(f"record_fields and the tender record differ in {sorted(set(headers) ^ set(FIELDS))}")
         return headers
 
-    @cached_property
-    def _rule_rows(self) -> tuple[list[Row], list[Row]]:
-        return self._settings("caption_rules"), self._settings("section_rules")
-
     def _rules_of(self, template: str) -> dict[str, tuple]:
-        def section_of(row: Row) -> tuple[int, str]:
-            return row.section_no, row.section_label
-
-        caption_rows, section_rows = ([row for row in rows if row.template == template] for rows in self._rule_rows)
+        """A template's ``caption_rules`` by priority, and its ``sections`` by number and label."""
         caption_rules = tuple(
-            Rule(row.priority, row.match_key, row.field_name, row.is_amount, row.two_way) for row in caption_rows
-        )
-        sections = tuple(
-            Section(*section, tuple(Rule(r.priority, r.match_key.lower(), r.field_name, r.is_amount) for r in rows))
-            for section, rows in groupby(sorted(section_rows, key=section_of), key=section_of)
+            Rule(row.priority, row.match_key, row.field_name, row.is_amount, row.two_way)
+            for row in self._settings("caption_rules")
+            if row.template == template
         )
+        by_section = defaultdict(list)
+        for row in self._settings("section_rules"):
+            if row.template == template:
+                rule = Rule(row.priority, row.match_key.lower(), row.field_name, row.is_amount)
+                by_section[row.section_no, row.section_label].append(rule)
+        sections = tuple(Section(*section, tuple(by_section[section])) for section in sorted(by_section))
         return {"caption_rules": caption_rules, "sections": sections}
 
     def _settings(self, name: str) -> list[Row]:
-        """All rows of a settings table, ordered by its first column."""
-        rows = self.read(name).take(MAX_SETTINGS_ROWS + 1)
-        if len(rows) > MAX_SETTINGS_ROWS:
-            raise ValueError(f"{name} holds settings and may have at most {MAX_SETTINGS_ROWS} rows")
-        return sorted(rows, key=lambda row: row[0])
+        """All rows of a settings table, ordered by its first column. Each table is read once."""
+        if name not in self._loaded:
+            rows = self.read(name).take(MAX_SETTINGS_ROWS + 1)
+            if len(rows) > MAX_SETTINGS_ROWS:
+                raise ValueError(f"{name} holds settings and may have at most {MAX_SETTINGS_ROWS} rows")
+            self._loaded[name] = sorted(rows, key=lambda row: row[0])
+        return self._loaded[name]

@@ -110,11 +110,11 @@ class DeadlineStream(_EventStream):
         return extracted.select(*TENDER_KEY, "fetched_at", "capture_id", deadline)
 
     def answer(self, events: DataFrame) -> DataFrame:
-        """Sightings are folded within each clock hour, then the hours are folded, so no task sees a whole tender."""
+        """Sightings are folded within each minute, then the minutes are folded, so no task sees all of a tender's."""
         sightings = events.where((F.col("tender_id") != "") & F.col("deadline").isNotNull()).distinct()
         stretches = sightings.select(
             *TENDER_KEY,
-            floor_time("fetched_at", 60).alias("hour"),
+            floor_time("fetched_at", 1).alias("minute"),
             F.struct("fetched_at", "capture_id").alias("start"),
             F.col("deadline").alias("first_deadline"),
             F.col("deadline").alias("latest_deadline"),
@@ -122,7 +122,7 @@ class DeadlineStream(_EventStream):
             F.lit(0).alias("n_advanced"),
             F.lit(None).cast("timestamp_ntz").alias("last_moved_at"),
         )
-        folded = _fold_stretches(_fold_stretches(stretches, [*TENDER_KEY, "hour"]), TENDER_KEY)
+        folded = _fold_stretches(_fold_stretches(stretches, [*TENDER_KEY, "minute"]), TENDER_KEY)
         return folded.dropna(subset="last_moved_at").drop("start")
 
 

@@ -95,6 +95,22 @@ def test_a_cut_organisation_no_longer_cuts_the_next(spark, site, tmp_path):
     assert values_of(stubs, "org_pos", "row_pos") == [(org, row_pos) for org in (0, 2, 4, 6) for row_pos in (0, 1)]
 
 
+def test_a_fetcher_that_follows_the_frontier_loads_only_what_is_new(spark, site, tmp_path):
+    site.stored(tender_id("KNOWN"))
+    directory = site.directory("Roads")
+    needed = [
+        site.listing("Roads", ["A"], more=True),
+        site.listing("Roads", ["B", "KNOWN"], more=True, page_no=2),
+        site.detail("A"),
+        site.detail("B"),
+    ]
+    portal = {(page["url"], page["page_no"]): page for page in needed}
+    site.tables["captures"] = fetched = [directory]
+    while frontier := reports.crawl_frontier(spark, site.write(tmp_path / str(len(fetched)))).collect():
+        fetched += [portal.pop((page.url, page.page_no)) for page in frontier]
+    assert not portal
+
+
 def test_a_page_with_broken_bytes_fails_nothing(spark):
     loads = spark.range(1).selectExpr("concat('<p>', string(unhex('FF')), 'captcha') AS html")
     assert values_of(flag_challenges(loads), "indicators") == ["captcha"]

@@ -15,7 +15,7 @@ from bidloom.schema import FIELDS, HEADERS
 from bidloom.sources import capture_files, scratch, spreadsheets
 from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
-from bidloom.sources.tables import Tables
+from bidloom.sources.tables import MAX_SETTINGS_ROWS, Tables
 from tests.support.build import tender_id
 from tests.support.compare import assert_same_rows, values_of
 
@@ -37,6 +37,13 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
     assert values_of(table.read(), "key", "value") == [(1, "a"), (2, "c")]
 
 
+def test_an_oversized_settings_table_is_refused(spark, site, tmp_path):
+    for number in range(MAX_SETTINGS_ROWS):
+        site.portal(f"Portal {number}")
+    with pytest.raises(ValueError, match="at most"):
+        Tables(spark, site.write(tmp_path)).enabled_portals()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = scratch.materialise(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file for file in files)
