@@ -45,7 +45,8 @@ def _by_common_subset(titles: DataFrame) -> DataFrame:
     """``(row_id, earlier)`` for titles with a common subset. A subset is named by the XOR of its words' hashes."""
     hashes, whole = F.col("hashes"), F.col("whole")
     hashed = titles.select("row_id", F.transform("words", _word_hash).alias("hashes"))
-    lacking = F.array(F.array(F.lit(0).cast("bigint")), hashes, F.when(F.size(hashes) >= 10, _pair_hashes(hashes)))
+    two_words = F.when(F.size(hashes) >= 2 * (_COMMON_PER_OTHER + 1), F.flatten(_pair_hashes(hashes)))
+    lacking = F.array(F.array(F.lit(0).cast("bigint")), hashes, two_words)
     subsets = (
         hashed.withColumn("whole", F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
         .select("row_id", whole, F.size(hashes).alias("n_words"), F.posexplode(lacking).alias("n_lacking", "choices"))
@@ -80,16 +81,27 @@ def _by_rare_words(titles: DataFrame) -> DataFrame:
         )
     )
     may_lack = F.floor(F.size("rarest_first") / (_COMMON_PER_OTHER + 1)).cast("int")
-    key_list = F.array_append(_pair_hashes(F.col("prefix")), F.col("whole"))
     prefixes = ranked.withColumn("prefix", F.slice("rarest_first", 1, may_lack + 2))
-    keys = materialise(prefixes.select("row_id", "whole", F.explode(key_list).alias("key")), "title-keys")
+    # The first word pairs with nothing before it, so its place holds the key of the whole title.
+    keys_here = F.when(F.col("position") == 0, F.array("whole")).otherwise(F.col("pairs"))
+    # If a key is two titles' rarest common pair, the other words before it are not shared. Each such word
+    # needs 4 common ones in both titles, so the partners' ``spare`` words must add up to at least 0.
+    spare = F.size("rarest_first") - (2 * _COMMON_PER_OTHER + 1) * F.greatest(F.col("position") - 1, F.lit(0))
+    keys = materialise(
+        prefixes.select("*", F.posexplode(_pair_hashes(F.col("prefix"))).alias("position", "pairs")).select(
+            "row_id", "whole", spare.alias("spare"), F.explode(keys_here).alias("key")
+        ),
+        "title-keys",
+    )
 
     def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        pairs = look_up(probes, partners, ["key"]).where(F.col("earlier") < F.col("row_id"))
-        return _similar(pairs.select("row_id", "earlier").distinct(), titles).select("row_id", "earlier")
+        partners = partners.select("key", F.col("row_id").alias("earlier"), F.col("spare").alias("earlier_spare"))
+        is_possible = (F.col("earlier") < F.col("row_id")) & (F.col("spare") + F.col("earlier_spare") >= 0)
+        pairs = look_up(probes, partners, ["key"]).where(is_possible).select("row_id", "earlier").distinct()
+        return _similar(pairs, titles).select("row_id", "earlier")
 
-    settled = materialise(verified(keys, keys.groupBy("key").agg(F.min("row_id").alias("earlier"))), "settled")
-    distinct_titles = first_by(keys, ["key", "whole"], ["row_id"]).select("key", F.col("row_id").alias("earlier"))
+    settled = materialise(verified(keys, first_by(keys, ["key"], ["row_id"])), "settled")
+    distinct_titles = first_by(keys, ["key", "whole"], ["row_id"])
     return settled.union(verified(keys.join(settled, "row_id", "left_anti"), distinct_titles))
 
 
@@ -110,9 +122,9 @@ def _word_hash(word: Column) -> Column:
 
 
 def _pair_hashes(hashes: Column) -> Column:
-    """The XOR of every two of one title's word hashes."""
+    """For each of one title's word hashes, its XOR with every hash before it."""
 
     def with_each_before(one: Column, position: Column) -> Column:
         return F.transform(F.slice(hashes, 1, position), lambda other: one.bitwiseXOR(other))
 
-    return F.flatten(F.transform(hashes, with_each_before))
+    return F.transform(hashes, with_each_before)
