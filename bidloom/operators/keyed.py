@@ -1,12 +1,14 @@
 """Per-key building blocks that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# At most this many 8-byte key hashes are ever broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+# A Bloom filter has at most this many 64-bit words, however many keys it stands for. That bounds its broadcast.
+FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -39,14 +41,24 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def narrow_towards(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop unwanted bulky rows early where that needs no shuffle; the caller still joins exactly afterwards.
+    """Drop unwanted bulky rows where they are read, without a shuffle; the caller still joins exactly afterwards."""
+    return split_by_filter(rows, wanted, keys)[0]
 
-    If few keys are wanted, their hashes are broadcast. Otherwise all rows pass.
+
+def split_by_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the ``wanted``, and those whose key surely is not. Nulls equal nulls.
+
+    The test is a blocked Bloom filter, kept as a table of its non-zero words. The plan is the same at every
+    size: with more keys, more rows are let through in vain, about 1 in 100 at ten million.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    key_hash = F.xxhash64(*keys)
+    word_no = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    # A shift uses the low six bits of its distance, so each of these picks one bit by another part of the hash.
+    distances = (F.shiftrightunsigned(key_hash, 58 - 6 * bit).cast("int") for bit in range(_BITS_PER_KEY))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), far) for far in distances))
+    words = F.broadcast(wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word")))
+    is_set = (word_no == words["_word_no"]) & (words["_word"].bitwiseAND(mask) == mask)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def sum_before(

@@ -66,11 +66,22 @@ def test_only_the_needed_columns_of_the_store_are_read(as_if_large, sample_dir,
     assert re.findall(r"(\w+):", read_schema) == columns
 
 
-def test_results_are_the_same_when_nothing_is_broadcast(as_if_large, data_dir, model, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
-    enriched = extraction.enriched_tenders(as_if_large, data_dir)
-    assert "Broadcast" not in final_plan(enriched)
-    assert_same_rows(enriched, model.enriched_tenders)
+def test_results_are_the_same_when_the_filter_is_saturated(as_if_large, data_dir, model, monkeypatch):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 1)
+    assert_same_rows(extraction.enriched_tenders(as_if_large, data_dir), model.enriched_tenders)
+
+
+def test_the_filter_keeps_pruning_with_millions_of_wanted_keys(spark):
+    rows, wanted = spark.range(2_400_000, 2_600_000), spark.range(2_500_000)
+    maybe, surely_not = keyed.split_by_filter(rows, wanted, ["id"])
+    assert surely_not.agg(F.min("id")).first()[0] >= 2_500_000
+    assert 100_000 <= maybe.count() < 100_500
+
+
+def test_unwanted_detail_pages_are_dropped_before_the_parser(as_if_large, sample_dir):
+    plan = final_plan(extraction.enriched_tenders(as_if_large, sample_dir))
+    above_the_scan = plan.partition("MapInArrow")[2].partition("FileScan")[0]
+    assert re.search(r"BroadcastHashJoin .*_word_no.*LeftSemi", above_the_scan)
 
 
 def test_running_aggregates_carry_across_blocks(spark):
