@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bidloom.schema import TABLE_SCHEMAS
 from bidloom.sources.batches import KeyedTable
@@ -13,6 +13,16 @@ from bidloom.sources.folders import Folder
 
 TAG_PREFIX = "stream."
 
+# State never expires, so it lives on disk with a bounded cache. A session's own settings win over these.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 class Follower(ABC):
     """Follows ``inbox`` and keeps its tables and its checkpoint together in ``output_dir``.
@@ -22,7 +32,7 @@ class Follower(ABC):
     """
 
     table_name: str
-    input_table = "captures"
+    input_schema = TABLE_SCHEMAS["captures"]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
@@ -30,6 +40,10 @@ class Follower(ABC):
         self.inbox = inbox
         self.output = Folder(spark, output_dir)
 
+    def arrivals(self, reader: DataStreamReader) -> DataFrame:
+        """The stream of arriving rows."""
+        return reader.parquet(self.inbox)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return arrivals
@@ -50,16 +64,19 @@ class Follower(ABC):
         The first start fixes ``state_partitions`` for good, by default to the session's shuffle partitions.
         Every batch commits each of them, so there should be about one per core.
         """
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.input_table]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (
-            self.transform(reader.parquet(self.inbox))
+            self.transform(self.arrivals(reader))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.output / "checkpoints" / self.table_name).path)
             .foreachBatch(lambda batch, batch_id: self.write(batch, f"{TAG_PREFIX}{batch_id}"))
         )
-        with _shuffle_partitions(self.spark, state_partitions):
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _while_starting(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, max_files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
@@ -86,12 +103,16 @@ class TableFollower(Follower):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so a change need not outlast that moment."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or usual)
+    usual = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

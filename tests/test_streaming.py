@@ -22,7 +22,7 @@ def follow(open_stream, deliveries, folder):
     inbox, output = str(folder / "inbox"), str(folder / "output")
     for number, rows in enumerate(deliveries):
         stream = open_stream(inbox, output)
-        write_table(Path(inbox, f"{number}.parquet"), stream.input_table, rows)
+        write_table(Path(inbox, f"{number}.parquet"), "tenders" if isinstance(stream, KnownIdStream) else "captures", rows)
         if number == 1:
             crash_after_write(stream)
         open_stream(inbox, output).drain()
