@@ -27,6 +27,9 @@ THRESHOLD = 0.5
 
 _COST = 10.0
 _SENTENCES_PER_KIND = 2_500
+_MIN_CUE_ODDS = 3
+_MIN_CUE_GAIN = 0.6
+_MIN_TEXTS_TO_DISGUISE = 8
 _DISGUISES_PER_CUE = 6
 _CACHED_WORDS = 400_000
 
@@ -85,9 +88,10 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
     """Train on texts that are in memory."""
     random = np.random.default_rng(seed)
     split = split_sentences(texts)
-    cues = _cues(split, is_toxic, 2 * n_landmarks // 3)
-    if not len(cues):
+    evidence = _cues(split, is_toxic, 2 * n_landmarks // 3, random)
+    if not evidence:
         return ToxicityModel(Landmarks([]), np.zeros(0, np.float32), -1.0)
+    cues, certain = list(evidence), [cue for cue, n_toxic in evidence.items() if n_toxic >= _MIN_TEXTS_TO_DISGUISE]
 
     # The other landmarks are the harmless words most like a cue, as the boundary runs between those.
     likeness = np.concatenate([rows.max(axis=1) for rows in Landmarks(split.vocabulary[cues]).kernel(split.vocabulary)])
@@ -100,7 +104,7 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
 
     has_cue = split.totals(np.bincount(cues, minlength=len(likeness))) > 0
     toxic = random.permutation(np.flatnonzero(in_toxic_text & has_cue))[:_SENTENCES_PER_KIND]
-    disguised = split_sentences(_disguises(split.vocabulary[cues], set(split.vocabulary[harmless_uses > 0]), random))
+    disguised = split_sentences(_disguises(split.vocabulary[certain], set(split.vocabulary[harmless_uses > 0]), random))
     positives = np.concatenate(
         [_kernel_sums(split, toxic, landmarks), _kernel_sums(disguised, np.arange(len(disguised.owners)), landmarks)]
     )
@@ -116,35 +120,43 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
     return replace(model, bias=bias - _best_cut(_worst(split, suspicion, len(texts)) + bias, is_toxic))
 
 
-def _cues(split: Sentences, is_toxic: np.ndarray, limit: int) -> np.ndarray:
-    """Choose words one by one for the toxic texts that they explain, against the harmless texts that have them.
+def _cues(split: Sentences, is_toxic: np.ndarray, limit: int, random: np.random.Generator) -> dict[int, float]:
+    """Of the words that stand mostly in toxic texts, choose one by one those that explain the most of them.
 
-    A text counts half as much with every cue found in it. So the rare words that a toxic text shares with its
-    near copies are not taken, while an insult is that mostly stands beside other insults.
+    A text counts half as much with every cue found in it. So a word is not taken for standing beside an insult by
+    chance, while an insult is that mostly stands beside others. Returns each cue's number of toxic texts.
     """
     if is_toxic.all() or not is_toxic.any():
-        return np.zeros(0, np.int64)
+        return {}
     entries = np.sort(split.owners[split.sentences] << 32 | split.words)
     entries = entries[run_starts(entries)]
     texts, words = entries >> 32, entries.astype(np.uint32)
-    n_harmless = np.bincount(words[~is_toxic[texts]], minlength=len(split.vocabulary))
-    n_toxic = np.bincount(words[is_toxic[texts]], minlength=len(split.vocabulary))
-    odds = is_toxic.sum() / (~is_toxic).sum()
-    is_candidate = n_toxic > 4 * odds * n_harmless
-    keep = is_toxic[texts] & is_candidate[words]
-    texts = texts[keep]
-    candidates, words = np.unique(words[keep], return_inverse=True)
-    purity = (n_toxic / (n_toxic + 4 * odds * n_harmless + 1))[candidates]
-    cues, unexplained = [], np.ones(len(is_toxic))
+    unexplained = 1 / _n_near_copies(split, len(is_toxic), random)
+    n_toxic, n_harmless = (np.bincount(words, (unexplained * side)[texts]) for side in (is_toxic, ~is_toxic))
+    is_candidate = n_toxic > _MIN_CUE_ODDS * max(is_toxic.sum() / (~is_toxic).sum(), 1) * n_harmless
+    counted = is_toxic[texts] & is_candidate[words]
+    texts, (candidates, words) = texts[counted], np.unique(words[counted], return_inverse=True)
+    precision, cues = (n_toxic / (n_toxic + n_harmless + 1))[candidates], {}
     while len(cues) < min(limit, len(candidates)):
-        gains = np.bincount(words, unexplained[texts]) * purity
+        gains = np.bincount(words, unexplained[texts]) * precision
         best = gains.argmax()
-        if gains[best] < 0.6:
+        if gains[best] < _MIN_CUE_GAIN:
             break
-        cues.append(candidates[best])
+        cues[candidates[best]], precision[best] = n_toxic[candidates[best]], 0
         unexplained[texts[words == best]] /= 2
-        purity[best] = 0
-    return np.array(cues, np.int64)
+    return cues
+
+
+def _n_near_copies(split: Sentences, n_texts: int, random: np.random.Generator) -> np.ndarray:
+    """Roughly how many texts are nearly the same as each, by min-hashes of their longer sentences."""
+    is_long = np.bincount(split.sentences, minlength=len(split.owners)) >= 6
+    most = np.ones(n_texts)
+    for _ in range(8):
+        hashes = split.totals(random.integers(1 << 40, size=len(split.vocabulary))) % (1 << 40)
+        signatures = _worst(split, hashes * is_long, n_texts)
+        _, groups, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
+        most = np.maximum(most, sizes[groups] * (signatures > 0))
+    return most
 
 
 def _disguises(cues: np.ndarray, harmless_words: set[str], random: np.random.Generator) -> pa.Array:
