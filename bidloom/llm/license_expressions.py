@@ -52,6 +52,8 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
     for token in tokens:
         if wants_operand == (token == ")" or token in _PRECEDENCE):
             raise ValueError(f"unexpected {token!r}")
+        if token == "(" and waiting[-1:] == ["with"]:
+            raise ValueError("an exception is one identifier")
         if token == "(":
             waiting.append(token)
         elif wants_operand:
