@@ -27,10 +27,16 @@ class Sentences(NamedTuple):
         """Each sentence's sum of a value that is given for the vocabulary."""
         return np.bincount(self.sentences, per_word[self.words], len(self.owners))
 
+    def highest(self, per_sentence: np.ndarray, n_texts: int) -> np.ndarray:
+        """Each text's highest value, or 0 if it has no sentence."""
+        highest, firsts = np.zeros(n_texts), np.flatnonzero(run_starts(self.owners))
+        highest[self.owners[firsts]] = np.maximum.reduceat(per_sentence, firsts)
+        return highest
+
 
 def split_sentences(texts: pa.Array) -> Sentences:
     """Words are lower-cased and reduced to their letters, so ``I.d.i.o.t`` and ``i d i o t`` both give ``idiot``."""
-    tokens, owners = _tokens(pc.replace_substring(pc.utf8_lower(texts), "\n", ". "))
+    tokens, owners = _tokens(pc.replace_substring(pc.utf8_lower(texts), "\n", " . "))
     coded = tokens.dictionary_encode()
     token_ids = coded.indices.to_numpy()
     ends = pc.match_substring_regex(coded.dictionary, r"[.!?]$").to_numpy(zero_copy_only=False)[token_ids]

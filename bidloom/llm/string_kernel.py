@@ -15,7 +15,7 @@ from bidloom.llm.texts import offsets_of, ranks_within, run_starts
 DECAY = 0.7
 MAX_GAP = 2
 # The normalised kernel is raised to this power, which keeps it a kernel and lets faint likeness fade.
-DEGREE = 4
+DEGREE = 3
 
 _WORDS_PER_PASS = 1024
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.llm.cues import find_cues
 from bidloom.llm.selection import balanced_sample
 from bidloom.llm.sentences import Sentences, split_sentences
 from bidloom.llm.string_kernel import Landmarks, fit_svm
@@ -27,10 +28,6 @@ THRESHOLD = 0.5
 
 _COST = 10.0
 _SENTENCES_PER_KIND = 2_500
-_MIN_CUE_ODDS = 3
-_MIN_CUE_GAIN = 0.6
-_MIN_TEXTS_TO_DISGUISE = 8
-_DISGUISES_PER_CUE = 6
 _CACHED_WORDS = 400_000
 
 
@@ -55,7 +52,7 @@ class ToxicityModel:
         unseen = [word for word in split.vocabulary if word not in self._cache]
         self._cache.update(zip(unseen, self.word_margins(unseen).tolist(), strict=True))
         per_word = np.fromiter(map(self._cache.__getitem__, split.vocabulary), float)
-        return _worst(split, split.totals(per_word), len(texts)) + self.bias
+        return split.highest(split.totals(per_word), len(texts)) + self.bias
 
     def word_margins(self, words: list[str]) -> np.ndarray:
         return np.concatenate([[], *(np.einsum("wl,l->w", rows, self.weights) for rows in self.landmarks.kernel(words))])
@@ -88,10 +85,10 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
     """Train on texts that are in memory."""
     random = np.random.default_rng(seed)
     split = split_sentences(texts)
-    evidence = _cues(split, is_toxic, 2 * n_landmarks // 3, random)
+    evidence = find_cues(split, is_toxic, 2 * n_landmarks // 3, random)
     if not evidence:
         return ToxicityModel(Landmarks([]), np.zeros(0, np.float32), -1.0)
-    cues, certain = list(evidence), [cue for cue, n_toxic in evidence.items() if n_toxic >= _MIN_TEXTS_TO_DISGUISE]
+    cues, certain = list(evidence), [cue for cue, is_certain in evidence.items() if is_certain]
 
     # The other landmarks are the harmless words most like a cue, as the boundary runs between those.
     likeness = np.concatenate([rows.max(axis=1) for rows in Landmarks(split.vocabulary[cues]).kernel(split.vocabulary)])
@@ -104,12 +101,13 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
 
     has_cue = split.totals(np.bincount(cues, minlength=len(likeness))) > 0
     toxic = random.permutation(np.flatnonzero(in_toxic_text & has_cue))[:_SENTENCES_PER_KIND]
-    disguised = split_sentences(_disguises(split.vocabulary[certain], set(split.vocabulary[harmless_uses > 0]), random))
-    positives = np.concatenate(
-        [_kernel_sums(split, toxic, landmarks), _kernel_sums(disguised, np.arange(len(disguised.owners)), landmarks)]
-    )
     harmless = np.flatnonzero(~in_toxic_text)
     chosen, suspicion = random.permutation(harmless)[:_SENTENCES_PER_KIND], split.totals(likeness**2)
+    # A harmless sentence with a disguised cue put in is toxic too, so that the margin reaches such spellings.
+    disguises = _disguises(split.vocabulary[certain], set(split.vocabulary[harmless_uses > 0]), random)
+    settings = _kernel_sums(split, chosen, landmarks)
+    disguised = (rows + random.choice(settings, len(rows)) for rows in landmarks.kernel(disguises))
+    positives = np.concatenate([_kernel_sums(split, toxic, landmarks), *disguised])
     # Twice add the harmless sentences that look worst: first by their likeness to cues, then by the first model.
     for _ in range(2):
         chosen = np.union1d(chosen, harmless[np.argsort(-suspicion[harmless], kind="stable")[:_SENTENCES_PER_KIND]])
@@ -117,56 +115,17 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
         weights, bias = fit_svm(features, np.repeat([1, -1], [len(positives), len(chosen)]), _COST)
         model = ToxicityModel(landmarks, whitening @ weights, bias)
         suspicion = split.totals(model.word_margins(split.vocabulary))
-    return replace(model, bias=bias - _best_cut(_worst(split, suspicion, len(texts)) + bias, is_toxic))
+    return replace(model, bias=bias - _best_cut(split.highest(suspicion, len(texts)) + bias, is_toxic))
 
 
-def _cues(split: Sentences, is_toxic: np.ndarray, limit: int, random: np.random.Generator) -> dict[int, float]:
-    """Of the words that stand mostly in toxic texts, choose one by one those that explain the most of them.
-
-    A text counts half as much with every cue found in it. So a word is not taken for standing beside an insult by
-    chance, while an insult is that mostly stands beside others. Returns each cue's number of toxic texts.
-    """
-    if is_toxic.all() or not is_toxic.any():
-        return {}
-    entries = np.sort(split.owners[split.sentences] << 32 | split.words)
-    entries = entries[run_starts(entries)]
-    texts, words = entries >> 32, entries.astype(np.uint32)
-    unexplained = 1 / _n_near_copies(split, len(is_toxic), random)
-    n_toxic, n_harmless = (np.bincount(words, (unexplained * side)[texts]) for side in (is_toxic, ~is_toxic))
-    is_candidate = n_toxic > _MIN_CUE_ODDS * max(is_toxic.sum() / (~is_toxic).sum(), 1) * n_harmless
-    counted = is_toxic[texts] & is_candidate[words]
-    texts, (candidates, words) = texts[counted], np.unique(words[counted], return_inverse=True)
-    precision, cues = (n_toxic / (n_toxic + n_harmless + 1))[candidates], {}
-    while len(cues) < min(limit, len(candidates)):
-        gains = np.bincount(words, unexplained[texts]) * precision
-        best = gains.argmax()
-        if gains[best] < _MIN_CUE_GAIN:
-            break
-        cues[candidates[best]], precision[best] = n_toxic[candidates[best]], 0
-        unexplained[texts[words == best]] /= 2
-    return cues
-
-
-def _n_near_copies(split: Sentences, n_texts: int, random: np.random.Generator) -> np.ndarray:
-    """Roughly how many texts are nearly the same as each, by min-hashes of their longer sentences."""
-    is_long = np.bincount(split.sentences, minlength=len(split.owners)) >= 6
-    most = np.ones(n_texts)
-    for _ in range(8):
-        hashes = split.totals(random.integers(1 << 40, size=len(split.vocabulary))) % (1 << 40)
-        signatures = _worst(split, hashes * is_long, n_texts)
-        _, groups, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
-        most = np.maximum(most, sizes[groups] * (signatures > 0))
-    return most
-
-
-def _disguises(cues: np.ndarray, harmless_words: set[str], random: np.random.Generator) -> pa.Array:
-    """Each cue several times with a letter put in, so that the margin reaches as far as such spellings."""
+def _disguises(cues: np.ndarray, harmless_words: set[str], random: np.random.Generator) -> list[str]:
+    """Each cue with a letter put in at each place."""
     variants = [
         cue[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + cue[place:]
         for cue in cues
-        for place in random.integers(1, max(len(cue), 2), _DISGUISES_PER_CUE)
+        for place in range(1, len(cue))
     ]
-    return pa.array([word for word in variants if word not in harmless_words], pa.string())
+    return [word for word in variants if word not in harmless_words]
 
 
 def _kernel_sums(split: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
@@ -181,13 +140,6 @@ def _kernel_sums(split: Sentences, chosen: np.ndarray, landmarks: Landmarks) ->
     return sums
 
 
-def _worst(split: Sentences, per_sentence: np.ndarray, n_texts: int) -> np.ndarray:
-    """Each text's highest value, or 0 if it has no sentence."""
-    worst, firsts = np.zeros(n_texts), np.flatnonzero(run_starts(split.owners))
-    worst[split.owners[firsts]] = np.maximum.reduceat(per_sentence, firsts)
-    return worst
-
-
 def _best_cut(margins: np.ndarray, is_toxic: np.ndarray) -> float:
     """The cut within the SVM's margin that tells whole texts apart best, since they have many sentences to err on."""
     cuts = np.linspace(-0.5, 0.5, 21)
