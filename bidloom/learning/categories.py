@@ -1,32 +1,30 @@
 """Product categories learnt from the text of tenders.
 
-Most words of a tender are place names and boilerplate, so the words that tell categories apart are
-chosen first. Naive Bayes then needs one pass and sums only whole numbers: the same input gives the same model.
+Every word votes for the category that it is most tied to. Most words of a tender are place names and boilerplate,
+so a vote weighs by the square of how far the word lifts its category above that category's usual share. The model
+is a table with one row per word and is applied by a join, so there may be any number of words and categories.
+Weights are whole numbers, so the order of summing cannot change a prediction.
 """
 
-from collections.abc import Mapping
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.arrays import constant
 from bidloom.functions.text import trimmed, words
 from bidloom.learning.splits import is_training_row, split_of
+from bidloom.operators.keyed import look_up
 from bidloom.schema import RECORD_KEY
 from bidloom.sources.scratch import materialise
 
-# The model has one weight per category and word, and goes to every task. Should hand edits ever leave more
-# labels than this, the rarest are never predicted; their records are still classified.
-MAX_CATEGORIES = 4096
-_MAX_WEIGHTS = 2**23
-_MAX_WORDS = 2**16
+# A word is taken to have been seen this many more times, in the categories' usual shares.
+SMOOTHING = 3
+_FULL_VOTE = 10**9
 
 
 def predict_categories(records: DataFrame) -> DataFrame:
-    """Each record's ``label`` and ``split``, with the category ``predicted`` from its text and a ``confidence``."""
+    """Each record's ``label`` and ``split``, with the category ``predicted`` from its text and a ``confidence``.
+
+    The confidence is the winner's share of the votes. A text without a telling word gets the commonest category.
+    """
     category = trimmed("product_category")
     labelled = records.select(
         "row_id",
@@ -37,33 +35,37 @@ def predict_categories(records: DataFrame) -> DataFrame:
     examples = materialise(labelled.withColumn("split", split_of("label", "row_id")), "category-examples")
     shown = ("row_id", *RECORD_KEY, "split", "label")
 
-    by_size = examples.where(is_training_row()).groupBy("label").count().orderBy(F.desc("count"), "label")
-    sizes = dict(by_size.take(MAX_CATEGORIES))
-    if not sizes:
+    training = examples.where(is_training_row())
+    sizes = training.groupBy("label").agg(F.count("*").alias("size"))
+    n_training, commonest = sizes.agg(F.sum("size"), F.max(F.struct("size", "label"))).first()
+    if not n_training:
         return examples.selectExpr(*shown, "string(NULL) AS predicted", "double(NULL) AS confidence")
 
-    training = examples.where(is_training_row() & F.col("label").isin(list(sizes)))
-    counting = CountVectorizerModel.from_vocabulary(_telling_words(training, sizes), "terms", "features")
-    numbering = StringIndexerModel.from_labels(list(sizes), "label", "category_no")
-    model = NaiveBayes(labelCol="category_no", smoothing=0.25).fit(numbering.transform(counting.transform(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(sizes))
-    scored = naming.transform(model.transform(counting.transform(examples)))
-    return scored.select(*shown, "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
+    votes = _word_votes(training, sizes.select("label", (F.col("size") / n_training).alias("prior")))
+    winners = (
+        look_up(examples.select("row_id", F.explode("terms").alias("word")), votes, ["word"])
+        .groupBy("row_id", "category")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("row_id")
+        .agg(F.max(F.struct("weight", "category")).alias("winner"), F.sum("weight").alias("all_votes"))
+    )
+    return examples.join(winners, "row_id", "left").select(
+        *shown,
+        F.coalesce("winner.category", F.lit(commonest.label)).alias("predicted"),
+        F.coalesce(F.col("winner.weight") / F.col("all_votes"), F.lit(commonest.size / n_training)).alias("confidence"),
+    )
 
 
-def _telling_words(training: DataFrame, sizes: Mapping[str, int]) -> list[str]:
-    """The strongest of the words whose G statistic against the categories is over twice what chance gives."""
-    prior = constant(sizes, "map<string, bigint>")[F.col("label")] / sum(sizes.values())
-    n = F.col("count")
-    g_statistic = 2 * (F.sum(n * F.ln(n / prior)) - F.sum(n) * F.ln(F.sum(n)))
-    strengths = (
-        training.select("label", F.explode("terms").alias("word"))
-        .groupBy("word", "label")
-        .count()
+def _word_votes(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """``(word, category, weight)`` for every word that is more common in some category than overall."""
+    counts = training.select("label", F.explode("terms").alias("word")).groupBy("word", "label").count()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    prior, total = F.col("prior"), F.col("total")
+    lift = F.try_divide((F.col("count") - prior * total) / (total + SMOOTHING), 1 - prior)
+    return (
+        look_up(look_up(counts, priors, ["label"]), totals, ["word"])
         .groupBy("word")
-        .agg(g_statistic.cast("decimal(20,3)").alias("strength"))
-        .where(F.col("strength") > 2 * (len(sizes) - 1))
+        .agg(F.max(F.struct(lift.alias("lift"), "label")).alias("best"))
+        .where("best.lift > 0")
+        .select("word", F.col("best.label").alias("category"), F.ceil(F.pow("best.lift", 2) * _FULL_VOTE).alias("weight"))
     )
-    strongest = strengths.orderBy(F.desc("strength"), "word").take(min(_MAX_WORDS, _MAX_WEIGHTS // len(sizes)))
-    # The vocabulary must not be empty. No text has the empty word, so the commonest category is then predicted.
-    return [row.word for row in strongest] or [""]

@@ -5,6 +5,7 @@ from statistics import mean, median
 
 import pytest
 
+from bidloom.learning import categories
 from bidloom.plans import insights, models
 from tests.support.build import caption_table
 from tests.support.compare import values_of
@@ -23,6 +24,20 @@ def test_categories_are_accurate_and_repeatable(spark, sample_dir, model_of):
     assert sorted(models.category_classifier(spark, sample_dir).collect()) == rows
 
 
+def test_thousands_of_small_categories_can_each_be_predicted(spark):
+    records = spark.range(25_000).selectExpr(
+        "id AS row_id",
+        "'P' AS source_website",
+        "string(id) AS tender_id",
+        "concat('Kind ', id div 5) AS product_category",
+        "concat('Supply of thing', id div 5) AS title",
+        "concat('in town', id % 7) AS work_description",
+        "'Goods' AS tender_category",
+    )
+    tested = categories.predict_categories(records).where("split = 'test'")
+    assert tested.where("predicted = label").count() == 5_000
+
+
 def test_estimates_beat_the_median_and_are_repeatable(spark, sample_dir):
     rows = sorted(models.value_estimator(spark, sample_dir).collect())
     usual = median(log(row.actual) for row in rows if row.split == "train")
