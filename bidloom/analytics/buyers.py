@@ -51,14 +51,15 @@ def spelling_aliases(records: DataFrame) -> DataFrame:
     )
 
 
-def buyer_register(records: DataFrame) -> DataFrame:
+def buyer_register(records: DataFrame, min_letters: int = MIN_LETTERS_FOR_TYPO) -> DataFrame:
     """Resolve every portal's spellings, abbreviated and misspelt ones included, to buyers across all portals.
 
     One row per portal and spelling. ``buyer_id`` is the buyer's first ``row_id``, ``buyer_name`` its
-    commonest sound spelling, and ``match_kind`` says how this spelling differs from that name.
+    commonest sound spelling, and ``match_kind`` says how this spelling differs from that name. Names of under
+    ``min_letters`` letters are never taken for misspellings of each other.
     """
     spellings = materialise(_spellings(records), "spellings").where(F.col("form") != "")
-    corrections = trace_roots(_likely_originals(spellings)).select(F.col("node").alias("form"), "root")
+    corrections = trace_roots(_likely_originals(spellings, min_letters)).selectExpr("node AS form", "root")
     resolved = look_up(spellings, corrections, ["form"], "left").withColumns(
         {"buyer": F.coalesce("root", "form"), "name": collapse_space("organisation")}
     )
@@ -118,7 +119,7 @@ def _full_form(name: Column) -> Column:
     return F.replace(F.array_join(parts, ""), F.lit(" "))
 
 
-def _likely_originals(spellings: DataFrame) -> DataFrame:
+def _likely_originals(spellings: DataFrame, min_letters: int) -> DataFrame:
     """``(node, parent)``: each misspelt form, with the commonest form that is one slip away.
 
     Two forms are one slip apart if dropping at most one letter from each makes them equal, so each
@@ -126,7 +127,7 @@ def _likely_originals(spellings: DataFrame) -> DataFrame:
     the portal itself gives as the head of the organisation chain is attested, and never a misspelling.
     """
     standing = F.struct(F.sum("n_tenders"), F.bool_or("is_attested").alias("is_attested"), "form")
-    forms = spellings.where(F.length("form") >= MIN_LETTERS_FOR_TYPO).groupBy("form").agg(standing.alias("standing"))
+    forms = spellings.where(F.length("form") >= min_letters).groupBy("form").agg(standing.alias("standing"))
     shortened = F.overlay("form", F.lit(""), "dropped", 1)
     variants = (
         forms.withColumn("numbers", F.regexp_extract_all("form", F.lit(r"\p{Nd}+"), 0))

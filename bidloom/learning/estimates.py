@@ -20,14 +20,17 @@ from bidloom.schema import RECORD_KEY
 from bidloom.sources.scratch import materialise
 
 # With fewer training rows, a buyer's usual size would mostly echo the very value that it is to predict.
-_MIN_ROWS_FOR_BUYER_SIZE = 10
+MIN_BUYER_ROWS = 10
 _FEATURES = ["fee_band", "category", "tender_category", "has_duration", "log_duration", "buyer_size"]
 # The range of an amount field: one paisa up to 16 digits.
 _LOG_RANGE = (math.log(0.01), math.log(1e16))
 
 
-def estimate_values(typed: DataFrame) -> DataFrame:
-    """Each record's ``split`` and ``actual`` value, with an ``estimate`` in rupees learnt from the training rows."""
+def estimate_values(typed: DataFrame, min_buyer_rows: int = MIN_BUYER_ROWS) -> DataFrame:
+    """Each record's ``split`` and ``actual`` value, with an ``estimate`` in rupees learnt from the training rows.
+
+    A buyer's usual size is a feature once it has ``min_buyer_rows`` training rows; until then it counts as average.
+    """
     described = typed.select(
         "row_id",
         *RECORD_KEY,
@@ -54,7 +57,7 @@ def estimate_values(typed: DataFrame) -> DataFrame:
     if not overall.n_rows:
         return examples.selectExpr(*shown, "double(NULL) AS estimate")
 
-    buyer_size = F.when(F.col("n_rows") >= _MIN_ROWS_FOR_BUYER_SIZE, F.col("usual_value") - overall.usual_value)
+    buyer_size = F.when(F.col("n_rows") >= min_buyer_rows, F.col("usual_value") - overall.usual_value)
     buyers = training.where(F.col("buyer") != "").groupBy("buyer").agg(*habits)
     featured = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=512).transform(
         look_up(examples, buyers, ["buyer"], "left").withColumn("buyer_size", F.zeroifnull(buyer_size))

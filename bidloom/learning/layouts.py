@@ -21,6 +21,8 @@ from bidloom.sources.scratch import materialise
 
 MIN_SIMILARITY = 0.6
 # With 16 bands of 2 MinHash values, signatures that are just similar enough share a band 999 times in 1,000.
+# That is not the recall of pairs: a signature is compared only with the leaders of its bands, so two similar ones
+# end up together only if links through leaders connect them.
 _BANDS = 16
 
 

@@ -42,11 +42,11 @@ def pairs_in_context(origins: Column) -> Column:
     return F.flatten(F.transform(origins, describe))
 
 
-def suggest_rules(pages: DataFrame) -> DataFrame:
+def suggest_rules(pages: DataFrame, min_score: float = MIN_SCORE, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """The likeliest field for each unmapped caption of the pages, whose ``pairs`` are ``pairs_in_context``.
 
     ``score`` is the weighted likeness times ``vacancy``, the share of the caption's pages that lack the
-    field. A caption is ``recommended`` from ``MIN_SCORE`` and ``MIN_PAIRS`` on; with a low score it
+    field. A caption is ``recommended`` from ``min_score`` and ``min_pairs`` on; with a low score it
     probably names data that the record has no field for. Captions that are mapped elsewhere are left out.
     """
     filled = F.filter("pairs", lambda pair: pair["value_text"] != "")["field_name"]
@@ -78,7 +78,7 @@ def suggest_rules(pages: DataFrame) -> DataFrame:
         F.col("caption").alias("match_key"),
         "field_name",
         F.col("field_name").isin(*AMOUNT_FIELDS).alias("is_amount"),
-        ((F.col("score") >= MIN_SCORE) & (F.col("n_pairs") >= MIN_PAIRS)).alias("recommended"),
+        ((F.col("score") >= min_score) & (F.col("n_pairs") >= min_pairs)).alias("recommended"),
         "score",
         *WEIGHTS,
         "vacancy",
