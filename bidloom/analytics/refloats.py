@@ -12,6 +12,7 @@ c >= 4 d, so a title of n words differs from such a partner by at most n // 5 wo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.arrays import struct_of
 from bidloom.functions.text import trimmed, words
 from bidloom.operators.keyed import first_by, look_up
 from bidloom.schema import RECORD_KEY
@@ -22,6 +23,7 @@ _COMMON_PER_OTHER = 4
 # Up to this length a title lacks at most two words of a partner, which makes 106 subsets at most.
 _LONGEST_ORDINARY = 14
 _SHORTEST_PARTNER_OF_LONG = 12
+_PARITY_WORDS = 4
 
 
 def earlier_attempts(records: DataFrame) -> DataFrame:
@@ -78,6 +80,7 @@ def _by_rare_words(titles: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest_first"),
             F.bit_xor("word").alias("whole"),
+            F.array(*(F.bit_xor(_flipped_bit(part)) for part in range(_PARITY_WORDS))).alias("parities"),
         )
     )
     may_lack = F.floor(F.size("rarest_first") / (_COMMON_PER_OTHER + 1)).cast("int")
@@ -87,16 +90,25 @@ def _by_rare_words(titles: DataFrame) -> DataFrame:
     # If a key is two titles' rarest common pair, the other words before it are not shared. Each such word
     # needs 4 common ones in both titles, so the partners' ``spare`` words must add up to at least 0.
     spare = F.size("rarest_first") - (2 * _COMMON_PER_OTHER + 1) * F.greatest(F.col("position") - 1, F.lit(0))
+    outline = struct_of(spare=spare, n_words=F.size("rarest_first"), parities=F.col("parities"))
     keys = materialise(
         prefixes.select("*", F.posexplode(_pair_hashes(F.col("prefix"))).alias("position", "pairs")).select(
-            "row_id", "whole", spare.alias("spare"), F.explode(keys_here).alias("key")
+            "row_id", "whole", outline.alias("own"), F.explode(keys_here).alias("key")
         ),
         "title-keys",
     )
+    own, other = F.col("own"), F.col("other")
+    # Every word flips one bit of ``parities``, so titles differ in at least as many words as these differ in bits.
+    flipped = (own["parities"][part].bitwiseXOR(other["parities"][part]) for part in range(_PARITY_WORDS))
+    fewest_others = sum(map(F.bit_count, flipped))
+    is_possible = (
+        (F.col("earlier") < F.col("row_id"))
+        & (own["spare"] + other["spare"] >= 0)
+        & ((2 * _COMMON_PER_OTHER + 1) * fewest_others <= own["n_words"] + other["n_words"])
+    )
 
     def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        partners = partners.select("key", F.col("row_id").alias("earlier"), F.col("spare").alias("earlier_spare"))
-        is_possible = (F.col("earlier") < F.col("row_id")) & (F.col("spare") + F.col("earlier_spare") >= 0)
+        partners = partners.select("key", F.col("row_id").alias("earlier"), own.alias("other"))
         pairs = look_up(probes, partners, ["key"]).where(is_possible).select("row_id", "earlier").distinct()
         return _similar(pairs, titles).select("row_id", "earlier")
 
@@ -121,6 +133,11 @@ def _word_hash(word: Column) -> Column:
     return F.xxhash64("source_website", "organisation", word)
 
 
+def _flipped_bit(part: int) -> Column:
+    """The bit that a hashed ``word`` flips in this part of its title's parities, if any."""
+    return F.expr(f"shiftleft(bigint(pmod(word >> 6, {_PARITY_WORDS}) = {part}), int(word & 63))")
+
+
 def _pair_hashes(hashes: Column) -> Column:
     """For each of one title's word hashes, its XOR with every hash before it."""
 
