@@ -31,14 +31,25 @@ _RAW_ELEMENTS = ("script", "style", "title", "textarea")
 _VOID_ELEMENTS = ("area", "base", "br", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 _COMMENT = "!"
 _COMPLETE_AS_ONE_TOKEN = {"", _COMMENT, *_RAW_ELEMENTS, *_VOID_ELEMENTS}
+# Tags that a browser ignores within a page's body, and end tags that make an element if none is open.
+_PAGE_TAGS = {"html", "head", "body"}
+_SELF_OPENING = {"p", "br"}
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?"""
-_RAW = "|".join(rf"{name}(?=[\s/>]){_TAG_REST}.*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)" for name in _RAW_ELEMENTS)
+_WHOLE = r"{0}(?=[\s/>])" + _TAG_REST + r".*?(?:</{0}(?=[\s/>])[^>]*>?|\Z)"
+_RAW = "|".join(map(_WHOLE.format, _RAW_ELEMENTS))
+_IN_HEAD = "|".join(map(_WHOLE.format, ("script", "style", "title", "noscript", "noframes", "template")))
 _MARKUP = rf"/[a-z]{_TAG_REST}|{_RAW}|[a-z]{_TAG_REST}|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*>?"
 # Most cells hold nothing but text. Such a plain cell is one token and never enters the stack.
 _TOKEN = re.compile(rf"<(?:(td(?=[\s>])(?>{_TAG_REST}))([^<]*+)</td>|({_MARKUP}))", _FLAGS)
 _BETWEEN_TEXTS = re.compile(rf"<(?:textarea(?=[\s/>]){_TAG_REST}|{_MARKUP})", _FLAGS)
+# The head lasts until its end tag, or until any text or element that it cannot hold.
+_HEAD = re.compile(
+    rf"(?:[\s\ufeff]++|<(?:{_IN_HEAD}"
+    rf"|(?:html|head|meta|link|base)(?=[\s/>]){_TAG_REST}|!(?=--).*?(?:--!?>|\Z)|[!?][^>]*>?))*+",
+    _FLAGS,
+)
 _TAG = re.compile(rf"(/?)([a-z][^\s/>]*)({_TAG_REST})(.*?)(?:</\2(?=[\s/>])[^>]*>?)?\Z", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#\w++;?|\w++(?:;|(?!=)))", _FLAGS)
@@ -51,9 +62,44 @@ def outlines(pages: Iterable[str | None]) -> Iterator[tuple]:
     return (_outline(html or "", read_tag) for html in pages)
 
 
+def guarded_outlines(pages: Iterable[str | None], prepare: Callable[[str], str] | None = None) -> Iterator[tuple]:
+    """``outlines`` of the prepared pages, each followed by the error that it raised, if any. It is then empty."""
+    read_tag = lru_cache(maxsize=512)(_read_tag)
+    for html in pages:
+        try:
+            yield *_outline(prepare(html or "") if prepare else html or "", read_tag), None
+        except Exception as error:
+            yield [], [], [], [], [], f"{type(error).__name__}: {error}"
+
+
 def body_texts(pages: Iterable[str | None]) -> Iterator[tuple[str]]:
-    """The text that each page shows, with a space for every tag and without title, comments, scripts and styles."""
-    return ((_decode(_BETWEEN_TEXTS.sub(" ", html or "")),) for html in pages)
+    """The text that each page shows, with a space for every tag and without head, comments, scripts and styles."""
+    bodies = (html[_HEAD.match(html).end() :] if html else "" for html in pages)
+    return ((_decode(_BETWEEN_TEXTS.sub(" ", body)),) for body in bodies)
+
+
+class _Others:
+    """A stack of open elements that are no part of a table, each anchor with its slot among the page's anchors."""
+
+    def __init__(self):
+        self.stack, self.counts = [], {}
+
+    def open(self, name: str, anchor_slot: int | None = None) -> None:
+        self.stack.append((name, anchor_slot))
+        self.counts[name] = self.counts.get(name, 0) + 1
+
+    def close(self, name: str) -> None:
+        """Close the innermost element of this name, if there is one, and all within it."""
+        n_open = self.counts.get(name)
+        while n_open and self.counts[name] == n_open:
+            self.counts[self.stack.pop()[0]] -= 1
+
+    def close_all(self) -> None:
+        if self.stack:
+            self.stack, self.counts = [], {}
+
+    def innermost_anchor(self) -> int | None:
+        return self.stack[-1][1] if self.stack else None
 
 
 class _Nesting:
@@ -63,6 +109,21 @@ class _Nesting:
         self.nodes, self.anchors, self.cells, self.rows, self.tables = [], [], [], [], []
         self.level, self.table_no = _OUTSIDE, None
         self._open = []
+        # The other elements that are open within the innermost part, and those around each open table.
+        self.others, self._outer_others = _Others(), []
+
+    def ignores(self, name: str, is_end: bool, level: int) -> bool:
+        """Whether a browser drops this tag, so that the text on both sides of it is one node."""
+        if level and is_end:
+            return self.level < level or self._open[level - self.level - 1][0] != name
+        if level:
+            return level > _TABLE and not self.level
+        return name in _PAGE_TAGS or is_end and not self.others.counts.get(name) and name not in _SELF_OPENING
+
+    def add_text(self, text: str) -> None:
+        self.nodes.append((text, None, self.table_no))
+        if (slot := self.others.innermost_anchor()) is not None and self.anchors[slot][3] is None:
+            self.anchors[slot] = (*self.anchors[slot][:3], text)
 
     def start(self, name: str, level: int, attributes: dict[str, str]) -> None:
         if level == _TABLE and self.level not in (_OUTSIDE, _CELL):
@@ -70,11 +131,6 @@ class _Nesting:
         if level == _TABLE or self.descend_to(level - 1):
             self._push(name, level, attributes)
 
-    def end(self, name: str, level: int) -> None:
-        """An end tag counts only if its element is open in the innermost table."""
-        if self.level >= level and self._open[level - self.level - 1][0] == name:
-            self.close(level)
-
     def descend_to(self, level: int) -> bool:
         """Close what lies deeper, or imply a missing ``tbody`` and ``tr``. Outside a table, neither is possible."""
         if self.level > level:
@@ -85,6 +141,7 @@ class _Nesting:
 
     def close(self, level: int) -> None:
         """Close the innermost table's element at this level, and all within it."""
+        self.others.close_all()
         for _ in range(self.level - level + 1):
             name, self.level, self.table_no, slot, attribute, first, first_anchor = self._open.pop()
             if name == "tr":
@@ -94,6 +151,7 @@ class _Nesting:
                 self.cells[slot] = (attribute, first, n_nodes, first_anchor, n_anchors)
             elif name == "table":
                 self.tables[slot] = (attribute, first, len(self.rows) - first)
+                self.others = self._outer_others.pop()
 
     def _push(self, name: str, level: int, attributes: dict[str, str]) -> None:
         """Reserve the element's slot, which keeps document order, and note where its children will begin."""
@@ -101,34 +159,48 @@ class _Nesting:
             siblings, children, attribute = self.rows, self.cells, attributes.get("id")
         elif name == "table":
             siblings, children, attribute = self.tables, self.rows, attributes.get("class")
+            self._outer_others.append(self.others)
+            self.others = _Others()
         else:
             siblings, children, attribute = self.cells if name == "td" else [], self.nodes, attributes.get("class")
         self._open.append((name, self.level, self.table_no, len(siblings), attribute, len(children), len(self.anchors)))
         self.level, self.table_no = level, len(siblings) if level == _TABLE else self.table_no
         siblings.append(None)
+        self.others.close_all()
 
 
 def _outline(html: str, read_tag: Callable) -> tuple[list, list, list, list, list]:
-    page = _Nesting()
+    page, texts = _Nesting(), []
     nodes = page.nodes
     pieces = iter(_TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n")))
-    tokens = list(zip_longest(pieces, pieces, pieces, pieces, fillvalue=""))
-    for position, (text, plain_cell, cell_text, markup) in enumerate(tokens):
+    for text, plain_cell, cell_text, markup in zip_longest(pieces, pieces, pieces, pieces, fillvalue=""):
         if text:
-            nodes.append((_decode(text) if "&" in text else text, None, page.table_no))
+            texts.append(_decode(text) if "&" in text else text)
         name, is_end, level, attributes, content = read_tag(plain_cell or markup)
+        if not (plain_cell and page.level) and page.ignores(name, is_end, level):
+            texts += [_decode(cell_text)] if cell_text else []
+            continue
+        if texts:
+            page.add_text("".join(texts))
+            texts = []
         if plain_cell:
-            if page.level == _ROW or page.descend_to(_ROW):
-                page.cells.append((attributes.get("class"), len(nodes), 1, 0, 0))
+            if page.level != _ROW or page.others.stack:
+                page.descend_to(_ROW)
+                page.others.close_all()
+            page.cells.append((attributes.get("class"), len(nodes), 1, 0, 0))
             nodes.append((_decode(cell_text) if "&" in cell_text else cell_text, None, page.table_no))
-        elif is_end:
-            if level:
-                page.end(name, level)
+        elif level and is_end:
+            page.close(level)
         elif level:
             page.start(name, level, attributes)
+        elif is_end:
+            page.others.close(name)
         elif name == "a":
-            label = _first_direct_text(tokens, position + 1, read_tag)
-            page.anchors.append((attributes.get("href"), attributes.get("class"), "disabled" in attributes, label))
+            page.others.close(name)
+            page.others.open(name, len(page.anchors))
+            page.anchors.append((attributes.get("href"), attributes.get("class"), "disabled" in attributes, None))
+        elif name not in _COMPLETE_AS_ONE_TOKEN:
+            page.others.open(name)
         elif name == "textarea":
             nodes.append((_decode(content), None, page.table_no))
         elif content:
@@ -138,20 +210,6 @@ def _outline(html: str, read_tag: Callable) -> tuple[list, list, list, list, lis
     return nodes, page.anchors, page.cells, page.rows, page.tables
 
 
-def _first_direct_text(tokens: list[tuple], start: int, read_tag: Callable) -> str | None:
-    """Look ahead from an anchor's start tag. Another anchor or any part of a table ends the search."""
-    depth = 0
-    for position in range(start, len(tokens)):
-        text, plain_cell, _, markup = tokens[position]
-        if text and not depth:
-            return _decode(text)
-        name, is_end, level, _, _ = read_tag(plain_cell or markup)
-        depth += 0 if name in _COMPLETE_AS_ONE_TOKEN else -1 if is_end else 1
-        if level or name == "a" or depth < 0:
-            break
-    return None
-
-
 def _read_tag(markup: str) -> tuple[str, bool, int, dict[str, str], str]:
     """Split what follows a ``<`` into name, whether it is an end tag, table level, attributes and raw content."""
     if markup.startswith("!--"):

@@ -11,17 +11,21 @@ from tests.support import dom
 
 PIECES = (
     *("<table>", "</table>", "<tr>", "</tr>", "<TD>", "</td>", "<td>x</td>", "<th>", "</th>", "<tbody>", "</tbody>"),
-    *("<thead>", "</thead>", "<b>", "</b>", "<br>"),
+    *("<thead>", "</thead>", "<b>", "</b>", "<br>", "</font>"),
     *("<a href='>'>", "</a>", "<!-- <td> -->", "<script>'<tr>'</script>", "one", "&lt;two", " "),
 )
 
 
-def cell_texts(html):
+def cell_nodes(html):
     [(nodes, _, cells, rows, _)] = markup.outlines([html])
-    texts = ["".join(text or "" for text, _, _ in nodes[first : first + n]) for _, first, n, _, _ in cells]
+    texts = [[text for text, _, _ in nodes[first : first + n] if text] for _, first, n, _, _ in cells]
     return [texts[first : first + n] for _, first, n in rows]
 
 
+def cell_texts(html):
+    return [["".join(cell) for cell in row] for row in cell_nodes(html)]
+
+
 def anchors(html):
     return next(markup.outlines([html]))[1]
 
@@ -61,16 +65,46 @@ def test_body_text_leaves_out_what_is_not_shown():
     assert next(markup.body_texts([html]))[0].split() == ["Enter", "the", "code"]
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<head><noscript>Please verify JavaScript is on</noscript></head>shown", "shown"),
+        ("<!DOCTYPE html>\n<html><HEAD><meta a='>'><template><p>captcha</p></template><body>shown", "shown"),
+        ("<head><title>t</title></head><noscript>shown</noscript>", "shown"),
+        ("<head><link><p>shown</p></head>", "shown"),
+        ("<header>shown</header>", "shown"),
+    ],
+)
+def test_body_text_leaves_out_the_head(html, expected):
+    assert next(markup.body_texts([html]))[0].strip() == expected
+
+
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ("Public </font>Works", ["Public Works"]),
+        ("<font>Public </font>Works", ["Public ", "Works"]),
+        ("Public </th></body>Works</p>again", ["Public Works", "again"]),
+        ("&am</i>p;", ["&amp;"]),
+    ],
+)
+def test_only_tags_that_a_browser_heeds_end_a_text_node(content, expected):
+    assert cell_nodes(f"<font><table><td>{content}") == [[expected]]
+
+
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=30))
 def test_outline_agrees_with_a_document_tree(pieces):
     html = "<table>" + "".join(pieces)
-    rows = dom.parse(html).below("tr")
-    assert cell_texts(html) == [["".join(cell.texts()) for cell in row.below("td")] for row in rows]
+    tree = dom.parse(html)
+    assert cell_nodes(html) == [[cell.texts() for cell in row.below("td")] for row in tree.below("tr")]
+    direct_texts = ([child.data for child in anchor.children if child.tag == "#text"] for anchor in tree.below("a"))
+    assert [label for *_, label in anchors(html)] == [texts[0] if texts else None for texts in direct_texts]
 
 
 @pytest.mark.parametrize(
     "piece", ["<", "<a ", "<a b='", "<td ", "<td>", "<!--", "<script>", "<table><td>", "<a><b>", "<b>", "9", "&"]
+    + ["<b>x</i>", "x</i>"],
 )
 def test_hostile_pages_take_linear_time(piece):
     html = "<table><td><a>&#" + piece * 100_000
