@@ -74,27 +74,36 @@ def field_values(
 ) -> Column:
     """The record of an outlined page, as an array in the order of ``fields``. Other fields are not read.
 
-    The page's own link is written first, then the caption pairs, then the sections. A field's last write wins.
+    The page's own link is written first, then the caption pairs, then the sections. A field's last write wins,
+    so only that value is read.
     """
     to_amount = first_number if strict else digits_and_dots
-    wanted = field_names(fields)
 
-    def write_of(pair: Column) -> Column:
-        rule, text = pair["rule"], _value_text(pair)
-        return struct_of(field=rule["field_name"], value=F.when(rule["is_amount"], to_amount(text)).otherwise(text))
+    def value_of(pair: Column) -> Column:
+        return let(_value_text(pair), lambda text: F.when(pair["rule"]["is_amount"], to_amount(text)).otherwise(text))
 
-    def last_writes(latest_first: Column, written: Column) -> Column:
-        return F.transform(wanted, lambda field: or_empty(F.get(latest_first, index_of(written, field))["value"]))
+    def last_write(latest_first: Column, written: Column, field: Column) -> Column:
+        return let(F.get(latest_first, index_of(written, field)), lambda pair: F.when(pair.isNotNull(), value_of(pair)))
+
+    def last_filled(latest_first: Column, written: Column, field: Column) -> Column:
+        def try_next(found: Column, pair: Column) -> Column:
+            return F.when(found != "", found).when(pair["rule"]["field_name"] == field, value_of(pair))
+
+        found = F.aggregate(latest_first, F.lit(None).cast("string"), try_next, lambda last: F.when(last != "", last))
+        return F.when(F.array_contains(written, field), found)
+
+    def record(latest_first: Column, written: Column) -> Column:
+        def value(field: Column) -> Column:
+            unwritten = F.when(field == "tender_detail_url", F.col("url")).otherwise("")
+            return F.coalesce((last_filled if strict else last_write)(latest_first, written, field), unwritten)
+
+        return F.transform(field_names(fields), value)
 
     sections = _find_section_pairs(templates, strict, fields)
-    pairs = F.concat(_find_caption_pairs(templates, strict), F.flatten(sections["pairs"]))
-    writes = F.transform(F.filter(pairs, lambda pair: F.array_contains(wanted, pair["rule"]["field_name"])), write_of)
-    if strict:
-        writes = F.filter(writes, lambda write: write["value"] != "")
-    own_link = F.array(struct_of(field=F.lit("tender_detail_url"), value=F.col("url")))
+    pairs = F.concat(_find_caption_pairs(templates, strict, repeats=False), F.flatten(sections["pairs"]))
     return let(
-        F.reverse(F.concat(own_link, writes)),
-        lambda latest_first: let(latest_first["field"], lambda written: last_writes(latest_first, written)),
+        F.reverse(pairs),
+        lambda latest_first: let(latest_first["rule"]["field_name"], lambda written: record(latest_first, written)),
     )
 
 
@@ -129,16 +138,26 @@ def one_row_per_pair(pages: DataFrame) -> DataFrame:
 
 
 @built_once
-def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column:
+def _find_caption_pairs(templates: tuple[Template, ...], strict: bool, repeats: bool = True) -> Column:
     """Pair up the cells of all rows of the caption tables.
 
     A cell may be a caption (c), a value (v) or both (b), and one that serves as a value starts no pair.
     Spelling the cells as a word of these letters lets one left-to-right replacement mark the pairs (P).
+
+    Nested tables meet a row once per table around it, and a pair once per row around it. Without ``repeats``
+    each is kept only where it is met last, which spares a deeply nested page work that grows with the cube.
     """
     setting = partial(template_setting, templates)
 
-    def positions_in(row: Column) -> Column:
+    def as_met(numbers: Column) -> Column:
+        return numbers if repeats else F.reverse(F.array_distinct(F.reverse(numbers)))
+
+    def row_numbers(table: Column) -> Column:
+        return F.transform(F.array_repeat(table["first_row"], table["n_rows"]), lambda first, at: first + at)
+
+    def positions_in(row_no: Column) -> Column:
         """The positions of the row's cells, and a null that keeps pairs from reaching into the next row."""
+        row = F.col("rows")[row_no]
         slots = F.array_repeat(row["first_cell"], row["n_cells"] + 1)
         return F.transform(slots, lambda first, at: F.when(at < row["n_cells"], first + at))
 
@@ -147,16 +166,17 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool) -> Column
         is_caption, is_value = (outline.has_class(cell, setting(name)) for name in ("caption_class", "value_class"))
         return F.when(is_caption, F.when(is_value, "b").otherwise("c")).when(is_value, "v").otherwise("-")
 
-    def pair_at(position: Column, role: Column) -> Column:
-        pair = _find_pair(position, (role == "P").cast("int"), setting("rulebook"), strict)
-        return F.when(role.isin("P", "c", "b"), pair)
+    def pair_code(position: Column, role: Column) -> Column:
+        """Twice the caption's position, plus one if a value follows."""
+        return F.when(role.isin("P", "c", "b"), 2 * position + (role == "P").cast("int"))
 
     def pairs_among(positions: Column) -> Column:
         roles = F.regexp_replace(F.array_join(F.transform(positions, letter), ""), "[cb][vb]", "P-")
-        return F.array_compact(F.zip_with(positions, F.split(roles, ""), pair_at))
+        codes = as_met(F.array_compact(F.zip_with(positions, F.split(roles, ""), pair_code)))
+        return F.transform(codes, lambda code: _find_pair(F.shiftright(code, 1), code % 2, setting("rulebook"), strict))
 
     tables = F.filter("tables", lambda table: outline.has_class(table, setting("table_class")))
-    rows = F.flatten(F.transform(tables, outline.rows_of))
+    rows = as_met(F.flatten(F.transform(tables, row_numbers)))
     return let(F.flatten(F.transform(rows, positions_in)), pairs_among)
 
 

@@ -1,11 +1,16 @@
 """The rules of extraction, each on the smallest pages that show it."""
 
+import time
+from random import Random
+
+import pytest
+
 from bidloom.operators.pages import flag_challenges
 from bidloom.plans import extraction, reports
 from bidloom.schema import DETAIL_FIELDS
 from bidloom.standard import settings_rows
 from tests.support.build import BASE_URL, caption_table, listing_row, pair, row, table, tender_id
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, values_of
 from tests.support.model import Model
 
 FEE = ("Tender Fee in ₹", "1,180")
@@ -111,6 +116,24 @@ def test_a_fetcher_that_follows_the_frontier_loads_only_what_is_new(spark, site,
     assert not portal
 
 
+@pytest.mark.parametrize("query", [extraction.tender_details, extraction.strict_details])
+def test_nested_caption_tables_equal_the_model_and_depth_stalls_nothing(spark, site, tmp_path, query):
+    random = Random(1)
+    pieces = ["<table class=tablebg><tr>", "<table><tr>", "</table>", "<tr>", "<td>", "Title", "Location", "x", "7"]
+    pieces += [f"<td class='{classes}'>" for classes in ("td_caption", "td_field", "td_caption td_field")] * 2
+    for number in range(300):
+        site.capture("detail", f"?{number}", "".join(random.choices([*pieces, "Work Item Details"], k=60)))
+    data_dir = site.write(tmp_path / "shallow")
+    assert_same_rows(query(spark, data_dir), getattr(Model(data_dir), query.__name__))
+
+    site.tables["captures"].clear()
+    level = "<table class=tablebg><tr><td class=td_caption>Title<td class=td_field>{}"
+    site.capture("detail", "?deep", "".join(map(level.format, range(400))))
+    started = time.monotonic()
+    assert values_of(query(spark, site.write(tmp_path / "deep")), "title") == ["399"]
+    assert time.monotonic() - started < 30
+
+
 def test_a_page_with_broken_bytes_fails_nothing(spark):
     loads = spark.range(1).selectExpr("concat('<p>', string(unhex('FF')), 'captcha') AS html")
     assert values_of(flag_challenges(loads), "indicators") == ["captcha"]
