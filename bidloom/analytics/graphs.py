@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.keyed import look_up
-from bidloom.sources.scratch import materialise
+from bidloom.sources.scratch import discard, materialise
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         jumped = look_up(reach.where(travelling), onward, ["root"], "left").select(
             "node", F.coalesce("next_root", "root"), F.col("depth") + F.zeroifnull("next_depth")
         )
-        reach = materialise(reach.where(~travelling).union(jumped), "ancestors")
+        previous, reach = reach, materialise(reach.where(~travelling).union(jumped), "ancestors")
+        discard(previous)
         longest_jump *= 2
     return reach
 
@@ -38,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = materialise(oriented.where(F.col("node") != F.col("root")).distinct(), "edges")
     while not _forms_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)), "edges")
+        previous, edges = edges, materialise(_small_star(_large_star(edges)), "edges")
+        discard(previous)
     return edges
 
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from bidloom.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -46,9 +48,17 @@ def materialise(rows: DataFrame, purpose: str, read_by: SparkSession | None = No
     read only its own columns, and gives the planner a true size to choose joins by.
     """
     spark = read_by or rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    rows.write.parquet((folder / "rows").path)
+    table = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``materialise`` returned, such as a pass that the next one has replaced."""
+    file_system, path = _folder_of_table.pop(table).in_hadoop()
+    file_system.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
