@@ -1,29 +1,31 @@
 """The cut that a one-by-one crawl makes, where an ID taken under one organisation ends later listings too.
 
-An organisation's cut depends on what earlier ones took, which depends on their cuts. Rather than walk
-the organisations in order, all cuts are recomputed together until they no longer change. Only rows
-whose ID appears under several organisations take part, and they are few.
+An organisation's cut depends on what earlier ones took, which depends on their cuts. Only rows whose ID appears
+under several organisations take part, and they are few. They are cut into stretches of bounded length, each walked
+in order by one task, which settles a chain of any length within it. A stretch is walked again only if what the
+stretches before it hand over has changed.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.operators.keyed import look_up
-from bidloom.operators.listings import above_cut
+from bidloom.operators.keyed import look_up, sum_before
+from bidloom.operators.listings import above_cut, page_block
 from bidloom.schema import LISTING_ORDER, ORG_KEY, ROW_KEY, RUN_KEY
-from bidloom.sources.scratch import materialise
+from bidloom.sources.scratch import discard, materialise
+
+STRETCH_ROWS = 250_000
 
 _ID_KEY = (*RUN_KEY, "tender_id")
+_STRETCH_KEY = (*RUN_KEY, "stretch")
 
 
-def cut_in_turn(rows: DataFrame) -> DataFrame:
+def cut_in_turn(rows: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """The rows that stand above the first ID which an earlier organisation of the run took.
 
     An organisation takes the IDs of the rows that it reaches and for which ``has_detail`` holds.
-
-    Reaching more rows can only cut more, so successive passes alternate between too many rows and too
-    few, each containing or contained in the next. Two passes of equal size are therefore the answer.
-    Each pass settles at least one more link of any chain of organisations that cut each other.
+    Each pass settles at least one more stretch of every run, so a run of one stretch needs one pass.
     """
     identified = rows.where(F.col("tender_id") != "").select(*ROW_KEY, "tender_id", "has_detail")
     contested_ids = (
@@ -31,19 +33,43 @@ def cut_in_turn(rows: DataFrame) -> DataFrame:
         .agg((F.min(F.when(F.col("has_detail"), F.col("org_pos"))) < F.max("org_pos")).alias("is_contested"))
         .where("is_contested")
     )
-    contested = materialise(look_up(identified, contested_ids, _ID_KEY, "left_semi"), "contested-rows")
-    reached, n_reached, n_before = contested, contested.count(), None
-    while n_reached not in (0, n_before):
-        reached = materialise(_above(contested, _cuts(contested, reached)), "reached-rows")
-        n_reached, n_before = reached.count(), n_reached
-    return _above(rows, _cuts(contested, reached))
+    contested = look_up(identified, contested_ids, _ID_KEY, "left_semi")
+    block = F.struct("org_pos", page_block().alias("pages"))
+    numbered = sum_before(contested, RUN_KEY, LISTING_ORDER, block, F.lit(1), "turn")
+    stretches = numbered.withColumns({"stretch": F.expr(f"turn div {stretch_rows:d}"), "is_barred": F.lit(False)})
 
+    walked = materialise(_with_hand_overs(_walk(stretches)), "walked-rows")
+    while not (outdated := walked.where("is_barred != now_barred").select(*_STRETCH_KEY).distinct()).isEmpty():
+        settled, unsettled = (look_up(walked, outdated, _STRETCH_KEY, how) for how in ("left_anti", "left_semi"))
+        again = _walk(unsettled.withColumn("is_barred", F.col("now_barred")).select(*stretches.columns))
+        previous, walked = walked, materialise(_with_hand_overs(again.union(settled[again.columns])), "walked-rows")
+        discard(previous)
+    cuts = walked.where("NOT is_reached").groupBy(*ORG_KEY).agg(F.min(F.struct(*LISTING_ORDER)).alias("cut"))
+    return look_up(rows, cuts, ORG_KEY, "left").where(above_cut()).drop("cut")
 
-def _cuts(contested: DataFrame, reached: DataFrame) -> DataFrame:
-    takers = reached.where("has_detail").groupBy(*_ID_KEY).agg(F.min("org_pos").alias("first_taker"))
-    known_by_then = look_up(contested, takers, _ID_KEY).where(F.col("first_taker") < F.col("org_pos"))
-    return known_by_then.groupBy(*ORG_KEY).agg(F.min(F.struct(*LISTING_ORDER)).alias("cut"))
 
+def _walk(stretches: DataFrame) -> DataFrame:
+    """Add ``is_reached``, given ``is_barred``: whether an earlier stretch took the row's ID or cut its listing."""
 
-def _above(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    return look_up(rows, cuts, ORG_KEY, "left").where(above_cut()).drop("cut")
+    def walk(stretch: pa.Table) -> pa.Table:
+        ordered, first_takers, cut_org, reached = stretch.sort_by("turn"), {}, None, []
+        columns = ordered.select(["org_pos", "tender_id", "has_detail", "is_barred"]).to_pydict().values()
+        for org, tender_id, has_detail, is_barred in zip(*columns, strict=True):
+            if is_barred or first_takers.get(tender_id, org) < org:
+                cut_org = org
+            reached.append(org != cut_org)
+            if has_detail and org != cut_org:
+                first_takers.setdefault(tender_id, org)
+        return ordered.append_column("is_reached", pa.array(reached))
+
+    return stretches.groupBy(*_STRETCH_KEY).applyInArrow(walk, stretches.withColumn("is_reached", F.lit(True)).schema)
+
+
+def _with_hand_overs(walked: DataFrame) -> DataFrame:
+    """Add ``now_barred``: what ``is_barred`` should be after these walks."""
+    taken = walked.where("is_reached AND has_detail")
+    takers = taken.groupBy(*_ID_KEY).agg(F.min(F.struct("stretch", "org_pos")).alias("taker"))
+    cuts = walked.where("NOT is_reached").groupBy(*ORG_KEY).agg(F.min("stretch").alias("cut_in"))
+    now_barred = F.expr("(cut_in < stretch OR taker.stretch < stretch AND taker.org_pos < org_pos) IS TRUE")
+    informed = look_up(look_up(walked, takers, _ID_KEY, "left"), cuts, ORG_KEY, "left")
+    return informed.select(*walked.columns, now_barred.alias("now_barred"))
