@@ -76,8 +76,9 @@ def listing_extents(listing_pages: DataFrame) -> DataFrame:
     """Per listing with a first page: the ``last_page`` that paging reaches, and whether it was ``read_to_end``.
 
     Paging stops at the first page whose pager is dead (the end), or whose successor was not captured (a gap).
+    A page that could not be read has no pager; if it is the last, ``listing_error`` holds its error.
     """
-    pages = listing_pages.select(*LISTING_KEY, "page_no", "has_next")
+    pages = listing_pages.select(*LISTING_KEY, "page_no", "has_next", "parse_error")
     page_no = F.col("page_no")
     followed = pages.where(page_no > 1).select(*LISTING_KEY, (page_no - 1).alias("page_no"), F.lit(1).alias("followed"))
     stops = (
@@ -87,11 +88,15 @@ def listing_extents(listing_pages: DataFrame) -> DataFrame:
             F.min(page_no).alias("first_page"),
             F.min(F.when(~F.col("has_next"), page_no)).alias("end"),
             F.min(F.when(F.col("followed").isNull(), page_no)).alias("before_gap"),
+            F.min(F.when(F.col("parse_error").isNotNull(), F.struct(page_no, "parse_error"))).alias("broken"),
         )
     )
     last_page = F.least("end", "before_gap")
     return stops.where(F.col("first_page") == 1).select(
-        *LISTING_KEY, last_page.alias("last_page"), last_page.eqNullSafe(F.col("end")).alias("read_to_end")
+        *LISTING_KEY,
+        last_page.alias("last_page"),
+        last_page.eqNullSafe(F.col("end")).alias("read_to_end"),
+        F.when(F.col("broken.page_no") == last_page, F.col("broken.parse_error")).alias("listing_error"),
     )
 
 
@@ -130,11 +135,13 @@ def visit(organisations: DataFrame, listing_pages: DataFrame, known_ids: DataFra
 def reachable_pages(visits: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """One row per visited organisation and page up to its ``last_page``. Those sharing a link each get its pages."""
     blocks = visits.withColumn("block", F.explode(F.sequence(F.lit(0), page_block("last_page"))))
-    return (
-        blocks.join(listing_pages.withColumn("block", page_block()), [*LISTING_KEY, "block"])
-        .where(F.col("page_no") <= F.col("last_page"))
-        .drop("block")
-    )
+    pages = listing_pages.drop("run_ts", "fetched_at", "parse_error").withColumn("block", page_block())
+    return blocks.join(pages, [*LISTING_KEY, "block"]).where(F.col("page_no") <= F.col("last_page")).drop("block")
+
+
+def is_unreadable() -> Column:
+    """Whether a visit met a page that raised before it met a known tender. It then gives no rows at all."""
+    return F.col("listing_error").isNotNull() & ~F.col("hit_known")
 
 
 def above_cut() -> Column:
@@ -143,7 +150,7 @@ def above_cut() -> Column:
 
 def rows_until_known(visits: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """The rows above each listing's cut. Listings run newest first, so what lies below is taken to be stored."""
-    shortened = visits.withColumn("last_page", F.least("last_page", "cut.page_no"))
+    shortened = visits.where(~is_unreadable()).withColumn("last_page", F.least("last_page", "cut.page_no"))
     return explode_tenders(reachable_pages(shortened, listing_pages)).where(above_cut())
 
 

@@ -5,6 +5,7 @@ its few extracted values where it was read, and only those values meet to choose
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from bidloom.catalog import Portal, is_one_of, portal_setting
 from bidloom.functions import markup, outline
 from bidloom.functions.arrays import struct_of
 from bidloom.functions.text import challenge_indicators, is_blank, normalised
-from bidloom.operators.keyed import last_by
+from bidloom.operators.keyed import last_by, split_by_filter
 from bidloom.schema import PAGE_KEY, PAGE_KINDS
 
 # The helper travels with the task, so executors need not have this package installed.
@@ -45,12 +46,11 @@ def latest_per_page(loads: DataFrame) -> DataFrame:
     return last_by(loads, PAGE_KEY, PAGE_VERSION)
 
 
-def spread(captures: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it is too small to have been split for them. A large scan is left alone."""
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    if captures.isStreaming or captures.rdd.getNumPartitions() * 2 > cores:
-        return captures
-    return captures.repartition(cores)
+def current_versions(captures: DataFrame, portals: Sequence[Portal]) -> DataFrame:
+    """The latest usable capture of each page, HTML included. Only the pages with several loads are shuffled."""
+    reloaded = captures.where(is_one_of(portals)).groupBy(*PAGE_KEY).count().where("count > 1")
+    contested, single = split_by_filter(usable_captures(captures, portals), reloaded, PAGE_KEY)
+    return single.unionByName(latest_per_page(contested))
 
 
 def with_outline(pages: DataFrame) -> DataFrame:
@@ -58,6 +58,12 @@ def with_outline(pages: DataFrame) -> DataFrame:
     return _replace_html(pages, markup.outlines, markup.OUTLINE_SCHEMA)
 
 
+def with_guarded_outline(pages: DataFrame, prepare: Callable[[str], str] | None = None) -> DataFrame:
+    """``with_outline``, where a page that raises gets an empty outline and its ``parse_error`` and fails no task."""
+    guarded = partial(markup.guarded_outlines, prepare=prepare)
+    return _replace_html(pages, guarded, f"{markup.OUTLINE_SCHEMA}, parse_error string")
+
+
 def with_body_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``body_text``: what a visitor reads, lower-cased and single-spaced."""
     return _replace_html(pages, markup.body_texts, "body_text string").withColumn("body_text", normalised("body_text"))

@@ -41,19 +41,23 @@ def conform(rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] =
 
 
 def follow_links(stubs: DataFrame, details: DataFrame) -> DataFrame:
-    """Turn each linked listing row into a record; ``has_detail`` is false where its page was not captured.
+    """Turn each linked listing row into a record; ``has_detail`` is false where its page is missing or raised.
 
     The detail page's ID wins, and the listing's stands in when the page gave none.
     """
     fields = [name for name in details.columns if name in DETAIL_FIELDS]
     pages = details.where(F.col("page_no") == 1).select(
-        *RUN_KEY, F.col("url").alias("detail_url"), values.to_stamp("run_ts").alias("fetch_date"), *fields
+        *RUN_KEY,
+        F.col("url").alias("detail_url"),
+        values.to_stamp("run_ts").alias("fetch_date"),
+        "parse_error",
+        *fields,
     )
     links = stubs.withColumnsRenamed({"tender_id": "listing_id", "org_name": "organisation"})
     return look_up(links, pages, [*RUN_KEY, "detail_url"], "left").withColumns(
         {
             "source_website": F.col("source"),
-            "has_detail": F.col("fetch_date").isNotNull(),
+            "has_detail": F.col("fetch_date").isNotNull() & F.col("parse_error").isNull(),
             "detail_id": F.col("tender_id"),
             "tender_id": F.when(F.col("tender_id") != "", F.col("tender_id")).otherwise(F.col("listing_id")),
         }

@@ -1,6 +1,6 @@
 """A set of captures read as a crawl: directories lead to listings, and listings to detail pages."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,23 @@ _LINK_COLUMNS = (*ROW_KEY, "org_name", "tender_count", "tender_id", "detail_url"
 
 
 class Crawl:
-    """The stages that jobs and reports share. Those that feed several branches are computed once and kept."""
-
-    def __init__(self, captures: DataFrame, portals: Sequence[Portal], templates: Sequence[Template] = (Template(),)):
+    """The stages that jobs and reports share. Those that feed several branches are computed once and kept.
+
+    By default a page that raises fails the query. With ``pages.with_guarded_outline`` as ``outliner``, its
+    ``parse_error`` is passed on instead, for a job to report.
+    """
+
+    def __init__(
+        self,
+        captures: DataFrame,
+        portals: Sequence[Portal],
+        templates: Sequence[Template] = (Template(),),
+        outliner: Callable[[DataFrame], DataFrame] = pages.with_outline,
+    ):
         self.captures = captures
         self.portals = tuple(portals)
         self.templates = tuple(templates)
+        self._outliner = outliner
 
     @classmethod
     def standard(cls, tables: Tables, kinds: Sequence[str] = PAGE_KINDS) -> "Crawl":
@@ -51,11 +62,13 @@ class Crawl:
 
         ``wanted`` names links by ``source``, ``run_id`` and ``url``; other pages may then be left unparsed.
         """
-        loads = pages.usable_captures(self._spread_captures, self.portals, kinds)
+        loads = pages.usable_captures(self.captures, self.portals, kinds)
         if wanted is not None:
             loads = narrow_towards(loads, wanted, [*RUN_KEY, "url"])
         extracted = (column.alias(name) for name, column in columns.items())
-        return pages.with_outline(loads).select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", *extracted)
+        outlined = self._outliner(loads)
+        error = "parse_error" if "parse_error" in outlined.columns else F.expr("string(NULL) AS parse_error")
+        return outlined.select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", error, *extracted)
 
     def extract(self, kinds: Sequence[str], **columns: Column) -> DataFrame:
         """``parse``, keeping only each page's current version."""
@@ -67,9 +80,8 @@ class Crawl:
 
     @cached_property
     def listing_pages(self) -> DataFrame:
-        return self._index_pages.where(F.col("page_kind") == "listing").select(
-            *RUN_KEY, F.col("url").alias("org_url"), "page_no", "capture_id", "has_next", "tenders"
-        )
+        listed = self._index_pages.where(F.col("page_kind") == "listing")
+        return listed.drop("page_kind", "entries").withColumnRenamed("url", "org_url")
 
     @cached_property
     def organisations(self) -> DataFrame:
@@ -111,10 +123,6 @@ class Crawl:
         loads = self.detail_loads(strict, fields, wanted=links.withColumnRenamed("detail_url", "url"))
         return records.follow_links(links, pages.latest_per_page(loads))
 
-    @cached_property
-    def _spread_captures(self) -> DataFrame:
-        return pages.spread(self.captures)
-
     @cached_property
     def _index_pages(self) -> DataFrame:
         """Directory and listing pages, read in one pass over the captures."""
@@ -125,4 +133,7 @@ class Crawl:
             tenders=F.when(~is_directory, listings.tender_rows(self.templates)),
             has_next=listings.has_next(self.templates),
         )
-        return materialise(extracted, "index-pages")
+        # Without one of its directory pages, all later organisations of a portal would be misnumbered.
+        is_broken = is_directory & F.col("parse_error").isNotNull()
+        entries = F.when(is_broken, F.raise_error(F.col("parse_error"))).otherwise(F.col("entries"))
+        return materialise(extracted.withColumn("entries", entries), "index-pages")

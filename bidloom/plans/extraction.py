@@ -34,14 +34,14 @@ def html_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table cell of every current page, with position, classes, link and text: a base for new extractors."""
     tables = Tables(spark, data_dir)
     # A page's cells outweigh its HTML, so here the version is chosen first and the cells are never shuffled.
-    current = pages.latest_per_page(pages.usable_captures(tables.read("captures"), tables.enabled_portals()))
+    current = pages.current_versions(tables.read("captures"), tables.enabled_portals())
     outlined = pages.with_outline(current.select("capture_id", "html"))
     return outlined.select("capture_id", F.inline(pages.positioned_cells()))
 
 
 def challenge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page load, whether its visible text looks like a bot challenge, and by which phrases."""
-    captures = pages.spread(Tables(spark, data_dir).read("captures"))
+    captures = Tables(spark, data_dir).read("captures")
     flagged = pages.flag_challenges(captures.select("capture_id", *RUN_KEY, "page_kind", "html"))
     return flagged.select("capture_id", *RUN_KEY, "page_kind", "is_challenge", "indicators").distinct()
 

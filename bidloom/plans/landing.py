@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators import intake
-from bidloom.operators.keyed import first_by, narrow_towards
+from bidloom.operators.keyed import first_by, narrow_towards, split_by_filter
 from bidloom.schema import PAGE_KEY, RUN_KEY, TABLE_SCHEMAS
 from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
@@ -34,10 +34,16 @@ def land_captures(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     """
     tables, output = Tables(spark, input_dir), Folder(spark, output_dir)
     captures = tables.read("captures")
-    judged = intake.outcomes(materialise(intake.check_captures(captures, tables.portals), "checked-captures"))
-    accepted = F.col("outcome") == "accepted"
-    _land(captures, judged.where(accepted).select("capture_id"), page_table(output))
-    _land(captures, judged.where(~accepted).select("capture_id", "outcome"), capture_quarantine(output))
+    checked = materialise(intake.check_captures(captures, tables.portals), "checked-captures")
+    judged = materialise(intake.outcomes(checked), "outcomes")
+    accepted, pages, quarantine = F.col("outcome") == "accepted", page_table(output), capture_quarantine(output)
+    if (missing := _missing(judged.where(accepted).select("capture_id"), pages)) is not None:
+        # Most captures came once and are accepted. They skip the exact join, so only the write shuffles them.
+        exceptions = judged.join(missing, (judged.n_rows == 1) & (judged.capture_id == missing.capture_id), "left_anti")
+        doubtful, plain = split_by_filter(narrow_towards(captures, missing, ["capture_id"]), exceptions, ["capture_id"])
+        pages.append(plain.unionByName(_each_once(doubtful, missing)), "intake")
+    if (missing := _missing(judged.where(~accepted).select("capture_id", "outcome"), quarantine)) is not None:
+        quarantine.append(_each_once(narrow_towards(captures, missing, ["capture_id"]), missing), "intake")
     return judged.groupBy(*RUN_KEY, "outcome").agg(F.count("*").alias("n_captures"), F.sum("n_rows").alias("n_rows"))
 
 
@@ -46,9 +52,11 @@ def capture_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_captures(spark, data_dir, scratch_folder(spark, "preview"))
 
 
-def _land(captures: DataFrame, belonging: DataFrame, table: KeyedTable) -> None:
+def _missing(belonging: DataFrame, table: KeyedTable) -> DataFrame | None:
+    """The rows of ``belonging`` that the table lacks, or None if there is nothing to write."""
     missing = materialise(belonging.join(table.read(), belonging.columns, "left_anti"), "to-land")
-    if table.batches() and missing.isEmpty():
-        return
-    once = first_by(narrow_towards(captures, missing, ["capture_id"]), ["capture_id"], ["fetched_at"])
-    table.append(once.join(missing, "capture_id"), "intake")
+    return None if table.batches() and missing.isEmpty() else missing
+
+
+def _each_once(captures: DataFrame, wanted: DataFrame) -> DataFrame:
+    return first_by(captures, ["capture_id"], ["fetched_at"]).join(wanted, "capture_id")

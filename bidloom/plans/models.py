@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.learning import block_pages, categories, estimates, layouts, rule_suggestions
-from bidloom.operators import details, pages
+from bidloom.operators import details
 from bidloom.plans.crawl import Crawl
 from bidloom.sources.scratch import materialise
 from bidloom.sources.store import stored_records, typed_records
@@ -23,7 +23,7 @@ def value_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every successful load, how likely it is a challenge, throttle or lapsed-session page."""
     tables = Tables(spark, data_dir)
-    return block_pages.score_pages(pages.spread(tables.read("captures")), tables.read("page_labels"))
+    return block_pages.score_pages(tables.read("captures"), tables.read("page_labels"))
 
 
 def caption_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,4 @@ def caption_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page layouts that each captured portal uses, and which portals could share a template."""
-    return layouts.cluster_layouts(layouts.mark_pages(pages.spread(Tables(spark, data_dir).read("captures"))))
+    return layouts.cluster_layouts(layouts.mark_pages(Tables(spark, data_dir).read("captures")))
