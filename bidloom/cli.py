@@ -36,6 +36,12 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(path, mode="ignore")
 
 
+def frontier(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Show the pages that a fetcher should load next, or write them as Parquet."""
+    pages = reports.crawl_frontier(spark, args.tables, args.open_run)
+    return pages.write.parquet(args.to) if args.to else pages
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the new tenders of all enabled portals, or resume a run that was stopped."""
     captures = landing.landed_captures(Folder(spark, args.state)) if args.landed else None
@@ -71,6 +77,11 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.merge_details(_workspace(spark, args), Crawl.of_layouts(Tables(spark, args.tables)))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the store with its glued dates and day counts and its stray-dot amounts mended."""
+    upkeep.repair_store(_workspace(spark, args), Tables(spark, args.tables).headers())
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extend the versioned history of the tenders by the captured runs that it lacks."""
     details = Crawl.of_layouts(Tables(spark, args.tables)).details(strict=True, fields=tracking.HISTORY_FIELDS)
@@ -110,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _options(args: argparse.Namespace) -> RunOptions:
-    return RunOptions(args.max_orgs, args.max_per_org, args.strict, args.commits)
+    return RunOptions(args.max_orgs, args.max_per_org, args.strict, args.commits, args.hourly)
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
@@ -121,17 +132,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidloom", description=__doc__)
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
     subparsers, of = parser.add_subparsers(required=True), {}
-    for command in (init, run, backfill, follow, land, compact, merge, history, import_sheets, export, publish, query):
+    upkeep_commands = (compact, merge, repair, history, import_sheets, export, publish)
+    for command in (init, frontier, run, backfill, follow, land, *upkeep_commands, query):
         of[command] = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         of[command].set_defaults(command=command)
         of[command].add_argument("tables", help="the folder of input tables")
-        if command not in (init, query):
+        if command not in (init, frontier, query):
             of[command].add_argument("--state", help="the folder to write to (default: that of the tables)")
     for command in (run, backfill, follow):
         of[command].add_argument("--max-orgs", type=int, help="only the first organisations of each portal")
         of[command].add_argument("--max-per-org", type=int, help="only the first records of each organisation")
         of[command].add_argument("--strict", action="store_true", help="sweep whole listings with corrected extraction")
         of[command].add_argument("--commits", type=int, default=1, help="commit in this many stretches")
+        of[command].add_argument("--hourly", action="store_true", help="commit each hour of a crawl by itself")
     of[init].add_argument("--portal", nargs=2, action="append", required=True, metavar=("NAME", "BASE_URL"))
     of[run].add_argument("--template", action="append", help="only the portals of this template")
     of[run].add_argument("--landed", action="store_true", help="read the pages that 'land' accepted")
@@ -139,5 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     of[follow].add_argument("--every", help="keep running and look this often, e.g. '5 minutes'")
     of[export].add_argument("csv_dir", help="a folder that does not exist yet")
     of[query].add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    of[query].add_argument("--to", help="a folder that does not exist yet")
+    of[frontier].add_argument("--open-run", type=int, metavar="RUN_ID", help="also start this run")
+    for command in (frontier, query):
+        of[command].add_argument("--to", help="a folder that does not exist yet")
     return parser

@@ -12,10 +12,10 @@ from bidloom.functions.links import resolve_link
 from bidloom.functions.reuse import built_once
 from bidloom.functions.text import or_empty, trimmed
 from bidloom.functions.values import to_stamp, whole_number
-from bidloom.operators.keyed import last_by, look_up, sum_before
+from bidloom.operators.keyed import last_by, look_up, min_before, sum_before
 from bidloom.schema import RUN_KEY
 
-_PAGES_PER_BLOCK = 4096
+_ROWS_PER_BLOCK = 4096
 
 
 @built_once
@@ -44,12 +44,14 @@ def directory_entries(templates: tuple[Template, ...]) -> Column:
 def number_organisations(directory_pages: DataFrame) -> DataFrame:
     """One row per linked directory entry, with ``org_pos`` counting from 0 across all pages of its run.
 
-    Only pages are put in order. An organisation's position is its page's offset plus its place on the page.
+    Only the pages' counts are put in order. An organisation's position is its page's offset plus its place on it.
     """
     linked = F.filter("entries", lambda entry: entry["org_url"].isNotNull()).alias("entries")
     pages = directory_pages.select(*RUN_KEY, "run_ts", "page_no", "url", linked)
-    block = F.floor(F.col("page_no") / _PAGES_PER_BLOCK)
-    placed = sum_before(pages, RUN_KEY, ["page_no", "url"], block, F.size("entries"), "offset")
+    block = F.floor(F.col("page_no") / _ROWS_PER_BLOCK)
+    counts = pages.select(*RUN_KEY, "page_no", "url", F.size("entries").alias("n_entries"))
+    offsets = sum_before(counts, RUN_KEY, ["page_no", "url"], block, "n_entries", "offset")
+    placed = pages.join(offsets, [*RUN_KEY, "page_no", "url"])
     return placed.select(*RUN_KEY, "run_ts", "offset", F.posexplode("entries").alias("place", "entry")).select(
         *RUN_KEY, (F.col("offset") + F.col("place")).cast("int").alias("org_pos"), "entry.*", "run_ts"
     )
@@ -109,15 +111,38 @@ def pending_organisations(organisations: DataFrame, positions: DataFrame) -> Dat
 
 def progress_after(organisations: DataFrame) -> DataFrame:
     """The state to save for each portal once these organisations are done, whether or not they failed."""
-    return last_by(organisations, ["source"], ["run_id", "org_pos"]).select(
+    last = F.max(F.struct("run_id", "org_pos", "org_name", "run_ts", "crawl_hour")).alias("last")
+    done = organisations.groupBy("source").agg(last, F.count("*").alias("n_orgs"))
+    return done.select("source", "n_orgs", "last.*").select(
         "source",
         (F.col("org_pos") + 1).cast("string").alias("next_org_index"),
         F.col("org_name").alias("last_org_name"),
         to_stamp("run_ts").alias("last_run"),
         "run_id",
+        "crawl_hour",
+        "n_orgs",
     )
 
 
+def with_crawl_hours(organisations: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Add ``crawl_hour``: the latest whole hour of the run in which this or an earlier listing was opened.
+
+    ``stretch`` numbers the hours of each portal and run that have organisations, from 0.
+    """
+    link = [*RUN_KEY, "org_url"]
+    own_hour = F.timestamp_diff("HOUR", "run_ts", "fetched_at").alias("own_hour")
+    opened = look_up(organisations, listing_pages.where("page_no = 1").select(*link, own_hour), link, "left")
+    block = F.floor(F.col("org_pos") / _ROWS_PER_BLOCK)
+    hours = (
+        min_before(opened, RUN_KEY, ["org_pos"], block, -F.col("own_hour"), "negated")
+        .withColumn("crawl_hour", F.greatest("own_hour", -F.col("negated"), F.lit(0)))
+        .drop("own_hour", "negated")
+    )
+    in_turn = Window.partitionBy(*RUN_KEY).orderBy("crawl_hour")
+    numbered = hours.select(*RUN_KEY, "crawl_hour").distinct().withColumn("stretch", F.row_number().over(in_turn) - 1)
+    return look_up(hours, numbered, [*RUN_KEY, "crawl_hour"])
+
+
 def not_yet_done(organisations: DataFrame, saves: DataFrame) -> DataFrame:
     """The organisations beyond the furthest point that an interrupted job saved for their portal."""
     saved_point = F.struct("run_id", F.col("next_org_index").cast("int").alias("org_pos"))

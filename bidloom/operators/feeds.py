@@ -1,20 +1,27 @@
-"""Portals that answer in JSON: from their responses to 40-field records, entirely in the JVM."""
+"""Portals that answer in JSON: from their responses to 40-field records."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from bidloom.catalog import Portal, portal_setting
+from bidloom.functions import payloads
 from bidloom.functions.links import resolve_link
 from bidloom.functions.text import clean_text
 from bidloom.functions.values import digits_and_dots, to_stamp
 from bidloom.operators.records import conform
 
-# Leaves are variants so that a number or object in place of text reads as missing, not as its JSON spelling.
-BIDS_SCHEMA = """array<struct<
-    bid_no: variant, title: variant, buyer: struct<name: variant, offices: array<variant>>, category: variant,
-    value: variant, published: variant, closes: variant, link: variant>>"""
+# The helper travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(payloads)
+
+PAYLOAD_SCHEMA = """bids array<struct<
+    bid_no: string, title: string, buyer: struct<name: string, offices: array<string>>, category: string,
+    value: string, published: string, closes: string, link: string>>"""
 
 FEED_ORDER = ("run_id", "fetched_at", "response_id", "bid_pos")
 
@@ -29,34 +36,33 @@ _MEMBERS = {
 }
 
 
-def bids(payload: str = "payload") -> Column:
-    """A payload's bids under ``BIDS_SCHEMA``; null unless it is a complete JSON object with a ``bids`` array."""
-    # The parser stops after the first value, so only an enclosing object makes it notice text behind the payload.
-    enclosed = F.concat(F.lit('{"payload":'), F.col(payload), F.lit(',"complete":true}'))
-    parsed = F.try_parse_json(enclosed).try_cast(f"struct<payload: struct<bids: {BIDS_SCHEMA}>, complete: boolean>")
-    return F.when(parsed["complete"], parsed["payload"]["bids"])
+def with_bids(responses: DataFrame) -> DataFrame:
+    """Add ``bids``, null unless the payload is a complete JSON object with such an array. Only then is it kept."""
+    schema = StructType.fromDDL(PAYLOAD_SCHEMA)
+    shape = to_arrow_type(schema)
+
+    def read(texts: pa.Array) -> pa.Array:
+        return payloads.read_payloads(texts, shape)
+
+    parsed = responses.withColumn("bids", F.arrow_udf(read, schema)(F.make_valid_utf8("payload"))["bids"])
+    return parsed.withColumn("payload", F.when(F.col("bids").isNull(), F.col("payload")))
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    return responses.where(bids().isNull()).dropDuplicates(["response_id"])
+def unreadable_responses(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("bids").isNull()).drop("bids").dropDuplicates(["response_id"])
 
 
-def feed_records(responses: DataFrame, portals: Sequence[Portal]) -> DataFrame:
-    """One record per bid, after the columns of ``FEED_ORDER``."""
+def feed_records(parsed: DataFrame, portals: Sequence[Portal]) -> DataFrame:
+    """One record per bid of ``with_bids``, after the columns of ``FEED_ORDER``."""
     offices = F.array_prepend(F.coalesce("bid.buyer.offices", F.array()), F.col("bid.buyer.name"))
-    chain = F.array_remove(F.transform(offices, lambda office: clean_text(_text(office))), "")
-    link = _text(F.col("bid.link"))
+    link = F.col("bid.link")
     fields = {
         "source_website": F.col("source"),
         "fetch_date": to_stamp("run_ts"),
-        "organization_chain": F.array_join(chain, "||"),
-        "tender_value_rs": digits_and_dots(_text(F.col("bid.value"))),
+        "organization_chain": F.array_join(F.array_remove(F.transform(offices, clean_text), ""), "||"),
+        "tender_value_rs": digits_and_dots("bid.value"),
         "tender_detail_url": F.when(link != "", resolve_link(portal_setting(portals, "base_url"), link)),
-        **{name: clean_text(_text(F.col(member))) for name, member in _MEMBERS.items()},
+        **{name: clean_text(F.col(member)) for name, member in _MEMBERS.items()},
     }
-    each_bid = responses.select("*", F.posexplode(bids()).alias("bid_pos", "bid"))
+    each_bid = parsed.select("*", F.posexplode("bids").alias("bid_pos", "bid"))
     return conform(each_bid.withColumns(fields), before=FEED_ORDER)
-
-
-def _text(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

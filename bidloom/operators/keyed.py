@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 # A Bloom filter has at most this many 64-bit words, however many keys it stands for. That bounds its broadcast.
 FILTER_WORDS = 1 << 21
 _BITS_PER_KEY = 4
+_SALTS = 256
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies the limit on both sides of the shuffle, so a task sends on at most ``limit`` rows of a hot key.
+    It does so only for small limits; a large one is first applied within salted parts of each key.
     """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        within_part = Window.partitionBy(*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))).orderBy(*order)
+        rows = rows.withColumn(rank, F.row_number().over(within_part)).where(F.col(rank) <= limit).drop(rank)
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= limit)
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from bidloom.catalog import Portal, portal_names, portal_setting
 from bidloom.functions.arrays import constant
 from bidloom.functions.text import is_blank
+from bidloom.operators.listings import is_unreadable
 from bidloom.schema import ORG_KEY, ROW_KEY, RUN_KEY
 
 _POSITION_TYPES = {"source": "string", "run_id": "bigint", "org_pos": "int", "page_no": "int", "row_pos": "int"}
 REJECTS_SCHEMA = """level string, source string, run_id bigint, org_pos int, page_no int, row_pos int,
-    url string, reason string"""
+    url string, reason string, error string"""
 
 
 def failed_directories(captures: DataFrame, directory_pages: DataFrame, portals: Sequence[Portal]) -> DataFrame:
@@ -30,32 +31,41 @@ def failed_directories(captures: DataFrame, directory_pages: DataFrame, portals:
     return _rejects(failed, "source", RUN_KEY, portal_setting(portals, "base_url"), reason)
 
 
-def failed_portals(spark: SparkSession, portals: Sequence[Portal], reason: str) -> DataFrame:
+def failed_portals(spark: SparkSession, portals: Sequence[Portal], reason: str, error: str | None = None) -> DataFrame:
     """Portals that failed as a whole, in no run in particular."""
     names = portal_names(spark, portals)
-    return _rejects(names, "source", ["source"], portal_setting(portals, "base_url"), F.lit(reason))
+    return _rejects(names, "source", ["source"], portal_setting(portals, "base_url"), F.lit(reason), F.lit(error))
 
 
 def failed_organisations(visits: DataFrame) -> DataFrame:
-    """Organisations whose listing is missing, or breaks off before it reaches a known tender."""
-    reason = F.when(F.col("last_page").isNull(), "no_listing").when(
-        ~F.col("read_to_end") & ~F.col("hit_known"), "listing_gap"
+    """Organisations whose listing is missing, or raises or breaks off before it reaches a known tender."""
+    reason = (
+        F.when(F.col("last_page").isNull(), "no_listing")
+        .when(is_unreadable(), "listing_error")
+        .when(~F.col("read_to_end") & ~F.col("hit_known"), "listing_gap")
     )
-    first_missing = visits.withColumn("page_no", F.zeroifnull("last_page") + 1)
-    return _rejects(first_missing, "organisation", [*ORG_KEY, "page_no"], F.col("org_url"), reason)
+    at_fault = visits.withColumn("page_no", F.zeroifnull("last_page") + (~is_unreadable()).cast("int"))
+    return _rejects(at_fault, "organisation", [*ORG_KEY, "page_no"], F.col("org_url"), reason, F.col("listing_error"))
 
 
 def failed_tenders(followed: DataFrame) -> DataFrame:
-    """Listing rows whose detail page is missing, or for which neither page gives an ID."""
-    reason = F.when(~F.col("has_detail"), "no_detail").when(is_blank("tender_id"), "blank_id")
-    return _rejects(followed, "tender", ROW_KEY, F.col("detail_url"), reason)
+    """Listing rows whose detail page raised or is missing, or for which neither page gives an ID."""
+    error = F.col("parse_error")
+    reason = (
+        F.when(error.isNotNull(), "detail_error")
+        .when(~F.col("has_detail"), "no_detail")
+        .when(is_blank("tender_id"), "blank_id")
+    )
+    return _rejects(followed, "tender", ROW_KEY, F.col("detail_url"), reason, error)
 
 
-def _rejects(rows: DataFrame, level: str, position: Sequence[str], url: Column, reason: Column) -> DataFrame:
+def _rejects(
+    rows: DataFrame, level: str, position: Sequence[str], url: Column, reason: Column, error: Column | None = None
+) -> DataFrame:
     """Shape the rows that have a ``reason`` as ``REJECTS_SCHEMA``, with null for the positions not named."""
     positions = (
         F.col(name) if name in position else F.lit(None).cast(data_type).alias(name)
         for name, data_type in _POSITION_TYPES.items()
     )
-    shaped = rows.select(F.lit(level).alias("level"), *positions, url.alias("url"), reason.alias("reason"))
-    return shaped.where(F.col("reason").isNotNull())
+    causes = reason.alias("reason"), F.lit(error).cast("string").alias("error")
+    return rows.select(F.lit(level).alias("level"), *positions, url.alias("url"), *causes).dropna(subset="reason")

@@ -1,42 +1,59 @@
 """The extractors that ship with the library: one for all HTML templates and one for JSON feeds."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.catalog import FEED, Portal, Template, is_one_of
-from bidloom.operators import directories, feeds, listings, records, rejects
+from bidloom.operators import directories, feeds, listings, pages, records, rejects
 from bidloom.plans.crawl import Crawl
-from bidloom.plans.job import Extractor, Harvest, Job
+from bidloom.plans.job import Extractor, Harvest, Job, RunOptions, is_computable
 from bidloom.schema import TABLE_SCHEMAS
-from bidloom.sources.scratch import materialise
+from bidloom.sources.scratch import discard, materialise
 from bidloom.sources.tables import Tables
 
 
 class HtmlExtractor:
-    """Walks captured pages from each directory through the listings to the detail pages of new tenders."""
+    """Walks captured pages from each directory through the listings to the detail pages of new tenders.
 
-    def __init__(self, captures: DataFrame, templates: Sequence[Template]):
+    ``prepare`` is applied to each page's HTML first, for instance to undo a portal's obfuscation. A detail page
+    that raises costs its tender, a listing page its organisation, and a directory page its portal.
+    """
+
+    def __init__(self, captures: DataFrame, templates: Sequence[Template], prepare: Callable[[str], str] | None = None):
         self.captures = captures
         self.templates = tuple(templates)
+        self.prepare = prepare
 
     def by_template(self) -> dict[str, Extractor]:
         return {template.template: self for template in self.templates}
 
+    def can_read(self, portals: Sequence[Portal]) -> bool:
+        return is_computable(self.captures.where(is_one_of(portals)))
+
     def __call__(self, job: Job, portals: Sequence[Portal]) -> Iterator[Harvest]:
+        """The detail pages of a stretch are parsed only once the stretch before it is committed."""
         options = job.options
-        crawl = Crawl(self.captures, portals, self.templates)
-        visits, stubs = _sweep(crawl, job) if options.strict else _resume(crawl, job)
-        followed = materialise(crawl.follow(stubs, options.strict, carry=["stretch"]), "records")
-        attempted = records.within_quota(followed, options.max_per_org)
-        for stretch in range(options.commits):
-            organisations, tenders = (rows.where(F.col("stretch") == stretch) for rows in (visits, attempted))
+        crawl = Crawl(self.captures, portals, self.templates, partial(pages.with_guarded_outline, prepare=self.prepare))
+        visits = _sweep(crawl, job) if options.strict else _resume(crawl, job)
+        for number, is_in_stretch in enumerate(_stretches(visits, options)):
+            organisations = visits.where(is_in_stretch)
+            stubs = _unknown_rows(crawl, job, organisations) if options.strict else crawl.stubs(organisations)
+            followed = materialise(crawl.follow(stubs, options.strict, carry=["crawl_hour"]), "records")
+            tenders = records.within_quota(followed, options.max_per_org)
             failures = rejects.failed_organisations(organisations).union(rejects.failed_tenders(tenders))
-            if stretch == 0:
-                failures = failures.union(rejects.failed_directories(self.captures, crawl.directory_pages, portals))
+            if number == 0:
+                failures = failures.union(rejects.failed_directories(self._runs(portals), crawl.directory_pages, portals))
             progress = None if options.strict else directories.progress_after(organisations)
             yield Harvest(tenders.where("has_detail"), records.CRAWL_ORDER, failures, progress)
+            discard(followed)
+
+    def _runs(self, portals: Sequence[Portal]) -> DataFrame:
+        """The runs in which a portal should have a directory: all, unless another portal's files are damaged."""
+        runs = self.captures.select("run_id")
+        return runs if is_computable(runs) else self.captures.where(is_one_of(portals)).select("run_id")
 
 
 class FeedExtractor:
@@ -48,7 +65,7 @@ class FeedExtractor:
         self.responses = responses
 
     def __call__(self, job: Job, portals: Sequence[Portal]) -> Iterator[Harvest]:
-        responses = self.responses.where(is_one_of(portals))
+        responses = materialise(feeds.with_bids(self.responses.where(is_one_of(portals))), "responses")
         quarantine = job.workspace.table(self.QUARANTINE, TABLE_SCHEMAS["feed_pages"])
         quarantine.append_missing(feeds.unreadable_responses(responses), ["response_id"], job.name)
         silent = rejects.failed_portals(job.workspace.spark, portals, "no_response").join(
@@ -69,22 +86,39 @@ def default_extractors(
     return extractors
 
 
-def _resume(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:
-    """The pending organisations that this job has yet to do, and their linked rows above the cut."""
+def _resume(crawl: Crawl, job: Job) -> DataFrame:
+    """The pending organisations that this job has yet to do, each with its ``stretch`` and its listing's cut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     pending = directories.pending_organisations(organisations, job.positions_at_start())
-    saved = job.workspace.progress.saves_of(lambda name: name == job.name)
-    remaining = pending if saved is None else directories.not_yet_done(pending, saved)
-    remaining = remaining.withColumn("stretch", F.floor(F.col("share_before") * job.options.commits))
+    if job.options.hourly:
+        pending = directories.with_crawl_hours(materialise(pending, "pending"), crawl.listing_pages)
+    else:
+        stretch = F.floor(F.col("share_before") * job.options.commits)
+        pending = pending.withColumns({"stretch": stretch, "crawl_hour": F.expr("bigint(NULL)")})
+    remaining = directories.not_yet_done(pending, job.workspace.progress.saves_of(job.name))
     known_ids = job.known_at_start(asked=listings.explode_tenders(crawl.listing_pages))
-    visits = materialise(listings.visit(remaining, crawl.listing_pages, known_ids), "visits")
-    return visits, crawl.stubs(visits)
+    return materialise(listings.visit(remaining, crawl.listing_pages, known_ids), "visits")
+
 
+def _stretches(visits: DataFrame, options: RunOptions) -> list[Column]:
+    """A condition on the visits for each commit, in order. There is always one, for the rejects of a job without work."""
+    if not options.hourly:
+        return [F.col("stretch") == stretch for stretch in range(options.commits)]
+    return [
+        (F.col("run_id") == run_id) & (F.col("stretch") == stretch)
+        for run_id, first, last in sorted(visits.groupBy("run_id").agg(F.min("stretch"), F.max("stretch")).collect())
+        for stretch in range(first, last + 1)
+    ] or [F.lit(True)]
 
-def _sweep(crawl: Crawl, job: Job) -> tuple[DataFrame, DataFrame]:
-    """Every organisation, and all their linked rows with an unknown ID, wherever these stand."""
+
+def _sweep(crawl: Crawl, job: Job) -> DataFrame:
+    """Every organisation, with its listing uncut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     uncut = listings.visit(organisations, crawl.listing_pages)
-    visits = materialise(uncut.withColumns({"hit_known": F.lit(False), "stretch": F.lit(0)}), "visits")
+    return materialise(uncut.selectExpr("*", "false AS hit_known", "0 AS stretch", "bigint(NULL) AS crawl_hour"), "visits")
+
+
+def _unknown_rows(crawl: Crawl, job: Job, visits: DataFrame) -> DataFrame:
+    """All linked rows with an unknown ID, wherever these stand."""
     rows = listings.mark_known(listings.linked(crawl.listing_rows(visits)), job.known_at_start())
-    return visits, rows.where(~F.col("is_known"))
+    return rows.where(~F.col("is_known"))

@@ -1,7 +1,8 @@
 """The incremental job: ask each portal's extractor for records, append the unseen ones, and save progress.
 
 The job knows no page format. An extractor is any callable that takes the job and its portals and
-yields ``Harvest``s; see ``plans.extractors`` for those that ship with the library.
+yields ``Harvest``s; see ``plans.extractors`` for those that ship with the library. It may also have a
+method ``can_read(portals)``, a cheap test that helps to find the portal at fault after an error.
 
 Everything a job writes carries its name, and it is marked finished last. Until then a new start is
 the same job again: it sees the state that the first attempt saw, and skips what that attempt saved.
@@ -13,12 +14,15 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.catalog import Portal, portal_names
 from bidloom.operators.records import known_ids
 from bidloom.operators.rejects import REJECTS_SCHEMA, failed_portals
+from bidloom.schema import RUN_KEY
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.folders import Folder
 from bidloom.sources.scratch import scratch_folder, scratch_scope
@@ -27,6 +31,9 @@ from bidloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# A reject keeps this much of an error's text, which may go on with pages of stack trace.
+_ERROR_CHARS = 1000
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -36,18 +43,22 @@ class RunOptions:
     first records; 0 or None is unlimited. ``strict`` makes it a corrected sweep: listings are not cut,
     progress is neither read nor saved, and details are extracted in strict mode. ``commits`` splits
     each portal's pending organisations into that many stretches, committed one after another.
+    ``hourly`` commits each hour of each captured run by itself instead.
     """
 
     max_orgs: int | None = None
     max_per_org: int | None = None
     strict: bool = False
     commits: int = 1
+    hourly: bool = False
 
     def __post_init__(self):
         if self.commits < 1 or (self.max_orgs or 0) < 0 or (self.max_per_org or 0) < 0:
             raise ValueError(f"caps must not be negative and a job needs at least one commit: {self}")
-        if self.strict and self.commits > 1:
+        if self.strict and (self.commits > 1 or self.hourly):
             raise ValueError("a strict sweep saves no progress, so it commits once")
+        if self.hourly and self.commits > 1:
+            raise ValueError("a job commits either hourly or in a given number of stretches")
 
     @property
     def kind(self) -> str:
@@ -68,6 +79,18 @@ class Harvest:
     rejects: DataFrame | None = None
     progress: DataFrame | None = None
 
+    def is_computable(self) -> bool:
+        """Whether all rows can be computed, which tells a fault of the input from one of the workspace."""
+        return all(is_computable(rows) for rows in (self.records, self.rejects, self.progress) if rows is not None)
+
+
+def is_computable(rows: DataFrame) -> bool:
+    try:
+        rows.write.format("noop").mode("append").save()
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True
+
 
 Extractor = Callable[["Job", Sequence[Portal]], Iterable[Harvest]]
 
@@ -122,26 +145,16 @@ class Job:
     def run(self, extractors: Mapping[str, Extractor]) -> "Job":
         """Harvest the portals, each by the extractor of its template. Portals that share one are done together.
 
-        If an extractor raises, its portals are reported as rejects and the others go on. The error is
-        raised once they are done, and the job stays open for another attempt.
+        An error costs only the portal that causes it, which becomes a reject and keeps its progress. An error of
+        the workspace itself, such as a full disk, is raised, and the job then stays open for another attempt.
         """
         by_extractor = defaultdict(list)
         for portal in self.portals:
             by_extractor[extractors.get(portal.template)].append(portal)
         if unserved := by_extractor.pop(None, None):
             self._reject(unserved, "no_extractor")
-        errors = []
         for extractor, served in by_extractor.items():
-            try:
-                with scratch_scope():
-                    for harvest in extractor(self, served):
-                        self._commit(harvest)
-            except Exception as error:
-                log.exception("%s failed on %s", self.name, [portal.source for portal in served])
-                self._reject(served, "extractor_failed")
-                errors.append(error)
-        if errors:
-            raise errors[0]
+            self._harvest(extractor, served)
         self.workspace.mark_finished(self.name)
         return self
 
@@ -171,6 +184,32 @@ class Job:
         self.workspace.reports.append(events.rollup("source").agg(*counts), self.name)
         return self.workspace.reports.tagged(self.name).orderBy(F.asc_nulls_last("source"))
 
+    def outcome(self) -> DataFrame:
+        """Per portal: whether it is done or failed, what errors cost it, what it stored and where it now stands."""
+        errors, level = self.rejects().dropna(subset="error"), F.col("level")
+        losses = errors.groupBy("source").agg(
+            F.when(F.bool_or(level == "source"), "failed").alias("status"),
+            F.count_if(level == "organisation").alias("n_failed_orgs"),
+            F.count_if(level == "tender").alias("n_failed_tenders"),
+        )
+        written = self.records().groupBy(F.col("source_website").alias("source")).agg(F.count("*").alias("n_written"))
+        outcome = portal_names(self.workspace.spark, self.portals)
+        for per_portal in (losses, written, self.workspace.progress.positions().select("source", "next_org_index")):
+            outcome = outcome.join(per_portal, "source", "left")
+        return outcome.fillna(0).fillna("done", "status")
+
+    def hourly_pieces(self) -> DataFrame:
+        """What an hourly job committed: one row per portal, run and crawl hour, with the progress that it saved."""
+        piece = [*RUN_KEY, "crawl_hour"]
+        written = self.records().withColumnRenamed("source_website", "source").groupBy(*piece).count()
+        return self.workspace.progress.saves_of(self.name).join(written, piece, "left").select(
+            *piece,
+            "n_orgs",
+            F.zeroifnull("count").alias("n_written"),
+            F.col("next_org_index").cast("bigint"),
+            "last_org_name",
+        )
+
     def _commit(self, harvest: Harvest) -> None:
         """Progress is saved last, so a stop before it repeats this stretch, whose records are then known."""
         if harvest.rejects is not None:
@@ -181,5 +220,47 @@ class Job:
         if harvest.progress is not None:
             self.workspace.progress.save(harvest.progress, self.name)
 
-    def _reject(self, portals: Sequence[Portal], reason: str) -> None:
-        self.workspace.rejects.append(failed_portals(self.workspace.spark, portals, reason), self.name)
+    def _harvest(self, extractor: Extractor, portals: Sequence[Portal]) -> None:
+        """Try the portals together, and after an error in parts, until it is down to the portal at fault."""
+        with scratch_scope():
+            error = self._attempt(extractor, portals)
+        if error and len(portals) > 1:
+            for part in _parts_to_retry(extractor, portals):
+                self._harvest(extractor, part)
+        elif error:
+            log.error("%s failed on %s: %s", self.name, portals[0].source, error)
+            self._reject(portals, "extractor_failed", error)
+
+    def _attempt(self, extractor: Extractor, portals: Sequence[Portal]) -> str | None:
+        """Commit all that the extractor yields, and describe the error that ends this if the input is at fault."""
+        committing = None
+        try:
+            for committing in extractor(self, portals):
+                self._commit(committing)
+                committing = None
+        except Exception as error:
+            if committing and committing.is_computable():
+                raise
+            return " ".join(f"{type(error).__name__}: {error}".split())[:_ERROR_CHARS]
+        return None
+
+    def _reject(self, portals: Sequence[Portal], reason: str, error: str | None = None) -> None:
+        self.workspace.rejects.append(failed_portals(self.workspace.spark, portals, reason, error), self.name)
+
+
+def _parts_to_retry(extractor: Extractor, portals: Sequence[Portal]) -> list[Sequence[Portal]]:
+    """The readable portals together and each other one alone, or two halves if the extractor can read them all."""
+    can_read = getattr(extractor, "can_read", lambda portals: True)
+
+    def halves(some: Sequence[Portal]) -> list[Sequence[Portal]]:
+        return [some[: len(some) // 2], some[len(some) // 2 :]]
+
+    def unreadable(some: Sequence[Portal]) -> Sequence[Portal]:
+        if can_read(some):
+            return []
+        return some if len(some) == 1 else [portal for half in halves(some) for portal in unreadable(half)]
+
+    if not (suspects := unreadable(portals)):
+        return halves(portals)
+    readable = [portal for portal in portals if portal not in suspects]
+    return [part for part in (readable, *([portal] for portal in suspects)) if part]

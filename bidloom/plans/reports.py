@@ -1,6 +1,7 @@
 """Reports on the captured crawls of the standard portals: outcomes, failures, blind spots and extraction quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidloom.catalog import DIRECTORY_QUERY, STANDARD, portal_names
 from bidloom.functions.values import to_portal_time
@@ -77,16 +78,22 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unreached_listings(crawl.listing_pages, visits).union(stray_details)
 
 
-def crawl_frontier(spark: SparkSession, data_dir: str, directory_query: str = DIRECTORY_QUERY) -> DataFrame:
+def crawl_frontier(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, directory_query: str = DIRECTORY_QUERY
+) -> DataFrame:
     """The pages that a fetcher should load next: those that the job would turn to and that are not captured.
 
     Fetching these and asking again, until nothing is left, loads no page beyond a listing's first stored tender.
+    ``run_id`` opens that run, whose directories are then asked for. Without any captures, run 1 is opened.
     """
     tables = Tables(spark, data_dir)
-    crawl = Crawl(tables.read("captures"), tables.enabled_portals(STANDARD))
+    crawl = Crawl(tables.read_or_empty("captures"), tables.enabled_portals(STANDARD))
+    runs = crawl.captures.select("run_id")
+    if run_id is not None or runs.isEmpty():
+        runs = runs.union(spark.range(1, numPartitions=1).select(F.lit(1 if run_id is None else run_id)))
     visits = materialise(pending_visits(crawl, tables), "visits")
     return audits.pages_to_fetch(
-        rejects.failed_directories(crawl.captures, crawl.directory_pages, crawl.portals),
+        rejects.failed_directories(runs, crawl.directory_pages, crawl.portals),
         rejects.failed_organisations(visits),
         listings.mark_captured(crawl.stubs(visits), crawl.current_pages(["detail"])),
         directory_query,

@@ -6,6 +6,7 @@ run in a scratch folder and return what it wrote, so they preview a run without
 
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from bidloom.operators import audits
 from bidloom.plans.crawl import Crawl
 from bidloom.plans.extractors import HtmlExtractor, default_extractors
 from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
+from bidloom.plans.upkeep import compact_store
 from bidloom.schema import FIELDS, RUN_KEY
 from bidloom.sources.scratch import scratch_folder
 from bidloom.sources.store import stored_rows
@@ -68,20 +70,23 @@ def backfill(
 
 def run_by_run(
     workspace: Workspace, name: str, crawl: Crawl, options: RunOptions = RunOptions(), skip: DataFrame | None = None
-) -> None:
-    """Do one job per captured run, oldest first, each on the portals captured in it.
+) -> list[Job]:
+    """Do one job per captured run, oldest first, each on the portals captured in it, and return the jobs.
 
     Each job sees what the earlier ones stored. Under the same ``name``, finished runs are not done again.
     ``skip`` names further crawls to leave out, by ``source`` and ``run_id``.
     """
     captures = crawl.captures.where(is_one_of(crawl.portals))
     crawls = captures if skip is None else captures.select(*RUN_KEY).distinct().join(skip, list(RUN_KEY), "left_anti")
+    jobs = []
     for run_id, sources in sorted(crawls.groupBy("run_id").agg(F.collect_set("source")).collect()):
         portals = tuple(portal for portal in crawl.portals if portal.source in sources)
         job = Job(workspace, f"{name}.run{run_id}", portals, options)
         if not workspace.is_finished(job.name):
             job.run(HtmlExtractor(captures.where(F.col("run_id") == run_id), crawl.templates).by_template())
+        jobs.append(job)
     workspace.mark_finished(name)
+    return jobs
 
 
 def new_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,7 @@ def new_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portals, organisations and tenders that the job of ``new_tenders`` fails on, with links to retry."""
-    return _preview(spark, data_dir).rejects()
+    return _preview(spark, data_dir).rejects().drop("error")
 
 
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,5 +169,18 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces in which an hourly job saves its work, one per portal, run and crawl hour.
+
+    As a drill, the job is stopped within its second commit, and the store is compacted before it resumes.
+    """
+    output_dir = scratch_folder(spark, "preview")
+    start = partial(run, spark, data_dir, output_dir, RunOptions(hourly=True), templates=[STANDARD])
+    with suppress(Stopped):
+        return start(after_append=stop_after(2)).hourly_pieces()
+    compact_store(Workspace(spark, output_dir, Tables(spark, data_dir)))
+    return start().hourly_pieces()
+
+
 def _preview(spark: SparkSession, data_dir: str, templates: Collection[str] | None = (STANDARD,), **settings) -> Job:
     return run(spark, data_dir, scratch_folder(spark, "preview"), templates=templates, **settings)

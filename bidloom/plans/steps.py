@@ -11,7 +11,7 @@ from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.job import Workspace
 from bidloom.schema import AMOUNT_FIELDS, DETAIL_FIELDS, FIELDS, ORG_KEY, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
 from bidloom.sources.scratch import scratch_folder
-from bidloom.sources.store import describe_fields, stored_ids, stored_rows
+from bidloom.sources.store import TenderStore, stored_ids, stored_rows
 from bidloom.sources.tables import Tables
 
 
@@ -168,7 +168,7 @@ def tender_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's columns against the record's, to explain why a job refuses it, with each column's nulls."""
-    return describe_fields(Tables(spark, data_dir).location("tenders"))
+    return TenderStore(Tables(spark, data_dir).folder).describe()
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

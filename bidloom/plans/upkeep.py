@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.operators import records, sheets
+from bidloom.operators import records, repairs, sheets
 from bidloom.operators.validation import store_problems
 from bidloom.plans.crawl import Crawl
 from bidloom.plans.job import Workspace
@@ -54,10 +54,23 @@ def store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.store.read().select("row_id", *FIELDS, "n_copies")
 
 
+def repair_store(workspace: Workspace, headers: Mapping[str, str]) -> None:
+    """Compact the store and mend its glued dates and day counts and its stray-dot amounts. No page is needed."""
+    _rewrite(workspace, repairs.repair(records.first_written(workspace.store.read()), headers))
+
+
+def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mended store, one record per portal and ID. ``repaired`` names the fields that changed."""
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.preview(tables)
+    repair_store(workspace, tables.headers())
+    return workspace.store.read().select("row_id", *FIELDS, "repaired")
+
+
 def merge_details(workspace: Workspace, crawl: Crawl) -> None:
     """Compact the store and merge in each tender's latest detail page, extracted in strict mode."""
     target = records.first_written(workspace.store.read())
-    _rewrite(workspace, records.merge_updates(target, crawl.details(strict=True)))
+    _rewrite(workspace, workspace.store.with_row_ids(records.merge_updates(target, crawl.details(strict=True))))
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Each write goes to a new folder ``batch=<number>-<tag>`` and counts once Spark h
 readable, on object stores too. The tag tells a restarted job which batches are its own.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -55,17 +56,27 @@ class BatchTable:
         self.append(rows.join(self.read(), list(key), "left_anti"), tag)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Earlier batches are no longer read, and can be archived at leisure."""
+        """Make ``rows`` the whole table. Earlier batches can be archived once no job is open."""
         self.append(rows, SNAPSHOT)
 
     def batches(self, tag: str | None = None) -> list[Batch]:
         """The committed batches, oldest first; with ``tag``, only those that carry it."""
         return [batch for batch in self._attempts() if tag in (None, batch.tag) and batch.is_committed()]
 
-    def live_batches(self) -> list[Batch]:
-        """The committed batches from the latest snapshot on."""
-        start = max((batch.number for batch in self.batches(SNAPSHOT)), default=0)
-        return [batch for batch in self._attempts() if batch.number >= start and batch.is_committed()]
+    def live_batches(self, before_tag: str | None = None) -> list[Batch]:
+        """The committed batches from the latest snapshot on. Older ones are not probed.
+
+        With ``before_tag``, those that were live when the first batch with that tag was written, even if a
+        snapshot has replaced them since.
+        """
+        end = min((batch.number for batch in self.batches(before_tag)), default=math.inf) if before_tag else math.inf
+        live = []
+        for batch in reversed(self._attempts()):
+            if batch.number < end and batch.is_committed():
+                live.append(batch)
+                if batch.tag == SNAPSHOT:
+                    break
+        return live[::-1]
 
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of these batches, with a ``batch`` column that sorts in the order of writing."""
@@ -86,6 +97,10 @@ class BatchTable:
         """Rewrite the table as one batch, so that readers have few files to open."""
         self.replace(self.read())
 
+    def compact_if_scattered(self, max_batches: int) -> None:
+        if len(self.live_batches()) > max_batches:
+            self.compact()
+
     def _attempts(self) -> list[Batch]:
         attempts = []
         for name in self.folder.names():

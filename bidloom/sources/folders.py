@@ -27,8 +27,15 @@ class Folder:
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder is missing. A plain file lists itself."""
         file_system, path = self.in_hadoop()
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+        if not file_system.isDirectory(path):
+            return [path.getName()] if file_system.exists(path) else []
+        # All paths cross from the JVM as one text, since a call for each would take longer than the listing.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        if not len(paths):
+            return []
+        listed = "," + getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = listed.split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> None:
         file_system, path = self.in_hadoop()

@@ -5,7 +5,7 @@ the batches that jobs wrote there. A folder can also continue the state of a ``b
 never changes. That makes a working copy of a store of any size without rewriting a row.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +14,24 @@ from pyspark.sql import functions as F
 from bidloom.functions.arrays import constant, struct_of
 from bidloom.operators import records
 from bidloom.operators.directories import resume_positions
+from bidloom.operators.keyed import last_by
 from bidloom.schema import FIELDS, RECORD_KEY, TABLE_SCHEMAS, TENDER_KEY
 from bidloom.sources.batches import SNAPSHOT, BatchTable
 from bidloom.sources.folders import Folder
 from bidloom.sources.tables import Tables
 
 # Columns that may follow the 40 fields and say where a row came from.
-_PROVENANCE = {"run_id": "bigint", "sheet_id": "bigint", "row_no": "int", "action": "string", "n_copies": "bigint"}
+_PROVENANCE = {
+    "run_id": "bigint",
+    "crawl_hour": "bigint",
+    "sheet_id": "bigint",
+    "row_no": "int",
+    "action": "string",
+    "n_copies": "bigint",
+    "repaired": "string",
+}
 _STORE_SCHEMA = ", ".join([TABLE_SCHEMAS["tenders"], *(f"{name} {kind}" for name, kind in _PROVENANCE.items())])
-_SAVES_SCHEMA = f"{TABLE_SCHEMAS['progress']}, run_id bigint"
+_SAVES_SCHEMA = f"{TABLE_SCHEMAS['progress']}, run_id bigint, crawl_hour bigint, n_orgs bigint"
 
 
 class StoreSchemaError(ValueError):
@@ -31,14 +40,13 @@ class StoreSchemaError(ValueError):
 
 def check_fields(table: Folder) -> None:
     """Raise unless the Parquet table holds the 40 fields, in order and as text."""
-    fields, expected = _as_written(table).dtypes, [(name, "string") for name in FIELDS]
+    fields, expected = _as_written([table]).dtypes, [(name, "string") for name in FIELDS]
     if fields != expected:
         raise StoreSchemaError(f"{table.path} differs in {sorted(set(fields) ^ set(expected)) or 'field order'}")
 
 
-def describe_fields(table: Folder) -> DataFrame:
-    """One row per column that the table has or should have, with its positions from 1, its nulls and a ``status``."""
-    found = _as_written(table)
+def describe_fields(found: DataFrame) -> DataFrame:
+    """One row per column that a table has or should have, with its positions from 1, its nulls and a ``status``."""
     described = (
         struct_of(
             field_name=F.lit(name),
@@ -48,7 +56,7 @@ def describe_fields(table: Folder) -> DataFrame:
         )
         for position, (name, kind) in enumerate(found.dtypes, 1)
     )
-    expected = table.spark.range(1, numPartitions=1).select(F.posexplode(constant(FIELDS)).alias("place", "field_name"))
+    expected = found.sparkSession.tvf.posexplode(constant(FIELDS)).toDF("place", "field_name")
     status = (
         F.when(F.col("found_pos").isNull(), "missing")
         .when(F.col("expected_pos").isNull(), "extra")
@@ -63,9 +71,10 @@ def describe_fields(table: Folder) -> DataFrame:
     )
 
 
-def _as_written(table: Folder) -> DataFrame:
-    """The table under the schema of its files, without the columns that only serve bookkeeping."""
-    return table.spark.read.option("mergeSchema", "true").parquet(table.path).drop("row_id", *_PROVENANCE)
+def _as_written(parts: Sequence[Folder]) -> DataFrame:
+    """Parts of the store under the schema of their files, without the columns that only serve bookkeeping."""
+    merged = parts[0].spark.read.parquet(*(part.path for part in parts), mergeSchema=True)
+    return merged.drop("row_id", *_PROVENANCE)
 
 
 def stored_rows(tables: Tables) -> DataFrame:
@@ -102,12 +111,19 @@ class TenderStore:
             self._base.check()
         if self._input.exists():
             check_fields(self._input)
-        for latest in self._table.batches()[-1:]:
+        for latest in self._table.live_batches()[-1:]:
             check_fields(latest.folder)
 
+    def describe(self) -> DataFrame:
+        """``describe_fields`` of this folder's files as they were written. A missing store is sound and empty."""
+        live = self._table.live_batches()
+        has_input = self._input.exists() and not (live and live[0].tag == SNAPSHOT)
+        parts = [self._input] * has_input + [batch.folder for batch in live]
+        return describe_fields(_as_written(parts) if parts else self.read().select(*FIELDS))
+
     def read(self, without_job: str | None = None) -> DataFrame:
-        """All rows; with ``without_job``, the store as that job found it."""
-        batches = [batch for batch in self._table.live_batches() if batch.tag != without_job]
+        """All rows; with ``without_job``, the store as that job found it, whatever was rewritten since."""
+        batches = self._table.live_batches(before_tag=without_job)
         parts = [] if batches and batches[0].tag == SNAPSHOT else self._inherited()
         if batches or not parts:
             parts.append(self._table.scan(batches).drop("batch"))
@@ -127,8 +143,12 @@ class TenderStore:
         self._table.append(self._shaped(new.withColumn("row_id", self._fresh_row_id())), job)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole store in one step. Rows with a null ``row_id`` get a new one."""
-        self._table.replace(self._shaped(rows.withColumn("row_id", F.coalesce("row_id", self._fresh_row_id()))))
+        """Make ``rows`` the whole store in one step."""
+        self._table.replace(self._shaped(rows))
+
+    def with_row_ids(self, rows: DataFrame) -> DataFrame:
+        """Give the rows with a null ``row_id`` one above all stored ones."""
+        return rows.withColumn("row_id", F.coalesce("row_id", self._fresh_row_id()))
 
     def _inherited(self) -> list[DataFrame]:
         parts = [self._base.read()] if self._base else []
@@ -157,17 +177,21 @@ class ProgressLog:
         """One row per portal that has a save; with ``without_job``, as that job found them."""
         return resume_positions(self._saves(without_job), order=("is_copy", "batch", "batch_id"))
 
-    def saves_of(self, is_wanted: Callable[[str], bool]) -> DataFrame | None:
-        """What the jobs with a wanted name have saved so far, if anything."""
-        batches = [batch for batch in self._table.batches() if is_wanted(batch.tag)]
-        return self._table.scan(batches) if batches else None
+    def saves_of(self, job: str) -> DataFrame:
+        """What this job has saved so far."""
+        return self._table.tagged(job)
 
     def save(self, states: DataFrame, job: str) -> None:
         self._table.append(states, job)
 
+    def compact_if_scattered(self, max_batches: int) -> None:
+        """Keep only each portal's latest save, so that reading the positions does not grow with their history."""
+        if len(live := self._table.live_batches()) > max_batches:
+            self._table.replace(last_by(self._table.scan(live), ["source"], ["batch"]).drop("batch"))
+
     def _saves(self, without_job: str | None = None) -> DataFrame:
         """Rows of the input table have a null ``batch``, which sorts below every batch."""
-        saves = self._table.scan([batch for batch in self._table.batches() if batch.tag != without_job])
+        saves = self._table.scan(self._table.live_batches(before_tag=without_job))
         if self._input.exists():
             saves = saves.union(self._input.spark.read.schema(saves.schema).parquet(self._input.path))
         saves = saves.withColumn("is_copy", F.lit(self._base is not None))

@@ -11,7 +11,8 @@ from bidloom.schema import FIELDS, TABLE_SCHEMAS
 from bidloom.sources.folders import Folder
 
 # Portals, layouts and rules become literals of the plan, so their number must be bounded.
-MAX_SETTINGS_ROWS = 10_000
+MAX_SETTINGS_ROWS_SETTING = "spark.bidloom.maxSettingsRows"
+DEFAULT_MAX_SETTINGS_ROWS = 10_000
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -83,8 +84,9 @@ class Tables:
     def _settings(self, name: str) -> list[Row]:
         """All rows of a settings table, ordered by its first column. Each table is read once."""
         if name not in self._loaded:
-            rows = self.read(name).take(MAX_SETTINGS_ROWS + 1)
-            if len(rows) > MAX_SETTINGS_ROWS:
-                raise ValueError(f"{name} holds settings and may have at most {MAX_SETTINGS_ROWS} rows")
+            limit = int(self.spark.conf.get(MAX_SETTINGS_ROWS_SETTING, str(DEFAULT_MAX_SETTINGS_ROWS)))
+            rows = self.read(name).take(limit + 1)
+            if len(rows) > limit:
+                raise ValueError(f"{name} may have at most {limit} rows, unless {MAX_SETTINGS_ROWS_SETTING} is raised")
             self._loaded[name] = sorted(rows, key=lambda row: row[0])
         return self._loaded[name]

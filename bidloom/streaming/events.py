@@ -2,14 +2,15 @@
 
 Each reduces its captures to small events, logs them, and recomputes the keys that the batch touched
 from the log. The log is a table rather than keyed state, because a late event may fall anywhere in
-its key's past and one key may have more events than a task could hold.
+its key's past and one key may have more events than a task could hold. It is split into parts by
+key, and a batch reads only the parts that it touched.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidloom.catalog import Portal, Template
@@ -35,16 +36,24 @@ class _EventStream(TableFollower):
         super().__init__(spark, inbox, output_dir)
         self.portals = portals
         self.templates = tuple(templates)
-        self.events = BatchTable(self.output / f"{self.table_name}_events", self.event_schema)
+        self.events = BatchTable(self.output / f"{self.table_name}_log", f"{self.event_schema}, part bigint", ["part"])
+
+    @abstractmethod
+    def part(self) -> Column:
+        """The part of the log that holds all events of a key."""
 
     @abstractmethod
     def answer(self, events: DataFrame) -> DataFrame:
         """The table's rows for all events of some keys. Repeated events must not matter."""
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        self.events.append(batch, tag)
-        touched = self.events.tagged(tag).select(*self.event_key).distinct()
-        self.table.append(self.answer(look_up(self.events.read(), touched, self.event_key, "left_semi")), tag)
+        self.events.append(batch.withColumn("part", self.part()), tag)
+        touched = self.events.tagged(tag).select("part", *self.event_key).distinct()
+        # One value for each folder that this batch wrote.
+        parts = [row.part for row in touched.select("part").distinct().collect()]
+        history = self.events.read().where(F.col("part").isin(parts)).drop("part")
+        super().write(self.answer(look_up(history, touched, self.event_key, "left_semi")), tag)
+        self.events.compact_if_scattered(self.max_live_batches)
 
 
 class DetailMatchStream(_EventStream):
@@ -58,6 +67,10 @@ class DetailMatchStream(_EventStream):
         detail_capture_id bigint, detail_at timestamp_ntz"""
     table_key = ("capture_id", "detail_url")
 
+    def part(self) -> Column:
+        """A link holds for one run only, so the events of earlier runs are not read again."""
+        return F.col("run_id")
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         is_link = F.col("page_kind") == "listing"
         usable = pages.usable_captures(arrivals, self.portals, ["listing", "detail"])
@@ -103,6 +116,10 @@ class DeadlineStream(_EventStream):
         n_extended bigint, n_advanced bigint, last_moved_at timestamp_ntz"""
     table_key = TENDER_KEY
 
+    def part(self) -> Column:
+        """IDs begin with their year, and a portal soon stops showing a tender, so past years fall out of use."""
+        return F.xxhash64("source", F.regexp_extract("tender_id", "^(20[0-9]{2})_", 1))
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         crawl = Crawl(arrivals, self.portals, self.templates)
         extracted = crawl.detail_loads(strict=True, fields=("tender_id", "bid_submission_end_date"))

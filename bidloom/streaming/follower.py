@@ -34,6 +34,8 @@ class Follower(ABC):
     table_name: str
     input_schema = TABLE_SCHEMAS["captures"]
     output_mode = "append"
+    # A table is rewritten as one batch once it has more than this many, so that no reader opens ever more files.
+    max_live_batches = 64
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         self.spark = spark
@@ -97,6 +99,7 @@ class TableFollower(Follower):
 
     def write(self, batch: DataFrame, tag: str) -> None:
         self.table.append(batch, tag)
+        self.table.compact_if_scattered(self.max_live_batches)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -289,6 +289,27 @@ class CrawlModel:
     def new_tenders(self):
         return unseen(self.enriched_tenders, self.known)
 
+    @property
+    def hourly_commits(self):
+        opened = indexed((page for page in self.reachable_pages if page.page_no == 1), ORG)
+        written, timed = grouped(self.new_tenders, ORG), []
+        for orgs in grouped(self.pending_orgs, "source run_id").values():
+            hour = 0
+            for org in orgs:
+                if page := opened.get(org.pick(ORG)):
+                    hour = max(hour, int((page.fetched_at - page.run_ts).total_seconds() // 3600))
+                timed.append(org(crawl_hour=hour))
+        return [
+            orgs[-1](n_orgs=len(orgs), n_written=sum(len(written[org.pick(ORG)]) for org in orgs))(
+                next_org_index=orgs[-1].org_pos + 1, last_org_name=orgs[-1].org_name
+            )
+            for orgs in grouped(timed, "source run_id crawl_hour").values()
+        ]
+
+    @property
+    def store_repair(self):
+        return [row(**plain.mended(row)) for row in self.store_dedup]
+
     @property
     def first_load(self):
         fresh = CrawlModel(self.data_dir)

@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime
 from urllib.parse import urljoin
 
-from bidloom.schema import FIELDS
+from bidloom.schema import AMOUNT_FIELDS, FIELDS, HEADERS
 
 ID_PATTERN = re.compile(r"\d{4}_[A-Z0-9]+_\d+_\d+")
 
@@ -86,3 +86,25 @@ def indexed(rows, names):
 
 def firsts(rows, names):
     return [group[0] for group in grouped(rows, names).values()]
+
+
+def mended(stored):
+    """The fields of a stored record that repairing changes, and their names as ``repaired``."""
+    glued = [name for name in FIELDS[4:] if name.endswith(("_days", "_date"))]
+    captions, changes = {HEADERS[name].encode().lower(): name for name in glued}, {}
+
+    def cut(value):
+        hits = sorted((value.lower().find(caption), caption) for caption in captions if caption in value.lower())
+        at, caption = hits[0] if hits else (len(value), b"")
+        return re.sub(r"^[\s:]+|[\s:]+$", "", value[:at].decode()), captions.get(caption), value[at + len(caption) :]
+
+    for name in glued:
+        own, other, rest = cut(stored[name].encode())
+        if other:
+            changes[name] = own
+            if not strip(stored[other]):
+                changes.setdefault(other, cut(rest)[0])
+    for name in AMOUNT_FIELDS:
+        if re.fullmatch(r"(\.[0-9]+){1,2}", strip(stored[name])):
+            changes[name] = strip(stored[name])[1:]
+    return changes | {"repaired": ",".join(name for name in FIELDS if changes.get(name, stored[name]) != stored[name])}

@@ -1,6 +1,8 @@
 """One installation from the first command to the last."""
 
+from bidloom.catalog import DIRECTORY_QUERY
 from bidloom.cli import main
+from bidloom.plans import reports, steps
 from tests.support.build import BASE_URL, tender_id, write_table
 from tests.support.compare import values_of
 
@@ -25,3 +27,20 @@ def test_commands_build_on_each_other(spark, site, tmp_path, capsys):
     assert values_of(spark.read.parquet(str(tmp_path / "known")), "tender_id") == [tender_id("A"), tender_id("B")]
     main(["export", home, str(tmp_path / "csv")])
     assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 2
+
+
+def test_a_new_installation_is_crawled_from_its_catalogue_alone(spark, site, tmp_path):
+    main(["init", str(tmp_path), "--portal", "P", BASE_URL])
+    assert set(values_of(steps.store_schema_check(spark, tmp_path), "status")) == {"ok"}
+    site.crawl({"Roads": ["A"]})
+    site.tables["captures"][0]["url"] += DIRECTORY_QUERY
+    portal = {page["url"]: page for page in site.tables["captures"]}
+    while frontier := reports.crawl_frontier(spark, tmp_path).collect():
+        path = tmp_path / "captures.parquet" / f"{len(portal)}.parquet"
+        write_table(path, "captures", [portal.pop(page.url) | {"run_id": page.run_id} for page in frontier])
+    main(["run", str(tmp_path)])
+    assert values_of(steps.conform_record(spark, tmp_path), "tender_id") == [tender_id("A")]
+    assert set(values_of(steps.store_schema_check(spark, tmp_path), "status", "n_null")) == {("ok", 0)}
+
+    main(["frontier", str(tmp_path), "--open-run", "2", "--to", str(tmp_path / "next")])
+    assert values_of(spark.read.parquet(str(tmp_path / "next")), "run_id", "page_kind") == [(2, "directory")]

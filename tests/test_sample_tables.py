@@ -5,7 +5,7 @@ import pytest
 from bidloom.plans import extraction, runs, upkeep
 from tests.support.compare import assert_same_rows
 
-QUERIES = [extraction.html_cells, runs.union_sources, upkeep.store_upsert]
+QUERIES = [extraction.html_cells, runs.union_sources, upkeep.store_upsert, upkeep.store_repair]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

@@ -7,9 +7,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.analytics import graphs
-from bidloom.operators import keyed
-from bidloom.plans import extraction, insights, upkeep
+from bidloom.analytics import graphs, refloats
+from bidloom.operators import keyed, sequential
+from bidloom.plans import extraction, insights, landing, upkeep
+from bidloom.sources.batches import BatchTable
 from tests.support.compare import assert_same_rows
 
 
@@ -84,6 +85,75 @@ def test_unwanted_detail_pages_are_dropped_before_the_parser(as_if_large, sample
     assert re.search(r"BroadcastHashJoin .*_word_no.*LeftSemi", above_the_scan)
 
 
+def bulky_rows_shuffled(frame, column):
+    """How many rows with this column the finished query's shuffles wrote."""
+    frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        name = node.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            waiting.append(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        else:
+            waiting += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
+def test_only_reloaded_pages_are_shuffled_for_their_cells(as_if_large, sample_dir, model_of):
+    cells = extraction.html_cells(as_if_large, sample_dir).where("row_pos + cell_pos = 0")
+    assert 0 < bulky_rows_shuffled(cells, "html") < len(model_of(sample_dir).current_pages) / 10
+
+
+def test_landing_shuffles_most_pages_only_to_write_them(as_if_large, sample_dir, model_of, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(BatchTable, "append", lambda table, rows, tag: shuffled.append(bulky_rows_shuffled(rows, "html")))
+    landing.capture_intake(as_if_large, sample_dir)
+    assert 0 < shuffled[0] < len(model_of(sample_dir).current_pages) / 10
+
+
+def test_directories_are_ranked_without_their_entries(as_if_large, sample_dir):
+    plan = final_plan(extraction.org_directory(as_if_large, sample_dir))
+    projected = re.findall(r"Exchange hashpartitioning\(.*_block.*\n.*Project \[(.*)\]", plan)
+    assert projected and not any(re.search(r"(^|, )entries#|AS entries#", columns) for columns in projected)
+
+
+def test_a_large_limit_per_key_is_first_applied_in_parts(spark):
+    firsts = keyed.first_rows(spark.range(9000).selectExpr("0 AS key", "id"), ["key"], ["id"], 1500, "nth")
+    assert sorted(firsts.collect()) == [(0, number, number + 1) for number in range(1500)]
+    assert final_plan(firsts).count("Window [") == 2
+
+
+@pytest.mark.parametrize(("n_orgs", "stretch_rows", "max_passes"), [(500, 10_000, 1), (7, 5, 4)])
+def test_a_chain_of_cuts_takes_at_most_one_pass_per_stretch(spark, monkeypatch, n_orgs, stretch_rows, max_passes):
+    walks, walk = [], sequential._walk
+    monkeypatch.setattr(sequential, "_walk", lambda stretches: walks.append(1) or walk(stretches))
+    # Each organisation lists its predecessor's ID and then its own twice, so every second one is cut at once.
+    rows = spark.range(3 * n_orgs).selectExpr(
+        "'P' AS source",
+        "1L AS run_id",
+        "int(id div 3) AS org_pos",
+        "1 AS page_no",
+        "int(id % 3) AS row_pos",
+        "string(org_pos - int(row_pos = 0)) AS tender_id",
+        "true AS has_detail",
+    )
+    reached = sequential.cut_in_turn(rows, stretch_rows).select("org_pos", "row_pos").collect()
+    assert sorted(reached) == [(org, row) for org in range(0, n_orgs, 2) for row in range(3)]
+    assert len(walks) <= max_passes
+
+
+def test_one_buyers_formulaic_titles_give_few_candidate_pairs(spark, monkeypatch):
+    random, candidates, similar = Random(1), [], refloats._similar
+    monkeypatch.setattr(refloats, "_similar", lambda pairs, titles: candidates.append(pairs.count()) or similar(pairs, titles))
+    formula = "construction and repair of approach road with side drains at"
+    titles = (" ".join([formula, *(f"place{n}" for n in random.sample(range(40), 8))]) for _ in range(3000))
+    rows = [(number, "P", str(number), "Roads", title) for number, title in enumerate(titles)]
+    refloats.earlier_attempts(spark.createDataFrame(rows, ["row_id", "source_website", "tender_id", "organisation", "title"]))
+    assert sum(candidates) < 3 * len(rows)
+
+
 def test_running_aggregates_carry_across_blocks(spark):
     rows = spark.range(200).selectExpr("id % 2 AS key", "id", "(id * 37 + 90) % 101 AS value")
     block = F.floor(F.col("id") / 7)

@@ -15,7 +15,7 @@ from bidloom.schema import FIELDS, HEADERS
 from bidloom.sources import capture_files, scratch, spreadsheets
 from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
-from bidloom.sources.tables import MAX_SETTINGS_ROWS, Tables
+from bidloom.sources.tables import DEFAULT_MAX_SETTINGS_ROWS, Tables
 from tests.support.build import tender_id
 from tests.support.compare import assert_same_rows, values_of
 
@@ -38,7 +38,7 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
 
 
 def test_an_oversized_settings_table_is_refused(spark, site, tmp_path):
-    for number in range(MAX_SETTINGS_ROWS):
+    for number in range(DEFAULT_MAX_SETTINGS_ROWS):
         site.portal(f"Portal {number}")
     with pytest.raises(ValueError, match="at most"):
         Tables(spark, site.write(tmp_path)).enabled_portals()
@@ -168,3 +168,30 @@ def test_saved_pages_join_their_manifest(spark, site, tmp_path):
     manifest = captures.drop("html").withColumn("file_name", F.format_string("page %d.html", "capture_id"))
     pages = capture_files.read_saved_pages(spark, manifest, str(tmp_path / "pages"))
     assert values_of(pages, "capture_id", "html") == [(1, "<p>₹\N{REPLACEMENT CHARACTER}"), (2, None)]
+
+
+def test_repair_moves_glued_values_and_is_settled_after_one_pass(spark, site, tmp_path):
+    site.stored(
+        "A",
+        bid_validity_days="90\xa0PERIOD OF WORK(days): 30 Published Date x",
+        published_date="then Period of Work(Days) 45",
+        bid_opening_date="Bid Submission End Date: other",
+        bid_submission_end_date=" kept ",
+        tender_fee_rs=" .1180.50 ",
+        emd_amount_rs=".5.",
+    )
+    tables = Tables(spark, site.write(tmp_path))
+    workspace = Workspace(spark, tmp_path, tables)
+    expected = {"tender_fee_rs": "1180.50", "bid_validity_days": "90", "period_of_work_days": "30"}
+    expected |= {"published_date": "then", "bid_opening_date": ""}
+    for repaired in (",".join(expected), ""):
+        upkeep.repair_store(workspace, tables.headers())
+        found = workspace.store.read().first().asDict()
+        assert found == found | expected | {"repaired": repaired, "emd_amount_rs": ".5.", "bid_submission_end_date": " kept "}
+
+
+def test_a_folder_lists_names_with_commas_and_spaces(spark, tmp_path):
+    names = ["a, b", "c,file", "{d}"]
+    for name in (*names, "_hidden"):
+        (tmp_path / "x,y" / name).mkdir(parents=True)
+    assert Folder(spark, tmp_path / "x,y").names() == names

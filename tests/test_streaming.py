@@ -6,10 +6,13 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bidloom.operators.records import known_ids
 from bidloom.plans.job import Workspace
+from bidloom.plans.upkeep import compact_store
 from bidloom.sources.store import ProgressLog
 from bidloom.sources.tables import Tables
 from bidloom.streaming.events import DeadlineStream, DetailMatchStream
+from bidloom.streaming.follower import Follower
 from bidloom.streaming.monitoring import HealthStream, SessionStream
 from bidloom.streaming.tables import KnownIdStream, PageStream, TenderStream
 from tests.support.build import tender_id, write_table
@@ -22,7 +25,8 @@ def follow(open_stream, deliveries, folder):
     inbox, output = str(folder / "inbox"), str(folder / "output")
     for number, rows in enumerate(deliveries):
         stream = open_stream(inbox, output)
-        write_table(Path(inbox, f"{number}.parquet"), "tenders" if isinstance(stream, KnownIdStream) else "captures", rows)
+        name = "tenders" if isinstance(stream, KnownIdStream) else "captures"
+        write_table(Path(inbox, f"{number}.parquet"), name, rows)
         if number == 1:
             crash_after_write(stream)
         open_stream(inbox, output).drain()
@@ -46,6 +50,12 @@ def in_two_parts(rows, overlap):
     return [shuffled[: len(rows) // 2 + overlap], shuffled[len(rows) // 2 :]]
 
 
+@pytest.fixture
+def compacting(monkeypatch):
+    """Makes the streams rewrite their tables at every chance."""
+    monkeypatch.setattr(Follower, "max_live_batches", 1)
+
+
 @pytest.fixture
 def tables(spark, data_dir):
     return Tables(spark, data_dir)
@@ -73,6 +83,7 @@ def test_links_find_their_detail_loads_whichever_arrives_first(follow_captures,
     assert_same_rows(stream.read(), model.stream_detail_matches)
 
 
+@pytest.mark.usefixtures("compacting")
 def test_deadline_moves_follow_fetch_order_not_arrival(follow_captures, tables, model):
     stream = follow_captures(DeadlineStream, tables.enabled_portals("standard"), tables.templates(["standard"]))
     assert_same_rows(stream.read(), model.stream_deadline_changes)
@@ -92,6 +103,31 @@ def test_id_index_counts_a_repeated_batch_once(spark, model, tmp_path):
     assert_same_rows(stream.read(), expected)
 
 
+def test_id_index_follows_a_real_store_through_a_compaction(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path / "home")
+    stream = KnownIdStream(spark, str(tmp_path / "home" / "tenders"), str(tmp_path / "index"))
+    for last in (2, 3):
+        records = spark.range(last).selectExpr("id", "'P' AS source_website", "string(id) AS tender_id")
+        workspace.store.add_unseen(records, ("id",), f"job{last}")
+        compact_store(workspace)
+        stream.drain()
+    assert_same_rows(known_ids(workspace.store.read()), stream.read().collect())
+    assert any((tmp_path / "index").rglob("*.changelog"))
+
+
+def test_a_batch_reads_no_events_of_runs_that_it_does_not_touch(spark, site, tmp_path):
+    tables = Tables(spark, site.write(tmp_path / "input"))
+    stream = DetailMatchStream(spark, str(tmp_path / "inbox"), str(tmp_path), tables.portals, tables.templates(["standard"]))
+    for run_id in (1, 2):
+        write_table(tmp_path / "inbox" / f"{run_id}.parquet", "captures", [site.listing("Roads", ["A"], run_id=run_id)])
+        stream.drain()
+        logged = list(Path(stream.events.folder.path).rglob("*.parquet"))
+        assert len(logged) == run_id
+        for file in logged:
+            file.write_text("made-up bytes that would fail any batch that read them")
+    assert values_of(stream.read(), "run_id") == [1, 2]
+
+
 def test_a_late_load_joins_two_sessions(spark, site, tmp_path):
     early = [site.capture("listing", "", None, seconds=second) for second in (0, 600, 1200, 2400, 3000, 3600, 4200.5)]
     other_run = [site.capture("detail", "", "x", run_id=2, seconds=second) for second in (*range(0, 3601, 600), 3601)]
@@ -101,6 +137,7 @@ def test_a_late_load_joins_two_sessions(spark, site, tmp_path):
     assert sessions == [(1, 1, 0, False), (1, 7, 1, False), (2, 8, 8, True)]
 
 
+@pytest.mark.usefixtures("compacting")
 def test_tender_stream_survives_crashes_and_a_crawl_that_comes_again(spark, site, tmp_path, monkeypatch):
     site.saved("1")
     site.crawl({"Done": ["SKIPPED"], "Roads": ["B", "A"], "Water": ["B", "W"]}, run_id=1)
