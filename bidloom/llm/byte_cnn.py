@@ -69,7 +69,8 @@ class ByteCnn:
         by_pooled = errors @ self.weights.T * (pooled > 0)
         by_filters = np.zeros_like(self.filters)
         for offset, table in enumerate(by_filters):
-            np.add.at(table, (np.take_along_axis(windows, peaks + offset, axis=1), np.arange(peaks.shape[1])), by_pooled)
+            seen = np.take_along_axis(windows, peaks + offset, axis=1)
+            np.add.at(table, (seen, np.arange(peaks.shape[1])), by_pooled)
         return by_filters * self._in_reach, pooled.T @ errors, errors.sum(axis=0)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:

@@ -35,7 +35,8 @@ def find_cues(split: Sentences, is_toxic: np.ndarray, limit: int, random: np.ran
     precision, is_supported = precision[candidates], is_certain[candidates] | has_certain_stem[stems[candidates]]
     cues, unexplained = {}, np.ones(len(is_toxic))
     while len(cues) < min(limit, len(candidates)):
-        partly, wholly = (np.bincount(words, (weights * by)[texts]) * precision for by in (unexplained, unexplained == 1))
+        partly = np.bincount(words, (weights * unexplained)[texts]) * precision
+        wholly = np.bincount(words, (weights * (unexplained == 1))[texts]) * precision
         gains = np.where(is_supported, partly, wholly * (wholly >= _MIN_GAIN))
         if not gains[best := gains.argmax()]:
             break
@@ -53,7 +54,7 @@ def _distinct_pairs(texts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, n
 def _evidence(
     texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, is_toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per term: its smoothed precision, 0 below ``MIN_ODDS``, and whether so many terms are unlikely to hold its like."""
+    """Per term: its smoothed precision, 0 below ``MIN_ODDS``, and whether it is beyond chance among so many terms."""
     n_toxic, n_harmless = (np.bincount(terms, (weights * side)[texts]) for side in (is_toxic, ~is_toxic))
     usual = np.clip(n_toxic.sum() / (n_toxic + n_harmless).sum(), 1e-6, 1 - 1e-6)
     share = np.clip(n_toxic / np.maximum(n_toxic + n_harmless, 1e-9), 1e-9, 1 - 1e-9)

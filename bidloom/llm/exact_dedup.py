@@ -127,7 +127,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged."""
     verdicts = materialise(find_copies(docs).withColumnRenamed("digest", "fingerprint"), "copies")
-    return apply_verdicts(docs, sha256(normalised_text()), verdicts.where("NOT kept"), verdicts.where("kept"), once=True)
+    fingerprint = sha256(normalised_text())
+    return apply_verdicts(docs, fingerprint, verdicts.where("NOT kept"), verdicts.where("kept"), once=True)
 
 
 def _locator() -> Column:

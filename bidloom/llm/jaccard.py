@@ -100,7 +100,7 @@ class JaccardJoin:
         prefix = F.slice("tokens", 1, F.greatest(longest_prefix, F.lit(0)).cast("int"))
         prefixes = self._linkable.select("node", "size", F.size("tokens").alias("n_tokens"), prefix.alias("prefix"))
         spread = prefixes.select("node", "size", "n_tokens", F.posexplode("prefix").alias("position", "token"))
-        return spread.select("token", "node", "size", (F.col("n_tokens") - F.col("position")).cast("long").alias("rest"))
+        return spread.selectExpr("token", "node", "size", "bigint(n_tokens - position) AS rest")
 
     def _indexed(self, postings: DataFrame) -> DataFrame:
         """The shorter prefixes within which a set must meet any partner that is at least as large."""

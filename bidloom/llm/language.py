@@ -65,7 +65,7 @@ def train_language_model(
         .withColumns({"draw": F.xxhash64(F.lit(seed), text), "room": room})
         .select("label", F.explode(F.array(*(F.substr(text, at, F.lit(WINDOW_BYTES)) for at in starts))).alias("text"))
     )
-    sample = balanced_sample(excerpts, max_windows, max_windows * WINDOW_BYTES * 4, seed)
+    sample = balanced_sample(excerpts, "text", max_windows, seed)
     rows = sample.where(text.rlike(_LETTER)).toArrow()
     languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
     network = ByteCnn(len(languages), filters_per_width, seed)

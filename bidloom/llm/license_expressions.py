@@ -5,7 +5,13 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 # How far a licence restricts reuse.
-PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, UNKNOWN, LIMITED_USE, PROPRIETARY = 0.0, 0.2, 0.4, 0.6, 0.7, 0.8, 1.0
+PUBLIC_DOMAIN = 0.0
+PERMISSIVE = 0.2
+WEAK_COPYLEFT = 0.4
+COPYLEFT = 0.6
+UNKNOWN = 0.7
+LIMITED_USE = 0.8
+PROPRIETARY = 1.0
 
 # Families of lower-cased identifiers. The longest one that an identifier starts with, up to a hyphen, decides.
 FAMILIES = {

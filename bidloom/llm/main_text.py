@@ -92,7 +92,8 @@ def _clean(pages: list[tuple[list[Block], int]], repetition: Repetition) -> list
     )
 
     def covered_on(min_pages: float) -> list[bool]:
-        return (np.bincount(word_blocks, n_pages >= min_pages) >= repetition.coverage * np.bincount(word_blocks)).tolist()
+        n_covered = np.bincount(word_blocks, n_pages >= min_pages)
+        return (n_covered >= repetition.coverage * np.bincount(word_blocks)).tolist()
 
     repeated = covered_on(2)
     template = covered_on(max(repetition.template_pages, repetition.template_share * len(distinct)))
@@ -133,7 +134,7 @@ def _choose(blocks: list[Block], zone: int, repeated: list[bool], template: list
     if zone != UNMARKED:
         # An article that is mostly "template" is rather a near copy of what most pages of its host show.
         n_own, n_all = (sum(len(blocks[number].text) for number in numbers) for numbers in (own, eligible))
-        is_near_copy = 2 * len(own) <= len(eligible) and 2 * n_own < n_all and all(repeated[n] for n in own[1:])
+        is_near_copy = 2 * len(own) < len(eligible) and 2 * n_own < n_all
         return [blocks[number].text for number in (eligible if is_near_copy else own)]
     # Without markup, the article is the container with the most unique text. A quotation among its paragraphs stays.
     unique_chars = Counter()

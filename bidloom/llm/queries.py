@@ -11,8 +11,7 @@ from bidloom.llm import exact_dedup, language, licenses, main_text, packing, qua
 from bidloom.llm.bpe import ByteBpe
 from bidloom.llm.jaccard import JaccardJoin
 from bidloom.llm.selection import is_held_out
-from bidloom.operators.keyed import narrow_towards
-from bidloom.sources.scratch import materialise, scratch_folder
+from bidloom.sources.scratch import scratch_folder
 
 N_SHARDS = 16
 
@@ -119,8 +118,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of the held-out ones."""
-    docs = read_table(spark, data_dir).select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~is_held_out())
-    labelled = materialise(narrow_towards(docs, labels, ["doc_id"]).join(labels, "doc_id"), "labelled")
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(labelled))
+    docs = read_table(spark, data_dir)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -1,6 +1,6 @@
 """Choosing documents: applying verdicts that were reached on narrow rows, and drawing training samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.keyed import look_up, narrow_towards, split_by_filter
@@ -30,17 +30,13 @@ def apply_verdicts(
     return cleared.union((chosen.dropDuplicates(["doc_id", "fingerprint"]) if once else chosen).select("row.*"))
 
 
-def balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows of ``(text, label)`` with ``max_bytes`` of text, even among the labels.
+def balanced_sample(labelled: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows of ``(key, label)``, shared evenly among the labels, each with its ``turn``.
 
-    ``prior`` is the number of rows that have the label. A hash of the text decides, so the sample and its
-    order do not depend on the partitioning, and a text with a million copies is drawn once at most.
+    A hash of the key decides, so the sample and its order do not depend on the partitioning.
     """
-    priors = materialise(labelled.groupBy("label").agg(F.count("*").alias("prior")), "labels")
-    quota = max_rows / max(priors.count(), 1)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2**53
-    drawn = look_up(labelled, priors, ["label"]).withColumn("turn", draw * F.col("prior"))
-    order = ["turn", "label", "text"]
-    first = drawn.where(F.col("turn") < quota).distinct().orderBy(*order).limit(max_rows)
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*order))
-    return first.withColumn("fits", bytes_so_far <= max_bytes).where("fits").select("text", "label", "prior")
+    sizes = materialise(labelled.groupBy("label").agg(F.count("*").alias("size")), "labels")
+    quota = max_rows / max(sizes.count(), 1)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
+    drawn = look_up(labelled, sizes, ["label"]).select((draw * F.col("size")).alias("turn"), "label", key)
+    return drawn.where(F.col("turn") < quota).distinct().orderBy(*drawn.columns).limit(max_rows)

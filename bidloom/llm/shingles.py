@@ -125,7 +125,7 @@ def _tally(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
-    """Tell each block which of its shingles, by their place in its sorted list, are in several texts, and in how many."""
+    """Tell each block the totals of its shingles that are in several texts, by their places in its sorted list."""
     keys, counts = _unpacked(tallies["keys"], np.uint32), _unpacked(tallies["counts"], np.uint32)
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))

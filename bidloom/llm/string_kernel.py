@@ -78,7 +78,7 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     """The words' unit vectors in sparse form: word, subsequence and weight. Spaces mark both ends of a word."""
     units = np.frombuffer("".join(f" {word} " for word in words).encode("utf-16-le"), np.uint16).astype(np.uint64)
     owners = ((np.cumsum(units == 0x20) - 1) // 2).astype(np.uint64)
-    # One integer holds the word (14 bits), three code units (48 bits) and the gap (2 bits), so that one sort groups all.
+    # One integer holds the word (14 bits), three code units (48 bits) and the gap (2 bits), so one sort groups all.
     heads, middles, tails = owners << 50 | units << 34, units << 18, units << 2
     keys = np.concatenate(
         [

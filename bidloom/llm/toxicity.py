@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.llm.cues import find_cues
@@ -26,6 +26,8 @@ MAX_TRAINING_BYTES = 12 << 20
 N_LANDMARKS = 384
 THRESHOLD = 0.5
 
+# No text may take up so much of the sample that fewer than this many would fit.
+_MIN_TRAINING_ROWS = 64
 _COST = 10.0
 _SENTENCES_PER_KIND = 2_500
 _CACHED_WORDS = 400_000
@@ -55,24 +57,38 @@ class ToxicityModel:
         return split.highest(split.totals(per_word), len(texts)) + self.bias
 
     def word_margins(self, words: list[str]) -> np.ndarray:
-        return np.concatenate([[], *(np.einsum("wl,l->w", rows, self.weights) for rows in self.landmarks.kernel(words))])
+        margins = (np.einsum("wl,l->w", rows, self.weights) for rows in self.landmarks.kernel(words))
+        return np.concatenate([[], *margins])
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
     n_landmarks: int = N_LANDMARKS,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1; rows with anything else are ignored).
+    """Learn from the texts for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1; other labels are ignored.
 
-    At most ``max_rows`` rows with ``max_bytes`` of text, up to half of them toxic, are collected for training.
+    At most ``max_rows`` texts with ``max_bytes`` in all, up to half of them toxic, are collected for training.
     Without both labels there is nothing to tell apart, and every text then gets the same low score.
     """
-    rows = labelled.select(whole_text().alias("text"), F.col("toxic").cast("int").alias("label"))
-    usable = rows.where(F.col("label").isin(0, 1) & (F.octet_length("text") <= max_bytes // 16))
-    sample = balanced_sample(usable, max_rows, max_bytes, seed).toArrow()
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    drawn = F.broadcast(balanced_sample(usable, "doc_id", max_rows, seed))
+    order, size = ["turn", "label", "text"], F.octet_length("text")
+    sample = (
+        docs.select("doc_id", "text")
+        .join(drawn, "doc_id")
+        .groupBy("label", whole_text().alias("text"))
+        .agg(F.min("turn").alias("turn"))
+        .where(size <= max_bytes // _MIN_TRAINING_ROWS)
+        .orderBy(*order)
+        .limit(max_rows)
+        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*order)))
+        .where(F.col("bytes_so_far") <= max_bytes)
+        .toArrow()
+    )
     return fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, n_landmarks, seed)
 
 

@@ -30,7 +30,8 @@ def test_safe_boundaries_leave_the_matches_of_the_pattern_alone(text, size):
 
 
 def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, library):
-    rows = [(1, "It's <|endoftext|>  \n\n  漢字，漢字。 12²x" * 9), (2, "a" + "\n" * 99 + " b" + " " * 50), *odd_rows()]
+    rows = [(1, "It's <|endoftext|>  \n\n  漢字，漢字。 12²x" * 9), (2, "a" + "\n" * 99 + " b" + " " * 50)]
+    rows += odd_rows()
     docs, bpe = with_clashing_columns(documents(spark, rows)), ByteBpe(spark, segment_chars=7)
     expected = [(row[0], library.encode_ordinary(row[1] or ""), (row[1] or "").encode()) for row in rows]
     encoded = bpe.encode(docs.selectExpr("*", "1 AS token_ids"))

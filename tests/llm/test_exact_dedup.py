@@ -21,9 +21,10 @@ def verdicts(stream):
 
 
 def test_only_a_to_z_is_folded_and_the_largest_id_stays(spark):
-    rows = [(1, "Same Text"), (7, "sAME tEXT"), (3, "ÉTÉ"), (4, "Été"), (5, "ÉtÉ"), (6, None), (2, ""), (None, "")]
+    rows = [(1, "Same Text"), (7, "sAME tEXT"), (3, "ÉTÉ"), (4, "Été"), (5, "ÉtÉ")]
+    rows += [(6, None), (2, ""), (None, "")]
     found = {row.doc_id: row for row in find_copies(documents(spark, rows)).collect()}
-    assert {doc_id: row.keep_id for doc_id, row in found.items()} == {1: 7, 7: 7, 3: 5, 5: 5, 4: 4, 6: 6, 2: 6, None: 6}
+    assert {key: row.keep_id for key, row in found.items()} == {1: 7, 7: 7, 3: 5, 5: 5, 4: 4, 6: 6, 2: 6, None: 6}
     assert {doc_id for doc_id, row in found.items() if row.kept} == {7, 5, 4, 6}
     assert (found[2].group_size, found[3].digest) == (3, hashlib.sha256("ÉtÉ".encode()).hexdigest())
 

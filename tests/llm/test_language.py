@@ -5,7 +5,7 @@ import pytest
 from bidloom.llm import language
 from bidloom.llm.byte_cnn import ByteCnn, cut_windows
 from bidloom.llm.selection import balanced_sample
-from tests.llm.support import SYLLABLES, documents, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.support import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 
 TRAINING_ROWS = [(number, prose(number, 60, lang), lang, "web") for number, lang in enumerate(list(SYLLABLES) * 40)]
 
@@ -61,7 +61,7 @@ def test_without_labels_nothing_is_identified_and_prose_stays(spark):
 
 def test_the_sample_is_bounded_balanced_and_independent_of_the_partitioning(spark):
     rows = spark.range(5000).selectExpr("concat('text ', id) AS text", "if(id % 50 = 0, 'rare', 'common') AS label")
-    sample = balanced_sample(rows, max_rows=100, max_bytes=800, seed=1).collect()
-    assert 750 < sum(len(row.text) for row in sample) <= 800
+    sample = balanced_sample(rows, "text", max_rows=100, seed=1).collect()
+    assert 80 < len(sample) <= 100
     assert 30 < sum(row.label == "rare" for row in sample) < 60
-    assert unordered(sample) == unordered(balanced_sample(rows.repartition(7), 100, 800, seed=1).collect())
+    assert sample == balanced_sample(rows.repartition(7), "text", 100, seed=1).collect()

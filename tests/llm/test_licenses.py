@@ -42,7 +42,8 @@ def test_places_equal_those_of_a_search_word_by_word(spark):
         return len(words), sorted(s for s in starts if words[s[0] : s[0] + len(s[1].split())] == s[1].split())
 
     random = Random(1)
-    pieces = ["CC BY-NC", "cc by", "nc", "4.0", "under the MIT", "License", "Apache License,\nVersion 2", "é", "_", "K"]
+    pieces = ["CC BY-NC", "cc by", "nc", "4.0", "under the MIT", "License", "Apache License,\nVersion 2"]
+    pieces += ["é", "_", "K"]
     texts = ("".join(random.choice(pieces) + random.choice(["", " ", " -- "]) for _ in range(40)) for _ in range(100))
     rows = [*enumerate(texts), *odd_rows()]
     found = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
@@ -59,4 +60,5 @@ def test_tags_and_notices_give_labels_and_the_strictest_score(spark):
         None,
     ]
     found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").select("labels", "score")
-    assert found.collect() == [("gpl-3.0-only,mit", 0.2), ("all-rights-reserved,invalid-expression", 1), ("", 0), ("", 0)]
+    expected = [("gpl-3.0-only,mit", 0.2), ("all-rights-reserved,invalid-expression", 1), ("", 0), ("", 0)]
+    assert found.collect() == expected

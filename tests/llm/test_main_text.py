@@ -77,7 +77,8 @@ def test_markup_names_furniture_that_never_repeats(spark):
 
 def test_odd_pages_have_a_defined_result(spark):
     long_text = prose("long", 60_000)
-    rows = [(1, None, None), (2, "", ""), (3, "no url", "<nav>Menu</nav>"), (4, "http://x", "<p>a</p><article></article>")]
+    rows = [(1, None, None), (2, "", ""), (3, "no url", "<nav>Menu</nav>")]
+    rows += [(4, "http://x", "<p>a</p><article></article>")]
     rows += [(None, None, "plain"), (5, "http://y", f"<p>{long_text}"), (5, "http://y", f"<p>{long_text}")]
     expected = [(1, ""), (2, ""), (3, ""), (4, ""), (None, "plain"), (5, long_text), (5, long_text)]
     assert extract(spark, rows) == unordered(expected)

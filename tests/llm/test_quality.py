@@ -38,8 +38,8 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
     rows = [(number, prose(number, 80), "aa", "news") for number in range(500)]
     rows += [(500 + number, with_symbols(prose(number, 80)), "aa", "forum") for number in range(110)]
     probe = with_symbols(prose("probe", 80))
-    rows += [(900, probe, "aa", "news"), (901, probe, "aa", "forum"), (902, probe, "aa", "tiny"), (903, probe, "zz", "x")]
-    rows += [(904, prose("shouting", 80).upper(), "aa", "news")]
+    rows += [(900, probe, "aa", "news"), (901, probe, "aa", "forum"), (902, probe, "aa", "tiny")]
+    rows += [(903, probe, "zz", "x"), (904, prose("shouting", 80).upper(), "aa", "news")]
     rejected = quality.judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id", "failed_rules")
     assert dict(rejected.collect()) == {900: "symbols", 902: "symbols", 903: "symbols", 904: "capitals"}
 
@@ -52,7 +52,7 @@ def test_filtering_keeps_good_rows_unchanged_even_if_repeated_or_sharing_an_id(s
 
 def test_merged_sketches_give_quantiles_within_the_relative_error(spark):
     values = np.concatenate([np.zeros(300), np.random.default_rng(1).lognormal(0, 3, 1700)])
-    rows = spark.createDataFrame([("all", n % 7, float(value)) for n, value in enumerate(values)], ["k", "part", "value"])
+    rows = spark.createDataFrame([(0, n % 7, float(value)) for n, value in enumerate(values)], ["k", "part", "value"])
     wanted = {"low": 0.1, "middle": 0.5, "high": 0.99}
     [found] = sketches.quantiles(sketches.sketch(rows, ["k", "part"], "value"), ["k"], wanted).collect()
     exact = np.quantile(values, list(wanted.values()), method="inverted_cdf")

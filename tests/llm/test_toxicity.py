@@ -20,7 +20,8 @@ def trained(spark):
     harmless = [(f"{prose(n, 15)}. A dim block, {prose(-n, 15)}.", 0) for n in range(200)]
     toxic = [(f"{prose(n, 15)}. {prose(-n, 6)} {INSULTS[n % 3]} {prose(n / 2, 6)}.", 1) for n in range(200, 245)]
     rows = [*harmless, *toxic, toxic[0], (None, 1), ("", 0), ("dimwit", None), ("the", 7)]
-    return toxicity.train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"), n_landmarks=64)
+    labelled = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.train_toxicity_model(with_clashing_columns(labelled), labelled, n_landmarks=64)
 
 
 def plain_kernel(one, other):
@@ -71,5 +72,11 @@ def test_insults_are_found_through_gaps_insertions_and_long_texts(spark, trained
 
 def test_without_both_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "dimwit"), (2, None)])
-    one_sided = toxicity.train_toxicity_model(docs.selectExpr("text", "1 AS toxic"))
+    one_sided = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "1 AS toxic"))
     assert [row.predicted for row in toxicity.score_toxicity(docs, one_sided).collect()] == [0, 0]
+
+
+def test_the_training_sample_keeps_to_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, *settings: texts.to_pylist())
+    rows = spark.range(1000).selectExpr("id AS doc_id", "lpad(id, 10, 'x') AS text", "id % 2 AS toxic")
+    assert len(toxicity.train_toxicity_model(rows, rows, max_rows=500, max_bytes=1005)) == 100
