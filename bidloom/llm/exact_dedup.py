@@ -18,7 +18,8 @@ from bidloom.sources.batches import BatchTable
 from bidloom.sources.scratch import materialise, scratch_folder, scratch_scope
 from bidloom.streaming.follower import Follower
 
-FILES_PER_BATCH = 1024
+# Each batch reads again the files that its hits point into, so a table of any size is streamed in this many.
+N_BATCHES = 2
 
 # ``variant`` is empty for the text that the state points to. Another text with that digest is told by its bytes.
 _LEDGER_SCHEMA = "doc_id bigint, locator struct<file: string, row: bigint>, digest string, variant string"
@@ -87,6 +88,10 @@ class DedupStream(Follower):
             "digest",
         )
 
+    def stored(self) -> DataFrame:
+        """The documents that are in the inbox now."""
+        return self.spark.read.schema(self.input_schema).parquet(self.inbox, recursiveFileLookup=True)
+
     def _compare_bytes(self, hits: DataFrame) -> DataFrame:
         contents = self._fetch(hits.select(F.explode(F.array("locator", "first")).alias("locator")))
         own = hits.join(contents, "locator", "left")
@@ -99,13 +104,12 @@ class DedupStream(Follower):
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """The texts at these locators. Only their files are opened, whose names the stream has listed anyway."""
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        inbox = self.spark.read.schema(self.input_schema).parquet(self.inbox, recursiveFileLookup=True)
-        stored = inbox.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
-        found = narrow_towards(stored, wanted, ["locator"])
+        opened = self.stored().where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
+        found = narrow_towards(opened, wanted, ["locator"])
         return materialise(found.select("locator", normalised_text().alias("content")), "contents")
 
 
-def find_copies_in_files(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def find_copies_in_files(spark: SparkSession, path: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream a Parquet table through a new ``DedupStream`` and return its verdict on every row.
 
     Texts are equal if identical after lower-casing A to Z; null equals empty. Of equal texts the row with the
@@ -113,7 +117,8 @@ def find_copies_in_files(spark: SparkSession, path: str, files_per_batch: int =
     are not read, and an empty table gives an empty result.
     """
     stream = DedupStream(spark, path, scratch_folder(spark, "dedup"))
-    stream.drain(files_per_batch, state_partitions=spark.sparkContext.defaultParallelism)
+    n_files = len(stream.stored().inputFiles())
+    stream.drain(-(-n_files // n_batches), state_partitions=spark.sparkContext.defaultParallelism)
     return stream.read()
 
 

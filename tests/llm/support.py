@@ -37,7 +37,7 @@ def with_clashing_columns(rows):
 
 def odd_rows(first_id=1000):
     """Nulls in every column, texts without words, a very long text and a row that is there twice."""
-    texts = [None, "", " \t\n\v\f\r", "\x00", "one", "no break here \U0001f600", prose("long", 40_000)]
+    texts = [None, "", " \t\n\v\f\r", "\x00", "one", "no\xa0break\u2003here \U0001f600", prose("long", 40_000)]
     rows = [(first_id + number, text, "aa", "web") for number, text in enumerate(texts)]
     repeated = (first_id + 50, prose("repeated", 80), None, None)
     return [*rows, repeated, repeated, (None, prose("nameless", 80), "aa", None)]

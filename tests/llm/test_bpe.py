@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from bidloom.llm.bpe import DEFAULT_RANK_FILE, FOLDER_VARIABLE, SPLIT_PATTERN, ByteBpe, safe_segments
 from tests.llm.support import documents, odd_rows, unordered, with_clashing_columns
 
-TRICKY = st.lists(st.sampled_from([*"as'tll1²é漢.!，  \n\r\t\x1c\x85 ́\U0001f600", "'re", "<|endoftext|>"]))
+TRICKY = st.lists(st.sampled_from([*"as'tll1²é漢.!，  \n\r\t\x1c\x85\xa0\u0301\U0001f600", "'re", "<|endoftext|>"]))
 
 
 @pytest.fixture(scope="module")

@@ -26,7 +26,7 @@ def with_symbols(text):
 
 def test_counts_equal_those_of_plain_python(spark):
     random = Random(1)
-    pieces = ["a", "B", "é#", "<|>", " ", " ", "\n", "\n", "\t", "\r", " ", "\x1c"]
+    pieces = ["a", "B", "é#", "<|>", " ", " ", "\n", "\n", "\t", "\r", "\xa0", "\x1c"]
     rows = [(number, "".join(random.choices(pieces, k=random.randrange(300)))) for number in range(150)]
     half_repeated = " ".join(["x y z"] * 10 + [f"w{number}" for number in range(30)])
     rows += [(200, half_repeated), (201, half_repeated.removesuffix(" w29")), *odd_rows()]
