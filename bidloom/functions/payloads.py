@@ -10,7 +10,7 @@ import pyarrow as pa
 
 
 def read_payloads(payloads: pa.Array, shape: pa.DataType) -> pa.Array:
-    """Each payload under ``shape``, or null unless it is one complete JSON value. Of repeated members the last counts."""
+    """Each payload under ``shape``, or null unless it is one whole JSON value. Of repeated members the last counts."""
     return pa.array([_shaped(_parse(payload.as_py()), shape) for payload in payloads], shape)
 
 

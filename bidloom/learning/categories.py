@@ -67,5 +67,5 @@ def _word_votes(training: DataFrame, priors: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.max(F.struct(lift.alias("lift"), "label")).alias("best"))
         .where("best.lift > 0")
-        .select("word", F.col("best.label").alias("category"), F.ceil(F.pow("best.lift", 2) * _FULL_VOTE).alias("weight"))
+        .selectExpr("word", "best.label AS category", f"ceil(pow(best.lift, 2) * {_FULL_VOTE}) AS weight")
     )

@@ -45,7 +45,8 @@ class HtmlExtractor:
             tenders = records.within_quota(followed, options.max_per_org)
             failures = rejects.failed_organisations(organisations).union(rejects.failed_tenders(tenders))
             if number == 0:
-                failures = failures.union(rejects.failed_directories(self._runs(portals), crawl.directory_pages, portals))
+                runs = self._runs(portals)
+                failures = failures.union(rejects.failed_directories(runs, crawl.directory_pages, portals))
             progress = None if options.strict else directories.progress_after(organisations)
             yield Harvest(tenders.where("has_detail"), records.CRAWL_ORDER, failures, progress)
             discard(followed)
@@ -101,7 +102,7 @@ def _resume(crawl: Crawl, job: Job) -> DataFrame:
 
 
 def _stretches(visits: DataFrame, options: RunOptions) -> list[Column]:
-    """A condition on the visits for each commit, in order. There is always one, for the rejects of a job without work."""
+    """A condition on the visits for each commit, in order. Even a job without work has one, for its rejects."""
     if not options.hourly:
         return [F.col("stretch") == stretch for stretch in range(options.commits)]
     return [
@@ -114,8 +115,8 @@ def _stretches(visits: DataFrame, options: RunOptions) -> list[Column]:
 def _sweep(crawl: Crawl, job: Job) -> DataFrame:
     """Every organisation, with its listing uncut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
-    uncut = listings.visit(organisations, crawl.listing_pages)
-    return materialise(uncut.selectExpr("*", "false AS hit_known", "0 AS stretch", "bigint(NULL) AS crawl_hour"), "visits")
+    uncut = listings.visit(organisations, crawl.listing_pages).withColumn("hit_known", F.lit(False))
+    return materialise(uncut.selectExpr("*", "0 AS stretch", "bigint(NULL) AS crawl_hour"), "visits")
 
 
 def _unknown_rows(crawl: Crawl, job: Job, visits: DataFrame) -> DataFrame:

@@ -157,8 +157,10 @@ class TenderStore:
         return parts
 
     def _fresh_row_id(self) -> Column:
-        highest = self.read().agg(F.zeroifnull(F.max("row_id"))).scalar()
-        return highest + 1 + F.monotonically_increasing_id()
+        """IDs rise from batch to batch, so only the latest one with rows is read for the highest."""
+        latest_first = (self._table.scan([batch]) for batch in reversed(self._table.live_batches()))
+        latest = next((rows for rows in latest_first if not rows.isEmpty()), None) or self.read()
+        return latest.agg(F.zeroifnull(F.max("row_id"))).scalar() + 1 + F.monotonically_increasing_id()
 
     @staticmethod
     def _shaped(rows: DataFrame) -> DataFrame:

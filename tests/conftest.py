@@ -14,6 +14,20 @@ from tests.support.model import Model
 DATASETS = os.environ.get("TEST_DATASETS", "awkward1").split(",")
 
 
+class Collected(list):
+    """The rows of a query, with the types of its columns."""
+
+    def __init__(self, frame):
+        super().__init__(frame.collect())
+        self.dtypes = frame.dtypes
+
+
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -35,14 +49,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The given tables, at a size that is enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session", params=DATASETS)
 def data_dir(request, tmp_path_factory):
     if request.param.startswith("awkward"):
         return awkward_site(request.param).write(tmp_path_factory.mktemp(request.param))
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return given_tables(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +65,7 @@ def result_of(request, spark, data_dir):
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(max_workers=4)
     results = {
-        query: pool.submit(lambda query=query: query(spark, data_dir).collect())
+        query: pool.submit(lambda query=query: Collected(query(spark, data_dir)))
         for query in dict.fromkeys(case["query"] for case in cases)
     }
     yield lambda query: results[query].result()

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.analytics import graphs, refloats
-from bidloom.operators import keyed, sequential
+from bidloom.operators import feeds, keyed, sequential
 from bidloom.plans import extraction, insights, landing, upkeep
 from bidloom.sources.batches import BatchTable
+from bidloom.sources.tables import Tables
 from tests.support.compare import assert_same_rows
 
 
@@ -108,11 +109,15 @@ def test_only_reloaded_pages_are_shuffled_for_their_cells(as_if_large, sample_di
 
 def test_landing_shuffles_most_pages_only_to_write_them(as_if_large, sample_dir, model_of, monkeypatch):
     shuffled = []
-    monkeypatch.setattr(BatchTable, "append", lambda table, rows, tag: shuffled.append(bulky_rows_shuffled(rows, "html")))
+    monkeypatch.setattr(BatchTable, "append", lambda _, rows, tag: shuffled.append(bulky_rows_shuffled(rows, "html")))
     landing.capture_intake(as_if_large, sample_dir)
     assert 0 < shuffled[0] < len(model_of(sample_dir).current_pages) / 10
 
 
+def test_each_payload_is_parsed_once(spark, sample_dir):
+    assert final_plan(feeds.with_bids(Tables(spark, sample_dir).read("feed_pages"))).count("read(") == 1
+
+
 def test_directories_are_ranked_without_their_entries(as_if_large, sample_dir):
     plan = final_plan(extraction.org_directory(as_if_large, sample_dir))
     projected = re.findall(r"Exchange hashpartitioning\(.*_block.*\n.*Project \[(.*)\]", plan)
@@ -146,11 +151,14 @@ def test_a_chain_of_cuts_takes_at_most_one_pass_per_stretch(spark, monkeypatch,
 
 def test_one_buyers_formulaic_titles_give_few_candidate_pairs(spark, monkeypatch):
     random, candidates, similar = Random(1), [], refloats._similar
-    monkeypatch.setattr(refloats, "_similar", lambda pairs, titles: candidates.append(pairs.count()) or similar(pairs, titles))
+    monkeypatch.setattr(
+        refloats, "_similar", lambda pairs, titles: candidates.append(pairs.count()) or similar(pairs, titles)
+    )
     formula = "construction and repair of approach road with side drains at"
     titles = (" ".join([formula, *(f"place{n}" for n in random.sample(range(40), 8))]) for _ in range(3000))
     rows = [(number, "P", str(number), "Roads", title) for number, title in enumerate(titles)]
-    refloats.earlier_attempts(spark.createDataFrame(rows, ["row_id", "source_website", "tender_id", "organisation", "title"]))
+    columns = ["row_id", "source_website", "tender_id", "organisation", "title"]
+    refloats.earlier_attempts(spark.createDataFrame(rows, columns))
     assert sum(candidates) < 3 * len(rows)
 
 

@@ -187,7 +187,8 @@ def test_repair_moves_glued_values_and_is_settled_after_one_pass(spark, site, tm
     for repaired in (",".join(expected), ""):
         upkeep.repair_store(workspace, tables.headers())
         found = workspace.store.read().first().asDict()
-        assert found == found | expected | {"repaired": repaired, "emd_amount_rs": ".5.", "bid_submission_end_date": " kept "}
+        assert found == found | expected | {"repaired": repaired}
+        assert (found["emd_amount_rs"], found["bid_submission_end_date"]) == (".5.", " kept ")
 
 
 def test_a_folder_lists_names_with_commas_and_spaces(spark, tmp_path):

@@ -117,7 +117,8 @@ def test_id_index_follows_a_real_store_through_a_compaction(spark, tmp_path):
 
 def test_a_batch_reads_no_events_of_runs_that_it_does_not_touch(spark, site, tmp_path):
     tables = Tables(spark, site.write(tmp_path / "input"))
-    stream = DetailMatchStream(spark, str(tmp_path / "inbox"), str(tmp_path), tables.portals, tables.templates(["standard"]))
+    folders = str(tmp_path / "inbox"), str(tmp_path / "output")
+    stream = DetailMatchStream(spark, *folders, tables.portals, tables.templates(["standard"]))
     for run_id in (1, 2):
         write_table(tmp_path / "inbox" / f"{run_id}.parquet", "captures", [site.listing("Roads", ["A"], run_id=run_id)])
         stream.drain()
@@ -151,7 +152,7 @@ def test_tender_stream_survives_crashes_and_a_crawl_that_comes_again(spark, site
             Workspace(spark, output, tables), inbox, tables.enabled_portals(), tables.templates(["standard"])
         )
 
-    write_table(tmp_path / "inbox" / "0.parquet", "captures", first_run)
+    write_table(tmp_path / "inbox" / "first [1] 100%.parquet", "captures", first_run)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(ProgressLog, "save")
         open_stream(str(tmp_path / "inbox"), str(tmp_path / "output")).drain()
