@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bidloom.analytics.graphs import connected_components
 from bidloom.llm.selection import apply_verdicts
-from bidloom.llm.shingles import BLOCK_BYTES, shingle, text_digest
+from bidloom.llm.shingles import BLOCK_BYTES, PARITY_WORDS, shingle, text_digest
 from bidloom.operators.keyed import look_up
 from bidloom.sources.scratch import materialise
 
@@ -114,6 +114,16 @@ class JaccardJoin:
     def _lengths_allow(self) -> Column:
         return F.least("size", "other_size") * self._of >= self._shared * F.greatest("size", "other_size")
 
+    def _parities_allow(self) -> Column:
+        """The bitmap filter of Sandes et al. (2020), which thins out families of texts that just fail to link.
+
+        Two sets differ in the shingles that no other text has, and in at least as many more as their parities do.
+        """
+        flipped = (F.expr(f"bit_count(parities[{word}] ^ other_parities[{word}])") for word in range(PARITY_WORDS))
+        n_differing = F.col("n_own") + F.col("other_n_own") + sum(flipped)
+        sizes = F.col("size") + F.col("other_size")
+        return n_differing * (self._of + self._shared) <= (self._of - self._shared) * sizes
+
     def _pairs_with_leaders(self, postings: DataFrame) -> DataFrame:
         """A token's leader has the least that is rarer, as the original has among its edited copies."""
         standing = F.struct((-F.col("rest") / F.col("size")).alias("rank"), "node", "size", "rest")
@@ -121,14 +131,28 @@ class JaccardJoin:
         return self._candidates(look_up(postings, _as_other(leaders.select("token", "leader.*")), ["token"]))
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """All candidates with different roots. A set meets a group's members only if the best of them would do."""
-        indexed = self._indexed(postings).withColumnRenamed("root", "other_root")
-        bounds = indexed.groupBy("token", "other_root").agg(
-            F.min("size").alias("other_size"), F.max("rest").alias("other_rest")
+        """All candidates with different roots. The largest group under a token is never joined with itself."""
+        indexed = self._indexed(postings)
+        best = F.min("size").alias("size"), F.max("rest").alias("rest")
+        per_token = (
+            indexed.groupBy("token", "root")
+            .agg(F.count("*").alias("n"), *best)
+            .groupBy("token")
+            .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("n_roots"), *best)
+            .withColumnsRenamed({"size": "other_size", "rest": "other_rest"})
         )
-        hopeful = postings.join(bounds, "token").where((F.col("root") != F.col("other_root")) & self._positions_allow())
-        met = hopeful.drop("other_size", "other_rest").join(_as_other(indexed, "other_root"), ["token", "other_root"])
-        return self._candidates(met.where(F.struct("other_size", "other") < F.struct("size", "node")))
+        in_largest = F.col("root") == F.col("largest")
+        sides = F.array_compact(F.array(F.when(~in_largest, True), F.when(F.col("n_roots") > 1, False)))
+        # A set meets those under a token only if the best of them would do.
+        hopeful = look_up(postings, per_token, ["token"]).where(self._positions_allow())
+        probes = materialise(hopeful.select(*postings.columns, "largest", F.explode(sides).alias("side")), "probes")
+        members = look_up(indexed, probes.select("token", "largest").distinct(), ["token"])
+
+        outlines = self._linkable.select("node", (F.col("size") - F.size("tokens")).alias("n_own"), "parities")
+        others = _as_other(members.withColumn("side", in_largest).drop("largest").join(outlines, "node"))
+        met = probes.join(outlines, "node").join(others, ["token", "side"])
+        is_wanted = F.expr("root != other_root AND (other_size < size OR other_size = size AND other < node)")
+        return self._candidates(met.where(is_wanted & self._parities_allow()))
 
     def _candidates(self, met: DataFrame) -> DataFrame:
         """Each pair that passes the filters once, with the rarest token at which it met."""
@@ -185,5 +209,6 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _as_other(postings: DataFrame, *kept: str) -> DataFrame:
-    return postings.selectExpr("token", "node AS other", "size AS other_size", "rest AS other_rest", *kept)
+def _as_other(postings: DataFrame) -> DataFrame:
+    described = ("size", "rest", "root", "n_own", "parities")
+    return postings.withColumnsRenamed({"node": "other"} | {name: f"other_{name}" for name in described})

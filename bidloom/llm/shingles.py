@@ -22,6 +22,7 @@ from bidloom.llm.texts import offsets_of, ranks_within, run_starts, slices, spli
 from bidloom.sources.scratch import materialise
 
 BLOCK_BYTES = 4 << 20
+PARITY_WORDS = 8
 
 _BLOCKS_PER_BUCKET = 2
 _TEXT_OVERHEAD = 64
@@ -32,10 +33,10 @@ _LEVELS_PER_DOUBLING = 3
 
 
 class Shingled(NamedTuple):
-    """``members`` has ``(doc_id, digest)`` of each row; ``sets`` has ``(digest, node, size, tokens)`` of each text.
+    """``members`` has each row's ``(doc_id, digest)``, and ``sets`` each text's ``(digest, node, size, tokens)``.
 
     ``tokens`` lists, in ascending order, only the shingles that another text may have too. The rest are the
-    rarest of all and can meet nothing, so they count only in ``size``.
+    rarest of all and can meet nothing, so they count only in ``size``. Each token flips one bit of ``parities``.
     """
 
     members: DataFrame
@@ -65,7 +66,7 @@ def shingle(docs: DataFrame, width: int, min_shared: float, block_bytes: int = B
     tallies = by_block.applyInArrow(tally, "bucket long, block long, start long, keys binary, counts binary")
     answers = tallies.groupBy("bucket").applyInArrow(_add_up, "block long, places binary, totals binary")
     sets = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        rank, "digest binary, node long, size long, tokens array<long>"
+        rank, "digest binary, node long, size long, tokens array<long>, parities array<long>"
     )
     return Shingled(members.drop("weight"), materialise(sets, "sets"))
 
@@ -155,12 +156,15 @@ def _rank(block: pa.Table, answers: pa.Table, width: int, min_shared: float) ->
     tokens = levels << _HASH_BITS | (hashes[is_listed] >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
     owners = owners[is_listed]
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    parities = np.zeros((len(texts), PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(parities, (owners, (tokens >> 6) % PARITY_WORDS), 1 << (tokens & 63))
     return pa.table(
         {
             "digest": texts["digest"],
             "node": (block["block"][0].as_py() << 32) + np.arange(len(texts)),
             "size": sizes,
             "tokens": pa.ListArray.from_arrays(offsets, tokens[np.lexsort((tokens, owners))]),
+            "parities": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * PARITY_WORDS, parities.ravel()),
         }
     )
 

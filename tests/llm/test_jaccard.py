@@ -70,17 +70,29 @@ def test_the_filters_lose_no_link(spark, width, percent):
     assert unordered(found) == unordered((*pair, value) for pair, value in all_links(rows, width, percent).items())
 
 
-def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
-    random, original, verified = Random(3), prose("original", 120), []
-    verify = JaccardJoin._verify
-    monkeypatch.setattr(
-        JaccardJoin, "_verify", lambda self, pairs: verified.extend(pairs.collect()) or verify(self, pairs)
-    )
+@pytest.fixture
+def verified(monkeypatch):
+    """Collects the pairs that are sent to verification."""
+    pairs, verify = [], JaccardJoin._verify
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda self, sent: pairs.extend(sent.collect()) or verify(self, sent))
+    return pairs
+
+
+def test_a_large_group_of_near_copies_costs_few_pairs(spark, verified):
+    random, original = Random(3), prose("original", 120)
     rows = [(0, original), *((number, edited(original, random, 2)) for number in range(1, 1500))]
     assert JaccardJoin(documents(spark, rows)).groups().where("component_id = 0").count() == 1500
     assert len({(pair.node, pair.other) for pair in verified}) == len(verified) < 4 * len(rows)
 
 
+def test_a_large_family_that_just_fails_to_link_costs_few_pairs(spark, verified):
+    random, original = Random(4), prose("original", 200)
+    rows = [(number, edited(original, random, 6)) for number in range(600)]
+    found = JaccardJoin(documents(spark, rows)).groups().select("doc_id", "component_id")
+    assert dict(found.collect()) == components(rows)
+    assert len(verified) < len(rows) ** 2 / 50
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     text = prose("text", 100)
     rows = [*odd_rows(), (5, text), (9, text), (3, text + " more"), (3, prose("other", 60)), (None, text + " too")]
