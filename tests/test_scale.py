@@ -13,6 +13,7 @@ from bidloom.plans import extraction, insights, landing, upkeep
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.tables import Tables
 from tests.support.compare import assert_same_rows
+from tests.support.plans import bulky_rows_shuffled
 
 
 def final_plan(frame):
@@ -86,22 +87,6 @@ def test_unwanted_detail_pages_are_dropped_before_the_parser(as_if_large, sample
     assert re.search(r"BroadcastHashJoin .*_word_no.*LeftSemi", above_the_scan)
 
 
-def bulky_rows_shuffled(frame, column):
-    """How many rows with this column the finished query's shuffles wrote."""
-    frame.collect()
-    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
-    while waiting:
-        node = waiting.pop()
-        name = node.getClass().getSimpleName()
-        if name == "ShuffleExchangeExec" and column in node.schema().fieldNames():
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
-            waiting.append(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
-        else:
-            waiting += [node.children().apply(number) for number in range(node.children().size())]
-    return total
-
-
 def test_only_reloaded_pages_are_shuffled_for_their_cells(as_if_large, sample_dir, model_of):
     cells = extraction.html_cells(as_if_large, sample_dir).where("row_pos + cell_pos = 0")
     assert 0 < bulky_rows_shuffled(cells, "html") < len(model_of(sample_dir).current_pages) / 10
