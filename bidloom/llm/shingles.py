@@ -6,7 +6,6 @@ arrays, about four bytes a shingle. A bucket adds them up and answers only about
 A shingle that is in every text costs one entry per block, and no shingle ever needs a row of its own.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.texts import offsets_of, ranks_within, run_starts, slices, split_words, whole_text
+from bidloom.llm.texts import offsets_of, ranks_within, run_starts, split_words, whole_text
+from bidloom.operators.keyed import split_by_filter
 from bidloom.sources.scratch import materialise
 
 BLOCK_BYTES = 4 << 20
@@ -61,8 +61,12 @@ def shingle(docs: DataFrame, width: int, min_shared: float, block_bytes: int = B
         return _rank(block, answers, width, min_shared)
 
     texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
-    block_no = F.pmod(F.xxhash64("digest"), F.lit(n_blocks))
-    by_block = texts.mapInArrow(_without_repeats, texts.schema).withColumn("block", block_no).groupBy("block")
+    # Copies meet in one block, which drops them. Those that would flood it are dropped on the way there.
+    copies = members.groupBy("digest").agg((F.sum("weight") - F.max("weight")).alias("surplus"))
+    floods = materialise(copies.where(F.col("surplus") > block_bytes / 16), "floods")
+    flooding, others = split_by_filter(texts, floods, ["digest"])
+    thinned = others.union(materialise(flooding.dropDuplicates(["digest"]), "originals"))
+    by_block = thinned.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).groupBy("block")
     tallies = by_block.applyInArrow(tally, "bucket long, block long, start long, keys binary, counts binary")
     answers = tallies.groupBy("bucket").applyInArrow(_add_up, "block long, places binary, totals binary")
     sets = by_block.cogroup(answers.groupBy("block")).applyInArrow(
@@ -98,16 +102,9 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[is_first], owners[is_first]
 
 
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each text once per batch, so that a large group of copies does not flood its block."""
-    for batch in batches:
-        distinct = _distinct(batch)
-        yield from (distinct[rows] for rows in slices(pc.binary_length(distinct["text"])))
-
-
-def _distinct(texts: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+def _distinct(texts: pa.Table) -> pa.Table:
     """One row per digest, in an order that does not depend on the order of arrival."""
-    return texts.take(np.unique(texts["digest"].to_numpy(zero_copy_only=False), return_index=True)[1])
+    return texts.take(np.unique(texts["digest"].to_numpy(), return_index=True)[1])
 
 
 def _tally(block: pa.Table, width: int, n_buckets: int) -> pa.Table:

@@ -6,8 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from bidloom.llm import shingles as shingling
 from bidloom.llm.jaccard import JaccardJoin, drop_near_copies, suffix_bound
 from tests.llm.support import documents, odd_rows, prose, unordered, with_clashing_columns
+from tests.support.plans import bulky_rows_shuffled
 
 
 def shingles(text, width=5):
@@ -93,6 +95,20 @@ def test_a_large_family_that_just_fails_to_link_costs_few_pairs(spark, verified)
     assert len(verified) < len(rows) ** 2 / 50
 
 
+def test_texts_are_shuffled_once_and_a_flood_of_copies_not_at_all(spark, monkeypatch, tmp_path):
+    rows = [(number, prose(max(number, 2000), 30)) for number in range(2200)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+    shuffled, materialise = [], shingling.materialise
+
+    def watched(table, purpose):
+        shuffled.append(bulky_rows_shuffled(table, "text"))
+        return materialise(table, purpose)
+
+    monkeypatch.setattr(shingling, "materialise", watched)
+    assert shingling.shingle(spark.read.parquet(str(tmp_path / "documents")), 5, 0.75, 50_000).sets.count() == 200
+    assert 200 <= sum(shuffled) < 210
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     text = prose("text", 100)
     rows = [*odd_rows(), (5, text), (9, text), (3, text + " more"), (3, prose("other", 60)), (None, text + " too")]
