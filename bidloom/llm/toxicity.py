@@ -9,6 +9,7 @@ only those with a cue count as toxic: a word that the labels tie to toxic texts.
 """
 
 from dataclasses import dataclass, field, replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ THRESHOLD = 0.5
 _MIN_TRAINING_ROWS = 64
 _COST = 10.0
 _SENTENCES_PER_KIND = 2_500
+_LETTERS_PER_PLACE = 3
 _CACHED_WORDS = 400_000
 
 
@@ -101,46 +103,52 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
     """Train on texts that are in memory."""
     random = np.random.default_rng(seed)
     split = split_sentences(texts)
-    evidence = find_cues(split, is_toxic, 2 * n_landmarks // 3, random)
-    if not evidence:
+    cues = find_cues(split, is_toxic, 2 * n_landmarks // 3, random)
+    if not cues:
         return ToxicityModel(Landmarks([]), np.zeros(0, np.float32), -1.0)
-    cues, certain = list(evidence), [cue for cue, is_certain in evidence.items() if is_certain]
-
-    # The other landmarks are the harmless words most like a cue, as the boundary runs between those.
-    likeness = np.concatenate([rows.max(axis=1) for rows in Landmarks(split.vocabulary[cues]).kernel(split.vocabulary)])
-    in_toxic_text = is_toxic[split.owners]
-    harmless_uses = np.bincount(split.words[~in_toxic_text[split.sentences]], minlength=len(likeness))
-    harmless_uses[cues] = 0
-    lookalikes = np.argsort(-likeness * np.log1p(harmless_uses) ** 0.5, kind="stable")[: n_landmarks - len(cues)]
-    landmarks = Landmarks(split.vocabulary[np.union1d(cues, lookalikes)])
+
+    in_toxic_text, is_cue = is_toxic[split.owners], np.isin(np.arange(len(split.vocabulary)), list(cues))
+    toxic, harmless = np.flatnonzero(in_toxic_text & (split.totals(is_cue) > 0)), np.flatnonzero(~in_toxic_text)
+    harmless_uses = np.bincount(split.words[~in_toxic_text[split.sentences]], minlength=len(is_cue)) * ~is_cue
+    landmarks, likeness = _choose_landmarks(split.vocabulary, is_cue, harmless_uses, n_landmarks)
     whitening = landmarks.whitening().astype(np.float32)
 
-    has_cue = split.totals(np.bincount(cues, minlength=len(likeness))) > 0
-    toxic = random.permutation(np.flatnonzero(in_toxic_text & has_cue))[:_SENTENCES_PER_KIND]
-    harmless = np.flatnonzero(~in_toxic_text)
-    chosen, suspicion = random.permutation(harmless)[:_SENTENCES_PER_KIND], split.totals(likeness**2)
     # A harmless sentence with a disguised cue put in is toxic too, so that the margin reaches such spellings.
-    disguises = _disguises(split.vocabulary[certain], set(split.vocabulary[harmless_uses > 0]), random)
+    toxic, chosen = (random.permutation(sentences)[:_SENTENCES_PER_KIND] for sentences in (toxic, harmless))
+    certain_cues = split.vocabulary[[cue for cue, is_certain in cues.items() if is_certain]]
+    disguises = _disguises(certain_cues, set(split.vocabulary[harmless_uses > 0]), random)
     settings = _kernel_sums(split, chosen, landmarks)
     disguised = (rows + random.choice(settings, len(rows)) for rows in landmarks.kernel(disguises))
     positives = np.concatenate([_kernel_sums(split, toxic, landmarks), *disguised])
+
     # Twice add the harmless sentences that look worst: first by their likeness to cues, then by the first model.
+    suspicion, empty_sentence = split.totals(likeness**2), np.zeros_like(positives[:1])
     for _ in range(2):
         chosen = np.union1d(chosen, harmless[np.argsort(-suspicion[harmless], kind="stable")[:_SENTENCES_PER_KIND]])
-        features = np.concatenate([positives, _kernel_sums(split, chosen, landmarks)]) @ whitening
-        weights, bias = fit_svm(features, np.repeat([1, -1], [len(positives), len(chosen)]), _COST)
+        features = np.concatenate([positives, _kernel_sums(split, chosen, landmarks), empty_sentence]) @ whitening
+        weights, bias = fit_svm(features, np.where(np.arange(len(features)) < len(positives), 1, -1), _COST)
         model = ToxicityModel(landmarks, whitening @ weights, bias)
         suspicion = split.totals(model.word_margins(split.vocabulary))
     return replace(model, bias=bias - _best_cut(split.highest(suspicion, len(texts)) + bias, is_toxic))
 
 
+def _choose_landmarks(
+    vocabulary: np.ndarray, is_cue: np.ndarray, harmless_uses: np.ndarray, n_landmarks: int
+) -> tuple[Landmarks, np.ndarray]:
+    """The cues and the harmless words most like one, as the boundary runs between those; and every word's likeness."""
+    likeness = np.concatenate([rows.max(axis=1) for rows in Landmarks(vocabulary[is_cue]).kernel(vocabulary)])
+    merit = np.where(is_cue, np.inf, likeness * np.sqrt(np.log1p(harmless_uses)))
+    return Landmarks(vocabulary[np.argsort(-merit, kind="stable")[:n_landmarks]]), likeness
+
+
 def _disguises(cues: np.ndarray, harmless_words: set[str], random: np.random.Generator) -> list[str]:
-    """Each cue with a letter put in at each place."""
-    variants = [
-        cue[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + cue[place:]
+    """Each cue with a letter put in at each place, unless that makes a harmless word."""
+    variants = (
+        cue[:place] + letter + cue[place:]
         for cue in cues
         for place in range(1, len(cue))
-    ]
+        for letter in random.choice(list(ascii_lowercase), _LETTERS_PER_PLACE, replace=False)
+    )
     return [word for word in variants if word not in harmless_words]
 
 
