@@ -4,6 +4,8 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``pages.par
 ``labels.parquet`` (doc_id, toxic). The ``*_SQL`` constants state the same results for DuckDB, for testing.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,17 @@ from bidloom.sources.scratch import scratch_folder
 
 N_SHARDS = 16
 
+_LOWERED_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-EXACT_COPIES_SQL = """
+EXACT_COPIES_SQL = f"""
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
        sha256(normalised) AS text_sha256
-FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-          AS normalised FROM documents)
+FROM (SELECT doc_id, {_LOWERED_TEXT_SQL} AS normalised FROM documents)
 WINDOW same AS (PARTITION BY normalised)
 """
 
@@ -75,6 +78,29 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_COPY_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT doc_id, unnest(list_distinct([array_to_string(words[i : i + 4], ' ')
+                                         FOR i IN range(1, greatest(len(words) - 3, 2))])) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 4 * shared >= 3 * (a.n + b.n - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, n AS n_shingles, min(one) AS component_id, count(*) AS group_size
+FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least ID that a chain of similar texts leads to."""
     groups = JaccardJoin(read_table(spark, data_dir)).groups()

@@ -10,11 +10,16 @@ from bidloom.llm import queries
 from tests.llm.support import DOCUMENT_SCHEMA, unordered
 
 
-def test_exact_copies_match_their_sql(spark, sample_dir):
-    connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    expected = connection.sql(queries.EXACT_COPIES_SQL).fetchall()
-    assert unordered(queries.exact_copies(spark, sample_dir).collect()) == unordered(expected)
+@pytest.mark.parametrize(
+    ("whole_table_query", "sql"),
+    [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.near_copy_groups, queries.NEAR_COPY_GROUPS_SQL)],
+    ids=["exact copies", "near copies"],
+)
+def test_query_matches_its_sql(spark, sample_dir, whole_table_query, sql):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(sql).fetchall()
+    assert unordered(whole_table_query(spark, sample_dir).collect()) == unordered(expected)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
