@@ -22,7 +22,6 @@ from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import constant, first_where, index_of, let, span, struct_of
 from bidloom.functions.reuse import built_once
-from bidloom.functions.text import or_empty
 from bidloom.functions.values import digits_and_dots, first_number
 from bidloom.schema import DETAIL_FIELDS
 

@@ -36,12 +36,13 @@ class HtmlExtractor:
     def __call__(self, job: Job, portals: Sequence[Portal]) -> Iterator[Harvest]:
         """The detail pages of a stretch are parsed only once the stretch before it is committed."""
         options = job.options
-        crawl = Crawl(self.captures, portals, self.templates, partial(pages.with_guarded_outline, prepare=self.prepare))
+        crawl = self._crawl(self.captures, portals)
         visits = _sweep(crawl, job) if options.strict else _resume(crawl, job)
-        for number, is_in_stretch in enumerate(_stretches(visits, options)):
-            organisations = visits.where(is_in_stretch)
+        for number, (in_runs, stretch) in enumerate(_stretches(visits, options)):
+            organisations = visits.where(in_runs & (F.col("stretch") == stretch))
             stubs = _unknown_rows(crawl, job, organisations) if options.strict else crawl.stubs(organisations)
-            followed = materialise(crawl.follow(stubs, options.strict, carry=["crawl_hour"]), "records")
+            details = self._crawl(self.captures.where(in_runs), portals)
+            followed = materialise(details.follow(stubs, options.strict, carry=["crawl_hour"]), "records")
             tenders = records.within_quota(followed, options.max_per_org)
             failures = rejects.failed_organisations(organisations).union(rejects.failed_tenders(tenders))
             if number == 0:
@@ -51,6 +52,9 @@ class HtmlExtractor:
             yield Harvest(tenders.where("has_detail"), records.CRAWL_ORDER, failures, progress)
             discard(followed)
 
+    def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
+        return Crawl(captures, portals, self.templates, partial(pages.with_guarded_outline, prepare=self.prepare))
+
     def _runs(self, portals: Sequence[Portal]) -> DataFrame:
         """The runs in which a portal should have a directory: all, unless another portal's files are damaged."""
         runs = self.captures.select("run_id")
@@ -101,15 +105,16 @@ def _resume(crawl: Crawl, job: Job) -> DataFrame:
     return materialise(listings.visit(remaining, crawl.listing_pages, known_ids), "visits")
 
 
-def _stretches(visits: DataFrame, options: RunOptions) -> list[Column]:
-    """A condition on the visits for each commit, in order. Even a job without work has one, for its rejects."""
+def _stretches(visits: DataFrame, options: RunOptions) -> list[tuple[Column, int]]:
+    """The runs and the stretch of each commit, in order. Even a job without work has one, for its rejects."""
+    across_runs = [(F.lit(True), stretch) for stretch in range(options.commits)]
     if not options.hourly:
-        return [F.col("stretch") == stretch for stretch in range(options.commits)]
+        return across_runs
     return [
-        (F.col("run_id") == run_id) & (F.col("stretch") == stretch)
+        (F.col("run_id") == run_id, stretch)
         for run_id, first, last in sorted(visits.groupBy("run_id").agg(F.min("stretch"), F.max("stretch")).collect())
         for stretch in range(first, last + 1)
-    ] or [F.lit(True)]
+    ] or across_runs
 
 
 def _sweep(crawl: Crawl, job: Job) -> DataFrame:

@@ -4,12 +4,12 @@
 run in a scratch folder and return what it wrote, so they preview a run without touching any state.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import suppress
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.catalog import FEED, STANDARD, is_one_of, portal_setting
@@ -23,6 +23,8 @@ from bidloom.sources.scratch import scratch_folder
 from bidloom.sources.store import stored_rows
 from bidloom.sources.tables import Tables
 
+_RUNS_PER_PAGE = 100
+
 
 def run(
     spark: SparkSession,
@@ -79,7 +81,7 @@ def run_by_run(
     captures = crawl.captures.where(is_one_of(crawl.portals))
     crawls = captures if skip is None else captures.select(*RUN_KEY).distinct().join(skip, list(RUN_KEY), "left_anti")
     jobs = []
-    for run_id, sources in sorted(crawls.groupBy("run_id").agg(F.collect_set("source")).collect()):
+    for run_id, sources in _oldest_first(crawls.groupBy("run_id").agg(F.collect_set("source").alias("sources"))):
         portals = tuple(portal for portal in crawl.portals if portal.source in sources)
         job = Job(workspace, f"{name}.run{run_id}", portals, options)
         if not workspace.is_finished(job.name):
@@ -182,5 +184,15 @@ def hourly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return start().hourly_pieces()
 
 
+def _oldest_first(runs: DataFrame) -> Iterator[Row]:
+    """The rows by ``run_id``, fetched a page at a time however many there are."""
+    waiting = runs
+    while page := waiting.orderBy("run_id").take(_RUNS_PER_PAGE):
+        yield from page
+        if len(page) < _RUNS_PER_PAGE:
+            break
+        waiting = runs.where(F.col("run_id") > page[-1].run_id)
+
+
 def _preview(spark: SparkSession, data_dir: str, templates: Collection[str] | None = (STANDARD,), **settings) -> Job:
     return run(spark, data_dir, scratch_folder(spark, "preview"), templates=templates, **settings)
