@@ -13,11 +13,11 @@ from bidloom.llm.selection import balanced_sample
 from bidloom.llm.texts import map_texts, run_starts, whole_text
 
 UNDETERMINED = "und"
-MAX_TRAINING_WINDOWS = 32_000
+MAX_TRAINING_ROWS = 8_000
+EXCERPT_CHARS = 500
 MIN_SCORE = 0.4
 
 _LETTER = r"\p{L}"
-_WINDOWS_PER_TEXT = 4
 
 
 @dataclass(frozen=True)
@@ -45,33 +45,31 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame,
-    max_windows: int = MAX_TRAINING_WINDOWS,
-    filters_per_width: int = 16,
-    steps: int = 500,
-    seed: int = 0,
+    docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, filters_per_width: int = 16, steps: int = 500, seed: int = 0
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of the rows that have a language and a letter.
+    """Learn from ``text`` and ``lang`` of the rows that have an ID, a language and a letter.
 
-    A few windows are drawn from anywhere in each text, and at most ``max_windows`` of them, shared evenly
-    among the languages, are collected for training.
+    At most ``max_rows`` documents, shared evenly among the languages, are drawn for training. Of each, one
+    stretch of ``EXCERPT_CHARS`` from anywhere in its text is collected.
     """
-    text = F.col("text")
-    room = F.greatest(F.length(text) - WINDOW_BYTES + 1, F.lit(1))
-    starts = (F.pmod(F.xxhash64(F.col("draw"), F.lit(turn)), F.col("room")) + 1 for turn in range(_WINDOWS_PER_TEXT))
-    excerpts = (
-        docs.select(whole_text().alias("text"), F.col("lang").cast("string").alias("label"))
-        .where(F.col("label").isNotNull())
-        .withColumns({"draw": F.xxhash64(F.lit(seed), text), "room": room})
-        .select("label", F.explode(F.array(*(F.substr(text, at, F.lit(WINDOW_BYTES)) for at in starts))).alias("text"))
+    labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), "text").dropna(subset="label")
+    drawn = F.broadcast(balanced_sample(labelled, "doc_id", max_rows, seed))
+    text = whole_text()
+    start = 1 + F.pmod(F.xxhash64(F.lit(seed), text), F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1)))
+    rows = (
+        labelled.join(drawn, ["doc_id", "label"])
+        .select("turn", "label", F.substr(text, start, F.lit(EXCERPT_CHARS)).alias("text"))
+        .orderBy("turn", "label", "text")
+        .limit(max_rows)
+        .where(F.col("text").rlike(_LETTER))
+        .toArrow()
     )
-    sample = balanced_sample(excerpts, "text", max_windows, seed)
-    rows = sample.where(text.rlike(_LETTER)).toArrow()
     languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
     network = ByteCnn(len(languages), filters_per_width, seed)
     if len(rows):
-        windows, owners, _ = cut_windows(rows["text"].combine_chunks())
-        network.train(windows[run_starts(owners)], classes, steps)
+        windows, owners, n_bytes = cut_windows(rows["text"].combine_chunks())
+        is_telling = run_starts(owners) | (n_bytes > WINDOW_BYTES // 2)
+        network.train(windows[is_telling], classes[owners[is_telling]], steps)
     return LanguageModel(tuple(languages), network)
 
 
