@@ -28,9 +28,9 @@ from bidloom.operators.keyed import look_up
 from bidloom.sources.scratch import materialise
 
 PART_BYTES = 6 << 20
+PART_PAGES = 500
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_PAGE_OVERHEAD = 256
 
 
 class Repetition(NamedTuple):
@@ -46,18 +46,18 @@ class Repetition(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, repetition: Repetition = Repetition(), part_bytes: int = PART_BYTES
+    pages: DataFrame, repetition: Repetition = Repetition(), part_bytes: int = PART_BYTES, part_pages: int = PART_PAGES
 ) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_repeated_blocks`` for every row of ``(page_id, url, html)``.
 
     ``text`` is the kept blocks in page order, joined by blank lines; it is empty if there are none or the HTML is
-    null. A host with more than ``part_bytes`` of HTML is dealt at random into parts of that size, each with its own
-    suffix array; every page is in one, and a template shows in each alike. Pages without a host count as one host.
-    Pages with the same content, repeated rows too, count as one page. Other columns are not read.
+    null. A host with more than ``part_bytes`` of HTML or ``part_pages`` is dealt at random into parts of that size,
+    each with its own suffix array; every page is in one, and a template shows in each alike. Pages without a host
+    count as one host. Pages with the same content, repeated rows too, count as one page. Other columns are not read.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
-    weight = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_OVERHEAD)
-    large_hosts = pages.groupBy(host).agg(F.ceil(weight / part_bytes).alias("n_parts")).where("n_parts > 1")
+    n_parts = F.ceil(F.greatest(F.sum(F.octet_length("html")) / part_bytes, F.count("*") / part_pages))
+    large_hosts = pages.groupBy(host).agg(n_parts.alias("n_parts")).where("n_parts > 1")
     parsed = pages.select("page_id", "url", host, map_texts(_parse, "binary", "html").alias("blocks"))
     part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
     dealt = look_up(parsed, materialise(large_hosts, "hosts"), ["host"], "left").withColumn("part", part)
