@@ -123,16 +123,19 @@ def find_copies_in_files(spark: SparkSession, path: str, n_batches: int = N_BATC
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """``find_copies_in_files`` for any DataFrame, whose texts are first written out to give them locators."""
-    path = f"{scratch_folder(docs.sparkSession, 'texts')}/rows"
-    docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).write.parquet(path)
-    return find_copies_in_files(docs.sparkSession, path)
+    """``find_copies_in_files`` for any DataFrame. Its texts are written out to give them locators, until it returns."""
+    spark = docs.sparkSession
+    result = f"{scratch_folder(spark, 'copies')}/rows"
+    with scratch_scope():
+        texts = f"{scratch_folder(spark, 'texts')}/rows"
+        docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).write.parquet(texts)
+        find_copies_in_files(spark, texts).write.parquet(result)
+    return spark.read.parquet(result)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged."""
-    verdicts = materialise(find_copies(docs).withColumnRenamed("digest", "fingerprint"), "copies")
-    fingerprint = sha256(normalised_text())
+    verdicts, fingerprint = find_copies(docs).withColumnRenamed("digest", "fingerprint"), sha256(normalised_text())
     return apply_verdicts(docs, fingerprint, verdicts.where("NOT kept"), verdicts.where("kept"), once=True)
 
 
