@@ -25,7 +25,8 @@ def apply_verdicts(
     suspects, cleared = split_by_filter(docs, doubtful, ["doc_id"])
     keyed = suspects.select("doc_id", fingerprint.alias("fingerprint"), F.struct("*").alias("row"))
     wanted = narrow_towards(kept, doubtful, ["doc_id"]).select("doc_id", "fingerprint").toDF("kept_id", "kept_print")
-    is_listed = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("fingerprint") == F.col("kept_print"))
+    # A plain equality would make Spark test the fingerprint for null at the scan, and so compute it for all rows.
+    is_listed = F.expr("doc_id <=> kept_id AND fingerprint <=> kept_print")
     chosen = keyed.join(wanted, is_listed, "left_semi")
     return cleared.union((chosen.dropDuplicates(["doc_id", "fingerprint"]) if once else chosen).select("row.*"))
 
