@@ -11,34 +11,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.operators.keyed import sum_before
+from bidloom.operators.keyed import split_by_filter, sum_before
 from bidloom.sources.scratch import materialise
 
 BUCKET_BYTES = 16 << 20
 
-# What a record is taken to need beside its text.
+# What a record is taken to need beside its values.
 _RECORD_OVERHEAD = 128
 _BUCKETS_PER_BLOCK = 4096
+_COPIES_PER_BLOCK = 1 << 16
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows, each with its ``shard`` and its gapless ``slot`` there. Shards differ by one row at most.
 
     The seed and the rows alone decide, not their order or partitioning, so a task that runs again gives the
-    same result. Nulls are hashed like any value. Rows that are equal in ``doc_id`` and ``text`` all stay, in
-    one bucket. Columns named ``shard`` or ``slot`` are replaced, and an empty table gives an empty result.
+    same result. Nulls are hashed like any value. Repeated rows all stay: in one bucket if they take little of it,
+    and else scattered like distinct rows. Columns named ``shard`` or ``slot`` are replaced, and an empty table
+    gives an empty result.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive: {n_shards}")
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), "doc_id", "text").alias("draw")
-    size = (F.zeroifnull(F.octet_length("text")) + _RECORD_OVERHEAD).alias("size")
-    draws = materialise(docs.select(draw, size), "draws")
+    drawn, draws = _draw(docs.drop("shard", "slot"), seed, max_surplus=bucket_bytes // 16)
     n_rows, n_bytes = draws.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     bucket = F.pmod("draw", F.lit(n_bytes // bucket_bytes + 1))
 
     sizes = draws.groupBy(bucket.alias("bucket")).count()
     starts = sum_before(sizes, [], ["bucket"], F.floor(F.col("bucket") / _BUCKETS_PER_BLOCK), "count", "start")
-    scattered = docs.drop("shard", "slot").select(F.struct("*").alias("record"), draw).withColumn("bucket", bucket)
+    scattered = drawn.withColumn("bucket", bucket)
 
     def shuffle_bucket(records: pa.Table, place: pa.Table) -> pa.Table:
         # Records arrive in any order, so the draws first put them into a fixed one.
@@ -62,3 +62,25 @@ def write_shards(
     sharded = shuffle_into_shards(docs, n_shards, seed, bucket_bytes)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _draw(docs: DataFrame, seed: int, max_surplus: int) -> tuple[DataFrame, DataFrame]:
+    """Every row as ``(record, draw)``, and again as a narrow ``(size, draw)``.
+
+    A draw is the hash of the whole record. Where repeats of one record weigh more than ``max_surplus`` bytes,
+    each draws again with its number among them. They are interchangeable, so any numbering gives the same result.
+    """
+    spelt = F.col("record").cast("string")
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), spelt).alias("draw")
+    size = (F.octet_length(spelt) + _RECORD_OVERHEAD).alias("size")
+    drawn = docs.select(F.struct("*").alias("record")).select("record", size, draw)
+    draws = materialise(drawn.drop("record"), "draws")
+    repeats = draws.groupBy("draw").agg((F.sum("size") - F.max("size")).alias("surplus"))
+    floods = materialise(repeats.where(F.col("surplus") > max_surplus), "floods")
+
+    flooding, others = split_by_filter(drawn, floods, ["draw"])
+    copies = materialise(flooding.withColumn("serial", F.monotonically_increasing_id()), "copies")
+    numbered = sum_before(copies, ["draw"], ["serial"], F.expr(f"serial div {_COPIES_PER_BLOCK}"), F.lit(1), "copy_no")
+    redrawn = numbered.select("record", "size", F.xxhash64("draw", "copy_no").alias("draw"))
+    _, other_draws = split_by_filter(draws, floods, ["draw"])
+    return others.union(redrawn).drop("size"), other_draws.union(redrawn.drop("record"))

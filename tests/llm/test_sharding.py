@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from bidloom.llm.sharding import shuffle_into_shards, write_shards
 from tests.llm.support import documents, odd_rows, unordered, with_clashing_columns
@@ -41,3 +42,19 @@ def test_the_seed_alone_decides_a_well_mixed_order(spark):
 def test_fewer_rows_than_shards_get_a_shard_each(spark):
     placed = shuffle_into_shards(documents(spark, ROWS[:3]), 16).collect()
     assert len({row.shard for row in placed}) == 3 and {row.slot for row in placed} == {0}
+
+
+@pytest.mark.parametrize("extra", ["map('copy', 0)", "map('copy', id)"], ids=["repeated rows", "other columns differ"])
+def test_a_third_of_the_rows_with_one_id_and_text_is_spread_over_all_shards(spark, extra):
+    def placed(partitions):
+        docs = spark.range(0, 1200, 1, partitions).selectExpr(
+            "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 'copy', string(id)) AS text", f"{extra} AS serial"
+        )
+        shuffled = shuffle_into_shards(docs, 4, bucket_bytes=10_000).collect()
+        assert unordered(row[:3] for row in shuffled) == unordered(docs.collect())
+        return sorted(shuffled, key=lambda row: (row.shard, row.slot))
+
+    rows = placed(partitions=2)
+    assert [(row.shard, row.slot) for row in rows] == [divmod(position, 300) for position in range(1200)]
+    assert all(70 < sum(row.text == "copy" for row in rows if row.shard == shard) < 130 for shard in range(4))
+    assert rows == placed(partitions=7)
