@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +53,10 @@ def extract_main_text(
 
     ``text`` is the kept blocks in page order, joined by blank lines; it is empty if there are none or the HTML is
     null. A host with more than ``part_bytes`` of HTML or ``part_pages`` is dealt at random into parts of that size,
-    each with its own suffix array; every page is in one, and a template shows in each alike. Pages without a host
-    count as one host. Pages with the same content, repeated rows too, count as one page. Other columns are not read.
+    each with its own suffix array; every page is in one, and a template shows in each alike. The parts also tell
+    each other their whole blocks, so that a block is found to repeat even if no part has it twice. Pages without a
+    host count as one host. Pages with the same content, repeated rows too, count as one page. Other columns are
+    not read.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
     n_parts = F.ceil(F.greatest(F.sum(F.octet_length("html")) / part_bytes, F.count("*") / part_pages))
@@ -62,13 +65,20 @@ def extract_main_text(
     part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
     dealt = look_up(parsed, materialise(large_hosts, "hosts"), ["host"], "left").withColumn("part", part)
 
-    def clean(part: pa.Table) -> pa.Table:
-        texts, n_repeated = zip(*_clean(_unpack(part["blocks"]), repetition), strict=True)
+    def list_blocks(part: pa.Table) -> pa.Table:
+        return _list_blocks(part, repetition.min_tokens)
+
+    def clean(part: pa.Table, shared: pa.Table) -> pa.Table:
+        shared_keys = set(shared["key"].to_pylist())
+        texts, n_repeated = zip(*_clean(_unpack(part["blocks"]), shared_keys, repetition), strict=True)
         cleaned = part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return cleaned.append_column("n_repeated_blocks", pa.array(n_repeated, pa.int64()))
 
+    by_part = dealt.groupBy("host", "part")
+    sightings = by_part.applyInArrow(list_blocks, "host string, part long, key long, page long, bucket long")
+    shared = sightings.groupBy("host", "bucket").applyInArrow(_on_several_pages, "host string, part long, key long")
     schema = parsed.select("page_id", "url").schema.add("text", "string").add("n_repeated_blocks", "long")
-    return dealt.groupBy("host", "part").applyInArrow(clean, schema)
+    return by_part.cogroup(shared.groupBy("host", "part")).applyInArrow(clean, schema)
 
 
 def _parse(htmls: pa.Array) -> pa.Array:
@@ -83,19 +93,61 @@ def _unpack(parsed: pa.ChunkedArray) -> list[tuple[list[Block], int]]:
     return [(list(map(Block._make, blocks)), zone) for blocks, zone in pages]
 
 
-def _clean(pages: list[tuple[list[Block], int]], repetition: Repetition) -> list[tuple[str, int]]:
-    contents = ("\n".join(block.text for block in blocks if block.zone == zone) for blocks, zone in pages)
-    identities, distinct = pd.factorize(np.fromiter(contents, object))
+def _identity(blocks: list[Block], zone: int) -> int:
+    """Pages that show the same content share this hash, whatever furniture stands around it."""
+    return _hash("\n".join(block.text for block in blocks if block.zone == zone))
+
+
+def _block_key(block: Block, min_tokens: int) -> int | None:
+    """A hash of the block as one long substring: of its words, or of its markup too if only that makes it long."""
+    n_words = block.text.count(" ") + 1
+    if n_words + 2 < min_tokens:
+        return None
+    return _hash(block.text, 0 if n_words >= min_tokens else block.style)
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
+def _list_blocks(part: pa.Table, min_tokens: int) -> pa.Table:
+    """The long blocks of one part of a split host. Two distinct pages prove a repeat, so no more are named for each.
+
+    A host has as many buckets as parts, so a bucket receives about as many rows as a part sends.
+    """
+    n_parts = part["n_parts"][0].as_py() or 1
+    keys, pages = [], []
+    for blocks, zone in _unpack(part["blocks"]) if n_parts > 1 else []:
+        on_page = {_block_key(block, min_tokens) for block in blocks} - {None}
+        keys += on_page
+        pages += [_identity(blocks, zone)] * len(on_page)
+    sightings = pd.DataFrame({"key": keys, "page": pages}, dtype=np.int64).drop_duplicates().groupby("key").head(2)
+    sender = {name: pa.repeat(part[name][0], len(sightings)) for name in ("host", "part")}
+    return pa.table(sender | {"key": sightings["key"], "page": sightings["page"], "bucket": sightings["key"] % n_parts})
+
+
+def _on_several_pages(sightings: pa.Table) -> pa.Table:
+    """Tell each part which of its blocks stand on distinct pages of the host."""
+    n_pages = sightings.select(["key", "page"]).to_pandas().groupby("key")["page"].transform("nunique")
+    return sightings.select(["host", "part", "key"]).filter(n_pages.to_numpy() > 1)
+
+
+def _clean(
+    pages: list[tuple[list[Block], int]], shared_keys: set[int], repetition: Repetition
+) -> list[tuple[str, int]]:
+    distinct, identities = np.unique([_identity(*page) for page in pages], return_inverse=True)
+    all_blocks = [block for blocks, _ in pages for block in blocks]
     n_blocks = np.array([len(blocks) for blocks, _ in pages])
-    word_blocks, n_pages = _spread_of_words(
-        [block for blocks, _ in pages for block in blocks], n_blocks, identities, repetition.min_tokens
-    )
+    word_blocks, n_pages = _spread_of_words(all_blocks, n_blocks, identities, repetition.min_tokens)
 
     def covered_on(min_pages: float) -> list[bool]:
         n_covered = np.bincount(word_blocks, n_pages >= min_pages)
         return (n_covered >= repetition.coverage * np.bincount(word_blocks)).tolist()
 
-    repeated = covered_on(2)
+    repeated = [
+        is_covered or _block_key(block, repetition.min_tokens) in shared_keys
+        for block, is_covered in zip(all_blocks, covered_on(2), strict=True)
+    ]
     template = covered_on(max(repetition.template_pages, repetition.template_share * len(distinct)))
     return [
         ("\n\n".join(_choose(blocks, zone, repeated[start:end], template[start:end])), sum(repeated[start:end]))

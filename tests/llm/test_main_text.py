@@ -51,6 +51,23 @@ def test_repetition_alone_finds_boilerplate_and_spares_quotations(spark, part_by
     assert extract(spark, rows, part_bytes=part_bytes) == unordered(expected)
 
 
+@pytest.mark.parametrize("part_pages", [500, 10], ids=["whole host", "split host"])
+def test_a_block_on_just_two_pages_of_a_host_goes_wherever_they_are_dealt(spark, part_pages):
+    def page(number, advert):
+        return f'<div class="a">{advert}</div><div class="b"><p>{prose(number, 60)}</p></div>'
+
+    adverts = [prose(f"advert{n // 2}", 4 + n // 2 % 9) for n in range(120)]
+    rows = [(n, f"http://a.example/{n}", page(n, advert)) for n, advert in enumerate(adverts)]
+    expected = [(n, prose(n, 60)) for n in range(120)]
+    # Neither a copy of the page nor a page of another host makes a block repeated.
+    for n in range(120, 140):
+        caption = prose(f"caption{n}", 10)
+        rows += [(n, f"http://a.example/{n}?copy={copy}", page(n, caption)) for copy in range(2)]
+        rows += [(-n, f"http://b.example/{n}", page(f"b{n}", caption))]
+        expected += [(n, f"{caption}\n\n{prose(n, 60)}")] * 2 + [(-n, f"{caption}\n\n{prose(f'b{n}', 60)}")]
+    assert extract(spark, rows, part_pages=part_pages) == unordered(expected)
+
+
 def test_a_template_inside_the_article_goes_but_copies_of_a_page_keep_their_text(spark):
     plea = "Please support our work with a small gift"
     rows = [(n, f"http://a.example/{n}", f"<article><p>{prose(n, 30)}<p>{plea}</article>") for n in range(8)]
