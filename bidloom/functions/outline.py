@@ -47,6 +47,13 @@ def cleaned_text(first_cell: Column, n_cells: Column | None = None) -> Column:
     return let(text, clean_text)
 
 
+def text_across(first_cell: Column, n_cells: Column) -> Column:
+    """All text from the start of a span of cells to its end. Unlike ``cleaned_text``, it reads nested cells once."""
+    start = F.col("cells")[first_cell]["first_node"]
+    ends = F.transform(span(F.col("cells"), first_cell, n_cells), lambda cell: cell["first_node"] + cell["n_nodes"])
+    return F.array_join(span(F.col("nodes"), start, F.array_max(ends) - start)["text"], "")
+
+
 def tight_text(cell: Column) -> Column:
     """The cell's text nodes, each trimmed, joined with nothing. Directories are read this way."""
     return _trimmed_text(cell, separator="")

@@ -22,6 +22,7 @@ from bidloom.catalog import Template, template_setting
 from bidloom.functions import outline
 from bidloom.functions.arrays import constant, first_where, index_of, let, span, struct_of
 from bidloom.functions.reuse import built_once
+from bidloom.functions.text import is_blank
 from bidloom.functions.values import digits_and_dots, first_number
 from bidloom.schema import DETAIL_FIELDS
 
@@ -84,9 +85,16 @@ def field_values(
     def last_write(latest_first: Column, written: Column, field: Column) -> Column:
         return let(F.get(latest_first, index_of(written, field)), lambda pair: F.when(pair.isNotNull(), value_of(pair)))
 
+    def may_be_filled(pair: Column) -> Column:
+        """A value repeats its nested cells at every level, so one that is surely empty is not put together."""
+        text = outline.text_across(pair["first_cell"], pair["n_cells"])
+        has_content = F.when(pair["rule"]["is_amount"], to_amount(text) != "").otherwise(~is_blank(text))
+        return F.when(pair["n_cells"] > 1, has_content).otherwise(True)
+
     def last_filled(latest_first: Column, written: Column, field: Column) -> Column:
         def try_next(found: Column, pair: Column) -> Column:
-            return F.when(found != "", found).when(pair["rule"]["field_name"] == field, value_of(pair))
+            value = F.when(may_be_filled(pair), value_of(pair))
+            return F.when(found != "", found).when(pair["rule"]["field_name"] == field, value)
 
         found = F.aggregate(latest_first, F.lit(None).cast("string"), try_next, lambda last: F.when(last != "", last))
         return F.when(F.array_contains(written, field), found)

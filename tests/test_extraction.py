@@ -134,6 +134,15 @@ def test_nested_caption_tables_equal_the_model_and_depth_stalls_nothing(spark, s
     assert time.monotonic() - started < 30
 
 
+@pytest.mark.parametrize("level", ["<table><tr><td>Tender Value<td>none", "<table><tr><td>Tender Value<td>: "])
+def test_a_deep_section_of_empty_values_stalls_nothing_in_strict_mode(spark, site, tmp_path, level):
+    section = "<table><tr><td>Work Item Details<tr><td>Tender Value<td>Rs.<td>1,500<tr><td>"
+    site.capture("detail", "?deep", section + level * 800)
+    started = time.monotonic()
+    assert values_of(extraction.strict_details(spark, site.write(tmp_path)), "tender_value_rs") == ["1500"]
+    assert time.monotonic() - started < 30
+
+
 def test_a_page_with_broken_bytes_fails_nothing(spark):
     loads = spark.range(1).selectExpr("concat('<p>', string(unhex('FF')), 'captcha') AS html")
     assert values_of(flag_challenges(loads), "indicators") == ["captcha"]
