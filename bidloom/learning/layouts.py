@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.analytics.graphs import connected_components
+from bidloom.analytics.similar_sets import connect_similar
 from bidloom.functions import outline
 from bidloom.functions.arrays import index_of, let
 from bidloom.functions.text import is_blank
@@ -20,10 +20,6 @@ from bidloom.schema import PAGE_KINDS
 from bidloom.sources.scratch import materialise
 
 MIN_SIMILARITY = 0.6
-# With 16 bands of 2 MinHash values, signatures that are just similar enough share a band 999 times in 1,000.
-# That is not the recall of pairs: a signature is compared only with the leaders of its bands, so two similar ones
-# end up together only if links through leaders connect them.
-_BANDS = 16
 
 
 def page_markers() -> Column:
@@ -40,9 +36,10 @@ def mark_pages(captures: DataFrame) -> DataFrame:
     return with_outline(loads).select("capture_id", "source", "page_kind", page_markers().alias("markers")).distinct()
 
 
-def cluster_layouts(marked_pages: DataFrame) -> DataFrame:
+def cluster_layouts(marked_pages: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per portal, page kind and layout, with the portal's group of look-alikes.
 
+    Pages have one layout if a chain of pages connects them that share ``min_similarity`` of their markers.
     ``layout_id`` is the first capture with that layout, and ``markers`` are its commonest on this portal.
     """
     counted = marked_pages.groupBy("source", "page_kind", "markers").agg(
@@ -50,7 +47,7 @@ def cluster_layouts(marked_pages: DataFrame) -> DataFrame:
     )
     usage = materialise(counted, "layout-usage")
     layouts = materialise(
-        look_up(usage, _layout_of_signatures(usage), ["markers"])
+        look_up(usage, _layout_of_signatures(usage, min_similarity), ["markers"])
         .groupBy("source", "page_kind", "layout_id")
         .agg(
             F.array_join(F.max(F.struct("n_pages", "markers"))["markers"], " ").alias("markers"),
@@ -89,21 +86,10 @@ def _row_markers(row: Column) -> Column:
     return let(index_of(has_link, F.lit(True)), describe)
 
 
-def _layout_of_signatures(usage: DataFrame) -> DataFrame:
-    """``(markers, layout_id)``. A signature is compared only with the commonest one in each of its bands."""
-    signatures = usage.groupBy("markers").agg(
-        F.sum("n_pages").alias("n_pages"), F.min("example_capture_id").alias("node")
-    )
-
-    def min_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("markers", lambda marker: F.xxhash64(marker, seed)))
-
-    bands = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: F.xxhash64(min_hash(band), min_hash(-band)))
-    banded = signatures.where(F.size("markers") > 0).withColumn("band", F.explode(bands))
-    leaders = banded.groupBy("band").agg(F.max(F.struct("n_pages", "node", "markers")).alias("leader"))
-    in_both, in_either = (combine("markers", "leader.markers") for combine in (F.array_intersect, F.array_union))
-    links = look_up(banded, leaders, ["band"]).where(F.size(in_both) >= MIN_SIMILARITY * F.size(in_either))
-    roots = connected_components(links.select("node", F.col("leader.node").alias("like")))
+def _layout_of_signatures(usage: DataFrame, min_similarity: float) -> DataFrame:
+    """``(markers, layout_id)`` for every signature."""
+    signatures = materialise(usage.groupBy("markers").agg(F.min("example_capture_id").alias("node")), "signatures")
+    roots = connect_similar(signatures.withColumnRenamed("markers", "items"), min_similarity)
     return signatures.join(roots, "node", "left").select("markers", F.coalesce("root", "node").alias("layout_id"))
 
 
