@@ -55,15 +55,28 @@ class JaccardJoin:
 
         There are as many as the data holds, which is quadratic in a group of near copies; ``groups`` avoids that.
         """
-        alone = self._postings().withColumn("root", F.col("node"))
         ids = self.members.groupBy("digest").agg(F.min("doc_id").alias("id")).join(self._sets, "digest")
-        linked = look_up(self._verify(self._pairs_across(alone)), ids.select("node", "id"), ["node"])
+        linked = look_up(self._all_links(), ids.select("node", "id"), ["node"])
         return look_up(linked, ids.select("node", "id").toDF("other", "second_id"), ["other"]).select(
             F.least("id", "second_id").alias("doc_id"),
             F.greatest("id", "second_id").alias("other_id"),
             (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("similarity"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """One row per document: ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+        Copies of a text are counted, never paired. Different texts cost as much as they do in ``links``.
+        """
+        copies = self.members.groupBy("digest").agg(F.count("*").alias("n_copies"))
+        texts = materialise(copies.join(self._sets.select("digest", "node", "size"), "digest"), "texts")
+        both_ways = self._all_links().selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        partners = look_up(both_ways, texts.select(F.col("node").alias("other"), "n_copies"), ["other"])
+        reached = partners.groupBy("node").agg(F.sum("n_copies").alias("n_reached"))
+        n_links = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("n_reached")).otherwise(0)
+        per_text = texts.join(reached, "node", "left").select("digest", n_links.alias("n_links"))
+        return look_up(self.members, per_text, ["digest"]).select("doc_id", "n_links")
+
     def groups(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``group_size``, ``kept``, ``digest``.
 
@@ -84,6 +97,9 @@ class JaccardJoin:
             "digest",
         )
 
+    def _all_links(self) -> DataFrame:
+        return self._verify(self._pairs_across(self._postings().withColumn("root", F.col("node"))))
+
     def _roots(self) -> DataFrame:
         postings = materialise(self._postings(), "postings")
         tried = materialise(self._pairs_with_leaders(postings), "pairs")

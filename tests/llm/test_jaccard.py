@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -72,6 +73,14 @@ def test_the_filters_lose_no_link(spark, width, percent):
     assert unordered(found) == unordered((*pair, value) for pair, value in all_links(rows, width, percent).items())
 
 
+def test_links_are_counted_with_those_of_copies(spark):
+    rows = drifting_families(5) + odd_rows()[:7]
+    rows += [(2000 + number, row[1]) for number, row in enumerate(rows[::9] * 2 + odd_rows()[:3])]
+    n_links = Counter(doc_id for link in all_links(rows) for doc_id in link)
+    found = JaccardJoin(with_clashing_columns(documents(spark, rows))).link_counts()
+    assert unordered(found.collect()) == unordered((row[0], n_links[row[0]]) for row in rows)
+
+
 @pytest.fixture
 def verified(monkeypatch):
     """Collects the pairs that are sent to verification."""
