@@ -6,9 +6,12 @@ c >= 4 d, so a title of n words differs from such a partner by at most n // 5 wo
 * An ordinary title has few subsets that lack so few words. Similar titles have one of these in common,
   so an aggregate over the subsets finds each title's earliest partner and no pairs are ever formed.
 * A long title has too many subsets. It is compared with the titles that share two of its rarest words,
-  which every partner must (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+  which every partner must (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). Where many titles
+  share the same two, they are told apart by their next common word, and so on.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ _COMMON_PER_OTHER = 4
 _LONGEST_ORDINARY = 14
 _SHORTEST_PARTNER_OF_LONG = 12
 _PARITY_WORDS = 4
+# Shuffling one more key costs about as much as this many comparisons inside a join.
+_COMPARISONS_PER_KEY = 100
+_TITLES_PER_PART = 2048
 
 
 def earlier_attempts(records: DataFrame) -> DataFrame:
@@ -70,33 +76,82 @@ def _by_common_subset(titles: DataFrame) -> DataFrame:
 def _by_rare_words(titles: DataFrame) -> DataFrame:
     """``(row_id, earlier)`` for similar titles of any length.
 
-    Each title first tries just the earliest title under each of its keys, which settles whole families
-    of copies in linear work. Only titles still without a partner meet the other distinct titles there.
+    A key stands for the rarest words that a title may have in common with a partner. Each title first tries just
+    the earliest title under each of its keys, which settles whole families of copies in linear work. Only titles
+    that are still open meet the other distinct titles there.
     """
     occurrences = titles.select("row_id", F.explode(F.transform("words", _word_hash)).alias("word"))
-    ranked = (
+    ranked = materialise(
         look_up(occurrences, occurrences.groupBy("word").count(), ["word"])
         .groupBy("row_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest_first"),
+            F.count("*").cast("int").alias("n_words"),
             F.bit_xor("word").alias("whole"),
             F.array(*(F.bit_xor(_flipped_bit(part)) for part in range(_PARITY_WORDS))).alias("parities"),
-        )
-    )
-    may_lack = F.floor(F.size("rarest_first") / (_COMMON_PER_OTHER + 1)).cast("int")
-    prefixes = ranked.withColumn("prefix", F.slice("rarest_first", 1, may_lack + 2))
-    # The first word pairs with nothing before it, so its place holds the key of the whole title.
-    keys_here = F.when(F.col("position") == 0, F.array("whole")).otherwise(F.col("pairs"))
-    # If a key is two titles' rarest common pair, the other words before it are not shared. Each such word
-    # needs 4 common ones in both titles, so the partners' ``spare`` words must add up to at least 0.
-    spare = F.size("rarest_first") - (2 * _COMMON_PER_OTHER + 1) * F.greatest(F.col("position") - 1, F.lit(0))
-    outline = struct_of(spare=spare, n_words=F.size("rarest_first"), parities=F.col("parities"))
-    keys = materialise(
-        prefixes.select("*", F.posexplode(_pair_hashes(F.col("prefix"))).alias("position", "pairs")).select(
-            "row_id", "whole", outline.alias("own"), F.explode(keys_here).alias("key")
         ),
-        "title-keys",
+        "title-ranks",
+    )
+    originals = first_by(ranked, ["whole"], ["row_id"])
+    copies = look_up(ranked, originals.selectExpr("whole", "row_id AS earlier"), ["whole"]).where("earlier < row_id")
+    empty_keys = originals.selectExpr("* EXCEPT (whole)", "0L AS key", "0 AS n_used", "0 AS n_skipped")
+    keys = materialise(_lengthen(_lengthen(empty_keys)).drop("rarest_first"), "title-keys")
+    settled = materialise(_meet(keys, first_by(keys, ["key"], ["row_id"]), ["key"], titles), "settled")
+
+    closed = settled.select("row_id", F.lit(False).alias("is_open")).distinct()
+    keys = _thin_out(keys.join(closed, "row_id", "left").fillna(True, "is_open"), ranked)
+    n_parts = F.ceil(F.col("n_titles") / _TITLES_PER_PART)
+    probes = keys.where("is_open").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    partners = keys.withColumn("part", F.pmod(F.xxhash64("row_id"), n_parts))
+    return copies.select(settled.columns).union(settled).union(_meet(probes, partners, ["key", "part"], titles))
+
+
+def _n_next_words() -> Column:
+    """Among how many words the next common one must be, given how many a title has skipped of those it may lack."""
+    return F.floor(F.col("n_words") / (_COMMON_PER_OTHER + 1)).cast("int") - F.col("n_skipped") + 1
+
+
+def _lengthen(keys: DataFrame) -> DataFrame:
+    """Replace each key by one for each word that may be the next common one."""
+    choices = F.slice("rarest_first", F.col("n_used") + F.col("n_skipped") + 1, _n_next_words())
+    return keys.select("*", F.posexplode(choices).alias("passed", "word")).selectExpr(
+        "* EXCEPT (key, n_used, n_skipped, passed, word)",
+        "key ^ word AS key",
+        "n_used + 1 AS n_used",
+        "n_skipped + passed AS n_skipped",
+    )
+
+
+def _thin_out(keys: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The keys under which an open title meets others, each with its ``n_titles``, crowded ones made longer.
+
+    Similar titles still share a key. One is lengthened again only if the last word halved its crowd, so the
+    number of passes is logarithmic.
+    """
+    must_share_more = (_COMMON_PER_OTHER + 1) * F.col("n_used") < _COMMON_PER_OTHER * F.col("n_words")
+    is_crowded = (
+        F.bool_and(must_share_more)
+        & (F.count_if("is_open") > _COMPARISONS_PER_KEY * F.avg(_n_next_words()))
+        & F.coalesce(2 * F.count("*") <= F.max("n_titles"), F.lit(True))
     )
+    summary = F.count("*").alias("n_titles"), F.bool_or("is_open").alias("is_wanted"), is_crowded.alias("is_crowded")
+    keys, passes = keys.withColumn("n_titles", F.lit(None).cast("bigint")), []
+    while True:
+        crowds = keys.groupBy("key").agg(*summary).where("is_wanted AND n_titles > 1").drop("is_wanted")
+        keys = materialise(look_up(keys.drop("n_titles"), crowds, ["key"]), "title-keys")
+        passes.append(keys.where("NOT is_crowded"))
+        crowded = keys.where("is_crowded").drop("is_crowded")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, passes)
+        keys = _lengthen(crowded.join(ranked.select("row_id", "rarest_first"), "row_id")).drop("rarest_first")
+
+
+def _meet(probes: DataFrame, partners: DataFrame, on: list[str], titles: DataFrame) -> DataFrame:
+    """The ``(row_id, earlier)`` pairs of a probe and a partner under one key that are similar."""
+    # If a key is two titles' rarest common words, the words that it skipped are not shared. Each such word
+    # needs 4 common ones in both titles, so the partners' ``spare`` words must add up to at least 0.
+    spare = F.col("n_words") - (2 * _COMMON_PER_OTHER + 1) * F.col("n_skipped")
+    outline = struct_of(spare=spare, n_words=F.col("n_words"), parities=F.col("parities"))
     own, other = F.col("own"), F.col("other")
     # Every word flips one bit of ``parities``, so titles differ in at least as many words as these differ in bits.
     flipped = (own["parities"][part].bitwiseXOR(other["parities"][part]) for part in range(_PARITY_WORDS))
@@ -106,15 +161,9 @@ def _by_rare_words(titles: DataFrame) -> DataFrame:
         & (own["spare"] + other["spare"] >= 0)
         & ((2 * _COMMON_PER_OTHER + 1) * fewest_others <= own["n_words"] + other["n_words"])
     )
-
-    def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        partners = partners.select("key", F.col("row_id").alias("earlier"), own.alias("other"))
-        pairs = look_up(probes, partners, ["key"]).where(is_possible).select("row_id", "earlier").distinct()
-        return _similar(pairs, titles).select("row_id", "earlier")
-
-    settled = materialise(verified(keys, first_by(keys, ["key"], ["row_id"])), "settled")
-    distinct_titles = first_by(keys, ["key", "whole"], ["row_id"])
-    return settled.union(verified(keys.join(settled, "row_id", "left_anti"), distinct_titles))
+    partners = partners.select(*on, F.col("row_id").alias("earlier"), outline.alias("other"))
+    met = look_up(probes.select(*on, "row_id", outline.alias("own")), partners, on)
+    return _similar(met.where(is_possible).select("row_id", "earlier").distinct(), titles).select("row_id", "earlier")
 
 
 def _similar(pairs: DataFrame, titles: DataFrame) -> DataFrame:

@@ -147,6 +147,28 @@ def test_one_buyers_formulaic_titles_give_few_candidate_pairs(spark, monkeypatch
     assert sum(candidates) < 3 * len(rows)
 
 
+def test_crowded_title_keys_are_split_without_losing_a_match(spark, monkeypatch):
+    random, met, meet = Random(2), [], refloats._meet
+    monkeypatch.setattr(refloats, "_meet", lambda *sides: met.append(sides) or meet(*sides))
+    monkeypatch.setattr(refloats, "_COMPARISONS_PER_KEY", 4)
+    monkeypatch.setattr(refloats, "_TITLES_PER_PART", 8)
+    formula = "construction and repair of approach road with side drains at".split()
+    titles = [{*formula, *(f"place{n}" for n in random.sample(range(36), random.randint(7, 11)))} for _ in range(2000)]
+    rows = [(number, "P", str(number), "Roads", " ".join(title)) for number, title in enumerate(titles)]
+    records = spark.createDataFrame(rows, ["row_id", "source_website", "tender_id", "organisation", "title"])
+    refloated = [
+        number
+        for number, title in enumerate(titles)
+        if any(9 * len(title & other) >= 4 * (len(title) + len(other)) for other in titles[:number])
+    ]
+    assert len(refloated) > 50
+    assert sorted(int(row.tender_id) for row in refloats.earlier_attempts(records).collect()) == refloated
+
+    (pair_keys, *_), (probes, partners, on, _) = met
+    under_word_pairs = pair_keys.groupBy("key").count().selectExpr("sum(count * count)").first()[0]
+    assert probes.join(partners, on).count() < under_word_pairs / 3
+
+
 def test_running_aggregates_carry_across_blocks(spark):
     rows = spark.range(200).selectExpr("id % 2 AS key", "id", "(id * 37 + 90) % 101 AS value")
     block = F.floor(F.col("id") / 7)
