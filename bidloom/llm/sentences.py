@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from bidloom.llm.spellings import other_readings
 from bidloom.llm.texts import ranks_within, run_starts, split_words
 
 # Longer sentences and words are cut into several.
@@ -35,17 +36,27 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Words are lower-cased and reduced to their letters, so ``I.d.i.o.t`` and ``i d i o t`` both give ``idiot``."""
+    """Words are lower-cased and reduced to their letters, so ``I.d.i.o.t`` and ``i d i o t`` both give ``idiot``.
+
+    The ``other_readings`` of a word count as further words of its sentence.
+    """
     tokens, owners = _tokens(pc.replace_substring(pc.utf8_lower(texts), "\n", " . "))
     coded = tokens.dictionary_encode()
     token_ids = coded.indices.to_numpy()
     ends = pc.match_substring_regex(coded.dictionary, r"[.!?]$").to_numpy(zero_copy_only=False)[token_ids]
-    letters = pc.replace_substring_regex(coded.dictionary, r"[^\p{L}\p{M}]+", "").dictionary_encode()
-    vocabulary, word_ids = _join_spaced_letters(letters.dictionary, letters.indices.to_numpy()[token_ids], owners)
+    letters = pc.replace_substring_regex(coded.dictionary, r"[^\p{L}\p{M}]+", "")
+    readings = other_readings(coded.dictionary)
+    spelt = pa.concat_arrays([letters, readings.values]).dictionary_encode()
+    letter_ids, reading_ids = np.split(spelt.indices.to_numpy(), [len(letters)])
+    vocabulary, word_ids = _join_spaced_letters(spelt.dictionary, letter_ids[token_ids], owners)
+    reread = pa.ListArray.from_arrays(readings.offsets, reading_ids).take(token_ids)
 
     starts = np.flatnonzero(run_starts(owners) | np.roll(ends, 1))
     opens = ranks_within(np.diff(starts, append=len(owners))) % MAX_SENTENCE_WORDS == 0
-    entries = np.sort(((np.cumsum(opens) - 1) << 32 | word_ids)[(vocabulary != "")[word_ids]])
+    sentences = np.cumsum(opens) - 1
+    sentences = np.concatenate([sentences, sentences[pc.list_parent_indices(reread).to_numpy()]])
+    word_ids = np.concatenate([word_ids, reread.flatten().to_numpy()])
+    entries = np.sort((sentences << 32 | word_ids)[(vocabulary != "")[word_ids]])
     entries = entries[run_starts(entries)]
     return Sentences(vocabulary, entries.astype(np.uint32), (entries >> 32).astype(np.int32), owners[opens])
 

@@ -12,7 +12,7 @@ import pandas as pd
 
 from bidloom.llm.texts import offsets_of, ranks_within, run_starts
 
-DECAY = 0.7
+DECAY = 0.5
 MAX_GAP = 2
 # The normalised kernel is raised to this power, which keeps it a kernel and lets faint likeness fade.
 DEGREE = 3

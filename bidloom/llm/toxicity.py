@@ -2,14 +2,15 @@
 
 The kernel between two sentences is the sum of the string kernel over their pairs of words. A sentence's margin is
 therefore a sum over its words, and each distinct word meets the landmarks only once. A text is as toxic as its
-worst sentence, so an insult is not diluted by a long text around it.
+worst sentence, so an insult is not diluted by a long text around it. A long text has more sentences to err on,
+though, so the bar rises a little each time that their number doubles, by as much as the labels bear out.
 
 Labels may be given for sentences or for whole documents. Most sentences of a toxic document are harmless, so
 only those with a cue count as toxic: a word that the labels tie to toxic texts.
 """
 
 from dataclasses import dataclass, field, replace
-from string import ascii_lowercase
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from bidloom.llm.cues import find_cues
 from bidloom.llm.selection import balanced_sample
 from bidloom.llm.sentences import Sentences, split_sentences
+from bidloom.llm.spellings import misspellings
 from bidloom.llm.string_kernel import Landmarks, fit_svm
 from bidloom.llm.texts import map_texts, run_starts, whole_text
 
@@ -29,7 +31,8 @@ THRESHOLD = 0.5
 
 # No text may take up so much of the sample that fewer than this many would fit.
 _MIN_TRAINING_ROWS = 64
-_COST = 10.0
+_COST = 50.0
+_MAX_DOUBT = 0.3
 _SENTENCES_PER_KIND = 2_500
 _LETTERS_PER_PLACE = 3
 _CACHED_WORDS = 400_000
@@ -37,11 +40,15 @@ _CACHED_WORDS = 400_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is its kernel with the landmarks times ``weights``; ``bias`` is that of an empty sentence."""
+    """A word's margin is its kernel with the landmarks times ``weights``; ``bias`` is that of an empty sentence.
+
+    A text's margin is that of its worst sentence, less ``doubt`` for each doubling of its sentences.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    doubt: float = 0.0
     slope: float = 3.0
     _cache: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -56,7 +63,8 @@ class ToxicityModel:
         unseen = [word for word in split.vocabulary if word not in self._cache]
         self._cache.update(zip(unseen, self.word_margins(unseen).tolist(), strict=True))
         per_word = np.fromiter(map(self._cache.__getitem__, split.vocabulary), float)
-        return split.highest(split.totals(per_word), len(texts)) + self.bias
+        worst = split.highest(split.totals(per_word), len(texts))
+        return worst + self.bias - self.doubt * _doublings(split, len(texts))
 
     def word_margins(self, words: list[str]) -> np.ndarray:
         margins = (np.einsum("wl,l->w", rows, self.weights) for rows in self.landmarks.kernel(words))
@@ -129,7 +137,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
         weights, bias = fit_svm(features, np.where(np.arange(len(features)) < len(positives), 1, -1), _COST)
         model = ToxicityModel(landmarks, whitening @ weights, bias)
         suspicion = split.totals(model.word_margins(split.vocabulary))
-    return replace(model, bias=bias - _best_cut(split.highest(suspicion, len(texts)) + bias, is_toxic))
+    cut, doubt = _best_bar(split.highest(suspicion, len(texts)) + bias, _doublings(split, len(texts)), is_toxic)
+    return replace(model, bias=bias - cut, doubt=doubt)
 
 
 def _choose_landmarks(
@@ -142,13 +151,8 @@ def _choose_landmarks(
 
 
 def _disguises(cues: np.ndarray, harmless_words: set[str], random: np.random.Generator) -> list[str]:
-    """Each cue with a letter put in at each place, unless that makes a harmless word."""
-    variants = (
-        cue[:place] + letter + cue[place:]
-        for cue in cues
-        for place in range(1, len(cue))
-        for letter in random.choice(list(ascii_lowercase), _LETTERS_PER_PLACE, replace=False)
-    )
+    """Misspellings of each cue, but for those that make a harmless word."""
+    variants = (variant for cue in cues for variant in misspellings(cue, _LETTERS_PER_PLACE, random))
     return [word for word in variants if word not in harmless_words]
 
 
@@ -164,11 +168,22 @@ def _kernel_sums(split: Sentences, chosen: np.ndarray, landmarks: Landmarks) ->
     return sums
 
 
-def _best_cut(margins: np.ndarray, is_toxic: np.ndarray) -> float:
-    """The cut within the SVM's margin that tells whole texts apart best, since they have many sentences to err on."""
-    cuts = np.linspace(-0.5, 0.5, 21)
-    losses = np.logaddexp(0, -4 * np.where(is_toxic, 1, -1) * (margins - cuts[:, None])).sum(axis=1)
-    return float(cuts[losses.argmin()])
+def _doublings(split: Sentences, n_texts: int) -> np.ndarray:
+    return np.log2(np.bincount(split.owners, minlength=n_texts).clip(1))
+
+
+def _best_bar(margins: np.ndarray, doublings: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+    """The cut within the SVM's margin, and its rise per doubling, that tell whole texts apart best.
+
+    A rise has a price, so there is none where the labels do not call for it.
+    """
+    signs = np.where(is_toxic, 1, -1)
+
+    def loss(bar: tuple[float, float]) -> float:
+        cut, rise = bar
+        return np.logaddexp(0, -4 * signs * (margins - cut - rise * doublings)).sum() + rise / _MAX_DOUBT
+
+    return min(product(np.linspace(-0.5, 0.5, 21).tolist(), np.linspace(0, _MAX_DOUBT, 7).tolist()), key=loss)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

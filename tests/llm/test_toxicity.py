@@ -1,5 +1,7 @@
 from collections import Counter
 from itertools import combinations
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 
 from bidloom.llm import string_kernel, toxicity
 from bidloom.llm.sentences import split_sentences
+from bidloom.llm.spellings import other_readings
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 
 # Mild insults, put into made-up sentences for this test.
@@ -62,6 +65,7 @@ def test_words_lose_their_disguise_within_their_own_text():
 
 def test_insults_are_found_through_gaps_insertions_and_long_texts(spark, trained):
     disguises = ["dimwit", "NUMBSKULL", "d.i.m.w.i.t", "b l o c k h e a d", "numbsxkull", "blockkhead", "dim1wit"]
+    disguises += ["bl0ckh34d", "numbskuuuuull", "dzizmzwzizt", "ＤＩＭＷＩＴ", "you,dimwit,you"]
     toxic = [f"{prose(word, 9)} {word} {prose(word * 2, 9)}" for word in disguises] + [prose(1, 20_000) + " dimwit"]
     rows = [*enumerate(toxic), *((100 + n, f"A dim block {prose(f'new{n}', 200)}") for n in range(40)), *odd_rows()]
     docs = with_clashing_columns(documents(spark, [*rows, (99, "z" * 100_000)])).selectExpr("*", "'old' AS score")
@@ -70,6 +74,36 @@ def test_insults_are_found_through_gaps_insertions_and_long_texts(spark, trained
     assert {row.doc_id for row in scored if row.predicted} == set(range(len(toxic)))
 
 
+@pytest.mark.parametrize("token", ["d1mw17", "dimwiiiit", "dxixmxwxixt", "ｄｉｍｗｉｔ", "you,dimwit"])
+def test_a_regular_disguise_is_read_through(token):
+    assert "dimwit" in other_readings(pa.array(["plain", token]))[1].as_py()
+
+
+def test_ordinary_tokens_have_no_other_reading():
+    tokens = ["", "banana", "(really),", "2026", "añejo.", "it's", "---", "\U0001f600"]
+    assert other_readings(pa.array(tokens)).to_pylist() == [[]] * len(tokens)
+
+
+@pytest.mark.parametrize(("n_inserted", "least_found"), [(1, 0.99), (2, 0.9)])
+def test_letters_inserted_anywhere_rarely_hide_an_insult(trained, n_inserted, least_found):
+    def disguised(word):
+        for _ in range(n_inserted):
+            place = random.randrange(1, len(word))
+            word = word[:place] + random.choice(ascii_lowercase) + word[place:]
+        return word
+
+    random = Random(n_inserted)
+    texts = [f"{prose(n, 6)} {disguised(INSULTS[n % 3])} {prose(-n, 6)}" for n in range(300)]
+    assert (trained.margins(pa.array(texts)) >= 0).mean() >= least_found
+
+
+def test_the_bar_rises_with_length_only_if_long_harmless_texts_look_worse():
+    doublings, is_toxic = np.tile(np.arange(10.0), 20), np.repeat([True, False], 100)
+    assert toxicity._best_bar(np.where(is_toxic, 9, -2), doublings, is_toxic)[1] == 0
+    margins = np.where(is_toxic, 1, -1) + 0.2 * doublings
+    assert toxicity._best_bar(margins, doublings, is_toxic) == pytest.approx((0, 0.2), abs=1e-9)
+
+
 def test_without_both_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "dimwit"), (2, None)])
     one_sided = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "1 AS toxic"))
