@@ -23,6 +23,7 @@ from bidloom.llm.sentences import Sentences, split_sentences
 from bidloom.llm.spellings import misspellings
 from bidloom.llm.string_kernel import Landmarks, fit_svm
 from bidloom.llm.texts import map_texts, run_starts, whole_text
+from bidloom.sources.scratch import materialise
 
 MAX_TRAINING_ROWS = 6_000
 MAX_TRAINING_BYTES = 12 << 20
@@ -86,19 +87,21 @@ def train_toxicity_model(
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     drawn = F.broadcast(balanced_sample(usable, "doc_id", max_rows, seed))
-    order, size = ["turn", "label", "text"], F.octet_length("text")
-    sample = (
+    candidates = materialise(
         docs.select("doc_id", "text")
         .join(drawn, "doc_id")
+        .where(F.octet_length(whole_text()) <= max_bytes // _MIN_TRAINING_ROWS)
         .groupBy("label", whole_text().alias("text"))
         .agg(F.min("turn").alias("turn"))
-        .where(size <= max_bytes // _MIN_TRAINING_ROWS)
-        .orderBy(*order)
-        .limit(max_rows)
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*order)))
-        .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
+        .withColumns({"size": F.octet_length("text"), "digest": F.sha2("text", 256)}),
+        "candidates",
     )
+    # The budget is shared out on narrow rows, so that no task holds the texts that do not fit into it.
+    order = ["turn", "label", "digest"]
+    ranked = candidates.drop("text").orderBy(*order).limit(max_rows)
+    spent = ranked.select(*order, F.sum("size").over(Window.orderBy(*order)).alias("bytes_so_far"))
+    chosen = F.broadcast(spent.where(F.col("bytes_so_far") <= max_bytes))
+    sample = candidates.join(chosen, order, "left_semi").toArrow().sort_by([(key, "ascending") for key in order])
     return fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, n_landmarks, seed)
 
 
