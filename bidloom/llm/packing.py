@@ -4,7 +4,7 @@ Every sequence is padded to the upper bound of its bucket. Dynamic programming o
 lengths finds the best bounds, and each bucket is then dealt into batches that fill a budget of tokens.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -58,15 +58,62 @@ def pack_batches(
     sequence, which is bucketed as one token. Repeated rows and null IDs are packed like any others, only
     ``doc_id`` and ``n_tokens`` are read, and an empty table gives an empty result.
     """
-    if not 0 < max_length <= token_budget or n_buckets < 1:
-        raise ValueError("max_length must lie between 1 and token_budget, and n_buckets must be positive")
-    total = F.greatest(n_tokens.cast("bigint"), F.lit(0)).alias("total")
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
+    _check_settings(max_length, token_budget, n_buckets)
+    lengths = materialise(docs.select("doc_id", F.greatest(n_tokens.cast("long"), F.lit(0)).alias("total")), "lengths")
+    sequences = lengths.select("doc_id", "total", F.posexplode(_starts(max_length)).alias("piece_no", "token_start"))
+    return _place(sequences, max_length, token_budget, n_buckets, seed)
+
+
+def pack_tokens(
+    encoded: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    token_budget: int = TOKEN_BUDGET,
+    n_buckets: int = N_BUCKETS,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches of ``pack_batches``, filled from ``(doc_id, token_ids)``: one row per ``(bucket, batch_no)``.
+
+    ``input_ids`` is the batch's matrix, a row per slot, filled up to ``padded_length`` with ``pad_id``. ``spans``
+    gives each row's ``doc_id``, ``token_start`` and ``n_tokens``, from which a mask follows. Null tokens count as
+    none, and other odd input is treated as in ``pack_batches``. No batch holds more than ``token_budget`` IDs.
+    """
+    _check_settings(max_length, token_budget, n_buckets)
+    tokens = F.coalesce("token_ids", F.array())
+    pieces = F.transform(_starts(max_length), lambda start: F.slice("token_ids", (start + 1).cast("int"), max_length))
     sequences = (
-        materialise(docs.select("doc_id", total), "lengths")
-        .select("doc_id", "total", F.posexplode(starts).alias("piece_no", "token_start"))
-        .withColumn("n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(max_length)))
+        encoded.select("doc_id", tokens.alias("token_ids"), F.size(tokens).cast("long").alias("total"))
+        .select("doc_id", "total", F.posexplode(pieces).alias("piece_no", "token_ids"))
+        .withColumn("token_start", F.col("piece_no").cast("long") * max_length)
     )
+    placed = _place(materialise(sequences, "sequences"), max_length, token_budget, n_buckets, seed, ["token_ids"])
+
+    def padded(ids: Column) -> Column:
+        return F.concat(ids, F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.size(ids)).cast("int")))
+
+    row = F.struct("slot", F.struct("doc_id", "token_start", "n_tokens").alias("span"), "token_ids")
+    return (
+        placed.groupBy("bucket", "batch_no", "padded_length")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .withColumns({"spans": F.col("rows.span"), "input_ids": F.transform("rows.token_ids", padded)})
+        .drop("rows")
+    )
+
+
+def _check_settings(max_length: int, token_budget: int, n_buckets: int) -> None:
+    if not 0 < max_length <= token_budget or n_buckets < 1:
+        raise ValueError("max_length must lie between 1 and token_budget, and n_buckets must be positive")
+
+
+def _starts(max_length: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
+
+
+def _place(
+    sequences: DataFrame, max_length: int, token_budget: int, n_buckets: int, seed: int, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Deal sequences into batches. The columns in ``carry`` go along and break ties, so a retried task deals alike."""
+    sequences = sequences.withColumn("n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(max_length)))
     needed = F.greatest("n_tokens", F.lit(1))
     # The histogram has ``max_length`` rows at most.
     histogram = dict(sequences.groupBy(needed).count().collect())
@@ -79,7 +126,7 @@ def pack_batches(
     )
     block_bits = max(_MIN_BLOCK_BITS, (sum(histogram.values()) // _BLOCK_ROWS).bit_length())
     block = F.shiftright("draw", 64 - block_bits)
-    ranked = sum_before(bucketed, ["bucket"], ["draw", "doc_id", "piece_no"], block, F.lit(1), "rank")
+    ranked = sum_before(bucketed, ["bucket"], ["draw", "doc_id", "piece_no", *carry], block, F.lit(1), "rank")
     return ranked.withColumn("capacity", F.expr(f"{token_budget:d} div padded_length")).select(
         "doc_id",
         "piece_no",
@@ -89,4 +136,5 @@ def pack_batches(
         "padded_length",
         F.expr("rank div capacity").alias("batch_no"),
         (F.col("rank") % F.col("capacity")).alias("slot"),
+        *carry,
     )

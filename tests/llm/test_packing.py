@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bidloom.llm.packing import optimal_bounds, pack_batches
+from bidloom.llm.packing import optimal_bounds, pack_batches, pack_tokens
 from tests.llm.support import unordered, with_clashing_columns
 
 
@@ -44,3 +44,31 @@ def test_every_token_is_placed_once_in_full_batches(spark):
         places[row.padded_length].append((row.batch_no, row.slot))
     for length, taken in places.items():
         assert sorted(taken) == [divmod(rank, 500 // length) for rank in range(len(taken))]
+
+
+def test_filled_batches_hold_the_planned_tokens_and_padding(spark):
+    random = Random(2)
+    rows = [(number, random.choices(range(50), k=random.randint(1, 90))) for number in range(200)]
+    rows += [(200, []), (201, None), (202, list(range(3000))), (None, [7]), (203, [1, 2]), (203, [1, 2]), (203, [3, 4])]
+    encoded = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"))
+    settings = {"max_length": 32, "token_budget": 200, "n_buckets": 3}
+    batches = pack_tokens(encoded, pad_id=-1, **settings).collect()
+    assert unordered(batches) == unordered(pack_tokens(encoded.repartition(5), pad_id=-1, **settings).collect())
+
+    places, pieces = [], []
+    for batch in batches:
+        assert len(batch.input_ids) * batch.padded_length <= 200
+        for slot, (span, ids) in enumerate(zip(batch.spans, batch.input_ids, strict=True)):
+            assert ids[span.n_tokens :] == [-1] * (batch.padded_length - span.n_tokens)
+            places.append((*span, batch.bucket, batch.batch_no, slot))
+            pieces.append((span.doc_id, span.token_start, ids[: span.n_tokens]))
+    plan = pack_batches(encoded, F.array_size("token_ids"), **settings).drop("piece_no", "padded_length")
+    assert unordered(places) == unordered(plan.collect())
+    whole = [(doc_id, ids or []) for doc_id, ids in rows]
+    assert unordered(pieces) == unordered(
+        (doc_id, start, ids[start : start + 32]) for doc_id, ids in whole for start in range(0, len(ids) or 1, 32)
+    )
+
+
+def test_no_documents_fill_no_batches(spark):
+    assert pack_tokens(spark.createDataFrame([], "doc_id long, token_ids array<int>"), pad_id=0).collect() == []
