@@ -11,6 +11,8 @@ from bidloom.llm import exact_dedup, jaccard, language, packing, quality
 from bidloom.llm.bpe import ByteBpe
 from bidloom.llm.queries import read_table
 from bidloom.llm.selection import is_held_out
+from bidloom.sources.batches import BatchTable
+from bidloom.sources.folders import Folder
 from bidloom.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -48,12 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents.parquet``. Each result is written as Parquet and read again.
+
+    By default the results lie in a scratch folder that ends with the application. In ``output_dir`` they stay, a
+    folder per stage, and running again goes on after the last finished stage. Give each corpus its own folder.
+    """
     docs = read_table(spark, sf_dir)
-    results = scratch_folder(spark, "pipeline")
+    output = Folder(spark, output_dir or scratch_folder(spark, "pipeline"))
     for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
-        docs = spark.read.parquet(f"{results}/{name}")
+        results = BatchTable(output / name, "doc_id bigint")
+        if not results.batches():
+            with scratch_scope():
+                results.append(stage(spark, docs, sf_dir), name)
+        docs = spark.read.parquet(results.batches()[-1].folder.path)
     return docs

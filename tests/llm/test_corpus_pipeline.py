@@ -1,3 +1,7 @@
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 
@@ -26,3 +30,19 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, tmp_path,
 def test_a_corpus_of_which_nothing_stays_gives_no_batches(spark, tmp_path):
     documents(spark, [(1, "too short")]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(number, "text") for number in range(6)]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def run_with(**conditions):
+        stages = [(name, lambda spark, docs, sf_dir, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+
+    failing = "assert_true(doc_id < 4) IS NULL"
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        run_with(first="doc_id > 0", second=failing)
+    resumed = run_with(first=failing, second="doc_id != 3")
+    assert resumed.columns == ["doc_id", "text", "lang", "source"]
+    assert sorted(row.doc_id for row in resumed.collect()) == [1, 2, 4, 5]
