@@ -73,6 +73,7 @@ class DedupStream(Follower):
             is_hit = F.col("locator") != F.col("first")
             firsts = sightings.where(~is_hit).select("doc_id", "locator", "digest", F.lit("").alias("variant"))
             self.ledger.append(firsts.unionByName(self._compare_bytes(sightings.where(is_hit))), tag)
+        self.ledger.compact_if_scattered(self.max_live_batches)
 
     def read(self) -> DataFrame:
         """One row per document so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``."""

@@ -65,6 +65,16 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, tmp_path):
     assert verdicts(stream) == [(1, 2, 2, False), (2, 2, 2, True)]
 
 
+def test_the_ledger_is_merged_as_batches_add_up(spark, tmp_path):
+    for number, text in enumerate(["x", "y", "X"]):
+        deliver(tmp_path / "inbox", str(number), {number: text})
+    stream = DedupStream(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    stream.max_live_batches = 2
+    stream.drain(max_files_per_batch=1, state_partitions=1)
+    assert len(stream.ledger.live_batches()) == 1
+    assert verdicts(stream) == [(0, 2, 2, False), (1, 1, 1, True), (2, 2, 2, True)]
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     expected = {tuple(row) for row in docs.collect() if row.text is not None}
