@@ -18,6 +18,8 @@ from bidloom.sources.tables import empty_table
 
 # The tag of a batch that holds the whole table and so stands for all earlier ones.
 SNAPSHOT = "snapshot"
+# Followed by a number, the tag of a batch that stands for the earlier ones from that number on.
+_MERGED_FROM = "merged-from."
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-([\w.-]+)")
 
@@ -30,6 +32,13 @@ class Batch(NamedTuple):
     def is_committed(self) -> bool:
         return (self.folder / "_SUCCESS").exists()
 
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest batch that this one stands for, which is its own unless it replaces others."""
+        if self.tag.startswith(_MERGED_FROM):
+            return int(self.tag.removeprefix(_MERGED_FROM))
+        return 1 if self.tag == SNAPSHOT else self.number
+
 
 class BatchTable:
     """An append-only table. A missing folder is an empty table; a folder with anything else in it is an error."""
@@ -64,7 +73,7 @@ class BatchTable:
         return [batch for batch in self._attempts() if tag in (None, batch.tag) and batch.is_committed()]
 
     def live_batches(self, before_tag: str | None = None) -> list[Batch]:
-        """The committed batches from the latest snapshot on. Older ones are not probed.
+        """The committed batches that no later one stands for. The others are not probed.
 
         With ``before_tag``, those that were live when the first batch with that tag was written, even if a
         snapshot has replaced them since.
@@ -74,8 +83,7 @@ class BatchTable:
         for batch in reversed(self._attempts()):
             if batch.number < end and batch.is_committed():
                 live.append(batch)
-                if batch.tag == SNAPSHOT:
-                    break
+                end = batch.first_number
         return live[::-1]
 
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
@@ -87,7 +95,7 @@ class BatchTable:
         return reader.parquet(*(batch.folder.path for batch in batches))
 
     def read(self) -> DataFrame:
-        return self.scan(self.live_batches()).drop("batch")
+        return self._rows_of(self.live_batches())
 
     def tagged(self, tag: str) -> DataFrame:
         """The rows that were appended under this tag, even if a snapshot has replaced them since."""
@@ -98,8 +106,20 @@ class BatchTable:
         self.replace(self.read())
 
     def compact_if_scattered(self, max_batches: int) -> None:
-        if len(self.live_batches()) > max_batches:
-            self.compact()
+        """Merge the latest batches into one if more than ``max_batches`` are live.
+
+        An older batch is included only once as many have followed it as it stands for. So a row is rewritten a
+        logarithmic number of times however long the table grows, unless ``max_batches`` is below that number.
+        """
+        live = self.live_batches()
+        if len(live) <= max_batches:
+            return
+        is_due = [live[-1].number - batch.number > batch.number - batch.first_number for batch in live]
+        start = [*is_due[: max_batches - 1], True].index(True)
+        self.append(self._rows_of(live[start:]), f"{_MERGED_FROM}{live[start].first_number}" if start else SNAPSHOT)
+
+    def _rows_of(self, batches: Sequence[Batch]) -> DataFrame:
+        return self.scan(batches).drop("batch")
 
     def _attempts(self) -> list[Batch]:
         attempts = []
@@ -131,7 +151,6 @@ class KeyedTable(BatchTable):
         self.key = key
         self.version = version
 
-    def read(self) -> DataFrame:
-        batches = self.live_batches()
+    def _rows_of(self, batches: Sequence[Batch]) -> DataFrame:
         rows = self.scan(batches)
         return (last_by(rows, self.key, self.version) if len(batches) > 1 else rows).drop("batch")

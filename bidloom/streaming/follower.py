@@ -34,7 +34,7 @@ class Follower(ABC):
     table_name: str
     input_schema = TABLE_SCHEMAS["captures"]
     output_mode = "append"
-    # A table is rewritten as one batch once it has more than this many, so that no reader opens ever more files.
+    # A table's latest batches are merged once it has more than this many, so that no reader opens ever more files.
     max_live_batches = 64
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):

@@ -37,6 +37,21 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
     assert values_of(table.read(), "key", "value") == [(1, "a"), (2, "c")]
 
 
+def test_merging_recent_batches_leaves_a_long_history_alone(spark, tmp_path):
+    table = KeyedTable(Folder(spark, tmp_path / "table"), "key int, value int", ["key"])
+    expected = {}
+    for number in range(14):
+        upserts = {number: number, -1 - number % 3: number}
+        table.append(spark.sql(f"VALUES {', '.join(map(str, upserts.items()))}").toDF("key", "value"), f"n{number}")
+        table.compact_if_scattered(3)
+        expected |= upserts
+        assert len(table.live_batches()) <= 3
+        assert values_of(table.read(), "key", "value") == sorted(expected.items(), key=repr)
+    rewrites = [batch for batch in table.batches() if batch.first_number < batch.number]
+    assert len(rewrites) > 4 and sum(batch.first_number == 1 for batch in rewrites) == 2
+    assert values_of(table.tagged("n5"), "key") == [-3, 5]
+
+
 def test_an_oversized_settings_table_is_refused(spark, site, tmp_path):
     for number in range(DEFAULT_MAX_SETTINGS_ROWS):
         site.portal(f"Portal {number}")
