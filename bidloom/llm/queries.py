@@ -1,7 +1,8 @@
 """Each operator applied to a whole folder of tables, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``pages.parquet`` (page_id, url, html) and
-``labels.parquet`` (doc_id, toxic). The ``*_SQL`` constants state the same results for DuckDB, for testing.
+The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``pages.parquet`` (page_id, url, html),
+``labels.parquet`` (doc_id, toxic) and ``benchmark.parquet`` (item_id, text). The ``*_SQL`` constants state the same
+results for DuckDB, for testing.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -9,10 +10,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.llm import exact_dedup, language, licenses, main_text, packing, quality, sharding, toxicity
+from bidloom.llm import exact_dedup, language, licenses, main_text, packing, quality, search, sharding, toxicity
 from bidloom.llm.bpe import ByteBpe
 from bidloom.llm.jaccard import JaccardJoin
 from bidloom.llm.selection import is_held_out
+from bidloom.llm.substring_dedup import DeBruijnGraph
 from bidloom.sources.scratch import scratch_folder
 
 N_SHARDS = 16
@@ -148,3 +150,52 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+        AS passage
+    FROM words
+), marked AS (
+    SELECT *, place + 20 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_copy
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS is_removed FROM marked
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words in passages that occurred earlier, with a digest of the words that stay."""
+    cleaned = DeBruijnGraph(read_table(spark, data_dir)).deduplicate()
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+_TERMS_SQL = rf"unnest(regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+BEST_MATCHES_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY ALL
+), postings AS (
+    SELECT *, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // sum(tf) OVER () AS norm
+    FROM counts, (SELECT count(DISTINCT doc_id) AS n_docs FROM counts)
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark) JOIN postings USING (term) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return search.search(search.build_index(read_table(spark, data_dir)), read_table(spark, data_dir, "benchmark"))

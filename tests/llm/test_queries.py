@@ -12,12 +12,18 @@ from tests.llm.support import DOCUMENT_SCHEMA, unordered
 
 @pytest.mark.parametrize(
     ("whole_table_query", "sql"),
-    [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.near_copy_groups, queries.NEAR_COPY_GROUPS_SQL)],
-    ids=["exact copies", "near copies"],
+    [
+        (queries.exact_copies, queries.EXACT_COPIES_SQL),
+        (queries.near_copy_groups, queries.NEAR_COPY_GROUPS_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.best_matches, queries.BEST_MATCHES_SQL),
+    ],
+    ids=["exact copies", "near copies", "repeated passages", "best matches"],
 )
 def test_query_matches_its_sql(spark, sample_dir, whole_table_query, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).fetchall()
     assert unordered(whole_table_query(spark, sample_dir).collect()) == unordered(expected)
 
@@ -54,12 +60,15 @@ def test_held_out_toxicity_is_mostly_right(spark, sample_dir):
         queries.packed_batches,
         queries.license_labels,
         queries.toxicity_scores,
+        queries.repeated_passages,
+        queries.best_matches,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, whole_table_query):
     schemas = {
         "documents": DOCUMENT_SCHEMA,
         "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+        "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
         "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
     }
     for name, schema in schemas.items():
