@@ -1,15 +1,16 @@
 """Per-key building blocks that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # A Bloom filter has at most this many 64-bit words, however many keys it stands for. That bounds its broadcast.
 FILTER_WORDS = 1 << 21
 _BITS_PER_KEY = 4
 _SALTS = 256
+_ROWS_PER_PAGE = 100
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -34,6 +35,24 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return first_by(rows, keys, [F.desc(column) for column in order])
 
 
+def ascending_pages(rows: DataFrame, key: str, page_size: int) -> Iterator[list[Row]]:
+    """The rows by a unique key, fetched a page at a time however many there are."""
+    waiting = rows
+    while page := waiting.orderBy(key).take(page_size):
+        yield page
+        if len(page) < page_size:
+            break
+        waiting = rows.where(F.col(key) > page[-1][key])
+
+
+def ascending_rows(rows: DataFrame, key: str) -> Iterator[Row]:
+    return (row for page in ascending_pages(rows, key, _ROWS_PER_PAGE) for row in page)
+
+
+def ascending_values(rows: DataFrame, column: str) -> Iterator:
+    return (row[column] for row in ascending_rows(rows.select(column).distinct(), column))
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be hot, to a table with one row per key.
 
