@@ -7,6 +7,7 @@ The descendants of an element are contiguous in document order, so an element na
 (``first_*`` from 0, ``n_*``). The outline therefore stays linear in the page, however deep tables nest.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -43,7 +44,6 @@ _IN_HEAD = "|".join(map(_WHOLE.format, ("script", "style", "title", "noscript",
 _MARKUP = rf"/[a-z]{_TAG_REST}|{_RAW}|[a-z]{_TAG_REST}|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*>?"
 # Most cells hold nothing but text. Such a plain cell is one token and never enters the stack.
 _TOKEN = re.compile(rf"<(?:(td(?=[\s>])(?>{_TAG_REST}))([^<]*+)</td>|({_MARKUP}))", _FLAGS)
-_BETWEEN_TEXTS = re.compile(rf"<(?:textarea(?=[\s/>]){_TAG_REST}|{_MARKUP})", _FLAGS)
 # The head lasts until its end tag, or until any text or element that it cannot hold.
 _HEAD = re.compile(
     rf"(?:[\s\ufeff]++|<(?:{_IN_HEAD}"
@@ -73,9 +73,23 @@ def guarded_outlines(pages: Iterable[str | None], prepare: Callable[[str], str]
 
 
 def body_texts(pages: Iterable[str | None]) -> Iterator[tuple[str]]:
-    """The text that each page shows, with a space for every tag and without head, comments, scripts and styles."""
+    """The text nodes of each page's outline, joined by spaces and without head, comments, scripts and styles."""
     bodies = (html[_HEAD.match(html).end() :] if html else "" for html in pages)
-    return ((_decode(_BETWEEN_TEXTS.sub(" ", body)),) for body in bodies)
+    return ((" ".join(node[0] for node in outline[0] if node[0]),) for outline in outlines(bodies))
+
+
+def direct_cells(rows: list[tuple]) -> list[list[int]]:
+    """For each of an outline's rows, the numbers of the cells that are its own and not those of a nested row."""
+    own, enclosing, cell_no = [[] for _ in rows], [], 0
+    for row_no, (_, first_cell, n_cells) in enumerate([*rows, (None, math.inf, 0)]):
+        while enclosing and cell_no < first_cell:
+            outer_no, end = enclosing[-1]
+            own[outer_no] += range(cell_no, min(end, first_cell))
+            cell_no = max(cell_no, min(end, first_cell))
+            if end <= first_cell:
+                enclosing.pop()
+        enclosing.append((row_no, first_cell + n_cells))
+    return own
 
 
 class _Others:

@@ -65,6 +65,11 @@ def test_body_text_leaves_out_what_is_not_shown():
     assert next(markup.body_texts([html]))[0].split() == ["Enter", "the", "code"]
 
 
+def test_a_tag_that_a_browser_ignores_splits_no_word_of_the_body_text():
+    html = "<body>cap</font>t<td>cha <font>ro</font>bot"
+    assert next(markup.body_texts([html]))[0].split() == ["captcha", "ro", "bot"]
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
