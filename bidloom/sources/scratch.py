@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,24 +8,51 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# What a failed Spark action raises in Python.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
+_PREFIX = "bidloom-"
+_UNREADABLE_SCRATCH_FILE = re.compile(rf"FAILED_READ_FILE.*/{_PREFIX}[\w-]+-[0-9a-f]{{32}}/rows/")
 
 _innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folder_of_table: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
+class ScratchError(OSError):
+    """The shared folder or the cluster failed, not the input."""
+
+
+def is_scratch_error(error: Exception) -> bool:
+    """Whether a scratch table could not be written, or one of its files could not be read again."""
+    return isinstance(error, ScratchError) or bool(_UNREADABLE_SCRATCH_FILE.search(str(error)))
+
+
+def is_computable(rows: DataFrame) -> bool:
+    """Whether all rows can be computed, which tells a fault of the input from one of the place written to."""
+    try:
+        rows.write.format("noop").mode("append").save()
+    except SPARK_ERRORS:
+        return False
+    return True
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that all executors can reach.
 
     It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
-    These folders are the only thing that the library ever removes.
     """
-    folder = Folder(spark, _shared_root(spark)) / f"bidloom-{purpose}-{uuid.uuid4().hex}"
-    folder.create()
+    folder = Folder(spark, shared_root(spark)) / f"{_PREFIX}{purpose}-{uuid.uuid4().hex}"
+    try:
+        folder.create()
+    except (OSError, *SPARK_ERRORS) as error:
+        raise ScratchError(f"cannot make the scratch folder {folder.path}") from error
     file_system, path = folder.in_hadoop()
     if scope := _innermost_scope.get():
         scope.callback(file_system.delete, path, True)
@@ -49,7 +77,13 @@ def materialise(rows: DataFrame, purpose: str, read_by: SparkSession | None = No
     """
     spark = read_by or rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, purpose))
-    rows.write.parquet((folder / "rows").path)
+    try:
+        rows.write.parquet((folder / "rows").path)
+    except SPARK_ERRORS as error:
+        # An error that does not recur without the write was the folder's or the cluster's.
+        if is_computable(rows):
+            raise ScratchError(f"cannot write the scratch table {folder.path}") from error
+        raise
     table = spark.read.schema(rows.schema).parquet((folder / "rows").path)
     _folder_of_table[table] = folder
     return table
@@ -61,7 +95,7 @@ def discard(table: DataFrame) -> None:
     file_system.delete(path, True)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
