@@ -1,6 +1,7 @@
 """What a run failed on, as rows with a reason and a link to retry. A failure never stops other work."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def failed_portals(spark: SparkSession, portals: Sequence[Portal], reason: str,
     return _rejects(names, "source", ["source"], portal_setting(portals, "base_url"), F.lit(reason), F.lit(error))
 
 
+def failed_files(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+    """Files that could not be read, from their URI and error. Which portals they held pages of is unknown."""
+    listed = spark.tvf.explode(constant({unquote(uri): error for uri, error in files}, "map<string, string>"))
+    return _rejects(listed, "file", [], F.col("key"), F.lit("unreadable_file"), F.col("value"))
+
+
 def failed_organisations(visits: DataFrame) -> DataFrame:
     """Organisations whose listing is missing, or raises or breaks off before it reaches a known tender."""
     reason = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from bidloom.catalog import FEED, STANDARD, Portal, Rule, Section, Template
 from bidloom.schema import FIELDS, TABLE_SCHEMAS
 from bidloom.sources.folders import Folder
+from bidloom.sources.screening import ParquetFiles
 
 # Portals, layouts and rules become literals of the plan, so their number must be bounded.
 MAX_SETTINGS_ROWS_SETTING = "spark.bidloom.maxSettingsRows"
@@ -33,8 +34,11 @@ class Tables:
     def location(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"
 
+    def files(self, name: str) -> ParquetFiles:
+        return ParquetFiles(self.spark, [self.location(name).path], TABLE_SCHEMAS[name])
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)
+        return self.files(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a table that need not exist yet. One that exists but is damaged still fails."""
