@@ -1,6 +1,10 @@
 """A session with the settings that suit these jobs. Any other session gives the same results."""
 
-from pyspark import SparkConf, SparkContext
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -28,3 +32,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, since a small one mostly waits. All end before any error is raised."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -5,7 +5,6 @@ Each write goes to a new folder ``batch=<number>-<tag>`` and counts once Spark h
 readable, on object stores too. The tag tells a restarted job which batches are its own.
 """
 
-import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,16 +20,18 @@ SNAPSHOT = "snapshot"
 # Followed by a number, the tag of a batch that stands for the earlier ones from that number on.
 _MERGED_FROM = "merged-from."
 
-_BATCH_FOLDER = re.compile(r"batch=(\d+)-([\w.-]+)")
+_TAG = r"[\w.-]+"
+_BATCH_FOLDER = re.compile(rf"batch=(\d+)-({_TAG})")
 
 
 class Batch(NamedTuple):
     number: int
     tag: str
     folder: Folder
+    is_logged: bool = False
 
     def is_committed(self) -> bool:
-        return (self.folder / "_SUCCESS").exists()
+        return self.is_logged or (self.folder / "_SUCCESS").exists()
 
     @property
     def first_number(self) -> int:
@@ -40,8 +41,14 @@ class Batch(NamedTuple):
         return 1 if self.tag == SNAPSHOT else self.number
 
 
+def unfinished_batches(folder: Folder) -> list[str]:
+    """The names of the batches in a folder whose writing never ended. The folder may hold anything else too."""
+    names = filter(_BATCH_FOLDER.fullmatch, folder.names())
+    return [name for name in names if not (folder / name / "_SUCCESS").exists()]
+
+
 class BatchTable:
-    """An append-only table. A missing folder is an empty table; a folder with anything else in it is an error."""
+    """An append-only table with one writer. A missing folder is empty; one with anything else in it is an error."""
 
     def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
         self.spark = folder.spark
@@ -50,15 +57,13 @@ class BatchTable:
         self.partition_by = partition_by
 
     def append(self, rows: DataFrame, tag: str) -> None:
-        number = 1 + max((batch.number for batch in self._attempts()), default=0)
-        name = f"batch={number:010d}-{tag}"
-        if not _BATCH_FOLDER.fullmatch(name):
-            raise ValueError(f"a batch tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        if self.partition_by:
-            # Otherwise every task writes a small file into every folder. Rebalancing also splits a hot folder.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self.folder / name).path, partitionBy=list(self.partition_by) or None)
+        self._write(rows, self._batch_folder(self.version() + 1, tag))
+
+    def append_if_unchanged(self, rows: DataFrame, tag: str, version: int) -> bool:
+        """Append rows that were derived from the table at ``version``, unless it has grown since."""
+        if is_unchanged := self.version() == version:
+            self.append(rows, tag)
+        return is_unchanged
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], tag: str) -> None:
         """Append the rows whose key the table lacks, so that a quarantine holds each offender once."""
@@ -72,14 +77,18 @@ class BatchTable:
         """The committed batches, oldest first; with ``tag``, only those that carry it."""
         return [batch for batch in self._attempts() if tag in (None, batch.tag) and batch.is_committed()]
 
-    def live_batches(self, before_tag: str | None = None) -> list[Batch]:
+    def version(self, before_tag: str | None = None) -> int:
+        """The highest batch number so far, or the one just before the first batch with ``before_tag``."""
+        attempts = self._attempts()
+        own = (batch.number - 1 for batch in attempts if batch.tag == before_tag and batch.is_committed())
+        return next(own, attempts[-1].number if attempts else 0)
+
+    def live_batches(self, version: int | None = None) -> list[Batch]:
         """The committed batches that no later one stands for. The others are not probed.
 
-        With ``before_tag``, those that were live when the first batch with that tag was written, even if a
-        snapshot has replaced them since.
+        With ``version``, those that were live then, even if a snapshot has replaced them since.
         """
-        end = min((batch.number for batch in self.batches(before_tag)), default=math.inf) if before_tag else math.inf
-        live = []
+        end, live = 1 + (self.version() if version is None else version), []
         for batch in reversed(self._attempts()):
             if batch.number < end and batch.is_committed():
                 live.append(batch)
@@ -103,7 +112,8 @@ class BatchTable:
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that readers have few files to open."""
-        self.replace(self.read())
+        version = self.version()
+        self.append_if_unchanged(self._rows_of(self.live_batches(version)), SNAPSHOT, version)
 
     def compact_if_scattered(self, max_batches: int) -> None:
         """Merge the latest batches into one if more than ``max_batches`` are live.
@@ -111,12 +121,29 @@ class BatchTable:
         An older batch is included only once as many have followed it as it stands for. So a row is rewritten a
         logarithmic number of times however long the table grows, unless ``max_batches`` is below that number.
         """
-        live = self.live_batches()
+        live = self.live_batches(version := self.version())
         if len(live) <= max_batches:
             return
         is_due = [live[-1].number - batch.number > batch.number - batch.first_number for batch in live]
         start = [*is_due[: max_batches - 1], True].index(True)
-        self.append(self._rows_of(live[start:]), f"{_MERGED_FROM}{live[start].first_number}" if start else SNAPSHOT)
+        tag = f"{_MERGED_FROM}{live[start].first_number}" if start else SNAPSHOT
+        self.append_if_unchanged(self._rows_of(live[start:]), tag, version)
+
+    @staticmethod
+    def _checked(tag: str) -> str:
+        if not re.fullmatch(_TAG, tag):
+            raise ValueError(f"a batch tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+        return tag
+
+    def _batch_folder(self, number: int, tag: str) -> Folder:
+        return self.folder / f"batch={number:010d}-{self._checked(tag)}"
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        if self.partition_by:
+            # Otherwise every task writes a small file into every folder. Rebalancing also splits a hot folder.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder.path, partitionBy=list(self.partition_by) or None)
 
     def _rows_of(self, batches: Sequence[Batch]) -> DataFrame:
         return self.scan(batches).drop("batch")
@@ -149,8 +176,8 @@ class KeyedTable(BatchTable):
     ):
         super().__init__(folder, schema, partition_by)
         self.key = key
-        self.version = version
+        self._row_version = version
 
     def _rows_of(self, batches: Sequence[Batch]) -> DataFrame:
         rows = self.scan(batches)
-        return (last_by(rows, self.key, self.version) if len(batches) > 1 else rows).drop("batch")
+        return (last_by(rows, self.key, self._row_version) if len(batches) > 1 else rows).drop("batch")

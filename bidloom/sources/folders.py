@@ -14,6 +14,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self.in_hadoop()
         return file_system.exists(path)
@@ -42,6 +46,17 @@ class Folder:
         if not file_system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
 
+    def rename(self, target: "Folder") -> bool:
+        file_system, path = self.in_hadoop()
+        return file_system.rename(path, target.in_hadoop()[1])
+
+    def stamp(self) -> tuple[int, int] | None:
+        """The bytes held and the time of the last change, which tell whether the content was replaced."""
+        file_system, path = self.in_hadoop()
+        if not file_system.exists(path):
+            return None
+        return file_system.getContentSummary(path).getLength(), file_system.getFileStatus(path).getModificationTime()
+
     def in_hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop ``FileSystem`` and ``Path`` of this folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
