@@ -57,6 +57,11 @@ def number_organisations(directory_pages: DataFrame) -> DataFrame:
     )
 
 
+def position_block() -> Column:
+    """The stretch of a directory that an organisation lies in, for running totals that no single task computes."""
+    return F.floor(F.col("org_pos") / _ROWS_PER_BLOCK)
+
+
 def first_organisations(organisations: DataFrame, max_orgs: int | None) -> DataFrame:
     """The first ``max_orgs`` organisations of each portal and run; 0 or None keeps all."""
     return organisations.where(F.col("org_pos") < max_orgs) if max_orgs else organisations
@@ -132,9 +137,8 @@ def with_crawl_hours(organisations: DataFrame, listing_pages: DataFrame) -> Data
     link = [*RUN_KEY, "org_url"]
     own_hour = F.timestamp_diff("HOUR", "run_ts", "fetched_at").alias("own_hour")
     opened = look_up(organisations, listing_pages.where("page_no = 1").select(*link, own_hour), link, "left")
-    block = F.floor(F.col("org_pos") / _ROWS_PER_BLOCK)
     hours = (
-        min_before(opened, RUN_KEY, ["org_pos"], block, -F.col("own_hour"), "negated")
+        min_before(opened, RUN_KEY, ["org_pos"], position_block(), -F.col("own_hour"), "negated")
         .withColumn("crawl_hour", F.greatest("own_hour", -F.col("negated"), F.lit(0)))
         .drop("own_hour", "negated")
     )
