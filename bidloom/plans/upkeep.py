@@ -4,7 +4,7 @@ The jobs take a ``Workspace``. The named query after each one runs it in a scrat
 input tables and returns what it wrote.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,7 @@ def keyless_records(workspace: Workspace) -> BatchTable:
 
 def compact_store(workspace: Workspace) -> None:
     """Rewrite the store with the first record of each key. Readers see the old store until the new one is whole."""
-    _rewrite(workspace, records.compact(workspace.store.read()))
+    _rewrite(workspace, records.compact)
 
 
 def store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_store(workspace: Workspace, headers: Mapping[str, str]) -> None:
     """Compact the store and mend its glued dates and day counts and its stray-dot amounts. No page is needed."""
-    _rewrite(workspace, repairs.repair(records.first_written(workspace.store.read()), headers))
+    _rewrite(workspace, lambda rows: repairs.repair(records.first_written(rows), headers))
 
 
 def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,7 @@ def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_details(workspace: Workspace, crawl: Crawl) -> None:
     """Compact the store and merge in each tender's latest detail page, extracted in strict mode."""
-    target = records.first_written(workspace.store.read())
-    _rewrite(workspace, workspace.store.with_row_ids(records.merge_updates(target, crawl.details(strict=True))))
+    _rewrite(workspace, lambda rows: records.merge_updates(records.first_written(rows), crawl.details(strict=True)))
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +134,12 @@ def typed_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_typed(Workspace.preview(Tables(spark, data_dir)))
 
 
-def _rewrite(workspace: Workspace, rows: DataFrame) -> None:
-    """Replace the store by ``rows``, first setting aside the keyless rows so that none is lost."""
-    keyless = workspace.store.read().where(~records.has_key()).select("row_id", *FIELDS)
-    keyless_records(workspace).append_missing(keyless, ["row_id"], "rewrite")
-    workspace.store.replace(rows)
+def _rewrite(workspace: Workspace, transform: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the store by ``transform`` of its rows, first setting aside the keyless ones so that none is lost."""
+
+    def keeping_keyless(rows: DataFrame) -> DataFrame:
+        keyless = rows.where(~records.has_key()).select("row_id", *FIELDS)
+        keyless_records(workspace).append_missing(keyless, ["row_id"], "rewrite")
+        return transform(rows)
+
+    workspace.store.rewrite(keeping_keyless)

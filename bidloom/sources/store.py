@@ -5,24 +5,31 @@ the batches that jobs wrote there. A folder can also continue the state of a ``b
 never changes. That makes a working copy of a store of any size without rewriting a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bidloom.functions.arrays import constant, struct_of
-from bidloom.operators import records
+from bidloom.operators import records, rotation
 from bidloom.operators.directories import resume_positions
 from bidloom.operators.keyed import last_by
 from bidloom.schema import FIELDS, RECORD_KEY, TABLE_SCHEMAS, TENDER_KEY
-from bidloom.sources.batches import SNAPSHOT, BatchTable
+from bidloom.sources.batches import SNAPSHOT, Batch
+from bidloom.sources.commits import SharedKeyedTable, SharedTable
 from bidloom.sources.folders import Folder
-from bidloom.sources.tables import Tables
+from bidloom.sources.key_index import KeyIndex
+from bidloom.sources.tables import Tables, empty_table
 
 # Columns that may follow the 40 fields and say where a row came from.
 _PROVENANCE = {
     "run_id": "bigint",
+    "org_pos": "int",
+    "capture_id": "bigint",
     "crawl_hour": "bigint",
     "sheet_id": "bigint",
     "row_no": "int",
@@ -32,12 +39,24 @@ _PROVENANCE = {
 }
 _STORE_SCHEMA = ", ".join([TABLE_SCHEMAS["tenders"], *(f"{name} {kind}" for name, kind in _PROVENANCE.items())])
 _SAVES_SCHEMA = f"{TABLE_SCHEMAS['progress']}, run_id bigint, crawl_hour bigint, n_orgs bigint"
+_MAX_VISIT_BATCHES = 16
+_REWRITE_ATTEMPTS = 3
+
+# Hidden in a commit's folder: its totals, the earlier rows that it withdraws, and the keys that it lost to others.
+_TOTALS, _WITHDRAWN, _GIVEN_UP = "_totals", "_withdrawn/rows", "_given_up/rows"
+_SIDE_SCHEMA = "row_id bigint, source_website string, tender_id string"
+# The tag of a commit that withdraws rows starts with this, so that readers need not look into the others.
+_REVISION = "revision."
 
 
 class StoreSchemaError(ValueError):
     """The store's columns are not the 40 fields in order. It is left as it is."""
 
 
+class StoreBusyError(RuntimeError):
+    """Other writers commit too often for a rewrite to get through. The store is left as they made it."""
+
+
 def check_fields(table: Folder) -> None:
     """Raise unless the Parquet table holds the 40 fields, in order and as text."""
     fields, expected = _as_written([table]).dtypes, [(name, "string") for name in FIELDS]
@@ -97,12 +116,36 @@ def saved_positions(tables: Tables) -> DataFrame:
     return ProgressLog(tables.folder).positions()
 
 
+class _Totals(NamedTuple):
+    """What each commit notes about all so far, so that the next one reads no rows to learn it."""
+
+    highest_row_id: int
+    n_written: int
+
+
+@dataclass(frozen=True)
+class Offer:
+    """Rows that are written out but not yet part of the store, and that are right if it stays at ``version``."""
+
+    staged: Folder
+    version: int
+    totals: _Totals
+    n_rows: int
+    tag: str
+
+
 class TenderStore:
-    """The tender records: ``row_id`` in the order of appending, the 40 fields, and where a row came from."""
+    """The tender records: ``row_id`` in the order of appending, the 40 fields, and where a row came from.
+
+    Any number of writers may append at once. Each prepares an ``Offer`` against the version that it saw, and one that
+    is overtaken gives up just the keys that were stored meanwhile. So every key is appended exactly once.
+    """
 
     def __init__(self, folder: Folder, base: Folder | None = None):
-        self._table = BatchTable(folder / "tenders", _STORE_SCHEMA)
+        self.spark = folder.spark
+        self._table = SharedTable(folder / "tenders", _STORE_SCHEMA)
         self._input = folder / "tenders.parquet"
+        self._indexes = folder / "key_index"
         self._base = TenderStore(base) if base else None
 
     def check(self) -> None:
@@ -117,61 +160,177 @@ class TenderStore:
     def describe(self) -> DataFrame:
         """``describe_fields`` of this folder's files as they were written. A missing store is sound and empty."""
         live = self._table.live_batches()
-        has_input = self._input.exists() and not (live and live[0].tag == SNAPSHOT)
+        has_input = self._input.exists() and not _snapshot_number(live)
         parts = [self._input] * has_input + [batch.folder for batch in live]
         return describe_fields(_as_written(parts) if parts else self.read().select(*FIELDS))
 
-    def read(self, without_job: str | None = None) -> DataFrame:
-        """All rows; with ``without_job``, the store as that job found it, whatever was rewritten since."""
-        batches = self._table.live_batches(before_tag=without_job)
-        parts = [] if batches and batches[0].tag == SNAPSHOT else self._inherited()
+    def version(self, without_job: str | None = None) -> int:
+        """The number of the latest commit, or of the last one before that job's first."""
+        return self._table.version(before_tag=without_job)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows; with ``version``, the store as it was then, whatever was rewritten since."""
+        batches = self._table.live_batches(version)
+        return self._without_withdrawn(self._written(batches, inherits=not _snapshot_number(batches)), batches)
+
+    def added(self, by_job: str | Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows appended to this working copy and not withdrawn: by all jobs, one, or those that pass a test."""
+        is_chosen = by_job if callable(by_job) else lambda job: by_job in (None, job)
+        appends = [batch for batch in self._table.batches() if batch.tag != SNAPSHOT]
+        chosen = [batch for batch in appends if is_chosen(batch.tag.removeprefix(_REVISION))]
+        later = [batch for batch in appends if chosen and batch.number > chosen[0].number]
+        return self._without_withdrawn(self._table.scan(chosen).drop("batch"), later)
+
+    def given_up(self, job: str) -> DataFrame:
+        """The keys that the job offered but left alone, because another writer had stored them meanwhile."""
+        overtaken = [batch for batch in self._table.batches(job) if (batch.folder / _GIVEN_UP).exists()]
+        return self._side_table([batch.folder for batch in overtaken], _GIVEN_UP).select(*RECORD_KEY)
+
+    def known_ids(self, asked: DataFrame, version: int | None = None) -> DataFrame:
+        """``records.known_ids`` for at least the ``asked`` ``(source, tender_id)``, from the key index."""
+        version = self.version() if version is None else version
+        return self.key_index(version).look_up(asked, version)
+
+    def key_index(self, version: int) -> KeyIndex:
+        """The index that serves this version. A rewrite of the store or a changed input starts a new one."""
+        snapshot = _snapshot_number(self._table.live_batches(version))
+        origin = f"snapshot-{snapshot}" if snapshot else f"input-{sha256(repr(self._stamp()).encode()).hexdigest()}"
+        return KeyIndex(self._indexes / origin, snapshot, self._key_changes)
+
+    def add_unseen(self, candidates: DataFrame, order: tuple[str, ...], job: str) -> int:
+        """Append the first candidate of each unknown key and count them. The same candidates again add nothing."""
+        return self.commit(self.prepare(candidates, order, job))
+
+    def prepare(
+        self, candidates: DataFrame, order: tuple[str, ...], job: str, withdrawn: DataFrame | None = None
+    ) -> Offer:
+        """Write out what ``add_unseen`` would append now, unseen by any reader.
+
+        New rows get a ``row_id`` above all earlier ones, rising along ``order`` within each portal. The stored rows in
+        ``withdrawn`` cease to count with the same commit, so a candidate can take the place of one.
+        """
+        version = self.version()
+        known_ids = self.known_ids(candidates.select(*RECORD_KEY).toDF(*TENDER_KEY), version)
+        if withdrawn is not None:
+            known_ids = known_ids.join(withdrawn.select(*RECORD_KEY).toDF(*TENDER_KEY), list(TENDER_KEY), "left_anti")
+        new = records.unseen(candidates, known_ids, order).orderBy("source_website", *order).drop("row_id")
+        return self._offer(new, job if withdrawn is None else _REVISION + job, version, withdrawn)
+
+    def commit(self, offer: Offer) -> int:
+        """Append the offer, less the keys that other writers have stored since it was prepared, and count its rows."""
+        while not self._try_commit(offer):
+            overtaken, offer = offer, self._rebase(offer)
+            self._table.abandon(overtaken.staged)
+        self.key_index(offer.version + 1).catch_up(offer.version + 1, offer.totals.n_written)
+        return offer.n_rows
+
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Make ``transform`` of all rows the whole store in one step, starting over if a writer gets in between.
+
+        Rows with a null ``row_id`` get one above all stored ones.
+        """
+        for _ in range(_REWRITE_ATTEMPTS):
+            version = self.version()
+            offer = self._offer(transform(self.read(version)), SNAPSHOT, version)
+            if self._try_commit(offer):
+                return
+            self._table.abandon(offer.staged)
+        raise StoreBusyError(f"{self._table.folder.path} changed during each of {_REWRITE_ATTEMPTS} rewrites")
+
+    def _try_commit(self, offer: Offer) -> bool:
+        return self._table.commit(offer.staged, offer.version)
+
+    def _offer(self, rows: DataFrame, tag: str, version: int, withdrawn: DataFrame | None = None) -> Offer:
+        highest, n_written = self._totals(version)
+        fresh = F.monotonically_increasing_id() + (highest + 1)
+        numbered = rows.withColumn("row_id", F.coalesce("row_id", fresh) if "row_id" in rows.columns else fresh)
+        shaped = records.conform(numbered, ["row_id"], [name for name in _PROVENANCE if name in rows.columns])
+        seen = Observation()
+        staged = self._table.stage(shaped.observe(seen, *_total_columns()), tag)
+        own = _Totals(**seen.get)
+        n_withdrawn = 0 if withdrawn is None else _write_side_table(withdrawn, staged / _WITHDRAWN)
+        n_before = 0 if tag == SNAPSHOT else n_written
+        totals = _Totals(max(highest, own.highest_row_id), n_before + own.n_written + n_withdrawn)
+        (staged / _TOTALS / "_".join(map(str, totals))).create()
+        return Offer(staged, version, totals, own.n_written, tag)
+
+    def _rebase(self, offer: Offer) -> Offer:
+        """The offer as it stands against the latest version. Only the commits that it missed are read."""
+        version = self.version()
+        offered = self.spark.read.schema(_STORE_SCHEMA).parquet(offer.staged.path)
+        missed = [batch for batch in self._table.live_batches(version) if batch.number > offer.version]
+        stored = records.keyed_rows(self._without_withdrawn(self._table.scan(missed), missed))
+        withdrawn = self._side_table([offer.staged], _WITHDRAWN) if offer.tag.startswith(_REVISION) else None
+        if withdrawn is not None:
+            stored = stored.join(withdrawn, "row_id", "left_anti")
+        rest = offered.join(stored, list(RECORD_KEY), "left_anti").orderBy("row_id").drop("row_id")
+        rebased = self._offer(rest, offer.tag, version, withdrawn)
+        earlier = self._side_table([offer.staged] * (offer.staged / _GIVEN_UP).exists(), _GIVEN_UP)
+        lost = offered.join(stored, list(RECORD_KEY), "left_semi").select(*earlier.columns)
+        _write_side_table(lost.union(earlier), rebased.staged / _GIVEN_UP)
+        return rebased
+
+    def _totals(self, version: int) -> _Totals:
+        for latest in self._table.live_batches(version)[-1:]:
+            for noted in (latest.folder / _TOTALS).names():
+                return _Totals(*map(int, noted.split("_")))
+        return _Totals(*self.read(version).agg(*_total_columns()).first())
+
+    def _key_changes(self, first: int, last: int) -> DataFrame:
+        """A row ``(source, tender_id, 1)`` for each that these commits wrote, and with -1 for each that they withdrew.
+
+        Number 0 stands for the rows that this folder inherits.
+        """
+        batches = [batch for batch in self._table.live_batches(last) if batch.number >= first]
+        written = self._written(batches, inherits=first == 0).selectExpr(*RECORD_KEY, "1L AS n_rows")
+        changes = written.union(self._withdrawn(batches).selectExpr(*RECORD_KEY, "-1L"))
+        return records.keyed_rows(changes).toDF(*TENDER_KEY, "n_rows")
+
+    def _written(self, batches: Sequence[Batch], inherits: bool) -> DataFrame:
+        parts = [self._base.read()] if inherits and self._base else []
+        if inherits and self._input.exists():
+            parts.append(self.spark.read.schema(_STORE_SCHEMA).parquet(self._input.path))
         if batches or not parts:
             parts.append(self._table.scan(batches).drop("batch"))
         return reduce(DataFrame.union, parts)
 
-    def added(self, by_job: str | None = None) -> DataFrame:
-        """The rows appended to this working copy, by one job or by all."""
-        return self._table.scan([batch for batch in self._table.batches(by_job) if batch.tag != SNAPSHOT]).drop("batch")
+    def _stamp(self) -> tuple:
+        """A value that changes whenever the inherited rows do."""
+        return self._input.stamp(), self._base and (self._base.version(), self._base._stamp())
 
-    def add_unseen(self, candidates: DataFrame, order: tuple[str, ...], job: str) -> None:
-        """Append the first candidate of each unknown key. Offering the same candidates again adds nothing.
+    def _withdrawn(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._side_table([batch.folder for batch in batches if batch.tag.startswith(_REVISION)], _WITHDRAWN)
 
-        New rows get a ``row_id`` above all earlier ones, rising along ``order`` within each portal.
-        """
-        known_ids = records.known_ids(self.read(), asked=candidates.select(*RECORD_KEY).toDF(*TENDER_KEY))
-        new = records.unseen(candidates, known_ids, order).orderBy("source_website", *order)
-        self._table.append(self._shaped(new.withColumn("row_id", self._fresh_row_id())), job)
+    def _without_withdrawn(self, rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+        has_revisions = any(batch.tag.startswith(_REVISION) for batch in batches)
+        return rows.join(self._withdrawn(batches), "row_id", "left_anti") if has_revisions else rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole store in one step."""
-        self._table.replace(self._shaped(rows))
+    def _side_table(self, batch_folders: Sequence[Folder], name: str) -> DataFrame:
+        if not batch_folders:
+            return empty_table(self.spark, _SIDE_SCHEMA)
+        return self.spark.read.schema(_SIDE_SCHEMA).parquet(*((folder / name).path for folder in batch_folders))
 
-    def with_row_ids(self, rows: DataFrame) -> DataFrame:
-        """Give the rows with a null ``row_id`` one above all stored ones."""
-        return rows.withColumn("row_id", F.coalesce("row_id", self._fresh_row_id()))
 
-    def _inherited(self) -> list[DataFrame]:
-        parts = [self._base.read()] if self._base else []
-        if self._input.exists():
-            parts.append(self._input.spark.read.schema(_STORE_SCHEMA).parquet(self._input.path))
-        return parts
+def _snapshot_number(live: Sequence[Batch]) -> int:
+    """The number of the snapshot that these live batches start from, or 0 if they continue the inherited rows."""
+    return live[0].number if live and live[0].tag == SNAPSHOT else 0
+
+
+def _total_columns() -> tuple[Column, Column]:
+    return F.zeroifnull(F.max("row_id")).alias("highest_row_id"), F.count("*").alias("n_written")
 
-    def _fresh_row_id(self) -> Column:
-        """IDs rise from batch to batch, so only the latest one with rows is read for the highest."""
-        latest_first = (self._table.scan([batch]) for batch in reversed(self._table.live_batches()))
-        latest = next((rows for rows in latest_first if not rows.isEmpty()), None) or self.read()
-        return latest.agg(F.zeroifnull(F.max("row_id"))).scalar() + 1 + F.monotonically_increasing_id()
 
-    @staticmethod
-    def _shaped(rows: DataFrame) -> DataFrame:
-        return records.conform(rows, before=["row_id"], after=[name for name in _PROVENANCE if name in rows.columns])
+def _write_side_table(rows: DataFrame, folder: Folder) -> int:
+    seen = Observation()
+    rows.select("row_id", *RECORD_KEY).observe(seen, *_total_columns()).write.parquet(folder.path)
+    return seen.get["n_written"]
 
 
 class ProgressLog:
     """Where each portal's crawl stands. Saves are only ever appended, and a portal's latest one counts."""
 
     def __init__(self, folder: Folder, base: Folder | None = None):
-        self._table = BatchTable(folder / "progress", _SAVES_SCHEMA)
+        self._table = SharedKeyedTable(folder / "progress", _SAVES_SCHEMA, ["source"])
         self._input = folder / "progress.parquet"
         self._base = ProgressLog(base) if base else None
 
@@ -188,13 +347,31 @@ class ProgressLog:
 
     def compact_if_scattered(self, max_batches: int) -> None:
         """Keep only each portal's latest save, so that reading the positions does not grow with their history."""
-        if len(live := self._table.live_batches()) > max_batches:
-            self._table.replace(last_by(self._table.scan(live), ["source"], ["batch"]).drop("batch"))
+        self._table.compact_if_scattered(max_batches)
 
     def _saves(self, without_job: str | None = None) -> DataFrame:
         """Rows of the input table have a null ``batch``, which sorts below every batch."""
-        saves = self._table.scan(self._table.live_batches(before_tag=without_job))
+        saves = self._table.scan(self._table.live_batches(self._table.version(before_tag=without_job)))
         if self._input.exists():
             saves = saves.union(self._input.spark.read.schema(saves.schema).parquet(self._input.path))
         saves = saves.withColumn("is_copy", F.lit(self._base is not None))
         return saves.union(self._base._saves()) if self._base else saves
+
+
+class VisitLog:
+    """What became of each organisation in the latest run that listed it, for resuming by name."""
+
+    def __init__(self, folder: Folder, base: Folder | None = None):
+        self._table = SharedKeyedTable(folder / "visits", rotation.VISITS_SCHEMA, rotation.IDENTITY, ["run_id"])
+        self._base = VisitLog(base) if base else None
+
+    def read(self) -> DataFrame:
+        visits = self._table.scan(self._table.live_batches()).drop("batch")
+        return last_by(visits.union(self._base.read()) if self._base else visits, rotation.IDENTITY, ["run_id"])
+
+    def saves_of(self, job: str) -> DataFrame:
+        return self._table.tagged(job)
+
+    def save(self, visits: DataFrame, job: str) -> None:
+        self._table.append(visits, job)
+        self._table.compact_if_scattered(_MAX_VISIT_BATCHES)
