@@ -1,10 +1,11 @@
 """Portals and the templates that describe their pages.
 
 A portal with a known layout needs only a ``Portal``. A new HTML layout needs a ``Template``: a few
-markers and two ordered lists of rules. Both are configuration, and enter a plan as literals.
+markers and two ordered lists of rules. Both are configuration, and enter a plan as literals. A portal that
+departs from its layout on one kind of page replaces just that step, with ``Stages``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cache
 
@@ -20,12 +21,29 @@ FEED = "feed"
 DIRECTORY_QUERY = "?page=FrontEndTendersByOrganisation&service=page"
 
 
+@dataclass(frozen=True)
+class Stages:
+    """A portal's own functions for reading pages, each given a page's HTML as captured. The template reads the rest.
+
+    ``directory`` yields a mapping per organisation, with ``org_name``, ``tender_count`` and the ``href`` of its
+    listing. ``listing`` yields one per row, with ``tender_id``, the ``href`` of its detail page, and optionally
+    ``title``, ``published_text`` and ``closing_text``. ``detail`` returns one, from record fields to values. Any value
+    may be missing, and links are resolved against the portal's base URL. An error in ``detail`` costs that tender,
+    one in ``listing`` that organisation, and one in ``directory`` the portal.
+    """
+
+    directory: Callable[[str], Iterable[Mapping[str, str | None]]] | None = None
+    listing: Callable[[str], Iterable[Mapping[str, str | None]]] | None = None
+    detail: Callable[[str], Mapping[str, str | None]] | None = None
+
+
 @dataclass(frozen=True)
 class Portal:
     source: str
     base_url: str
     template: str = STANDARD
     enabled: bool = True
+    stages: Stages = Stages()
 
 
 @dataclass(frozen=True)

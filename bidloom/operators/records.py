@@ -50,6 +50,7 @@ def follow_links(stubs: DataFrame, details: DataFrame) -> DataFrame:
         *RUN_KEY,
         F.col("url").alias("detail_url"),
         values.to_stamp("run_ts").alias("fetch_date"),
+        "capture_id",
         "parse_error",
         *fields,
     )

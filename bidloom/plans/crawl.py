@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bidloom.catalog import STANDARD, Portal, Template
 from bidloom.operators import details, directories, listings, pages, records
 from bidloom.operators.keyed import narrow_towards
+from bidloom.operators.stages import OwnStages
 from bidloom.schema import DETAIL_FIELDS, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
 from bidloom.sources.scratch import materialise
 from bidloom.sources.tables import Tables
@@ -66,9 +67,10 @@ class Crawl:
         if wanted is not None:
             loads = narrow_towards(loads, wanted, [*RUN_KEY, "url"])
         extracted = (column.alias(name) for name, column in columns.items())
-        outlined = self._outliner(loads)
-        error = "parse_error" if "parse_error" in outlined.columns else F.expr("string(NULL) AS parse_error")
-        return outlined.select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", error, *extracted)
+        own = OwnStages(self.portals, kinds)
+        outlined = self._outliner(own.apply(loads))
+        error = own.error(F.expr("parse_error" if "parse_error" in outlined.columns else "string(NULL)"))
+        return outlined.select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", error.alias("parse_error"), *extracted)
 
     def extract(self, kinds: Sequence[str], **columns: Column) -> DataFrame:
         """``parse``, keeping only each page's current version."""
@@ -108,8 +110,12 @@ class Crawl:
         self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS, wanted: DataFrame | None = None
     ) -> DataFrame:
         """One wide record per usable capture of a detail page, superseded ones included."""
-        field_values = details.field_values(self.templates, strict, fields)
-        return details.widen(self.parse(["detail"], wanted, field_values=field_values), fields)
+        return details.widen(self.parse(["detail"], wanted, field_values=self._field_values(strict, fields)), fields)
+
+    def all_loads(self) -> DataFrame:
+        """Every usable capture, parsed in one pass: ``entries``, ``tenders`` and ``has_next``, or the detail fields."""
+        field_values = F.when(F.col("page_kind") == "detail", self._field_values(False, DETAIL_FIELDS))
+        return details.widen(self.parse(PAGE_KINDS, field_values=field_values, **self._index_columns()))
 
     def details(self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
         """One wide record per current detail page."""
@@ -126,14 +132,20 @@ class Crawl:
     @cached_property
     def _index_pages(self) -> DataFrame:
         """Directory and listing pages, read in one pass over the captures."""
-        is_directory = F.col("page_kind") == "directory"
-        extracted = self.extract(
-            INDEX_KINDS,
-            entries=F.when(is_directory, directories.directory_entries(self.templates)),
-            tenders=F.when(~is_directory, listings.tender_rows(self.templates)),
-            has_next=listings.has_next(self.templates),
-        )
+        extracted = self.extract(INDEX_KINDS, **self._index_columns())
         # Without one of its directory pages, all later organisations of a portal would be misnumbered.
-        is_broken = is_directory & F.col("parse_error").isNotNull()
+        is_broken = (F.col("page_kind") == "directory") & F.col("parse_error").isNotNull()
         entries = F.when(is_broken, F.raise_error(F.col("parse_error"))).otherwise(F.col("entries"))
         return materialise(extracted.withColumn("entries", entries), "index-pages")
+
+    def _index_columns(self) -> dict[str, Column]:
+        own, kind = OwnStages(self.portals, INDEX_KINDS), F.col("page_kind")
+        return {
+            "entries": F.when(kind == "directory", own.entries(directories.directory_entries(self.templates))),
+            "tenders": F.when(kind == "listing", own.tenders(listings.tender_rows(self.templates))),
+            "has_next": own.has_next(listings.has_next(self.templates)),
+        }
+
+    def _field_values(self, strict: bool, fields: tuple[str, ...]) -> Column:
+        standard = details.field_values(self.templates, strict, fields)
+        return OwnStages(self.portals, ["detail"]).field_values(standard, fields)
