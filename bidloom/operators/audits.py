@@ -9,6 +9,9 @@ from bidloom.operators import listings, records
 from bidloom.operators.keyed import first_by, look_up, min_before
 from bidloom.schema import LISTING_ORDER, ORG_KEY, PAGE_KEY, ROW_KEY, RUN_KEY, TENDER_KEY
 
+TALLIES_SCHEMA = """source string, run_id bigint, org_pos int, commit_no int, organisation string, n_extracted bigint,
+    n_blank bigint"""
+
 
 def organisation_status(visits: DataFrame, stubs: DataFrame) -> DataFrame:
     """Per visited organisation, its number of new listing rows and what that means."""
@@ -24,19 +27,38 @@ def organisation_status(visits: DataFrame, stubs: DataFrame) -> DataFrame:
     )
 
 
-def summarise_run(portals: DataFrame, pending: DataFrame, extracted: DataFrame, known_ids: DataFrame) -> DataFrame:
+def tally_extracted(extracted: DataFrame, organisations: DataFrame | None, commit_no: int) -> DataFrame:
+    """``TALLIES_SCHEMA`` for the records of one commit, with a row of zeros for each organisation that gave none.
+
+    Work that is done again after a stop gives the same rows again. A row is told from others by its organisation's
+    position, or by the commit's number where the records have none.
+    """
+    position = [name for name in ("run_id", "org_pos") if name in extracted.columns]
+    rows = records.conform(extracted, before=position).select(
+        F.col("source_website").alias("source"), *position, "organisation", is_blank("tender_id").alias("is_blank")
+    )
+    zeros = rows.selectExpr("bigint(NULL) AS run_id", "int(NULL) AS org_pos").limit(0)
+    if organisations is not None:
+        zeros = organisations.select(*ORG_KEY, F.col("org_name").alias("organisation"))
+    return (
+        rows.unionByName(zeros, allowMissingColumns=True)
+        .groupBy(*ORG_KEY, F.when(F.col("org_pos").isNull(), commit_no).alias("commit_no"), "organisation")
+        .agg(F.count("is_blank").alias("n_extracted"), F.count_if("is_blank").alias("n_blank"))
+    )
+
+
+def summarise_run(portals: DataFrame, extracted: DataFrame, written: DataFrame) -> DataFrame:
     """Records extracted, written and dropped, at the levels ``organisation``, ``source`` and ``total``.
 
-    Every portal and pending organisation, and the total, also enters as a row that counts nothing, so zeros appear.
+    ``extracted`` holds a job's tallies and ``written`` its stored rows. Every portal, and the total, also enters as a
+    row that counts nothing, so zeros appear.
     """
     place = ("source", "organisation")
-    written = records.unseen(extracted, known_ids, records.CRAWL_ORDER)
     tallies = portals.sparkSession.range(1, numPartitions=1).drop("id")
     for rows in (
         portals.select("source"),
-        pending.select("source", F.col("org_name").alias("organisation")),
-        extracted.select(*place, is_blank("tender_id").alias("is_blank")),
-        written.select(*place, F.lit(True).alias("is_written")),
+        extracted.distinct().select(*place, "n_extracted", "n_blank"),
+        written.selectExpr("source_website AS source", "organisation", "1L AS n_written"),
     ):
         tallies = tallies.unionByName(rows, allowMissingColumns=True)
     level = (
@@ -44,7 +66,7 @@ def summarise_run(portals: DataFrame, pending: DataFrame, extracted: DataFrame,
         .when(F.col("source").isNotNull() & (F.grouping("organisation") == 1), "source")
         .when(F.grouping("source") == 1, "total")
     )
-    counts = {"n_extracted": F.count("is_blank"), "n_written": F.count("is_written"), "n_blank": F.count_if("is_blank")}
+    counts = {name: F.zeroifnull(F.sum(name)) for name in ("n_extracted", "n_written", "n_blank")}
     counts["n_repeated"] = counts["n_extracted"] - counts["n_written"] - counts["n_blank"]
     totals = tallies.rollup(*place).agg(level.alias("level"), *(count.alias(name) for name, count in counts.items()))
     return totals.dropna(subset="level").select("level", *place, *counts)

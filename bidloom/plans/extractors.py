@@ -1,17 +1,20 @@
 """The extractors that ship with the library: one for all HTML templates and one for JSON feeds."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.catalog import FEED, Portal, Template, is_one_of
-from bidloom.operators import directories, feeds, listings, pages, records, rejects
+from bidloom.operators import directories, feeds, listings, pages, records, rejects, rotation
+from bidloom.operators.keyed import ascending_rows, ascending_values
 from bidloom.plans.crawl import Crawl
-from bidloom.plans.job import Extractor, Harvest, Job, RunOptions, is_computable
+from bidloom.plans.job import Extractor, Harvest, Job, RunOptions
 from bidloom.schema import TABLE_SCHEMAS
-from bidloom.sources.scratch import discard, materialise
+from bidloom.sources.scratch import discard, is_computable, materialise
+from bidloom.sources.screening import DamagedFile, ParquetFiles
 from bidloom.sources.tables import Tables
 
 
@@ -37,9 +40,8 @@ class HtmlExtractor:
         """The detail pages of a stretch are parsed only once the stretch before it is committed."""
         options = job.options
         crawl = self._crawl(self.captures, portals)
-        visits = _sweep(crawl, job) if options.strict else _resume(crawl, job)
-        for number, (in_runs, stretch) in enumerate(_stretches(visits, options)):
-            organisations = visits.where(in_runs & (F.col("stretch") == stretch))
+        plan = _sweep if options.strict else _resume_by_name if options.aligned else _resume_by_position
+        for number, (in_runs, organisations, visit_log) in enumerate(plan(crawl, job)):
             stubs = _unknown_rows(crawl, job, organisations) if options.strict else crawl.stubs(organisations)
             details = self._crawl(self.captures.where(in_runs), portals)
             followed = materialise(details.follow(stubs, options.strict, carry=["crawl_hour"]), "records")
@@ -49,7 +51,8 @@ class HtmlExtractor:
                 runs = self._runs(portals)
                 failures = failures.union(rejects.failed_directories(runs, crawl.directory_pages, portals))
             progress = None if options.strict else directories.progress_after(organisations)
-            yield Harvest(tenders.where("has_detail"), records.CRAWL_ORDER, failures, progress)
+            extracted = tenders.where("has_detail")
+            yield Harvest(extracted, records.CRAWL_ORDER, failures, progress, organisations, visit_log)
             discard(followed)
 
     def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
@@ -79,52 +82,111 @@ class FeedExtractor:
         yield Harvest(materialise(feeds.feed_records(responses, portals), "records"), feeds.FEED_ORDER, silent)
 
 
+class ScreenedExtractor:
+    """An extractor over a table's files that, after an error, goes on without the damaged ones.
+
+    The files are only checked then, so a sound table costs nothing extra. A damaged file in a folder of one portal is
+    not set aside: that portal fails instead, and so keeps its progress until the file is replaced.
+    """
+
+    def __init__(self, files: ParquetFiles, extractor_of: Callable[[DataFrame], Extractor]):
+        self._files = files
+        self._extractor_of = extractor_of
+        self._rows = files.read()
+        self._is_screened = False
+
+    def __call__(self, job: Job, portals: Sequence[Portal]) -> Iterable[Harvest]:
+        return self._extractor_of(self._rows)(job, portals)
+
+    def can_read(self, portals: Sequence[Portal]) -> bool:
+        return is_computable(self._rows.where(is_one_of(portals)))
+
+    def set_aside_damage(self) -> list[DamagedFile]:
+        if self._is_screened:
+            return []
+        damaged = [file for file in self._files.find_damaged() if "/source=" not in file.uri]
+        self._rows, self._is_screened = self._files.read(without=damaged), True
+        return damaged
+
+
 def default_extractors(
     tables: Tables, portals: Sequence[Portal], captures: DataFrame | None = None
 ) -> dict[str, Extractor]:
     """An extractor for each HTML template and feed among the portals. Only the tables that these need are read."""
     names, extractors = {portal.template for portal in portals}, {}
     if templates := tables.templates(names):
-        extractors = HtmlExtractor(tables.read("captures") if captures is None else captures, templates).by_template()
-    if FEED in names:
+        of_pages = partial(HtmlExtractor, templates=templates)
+        extractor = ScreenedExtractor(tables.files("captures"), of_pages) if captures is None else of_pages(captures)
+        extractors = {template.template: extractor for template in templates}
+    if FEED in names and tables.location("feed_pages").exists():
+        extractors[FEED] = ScreenedExtractor(tables.files("feed_pages"), FeedExtractor)
+    elif FEED in names:
         extractors[FEED] = FeedExtractor(tables.read_or_empty("feed_pages"))
     return extractors
 
 
-def _resume(crawl: Crawl, job: Job) -> DataFrame:
-    """The pending organisations that this job has yet to do, each with its ``stretch`` and its listing's cut."""
+class _Stretch(NamedTuple):
+    """The work of one commit: its runs, its organisations with their listings' cuts, and any visits to log."""
+
+    in_runs: Column
+    organisations: DataFrame
+    visit_log: DataFrame | None = None
+
+
+def _resume_by_position(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
+    """The pending organisations that this job has yet to do."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     pending = directories.pending_organisations(organisations, job.positions_at_start())
     if job.options.hourly:
         pending = directories.with_crawl_hours(materialise(pending, "pending"), crawl.listing_pages)
     else:
-        stretch = F.floor(F.col("share_before") * job.options.commits)
-        pending = pending.withColumns({"stretch": stretch, "crawl_hour": F.expr("bigint(NULL)")})
+        pending = _without_hours(pending).withColumn("stretch", F.floor(F.col("share_before") * job.options.commits))
     remaining = directories.not_yet_done(pending, job.workspace.progress.saves_of(job.name))
-    known_ids = job.known_at_start(asked=listings.explode_tenders(crawl.listing_pages))
-    return materialise(listings.visit(remaining, crawl.listing_pages, known_ids), "visits")
+    visits = _cut(remaining, crawl.listing_pages, job)
+    for in_runs, stretch in _stretches(visits, job.options):
+        yield _Stretch(in_runs, visits.where(in_runs & (F.col("stretch") == stretch)))
 
 
-def _stretches(visits: DataFrame, options: RunOptions) -> list[tuple[Column, int]]:
+def _stretches(visits: DataFrame, options: RunOptions) -> Iterator[tuple[Column, int]]:
     """The runs and the stretch of each commit, in order. Even a job without work has one, for its rejects."""
-    across_runs = [(F.lit(True), stretch) for stretch in range(options.commits)]
-    if not options.hourly:
-        return across_runs
-    return [
-        (F.col("run_id") == run_id, stretch)
-        for run_id, first, last in sorted(visits.groupBy("run_id").agg(F.min("stretch"), F.max("stretch")).collect())
-        for stretch in range(first, last + 1)
-    ] or across_runs
-
-
-def _sweep(crawl: Crawl, job: Job) -> DataFrame:
+    if not options.hourly or visits.isEmpty():
+        return ((F.lit(True), stretch) for stretch in range(options.commits))
+    runs = ascending_rows(visits.groupBy("run_id").agg(F.min("stretch"), F.max("stretch")), "run_id")
+    return ((F.col("run_id") == run_id, stretch) for run_id, first, last in runs for stretch in range(first, last + 1))
+
+
+def _resume_by_name(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
+    """The due organisations of each run that is not logged yet. A run is planned from the written log alone."""
+    log, positions = job.workspace.visits, job.positions_at_start()
+    unplanned = rotation.not_yet_planned(crawl.organisations, log.read())
+    organisations = _cut(_without_hours(unplanned), crawl.listing_pages, job)
+    run_id = None
+    for run_id in ascending_values(organisations, "run_id"):
+        in_run = F.col("run_id") == run_id
+        marked = materialise(rotation.mark_visited(organisations.where(in_run), log.read(), positions), "visited")
+        planned = materialise(rotation.plan_run(marked, job.options.reach), "planned")
+        yield _Stretch(in_run, planned.where(F.col("status") == "processed"), planned.select(*rotation.VISIT_COLUMNS))
+    if run_id is None:
+        yield _Stretch(F.lit(False), organisations)
+
+
+def _sweep(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
     """Every organisation, with its listing uncut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     uncut = listings.visit(organisations, crawl.listing_pages).withColumn("hit_known", F.lit(False))
-    return materialise(uncut.selectExpr("*", "0 AS stretch", "bigint(NULL) AS crawl_hour"), "visits")
+    yield _Stretch(F.lit(True), materialise(_without_hours(uncut), "visits"))
+
+
+def _without_hours(organisations: DataFrame) -> DataFrame:
+    return organisations.withColumn("crawl_hour", F.lit(None).cast("bigint"))
+
+
+def _cut(organisations: DataFrame, listing_pages: DataFrame, job: Job) -> DataFrame:
+    known_ids = job.known_at_start(asked=listings.explode_tenders(listing_pages))
+    return materialise(listings.visit(organisations, listing_pages, known_ids), "visits")
 
 
 def _unknown_rows(crawl: Crawl, job: Job, visits: DataFrame) -> DataFrame:
     """All linked rows with an unknown ID, wherever these stand."""
-    rows = listings.mark_known(listings.linked(crawl.listing_rows(visits)), job.known_at_start())
-    return rows.where(~F.col("is_known"))
+    known_ids = job.known_at_start(asked=listings.explode_tenders(crawl.listing_pages))
+    return listings.mark_known(listings.linked(crawl.listing_rows(visits)), known_ids).where(~F.col("is_known"))

@@ -2,31 +2,34 @@
 
 The job knows no page format. An extractor is any callable that takes the job and its portals and
 yields ``Harvest``s; see ``plans.extractors`` for those that ship with the library. It may also have a
-method ``can_read(portals)``, a cheap test that helps to find the portal at fault after an error.
+method ``can_read(portals)``, a cheap test that helps to find the portal at fault after an error, and a method
+``set_aside_damage()``, which after an error names the files that it will no longer read.
 
 Everything a job writes carries its name, and it is marked finished last. Until then a new start is
 the same job again: it sees the state that the first attempt saw, and skips what that attempt saved.
-The outcome therefore does not depend on where or how often a job is stopped.
+The outcome therefore does not depend on where or how often a job is stopped. Several jobs may run in one
+workspace at once; see ``sources.commits``.
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.catalog import Portal, portal_names
-from bidloom.operators.records import known_ids
-from bidloom.operators.rejects import REJECTS_SCHEMA, failed_portals
-from bidloom.schema import RUN_KEY
-from bidloom.sources.batches import BatchTable
+from bidloom.operators import audits
+from bidloom.operators.rejects import REJECTS_SCHEMA, failed_files, failed_portals
+from bidloom.schema import ORG_KEY, RUN_KEY
+from bidloom.session import side_by_side
+from bidloom.sources.commits import SharedTable
 from bidloom.sources.folders import Folder
-from bidloom.sources.scratch import scratch_folder, scratch_scope
-from bidloom.sources.store import ProgressLog, TenderStore
+from bidloom.sources.scratch import is_computable, is_scratch_error, scratch_folder, scratch_scope, shared_root
+from bidloom.sources.store import ProgressLog, TenderStore, VisitLog
 from bidloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -44,6 +47,11 @@ class RunOptions:
     progress is neither read nor saved, and details are extracted in strict mode. ``commits`` splits
     each portal's pending organisations into that many stretches, committed one after another.
     ``hourly`` commits each hour of each captured run by itself instead.
+
+    ``aligned`` resumes by organisation instead of position, as ``operators.rotation`` describes, and commits run by
+    run. As under a time limit, each run but a portal's last then ends after the share ``reach`` of its work.
+
+    Jobs of one kind that run side by side each need a ``writer`` name, so that none is taken for another's restart.
     """
 
     max_orgs: int | None = None
@@ -51,6 +59,9 @@ class RunOptions:
     strict: bool = False
     commits: int = 1
     hourly: bool = False
+    aligned: bool = False
+    reach: float = 1.0
+    writer: str | None = None
 
     def __post_init__(self):
         if self.commits < 1 or (self.max_orgs or 0) < 0 or (self.max_per_org or 0) < 0:
@@ -59,11 +70,18 @@ class RunOptions:
             raise ValueError("a strict sweep saves no progress, so it commits once")
         if self.hourly and self.commits > 1:
             raise ValueError("a job commits either hourly or in a given number of stretches")
+        if self.aligned and (self.strict or self.hourly or self.commits > 1 or self.max_orgs):
+            raise ValueError("an aligned job takes whole directories and commits once per run")
+        if not 0 < self.reach <= 1 or (self.reach < 1 and not self.aligned):
+            raise ValueError("reach is a share above 0, and only an aligned job can leave work to a later run")
+        if self.writer is not None and not re.fullmatch(r"\w+", self.writer):
+            raise ValueError(f"a writer's name may hold only letters, digits and '_': {self.writer!r}")
 
     @property
     def kind(self) -> str:
         """Sweeps and trial runs are numbered apart, so that neither is taken for the restart of an ordinary run."""
-        return "sweep" if self.strict else "trial" if self.max_orgs or self.max_per_org else "run"
+        kind = "sweep" if self.strict else "trial" if self.max_orgs or self.max_per_org else "run"
+        return f"{kind}.{self.writer}" if self.writer else kind
 
 
 @dataclass(frozen=True)
@@ -71,32 +89,27 @@ class Harvest:
     """What an extractor hands over for one commit.
 
     ``records`` holds any of the 40 fields and the ``order`` columns, by which the first record of a key
-    wins. The job itself drops blank, repeated and stored IDs.
+    wins. The job itself drops blank, repeated and stored IDs. ``organisations`` lists those that were worked on, so
+    that the summary shows those without records too, and ``visits`` goes to the workspace's log of visits.
     """
 
     records: DataFrame
     order: tuple[str, ...]
     rejects: DataFrame | None = None
     progress: DataFrame | None = None
+    organisations: DataFrame | None = None
+    visits: DataFrame | None = None
 
     def is_computable(self) -> bool:
         """Whether all rows can be computed, which tells a fault of the input from one of the workspace."""
-        return all(is_computable(rows) for rows in (self.records, self.rejects, self.progress) if rows is not None)
-
-
-def is_computable(rows: DataFrame) -> bool:
-    try:
-        rows.write.format("noop").mode("append").save()
-    except (PySparkException, Py4JJavaError):
-        return False
-    return True
+        return all(is_computable(rows) for rows in vars(self).values() if isinstance(rows, DataFrame))
 
 
 Extractor = Callable[["Job", Sequence[Portal]], Iterable[Harvest]]
 
 
 class Workspace:
-    """An output folder: store, progress, rejects and the names of finished jobs. One job runs in it at a time.
+    """An output folder: store, progress, rejects and the names of finished jobs. Several jobs may share it.
 
     Store and progress continue those of ``seed``, which may be this very folder, or else start empty.
     Opening a workspace checks the store's fields, so no job can start on a store of another shape.
@@ -109,7 +122,9 @@ class Workspace:
         self.store = TenderStore(self.folder, base)
         self.store.check()
         self.progress = ProgressLog(self.folder, base)
+        self.visits = VisitLog(self.folder, base)
         self.rejects = self.table("rejects", REJECTS_SCHEMA)
+        self.tallies = self.table("tallies", audits.TALLIES_SCHEMA)
         self.reports = self.table("reports", "source string, n_written bigint, n_rejected bigint")
         self._finished = self.folder / "finished_jobs"
 
@@ -118,8 +133,8 @@ class Workspace:
         """A working copy of the tables' store and progress in a new scratch folder."""
         return cls(tables.spark, scratch_folder(tables.spark, "preview"), tables)
 
-    def table(self, name: str, schema: str) -> BatchTable:
-        return BatchTable(self.folder / name, schema)
+    def table(self, name: str, schema: str) -> SharedTable:
+        return SharedTable(self.folder / name, schema)
 
     def next_job_name(self, kind: str) -> str:
         """``<kind>-<n>`` for the first job of this kind that has not finished."""
@@ -134,20 +149,26 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Job:
-    """One run over a workspace. ``after_append`` is called between each append and its progress save."""
+    """One run over a workspace.
+
+    ``before_append`` is called whenever records are ready to commit, and ``after_append`` between that commit and the
+    progress save.
+    """
 
     workspace: Workspace
     name: str
     portals: tuple[Portal, ...]
     options: RunOptions = RunOptions()
     after_append: Callable[[], None] | None = None
+    before_append: Callable[[], None] | None = None
 
     def run(self, extractors: Mapping[str, Extractor]) -> "Job":
         """Harvest the portals, each by the extractor of its template. Portals that share one are done together.
 
         An error costs only the portal that causes it, which becomes a reject and keeps its progress. An error of
-        the workspace itself, such as a full disk, is raised, and the job then stays open for another attempt.
+        the workspace, the scratch folder or the cluster is raised, and the job then stays open for another attempt.
         """
+        shared_root(self.workspace.spark)
         by_extractor = defaultdict(list)
         for portal in self.portals:
             by_extractor[extractors.get(portal.template)].append(portal)
@@ -158,8 +179,8 @@ class Job:
         self.workspace.mark_finished(self.name)
         return self
 
-    def known_at_start(self, asked: DataFrame | None = None) -> DataFrame:
-        return known_ids(self.workspace.store.read(without_job=self.name), asked)
+    def known_at_start(self, asked: DataFrame) -> DataFrame:
+        return self.workspace.store.known_ids(asked, self.workspace.store.version(without_job=self.name))
 
     def positions_at_start(self) -> DataFrame:
         return self.workspace.progress.positions(without_job=self.name)
@@ -181,9 +202,31 @@ class Job:
             .union(self.rejects().select("source", F.lit(False)))
         )
         counts = F.count_if("written").alias("n_written"), F.count_if(~F.col("written")).alias("n_rejected")
-        self.workspace.reports.append(events.rollup("source").agg(*counts), self.name)
+        # A rejected file belongs to no portal, so it counts only in the total.
+        report = events.rollup("source").agg(F.grouping("source").alias("is_total"), *counts)
+        self.workspace.reports.append(report.where("is_total = 1 OR source IS NOT NULL").drop("is_total"), self.name)
         return self.workspace.reports.tagged(self.name).orderBy(F.asc_nulls_last("source"))
 
+    def summary(self) -> DataFrame:
+        """Records extracted, written, blank and repeated: per organisation, per portal and in all.
+
+        It is read from what the commits saved, so it costs no second extraction and is right across restarts.
+        """
+        tallies = self.workspace.tallies.tagged(self.name)
+        return audits.summarise_run(portal_names(self.workspace.spark, self.portals), tallies, self.records())
+
+    def contention(self) -> DataFrame:
+        """Per portal: the unseen records offered, those written, and those dropped as another writer was first."""
+        offers = (
+            portal_names(self.workspace.spark, self.portals)
+            .select("source", F.lit(None).alias("won"))
+            .union(self.records().select("source_website", F.lit(True)))
+            .union(self.workspace.store.given_up(self.name).select("source_website", F.lit(False)))
+        )
+        counts = "count(won) AS n_offered", "count_if(won) AS n_written", "count_if(NOT won) AS n_dropped"
+        writer = F.lit(self.options.writer or self.name).alias("writer")
+        return offers.groupBy(writer, "source").agg(*map(F.expr, counts))
+
     def outcome(self) -> DataFrame:
         """Per portal: whether it is done or failed, what errors cost it, what it stored and where it now stands."""
         errors, level = self.rejects().dropna(subset="error"), F.col("level")
@@ -210,21 +253,41 @@ class Job:
             "last_org_name",
         )
 
-    def _commit(self, harvest: Harvest) -> None:
+    def visit_report(self) -> DataFrame:
+        """What an aligned job did with each organisation of each run, and how many of its records it stored."""
+        written = self.records().withColumnRenamed("source_website", "source").groupBy(*ORG_KEY).count()
+        visits = self.workspace.visits.saves_of(self.name).join(written, list(ORG_KEY), "left")
+        return visits.select(*ORG_KEY, "org_name", "status", F.zeroifnull("count").alias("n_written"))
+
+    def _commit(self, harvest: Harvest, commit_no: int) -> None:
         """Progress is saved last, so a stop before it repeats this stretch, whose records are then known."""
-        if harvest.rejects is not None:
-            self.workspace.rejects.append(harvest.rejects, self.name)
-        self.workspace.store.add_unseen(harvest.records, harvest.order, self.name)
+        workspace, seen = self.workspace, Observation()
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_extracted", "n_blank"))
+        tallies = audits.tally_extracted(harvest.records, harvest.organisations, commit_no).observe(seen, *totals)
+        logs = [(workspace.tallies, tallies), (workspace.rejects, harvest.rejects)]
+        offer, *_ = side_by_side(
+            workspace.spark,
+            partial(workspace.store.prepare, harvest.records, harvest.order, self.name),
+            *(partial(table.append, rows, self.name) for table, rows in logs if rows is not None),
+        )
+        if self.before_append:
+            self.before_append()
+        n_written = workspace.store.commit(offer)
+        log.info("%s committed %s", self.name, seen.get | {"n_written": n_written})
         if self.after_append:
             self.after_append()
-        if harvest.progress is not None:
-            self.workspace.progress.save(harvest.progress, self.name)
+        for state, rows in ((workspace.progress, harvest.progress), (workspace.visits, harvest.visits)):
+            if rows is not None:
+                state.save(rows, self.name)
 
     def _harvest(self, extractor: Extractor, portals: Sequence[Portal]) -> None:
-        """Try the portals together, and after an error in parts, until it is down to the portal at fault."""
+        """Try the portals together. After an error, try without any damaged files, then in ever smaller parts."""
         with scratch_scope():
             error = self._attempt(extractor, portals)
-        if error and len(portals) > 1:
+        if error and (damaged := getattr(extractor, "set_aside_damage", list)()):
+            self.workspace.rejects.append(failed_files(self.workspace.spark, damaged), self.name)
+            self._harvest(extractor, portals)
+        elif error and len(portals) > 1:
             for part in _parts_to_retry(extractor, portals):
                 self._harvest(extractor, part)
         elif error:
@@ -235,11 +298,11 @@ class Job:
         """Commit all that the extractor yields, and describe the error that ends this if the input is at fault."""
         committing = None
         try:
-            for committing in extractor(self, portals):
-                self._commit(committing)
+            for commit_no, committing in enumerate(extractor(self, portals)):
+                self._commit(committing, commit_no)
                 committing = None
         except Exception as error:
-            if committing and committing.is_computable():
+            if is_scratch_error(error) or (committing and committing.is_computable()):
                 raise
             return " ".join(f"{type(error).__name__}: {error}".split())[:_ERROR_CHARS]
         return None

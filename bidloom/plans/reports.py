@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import DIRECTORY_QUERY, STANDARD, portal_names
+from bidloom.catalog import DIRECTORY_QUERY, STANDARD
 from bidloom.functions.values import to_portal_time
 from bidloom.operators import audits, coverage, details, directories, listings, rejects, sequential
+from bidloom.plans import runs
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.extraction import pending_visits
 from bidloom.schema import ROW_KEY
-from bidloom.sources.scratch import materialise
+from bidloom.sources.scratch import materialise, scratch_folder
 from bidloom.sources.store import saved_positions, stored_ids
 from bidloom.sources.tables import Tables
 
@@ -23,12 +24,8 @@ def org_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the next job would extract, write and drop: per organisation, per portal and in all."""
-    tables = Tables(spark, data_dir)
-    crawl = Crawl.standard(tables)
-    pending = directories.pending_organisations(crawl.organisations, saved_positions(tables))
-    extracted = _extracted_ids(crawl, pending_visits(crawl, tables))
-    return audits.summarise_run(portal_names(spark, crawl.portals), pending, extracted, stored_ids(tables))
+    """The records that the next job extracts, writes and drops: per organisation, per portal and in all."""
+    return runs.run(spark, data_dir, scratch_folder(spark, "preview"), templates=[STANDARD]).summary()
 
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,30 @@
 run in a scratch folder and return what it wrote, so they preview a run without touching any state.
 """
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 from itertools import count
+from threading import Event
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.catalog import FEED, STANDARD, is_one_of, portal_setting
+from bidloom.catalog import FEED, STANDARD, Stages, is_one_of, portal_setting
+from bidloom.functions.lenient import lenient_listing
 from bidloom.operators import audits
+from bidloom.operators.keyed import ascending_rows
 from bidloom.plans.crawl import Crawl
 from bidloom.plans.extractors import HtmlExtractor, default_extractors
 from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
 from bidloom.plans.upkeep import compact_store
-from bidloom.schema import FIELDS, RUN_KEY
+from bidloom.schema import FIELDS, RECORD_KEY, RUN_KEY
+from bidloom.session import side_by_side
 from bidloom.sources.scratch import scratch_folder
 from bidloom.sources.store import stored_rows
 from bidloom.sources.tables import Tables
 
-_RUNS_PER_PAGE = 100
-
 
 def run(
     spark: SparkSession,
@@ -35,7 +38,9 @@ def run(
     templates: Collection[str] | None = None,
     captures: DataFrame | None = None,
     extractors: Mapping[str, Extractor] | None = None,
+    stages: Mapping[str, Stages] | None = None,
     ignore_input_state: bool = False,
+    before_append: Callable[[], None] | None = None,
     after_append: Callable[[], None] | None = None,
 ) -> Job:
     """Run the job on the enabled portals, or resume it if it was stopped.
@@ -46,12 +51,20 @@ def run(
     :param templates: only the portals of these templates.
     :param captures: pages to read in place of the input table, such as landed ones or those of JSON lines.
     :param extractors: further or other extractors, by template name.
+    :param stages: functions that read one kind of page in place of the template, by portal name.
+    :param before_append: called whenever records are ready to commit.
     :param after_append: called between each append and its progress save.
     """
     tables = Tables(spark, input_dir)
-    portals = tuple(portal for portal in tables.enabled_portals() if templates is None or portal.template in templates)
+    if unknown := (stages := stages or {}).keys() - {portal.source for portal in tables.portals}:
+        raise ValueError(f"there are stages for portals that the catalogue lacks: {sorted(unknown)}")
+    portals = tuple(
+        replace(portal, stages=stages.get(portal.source, portal.stages))
+        for portal in tables.enabled_portals()
+        if templates is None or portal.template in templates
+    )
     workspace = Workspace(spark, output_dir, None if ignore_input_state else tables)
-    job = Job(workspace, workspace.next_job_name(options.kind), portals, options, after_append)
+    job = Job(workspace, workspace.next_job_name(options.kind), portals, options, after_append, before_append)
     return job.run({**default_extractors(tables, portals, captures), **(extractors or {})})
 
 
@@ -81,7 +94,7 @@ def run_by_run(
     captures = crawl.captures.where(is_one_of(crawl.portals))
     crawls = captures if skip is None else captures.select(*RUN_KEY).distinct().join(skip, list(RUN_KEY), "left_anti")
     jobs = []
-    for run_id, sources in _oldest_first(crawls.groupBy("run_id").agg(F.collect_set("source").alias("sources"))):
+    for run_id, sources in ascending_rows(crawls.groupBy("run_id").agg(F.collect_set("source")), "run_id"):
         portals = tuple(portal for portal in crawl.portals if portal.source in sources)
         job = Job(workspace, f"{name}.run{run_id}", portals, options)
         if not workspace.is_finished(job.name):
@@ -126,6 +139,22 @@ def custom_template_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _preview(spark, data_dir, templates).records().select(*FIELDS)
 
 
+def custom_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job of ``new_tenders`` with ``lenient_listing`` tried out on every second portal by name.
+
+    ``extractor`` tells whether a record's listing was read by that ``own`` stage or the ``standard`` one.
+    """
+    own = [portal.source for portal in Tables(spark, data_dir).enabled_portals(STANDARD)][1::2]
+    job = _preview(spark, data_dir, stages=dict.fromkeys(own, Stages(listing=lenient_listing)))
+    extractor = F.when(F.col("source_website").isin(own), "own").otherwise("standard")
+    return job.records().select(extractor.alias("extractor"), *FIELDS)
+
+
+def aligned_resume(spark: SparkSession, data_dir: str, reach: float = 0.5) -> DataFrame:
+    """What becomes of each organisation if runs are cut off after ``reach`` of their work, and resume by name."""
+    return _preview(spark, data_dir, options=RunOptions(aligned=True, reach=reach)).visit_report()
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new records of the portals that answer in JSON. Unreadable responses are quarantined."""
     return _preview(spark, data_dir, [FEED]).records().select(*FIELDS)
@@ -184,14 +213,40 @@ def hourly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return start().hourly_pieces()
 
 
-def _oldest_first(runs: DataFrame) -> Iterator[Row]:
-    """The rows by ``run_id``, fetched a page at a time however many there are."""
-    waiting = runs
-    while page := waiting.orderBy("run_id").take(_RUNS_PER_PAGE):
-        yield from page
-        if len(page) < _RUNS_PER_PAGE:
-            break
-        waiting = runs.where(F.col("run_id") > page[-1].run_id)
+def concurrent_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill with two writers on one store: a ``crawl`` of all portals, and a strict ``sweep`` of the standard ones.
+
+    Both prepare their records before either commits, and the crawl gets in first. The result is the appended rows,
+    each with its ``writer`` and whether the other had ``contested`` its key. Their counts are saved as ``contention``.
+    """
+    start = partial(run, spark, data_dir, scratch_folder(spark, "preview"))
+    sweep_is_ready, crawl_is_done = Event(), Event()
+
+    def crawl() -> Job:
+        try:
+            return start(RunOptions(writer="crawl"), before_append=sweep_is_ready.wait)
+        finally:
+            crawl_is_done.set()
+
+    def give_way() -> None:
+        sweep_is_ready.set()
+        crawl_is_done.wait()
+
+    def sweep() -> Job:
+        try:
+            return start(RunOptions(strict=True, writer="sweep"), templates=[STANDARD], before_append=give_way)
+        finally:
+            sweep_is_ready.set()
+
+    def appended(job: Job, rival: Job) -> DataFrame:
+        contested = job.workspace.store.given_up(rival.name).withColumn("contested", F.lit(True))
+        marked = job.records().join(contested, list(RECORD_KEY), "left").fillna(False)
+        return marked.select(F.lit(job.options.writer).alias("writer"), "contested", *FIELDS)
+
+    first, second = side_by_side(spark, crawl, sweep)
+    contention = first.contention().union(second.contention())
+    first.workspace.table("contention", contention.schema.toDDL()).append(contention, "drill")
+    return appended(first, second).union(appended(second, first))
 
 
 def _preview(spark: SparkSession, data_dir: str, templates: Collection[str] | None = (STANDARD,), **settings) -> Job:

@@ -35,6 +35,12 @@ def tender_id(name):
     return f"2026_{name}_1_1"
 
 
+def numbered_records(spark, start, end, title=""):
+    """Records of portal ``P`` whose IDs are the numbers in a range, which they also carry as ``id``."""
+    columns = "id", "'P' AS source_website", "string(id) AS tender_id", f"'{title}' AS title"
+    return spark.range(start, end).selectExpr(*columns)
+
+
 def row(*cells, marker=None):
     opening = f'<tr id="{marker}">' if marker else "<tr>"
     return opening + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"

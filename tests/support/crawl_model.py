@@ -358,6 +358,45 @@ class CrawlModel:
     def custom_template_run(self):
         return [row for model in self.custom_models for row in model.new_tenders]
 
+    def lenient_rows_on(self, page):
+        rows = ([cell for cell in row.children if cell.tag == "td"] for row in self.tree(page.capture_id).below("tr"))
+        for title in (cells[4] for cells in rows if len(cells) >= 6):
+            links = [a.attrs["href"] for a in title.below("a") if "service=direct" in a.attrs.get("href", "").lower()]
+            listed_id = "".join(re.findall(r"\d{4}_[A-Za-z0-9]+_\d+_\d+", spaced(title))[-1:])
+            yield page(tender_id=listed_id, detail_url=plain.resolve(page.base_url, links[0]) if links else None)
+
+    @property
+    def custom_stage_run(self):
+        own = sorted(source for source, portal in self.portals.items() if portal.template == "standard")[1::2]
+        mixed = CrawlModel(self.data_dir)
+        mixed.rows_on = lambda page: self.lenient_rows_on(page) if page.source in own else self.rows_on(page)
+        return [row(extractor="own" if row.source in own else "standard") for row in mixed.new_tenders]
+
+    @property
+    def aligned_resume(self):
+        planned, first_pending = [], indexed(firsts(self.pending_orgs, "source"), "source")
+        for source, listed in grouped(self.org_directory, "source").items():
+            runs, visited = list(grouped(listed, "run_id").values()), None
+            for orgs in runs:
+                names = [org.org_name for org in orgs]
+                identities = [(name, names[:place].count(name)) for place, name in enumerate(names)]
+                visited = set(identities[: first_pending[source].start_index]) if visited is None else visited
+                visited = set() if visited >= set(identities) else visited
+                due = [identity for identity in identities if identity not in visited]
+                done = due if orgs is runs[-1] else due[: (len(due) + 1) // 2]
+                status = dict.fromkeys(due, "left") | dict.fromkeys(done, "processed")
+                planned += [org(status=status.get(identities[org.org_pos], "skipped")) for org in orgs]
+                visited |= set(done)
+        stubs = self.stubs([org for org in planned if org.status == "processed"], self.known)
+        written = grouped(unseen(self.enrich(stubs), self.known), ORG)
+        return [org(n_written=len(written[org.pick(ORG)])) for org in planned]
+
+    @property
+    def concurrent_appends(self):
+        crawl, sweep = (indexed(rows, "source_website tender_id") for rows in (self.union_sources, self.catch_up_run))
+        appended = [row(writer="crawl", contested=key in sweep) for key, row in crawl.items()]
+        return appended + [row(writer="sweep", contested=False) for key, row in sweep.items() if key not in crawl]
+
     @cached_property
     def feed_ingest(self):
         feeds = {name: portal for name, portal in self.portals.items() if portal.template == "feed"}
