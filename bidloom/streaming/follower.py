@@ -12,6 +12,8 @@ from bidloom.sources.batches import KeyedTable
 from bidloom.sources.folders import Folder
 
 TAG_PREFIX = "stream."
+# By default Spark ignores a file that is a week older than the newest, and a file keeps its time when it is moved.
+_FOR_EVER = "100000d"
 
 # State never expires, so it lives on disk with a bounded cache. A session's own settings win over these.
 STATE_STORE_DEFAULTS = {
@@ -36,6 +38,7 @@ class Follower(ABC):
     output_mode = "append"
     # A table's latest batches are merged once it has more than this many, so that no reader opens ever more files.
     max_live_batches = 64
+    default_files_per_batch: int | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         self.spark = spark
@@ -66,8 +69,8 @@ class Follower(ABC):
         The first start fixes ``state_partitions`` for good, by default to the session's shuffle partitions.
         Every batch commits each of them, so there should be about one per core.
         """
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
-        if max_files_per_batch:
+        reader = self.spark.readStream.schema(self.input_schema).options(recursiveFileLookup=True, maxFileAge=_FOR_EVER)
+        if max_files_per_batch := max_files_per_batch or self.default_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (
             self.transform(self.arrivals(reader))

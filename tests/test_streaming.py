@@ -1,5 +1,7 @@
 """The streams, fed late, twice and out of order, stopped, and made to repeat a batch."""
 
+import os
+import time
 from pathlib import Path
 from random import Random
 
@@ -15,18 +17,22 @@ from bidloom.streaming.events import DeadlineStream, DetailMatchStream
 from bidloom.streaming.follower import Follower
 from bidloom.streaming.monitoring import HealthStream, SessionStream
 from bidloom.streaming.tables import KnownIdStream, PageStream, TenderStream
-from tests.support.build import tender_id, write_table
+from tests.support.build import numbered_records, tender_id, write_table
 from tests.support.compare import assert_same_rows, values_of
 from tests.support.plain import Row, grouped, strip
 
 
 def follow(open_stream, deliveries, folder):
-    """Deliver the rows in turn, with a new instance each time. The second one crashes just after its write."""
+    """Deliver the rows in turn, with a new instance each time. The second one crashes just after its write.
+
+    Each file is dated 30 days before the one delivered before it.
+    """
     inbox, output = str(folder / "inbox"), str(folder / "output")
     for number, rows in enumerate(deliveries):
         stream = open_stream(inbox, output)
         name = "tenders" if isinstance(stream, KnownIdStream) else "captures"
         write_table(Path(inbox, f"{number}.parquet"), name, rows)
+        os.utime(Path(inbox, f"{number}.parquet"), (time.time() - number * 30 * 86_400,) * 2)
         if number == 1:
             crash_after_write(stream)
         open_stream(inbox, output).drain()
@@ -110,6 +116,9 @@ def test_id_index_follows_a_real_store_through_a_compaction(spark, tmp_path):
         records = spark.range(last).selectExpr("id", "'P' AS source_website", "string(id) AS tender_id")
         workspace.store.add_unseen(records, ("id",), f"job{last}")
         compact_store(workspace)
+        unfinished = tmp_path / "home" / "tenders" / f"batch={workspace.store.version() + 1:010d}-killed"
+        write_table(unfinished / "0.parquet", "tenders", [{"row_id": -last, "source_website": "P", "tender_id": "0"}])
+        workspace.store.prepare(numbered_records(spark, 0, 9), ("id",), "killed")
         stream.drain()
     assert_same_rows(known_ids(workspace.store.read()), stream.read().collect())
     assert any((tmp_path / "index").rglob("*.changelog"))
