@@ -177,12 +177,15 @@ def test_damaged_json_lines_are_set_aside_as_they_came(spark, site, tmp_path):
 def test_saved_pages_join_their_manifest(spark, site, tmp_path):
     site.detail("A")
     site.detail("B")
+    site.detail("C")
     (tmp_path / "pages").mkdir()
-    (tmp_path / "pages" / "page 1.html").write_bytes("<p>₹".encode() + b"\xff")
+    (tmp_path / "pages" / "page 1.html").write_bytes("<p>₹".encode())
+    (tmp_path / "pages" / "page 3.html").write_bytes("<p>₹".encode() + b"\xff")
     captures = Tables(spark, site.write(tmp_path / "input")).read("captures")
     manifest = captures.drop("html").withColumn("file_name", F.format_string("page %d.html", "capture_id"))
     pages = capture_files.read_saved_pages(spark, manifest, str(tmp_path / "pages"))
-    assert values_of(pages, "capture_id", "html") == [(1, "<p>₹\N{REPLACEMENT CHARACTER}"), (2, None)]
+    expected = [(1, "<p>₹", "read"), (2, None, "missing"), (3, None, "damaged")]
+    assert values_of(pages, "capture_id", "html", "status") == expected
 
 
 def test_repair_moves_glued_values_and_is_settled_after_one_pass(spark, site, tmp_path):
