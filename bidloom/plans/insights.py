@@ -1,11 +1,13 @@
 """Questions about the stored tenders. Unless a query says otherwise, a tender counts once, by its first record."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.analytics import buyers, demand, id_filter, profiles, refloats, relations
+from bidloom.analytics import buyers, demand, id_filter, profiles, refloats, relations, search
+from bidloom.functions.text import trimmed
 from bidloom.operators.records import known_ids
 from bidloom.plans.crawl import INDEX_KINDS, Crawl
 from bidloom.plans.job import Workspace
@@ -24,6 +26,18 @@ def closing_soon(
     return demand.closing_within(typed_records(Tables(spark, data_dir)), as_of, horizon)
 
 
+def tender_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] | None = None, limit: int = 10
+) -> DataFrame:
+    """The tenders most relevant to each search, by title and work description. By default each sub-category is one."""
+    records = stored_records(Tables(spark, data_dir))
+    if searches is None:
+        asked = records.select(trimmed("sub_category").alias("search_text")).where("search_text NOT IN ('', 'NA')")
+    else:
+        asked = spark.createDataFrame([(text,) for text in searches], "search_text string")
+    return search.search_tenders(records, asked.distinct(), limit)
+
+
 def chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and value of tenders at every level of the buying hierarchy."""
     return demand.by_chain_level(typed_records(Tables(spark, data_dir)))

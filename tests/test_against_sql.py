@@ -20,6 +20,7 @@ QUERIES = [
     upkeep.sheet_header_check,
     upkeep.sheet_export,
     insights.closing_soon,
+    insights.tender_search,
     insights.chain_rollup,
     insights.monthly_demand,
     insights.top_tenders,
