@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,11 @@ from bidloom.plans.crawl import Crawl
 from bidloom.plans.job import RunOptions, Workspace
 from bidloom.schema import TABLE_SCHEMAS
 from bidloom.session import build_session
+from bidloom.sources.capture_files import SavedPageImport
 from bidloom.sources.folders import Folder
 from bidloom.sources.tables import Tables
 from bidloom.standard import settings_rows
+from bidloom.streaming.live import LiveCrawlStream
 from bidloom.streaming.tables import TenderStream
 
 
@@ -58,8 +61,29 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the job on every crawl that arrives in a folder."""
     crawl = Crawl.of_layouts(Tables(spark, args.tables))
     stream = TenderStream(_workspace(spark, args), args.inbox, crawl.portals, crawl.templates, _options(args))
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    stream.start(**trigger).awaitTermination()
+    stream.start(**_trigger(args)).awaitTermination()
+
+
+def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each organisation's tenders as soon as its pages have arrived in a folder, in whatever order."""
+    crawl = Crawl.of_layouts(Tables(spark, args.tables))
+    stream = LiveCrawlStream(_workspace(spark, args), args.inbox, crawl.portals, crawl.templates)
+    stream.start(**_trigger(args)).awaitTermination()
+    if args.close:
+        stream.close()
+    return stream.crawls().orderBy("source", "run_id")
+
+
+def import_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a folder of saved HTML files to the captures, and show the files that are missing or damaged."""
+    pages = SavedPageImport(spark, args.state)
+    pages.run(spark.read.parquet(args.manifest), args.folder)
+    return pages.failed_files.read()
+
+
+def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the stored tenders that are most relevant to some keywords."""
+    return insights.tender_search(spark, args.tables, args.searches, args.limit).orderBy("search_text", "rank_no")
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,7 +145,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _options(args: argparse.Namespace) -> RunOptions:
-    return RunOptions(args.max_orgs, args.max_per_org, args.strict, args.commits, args.hourly)
+    return RunOptions(**{option.name: getattr(args, option.name, option.default) for option in fields(RunOptions)})
+
+
+def _trigger(args: argparse.Namespace) -> dict[str, str | bool]:
+    return {"processingTime": args.every} if args.every else {"availableNow": True}
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
@@ -133,11 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
     subparsers, of = parser.add_subparsers(required=True), {}
     upkeep_commands = (compact, merge, repair, history, import_sheets, export, publish)
-    for command in (init, frontier, run, backfill, follow, land, *upkeep_commands, query):
+    for command in (init, frontier, run, backfill, follow, live, import_pages, land, *upkeep_commands, search, query):
         of[command] = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         of[command].set_defaults(command=command)
         of[command].add_argument("tables", help="the folder of input tables")
-        if command not in (init, frontier, query):
+        if command not in (init, frontier, search, query):
             of[command].add_argument("--state", help="the folder to write to (default: that of the tables)")
     for command in (run, backfill, follow):
         of[command].add_argument("--max-orgs", type=int, help="only the first organisations of each portal")
@@ -145,11 +173,19 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument("--strict", action="store_true", help="sweep whole listings with corrected extraction")
         of[command].add_argument("--commits", type=int, default=1, help="commit in this many stretches")
         of[command].add_argument("--hourly", action="store_true", help="commit each hour of a crawl by itself")
+        of[command].add_argument("--aligned", action="store_true", help="resume by organisation, not by position")
+    of[run].add_argument("--writer", help="a name for this job, if others of its kind run at the same time")
     of[init].add_argument("--portal", nargs=2, action="append", required=True, metavar=("NAME", "BASE_URL"))
     of[run].add_argument("--template", action="append", help="only the portals of this template")
     of[run].add_argument("--landed", action="store_true", help="read the pages that 'land' accepted")
-    of[follow].add_argument("inbox", help="the folder in which Parquet files of captures arrive")
-    of[follow].add_argument("--every", help="keep running and look this often, e.g. '5 minutes'")
+    for command in (follow, live):
+        of[command].add_argument("inbox", help="the folder in which Parquet files of captures arrive")
+        of[command].add_argument("--every", help="keep running and look this often, e.g. '5 minutes'")
+    of[live].add_argument("--close", action="store_true", help="then let incomplete organisations store what they have")
+    of[import_pages].add_argument("manifest", help="Parquet with the captures' columns, and file_name for html")
+    of[import_pages].add_argument("folder", help="the folder of saved pages")
+    of[search].add_argument("searches", nargs="+", help="one or more searches, each of one or more words")
+    of[search].add_argument("--limit", type=int, default=10, help="how many tenders to find per search")
     of[export].add_argument("csv_dir", help="a folder that does not exist yet")
     of[query].add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     of[frontier].add_argument("--open-run", type=int, metavar="RUN_ID", help="also start this run")
