@@ -6,14 +6,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
+from bidloom.llm.hashing import hash_windows, hash_words, slide
 from bidloom.llm.texts import offsets_of, run_starts, split_words
 
 # Stands for no single edge: where a text begins or ends, or where walks differ. No edge has this hash.
 NO_EDGE = 0
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _DIGEST_BYTES = 16
 
 
@@ -36,7 +35,7 @@ class Walks:
         """
         halves, least = self._minimizers
         margin = np.zeros(self._halves_per_node - 1, np.uint64)
-        covering = _slide(np.concatenate([margin, least, margin]), self._halves_per_node, np.maximum)[: len(halves)]
+        covering = slide(np.concatenate([margin, least, margin]), self._halves_per_node, np.maximum)[: len(halves)]
         chosen, counts = np.unique(halves[halves == covering], return_counts=True)
         return self._table(minimizer=chosen.view(np.int64), n=counts)
 
@@ -96,19 +95,17 @@ class Walks:
 
     @cached_property
     def _word_hashes(self) -> np.ndarray:
-        coded = self.words.dictionary_encode()
-        vocabulary = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[coded.indices.to_numpy()]
+        return hash_words(self.words)
 
     @cached_property
     def _minimizers(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each half window, and the least of them within the node at each position, or 0 without one."""
-        halves = _slide(self._word_hashes, self.k // 2, _chain) | np.uint64(1)
-        return halves, _slide(halves, self._halves_per_node, np.minimum) * self._in_one_text(self.k - 1)
+        halves = hash_windows(self._word_hashes, self.k // 2)
+        return halves, slide(halves, self._halves_per_node, np.minimum) * self._in_one_text(self.k - 1)
 
     def _hash_windows(self, width: int) -> np.ndarray:
-        """The odd hash of the ``width`` words from each position, or ``NO_EDGE`` if they run past their text."""
-        return (_slide(self._word_hashes, width, _chain) | np.uint64(1)) * self._in_one_text(width)
+        """The hash of the ``width`` words from each position, or ``NO_EDGE`` if they run past their text."""
+        return hash_windows(self._word_hashes, width) * self._in_one_text(width)
 
     def _in_one_text(self, width: int) -> np.ndarray:
         last_owners = self.owners[width - 1 :]
@@ -117,20 +114,3 @@ class Walks:
     def _table(self, **columns) -> pa.Table:
         table = pa.table(columns)
         return table.add_column(0, "block", pa.repeat(self.rows["block"][0], len(table)))
-
-
-def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the span at each step. The last two spans may overlap."""
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        values, span = combine(values[:-step], values[step:]), span + step
-    return values
-
-
-def _chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    mixed = earlier * _MIXER
-    mixed += later
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= _MIXER
-    return mixed
