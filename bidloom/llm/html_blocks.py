@@ -1,8 +1,8 @@
-"""Cuts a page into its blocks of visible text, in one linear pass that tolerates broken markup."""
+"""Cuts a page into its blocks of text, in one linear pass that tolerates broken markup, and picks the main ones."""
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from itertools import zip_longest
 from typing import NamedTuple
@@ -35,8 +35,19 @@ _FURNITURE_WORDS = set(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
+# Words that only say where such a thing stands or what shape it has, as in ``share-buttons`` or ``sidebar-left``.
+_LAYOUT_WORDS = set(
+    """area articles bar block body bottom box buttons container form icons inner item left links list main outer page
+    panel post posts primary reader right secondary section signup site slot stories thread top unit user widget wrap
+    wrapper""".split()
+)
 # Classes such as ``has-sidebar`` or ``tag-social`` describe the page, not their element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_NO_DIGITS = str.maketrans("", "", "0123456789")
+# Marked text gives way to a container with over this many times its characters, and a short sentence more.
+_OUTWEIGHED, _SENTENCE_CHARS = 2, 25
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+"""
@@ -51,14 +62,26 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """``style`` is a hash of the tags and classes that lead to the block; ``parent`` numbers its container."""
+    """``style`` is a hash of the tags and classes that lead to the block.
+
+    ``parent``, ``article`` and ``suspect`` number the elements around it, or are 0: its container, the innermost
+    article, and the innermost element whose name only hints at furniture. ``suspect_parent`` is that one's container.
+    """
 
     text: str
     zone: int
     style: int
     parent: int
+    article: int
+    suspect: int
+    suspect_parent: int
     is_mostly_links: bool
 
+    @property
+    def is_open(self) -> bool:
+        """Whether the markup leaves it to repetition to judge the block."""
+        return self.zone == UNMARKED or self.suspect > 0
+
 
 class _Element(NamedTuple):
     """``block`` is the depth of the innermost open block, and ``number`` and ``parent`` are those of that block."""
@@ -70,10 +93,12 @@ class _Element(NamedTuple):
     block: int = 0
     number: int = 0
     parent: int = 0
+    article: int = 0
+    suspicion: tuple[int, int] = (0, 0)
 
 
 def text_blocks(html: str) -> tuple[list[Block], int]:
-    """The page's blocks in order, references decoded and white space collapsed, and the best zone that it marks."""
+    """The blocks outside furniture, references decoded and white space collapsed, and the best zone that is marked."""
     page = _Page()
     pieces = iter(_TAG.split(html))
     for text, tag, attributes in zip_longest(pieces, pieces, pieces):
@@ -87,6 +112,61 @@ def text_blocks(html: str) -> tuple[list[Block], int]:
     return page.blocks, page.best_zone
 
 
+def choose_main_blocks(blocks: list[Block], best_zone: int, repeated: list[bool], template: list[bool]) -> list[str]:
+    """The texts of one page that stay, given which blocks its host repeats and which are part of its template."""
+    zone = _main_zone(blocks, best_zone, repeated)
+    eligible = [
+        number
+        for number, block in enumerate(blocks)
+        if block.zone == zone and not (block.is_open and block.is_mostly_links)
+    ]
+    own = [number for number in eligible if not template[number]]
+    if zone != UNMARKED:
+        # An article that is mostly "template" is rather a near copy of what most pages of its host show.
+        n_own, n_all = (sum(len(blocks[number].text) for number in numbers) for numbers in (own, eligible))
+        own = eligible if 2 * len(own) < len(eligible) and 2 * n_own < n_all else own
+    # The body is the container with the most unique text. A quotation among its paragraphs stays.
+    weights = _weigh([blocks[number] for number in [number for number in own if not repeated[number]] or own])
+    body = max(weights, key=weights.get, default=None)
+    articles = Counter()
+    for number in own:
+        articles[blocks[number].article] += len(blocks[number].text)
+    longest_article = max(articles.values(), default=0)
+
+    def stays(block: Block, is_repeated: bool) -> bool:
+        is_near_body = zone != UNMARKED or block.suspect in (0, body.suspect) or block.suspect_parent == body.parent
+        is_teaser = _OUTWEIGHED * articles[block.article] < longest_article
+        return not is_teaser and (_container(block) == body or is_near_body and not (block.is_open and is_repeated))
+
+    return [blocks[number].text for number in own if stays(blocks[number], repeated[number])]
+
+
+def _main_zone(blocks: list[Block], zone: int, repeated: list[bool]) -> int:
+    """The best marked zone, unless it is a mere teaser or comment beside the unique text of a lesser one."""
+    if all(block.zone == zone for block in blocks):
+        return zone
+    prose = [(block, again) for block, again in zip(blocks, repeated, strict=True) if not block.is_mostly_links]
+    weights = _weigh([block for block, again in prose if not again and not block.suspect])
+    for lesser in range(zone - 1, FURNITURE, -1):
+        bar = _OUTWEIGHED * sum(len(block.text) for block, _ in prose if block.zone == zone) + _SENTENCE_CHARS
+        if any(container.zone == lesser and weight > bar for container, weight in weights.items()):
+            zone = lesser
+    return zone
+
+
+def _container(block: Block) -> Block:
+    """A value that the blocks share which stand side by side and look alike."""
+    return Block("", *block[1:-1], False)
+
+
+def _weigh(blocks: list[Block]) -> Counter:
+    """The characters of each container, in page order. Suspect ones count for less."""
+    weights = Counter()
+    for block in blocks:
+        weights[_container(block)] += len(block.text) / (_OUTWEIGHED if block.suspect else 1)
+    return weights
+
+
 class _Page:
     def __init__(self):
         self.blocks, self.best_zone = [], UNMARKED
@@ -122,37 +202,50 @@ class _Page:
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             block = self._open[self._open[-1].block]
-            zone = FURNITURE if block.in_form else block.zone
-            self.blocks.append(Block(text, zone, block.style, block.parent, 2 * self._link_chars > len(text)))
+            if block.zone != FURNITURE and not block.in_form:
+                place = block.zone, block.style, block.parent, block.article, *block.suspicion
+                self.blocks.append(Block(text, *place, 2 * self._link_chars > len(text)))
         self._texts, self._link_chars = [], 0
 
     def _push(self, name: str, markup: str) -> None:
-        _, zone, in_form, style, block, number, parent = self._open[-1]
-        attributes = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(markup.lower())} if markup else {}
-        own_zone = _zone_of(name, attributes, zone)
+        _, zone, in_form, style, block, number, parent, article, suspicion = self._open[-1]
+        attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)} if markup else {}
+        own_zone, is_suspect = _zone_of(name, attributes, zone)
         # Some sites wrap the whole page in a form, so marked content is not part of one.
         in_form = name == "form" or in_form and own_zone <= zone
         self.best_zone = max(self.best_zone, own_zone)
         if name in _BLOCKS:
-            self._n_blocks += 1
-            style = zlib.crc32(f"{name}.{attributes.get('class')}".encode(), style)
+            # Furniture is not counted, so that it makes no difference between two pages.
+            self._n_blocks += own_zone != FURNITURE
+            style = zlib.crc32(f"{name}.{attributes.get('class', '').translate(_NO_DIGITS)}".encode(), style)
             block, number, parent = len(self._open), self._n_blocks, number
+            article = number if name == "article" else article
+            suspicion = (0, 0) if own_zone > zone else (number, parent) if is_suspect else suspicion
         self._depths[name].append(len(self._open))
-        self._open.append(_Element(name, own_zone, in_form, style, block, number, parent))
+        self._open.append(_Element(name, own_zone, in_form, style, block, number, parent, article, suspicion))
+
 
+def _zone_of(name: str, attributes: dict[str, str], outer: int) -> tuple[int, bool]:
+    """The element's zone, and whether one of its names hints at furniture, as ``related-work`` does.
 
-def _zone_of(name: str, attributes: dict[str, str], outer: int) -> int:
+    A name settles it only if it has no other words but those of layout, as ``related-posts`` has.
+    """
     if name in _FURNITURE_TAGS or name == "header" and outer < ARTICLE:
-        return FURNITURE
+        return FURNITURE, False
+    is_suspect = False
     if attributes and name not in ("html", "body"):
-        if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-            return FURNITURE
-        if attributes.get("role") == "main":
-            return max(outer, MAIN)
-        names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-        words = set(re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", names))) if names and name != "main" else set()
-        if words & _FURNITURE_WORDS or "header" in words and outer < MAIN:
-            return FURNITURE
+        if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "").lower()):
+            return FURNITURE, False
+        if name == "main" or attributes.get("role", "").lower() == "main":
+            return max(outer, MAIN), False
+        telling = _FURNITURE_WORDS | {"header"} if outer < MAIN else _FURNITURE_WORDS
+        # The ID of a heading is usually made from its text.
+        keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+        for each in _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys)).split():
+            words = {word.lower() for word in _NAME_WORD.findall(each)} - _LAYOUT_WORDS
+            if words and words <= telling:
+                return FURNITURE, False
+            is_suspect |= not words.isdisjoint(telling)
     if name == "main":
-        return max(outer, MAIN)
-    return ARTICLE if name == "article" and outer != FURNITURE else outer
+        return max(outer, MAIN), False
+    return ARTICLE if name == "article" and outer != FURNITURE else outer, is_suspect

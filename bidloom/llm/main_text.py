@@ -4,27 +4,25 @@ The pages of a host become one stream of tokens: words, with a token for the mar
 array over that stream tells on how many distinct pages each long substring stands. Blocks that such substrings
 cover are boilerplate, and the unique runs stay.
 
-Repetition alone errs both ways: articles quote each other, and an advert or a reader's comment may appear once.
-So what the markup names as furniture always goes, and inside the article a block goes only if it is part of the
-host's template, on most of its pages.
+Repetition alone errs both ways: articles quote each other, and an advert or a reader's comment may appear once. So
+what the markup clearly names as furniture always goes, and inside a marked article a block goes only if it is part of
+the host's template, on most of its pages. All other text is *open*, and goes if it is open text on a second page.
+
+A large host is dealt into parts, each with its own suffix array, whose counts are added up exactly:
+
+1. Of the parts that hold copies of a page, one is chosen to count it.
+2. A template must be frequent in many parts, so the parts propose what is frequent in them.
+3. The parts add up their counts of those proposals and of all substrings of open text.
 """
 
-import json
-from collections import Counter
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.llm.html_blocks import UNMARKED, Block, text_blocks
-from bidloom.llm.suffix_arrays import pages_sharing
-from bidloom.llm.texts import map_texts, offsets_of, split_words, whole_text
+from bidloom.llm.page_streams import PageStream, Repetition, pack_pages
+from bidloom.llm.texts import map_texts, whole_text
 from bidloom.operators.keyed import look_up
 from bidloom.sources.scratch import materialise
 
@@ -32,18 +30,9 @@ PART_BYTES = 6 << 20
 PART_PAGES = 500
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-
-
-class Repetition(NamedTuple):
-    """A block is covered if ``coverage`` of its words lie in shared substrings of ``min_tokens`` or more.
-
-    It is part of the template if it is so on ``template_share`` of the pages, and ``template_pages`` at least.
-    """
-
-    min_tokens: int = 6
-    coverage: float = 0.8
-    template_share: float = 0.6
-    template_pages: int = 5
+_MESSAGE_SCHEMA = "host long, part long, key long"
+# A sum of fractions is compared with this much slack, so that rounding loses no proposal.
+_SLACK = 0.999
 
 
 def extract_main_text(
@@ -52,145 +41,45 @@ def extract_main_text(
     """``page_id``, ``url``, ``text`` and ``n_repeated_blocks`` for every row of ``(page_id, url, html)``.
 
     ``text`` is the kept blocks in page order, joined by blank lines; it is empty if there are none or the HTML is
-    null. A host with more than ``part_bytes`` of HTML or ``part_pages`` is dealt at random into parts of that size,
-    each with its own suffix array; every page is in one, and a template shows in each alike. The parts also tell
-    each other their whole blocks, so that a block is found to repeat even if no part has it twice. Pages without a
-    host count as one host. Pages with the same content, repeated rows too, count as one page. Other columns are
-    not read.
+    null. Pages of any length are read whole, and of containers that tie for the article the first wins. A part holds
+    about ``part_bytes`` of HTML or ``part_pages`` at most; the result does not depend on either. Pages without a host
+    count as one host. Pages with the same content, repeated rows too, count as one page. Other columns are not read,
+    and an empty table gives no rows.
     """
-    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
+    host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))).alias("host")
     n_parts = F.ceil(F.greatest(F.sum(F.octet_length("html")) / part_bytes, F.count("*") / part_pages))
-    large_hosts = pages.groupBy(host).agg(n_parts.alias("n_parts")).where("n_parts > 1")
-    parsed = pages.select("page_id", "url", host, map_texts(_parse, "binary", "html").alias("blocks"))
-    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
-    dealt = look_up(parsed, materialise(large_hosts, "hosts"), ["host"], "left").withColumn("part", part)
-
-    def list_blocks(part: pa.Table) -> pa.Table:
-        return _list_blocks(part, repetition.min_tokens)
-
-    def clean(part: pa.Table, shared: pa.Table) -> pa.Table:
-        shared_keys = set(shared["key"].to_pylist())
-        texts, n_repeated = zip(*_clean(_unpack(part["blocks"]), shared_keys, repetition), strict=True)
-        cleaned = part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-        return cleaned.append_column("n_repeated_blocks", pa.array(n_repeated, pa.int64()))
-
-    by_part = dealt.groupBy("host", "part")
-    sightings = by_part.applyInArrow(list_blocks, "host string, part long, key long, page long, bucket long")
-    shared = sightings.groupBy("host", "bucket").applyInArrow(_on_several_pages, "host string, part long, key long")
+    large_hosts = materialise(pages.groupBy(host).agg(n_parts.alias("n_parts")).where("n_parts > 1"), "hosts")
+
+    def with_n_parts(rows: DataFrame) -> DataFrame:
+        return look_up(rows, large_hosts, ["host"], "left").fillna(1, "n_parts")
+
+    parsed = pages.select("page_id", "url", host, map_texts(pack_pages, "binary", "html").alias("blocks"))
+    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), "n_parts")
+    parts = with_n_parts(parsed).withColumns({"content": F.xxhash64("blocks"), "part": part}).groupBy("host", "part")
+
+    def per_part(step: Callable[[PageStream, pa.Table], pa.Table], messages: DataFrame, schema: str) -> DataFrame:
+        joined = parts.cogroup(messages.groupBy("host", "part"))
+        return joined.applyInArrow(lambda rows, keys: step(PageStream(rows, repetition), keys), schema)
+
+    contents = parts.applyInArrow(_distinct_contents, _MESSAGE_SCHEMA).where("host IS NOT NULL AND part IS NOT NULL")
+    is_copy = F.row_number().over(Window.partitionBy("host", "key").orderBy("part")) > 1
+    contents = contents.withColumn("is_copy", is_copy)
+    copies = contents.where("is_copy").drop("is_copy")
+    part_sizes = contents.groupBy("host", "part").agg(F.count_if(~F.col("is_copy")).alias("n_pages"))
+    quorums = part_sizes.groupBy("host").agg((F.sum("n_pages") * repetition.template_share).alias("quorum"))
+
+    excesses = per_part(PageStream.propose, copies, f"{_MESSAGE_SCHEMA}, excess double")
+    summed = look_up(excesses.groupBy("host", "key").agg(F.sum("excess").alias("excess")), quorums, ["host"])
+    proposals = summed.where(F.col("excess") >= _SLACK * F.col("quorum") / 2).join(part_sizes, "host")
+    asked = copies.union(proposals.select(*copies.columns))
+    tallies = per_part(PageStream.tally, asked, f"{_MESSAGE_SCHEMA}, n_pages long")
+    in_all_parts = F.sum("n_pages").over(Window.partitionBy("host", "key"))
+    totals = tallies.withColumn("n_pages", in_all_parts).where("n_pages > 1")
+    is_template = F.col("n_pages") >= F.greatest("quorum", F.lit(repetition.template_pages))
+    shared = look_up(totals, quorums, ["host"]).select("host", "part", "key", is_template.alias("is_template"))
     schema = parsed.select("page_id", "url").schema.add("text", "string").add("n_repeated_blocks", "long")
-    return by_part.cogroup(shared.groupBy("host", "part")).applyInArrow(clean, schema)
-
-
-def _parse(htmls: pa.Array) -> pa.Array:
-    """Pages are parsed where they are read, so that only their compressed text is shuffled."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parsed = (json.dumps(text_blocks(html), ensure_ascii=False).encode() for html in htmls.to_pylist())
-    return pa.array(map(compress, parsed), pa.binary())
-
+    return per_part(PageStream.clean, shared, schema.toDDL())
 
-def _unpack(parsed: pa.ChunkedArray) -> list[tuple[list[Block], int]]:
-    pages = map(json.loads, map(zstandard.ZstdDecompressor().decompress, parsed.to_pylist()))
-    return [(list(map(Block._make, blocks)), zone) for blocks, zone in pages]
 
-
-def _identity(blocks: list[Block], zone: int) -> int:
-    """Pages that show the same content share this hash, whatever furniture stands around it."""
-    return _hash("\n".join(block.text for block in blocks if block.zone == zone))
-
-
-def _block_key(block: Block, min_tokens: int) -> int | None:
-    """A hash of the block as one long substring: of its words, or of its markup too if only that makes it long."""
-    n_words = block.text.count(" ") + 1
-    if n_words + 2 < min_tokens:
-        return None
-    return _hash(block.text, 0 if n_words >= min_tokens else block.style)
-
-
-def _hash(text: str, seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
-
-
-def _list_blocks(part: pa.Table, min_tokens: int) -> pa.Table:
-    """The long blocks of one part of a split host. Two distinct pages prove a repeat, so no more are named for each.
-
-    A host has as many buckets as parts, so a bucket receives about as many rows as a part sends.
-    """
-    n_parts = part["n_parts"][0].as_py() or 1
-    keys, pages = [], []
-    for blocks, zone in _unpack(part["blocks"]) if n_parts > 1 else []:
-        on_page = {_block_key(block, min_tokens) for block in blocks} - {None}
-        keys += on_page
-        pages += [_identity(blocks, zone)] * len(on_page)
-    sightings = pd.DataFrame({"key": keys, "page": pages}, dtype=np.int64).drop_duplicates().groupby("key").head(2)
-    sender = {name: pa.repeat(part[name][0], len(sightings)) for name in ("host", "part")}
-    return pa.table(sender | {"key": sightings["key"], "page": sightings["page"], "bucket": sightings["key"] % n_parts})
-
-
-def _on_several_pages(sightings: pa.Table) -> pa.Table:
-    """Tell each part which of its blocks stand on distinct pages of the host."""
-    n_pages = sightings.select(["key", "page"]).to_pandas().groupby("key")["page"].transform("nunique")
-    return sightings.select(["host", "part", "key"]).filter(n_pages.to_numpy() > 1)
-
-
-def _clean(
-    pages: list[tuple[list[Block], int]], shared_keys: set[int], repetition: Repetition
-) -> list[tuple[str, int]]:
-    distinct, identities = np.unique([_identity(*page) for page in pages], return_inverse=True)
-    all_blocks = [block for blocks, _ in pages for block in blocks]
-    n_blocks = np.array([len(blocks) for blocks, _ in pages])
-    word_blocks, n_pages = _spread_of_words(all_blocks, n_blocks, identities, repetition.min_tokens)
-
-    def covered_on(min_pages: float) -> list[bool]:
-        n_covered = np.bincount(word_blocks, n_pages >= min_pages)
-        return (n_covered >= repetition.coverage * np.bincount(word_blocks)).tolist()
-
-    repeated = [
-        is_covered or _block_key(block, repetition.min_tokens) in shared_keys
-        for block, is_covered in zip(all_blocks, covered_on(2), strict=True)
-    ]
-    template = covered_on(max(repetition.template_pages, repetition.template_share * len(distinct)))
-    return [
-        ("\n\n".join(_choose(blocks, zone, repeated[start:end], template[start:end])), sum(repeated[start:end]))
-        for (blocks, zone), (start, end) in zip(pages, pairwise(offsets_of(n_blocks).tolist()), strict=True)
-    ]
-
-
-def _spread_of_words(
-    blocks: list[Block], n_blocks: np.ndarray, identities: np.ndarray, min_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of the pages, its block and the number of distinct pages that share a long substring around it."""
-    words, word_blocks = split_words(pa.array([block.text for block in blocks], pa.string()))
-    coded = words.dictionary_encode()
-    styles = len(coded.dictionary) + pd.factorize(np.array([block.style for block in blocks], np.int64))[0]
-    block_pages = np.repeat(np.arange(len(n_blocks)), n_blocks)
-
-    # The stream has each block's words between two tokens for its style, and a token of its own after each page.
-    shift = 2 * np.arange(len(blocks)) + block_pages
-    word_offsets = offsets_of(np.bincount(word_blocks, minlength=len(blocks)))
-    word_slots = np.arange(len(words)) + shift[word_blocks] + 1
-    stream = -1 - np.arange(len(words) + 2 * len(blocks) + len(n_blocks))
-    stream[word_slots] = coded.indices.to_numpy()
-    stream[word_offsets[:-1] + shift] = stream[word_offsets[1:] + shift + 1] = styles
-    ends_page = stream < 0
-    return word_blocks, pages_sharing(stream, identities[np.cumsum(ends_page) - ends_page], min_tokens)[word_slots]
-
-
-def _choose(blocks: list[Block], zone: int, repeated: list[bool], template: list[bool]) -> list[str]:
-    """The texts of one page that stay."""
-    eligible = [
-        number
-        for number, block in enumerate(blocks)
-        if block.zone == zone and not (zone == UNMARKED and block.is_mostly_links)
-    ]
-    own = [number for number in eligible if not template[number]]
-    if zone != UNMARKED:
-        # An article that is mostly "template" is rather a near copy of what most pages of its host show.
-        n_own, n_all = (sum(len(blocks[number].text) for number in numbers) for numbers in (own, eligible))
-        is_near_copy = 2 * len(own) < len(eligible) and 2 * n_own < n_all
-        return [blocks[number].text for number in (eligible if is_near_copy else own)]
-    # Without markup, the article is the container with the most unique text. A quotation among its paragraphs stays.
-    unique_chars = Counter()
-    for number in [number for number in own if not repeated[number]] or own:
-        unique_chars[blocks[number].parent, blocks[number].style] += len(blocks[number].text)
-    body = max(unique_chars, key=unique_chars.get, default=None)
-    return [blocks[n].text for n in own if not repeated[n] or (blocks[n].parent, blocks[n].style) == body]
+def _distinct_contents(part: pa.Table) -> pa.Table:
+    return part.group_by(["host", "part", "content"]).aggregate([]).rename_columns(["host", "part", "key"])

@@ -25,19 +25,14 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         sorted_depth += step
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most distinct pages that have one substring of ``min_length`` or more around it.
+def count_pages(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct substring of this length, and the number of distinct pages on which it starts.
 
-    ``pages`` numbers the page of each token. Each page must end in a token of its own, so that no match runs on.
+    ``pages`` numbers the page of each token, or is -1 for a page that does not count.
     """
-    if not len(tokens):
-        return np.zeros(0, np.int64)
-    suffixes, opens_interval = suffix_array(tokens, min_length)
-    intervals, n_pages = np.cumsum(opens_interval) - 1, pages.max() + 1
-    visits = np.sort(intervals * n_pages + pages[suffixes])
-    from_here = np.empty(len(tokens), np.int64)
-    from_here[suffixes] = np.bincount(visits[run_starts(visits)] // n_pages)[intervals]
-    around = from_here.copy()
-    for distance in range(1, min_length):
-        np.maximum(around[distance:], from_here[:-distance], out=around[distance:])
-    return around
+    suffixes, opens_interval = suffix_array(tokens, length)
+    intervals, n_pages, starts = np.cumsum(opens_interval) - 1, pages.max() + 2, suffixes[opens_interval]
+    visits = np.sort((intervals * n_pages + pages[suffixes])[pages[suffixes] >= 0])
+    counts = np.bincount(visits[run_starts(visits)] // n_pages, minlength=len(starts))
+    is_whole = starts <= len(tokens) - length
+    return starts[is_whole], counts[is_whole]

@@ -1,13 +1,15 @@
 import time
+from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bidloom.llm.html_blocks import text_blocks
+from bidloom.llm.html_blocks import choose_main_blocks, text_blocks
 from bidloom.llm.main_text import extract_main_text
-from bidloom.llm.suffix_arrays import pages_sharing, suffix_array
+from bidloom.llm.suffix_arrays import count_pages, suffix_array
 from tests.llm.support import prose, unordered, with_clashing_columns
 
 
@@ -33,14 +35,14 @@ def test_suffixes_are_sorted(tokens):
 
 @given(st.lists(st.text("ab", max_size=12), min_size=1, max_size=5), st.integers(1, 5))
 def test_sharing_counts_distinct_pages(texts, length):
-    def most_pages(text, place):
-        windows = (text[start : start + length] for start in range(max(place - length + 1, 0), place + 1))
-        return max([1, *(sum(window in other for other in texts) for window in windows if len(window) == length)])
-
-    stream = [(page, token) for page, text in enumerate(texts) for token in [*map(ord, text), -1 - page]]
+    stream = [(page, token) for page, text in enumerate(texts) for token in [*map(ord, text), page]]
     pages, tokens = np.array(stream).T
-    expected = [most_pages(text, place) for text in texts for place in range(len(text))]
-    assert pages_sharing(tokens, pages, length)[tokens > 0].tolist() == expected
+    spelt = "".join(map(chr, tokens))
+    starts, counts = count_pages(tokens, pages, length)
+    found = [(spelt[start : start + length], count) for start, count in zip(starts, counts, strict=True)]
+    windows = {text[start : start + length] for text in texts for start in range(len(text) - length + 1)}
+    expected = [(window, sum(window in text for text in texts)) for window in windows]
+    assert sorted(pair for pair in found if pair[0].isalpha()) == sorted(expected)
 
 
 @pytest.mark.parametrize("part_bytes", [10**6, 60_000], ids=["whole host", "split host"])
@@ -92,6 +94,67 @@ def test_markup_names_furniture_that_never_repeats(spark):
     ]
 
 
+def test_names_and_tags_are_only_hints(spark):
+    story, teaser, more = prose("story", 60), prose("teaser", 12), prose("more", 20)
+    cases = {
+        f'<div class="content-sidebar-wrap"><article><p>{story}</article><div class="sidebar-left">x</div>': [story],
+        f'<div class="content-sidebar-wrap"><h1>Head</h1><p>{story}</div><p class="ad-skyscraper">x': ["Head", story],
+        f'<main><article class="post comments-open"><p>{story}</article></main>': [story],
+        f'<article><p>{story}<section id="related-work"><p>{more}</section><h2 id="social">Pensions</h2>'
+        '<ul class="relatedPosts"><li>x</ul><p class="share-this"><a>x</a></article>': [story, more, "Pensions"],
+        '<article>See <a class="share-price">the share price</a> today.</article>': ["See the share price today."],
+        f"<div><h1>Head</h1><p>{story}</div><article><p>{teaser}</article>": ["Head", story],
+        f"<main><div><p>{story}</div><article><p>{teaser}</article></main>": [story],
+        f"<article><p>{story}<article><p>{teaser}</article></article><div><p>{more}</div>": [story],
+    }
+    rows = [(number, f"http://{number}.example/", html) for number, html in enumerate(cases)]
+    assert extract(spark, rows) == unordered(enumerate(map("\n\n".join, cases.values())))
+
+
+def test_of_containers_that_tie_the_first_is_the_body():
+    blocks, zone = text_blocks("<div><p>first</div><div><p>later</div>")
+    assert choose_main_blocks(blocks, zone, repeated=[True, True], template=[False, False]) == ["first"]
+
+
+def brute_force(htmls):
+    """The main texts of one host's pages, by counting the pages of every window of six tokens."""
+
+    def windows(blocks):
+        tokens = [(each, block.is_open) for block in blocks for each in (block.style, *block.text.split(), block.style)]
+        return [tuple(tokens[start : start + 6]) for start in range(len(tokens) - 5)]
+
+    def covered(blocks, min_pages):
+        starts = (start for start, window in enumerate(windows(blocks)) if n_pages[window] >= min_pages)
+        slots, first = {start + step for start in starts for step in range(6)}, 1
+        for n_words in (len(block.text.split()) for block in blocks):
+            yield len(slots.intersection(range(first, first + n_words))) >= 0.8 * n_words
+            first += n_words + 2
+
+    pages = [text_blocks(html) for html in htmls]
+    distinct = {tuple(blocks) for blocks, _ in pages}
+    n_pages = Counter(window for blocks in distinct for window in set(windows(blocks)))
+    for blocks, zone in pages:
+        template = list(covered(blocks, max(5, 0.6 * len(distinct))))
+        twice = zip(blocks, covered(blocks, 2), template, strict=True)
+        repeated = [block.is_open and is_covered or is_template for block, is_covered, is_template in twice]
+        yield "\n\n".join(choose_main_blocks(blocks, zone, repeated, template))
+
+
+@pytest.mark.parametrize("part_pages", [1000, 40, 2], ids=["whole host", "split host", "tiny parts"])
+def test_however_a_host_is_split_it_gives_what_brute_force_does(spark, part_pages):
+    def page(number):
+        advert = f"{prose(f'advert{number // 2}', 30)} only{number}"
+        pleas = [prose("just template", 9)] * (number < 60) + [prose("just not", 9)] * (number > 40)
+        story = "".join(f"<p>{text}" for text in [prose(number, 70), *pleas])
+        return f'<article>{story}<div class="promo-slim">{advert}</div></article>'
+
+    htmls = [page(number) for number in [*range(100), *Random(1).choices(range(60, 100), k=150)]]
+    expected = list(brute_force(htmls))
+    assert expected[0] == prose(0, 70) and expected[99] == f"{prose(99, 70)}\n\n{prose('just not', 9)}"
+    rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(htmls)]
+    assert extract(spark, rows, part_pages=part_pages) == unordered(enumerate(expected))
+
+
 def test_odd_pages_have_a_defined_result(spark):
     long_text = prose("long", 60_000)
     rows = [(1, None, None), (2, "", ""), (3, "no url", "<nav>Menu</nav>")]
