@@ -39,17 +39,18 @@ def restriction_of(identifier: str) -> float:
     return next((FAMILIES[prefix] for prefix in prefixes if prefix in FAMILIES), UNKNOWN)
 
 
-def read_expression(text: bytes, position: int = 0) -> list[str]:
-    """The tokens of the lower-cased expression that starts here. It ends with its line, or where prose goes on."""
+def read_expression(text: bytes, position: int = 0) -> tuple[list[str], int]:
+    """The tokens of the lower-cased expression that starts here, and its end: its line's, or where prose goes on."""
     tokens, depth, is_complete = [], 0, False
     while found := _TOKEN.match(text, position):
-        token, position = found[1].decode(), found.end()
+        token = found[1].decode()
         if is_complete and token not in _PRECEDENCE and not (token == ")" and depth):
             break
         tokens.append(token)
+        position = found.end()
         depth += (token == "(") - (token == ")")
         is_complete = token != "(" and token not in _PRECEDENCE
-    return tokens
+    return tokens, position
 
 
 def to_postfix(tokens: Iterable[str]) -> list[str]:
@@ -94,4 +95,4 @@ def evaluate(postfix: Iterable[str]) -> Terms:
             restrictions.append(WEAK_COPYLEFT if left == COPYLEFT else left)
         else:
             restrictions.append(min(left, right) if token == "or" else max(left, right))
-    return Terms(restrictions.pop(), tuple(licenses))
+    return Terms(restrictions.pop(), tuple(dict.fromkeys(licenses)))

@@ -67,7 +67,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
 
     A finding is one place where a phrase stands, with the number of its first word from 0. A tag's finding has
     the licences of its expression, or ``INVALID_EXPRESSION``. ``score`` is the highest restriction found, from
-    0 (public domain, or nothing found) to 1 (proprietary). A null text is empty and has no findings.
+    0 (public domain, or nothing found) to 1 (proprietary). A phrase within a valid expression keeps its label but has
+    no restriction of its own, so that OR still offers its choice.
+
+    A null text is empty and has no findings. Texts and lines of any length are scanned whole, in linear time. Each row
+    is judged by itself, so repeated rows get the same result, and an empty table gives no rows.
     """
     automaton = ahocorasick.Automaton()
     for phrase, label in {**notices, TAG: None}.items():
@@ -99,15 +103,22 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[tupl
     blanked = text.translate(_SEPARATORS_AS_SPACES)
     words = blanked.split()
     findings, word_starts = [], None
+    # The numbers of the words of the last expression read. None of them is read a second time.
+    in_expression, is_valid = range(0), False
     for word_no, phrase, label in _places(automaton, _spaced(words)):
         if label is not None:
-            findings.append((word_no, phrase, [label], expressions.restriction_of(label)))
+            is_operand = is_valid and word_no in in_expression
+            findings.append((word_no, phrase, [label], None if is_operand else expressions.restriction_of(label)))
             continue
         if word_starts is None:
             is_space = np.frombuffer(b" " + blanked, np.uint8) == 0x20
             word_starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
-        if tag := _REST_OF_TAG.match(text, word_starts[word_no + TAG.count(" ")]):
-            terms = _terms_at(text, tag.end())
+        last_word = word_no + TAG.count(" ")
+        if last_word not in in_expression and (tag := _REST_OF_TAG.match(text, word_starts[last_word])):
+            tokens, end = expressions.read_expression(text, tag.end())
+            terms = _terms_of(tokens)
+            in_expression = range(last_word + 1, word_starts.searchsorted(end))
+            is_valid = INVALID_EXPRESSION not in terms.licenses
             findings.append((word_no, phrase, terms.licenses, terms.restriction))
     return len(words), findings
 
@@ -121,8 +132,8 @@ def _places(automaton: ahocorasick.Automaton, spaced: str) -> Iterator[tuple[int
         yield words_before - n_words, phrase, label
 
 
-def _terms_at(text: bytes, position: int) -> expressions.Terms:
+def _terms_of(tokens: list[str]) -> expressions.Terms:
     try:
-        return expressions.evaluate(expressions.to_postfix(expressions.read_expression(text, position)))
+        return expressions.evaluate(expressions.to_postfix(tokens))
     except ValueError:
         return expressions.Terms(expressions.UNKNOWN, (INVALID_EXPRESSION,))

@@ -9,7 +9,7 @@ from tests.llm.support import documents, odd_rows, unordered, with_clashing_colu
 
 
 def terms_of(text):
-    return expressions.evaluate(expressions.to_postfix(expressions.read_expression(text.lower().encode())))
+    return expressions.evaluate(expressions.to_postfix(expressions.read_expression(text.lower().encode())[0]))
 
 
 @pytest.mark.parametrize(
@@ -62,3 +62,15 @@ def test_tags_and_notices_give_labels_and_the_strictest_score(spark):
     found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").select("labels", "score")
     expected = [("gpl-3.0-only,mit", 0.2), ("all-rights-reserved,invalid-expression", 1), ("", 0), ("", 0)]
     assert found.collect() == expected
+
+
+def test_a_phrase_within_an_expression_keeps_its_label_but_not_its_score(spark):
+    tag = "SPDX-License-Identifier: MIT OR CC-BY-NC-4.0"
+    texts = [tag, f"{tag}\nThe images are CC BY-NC.", f"{tag} OR"]
+    found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert found[0].labels == "cc-by-nc,cc-by-nc-4.0,mit" and [row.score for row in found] == [0.2, 0.8, 0.8]
+
+
+def test_a_megabyte_of_tags_on_one_line_is_read_once(spark):
+    [found] = scan_licenses(documents(spark, [(1, "spdx-license-identifier:mit or " * 35_000 + "mit")])).collect()
+    assert [len(finding.labels) for finding in found.findings] == [2] and found.score == 0.2
