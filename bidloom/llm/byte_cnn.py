@@ -43,12 +43,15 @@ class ByteCnn:
         self.bias = np.zeros(n_classes, np.float32)
         self._pair_tables = None
 
-    def train(self, windows: np.ndarray, classes: np.ndarray, steps: int) -> None:
-        """Minimise the cross-entropy with Adam. Half of the windows are cut short at random, to learn short texts."""
+    def train(self, windows: np.ndarray, classes: np.ndarray, weights: np.ndarray, steps: int) -> None:
+        """Minimise the cross-entropy with Adam, drawing windows in proportion to their weights.
+
+        Half of them are cut short at random, to learn short texts.
+        """
         parameters = (self.filters, self.weights, self.bias)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        for step in range(1, steps + 1):
-            chosen = self._random.integers(len(windows), size=_TRAINING_BATCH)
+        batches = self._random.choice(len(windows), (steps, _TRAINING_BATCH), p=weights / weights.sum())
+        for step, chosen in enumerate(batches, 1):
             batch = _padded(windows[chosen], self._random.integers(8, 2 * WINDOW_BYTES, size=_TRAINING_BATCH))
             rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             gradients = self.gradients(batch, classes[chosen])

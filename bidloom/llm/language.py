@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from bidloom.llm.byte_cnn import WINDOW_BYTES, ByteCnn, cut_windows
 from bidloom.llm.selection import balanced_sample
-from bidloom.llm.texts import map_texts, run_starts, whole_text
+from bidloom.llm.texts import map_texts, whole_text
+from bidloom.sources.scratch import materialise
 
 UNDETERMINED = "und"
-MAX_TRAINING_ROWS = 8_000
-EXCERPT_CHARS = 500
+MAX_TRAINING_ROWS = 32_000
 MIN_SCORE = 0.4
 
 _LETTER = r"\p{L}"
@@ -49,32 +49,38 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows that have an ID, a language and a letter.
 
-    At most ``max_rows`` documents, shared evenly among the languages, are drawn for training. Of each, one
-    stretch of ``EXCERPT_CHARS`` from anywhere in its text is collected.
+    The labelled rows are the windows that whole texts are cut into. At most ``max_rows`` of them are collected, drawn
+    evenly from the languages, from as many documents as possible, and from anywhere in each.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), "text").dropna(subset="label")
     drawn = F.broadcast(balanced_sample(labelled, "doc_id", max_rows, seed))
-    text = whole_text()
-    start = 1 + F.pmod(F.xxhash64(F.lit(seed), text), F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1)))
-    rows = (
+    pieces = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{WINDOW_BYTES}}}"), 0)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "place"), 11) / 2**53
+    sample = (
         labelled.join(drawn, ["doc_id", "label"])
-        .select("turn", "label", F.substr(text, start, F.lit(EXCERPT_CHARS)).alias("text"))
+        .select("doc_id", "label", F.length("text").alias("length"), pieces.alias("pieces"))
+        .select("doc_id", "label", "length", F.posexplode("pieces").alias("place", "text"))
+        .where(F.col("text").rlike(_LETTER))
+        .select((draw * F.greatest("length", F.lit(WINDOW_BYTES))).alias("turn"), "label", "text")
         .orderBy("turn", "label", "text")
         .limit(max_rows)
-        .where(F.col("text").rlike(_LETTER))
-        .toArrow()
     )
+    # Writing the sample first merges the tasks' candidates on an executor, so no more than the bound is collected.
+    rows = materialise(sample, "windows").toArrow().sort_by([(name, "ascending") for name in sample.columns])
     languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
     network = ByteCnn(len(languages), filters_per_width, seed)
     if len(rows):
         windows, owners, n_bytes = cut_windows(rows["text"].combine_chunks())
-        is_telling = run_starts(owners) | (n_bytes > WINDOW_BYTES // 2)
-        network.train(windows[is_telling], classes[owners[is_telling]], steps)
+        network.train(windows, classes[owners], n_bytes, steps)
     return LanguageModel(tuple(languages), network)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, replacing columns of those names. Only ``text`` is an input."""
+    """Add ``lang_pred`` and ``score`` to every row, replacing columns of those names.
+
+    Only ``text`` is an input, so repeated rows get the same answer. A text of any length is read whole, a bounded
+    number of windows at a time. An empty table gives no rows; ``LanguageModel.predict`` covers nulls and ties.
+    """
     prediction = model.predict()
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 

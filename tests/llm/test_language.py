@@ -30,6 +30,27 @@ def test_gradients_are_those_of_the_network_that_predicts():
         assert (loss() - before) / 1e-3 == pytest.approx(gradient[place], rel=0.03)
 
 
+def test_predictions_are_those_of_a_plain_convolution():
+    network = ByteCnn(n_classes=3, filters_per_width=2, seed=2)
+    [window] = cut_windows(pa.array(["Straße an der Ecke"]))[0]
+    reach, _, n_filters = network.filters.shape
+
+    def response(each, start):
+        return sum(network.filters[step, window[start + step], each] for step in range(reach))
+
+    pooled = [max(0, *(response(each, start) for start in range(len(window) - reach + 1))) for each in range(n_filters)]
+    odds = np.exp(np.array(pooled) @ network.weights + network.bias)
+    assert network.probabilities(window[None])[0] == pytest.approx(odds / odds.sum(), rel=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_in_every_repeat_of_a_row(spark):
+    network = ByteCnn(n_classes=2, filters_per_width=1, seed=0)
+    network.weights[:] = 0
+    undecided = language.LanguageModel(("aa", "bb"), network)
+    found = language.identify_languages(documents(spark, [(1, "either")] * 3), undecided)
+    assert found.select("lang_pred", "score").collect() == [("aa", 0.5)] * 3
+
+
 def test_windows_cover_every_byte_once():
     texts = ["", "a", "é" * 62 + "x", "b" * 126, "c" * 1000]
     _, owners, n_bytes = cut_windows(pa.array(texts))
