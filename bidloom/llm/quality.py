@@ -25,7 +25,8 @@ from bidloom.sources.scratch import materialise
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FENCE_WIDTH = 3.0
-MIN_GROUP_SIZE = 100
+STANDARD_ERRORS = 2.0
+BORROWED_DOCUMENTS = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
 
@@ -34,22 +35,21 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 
 class Rule(NamedTuple):
-    """A ratio of two ``COUNTS``. ``min_spread`` stands in for the interquartile range where that is smaller."""
+    """A ratio of two ``COUNTS``. It has no cutoff of its own, only the sides on which an outlier fails."""
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
     rejects_low: bool = False
     rejects_high: bool = False
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.75, rejects_low=True, rejects_high=True),
-    Rule("symbols", "n_symbols", "n_words", 0.05, rejects_high=True),
-    Rule("letters", "n_letters", "word_chars", 0.08, rejects_low=True),
-    Rule("capitals", "n_capitals", "word_chars", 0.1, rejects_high=True),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.17, rejects_high=True),
+    Rule("word_length", "word_chars", "n_words", rejects_low=True, rejects_high=True),
+    Rule("symbols", "n_symbols", "n_words", rejects_high=True),
+    Rule("letters", "n_letters", "word_chars", rejects_low=True),
+    Rule("capitals", "n_capitals", "word_chars", rejects_high=True),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", rejects_high=True),
 )
 
 
@@ -66,34 +66,35 @@ def sketch_measures(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     return sketches.sketch(values.unpivot(_GROUP, None, "rule", "value"), [*_GROUP, "rule"], "value")
 
 
-def fit_thresholds(
-    sketched: DataFrame, rules: Sequence[Rule] = RULES, width: float = FENCE_WIDTH, min_group: int = MIN_GROUP_SIZE
-) -> DataFrame:
+def fit_thresholds(sketched: DataFrame, width: float = FENCE_WIDTH, borrowed: int = BORROWED_DOCUMENTS) -> DataFrame:
     """Per language and source, ``fences``: a map from each rule to its ``low`` and ``high`` threshold.
 
-    A group of under ``min_group`` documents takes the merged sketch of its language, or else of the corpus.
+    Each group's sketch is merged with its language's, scaled to ``borrowed`` documents, and that with the corpus's
+    likewise. So the larger a group, the more it is judged by itself, with no size at which that switches.
     """
 
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = sketches.quantiles(sketched, [*keys, "rule"], {"lower": 0.25, "upper": 0.75})
-        is_enough = F.col("n") >= (min_group if keys else 0)
-        return found.select(*keys, "rule", F.when(is_enough, F.struct("lower", "upper")).alias(name))
+    def borrowing(own: DataFrame, keys: list[str], wider: DataFrame) -> DataFrame:
+        lent = look_up(own.select(*keys).distinct(), sketches.thinned(wider, keys[:-1], borrowed), keys[:-1])
+        return own.select(*keys, "bin", "n").unionByName(lent)
 
-    levels = look_up(quartiles("own", *_GROUP), quartiles("language", "lang"), ["lang", "rule"])
-    levels = look_up(levels, quartiles("corpus"), ["rule"])
-    usual = F.coalesce("own", "language", "corpus")
-    min_spread = F.coalesce(*(F.when(F.col("rule") == rule.name, rule.min_spread) for rule in rules))
-    margin = width * F.greatest(usual["upper"] - usual["lower"], min_spread)
-    fence = F.struct((usual["lower"] - margin).alias("low"), (usual["upper"] + margin).alias("high"))
-    return levels.groupBy(*_GROUP).agg(F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("fences"))
+    blended = borrowing(sketched, ["rule", *_GROUP], borrowing(sketched, ["rule", "lang"], sketched))
+    quartiles = sketches.quantiles(blended, [*_GROUP, "rule"], {"lower": 0.25, "upper": 0.75})
+    lower, upper = F.col("lower") * (1 - sketches.RELATIVE_ERROR), F.col("upper") * (1 + sketches.RELATIVE_ERROR)
+    margin = width * (upper - lower)
+    fence = F.struct((lower - margin).alias("low"), (upper + margin).alias("high"))
+    return quartiles.groupBy(*_GROUP).agg(F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("fences"))
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``base_failed``, ``failed_rules`` and ``kept``. A group without thresholds meets only the base rules."""
+    """Add ``base_failed``, ``failed_rules`` and ``kept``. A group without thresholds meets only the base rules.
+
+    A short text's ratios are noisy, so a text fails only if it is ``STANDARD_ERRORS`` of its own count past a fence.
+    """
 
     def failure(rule: Rule) -> Column:
         fence = F.try_element_at("fences", F.lit(rule.name))
-        too_low, too_high = _value(rule) < fence["low"], _value(rule) > fence["high"]
+        noise = STANDARD_ERRORS * _value(rule) / F.sqrt(F.col(rule.numerator) + 1)
+        too_low, too_high = _value(rule) + noise < fence["low"], _value(rule) - noise > fence["high"]
         return F.when(too_low & F.lit(rule.rejects_low) | too_high & F.lit(rule.rejects_high), rule.name)
 
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -106,8 +107,10 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame, rules: Sequence
     )
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Measure ``docs``, fit thresholds on them and return one verdict per row.
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, width: float = FENCE_WIDTH, borrowed: int = BORROWED_DOCUMENTS
+) -> DataFrame:
+    """Measure ``docs``, however long, ``fit_thresholds`` on them and return one verdict per row.
 
     A text of under ``MIN_WORDS`` words, null and empty ones included, or one that mostly repeats itself fails
     whatever its group. A null language or source is the group ''. Repeated rows each count and share their
@@ -115,7 +118,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     measured = materialise(measure(docs), "measures")
     sketched = materialise(sketch_measures(measured, rules), "sketches")
-    return apply_thresholds(measured, materialise(fit_thresholds(sketched, rules), "thresholds"), rules)
+    return apply_thresholds(measured, materialise(fit_thresholds(sketched, width, borrowed), "thresholds"), rules)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -125,7 +128,8 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 
 def _value(rule: Rule) -> Column:
-    return F.try_divide(rule.numerator, rule.denominator)
+    """Adding one to both counts gives a group a spread even if none of its texts has, say, a symbol."""
+    return (F.col(rule.numerator) + 1) / (F.col(rule.denominator) + 1)
 
 
 def _fingerprint() -> Column:

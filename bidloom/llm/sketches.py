@@ -34,3 +34,11 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, flo
         F.sum("n").alias("n"),
         *(F.min(F.when(F.col("share") >= share, value)).alias(name) for name, share in wanted.items()),
     )
+
+
+def thinned(sketches: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Merge the sketches that agree in ``keys``, and scale each down or up to ``n`` evenly spaced quantiles."""
+    bins = Window.partitionBy(*keys)
+    up_to, total = F.sum("n").over(bins.orderBy("bin")), F.sum("n").over(bins)
+    scaled = (F.round(n * up_to / total) - F.round(n * (up_to - F.col("n")) / total)).cast("bigint")
+    return sketches.groupBy(*keys, "bin").agg(F.sum("n").alias("n")).withColumn("n", scaled).where("n > 0")
