@@ -1,8 +1,9 @@
-"""Finds the words that make texts toxic when only whole texts are labelled."""
+"""Finds the words and phrases that make texts toxic when only whole texts are labelled."""
 
 import numpy as np
 import pandas as pd
 
+from bidloom.llm.hashing import hash_windows
 from bidloom.llm.sentences import Sentences
 from bidloom.llm.texts import run_starts
 
@@ -10,13 +11,36 @@ from bidloom.llm.texts import run_starts
 MIN_ODDS = 3
 # The forms of a word pool their evidence if they begin with the same this many letters.
 STEM_LETTERS = 5
+MAX_PHRASE_WORDS = 4
 
 _MIN_GAIN = 0.6
+# A term that is this precise explains its sentence, in which no longer phrase is then looked for.
+_EXPLAINS = 0.9
 _MIN_HASHES = 8
 _TELLING_SENTENCE_WORDS = 6
 
 
-def find_cues(split: Sentences, is_toxic: np.ndarray, limit: int, random: np.random.Generator) -> dict[int, bool]:
+def find_phrases(split: Sentences, is_toxic: np.ndarray, random: np.random.Generator) -> list[tuple[str, ...]]:
+    """The runs of words that are toxic beyond chance in sentences which no word or shorter run explains."""
+    if len(np.unique(is_toxic[split.owners])) < 2 or not len(split.running.words):
+        return []
+    running, weights = split.running, 1 / _n_near_copies(split, len(is_toxic), random)
+    hashes = random.integers(1 << 64, size=len(split.vocabulary), dtype=np.uint64)[running.words]
+    phrases, is_explained = [], np.zeros(len(split.owners), bool)
+    for n_words in range(1, MAX_PHRASE_WORDS + 1):
+        starts = running.phrase_starts(n_words)
+        if not len(starts := starts[~is_explained[running.sentences[starts]]]):
+            break
+        terms, sentences = pd.factorize(hash_windows(hashes, n_words)[starts])[0], running.sentences[starts]
+        precision, is_certain = _evidence(*_distinct_pairs(split.owners[sentences], terms), weights, is_toxic)
+        is_explained[sentences[(is_certain & (precision >= _EXPLAINS))[terms]]] = True
+        if n_words > 1:
+            found = np.unique(running.words[starts[is_certain[terms], None] + np.arange(n_words)], axis=0)
+            phrases += map(tuple, split.vocabulary[found])
+    return phrases
+
+
+def find_cues(split: Sentences, is_toxic: np.ndarray, random: np.random.Generator) -> dict[int, bool]:
     """Choose words one by one for the toxic texts that they explain, and tell of each if it is beyond chance.
 
     A word that is beyond chance, itself or by its stem, also gains from texts that have another cue, half as much
@@ -34,7 +58,7 @@ def find_cues(split: Sentences, is_toxic: np.ndarray, limit: int, random: np.ran
     texts, (candidates, words) = texts[counted], np.unique(words[counted], return_inverse=True)
     precision, is_supported = precision[candidates], is_certain[candidates] | has_certain_stem[stems[candidates]]
     cues, unexplained = {}, np.ones(len(is_toxic))
-    while len(cues) < min(limit, len(candidates)):
+    while len(cues) < len(candidates):
         partly = np.bincount(words, (weights * unexplained)[texts]) * precision
         wholly = np.bincount(words, (weights * (unexplained == 1))[texts]) * precision
         gains = np.where(is_supported, partly, wholly * (wholly >= _MIN_GAIN))

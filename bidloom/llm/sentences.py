@@ -1,21 +1,38 @@
-"""Texts as sentences, each a set of words with the usual disguises taken off."""
+"""Texts as sentences, each a set of words and phrases with the usual disguises taken off."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from bidloom.llm.spellings import other_readings
 from bidloom.llm.texts import ranks_within, run_starts, split_words
 
-# Longer sentences and words are cut into several.
+# A longer sentence counts as several, though its phrases still cross the cuts. A longer word is cut into pieces that
+# overlap by half of this.
 MAX_SENTENCE_WORDS = 24
 MAX_WORD_CHARS = 48
+# Stands between the words of a phrase, which is otherwise a word like any other.
+JOINER = "_"
 
 _MIN_SPACED_LETTERS = 4
 
 
+class RunningText(NamedTuple):
+    """All words in order, each with its sentence and with the number of sentence ends before it."""
+
+    words: np.ndarray
+    sentences: np.ndarray
+    ends_before: np.ndarray
+
+    def phrase_starts(self, n_words: int) -> np.ndarray:
+        at_last_word = self.ends_before[n_words - 1 :]
+        return np.flatnonzero(self.ends_before[: len(at_last_word)] == at_last_word)
+
+
 class Sentences(NamedTuple):
     """``words[i]`` of ``vocabulary`` is in sentence ``sentences[i]``, and sentence ``s`` in text ``owners[s]``."""
 
@@ -23,6 +40,24 @@ class Sentences(NamedTuple):
     words: np.ndarray
     sentences: np.ndarray
     owners: np.ndarray
+    running: RunningText
+
+    def with_phrases(self, phrases: Collection[tuple[str, ...]]) -> "Sentences":
+        """Add to each sentence its runs of words that are one of these phrases, or would be but for one word."""
+        if not phrases:
+            return self
+        known, spelt, sentences = pd.Index(self.vocabulary), [], []
+        for n_words in sorted(set(map(len, phrases))):
+            starts = self.running.phrase_starts(n_words)
+            places = enumerate(zip(*(phrase for phrase in phrases if len(phrase) == n_words), strict=True))
+            n_fitting = sum(known.isin(words)[self.running.words[starts + place]] for place, words in places)
+            starts = starts[n_fitting >= n_words - 1]
+            spelt += map(JOINER.join, self.vocabulary[self.running.words[starts[:, None] + np.arange(n_words)]])
+            sentences.append(self.running.sentences[starts])
+        numbers, added = pd.factorize(np.array(spelt, object))
+        words = np.concatenate([self.words, len(self.vocabulary) + numbers])
+        entries = _distinct_entries(words, np.concatenate([self.sentences, *sentences]))
+        return Sentences(np.concatenate([self.vocabulary, added]), *entries, self.owners, self.running)
 
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         """Each sentence's sum of a value that is given for the vocabulary."""
@@ -51,20 +86,28 @@ def split_sentences(texts: pa.Array) -> Sentences:
     vocabulary, word_ids = _join_spaced_letters(spelt.dictionary, letter_ids[token_ids], owners)
     reread = pa.ListArray.from_arrays(readings.offsets, reading_ids).take(token_ids)
 
-    starts = np.flatnonzero(run_starts(owners) | np.roll(ends, 1))
-    opens = ranks_within(np.diff(starts, append=len(owners))) % MAX_SENTENCE_WORDS == 0
+    follows_end, has_letters = run_starts(owners) | np.roll(ends, 1), vocabulary != ""
+    opens = ranks_within(np.diff(np.flatnonzero(follows_end), append=len(owners))) % MAX_SENTENCE_WORDS == 0
     sentences = np.cumsum(opens) - 1
+    per_token = word_ids, sentences, np.cumsum(follows_end)
+    running = RunningText(*(values[has_letters[word_ids]].astype(np.int32) for values in per_token))
     sentences = np.concatenate([sentences, sentences[pc.list_parent_indices(reread).to_numpy()]])
     word_ids = np.concatenate([word_ids, reread.flatten().to_numpy()])
-    entries = np.sort((sentences << 32 | word_ids)[(vocabulary != "")[word_ids]])
+    is_word = has_letters[word_ids]
+    return Sentences(vocabulary, *_distinct_entries(word_ids[is_word], sentences[is_word]), owners[opens], running)
+
+
+def _distinct_entries(words: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    entries = np.sort(sentences.astype(np.int64) << 32 | words)
     entries = entries[run_starts(entries)]
-    return Sentences(vocabulary, entries.astype(np.uint32), (entries >> 32).astype(np.int32), owners[opens])
+    return entries.astype(np.uint32), (entries >> 32).astype(np.int32)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     tokens, owners = split_words(texts)
     if pc.any(pc.greater(pc.binary_length(tokens), MAX_WORD_CHARS)).as_py():
-        return split_words(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{MAX_WORD_CHARS}}}", r"\0 "))
+        half = rf"[^ \t-\r]{{{MAX_WORD_CHARS // 2}}}"
+        return split_words(pc.replace_substring_regex(texts, f"{half}({half})", r"\0 \1"))
     return tokens, owners
 
 

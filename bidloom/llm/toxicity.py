@@ -5,6 +5,9 @@ therefore a sum over its words, and each distinct word meets the landmarks only
 worst sentence, so an insult is not diluted by a long text around it. A long text has more sentences to err on,
 though, so the bar rises a little each time that their number doubles, by as much as the labels bear out.
 
+Some insults are made of harmless words. Where the labels point to such a phrase, each run of words that resembles it
+is one more string of its sentence, so subsequences there span the word boundaries.
+
 Labels may be given for sentences or for whole documents. Most sentences of a toxic document are harmless, so
 only those with a cue count as toxic: a word that the labels tie to toxic texts.
 """
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.llm.cues import find_cues
+from bidloom.llm.cues import find_cues, find_phrases
 from bidloom.llm.selection import balanced_sample
 from bidloom.llm.sentences import Sentences, split_sentences
 from bidloom.llm.spellings import misspellings
@@ -27,14 +30,15 @@ from bidloom.sources.scratch import materialise
 
 MAX_TRAINING_ROWS = 6_000
 MAX_TRAINING_BYTES = 12 << 20
+MAX_BYTES_PER_TEXT = 256 << 10
+MAX_TRAINING_SENTENCES = 10_000
 N_LANDMARKS = 384
 THRESHOLD = 0.5
 
-# No text may take up so much of the sample that fewer than this many would fit.
-_MIN_TRAINING_ROWS = 64
+# A sentence, or a stretch of a very long one that ends between words if it can.
+_SENTENCE = r"(?s)[^.!?\n]{0,1000}+[.!?\n]|.{1,1000}(?:\s|\z)|.{1000}"
 _COST = 50.0
 _MAX_DOUBT = 0.3
-_SENTENCES_PER_KIND = 2_500
 _LETTERS_PER_PLACE = 3
 _CACHED_WORDS = 400_000
 
@@ -49,6 +53,7 @@ class ToxicityModel:
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    phrases: tuple[tuple[str, ...], ...] = ()
     doubt: float = 0.0
     slope: float = 3.0
     _cache: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
@@ -58,7 +63,7 @@ class ToxicityModel:
         return map_texts(lambda texts: pa.array(_sigmoid(self.slope * self.margins(texts))), "double", text)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        split = split_sentences(texts)
+        split = split_sentences(texts).with_phrases(self.phrases)
         if len(self._cache) > _CACHED_WORDS:
             self._cache.clear()
         unseen = [word for word in split.vocabulary if word not in self._cache]
@@ -77,12 +82,16 @@ def train_toxicity_model(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
+    max_bytes_per_text: int = MAX_BYTES_PER_TEXT,
+    max_sentences: int = MAX_TRAINING_SENTENCES,
     n_landmarks: int = N_LANDMARKS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1; other labels are ignored.
 
-    At most ``max_rows`` texts with ``max_bytes`` in all, up to half of them toxic, are collected for training.
+    At most ``max_rows`` texts with ``max_bytes`` in all, up to half of them toxic, are collected for training. A text
+    of over ``max_bytes_per_text`` gives that much of its sentences, drawn from all over it. Cues are sought in the
+    whole sample, and the SVM is then fitted on at most ``max_sentences`` labelled sentences and on misspelt cues.
     Without both labels there is nothing to tell apart, and every text then gets the same low score.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
@@ -90,8 +99,7 @@ def train_toxicity_model(
     candidates = materialise(
         docs.select("doc_id", "text")
         .join(drawn, "doc_id")
-        .where(F.octet_length(whole_text()) <= max_bytes // _MIN_TRAINING_ROWS)
-        .groupBy("label", whole_text().alias("text"))
+        .groupBy("label", _sampled_sentences(max_bytes_per_text, seed).alias("text"))
         .agg(F.min("turn").alias("turn"))
         .withColumns({"size": F.octet_length("text"), "digest": F.sha2("text", 256)}),
         "candidates",
@@ -102,30 +110,39 @@ def train_toxicity_model(
     spent = ranked.select(*order, F.sum("size").over(Window.orderBy(*order)).alias("bytes_so_far"))
     chosen = F.broadcast(spent.where(F.col("bytes_so_far") <= max_bytes))
     sample = candidates.join(chosen, order, "left_semi").toArrow().sort_by([(key, "ascending") for key in order])
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, n_landmarks, seed)
+    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, n_landmarks, seed, max_sentences)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` and ``predicted`` to every row, replacing columns of those names. Only ``text`` is an input."""
+    """Add ``score`` and ``predicted`` to every row, replacing columns of those names.
+
+    Only ``text`` is an input, so repeated rows score alike. Texts of any length are read whole, a score of exactly
+    ``THRESHOLD`` is toxic, and an empty table gives no rows.
+    """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> ToxicityModel:
-    """Train on texts that are in memory."""
-    random = np.random.default_rng(seed)
+def fit(
+    texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int, max_sentences: int = MAX_TRAINING_SENTENCES
+) -> ToxicityModel:
+    """Train on texts that are in memory. A quarter of the sentences are toxic, and half are hard harmless ones."""
+    random, per_kind = np.random.default_rng(seed), max_sentences // 4
     split = split_sentences(texts)
-    cues = find_cues(split, is_toxic, 2 * n_landmarks // 3, random)
+    phrases = tuple(find_phrases(split, is_toxic, np.random.default_rng(seed)))
+    split = split.with_phrases(phrases)
+    cues = find_cues(split, is_toxic, random)
     if not cues:
         return ToxicityModel(Landmarks([]), np.zeros(0, np.float32), -1.0)
 
     in_toxic_text, is_cue = is_toxic[split.owners], np.isin(np.arange(len(split.vocabulary)), list(cues))
     toxic, harmless = np.flatnonzero(in_toxic_text & (split.totals(is_cue) > 0)), np.flatnonzero(~in_toxic_text)
     harmless_uses = np.bincount(split.words[~in_toxic_text[split.sentences]], minlength=len(is_cue)) * ~is_cue
-    landmarks, likeness = _choose_landmarks(split.vocabulary, is_cue, harmless_uses, n_landmarks)
+    is_leading_cue = np.isin(np.arange(len(is_cue)), list(cues)[: 2 * n_landmarks // 3])
+    landmarks, likeness = _choose_landmarks(split.vocabulary, is_leading_cue, harmless_uses, n_landmarks)
     whitening = landmarks.whitening().astype(np.float32)
 
     # A harmless sentence with a disguised cue put in is toxic too, so that the margin reaches such spellings.
-    toxic, chosen = (random.permutation(sentences)[:_SENTENCES_PER_KIND] for sentences in (toxic, harmless))
+    toxic, chosen = (random.permutation(sentences)[:per_kind] for sentences in (toxic, harmless))
     certain_cues = split.vocabulary[[cue for cue, is_certain in cues.items() if is_certain]]
     disguises = _disguises(certain_cues, set(split.vocabulary[harmless_uses > 0]), random)
     settings = _kernel_sums(split, chosen, landmarks)
@@ -135,15 +152,23 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int, seed: int) -> T
     # Twice add the harmless sentences that look worst: first by their likeness to cues, then by the first model.
     suspicion, empty_sentence = split.totals(likeness**2), np.zeros_like(positives[:1])
     for _ in range(2):
-        chosen = np.union1d(chosen, harmless[np.argsort(-suspicion[harmless], kind="stable")[:_SENTENCES_PER_KIND]])
+        chosen = np.union1d(chosen, harmless[np.argsort(-suspicion[harmless], kind="stable")[:per_kind]])
         features = np.concatenate([positives, _kernel_sums(split, chosen, landmarks), empty_sentence]) @ whitening
         weights, bias = fit_svm(features, np.where(np.arange(len(features)) < len(positives), 1, -1), _COST)
-        model = ToxicityModel(landmarks, whitening @ weights, bias)
+        model = ToxicityModel(landmarks, whitening @ weights, bias, phrases)
         suspicion = split.totals(model.word_margins(split.vocabulary))
     cut, doubt = _best_bar(split.highest(suspicion, len(texts)) + bias, _doublings(split, len(texts)), is_toxic)
     return replace(model, bias=bias - cut, doubt=doubt)
 
 
+def _sampled_sentences(max_bytes: int, seed: int) -> Column:
+    """The text with each sentence kept by the chance that leaves ``max_bytes``, which for most texts is certainty."""
+    text, size = whole_text(), F.octet_length("text")
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    kept = F.filter(sentences, lambda each, place: F.pmod(F.xxhash64(F.lit(seed), each, place), size) < max_bytes)
+    return F.when(size > max_bytes, F.array_join(kept, "")).otherwise(text)
+
+
 def _choose_landmarks(
     vocabulary: np.ndarray, is_cue: np.ndarray, harmless_uses: np.ndarray, n_landmarks: int
 ) -> tuple[Landmarks, np.ndarray]:

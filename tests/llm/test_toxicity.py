@@ -114,3 +114,40 @@ def test_the_training_sample_keeps_to_its_bytes(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, *settings: texts.to_pylist())
     rows = spark.range(1000).selectExpr("id AS doc_id", "lpad(id, 10, 'x') AS text", "id % 2 AS toxic")
     assert len(toxicity.train_toxicity_model(rows, rows, max_rows=500, max_bytes=1005)) == 100
+
+
+def test_phrases_of_harmless_words_are_learnt_across_word_boundaries():
+    phrases = ["go to hell", "shut your face", "drop dead", "nobody likes you"]
+    harmless = ["go to town", "road to hell", "shut your door", "wash your face", "drop it", "dead battery"]
+    harmless += ["nobody likes rain", "she likes you", "hell froze", "face to face"]
+
+    def sentences(kinds, first, count):
+        return [f"{prose(n, 3 + n % 22)} {kinds[n % len(kinds)]} {prose(-n, 4)}." for n in range(first, first + count)]
+
+    texts = sentences(phrases, 0, 100) + sentences(harmless, 100, 200)
+    model = toxicity.fit(pa.array(texts), np.arange(300) < 100, toxicity.N_LANDMARKS, seed=0)
+    assert (model.margins(pa.array(sentences(phrases, 1000, 200))) >= 0).mean() >= 0.95
+    assert (model.margins(pa.array(sentences(["go to helxl", "dropp dead"], 2000, 100))) >= 0).mean() >= 0.9
+    assert (model.margins(pa.array(sentences(harmless, 3000, 200))) >= 0).mean() <= 0.02
+
+
+def test_an_insult_is_whole_in_some_piece_of_a_very_long_word():
+    words = ["z" * before + "blockhead" + "z" * 90 for before in range(150)]
+    split = split_sentences(pa.array(words))
+    holds_insult = np.array(["blockhead" in word for word in split.vocabulary])
+    assert split.highest(split.totals(holds_insult), len(words)).all()
+
+
+@pytest.mark.parametrize("max_bytes_per_text", [toxicity.MAX_BYTES_PER_TEXT, 20_000], ids=["whole", "sampled"])
+def test_very_long_labelled_texts_still_teach_their_insult(spark, max_bytes_per_text):
+    def long_text(seed, word):
+        words = prose(seed, 33_000).split()
+        words[500::1000] = [word] * 33
+        return " ".join(each + "." * (place % 12 == 0) for place, each in enumerate(words))
+
+    rows = [(n, long_text(n, "dimwit" if n % 2 else "friend"), n % 2) for n in range(24)]
+    assert min(len(row[1]) for row in rows) > 200_000
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(labelled, labelled, max_bytes_per_text=max_bytes_per_text, n_landmarks=64)
+    margins = model.margins(pa.array(["you dimwit", "you friend", prose("new", 9)]))
+    assert (margins >= 0).tolist() == [True, False, False]
