@@ -6,6 +6,7 @@ are then fetched by their locators and compared byte by byte, so a digest alone
 """
 
 from collections.abc import Callable
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from bidloom.llm.selection import apply_verdicts
 from bidloom.llm.texts import whole_text
-from bidloom.operators.keyed import look_up, narrow_towards
+from bidloom.operators.keyed import ascending_pages, look_up, narrow_towards
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.scratch import materialise, scratch_folder, scratch_scope
 from bidloom.streaming.follower import Follower
 
-# Each batch reads again the files that its hits point into, so a table of any size is streamed in this many.
+# Each batch reads again the files that its hits point into, so a table is streamed in at most this many.
 N_BATCHES = 2
 
 # ``variant`` is empty for the text that the state points to. Another text with that digest is told by its bytes.
@@ -45,6 +46,8 @@ class DedupStream(Follower):
     table_name = "ledger"
     input_schema = "doc_id bigint, text string"
     output_mode = "update"
+    # This bounds the list of file names that the driver holds and that a plan spells out.
+    files_per_fetch = 10_000
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str, digest: Callable[[Column], Column] = sha256):
         super().__init__(spark, inbox, output_dir)
@@ -103,19 +106,24 @@ class DedupStream(Follower):
         return both.select("doc_id", "locator", "digest", variant.alias("variant"))
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """The texts at these locators. Only their files are opened, whose names the stream has listed anyway."""
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        opened = self.stored().where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
-        found = narrow_towards(opened, wanted, ["locator"])
-        return materialise(found.select("locator", normalised_text().alias("content")), "contents")
+        """The texts at these locators. Only their files are opened, ``files_per_fetch`` of them at a time."""
+        stored = self.stored()
+
+        def contents(files: list[str]) -> DataFrame:
+            opened = stored.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
+            return narrow_towards(opened, wanted, ["locator"]).select("locator", normalised_text().alias("content"))
+
+        pages = ascending_pages(wanted.select("locator.file").distinct(), "file", self.files_per_fetch)
+        fetched = (materialise(contents([row.file for row in page]), "contents") for page in pages)
+        return reduce(DataFrame.union, fetched, contents([]).limit(0))
 
 
 def find_copies_in_files(spark: SparkSession, path: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream a Parquet table through a new ``DedupStream`` and return its verdict on every row.
 
     Texts are equal if identical after lower-casing A to Z; null equals empty. Of equal texts the row with the
-    largest ``doc_id`` is kept, a null ID being the smallest, and of repeated rows exactly one. Other columns
-    are not read, and an empty table gives an empty result.
+    largest ``doc_id`` is kept, a null ID being the smallest, and of repeated rows exactly one. Texts of any
+    length are compared whole. Other columns are not read, and an empty table gives an empty result.
     """
     stream = DedupStream(spark, path, scratch_folder(spark, "dedup"))
     n_files = len(stream.stored().inputFiles())

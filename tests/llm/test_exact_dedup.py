@@ -1,4 +1,6 @@
 import hashlib
+import os
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -33,12 +35,14 @@ def test_state_outlives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
     def drained():
         # The length is a digest under which nearly everything collides.
         stream = DedupStream(spark, str(tmp_path / "in box"), str(tmp_path / "out"), lambda text: F.hex(F.length(text)))
+        stream.files_per_fetch = 1
         stream.drain(state_partitions=2)
         return stream
 
     deliver(tmp_path / "in box", "a", {5: "red", 2: "Tan", 9: "RED"})
     assert verdicts(drained()) == [(2, 2, 1, True), (5, 9, 2, False), (9, 9, 2, True)]
     deliver(tmp_path / "in box", "b", {1: "tan", 10: "Red", 3: "sky"})
+    os.utime(tmp_path / "in box" / "b.parquet", (time.time() - 30 * 86_400,) * 2)
     assert verdicts(drained()) == [
         (1, 2, 2, False),
         (2, 2, 2, True),
