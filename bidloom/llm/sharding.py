@@ -27,8 +27,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
 
     The seed and the rows alone decide, not their order or partitioning, so a task that runs again gives the
     same result. Nulls are hashed like any value. Repeated rows all stay: in one bucket if they take little of it,
-    and else scattered like distinct rows. Columns named ``shard`` or ``slot`` are replaced, and an empty table
-    gives an empty result.
+    and else scattered like distinct rows. Columns named ``shard`` or ``slot`` are replaced, a very long text
+    just makes its bucket larger, and an empty table gives an empty result.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive: {n_shards}")
@@ -71,7 +71,9 @@ def _draw(docs: DataFrame, seed: int, max_surplus: int) -> tuple[DataFrame, Data
     each draws again with its number among them. They are interchangeable, so any numbering gives the same result.
     """
     spelt = F.col("record").cast("string")
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), spelt).alias("draw")
+    # Spelt out, a null looks like the text "null", and a comma within a value like one between two.
+    lengths = (F.coalesce(F.octet_length(F.col("record")[name].cast("string")), F.lit(-1)) for name in docs.columns)
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), spelt, *lengths).alias("draw")
     size = (F.octet_length(spelt) + _RECORD_OVERHEAD).alias("size")
     drawn = docs.select(F.struct("*").alias("record")).select("record", size, draw)
     draws = materialise(drawn.drop("record"), "draws")

@@ -58,3 +58,9 @@ def test_a_third_of_the_rows_with_one_id_and_text_is_spread_over_all_shards(spar
     assert [(row.shard, row.slot) for row in rows] == [divmod(position, 300) for position in range(1200)]
     assert all(70 < sum(row.text == "copy" for row in rows if row.shard == shard) < 130 for shard in range(4))
     assert rows == placed(partitions=7)
+
+
+def test_rows_that_are_spelt_alike_are_still_told_apart(spark):
+    rows = [(number, *values) for number in range(30) for values in ((None, "a, b", "c"), ("null", "a", "b, c"))]
+    forwards, backwards = (shuffle_into_shards(documents(spark, some, 1), 2).collect() for some in (rows, rows[::-1]))
+    assert unordered(forwards) == unordered(backwards)
