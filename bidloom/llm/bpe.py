@@ -37,8 +37,9 @@ _TRAILING_SPACE = regex.compile(r"\p{White_Space}*\Z", regex.REVERSE)
 class ByteBpe:
     """Encodes and decodes columns. Strings that look like special tokens are ordinary text.
 
-    Null counts as empty, and every row gives one row. Other columns pass through, but for those that an output
-    column of the same name replaces. Only this process reads the rank file; its fixed vocabulary is broadcast.
+    Null counts as empty, and every row gives one row, so an empty table gives none. Other columns pass through, but
+    for those that an output column of the same name replaces. Only this process reads the rank file; its fixed
+    vocabulary is broadcast.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None, segment_chars: int = SEGMENT_CHARS):

@@ -34,6 +34,7 @@ class JaccardJoin:
 
     A text's set is its distinct runs of ``width`` words, A to Z lower-cased, or its whole sequence if that is
     shorter. Shingles are compared by hash. A text that is null or has no word links with nothing, not even its copies.
+    A text of any length is shingled whole, in one task.
     """
 
     def __init__(

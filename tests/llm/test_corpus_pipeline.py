@@ -27,8 +27,9 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, tmp_path,
     assert packed.where("doc_id = 1050").count() == 1
 
 
-def test_a_corpus_of_which_nothing_stays_gives_no_batches(spark, tmp_path):
-    documents(spark, [(1, "too short")]).write.parquet(str(tmp_path / "documents.parquet"))
+@pytest.mark.parametrize("rows", [[(1, "too short")], []], ids=["all rejected", "empty"])
+def test_a_corpus_of_which_nothing_stays_gives_no_batches(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
