@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.analytics.graphs import connected_components
-from bidloom.operators.keyed import first_by, look_up
+from bidloom.operators.keyed import first_by, join_crowded, look_up
 from bidloom.sources.scratch import materialise
 
 
@@ -38,8 +38,8 @@ def connect_similar(sets: DataFrame, min_similarity: float) -> DataFrame:
     placed = materialise(look_up(_with_roots(postings, roots), leading, ["item"]), "placed")
     # The leader's group is never joined with itself.
     inside, outside = placed.where("root = leading_root"), placed.where("root != leading_root")
-    met = outside.join(_as_other(placed.where(is_indexed)), "item").union(
-        inside.join(_as_other(outside.where(is_indexed)), "item")
+    met = join_crowded(outside, _as_other(placed.where(is_indexed)), "item").union(
+        join_crowded(inside, _as_other(outside.where(is_indexed)), "item")
     )
     missed = met.where((F.col("root") != F.col("other.root")) & is_similar)
     return connected_components(roots.union(_ends(missed)))

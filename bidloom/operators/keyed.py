@@ -64,6 +64,21 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_crowded(left: DataFrame, right: DataFrame, key: str, pairs_per_part: int = 1 << 22) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both sides are read twice.
+
+    Adaptive execution goes by the bytes that enter a task, not by the pairs that it makes. So a key's left rows are
+    salted into parts that make about ``pairs_per_part`` each, and its right rows are sent to every part.
+    """
+    sizes = left.groupBy(key).agg(F.count("*").alias("n_left")).join(right.groupBy(key).count(), key)
+    n_parts = F.least(F.ceil(F.col("n_left") / pairs_per_part * F.col("count")), "n_left")
+    parts = sizes.select(key, n_parts.alias("_n_parts"))
+    one_part = F.pmod(F.xxhash64(*left.columns), "_n_parts").alias("_part")
+    salted = look_up(left, parts, [key]).select(*left.columns, one_part)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1)).alias("_part")
+    return salted.join(look_up(right, parts, [key]).select(*right.columns, every_part), [key, "_part"]).drop("_part")
+
+
 def narrow_towards(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop unwanted bulky rows where they are read, without a shuffle; the caller still joins exactly afterwards."""
     return split_by_filter(rows, wanted, keys)[0]
