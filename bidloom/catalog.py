@@ -28,8 +28,8 @@ class Stages:
     ``directory`` yields a mapping per organisation, with ``org_name``, ``tender_count`` and the ``href`` of its
     listing. ``listing`` yields one per row, with ``tender_id``, the ``href`` of its detail page, and optionally
     ``title``, ``published_text`` and ``closing_text``. ``detail`` returns one, from record fields to values. Any value
-    may be missing, and links are resolved against the portal's base URL. An error in ``detail`` costs that tender,
-    one in ``listing`` that organisation, and one in ``directory`` the portal.
+    may be missing. Values are trimmed, and links resolved against the portal's base URL. An error in ``detail`` costs
+    that tender, one in ``listing`` that organisation, and one in ``directory`` the portal.
     """
 
     directory: Callable[[str], Iterable[Mapping[str, str | None]]] | None = None

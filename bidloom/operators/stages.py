@@ -88,7 +88,7 @@ def _table_function(stages: Mapping[tuple[str, str], Callable]) -> Callable[...,
         for result in results:
             if unknown := result.keys() - result_keys[kind]:
                 raise KeyError(f"a {kind} stage cannot give {sorted(unknown)}")
-            texts = {key: str(value) for key, value in result.items() if value is not None}
+            texts = {key: str(value).strip() for key, value in result.items() if value is not None}
             # A lone surrogate would fail the whole batch on its way back.
             yield {key: text.encode(errors="replace").decode() for key, text in texts.items()}
 

@@ -29,7 +29,8 @@ from bidloom.session import side_by_side
 from bidloom.sources.commits import SharedTable
 from bidloom.sources.folders import Folder
 from bidloom.sources.scratch import is_computable, is_scratch_error, scratch_folder, scratch_scope, shared_root
-from bidloom.sources.store import ProgressLog, TenderStore, VisitLog
+from bidloom.sources.screening import ParquetFiles
+from bidloom.sources.store import ProgressLog, TenderStore, VisitLog, is_state_error
 from bidloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -136,6 +137,14 @@ class Workspace:
     def table(self, name: str, schema: str) -> SharedTable:
         return SharedTable(self.folder / name, schema)
 
+    def read_sound(self, files: ParquetFiles, job_name: str) -> DataFrame:
+        """The rows of the files that can be read in full. Each other file becomes a reject."""
+        if is_computable(rows := files.read()):
+            return rows
+        damaged = files.find_damaged()
+        self.rejects.append_missing(failed_files(self.spark, damaged), ["url", "reason"], job_name)
+        return files.read(without=damaged)
+
     def next_job_name(self, kind: str) -> str:
         """``<kind>-<n>`` for the first job of this kind that has not finished."""
         return f"{kind}-{1 + sum(name.rpartition('-')[0] == kind for name in self._finished.names())}"
@@ -302,7 +311,7 @@ class Job:
                 self._commit(committing, commit_no)
                 committing = None
         except Exception as error:
-            if is_scratch_error(error) or (committing and committing.is_computable()):
+            if is_scratch_error(error) or is_state_error(error) or (committing and committing.is_computable()):
                 raise
             return " ".join(f"{type(error).__name__}: {error}".split())[:_ERROR_CHARS]
         return None

@@ -5,6 +5,7 @@ the batches that jobs wrote there. A folder can also continue the state of a ``b
 never changes. That makes a working copy of a store of any size without rewriting a row.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -41,6 +42,7 @@ _STORE_SCHEMA = ", ".join([TABLE_SCHEMAS["tenders"], *(f"{name} {kind}" for name
 _SAVES_SCHEMA = f"{TABLE_SCHEMAS['progress']}, run_id bigint, crawl_hour bigint, n_orgs bigint"
 _MAX_VISIT_BATCHES = 16
 _REWRITE_ATTEMPTS = 3
+_UNREADABLE_STATE_FILE = re.compile(r"FAILED_READ_FILE.*/(key_index/|(tenders|progress|visits)(\.parquet|/batch=))")
 
 # Hidden in a commit's folder: its totals, the earlier rows that it withdraws, and the keys that it lost to others.
 _TOTALS, _WITHDRAWN, _GIVEN_UP = "_totals", "_withdrawn/rows", "_given_up/rows"
@@ -57,6 +59,11 @@ class StoreBusyError(RuntimeError):
     """Other writers commit too often for a rewrite to get through. The store is left as they made it."""
 
 
+def is_state_error(error: Exception) -> bool:
+    """Whether a file of a store, of its key index or of a progress or visit log could not be read."""
+    return bool(_UNREADABLE_STATE_FILE.search(str(error)))
+
+
 def check_fields(table: Folder) -> None:
     """Raise unless the Parquet table holds the 40 fields, in order and as text."""
     fields, expected = _as_written([table]).dtypes, [(name, "string") for name in FIELDS]
@@ -302,8 +309,9 @@ class TenderStore:
         return self._side_table([batch.folder for batch in batches if batch.tag.startswith(_REVISION)], _WITHDRAWN)
 
     def _without_withdrawn(self, rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        has_revisions = any(batch.tag.startswith(_REVISION) for batch in batches)
-        return rows.join(self._withdrawn(batches), "row_id", "left_anti") if has_revisions else rows
+        if not any(batch.tag.startswith(_REVISION) for batch in batches):
+            return rows
+        return rows.join(self._withdrawn(batches), ["row_id", *RECORD_KEY], "left_anti").select(*rows.columns)
 
     def _side_table(self, batch_folders: Sequence[Folder], name: str) -> DataFrame:
         if not batch_folders:
