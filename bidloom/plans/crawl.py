@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.catalog import STANDARD, Portal, Template
+from bidloom.catalog import STANDARD, Portal, Template, is_one_of
 from bidloom.operators import details, directories, listings, pages, records
 from bidloom.operators.keyed import narrow_towards
 from bidloom.operators.stages import OwnStages
@@ -112,10 +112,10 @@ class Crawl:
         """One wide record per usable capture of a detail page, superseded ones included."""
         return details.widen(self.parse(["detail"], wanted, field_values=self._field_values(strict, fields)), fields)
 
-    def all_loads(self) -> DataFrame:
-        """Every usable capture, parsed in one pass: ``entries``, ``tenders`` and ``has_next``, or the detail fields."""
-        field_values = F.when(F.col("page_kind") == "detail", self._field_values(False, DETAIL_FIELDS))
-        return details.widen(self.parse(PAGE_KINDS, field_values=field_values, **self._index_columns()))
+    def all_loads(self, strict: bool = False) -> DataFrame:
+        """Every usable capture, parsed in one pass into ``entries``, ``tenders``, ``has_next`` and ``field_values``."""
+        field_values = F.when(F.col("page_kind") == "detail", self._field_values(strict, DETAIL_FIELDS))
+        return self.parse(PAGE_KINDS, field_values=field_values, **self._index_columns())
 
     def details(self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
         """One wide record per current detail page."""
@@ -149,3 +149,13 @@ class Crawl:
     def _field_values(self, strict: bool, fields: tuple[str, ...]) -> Column:
         standard = details.field_values(self.templates, strict, fields)
         return OwnStages(self.portals, ["detail"]).field_values(standard, fields)
+
+
+class ParsedCrawl(Crawl):
+    """A crawl whose ``captures`` are the saved rows of ``all_loads``, so that a job over it reads no HTML."""
+
+    def parse(self, kinds: Sequence[str], wanted: DataFrame | None = None, **columns: Column) -> DataFrame:
+        loads = self.captures.where(is_one_of(self.portals) & F.col("page_kind").isin(list(kinds)))
+        if wanted is not None:
+            loads = narrow_towards(loads, wanted, [*RUN_KEY, "url"])
+        return loads.select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", "parse_error", *columns)

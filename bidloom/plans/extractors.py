@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidloom.catalog import FEED, Portal, Template, is_one_of
 from bidloom.operators import directories, feeds, listings, pages, records, rejects, rotation
 from bidloom.operators.keyed import ascending_rows, ascending_values
-from bidloom.plans.crawl import Crawl
+from bidloom.plans.crawl import Crawl, ParsedCrawl
 from bidloom.plans.job import Extractor, Harvest, Job, RunOptions
 from bidloom.schema import TABLE_SCHEMAS
 from bidloom.sources.scratch import discard, is_computable, materialise
@@ -33,6 +33,14 @@ class HtmlExtractor:
     def by_template(self) -> dict[str, Extractor]:
         return {template.template: self for template in self.templates}
 
+    def parsed_once(self, portals: Sequence[Portal], strict: bool) -> "HtmlExtractor":
+        """An extractor over these portals' pages as parsed now and filed by run, for a series of jobs to share."""
+        loads = self._crawl(self.captures, portals).all_loads(strict)
+        return _ParsedExtractor(materialise(loads, "parsed-pages", partition_by="run_id"), self.templates)
+
+    def of_run(self, run_id: int) -> "HtmlExtractor":
+        return type(self)(self.captures.where(F.col("run_id") == run_id), self.templates, self.prepare)
+
     def can_read(self, portals: Sequence[Portal]) -> bool:
         return is_computable(self.captures.where(is_one_of(portals)))
 
@@ -64,6 +72,11 @@ class HtmlExtractor:
         return runs if is_computable(runs) else self.captures.where(is_one_of(portals)).select("run_id")
 
 
+class _ParsedExtractor(HtmlExtractor):
+    def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
+        return ParsedCrawl(captures, portals, self.templates)
+
+
 class FeedExtractor:
     """Reads every bid of every response. Feeds have no directory, so nothing is cut and no progress is kept."""
 

@@ -24,7 +24,7 @@ from bidloom.plans.job import Extractor, Job, RunOptions, Workspace
 from bidloom.plans.upkeep import compact_store
 from bidloom.schema import FIELDS, RECORD_KEY, RUN_KEY
 from bidloom.session import side_by_side
-from bidloom.sources.scratch import scratch_folder
+from bidloom.sources.scratch import scratch_folder, scratch_scope
 from bidloom.sources.store import stored_rows
 from bidloom.sources.tables import Tables
 
@@ -79,7 +79,10 @@ def backfill(
     """Apply the captured runs of the HTML portals one after another, as if the job had followed each crawl."""
     tables = Tables(spark, input_dir)
     workspace = Workspace(spark, output_dir, tables)
-    run_by_run(workspace, workspace.next_job_name("backfill"), Crawl.of_layouts(tables, templates), options)
+    name, crawl = workspace.next_job_name("backfill"), Crawl.of_layouts(tables, templates)
+    if tables.location("captures").exists():
+        crawl = Crawl(workspace.read_sound(tables.files("captures"), name), crawl.portals, crawl.templates)
+    run_by_run(workspace, name, crawl, options)
     return workspace
 
 
@@ -89,19 +92,24 @@ def run_by_run(
     """Do one job per captured run, oldest first, each on the portals captured in it, and return the jobs.
 
     Each job sees what the earlier ones stored. Under the same ``name``, finished runs are not done again.
+    The pages of several runs are parsed in one pass, so the work does not grow with runs times captures.
     ``skip`` names further crawls to leave out, by ``source`` and ``run_id``.
     """
     captures = crawl.captures.where(is_one_of(crawl.portals))
     crawls = captures if skip is None else captures.select(*RUN_KEY).distinct().join(skip, list(RUN_KEY), "left_anti")
-    jobs = []
+    jobs = {}
     for run_id, sources in ascending_rows(crawls.groupBy("run_id").agg(F.collect_set("source")), "run_id"):
         portals = tuple(portal for portal in crawl.portals if portal.source in sources)
-        job = Job(workspace, f"{name}.run{run_id}", portals, options)
-        if not workspace.is_finished(job.name):
-            job.run(HtmlExtractor(captures.where(F.col("run_id") == run_id), crawl.templates).by_template())
-        jobs.append(job)
+        jobs[run_id] = Job(workspace, f"{name}.run{run_id}", portals, options)
+    open_runs = [run_id for run_id, job in jobs.items() if not workspace.is_finished(job.name)]
+    with scratch_scope():
+        extractor = HtmlExtractor(captures.where(F.col("run_id") >= min(open_runs, default=0)), crawl.templates)
+        if len(open_runs) > 1:
+            extractor = extractor.parsed_once(crawl.portals, options.strict)
+        for run_id in open_runs:
+            jobs[run_id].run(extractor.of_run(run_id).by_template())
     workspace.mark_finished(name)
-    return jobs
+    return list(jobs.values())
 
 
 def new_tenders(spark: SparkSession, data_dir: str) -> DataFrame:

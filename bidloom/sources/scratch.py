@@ -69,7 +69,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(rows: DataFrame, purpose: str, read_by: SparkSession | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, purpose: str, read_by: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in their own session or in ``read_by``.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table lets each later branch
@@ -78,7 +80,7 @@ def materialise(rows: DataFrame, purpose: str, read_by: SparkSession | None = No
     spark = read_by or rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, purpose))
     try:
-        rows.write.parquet((folder / "rows").path)
+        rows.write.parquet((folder / "rows").path, partitionBy=partition_by)
     except SPARK_ERRORS as error:
         # An error that does not recur without the write was the folder's or the cluster's.
         if is_computable(rows):

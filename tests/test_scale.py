@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from bidloom.analytics import graphs, refloats
 from bidloom.operators import feeds, keyed, sequential
 from bidloom.plans import extraction, insights, landing, upkeep
+from bidloom.plans.extractors import HtmlExtractor
 from bidloom.sources.batches import BatchTable
 from bidloom.sources.tables import Tables
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, values_of
 from tests.support.plans import bulky_rows_shuffled
 
 
@@ -49,6 +50,25 @@ def test_joining_a_summary_back_splits_the_hot_key(as_if_large):
     )
 
 
+def test_a_key_that_is_crowded_on_both_sides_is_paired_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left = session.range(900).selectExpr("if(id < 300, 0, id) AS key", "id AS one")
+    pairs = keyed.join_crowded(left, left.toDF("key", "other"), "key", pairs_per_part=1000)
+    per_task = values_of(pairs.groupBy(F.spark_partition_id().alias("task")).count(), "count")
+    assert sum(per_task) == pairs.distinct().count() == 300 * 300 + 600 and max(per_task) < sum(per_task) / 2
+
+
+def test_a_backfill_parses_each_page_once_and_its_runs_read_only_their_own(spark, site, tmp_path):
+    for run_id in (1, 2, 3):
+        site.crawl({"Roads": [f"T{run_id}"]}, run_id=run_id)
+    tables = Tables(spark, site.write(tmp_path))
+    shared = HtmlExtractor(tables.read("captures"), tables.templates(["standard"])).parsed_once(tables.portals, False)
+    plan = final_plan(shared.of_run(2).captures)
+    assert "html" not in plan and re.search(r"PartitionFilters: \[.*run_id#\d+L = 2", plan)
+
+
 def test_detail_pages_are_parsed_once_and_their_html_is_never_shuffled(as_if_large, sample_dir):
     plan = final_plan(extraction.tender_details(as_if_large, sample_dir))
     above_parser, below_parser = plan.split("MapInArrow")
