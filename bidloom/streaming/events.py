@@ -115,10 +115,13 @@ class DeadlineStream(_EventStream):
     table_schema = """source string, tender_id string, first_deadline timestamp_ntz, latest_deadline timestamp_ntz,
         n_extended bigint, n_advanced bigint, last_moved_at timestamp_ntz"""
     table_key = TENDER_KEY
+    # This is fixed for the life of a log.
+    buckets_per_year = 8
 
     def part(self) -> Column:
-        """IDs begin with their year, and a portal soon stops showing a tender, so past years fall out of use."""
-        return F.xxhash64("source", F.regexp_extract("tender_id", "^(20[0-9]{2})_", 1))
+        """IDs begin with their year, so past years fall out of use. A small batch touches few buckets of the rest."""
+        bucket = F.pmod(F.xxhash64("tender_id"), F.lit(self.buckets_per_year))
+        return F.xxhash64("source", F.regexp_extract("tender_id", "^(20[0-9]{2})_", 1), bucket)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         crawl = Crawl(arrivals, self.portals, self.templates)

@@ -162,6 +162,7 @@ def test_tender_stream_survives_crashes_and_a_crawl_that_comes_again(spark, site
         )
 
     write_table(tmp_path / "inbox" / "first [1] 100%.parquet", "captures", first_run)
+    (tmp_path / "inbox" / "damaged.parquet").write_text("made-up bytes that are not Parquet")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(ProgressLog, "save")
         open_stream(str(tmp_path / "inbox"), str(tmp_path / "output")).drain()
@@ -170,3 +171,4 @@ def test_tender_stream_survives_crashes_and_a_crawl_that_comes_again(spark, site
     written = [(1, "A"), (1, "B"), (1, "W"), (2, "C"), (3, "D")]
     assert values_of(stream.read(), "run_id", "tender_id") == [(run, tender_id(name)) for run, name in written]
     assert values_of(stream.workspace.progress.positions(), "next_org_index", "last_org_name") == [(3, "Ports")]
+    assert values_of(stream.workspace.rejects.read().where("level = 'file'"), "reason") == ["unreadable_file"]
