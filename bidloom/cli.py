@@ -106,6 +106,11 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.repair_store(_workspace(spark, args), Tables(spark, args.tables).headers())
 
 
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index the keys of an adopted or rewritten store now, so that the next run need not read all of it."""
+    _workspace(spark, args).store.update_index()
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extend the versioned history of the tenders by the captured runs that it lacks."""
     details = Crawl.of_layouts(Tables(spark, args.tables)).details(strict=True, fields=tracking.HISTORY_FIELDS)
@@ -160,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidloom", description=__doc__)
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
     subparsers, of = parser.add_subparsers(required=True), {}
-    upkeep_commands = (compact, merge, repair, history, import_sheets, export, publish)
+    upkeep_commands = (compact, merge, repair, index, history, import_sheets, export, publish)
     for command in (init, frontier, run, backfill, follow, live, import_pages, land, *upkeep_commands, search, query):
         of[command] = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         of[command].set_defaults(command=command)

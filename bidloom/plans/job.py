@@ -285,7 +285,10 @@ class Job:
         log.info("%s committed %s", self.name, seen.get | {"n_written": n_written})
         if self.after_append:
             self.after_append()
-        for state, rows in ((workspace.progress, harvest.progress), (workspace.visits, harvest.visits)):
+        side_by_side(workspace.spark, workspace.store.update_index, partial(self._save_state, harvest))
+
+    def _save_state(self, harvest: Harvest) -> None:
+        for state, rows in ((self.workspace.progress, harvest.progress), (self.workspace.visits, harvest.visits)):
             if rows is not None:
                 state.save(rows, self.name)
 

@@ -7,7 +7,7 @@ and ``single_spaced(column)``, which know all Unicode white space and read null
 import re
 from importlib.resources import files
 
-_SHARED = ("current_pages", "store_dedup", "typed_tenders")
+_SHARED = ("current_pages", "known_ids", "store_dedup", "typed_tenders")
 _SPACE = r"[\x09-\x0D\x1C-\x1F\x{85}\p{Z}]+"
 _FUNCTIONS = {
     "trimmed": lambda column: f"regexp_replace(coalesce({column}, ''), '^{_SPACE}|{_SPACE}$', '', 'g')",

@@ -25,6 +25,13 @@ def known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_ids(Tables(spark, data_dir))
 
 
+def key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucketed index that runs consult, built for the store as it is and read back. It equals ``known_ids``."""
+    store = Workspace.preview(Tables(spark, data_dir)).store
+    store.update_index()
+    return store.key_index(store.version()).read(store.version())
+
+
 def source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued portal's saved resume position, or the start if it is missing or spoilt."""
     tables = Tables(spark, data_dir)

@@ -58,9 +58,15 @@ class KeyIndex:
         keys = self._read(folders).union(self._changes(self._next_after(segments), version))
         return _summed(narrow_towards(keys, asked, TENDER_KEY))
 
+    def read(self, version: int) -> DataFrame:
+        """All keys of the segments, without any from commits that they do not reach."""
+        return _summed(self._read([segment.folder for segment in self.segments(version)]))
+
     def catch_up(self, version: int, n_written: int) -> None:
         """Add a segment that reaches up to ``version``, at which the store has been written ``n_written`` rows."""
         kept, absorbed = self.segments(version), []
+        if self._next_after(kept) > version:
+            return
         unindexed = self._changes(self._next_after(kept), version)
         ends = [0, *(segment.n_written for segment in kept)]
         while kept and ends[-1] - ends[-2] <= _SIZE_RATIO * (n_written - ends[-1]):

@@ -46,7 +46,8 @@ def is_computable(rows: DataFrame) -> bool:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that all executors can reach.
 
-    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does. These folders and
+    the rows staged for a lost commit are all that the library ever removes.
     """
     folder = Folder(spark, shared_root(spark)) / f"{_PREFIX}{purpose}-{uuid.uuid4().hex}"
     try:

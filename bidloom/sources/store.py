@@ -204,9 +204,16 @@ class TenderStore:
         origin = f"snapshot-{snapshot}" if snapshot else f"input-{sha256(repr(self._stamp()).encode()).hexdigest()}"
         return KeyIndex(self._indexes / origin, snapshot, self._key_changes)
 
+    def update_index(self) -> None:
+        """Extend the key index to the latest commit. Until then, look-ups read the commits that it lacks in full."""
+        version = self.version()
+        self.key_index(version).catch_up(version, self._totals(version).n_written)
+
     def add_unseen(self, candidates: DataFrame, order: tuple[str, ...], job: str) -> int:
         """Append the first candidate of each unknown key and count them. The same candidates again add nothing."""
-        return self.commit(self.prepare(candidates, order, job))
+        n_written = self.commit(self.prepare(candidates, order, job))
+        self.update_index()
+        return n_written
 
     def prepare(
         self, candidates: DataFrame, order: tuple[str, ...], job: str, withdrawn: DataFrame | None = None
@@ -228,7 +235,6 @@ class TenderStore:
         while not self._try_commit(offer):
             overtaken, offer = offer, self._rebase(offer)
             self._table.abandon(overtaken.staged)
-        self.key_index(offer.version + 1).catch_up(offer.version + 1, offer.totals.n_written)
         return offer.n_rows
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:

@@ -13,6 +13,7 @@ QUERIES = [
     steps.enabled_source_pages,
     steps.fetch_stamp,
     upkeep.known_ids,
+    upkeep.key_index,
     upkeep.source_progress,
     upkeep.store_dedup,
     upkeep.store_validation,

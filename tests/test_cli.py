@@ -20,7 +20,7 @@ def test_commands_build_on_each_other(spark, site, tmp_path, capsys):
     site.crawl({"Roads": ["B", "A", "HIDDEN"]}, run_id=2)
     write_table(tmp_path / "inbox" / "2.parquet", "captures", site.tables["captures"])
     main(["follow", home, str(tmp_path / "inbox")])
-    for command in ("merge", "history", "publish"):
+    for command in ("merge", "index", "history", "publish"):
         main([command, home])
 
     main(["query", home, "known_ids", "--to", str(tmp_path / "known")])
@@ -29,6 +29,15 @@ def test_commands_build_on_each_other(spark, site, tmp_path, capsys):
     assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 2
 
 
+def test_a_cut_off_crawl_is_closed_and_then_searched(spark, site, tmp_path, capsys):
+    main(["init", str(tmp_path), "--portal", "P", BASE_URL])
+    captures = [site.directory("Roads"), site.listing("Roads", ["A", "NOPAGE"]), site.detail("A", ("Title", "Bridge"))]
+    write_table(tmp_path / "inbox" / "1.parquet", "captures", captures)
+    main(["live", str(tmp_path), str(tmp_path / "inbox"), "--close"])
+    main(["search", str(tmp_path), "new bridge"])
+    assert tender_id("A") in capsys.readouterr().out
+
+
 def test_a_new_installation_is_crawled_from_its_catalogue_alone(spark, site, tmp_path):
     main(["init", str(tmp_path), "--portal", "P", BASE_URL])
     assert set(values_of(steps.store_schema_check(spark, tmp_path), "status")) == {"ok"}
