@@ -123,13 +123,14 @@ class ScreenedExtractor:
 
 
 def default_extractors(
-    tables: Tables, portals: Sequence[Portal], captures: DataFrame | None = None
+    tables: Tables, portals: Sequence[Portal], captures: DataFrame | ParquetFiles | None = None
 ) -> dict[str, Extractor]:
     """An extractor for each HTML template and feed among the portals. Only the tables that these need are read."""
     names, extractors = {portal.template for portal in portals}, {}
     if templates := tables.templates(names):
         of_pages = partial(HtmlExtractor, templates=templates)
-        extractor = ScreenedExtractor(tables.files("captures"), of_pages) if captures is None else of_pages(captures)
+        captures = tables.files("captures") if captures is None else captures
+        extractor = ScreenedExtractor(captures, of_pages) if isinstance(captures, ParquetFiles) else of_pages(captures)
         extractors = {template.template: extractor for template in templates}
     if FEED in names and tables.location("feed_pages").exists():
         extractors[FEED] = ScreenedExtractor(tables.files("feed_pages"), FeedExtractor)

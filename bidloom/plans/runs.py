@@ -25,6 +25,7 @@ from bidloom.plans.upkeep import compact_store
 from bidloom.schema import FIELDS, RECORD_KEY, RUN_KEY
 from bidloom.session import side_by_side
 from bidloom.sources.scratch import scratch_folder, scratch_scope
+from bidloom.sources.screening import ParquetFiles
 from bidloom.sources.store import stored_rows
 from bidloom.sources.tables import Tables
 
@@ -36,7 +37,7 @@ def run(
     options: RunOptions = RunOptions(),
     *,
     templates: Collection[str] | None = None,
-    captures: DataFrame | None = None,
+    captures: DataFrame | ParquetFiles | None = None,
     extractors: Mapping[str, Extractor] | None = None,
     stages: Mapping[str, Stages] | None = None,
     ignore_input_state: bool = False,
@@ -49,7 +50,8 @@ def run(
     ``input_dir``, unless ``ignore_input_state`` is set.
 
     :param templates: only the portals of these templates.
-    :param captures: pages to read in place of the input table, such as landed ones or those of JSON lines.
+    :param captures: pages to read in place of the input table, such as landed ones or those of JSON lines. Of the
+        input table or other ``ParquetFiles``, a damaged file becomes a reject and the job goes on without it.
     :param extractors: further or other extractors, by template name.
     :param stages: functions that read one kind of page in place of the template, by portal name.
     :param before_append: called whenever records are ready to commit.
