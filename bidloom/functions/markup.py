@@ -9,7 +9,7 @@ The descendants of an element are contiguous in document order, so an element na
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
@@ -44,6 +44,7 @@ _IN_HEAD = "|".join(map(_WHOLE.format, ("script", "style", "title", "noscript",
 _MARKUP = rf"/[a-z]{_TAG_REST}|{_RAW}|[a-z]{_TAG_REST}|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*>?"
 # Most cells hold nothing but text. Such a plain cell is one token and never enters the stack.
 _TOKEN = re.compile(rf"<(?:(td(?=[\s>])(?>{_TAG_REST}))([^<]*+)</td>|({_MARKUP}))", _FLAGS)
+_ANY_MARKUP = re.compile(rf"<(?:{_MARKUP})", _FLAGS)
 # The head lasts until its end tag, or until any text or element that it cannot hold.
 _HEAD = re.compile(
     rf"(?:[\s\ufeff]++|<(?:{_IN_HEAD}"
@@ -72,10 +73,19 @@ def guarded_outlines(pages: Iterable[str | None], prepare: Callable[[str], str]
             yield [], [], [], [], [], f"{type(error).__name__}: {error}"
 
 
-def body_texts(pages: Iterable[str | None]) -> Iterator[tuple[str]]:
-    """The text nodes of each page's outline, joined by spaces and without head, comments, scripts and styles."""
+def body_texts(pages: Iterable[str | None], phrases: Sequence[str] = ()) -> Iterator[tuple[str]]:
+    """The text nodes of each page's outline, joined by spaces and without head, comments, scripts and styles.
+
+    If only some lower-case ``phrases`` matter, a page that surely shows none is not outlined and reads as empty.
+    """
+
+    def may_matter(body: str) -> bool:
+        letters = "".join(_decode(_ANY_MARKUP.sub(" ", body)).lower().split())
+        return any(phrase.replace(" ", "") in letters for phrase in phrases) or "<textarea" in body.lower()
+
     bodies = (html[_HEAD.match(html).end() :] if html else "" for html in pages)
-    return ((" ".join(node[0] for node in outline[0] if node[0]),) for outline in outlines(bodies))
+    wanted = (body if not phrases or may_matter(body) else "" for body in bodies)
+    return ((" ".join(node[0] for node in outline[0] if node[0]),) for outline in outlines(wanted))
 
 
 def direct_cells(rows: list[tuple]) -> list[list[int]]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from bidloom.catalog import Portal, is_one_of, portal_setting
 from bidloom.functions import markup, outline
 from bidloom.functions.arrays import struct_of
-from bidloom.functions.text import challenge_indicators, is_blank, normalised
+from bidloom.functions.text import CHALLENGE_INDICATORS, challenge_indicators, is_blank, normalised
 from bidloom.operators.keyed import last_by, split_by_filter
 from bidloom.schema import PAGE_KEY, PAGE_KINDS
 
@@ -64,14 +64,16 @@ def with_guarded_outline(pages: DataFrame, prepare: Callable[[str], str] | None
     return _replace_html(pages, guarded, f"{markup.OUTLINE_SCHEMA}, parse_error string")
 
 
-def with_body_text(pages: DataFrame) -> DataFrame:
+def with_body_text(pages: DataFrame, phrases: Sequence[str] = ()) -> DataFrame:
     """Replace ``html`` by ``body_text``: what a visitor reads, lower-cased and single-spaced."""
-    return _replace_html(pages, markup.body_texts, "body_text string").withColumn("body_text", normalised("body_text"))
+    read = partial(markup.body_texts, phrases=phrases)
+    return _replace_html(pages, read, "body_text string").withColumn("body_text", normalised("body_text"))
 
 
 def flag_challenges(captures: DataFrame) -> DataFrame:
     """Replace ``html`` by ``indicators`` and ``is_challenge``. The flag is only a hint, so nothing is filtered."""
-    found = with_body_text(captures).withColumn("indicators", challenge_indicators(F.col("body_text")))
+    texts = with_body_text(captures, CHALLENGE_INDICATORS)
+    found = texts.withColumn("indicators", challenge_indicators(F.col("body_text")))
     return found.withColumn("is_challenge", F.col("indicators") != "").drop("body_text")
 
 

@@ -70,6 +70,15 @@ def test_a_tag_that_a_browser_ignores_splits_no_word_of_the_body_text():
     assert next(markup.body_texts([html]))[0].split() == ["captcha", "ro", "bot"]
 
 
+@pytest.mark.parametrize(
+    ("html", "is_read"),
+    [("CAP</i>tch&#97;", True), ("not<p>a\n robot", True), ("<TEXTAREA><captcha>", True), ("x<a id=captcha>", False)],
+)
+def test_only_a_page_that_cannot_show_a_phrase_is_left_unread(html, is_read):
+    [(text,)] = markup.body_texts([html], ["captcha", "not a robot"])
+    assert text == (next(markup.body_texts([html]))[0] if is_read else "")
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
