@@ -91,7 +91,8 @@ def split_by_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     size: with more keys, more rows are let through in vain, about 1 in 100 at ten million.
     """
     key_hash = F.xxhash64(*keys)
-    word_no = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    # Spark would push a null test of a remainder down into ``wanted``, which then shares no shuffle with other readers.
+    word_no = key_hash.bitwiseAND(FILTER_WORDS - 1)
     # A shift uses the low six bits of its distance, so each of these picks one bit by another part of the hash.
     distances = (F.shiftrightunsigned(key_hash, 58 - 6 * bit).cast("int") for bit in range(_BITS_PER_KEY))
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), far) for far in distances))
