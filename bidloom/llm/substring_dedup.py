@@ -60,7 +60,8 @@ class DeBruijnGraph:
 
     def paths(self) -> DataFrame:
         """``(block, first, last)``: the positions of the end edges of each occurrence of a compacted path."""
-        edges = self.edges()
+        # Spark would add this test to only one of the two readers of the junctions, which then share no shuffle.
+        edges = self.edges().where("node IS NOT NULL")
         is_through = (F.col("before") != NO_EDGE) & (F.col("edge") != NO_EDGE)
         passage = F.when(is_through, F.xxhash64("before", "edge")).otherwise(NO_EDGE)
         junctions = (
