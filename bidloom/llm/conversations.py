@@ -7,9 +7,9 @@ one row is its shape, a letter per turn, which ``turn_alignment`` turns into the
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import accumulate, groupby, islice
-from operator import and_, itemgetter
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,6 @@ TURNS_PER_BLOCK = 256
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _LEGAL_PAIRS = ("su", "ua", "au")
-_BLOCK_KEY = ("conv_id", "block")
 # The edits that belong to one turn: the insertions before it, its own, and those that end the conversation.
 _EDITS_OF_A_TURN = "I*[DKR](?:I+$)?"
 _ALIGNMENT_SCHEMA = "cost bigint, audits array<string>, first_positions array<bigint>, n_turns bigint"
@@ -43,13 +42,14 @@ class ConversationRepair:
     """
 
     def __init__(self, turns: DataFrame, turns_per_block: int = TURNS_PER_BLOCK):
+        # A struct equals itself even with nulls inside, so windows, groups and joins all use one shuffle of the texts.
         rows = turns.select(
-            F.col("conv_id").cast("bigint"),
+            F.expr(f"struct(bigint(conv_id) AS conv_id, bigint(turn) div {turns_per_block:d} AS number) AS block"),
             F.col("turn").cast("bigint"),
             whole_text("role").alias("role"),
             whole_text("text").alias("text"),
-        ).withColumn("block", F.expr(f"turn div {int(turns_per_block)}"))
-        in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("turn", "role", "text")
+        )
+        in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
         self._turns = rows.select(
             "*",
             F.row_number().over(in_block).alias("place"),
@@ -69,18 +69,19 @@ class ConversationRepair:
     def turns(self) -> DataFrame:
         """The repaired ``(conv_id, turn, role, text)``, numbered from 0, with each turn's ``edit`` and ``old_turn``."""
         per_block = F.arrays_zip("block", F.col("audits").alias("audit"), F.col("first_positions").alias("first"))
-        plans = self._aligned.select("conv_id", "n_turns", F.inline(per_block)).select(
-            *_BLOCK_KEY, "n_turns", "first", F.regexp_extract_all("audit", F.lit(_EDITS_OF_A_TURN), 0).alias("edits")
-        )
-        n_before = F.expr("length(replace(array_join(slice(edits, 1, place - 1), ''), 'D'))")
-        own_edits = F.regexp_extract_all(F.element_at("edits", F.col("place")), F.lit("[^D]"), 0)
+        # Without the generator, a join could put off the split and then repeat it for each turn of the block.
+        edits = F.explode(F.array(F.regexp_extract_all("audit", F.lit(_EDITS_OF_A_TURN), 0))).alias("edits")
+        plans = self._aligned.select("n_turns", F.inline(per_block)).select("block", "n_turns", "first", edits)
+        earlier = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
         edited = (
-            _join_blocks(self._turns, plans, "inner")
-            .select("*", F.posexplode(own_edits).alias("offset", "edit"))
-            .withColumn("position", F.col("first") + n_before + F.col("offset"))
+            self._turns.join(plans, "block")
+            .withColumn("edits", F.regexp_extract_all(F.element_at("edits", F.col("place")), F.lit("[^D]"), 0))
+            .withColumn("n_before", F.zeroifnull(F.sum(F.size("edits")).over(earlier)))
+            .select("*", F.posexplode("edits").alias("offset", "edit"))
+            .withColumn("position", F.col("first") + F.col("n_before") + F.col("offset"))
         )
         return edited.selectExpr(
-            "conv_id",
+            "block.conv_id",
             "position AS turn",
             "CASE WHEN edit = 'K' THEN role WHEN (n_turns - position) % 2 = 0 THEN 'user' ELSE 'assistant' END AS role",
             "if(edit = 'I', '', text) AS text",
@@ -117,25 +118,19 @@ def _is_illegal(role: Column, next_role: Column) -> Column:
     return ~F.concat(F.substring(role, 1, 1), F.substring(next_role, 1, 1)).isin(*_LEGAL_PAIRS)
 
 
-def _join_blocks(rows: DataFrame, per_block: DataFrame, how: str) -> DataFrame:
-    """Join on conversation and block, either of which may be null."""
-    theirs = {name: f"their_{name}" for name in _BLOCK_KEY}
-    is_same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()))
-    return rows.join(per_block.withColumnsRenamed(theirs), is_same, how).drop(*theirs.values())
-
-
 def _describe_blocks(turns: DataFrame) -> DataFrame:
     """One narrow row per block, with its ``shape``. Only the first turn of each role and text gets a letter."""
     initial, ending = F.substring("role", 1, 1), F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1)
     letter = F.when(initial.isin(*"sua"), initial).otherwise("x")
     letter = F.when(ending.isin(*".!?"), letter).when(ending != "", F.upper(letter)).alias("letter")
     letters = (
-        turns.groupBy("conv_id", "role", F.unhex(F.sha2("text", 256)))
+        turns.groupBy("block.conv_id", "role", F.unhex(F.sha2("text", 256)))
         .agg(F.min(F.struct("block", "place", letter)).alias("first"))
-        .groupBy("conv_id", "first.block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("first.place", "first.letter"))).alias("letters"))
+        .where("first.letter IS NOT NULL")
+        .groupBy("first.block")
+        .agg(F.sort_array(F.collect_list(F.struct("first.place", "first.letter"))).alias("letters"))
     )
-    blocks = turns.groupBy(*_BLOCK_KEY).agg(
+    blocks = turns.groupBy("block").agg(
         F.max("place").alias("n_rows"),
         F.count_if(ending == "").alias("blank"),
         F.count_if(_is_illegal(F.col("role_before"), F.col("role"))).alias("illegal"),
@@ -145,16 +140,20 @@ def _describe_blocks(turns: DataFrame) -> DataFrame:
         F.min_by(initial, "place").alias("first_role"),
         F.max_by(initial, "place").alias("last_role"),
     )
-    in_order = F.transform(F.sequence(F.lit(1), "n_rows"), lambda place: F.col("letters")[place])
-    shape = F.array_join(in_order, "", turn_alignment.DISCARDED)
-    return _join_blocks(blocks, letters, "left").withColumn("shape", shape)
+
+    def after_its_gap(placed: Column, number: Column) -> Column:
+        step = placed["place"] - F.zeroifnull(F.get("letters", number - 1)["place"])
+        return F.lpad(placed["letter"], step, turn_alignment.DISCARDED)
+
+    shape = F.rpad(F.concat_ws("", F.transform("letters", after_its_gap)), F.col("n_rows"), turn_alignment.DISCARDED)
+    return blocks.join(letters, "block", "left").withColumn("shape", shape)
 
 
 def _align_conversations(blocks: DataFrame) -> DataFrame:
     def count(pattern: str) -> Column:
         return F.sum(F.regexp_count("shape", F.lit(pattern)))
 
-    conversations = blocks.groupBy("conv_id").agg(
+    conversations = blocks.groupBy("block.conv_id").agg(
         F.zeroifnull(F.max("last_turn") - F.min("first_turn") + 1 - F.sum("n_numbers")).alias("gaps"),
         F.sum("blank").alias("blank"),
         (count(turn_alignment.DISCARDED) - F.sum("blank")).alias("duplicate"),

@@ -139,3 +139,10 @@ def test_repaired_turns_tell_where_they_came_from(spark):
 def test_an_empty_table_gives_no_rows(spark):
     repair = conversations.ConversationRepair(spark.createDataFrame([], SCHEMA))
     assert repair.report().collect() == conversations.transcript_digests(repair.turns()).collect() == []
+
+
+@pytest.mark.parametrize("turn", ["id", "bigint(NULL)"], ids=["numbered", "all tied"])
+def test_one_huge_conversation(spark, turn):
+    huge = spark.range(60_000).selectExpr("1 AS conv_id", f"{turn} AS turn", "'user' AS role", "id || '.' AS text")
+    counts = conversations.ConversationRepair(huge).turns().groupBy("role", "edit").count()
+    assert unordered(counts.collect()) == [("assistant", "R", 30_000), ("user", "K", 30_000)]
