@@ -5,16 +5,17 @@ edges along which no walk joins, leaves, begins or ends. Such a run is compacted
 judged once per occurrence, not once per word. As in TwoPaCo (Minkin et al., 2017), the junctions are found first, and
 a path is what lies between two of them on a walk; no path is grown edge by edge, however long it is.
 
-1. A sieve on minimizers, a fifth as many as the windows, sets aside the edges that cannot be repeated.
-2. The others are grouped by the node that they leave. A repeated node is a junction unless all walks pass it alike.
-3. Joining the junctions back to the edges drops every inner edge of a path. A repeated edge that remains stands for
-   the whole path up to the walk's next junction.
+1. A node is a junction if it is repeated and walks do not all pass it alike. Minimizers, a fifth as many as the nodes,
+   are put to that test first, which clears all unique text and the inside of every long repeat.
+2. The remaining nodes are tested themselves.
+3. Joining the junctions back to the walks cuts those into stretches. Joining the stretches to the repeated edges leaves
+   the ones that several walks take, each of which is one occurrence of a whole path.
 4. The words at each path's coordinates are read again, and paths count as equal only if their digests agree. So a
    collision of hashes removes nothing wrongly.
 5. All occurrences of a path but the earliest are cut out.
 
 Texts are shuffled once, into blocks of bounded size that all steps read. A block sends one row per distinct minimizer
-or edge, and hot ones are pre-aggregated or split, so a passage in a third of all texts overloads no task.
+or node, and hot edges are pre-aggregated or split, so a passage in a third of all texts overloads no task.
 """
 
 from collections.abc import Callable
@@ -24,14 +25,16 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bidloom.llm.texts import whole_text
-from bidloom.llm.walks import NO_EDGE, Walks
-from bidloom.operators.keyed import look_up, narrow_towards, split_by_filter
+from bidloom.llm.walks import NO_CONTEXT, Walks
+from bidloom.operators.keyed import look_up, split_by_filter
 from bidloom.sources.scratch import materialise
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 2 << 20
 
 _TEXT_OVERHEAD = 64
+_SIGHTINGS_SCHEMA = "block bigint, key bigint, n bigint, context bigint"
+_PATH_SCHEMA = "block bigint, first int, last int"
 _CLEANED_SCHEMA = """doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start bigint, length bigint>>,
     text string"""
 
@@ -50,33 +53,16 @@ class DeBruijnGraph:
         self.k = k
         self._blocks = _deal_into_blocks(docs, block_bytes)
 
-    def edges(self) -> DataFrame:
-        """``Walks.edges`` of all blocks, for the nodes whose minimizer occurs twice or more in the corpus."""
-        minimizers = self._walk(Walks.minimizers, "block bigint, minimizer bigint, n bigint")
-        total = F.sum("n").over(Window.partitionBy("minimizer"))
-        repeated = minimizers.select("block", "minimizer", total.alias("total")).where("total > 1").drop("total")
-        schema = "block bigint, node bigint, edge bigint, before bigint, positions array<int>"
-        return self._walk(Walks.edges, schema, repeated)
+    def junctions(self) -> DataFrame:
+        """``(block, key)``: the hash of each junction node, for every block in which it occurs."""
+        minimizers = _branching(self._walk(Walks.minimizers, _SIGHTINGS_SCHEMA))
+        return _branching(self._walk(Walks.nodes, _SIGHTINGS_SCHEMA, minimizers))
 
     def paths(self) -> DataFrame:
         """``(block, first, last)``: the positions of the end edges of each occurrence of a compacted path."""
-        # Spark would add this test to only one of the two readers of the junctions, which then share no shuffle.
-        edges = self.edges().where("node IS NOT NULL")
-        is_through = (F.col("before") != NO_EDGE) & (F.col("edge") != NO_EDGE)
-        passage = F.when(is_through, F.xxhash64("before", "edge")).otherwise(NO_EDGE)
-        junctions = (
-            edges.groupBy("node")
-            .agg(F.sum(F.size("positions")).alias("n"), F.min(passage).alias("least"), F.max(passage).alias("most"))
-            .where(f"n > 1 AND (least != most OR least = {NO_EDGE})")
-            .select("node")
-        )
-        exits = look_up(narrow_towards(edges, junctions, ["node"]), junctions, ["node"])
-        n_walks = F.sum(F.size("positions")).over(Window.partitionBy("node", "edge"))
-        stops = exits.withColumn("opens_path", (n_walks > 1) & (F.col("edge") != NO_EDGE)).select(
-            "block", F.explode("positions").alias("first"), "opens_path"
-        )
-        last = F.lead("first").over(Window.partitionBy("block").orderBy("first")) - 1
-        return stops.withColumn("last", last).where("opens_path AND last IS NOT NULL").drop("opens_path")
+        stretches = self._walk(Walks.stretches, f"{_PATH_SCHEMA}, edge bigint", self.junctions())
+        repeated_edges = stretches.groupBy("edge").count().where("count > 1")
+        return look_up(stretches, repeated_edges.hint("merge"), ["edge"]).select("block", "first", "last")
 
     def deduplicate(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` of words, and the ``text`` left.
@@ -85,10 +71,10 @@ class DeBruijnGraph:
         input, not on what is left. The kept words are joined by one space.
         """
         paths = self.paths()
-        schema = "block bigint, first int, doc_id bigint, fingerprint bigint, digest binary"
-        origin = F.struct(F.isnull("doc_id"), "doc_id", "fingerprint", "block", "first")
-        originals = self._walk(Walks.spell, schema, paths).groupBy("digest").agg(F.min(origin).alias("origin"))
-        copies = paths.join(originals.select("origin.block", "origin.first"), ["block", "first"], "left_anti")
+        spelt = self._walk(Walks.spell, f"{_PATH_SCHEMA}, doc_id bigint, fingerprint bigint, digest binary", paths)
+        origin = F.struct(F.isnull("doc_id"), "doc_id", "fingerprint", *paths.columns)
+        originals = spelt.groupBy("digest").agg(F.min(origin).alias("origin")).select("origin.*")
+        copies = paths.withColumn("sign", F.lit(1)).union(originals.select(*paths.columns, F.lit(-1)))
         return self._walk(Walks.without, _CLEANED_SCHEMA, copies)
 
     def _walk(self, step: Callable[..., pa.Table], schema: str, per_block: DataFrame | None = None) -> DataFrame:
@@ -113,3 +99,11 @@ def _deal_into_blocks(docs: DataFrame, block_bytes: int) -> GroupedData:
         numbered = others.union(materialise(flooding.withColumn("row_no", F.monotonically_increasing_id()), "flooding"))
     block = F.pmod(F.xxhash64("doc_id", "row_no"), F.lit(total // block_bytes + 1)).alias("block")
     return numbered.select(block, "doc_id", F.xxhash64("text").alias("fingerprint"), "text").groupBy("block")
+
+
+def _branching(sightings: DataFrame) -> DataFrame:
+    """``(block, key)`` of the repeated keys that lack one common context. A key has at most one row per block."""
+    everywhere = Window.partitionBy("key")
+    least, most = F.min("context").over(everywhere), F.max("context").over(everywhere)
+    branches = (F.sum("n").over(everywhere) > 1) & ((least != most) | (least == NO_CONTEXT))
+    return sightings.withColumn("branches", branches).where("branches").select("block", "key")

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from bidloom.llm.hashing import hash_windows, hash_words, slide
 from bidloom.llm.texts import offsets_of, run_starts, split_words
 
-# Stands for no single edge: where a text begins or ends, or where walks differ. No edge has this hash.
-NO_EDGE = 0
+# Stands for no single context: where a text begins or ends, or where walks differ. No window has this hash.
+NO_CONTEXT = 0
 
 _DIGEST_BYTES = 16
 
@@ -29,50 +29,44 @@ class Walks:
         self.text_starts = offsets_of(np.bincount(self.owners, minlength=len(rows)))
 
     def minimizers(self) -> pa.Table:
-        """``(block, minimizer, n)``: how often each half window occurs as the least one of a node.
+        """The ``_sightings`` of each half window that is the least one of a node, amid all edges that touch its nodes.
 
-        Equal nodes have equal minimizers, so a node whose minimizer occurs once cannot be repeated.
+        Equal nodes have equal minimizers, so a junction's minimizer is repeated and not always in one context.
         """
         halves, least = self._minimizers
-        margin = np.zeros(self._halves_per_node - 1, np.uint64)
-        covering = slide(np.concatenate([margin, least, margin]), self._halves_per_node, np.maximum)[: len(halves)]
-        chosen, counts = np.unique(halves[halves == covering], return_counts=True)
-        return self._table(minimizer=chosen.view(np.int64), n=counts)
-
-    def edges(self, repeated_minimizers: pa.Table) -> pa.Table:
-        """``(block, node, edge, before, positions)``: each way out of the nodes that have one of these minimizers.
-
-        ``before`` is the edge by which all these walks came to the node.
-        """
-        is_wanted = pc.is_in(pa.array(self._minimizers[1].view(np.int64)), repeated_minimizers["minimizer"])
-        positions = np.flatnonzero(is_wanted.to_numpy(zero_copy_only=False))
-        nodes = self._hash_windows(self.k - 1).view(np.int64)
-        edges = np.pad(self._hash_windows(self.k), 1).view(np.int64)
-        positions = positions[np.argsort(nodes[positions] ^ edges[positions + 1])]
-        firsts = np.flatnonzero(run_starts(nodes[positions], edges[positions + 1]))
-        least, most = np.minimum.reduceat(edges[positions], firsts), np.maximum.reduceat(edges[positions], firsts)
-        return self._table(
-            node=nodes[positions[firsts]],
-            edge=edges[positions[firsts] + 1],
-            before=np.where(least == most, least, NO_EDGE),
-            positions=pa.ListArray.from_arrays(np.append(firsts, len(positions)), positions.astype(np.int32)),
-        )
+        reach = self._halves_per_node
+        positions = np.flatnonzero(halves == slide(np.pad(least, reach - 1), reach, np.maximum)[: len(halves)])
+        contexts = np.pad(self._hash_windows(self.k + reach), (reach, self.k))
+        return self._sightings(halves[positions], contexts[positions])
+
+    def nodes(self, minimizers: pa.Table) -> pa.Table:
+        """The ``_sightings`` of each node with one of these minimizers, between the edges that enter and leave it."""
+        positions = _positions_of(minimizers, self._minimizers[1])
+        contexts = np.pad(self._hash_windows(self.k + 1), 1)
+        return self._sightings(self._hash_windows(self.k - 1)[positions], contexts[positions])
+
+    def stretches(self, junctions: pa.Table) -> pa.Table:
+        """``(block, first, last, edge)``: where each walk leaves a junction, by which edge, and enters the next."""
+        stops = _positions_of(junctions, self._hash_windows(self.k - 1))
+        goes_on = self.owners[stops[:-1]] == self.owners[stops[1:]]
+        first, last = stops[:-1][goes_on], stops[1:][goes_on] - 1
+        return self._table(first=first, last=last, edge=self._hash_windows(self.k)[first].view(np.int64))
 
     def spell(self, paths: pa.Table) -> pa.Table:
-        """``(block, first, doc_id, fingerprint, digest)``: a BLAKE2b digest of the very words that each path spans."""
+        """Each path with its text's ``doc_id`` and ``fingerprint``, and a BLAKE2b ``digest`` of its very words."""
         first, end = paths["first"].to_numpy(), paths["last"].to_numpy() + self.k
         spaced = pc.binary_join_element_wise(self.words, "", " ")
         offsets, data = np.frombuffer(spaced.buffers()[1], np.int32), memoryview(spaced.buffers()[2])
         ranges = zip(offsets[first].tolist(), offsets[end].tolist(), strict=True)
         digests = [hashlib.blake2b(data[start:stop], digest_size=_DIGEST_BYTES).digest() for start, stop in ranges]
         sources = {name: self.rows[name].take(self.owners[first]) for name in ("doc_id", "fingerprint")}
-        return self._table(first=first, **sources, digest=pa.array(digests, pa.binary()))
+        return self._table(first=first, last=paths["last"], **sources, digest=pa.array(digests, pa.binary()))
 
     def without(self, paths: pa.Table) -> pa.Table:
-        """Each text with the words of these paths taken out, and the merged ``spans`` in which they stood."""
+        """Each text without the words of these paths, and their merged ``spans``. A ``sign`` of -1 cancels a path."""
         first, end = paths["first"].to_numpy(), paths["last"].to_numpy() + self.k
-        n_slots = len(self.words) + 1
-        is_removed = np.cumsum(np.bincount(first, minlength=n_slots) - np.bincount(end, minlength=n_slots))[:-1] > 0
+        signs, n_slots = paths["sign"].to_numpy(), len(self.words) + 1
+        is_removed = np.cumsum(np.bincount(first, signs, n_slots) - np.bincount(end, signs, n_slots))[:-1] > 0
         runs = np.flatnonzero(run_starts(self.owners, is_removed))
         starts, lengths = runs[is_removed[runs]], np.diff(runs, append=len(self.words))[is_removed[runs]]
         word_numbers = starts - self.text_starts[self.owners[starts]]
@@ -104,13 +98,25 @@ class Walks:
         return halves, slide(halves, self._halves_per_node, np.minimum) * self._in_one_text(self.k - 1)
 
     def _hash_windows(self, width: int) -> np.ndarray:
-        """The hash of the ``width`` words from each position, or ``NO_EDGE`` if they run past their text."""
+        """The hash of the ``width`` words from each position, or 0 if they run past their text."""
         return hash_windows(self._word_hashes, width) * self._in_one_text(width)
 
     def _in_one_text(self, width: int) -> np.ndarray:
         last_owners = self.owners[width - 1 :]
         return self.owners[: len(last_owners)] == last_owners
 
+    def _sightings(self, keys: np.ndarray, contexts: np.ndarray) -> pa.Table:
+        """``(block, key, n, context)``: how often each hash occurs, and the context that it always has here."""
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        least, most = np.minimum.reduceat(contexts[order], firsts), np.maximum.reduceat(contexts[order], firsts)
+        common = np.where(least == most, least, NO_CONTEXT).view(np.int64)
+        return self._table(key=keys[order[firsts]].view(np.int64), n=np.diff(firsts, append=len(keys)), context=common)
+
     def _table(self, **columns) -> pa.Table:
         table = pa.table(columns)
         return table.add_column(0, "block", pa.repeat(self.rows["block"][0], len(table)))
+
+
+def _positions_of(wanted: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.asarray(pc.is_in(hashes.view(np.int64), wanted["key"]))).astype(np.int32)
