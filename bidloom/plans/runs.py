@@ -6,7 +6,6 @@ run in a scratch folder and return what it wrote, so they preview a run without
 
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
-from dataclasses import replace
 from functools import partial
 from itertools import count
 from threading import Event
@@ -57,14 +56,8 @@ def run(
     :param before_append: called whenever records are ready to commit.
     :param after_append: called between each append and its progress save.
     """
-    tables = Tables(spark, input_dir)
-    if unknown := (stages := stages or {}).keys() - {portal.source for portal in tables.portals}:
-        raise ValueError(f"there are stages for portals that the catalogue lacks: {sorted(unknown)}")
-    portals = tuple(
-        replace(portal, stages=stages.get(portal.source, portal.stages))
-        for portal in tables.enabled_portals()
-        if templates is None or portal.template in templates
-    )
+    tables = Tables(spark, input_dir, stages)
+    portals = tuple(portal for portal in tables.enabled_portals() if templates is None or portal.template in templates)
     workspace = Workspace(spark, output_dir, None if ignore_input_state else tables)
     job = Job(workspace, workspace.next_job_name(options.kind), portals, options, after_append, before_append)
     return job.run({**default_extractors(tables, portals, captures), **(extractors or {})})
@@ -77,9 +70,10 @@ def backfill(
     options: RunOptions = RunOptions(),
     *,
     templates: Collection[str] | None = None,
+    stages: Mapping[str, Stages] | None = None,
 ) -> Workspace:
     """Apply the captured runs of the HTML portals one after another, as if the job had followed each crawl."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, stages)
     workspace = Workspace(spark, output_dir, tables)
     name, crawl = workspace.next_job_name("backfill"), Crawl.of_layouts(tables, templates)
     if tables.location("captures").exists():

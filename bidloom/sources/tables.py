@@ -1,12 +1,12 @@
 """The folder of input tables, each read with its declared schema."""
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from bidloom.catalog import FEED, STANDARD, Portal, Rule, Section, Template
+from bidloom.catalog import FEED, STANDARD, Portal, Rule, Section, Stages, Template
 from bidloom.schema import FIELDS, TABLE_SCHEMAS
 from bidloom.sources.folders import Folder
 from bidloom.sources.screening import ParquetFiles
@@ -22,11 +22,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class Tables:
-    """A folder holding ``<name>.parquet``, as a file or a folder, for the tables of ``schema.TABLE_SCHEMAS``."""
+    """A folder holding ``<name>.parquet``, as a file or a folder, for the tables of ``schema.TABLE_SCHEMAS``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``stages`` adds to the catalogue what a table cannot hold: some portals' own functions for reading pages, by name.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stages: Mapping[str, Stages] | None = None):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
+        self._stages = stages or {}
         self._loaded: dict[str, list[Row]] = {}
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no folder of tables at {data_dir}")
@@ -48,7 +52,12 @@ class Tables:
     def portals(self) -> tuple[Portal, ...]:
         """The whole catalogue. A portal without a flag is enabled."""
         rows = self._settings("sources")
-        return tuple(Portal(row.source, row.base_url, row.template, row.enabled is not False) for row in rows)
+        if unknown := self._stages.keys() - {row.source for row in rows}:
+            raise ValueError(f"there are stages for portals that the catalogue lacks: {sorted(unknown)}")
+        return tuple(
+            Portal(source, base_url, template, enabled is not False, self._stages.get(source, Stages()))
+            for source, base_url, template, enabled in rows
+        )
 
     def enabled_portals(self, template: str | None = None) -> tuple[Portal, ...]:
         return tuple(portal for portal in self.portals if portal.enabled and template in (None, portal.template))

@@ -34,6 +34,15 @@ def test_an_overtaken_writer_gives_up_only_the_keys_stored_meanwhile(spark, stor
     assert not any((tmp_path / "tenders" / "_staging").iterdir())
 
 
+def test_an_overtaken_correction_still_replaces_its_row(spark, store):
+    store.add_unseen(numbered_records(spark, 0, 2, "first"), ("id",), "live")
+    correction = store.prepare(numbered_records(spark, 1, 3, "corrected"), ("id",), "live", withdrawn=store.read())
+    store.rewrite(records.compact)
+    store.add_unseen(numbered_records(spark, 2, 3, "other"), ("id",), "other")
+    store.commit(correction)
+    assert values_of(store.read(), "tender_id", "title") == [("1", "corrected"), ("2", "other")]
+
+
 def test_racing_writers_store_every_key_once(spark, store, tmp_path):
     def writer(number):
         own = TenderStore(Folder(spark, tmp_path))
