@@ -37,9 +37,9 @@ _FURNITURE_WORDS = set(
 )
 # Words that only say where such a thing stands or what shape it has, as in ``share-buttons`` or ``sidebar-left``.
 _LAYOUT_WORDS = set(
-    """area articles bar block body bottom box buttons container form icons inner item left links list main outer page
-    panel post posts primary reader right secondary section signup site slot stories thread top unit user widget wrap
-    wrapper""".split()
+    """area articles bar block body bottom box buttons container desktop form icons inline inner item left links list
+    main mobile outer page panel post posts primary reader right secondary section signup site slot sticky stories
+    thread top unit user widget wrap wrapper""".split()
 )
 # Classes such as ``has-sidebar`` or ``tag-social`` describe the page, not their element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*", re.IGNORECASE)
@@ -75,6 +75,7 @@ class Block(NamedTuple):
     article: int
     suspect: int
     suspect_parent: int
+    is_headline: bool
     is_mostly_links: bool
 
     @property
@@ -142,8 +143,11 @@ def choose_main_blocks(blocks: list[Block], best_zone: int, repeated: list[bool]
 
 
 def _main_zone(blocks: list[Block], zone: int, repeated: list[bool]) -> int:
-    """The best marked zone, unless it is a mere teaser or comment beside the unique text of a lesser one."""
-    if all(block.zone == zone for block in blocks):
+    """The best marked zone, unless it is a mere teaser or comment beside the unique text of a lesser one.
+
+    However short it is, it is neither if it holds the page's only headline.
+    """
+    if all(block.zone == zone for block in blocks) or [block.zone for block in blocks if block.is_headline] == [zone]:
         return zone
     prose = [(block, again) for block, again in zip(blocks, repeated, strict=True) if not block.is_mostly_links]
     weights = _weigh([block for block, again in prose if not again and not block.suspect])
@@ -204,7 +208,7 @@ class _Page:
             block = self._open[self._open[-1].block]
             if block.zone != FURNITURE and not block.in_form:
                 place = block.zone, block.style, block.parent, block.article, *block.suspicion
-                self.blocks.append(Block(text, *place, 2 * self._link_chars > len(text)))
+                self.blocks.append(Block(text, *place, block.name == "h1", 2 * self._link_chars > len(text)))
         self._texts, self._link_chars = [], 0
 
     def _push(self, name: str, markup: str) -> None:

@@ -104,6 +104,7 @@ def test_names_and_tags_are_only_hints(spark):
         '<ul class="relatedPosts"><li>x</ul><p class="share-this"><a>x</a></article>': [story, more, "Pensions"],
         '<article>See <a class="share-price">the share price</a> today.</article>': ["See the share price today."],
         f"<div><h1>Head</h1><p>{story}</div><article><p>{teaser}</article>": ["Head", story],
+        f"<article><h1>Head</h1><p>Brief.</article><div><p>{story}</div>": ["Head", "Brief."],
         f"<main><div><p>{story}</div><article><p>{teaser}</article></main>": [story],
         f"<article><p>{story}<article><p>{teaser}</article></article><div><p>{more}</div>": [story],
     }
