@@ -53,20 +53,20 @@ def train_language_model(
     evenly from the languages, from as many documents as possible, and from anywhere in each.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), "text").dropna(subset="label")
-    drawn = F.broadcast(balanced_sample(labelled, "doc_id", max_rows, seed))
+    drawn = materialise(balanced_sample(labelled, "doc_id", max_rows, seed), "drawn")
+    chars_per_document = WINDOW_BYTES * max_rows / max(drawn.count(), 1)
     pieces = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{WINDOW_BYTES}}}"), 0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "place"), 11) / 2**53
-    sample = (
-        labelled.join(drawn, ["doc_id", "label"])
+    rows = (
+        labelled.join(F.broadcast(drawn), ["doc_id", "label"])
         .select("doc_id", "label", F.length("text").alias("length"), pieces.alias("pieces"))
         .select("doc_id", "label", "length", F.posexplode("pieces").alias("place", "text"))
-        .where(F.col("text").rlike(_LETTER))
         .select((draw * F.greatest("length", F.lit(WINDOW_BYTES))).alias("turn"), "label", "text")
+        .where((F.col("turn") < chars_per_document) & F.col("text").rlike(_LETTER))
         .orderBy("turn", "label", "text")
         .limit(max_rows)
+        .toArrow()
     )
-    # Writing the sample first merges the tasks' candidates on an executor, so no more than the bound is collected.
-    rows = materialise(sample, "windows").toArrow().sort_by([(name, "ascending") for name in sample.columns])
     languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
     network = ByteCnn(len(languages), filters_per_width, seed)
     if len(rows):
