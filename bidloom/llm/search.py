@@ -80,7 +80,9 @@ def search(index: DataFrame, items: DataFrame, k: int = 10, terms_per_batch: int
     frequencies = lists.groupBy("term").agg(F.sum("n_docs").alias("df"))
     weight = F.floor(1000 * F.ln((2 * n_docs + 2) / (2 * F.col("df") + 1))).alias("weight")
     weighted = wanted.join(frequencies.select("term", weight), "term")
-    per_shard = look_up(lists, weighted, ["term"]).groupBy("shard", "batch")
+    # Compressed lists are much work for their bytes, so their partitions are not left to be merged by size.
+    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_shard = look_up(lists, weighted, ["term"]).repartition(n_tasks, "shard", "batch").groupBy("shard", "batch")
     heaps = per_shard.applyInArrow(lambda rows: _search_shard(rows, k), "item_id bigint, doc_id bigint, score bigint")
     merged = first_rows(heaps, ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
     return merged.select("item_id", "rank", "doc_id", "score")
