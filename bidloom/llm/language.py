@@ -50,7 +50,8 @@ def train_language_model(
     """Learn from ``text`` and ``lang`` of the rows that have an ID, a language and a letter.
 
     The labelled rows are the windows that whole texts are cut into. At most ``max_rows`` of them are collected, drawn
-    evenly from the languages, from as many documents as possible, and from anywhere in each.
+    evenly from the languages, from as many documents as possible, and from anywhere in each. Every document
+    drawn weighs the same, so a long one with a wrong label does little harm.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), "text").dropna(subset="label")
     drawn = materialise(balanced_sample(labelled, "doc_id", max_rows, seed), "drawn")
@@ -61,7 +62,7 @@ def train_language_model(
         labelled.join(F.broadcast(drawn), ["doc_id", "label"])
         .select("doc_id", "label", F.length("text").alias("length"), pieces.alias("pieces"))
         .select("doc_id", "label", "length", F.posexplode("pieces").alias("place", "text"))
-        .select((draw * F.greatest("length", F.lit(WINDOW_BYTES))).alias("turn"), "label", "text")
+        .select((draw * F.greatest("length", F.lit(WINDOW_BYTES))).alias("turn"), "doc_id", "label", "text")
         .where((F.col("turn") < chars_per_document) & F.col("text").rlike(_LETTER))
         .orderBy("turn", "label", "text")
         .limit(max_rows)
@@ -71,7 +72,8 @@ def train_language_model(
     network = ByteCnn(len(languages), filters_per_width, seed)
     if len(rows):
         windows, owners, n_bytes = cut_windows(rows["text"].combine_chunks())
-        network.train(windows, classes[owners], n_bytes, steps)
+        documents = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)[1][owners]
+        network.train(windows, classes[owners], n_bytes / np.bincount(documents, n_bytes)[documents], steps)
     return LanguageModel(tuple(languages), network)
 
 
