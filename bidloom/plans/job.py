@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.catalog import Portal, portal_names
@@ -270,9 +270,8 @@ class Job:
 
     def _commit(self, harvest: Harvest, commit_no: int) -> None:
         """Progress is saved last, so a stop before it repeats this stretch, whose records are then known."""
-        workspace, seen = self.workspace, Observation()
-        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_extracted", "n_blank"))
-        tallies = audits.tally_extracted(harvest.records, harvest.organisations, commit_no).observe(seen, *totals)
+        workspace = self.workspace
+        tallies = audits.tally_extracted(harvest.records, harvest.organisations, commit_no)
         logs = [(workspace.tallies, tallies), (workspace.rejects, harvest.rejects)]
         offer, *_ = side_by_side(
             workspace.spark,
@@ -282,7 +281,7 @@ class Job:
         if self.before_append:
             self.before_append()
         n_written = workspace.store.commit(offer)
-        log.info("%s committed %s", self.name, seen.get | {"n_written": n_written})
+        log.info("%s committed %d records", self.name, n_written)
         if self.after_append:
             self.after_append()
         side_by_side(workspace.spark, workspace.store.update_index, partial(self._save_state, harvest))

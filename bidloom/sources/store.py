@@ -12,7 +12,7 @@ from functools import reduce
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.arrays import constant, struct_of
@@ -136,7 +136,6 @@ class Offer:
 
     staged: Folder
     version: int
-    totals: _Totals
     n_rows: int
     tag: str
 
@@ -258,14 +257,13 @@ class TenderStore:
         fresh = F.monotonically_increasing_id() + (highest + 1)
         numbered = rows.withColumn("row_id", F.coalesce("row_id", fresh) if "row_id" in rows.columns else fresh)
         shaped = records.conform(numbered, ["row_id"], [name for name in _PROVENANCE if name in rows.columns])
-        seen = Observation()
-        staged = self._table.stage(shaped.observe(seen, *_total_columns()), tag)
-        own = _Totals(**seen.get)
-        n_withdrawn = 0 if withdrawn is None else _write_side_table(withdrawn, staged / _WITHDRAWN)
-        n_before = 0 if tag == SNAPSHOT else n_written
-        totals = _Totals(max(highest, own.highest_row_id), n_before + own.n_written + n_withdrawn)
+        staged = self._table.stage(shaped, tag)
+        own = _totals_of(self.spark.read.schema("row_id bigint").parquet(staged.path))
+        if withdrawn is not None:
+            _write_side_table(withdrawn, staged / _WITHDRAWN)
+        totals = _Totals(max(highest, own.highest_row_id), own.n_written + (0 if tag == SNAPSHOT else n_written))
         (staged / _TOTALS / "_".join(map(str, totals))).create()
-        return Offer(staged, version, totals, own.n_written, tag)
+        return Offer(staged, version, own.n_written, tag)
 
     def _rebase(self, offer: Offer) -> Offer:
         """The offer as it stands against the latest version. Only the commits that it missed are read."""
@@ -287,7 +285,7 @@ class TenderStore:
         for latest in self._table.live_batches(version)[-1:]:
             for noted in (latest.folder / _TOTALS).names():
                 return _Totals(*map(int, noted.split("_")))
-        return _Totals(*self.read(version).agg(*_total_columns()).first())
+        return _totals_of(self.read(version))
 
     def _key_changes(self, first: int, last: int) -> DataFrame:
         """A row ``(source, tender_id, 1)`` for each that these commits wrote, and with -1 for each that they withdrew.
@@ -330,14 +328,13 @@ def _snapshot_number(live: Sequence[Batch]) -> int:
     return live[0].number if live and live[0].tag == SNAPSHOT else 0
 
 
-def _total_columns() -> tuple[Column, Column]:
-    return F.zeroifnull(F.max("row_id")).alias("highest_row_id"), F.count("*").alias("n_written")
+def _totals_of(rows: DataFrame) -> _Totals:
+    """An ``Observation`` would save this scan, but in Spark 4.1 it breaks every later MLlib model of its session."""
+    return _Totals(*rows.agg(F.zeroifnull(F.max("row_id")), F.count("*")).first())
 
 
-def _write_side_table(rows: DataFrame, folder: Folder) -> int:
-    seen = Observation()
-    rows.select("row_id", *RECORD_KEY).observe(seen, *_total_columns()).write.parquet(folder.path)
-    return seen.get["n_written"]
+def _write_side_table(rows: DataFrame, folder: Folder) -> None:
+    rows.select("row_id", *RECORD_KEY).write.parquet(folder.path)
 
 
 class ProgressLog:
