@@ -98,17 +98,21 @@ class FeedExtractor:
 class ScreenedExtractor:
     """An extractor over a table's files that, after an error, goes on without the damaged ones.
 
-    The files are only checked then, so a sound table costs nothing extra. A damaged file in a folder of one portal is
-    not set aside: that portal fails instead, and so keeps its progress until the file is replaced.
+    The files are only decoded for that then, so a sound table is not read twice. A damaged file in a folder of one
+    portal is not set aside: that portal fails instead, and so keeps its progress until the file is replaced.
+    Files without bytes cause no error, so they are looked for and reported at the start.
     """
 
     def __init__(self, files: ParquetFiles, extractor_of: Callable[[DataFrame], Extractor]):
         self._files = files
         self._extractor_of = extractor_of
         self._rows = files.read()
-        self._is_screened = False
+        self._is_screened = self._has_started = False
 
     def __call__(self, job: Job, portals: Sequence[Portal]) -> Iterable[Harvest]:
+        if not self._has_started and (lost := self._files.find_without_bytes()):
+            job.workspace.rejects.append(rejects.failed_files(job.workspace.spark, lost), job.name)
+        self._has_started = True
         return self._extractor_of(self._rows)(job, portals)
 
     def can_read(self, portals: Sequence[Portal]) -> bool:

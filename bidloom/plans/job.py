@@ -29,7 +29,7 @@ from bidloom.session import side_by_side
 from bidloom.sources.commits import SharedTable
 from bidloom.sources.folders import Folder
 from bidloom.sources.scratch import is_computable, is_scratch_error, scratch_folder, scratch_scope, shared_root
-from bidloom.sources.screening import ParquetFiles
+from bidloom.sources.screening import DamagedFile, ParquetFiles
 from bidloom.sources.store import ProgressLog, TenderStore, VisitLog, is_state_error
 from bidloom.sources.tables import Tables
 
@@ -142,9 +142,14 @@ class Workspace:
         if is_computable(rows := files.read()):
             return rows
         damaged = files.find_damaged()
-        self.rejects.append_missing(failed_files(self.spark, damaged), ["url", "reason"], job_name)
+        self.reject_files(damaged, job_name)
         return files.read(without=damaged)
 
+    def reject_files(self, damaged: Sequence[DamagedFile], job_name: str) -> None:
+        """Report those of the files that no earlier attempt has."""
+        if damaged:
+            self.rejects.append_missing(failed_files(self.spark, damaged), ["url", "reason"], job_name)
+
     def next_job_name(self, kind: str) -> str:
         """``<kind>-<n>`` for the first job of this kind that has not finished."""
         return f"{kind}-{1 + sum(name.rpartition('-')[0] == kind for name in self._finished.names())}"

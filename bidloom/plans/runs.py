@@ -77,7 +77,9 @@ def backfill(
     workspace = Workspace(spark, output_dir, tables)
     name, crawl = workspace.next_job_name("backfill"), Crawl.of_layouts(tables, templates)
     if tables.location("captures").exists():
-        crawl = Crawl(workspace.read_sound(tables.files("captures"), name), crawl.portals, crawl.templates)
+        files = tables.files("captures")
+        workspace.reject_files(files.find_without_bytes(), name)
+        crawl = Crawl(workspace.read_sound(files, name), crawl.portals, crawl.templates)
     run_by_run(workspace, name, crawl, options)
     return workspace
 

@@ -3,15 +3,16 @@
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # More damaged files than this point to a failing file system, not to bad deliveries. It also bounds their list.
 MAX_DAMAGED_FILES = 10_000
+NO_BYTES = "the file has no bytes"
 
 _MAX_EMPTY_FILE_BYTES = 1 << 20
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -27,6 +28,16 @@ def literal_path(uri: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
 
 
+def paths_without_bytes(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a ``binaryFile`` scan lists but leaves out. The listing never leaves the JVM."""
+    spark = files.sparkSession
+    uris = Column(getattr(spark._jvm, "org.apache.spark.sql.functions").lit(files._jdf.inputFiles()))
+    listed = spark.range(1, numPartitions=1).select(F.explode(uris).alias("uri"))
+    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    paths = listed.select(F.regexp_replace(unescaped, "^([^/]+:)///", "$1/").alias("path"))
+    return paths.join(files.select("path"), "path", "left_anti")
+
+
 class ParquetFiles:
     """Parquet files or folders of one declared schema."""
 
@@ -61,10 +72,20 @@ class ParquetFiles:
             .when(promised.isNull(), "not a readable Parquet file")
             .when(decoded < promised, F.format_string("only %d of its %d rows can be read", decoded, promised))
         )
-        damaged = findings.groupBy("uri").agg(error.alias("error")).dropna().take(MAX_DAMAGED_FILES + 1)
-        if len(damaged) > MAX_DAMAGED_FILES:
-            raise OSError(f"more than {MAX_DAMAGED_FILES} files cannot be read, such as {damaged[0].uri}")
-        return sorted(DamagedFile(*file) for file in damaged)
+        damaged = findings.groupBy("uri").agg(error.alias("error")).dropna()
+        return [DamagedFile(*file) for file in _collect_damaged(damaged)]
+
+    def find_without_bytes(self) -> list[DamagedFile]:
+        """The files of which nothing arrived. No scan fails on these, so their loss would otherwise go unnoticed."""
+        files = self.spark.read.format("binaryFile").load(self.paths, recursiveFileLookup=True)
+        return [DamagedFile(quote(path, ":/="), NO_BYTES) for (path,) in _collect_damaged(paths_without_bytes(files))]
+
+
+def _collect_damaged(files: DataFrame) -> list[Row]:
+    damaged = files.limit(MAX_DAMAGED_FILES + 1).collect()
+    if len(damaged) > MAX_DAMAGED_FILES:
+        raise OSError(f"more than {MAX_DAMAGED_FILES} files cannot be read, such as {damaged[0][0]}")
+    return sorted(damaged)
 
 
 def _has_no_rows(content_column: str) -> Column:

@@ -44,6 +44,7 @@ class Follower(ABC):
         self.spark = spark
         self.inbox = inbox
         self.output = Folder(spark, output_dir)
+        self.checkpoint = self.output / "checkpoints" / self.table_name
 
     def arrivals(self, reader: DataStreamReader) -> DataFrame:
         """The stream of arriving rows."""
@@ -75,7 +76,7 @@ class Follower(ABC):
         writer = (
             self.transform(self.arrivals(reader))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.output / "checkpoints" / self.table_name).path)
+            .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(lambda batch, batch_id: self.write(batch, f"{TAG_PREFIX}{batch_id}"))
         )
         settings = {key: self.spark.conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()}
