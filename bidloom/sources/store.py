@@ -103,6 +103,15 @@ def _as_written(parts: Sequence[Folder]) -> DataFrame:
     return merged.drop("row_id", *_PROVENANCE)
 
 
+def withdrawals_in(batches: Folder) -> str:
+    """A path pattern for the ``row_id`` and key of all rows that the commits in a store's own folder withdrew."""
+    return (batches / f"batch=*-{_REVISION}*" / _WITHDRAWN).path
+
+
+def has_withdrawals(batches: Folder) -> bool:
+    return any(name.partition("-")[2].startswith(_REVISION) for name in batches.names())
+
+
 def stored_rows(tables: Tables) -> DataFrame:
     return TenderStore(tables.folder).read()
 

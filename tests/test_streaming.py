@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bidloom.operators.records import known_ids
 from bidloom.plans.job import Workspace
@@ -124,6 +125,22 @@ def test_id_index_follows_a_real_store_through_a_compaction(spark, tmp_path):
     assert any((tmp_path / "index").rglob("*.changelog"))
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1], ids=["commit by commit", "withdrawals before their rows"])
+def test_id_index_drops_the_rows_that_the_store_withdraws(spark, tmp_path, files_per_batch):
+    store = Workspace(spark, tmp_path / "home").store
+    stream = KnownIdStream(spark, str(tmp_path / "home" / "tenders"), str(tmp_path / "index"))
+    store.add_unseen(numbered_records(spark, 0, 3), ("id",), "first")
+    for withdrawn_ids in (["0", "1"], ["1"]):
+        if not files_per_batch:
+            stream.drain()
+        withdrawn = store.read().where(F.col("tender_id").isin(withdrawn_ids))
+        store.commit(store.prepare(numbered_records(spark, 1, 2), ("id",), "correction", withdrawn))
+    stream.drain(files_per_batch)
+
+    (_, corrected), (_, untouched) = values_of(store.read(), "tender_id", "row_id")
+    assert sorted(stream.read().collect()) == [("P", "1", corrected, corrected, 1), ("P", "2", untouched, untouched, 1)]
+
+
 def test_a_batch_reads_no_events_of_runs_that_it_does_not_touch(spark, site, tmp_path):
     tables = Tables(spark, site.write(tmp_path / "input"))
     folders = str(tmp_path / "inbox"), str(tmp_path / "output")
