@@ -13,7 +13,7 @@ from bidloom.llm.texts import offsets_of, ranks_within, run_starts
 
 SKIP = np.dtype([("first_doc", "<i4"), ("last_doc", "<i4"), ("max_impact", "<i4"), ("n_bytes", "<i4")])
 
-# A search starts on a few documents, to get a threshold cheaply, and then takes ever larger windows of them.
+# Without a floor, a search starts on a few documents, to get a threshold cheaply, and then takes ever larger windows.
 _FIRST_WINDOW = 256
 _WINDOW_GROWTH = 6
 
@@ -55,12 +55,13 @@ class _Heap:
     """The best ``k`` documents so far, best first. Documents come in rising order, so an equal score never enters."""
 
     k: int
+    floor: int
     docs: np.ndarray
     scores: np.ndarray
 
     @property
     def threshold(self) -> int:
-        return int(self.scores[-1]) if len(self.scores) == self.k else 0
+        return int(self.scores[-1]) if len(self.scores) == self.k else max(self.floor - 1, 0)
 
     def offer(self, docs: np.ndarray, scores: np.ndarray) -> None:
         enters = scores > self.threshold
@@ -86,16 +87,17 @@ class ShardSearcher:
         self._first_keys, self._last_keys = self._list_keys + self._first_docs, self._list_keys + last_docs
         self.n_decoded = 0
 
-    def search(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, lists: np.ndarray, weights: np.ndarray, k: int, floor: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents with a score above 0 and their scores. Of equal ones, the lowest numbers win.
 
+        A score below ``floor`` is not wanted. One that equals it is, as its document may win the tie elsewhere.
         The lists whose bounds together cannot beat the threshold are non-essential: they propose no candidates.
         """
         by_bound = np.argsort(weights * self._list_maxima[lists], kind="stable")
         lists, weights = lists[by_bound], weights[by_bound]
         bounds = np.cumsum(weights * self._list_maxima[lists])
-        heap = _Heap(k, np.empty(0, np.int64), np.empty(0, np.int64))
-        start, end = 0, min(_FIRST_WINDOW, len(self._norms))
+        heap = _Heap(k, floor, np.empty(0, np.int64), np.empty(0, np.int64))
+        start, end = 0, len(self._norms) if floor else min(_FIRST_WINDOW, len(self._norms))
         while start < end and bounds[-1] > heap.threshold:
             split = np.searchsorted(bounds, heap.threshold, side="right")
             docs, scores = self._score_essential(lists[split:], weights[split:], start, end)

@@ -2,6 +2,10 @@
 
 No text is shuffled. The index is a table with one row per shard and term, so it can be saved as Parquet, and a search
 moves only the compressed lists of the terms asked for. Scores are integers, so no rank depends on the partitioning.
+
+Shards are searched in waves, each about sixteen times as large as the one before. An item's k-th best score so far is
+a floor that later shards start from. They so leave most lists unread, and a wave adds about 16 k hits per item to the
+merge, however many shards it has.
 """
 
 from collections import defaultdict
@@ -11,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm import postings
 from bidloom.llm.texts import map_texts, slices, split_words, whole_text
 from bidloom.operators.keyed import first_rows, look_up, narrow_towards
 from bidloom.sources.scratch import materialise
+from bidloom.sources.tables import empty_table
 
 INDEX_SCHEMA = "shard bigint, term string, n_docs bigint, skips binary, data binary"
 # No text has the empty term. Its row lists a shard's documents, as ``_DOCUMENT`` records in the order of their IDs.
@@ -70,22 +75,35 @@ def search(index: DataFrame, items: DataFrame, k: int = 10, terms_per_batch: int
     asked = items.select(F.col("item_id").cast("bigint"), terms).where(F.col("term") != _ROSTER).distinct()
     asked = materialise(asked, "search-terms")
     batch = F.pmod(F.xxhash64("item_id"), F.lit(asked.count() // terms_per_batch + 1)).alias("batch")
-    wanted = (
-        asked.select(batch, "item_id", F.explode(F.array("term", F.lit(_ROSTER))).alias("term"))
-        .groupBy("batch", "term")
-        .agg(F.collect_set(F.struct("item_id")).alias("items"))
-    )
-    lists = materialise(narrow_towards(index, wanted, ["term"]), "posting-lists")
-    n_docs = lists.where(F.col("term") == _ROSTER).agg(F.sum("n_docs")).scalar()
-    frequencies = lists.groupBy("term").agg(F.sum("n_docs").alias("df"))
-    weight = F.floor(1000 * F.ln((2 * n_docs + 2) / (2 * F.col("df") + 1))).alias("weight")
-    weighted = wanted.join(frequencies.select("term", weight), "term")
+    asked = asked.select(batch, "item_id", F.explode(F.array("term", F.lit(_ROSTER))).alias("term"))
+    lists = materialise(narrow_towards(index, asked, ["term"]).withColumn("wave", _wave()), "posting-lists")
+    rosters = lists.where(F.col("term") == _ROSTER)
+    docs_per_wave = dict(rosters.groupBy("wave").agg(F.sum("n_docs")).collect())
+    weight = F.floor(1000 * F.ln((2 * sum(docs_per_wave.values()) + 2) / (2 * F.sum("n_docs") + 1)))
+    weights = materialise(lists.groupBy("term").agg(weight.alias("weight")), "term-weights")
+
+    best = empty_table(index.sparkSession, "item_id bigint, rank int, doc_id bigint, score bigint")
+    for wave in sorted(docs_per_wave):
+        floors = best.where(F.col("rank") == k).select("item_id", F.col("score").alias("floor"))
+        item = F.struct("item_id", F.zeroifnull("floor").alias("floor"))
+        wanted = asked.join(floors, "item_id", "left").groupBy("batch", "term").agg(F.collect_set(item).alias("items"))
+        heaps = _search_shards(lists.where(F.col("wave") == wave), wanted.join(weights, "term"), k)
+        hits = heaps.union(best.drop("rank"))
+        merged = first_rows(hits, ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
+        best = materialise(merged.select(*best.columns), "best-hits")
+    return best
+
+
+def _wave() -> Column:
+    """The number of hexadecimal digits in the shard's hash. So there are at most 16 waves, and most are empty."""
+    return F.length(F.hex(F.xxhash64("shard")))
+
+
+def _search_shards(lists: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     # Compressed lists are much work for their bytes, so their partitions are not left to be merged by size.
-    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_shard = look_up(lists, weighted, ["term"]).repartition(n_tasks, "shard", "batch").groupBy("shard", "batch")
-    heaps = per_shard.applyInArrow(lambda rows: _search_shard(rows, k), "item_id bigint, doc_id bigint, score bigint")
-    merged = first_rows(heaps, ["item_id"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
-    return merged.select("item_id", "rank", "doc_id", "score")
+    n_tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_shard = look_up(lists, wanted, ["term"]).repartition(n_tasks, "shard", "batch").groupBy("shard", "batch")
+    return per_shard.applyInArrow(lambda rows: _search_shard(rows, k), "item_id bigint, doc_id bigint, score bigint")
 
 
 def _fold(texts: pa.Array) -> pa.Array:
@@ -154,11 +172,12 @@ def _search_shard(rows: pa.Table, k: int) -> pa.Table:
     lists_of = defaultdict(list)
     for number, items in enumerate(lists["items"].to_pylist()):
         for item in items:
-            lists_of[item["item_id"]].append(number)
+            lists_of[item["item_id"], item["floor"]].append(number)
     searcher = postings.ShardSearcher(lists["skips"].to_pylist(), lists["data"].to_pylist(), roster["norm"].copy())
     weights = lists["weight"].to_numpy()
-    docs, scores = zip(*(searcher.search(np.array(own), weights[own], k) for own in lists_of.values()), strict=True)
-    item_ids = [item_id for item_id, found in zip(lists_of, docs, strict=True) for _ in found]
+    heaps = (searcher.search(np.array(own), weights[own], k, floor) for (_, floor), own in lists_of.items())
+    docs, scores = zip(*heaps, strict=True)
+    item_ids = [item_id for (item_id, _), found in zip(lists_of, docs, strict=True) for _ in found]
     found = roster[np.concatenate(docs)]
     doc_ids = pa.array(found["doc_id"].copy(), mask=found["lacks_id"].copy())
     return pa.table([item_ids, doc_ids, np.concatenate(scores)], schema=_HIT_SCHEMA)
