@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bidloom.analytics.graphs import connected_components
 from bidloom.llm.selection import apply_verdicts
 from bidloom.llm.shingles import BLOCK_BYTES, PARITY_WORDS, shingle, text_digest
-from bidloom.operators.keyed import look_up
+from bidloom.operators.keyed import join_crowded, look_up
 from bidloom.sources.scratch import materialise
 
 SHINGLE_WORDS = 5
@@ -148,7 +148,10 @@ class JaccardJoin:
         return self._candidates(look_up(postings, _as_other(leaders.select("token", "leader.*")), ["token"]))
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """All candidates with different roots. The largest group under a token is never joined with itself."""
+        """All candidates with different roots. The largest group under a token is never joined with itself.
+
+        A token under which many sets still meet is salted, so that its pairs are filtered by many tasks.
+        """
         indexed = self._indexed(postings)
         best = F.min("size").alias("size"), F.max("rest").alias("rest")
         per_token = (
@@ -167,7 +170,10 @@ class JaccardJoin:
 
         outlines = self._linkable.select("node", (F.col("size") - F.size("tokens")).alias("n_own"), "parities")
         others = _as_other(members.withColumn("side", in_largest).drop("largest").join(outlines, "node"))
-        met = probes.join(outlines, "node").join(others, ["token", "side"])
+        meeting = F.struct("token", "side")
+        seekers = materialise(probes.join(outlines, "node").withColumn("meeting", meeting), "seekers")
+        others = materialise(others.withColumn("meeting", meeting).drop("token", "side"), "sought")
+        met = join_crowded(seekers, others, "meeting")
         is_wanted = F.expr("root != other_root AND (other_size < size OR other_size = size AND other < node)")
         return self._candidates(met.where(is_wanted & self._parities_allow()))
 
