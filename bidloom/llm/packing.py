@@ -7,20 +7,18 @@ lengths finds the best bounds, and each bucket is then dealt into batches that f
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.llm.texts import offsets_of
-from bidloom.operators.keyed import sum_before
 from bidloom.sources.scratch import materialise
 
 MAX_LENGTH = 2048
 TOKEN_BUDGET = 65_536
 N_BUCKETS = 16
 
-# A bucket is numbered in blocks of at most about this many sequences, so that no task sees all of it.
-_BLOCK_ROWS = 1 << 16
-_MIN_BLOCK_BITS = 8
+# Spark's rising IDs count a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
 def optimal_bounds(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -124,9 +122,7 @@ def _place(
         .withColumn("padded_length", F.get(bounds, "bucket"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "piece_no", "total"))
     )
-    block_bits = max(_MIN_BLOCK_BITS, (sum(histogram.values()) // _BLOCK_ROWS).bit_length())
-    block = F.shiftright("draw", 64 - block_bits)
-    ranked = sum_before(bucketed, ["bucket"], ["draw", "doc_id", "piece_no", *carry], block, F.lit(1), "rank")
+    ranked = _rank_in_buckets(bucketed, ["draw", "doc_id", "piece_no", *map(F.xxhash64, carry)])
     return ranked.withColumn("capacity", F.expr(f"{token_budget:d} div padded_length")).select(
         "doc_id",
         "piece_no",
@@ -138,3 +134,17 @@ def _place(
         (F.col("rank") % F.col("capacity")).alias("slot"),
         *carry,
     )
+
+
+def _rank_in_buckets(sequences: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each sequence's ``rank`` from 0: its place in a sorted range, plus the sizes of the bucket's earlier ranges.
+
+    Ranges may end among rows that tie in ``order``, so neither a bucket nor the repeats of a row fall to one task.
+    """
+    in_order = sequences.withColumn("place", F.monotonically_increasing_id()).orderBy("bucket", *order, "place")
+    placed = materialise(in_order.withColumn("place", F.monotonically_increasing_id()), "places")
+    placed = placed.withColumn("range", F.shiftright("place", _ROW_BITS))
+    ranges = placed.groupBy("bucket", "range").agg(F.max("place").alias("last"), F.count("*").alias("n"))
+    last_rank = F.sum("n").over(Window.partitionBy("bucket").orderBy("range")) - 1
+    shifts = ranges.select("bucket", "range", (last_rank - F.col("last")).alias("shift"))
+    return placed.join(shifts, ["bucket", "range"]).withColumn("rank", F.col("place") + F.col("shift"))

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bidloom.llm.packing import optimal_bounds, pack_batches, pack_tokens
+from bidloom.llm.packing import _rank_in_buckets, optimal_bounds, pack_batches, pack_tokens
 from tests.llm.support import unordered, with_clashing_columns
 
 
@@ -70,5 +70,14 @@ def test_filled_batches_hold_the_planned_tokens_and_padding(spark):
     )
 
 
+def test_the_repeats_of_one_row_are_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sequences = session.range(8000).selectExpr("0 AS bucket", "if(id % 10 = 0, id, 4001) AS draw")
+    ranked = _rank_in_buckets(sequences, ["draw"]).orderBy("rank").collect()
+    assert [(row.rank, row.draw) for row in ranked] == list(enumerate(sorted(row.draw for row in ranked)))
+    assert max(Counter(row.range for row in ranked).values()) < len(ranked) / 2
+
+
 def test_no_documents_fill_no_batches(spark):
     assert pack_tokens(spark.createDataFrame([], "doc_id long, token_ids array<int>"), pad_id=0).collect() == []
