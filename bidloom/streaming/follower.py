@@ -39,6 +39,7 @@ class Follower(ABC):
     # A table's latest batches are merged once it has more than this many, so that no reader opens ever more files.
     max_live_batches = 64
     default_files_per_batch: int | None = None
+    state_store_defaults = STATE_STORE_DEFAULTS
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         self.spark = spark
@@ -79,7 +80,7 @@ class Follower(ABC):
             .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(lambda batch, batch_id: self.write(batch, f"{TAG_PREFIX}{batch_id}"))
         )
-        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, default) for key, default in self.state_store_defaults.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _while_starting(self.spark, settings):
