@@ -22,7 +22,10 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     """A column that ``compute`` makes from slices of whole texts. The row's other columns stay in the JVM."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(pc.binary_length(texts))])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in slices(pc.binary_length(texts))])
+        # A worker outlives its task, and would hold on to the freed buffers through all later stages.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(per_batch, returns)(whole_text(text))
 
