@@ -118,6 +118,12 @@ class DedupStream(Follower):
         return reduce(DataFrame.union, fetched, contents([]).limit(0))
 
 
+class _OneOffStream(DedupStream):
+    """Closes its state after each batch. Otherwise RocksDB's memory stays taken well into the next job."""
+
+    state_store_defaults = DedupStream.state_store_defaults | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
+
 def find_copies_in_files(spark: SparkSession, path: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream a Parquet table through a new ``DedupStream`` and return its verdict on every row.
 
@@ -125,7 +131,7 @@ def find_copies_in_files(spark: SparkSession, path: str, n_batches: int = N_BATC
     largest ``doc_id`` is kept, a null ID being the smallest, and of repeated rows exactly one. Texts of any
     length are compared whole. Other columns are not read, and an empty table gives an empty result.
     """
-    stream = DedupStream(spark, path, scratch_folder(spark, "dedup"))
+    stream = _OneOffStream(spark, path, scratch_folder(spark, "dedup"))
     n_files = len(stream.stored().inputFiles())
     stream.drain(-(-n_files // n_batches), state_partitions=spark.sparkContext.defaultParallelism)
     return stream.read()
