@@ -1,7 +1,7 @@
 """From raw captures to the corpus of current pages, and from a page's HTML to columns.
 
-HTML is by far the largest column, so extraction never shuffles it. Every usable capture is reduced to
-its few extracted values where it was read, and only those values meet to choose a page's latest version.
+HTML is by far the largest column, so extraction from a whole table never shuffles it. Every usable capture is reduced
+to its few extracted values where it was read, and only those values meet to choose a page's latest version.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -42,6 +42,11 @@ def usable_captures(captures: DataFrame, portals: Sequence[Portal], kinds: Seque
     ).withColumns({setting: portal_setting(portals, setting) for setting in ("template", "base_url")})
 
 
+def spread(rows: DataFrame, keys: Sequence[str] = ("capture_id",)) -> DataFrame:
+    """Deal the rows out to all cores. Parsing a page costs far more than moving it, and few files may hold them all."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def latest_per_page(loads: DataFrame) -> DataFrame:
     return last_by(loads, PAGE_KEY, PAGE_VERSION)
 

@@ -1,6 +1,6 @@
 """A set of captures read as a crawl: directories lead to listings, and listings to detail pages."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,15 @@ from bidloom.operators import details, directories, listings, pages, records
 from bidloom.operators.keyed import narrow_towards
 from bidloom.operators.stages import OwnStages
 from bidloom.schema import DETAIL_FIELDS, PAGE_KEY, PAGE_KINDS, ROW_KEY, RUN_KEY
-from bidloom.sources.scratch import materialise
+from bidloom.sources.scratch import discard, materialise
 from bidloom.sources.tables import Tables
 
 INDEX_KINDS = ("directory", "listing")
 
 _LINK_COLUMNS = (*ROW_KEY, "org_name", "tender_count", "tender_id", "detail_url")
+_LINK_KEY = (*RUN_KEY, "url")
+# Filing pages reads, writes and reads them again, which only pays if it spares more scans than this.
+_MAX_SCANS = 3
 
 
 class Crawl:
@@ -129,6 +132,37 @@ class Crawl:
         loads = self.detail_loads(strict, fields, wanted=links.withColumnRenamed("detail_url", "url"))
         return records.follow_links(links, pages.latest_per_page(loads))
 
+    def follow_in_turn(
+        self, stubs: DataFrame, stretches: Sequence[int], strict: bool = False, carry: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
+        """``follow`` for the rows of one ``stretch`` after another. Each result lasts until the next is asked for.
+
+        For many stretches, the linked pages are first filed by stretch, unparsed, so that each reads only its own.
+        """
+        turns = [F.col("stretch") == stretch for stretch in stretches]
+        if len(turns) <= _MAX_SCANS:
+            yield from (self.follow(stubs.where(in_turn), strict, carry=carry) for in_turn in turns)
+            return
+        links = stubs.select(*_LINK_COLUMNS, *carry, "stretch").hint("rebalance", "stretch")
+        links = materialise(links, "links", partition_by="stretch")
+        filed = materialise(self._with_stretches(links), "detail-pages", partition_by="stretch")
+        for in_turn in turns:
+            own = type(self)(filed.where(in_turn).drop("stretch"), self.portals, self.templates, self._outliner)
+            yield records.follow_links(links.where(in_turn).drop("stretch"), own.details(strict))
+        discard(filed)
+        discard(links)
+
+    def _with_stretches(self, links: DataFrame) -> DataFrame:
+        """Each detail capture once per ``stretch`` that links to it. Every task gets a share of every stretch."""
+        wanted = links.select(*RUN_KEY, F.col("detail_url").alias("url"), "stretch")
+        stretches = pages.spread(wanted.distinct(), _LINK_KEY).groupBy(*_LINK_KEY)
+        loads = self.captures.where(is_one_of(self.portals) & (F.col("page_kind") == "detail"))
+        return (
+            pages.spread(narrow_towards(loads, wanted, _LINK_KEY), _LINK_KEY)
+            .join(stretches.agg(F.collect_list("stretch").alias("stretch")), list(_LINK_KEY))
+            .withColumn("stretch", F.explode("stretch"))
+        )
+
     @cached_property
     def _index_pages(self) -> DataFrame:
         """Directory and listing pages, read in one pass over the captures."""

@@ -48,11 +48,8 @@ class HtmlExtractor:
         """The detail pages of a stretch are parsed only once the stretch before it is committed."""
         options = job.options
         crawl = self._crawl(self.captures, portals)
-        plan = _sweep if options.strict else _resume_by_name if options.aligned else _resume_by_position
-        for number, (in_runs, organisations, visit_log) in enumerate(plan(crawl, job)):
-            stubs = _unknown_rows(crawl, job, organisations) if options.strict else crawl.stubs(organisations)
-            details = self._crawl(self.captures.where(in_runs), portals)
-            followed = materialise(details.follow(stubs, options.strict, carry=["crawl_hour"]), "records")
+        for number, (organisations, linked, visit_log) in enumerate(self._commits(crawl, job)):
+            followed = materialise(linked, "records")
             tenders = records.within_quota(followed, options.max_per_org)
             failures = rejects.failed_organisations(organisations).union(rejects.failed_tenders(tenders))
             if number == 0:
@@ -63,6 +60,18 @@ class HtmlExtractor:
             yield Harvest(extracted, records.CRAWL_ORDER, failures, progress, organisations, visit_log)
             discard(followed)
 
+    def _commits(self, crawl: Crawl, job: Job) -> Iterator[tuple[DataFrame, DataFrame, DataFrame | None]]:
+        """Each commit's organisations, their rows followed to the detail pages, and any visits to log."""
+        strict, carry = job.options.strict, ["crawl_hour"]
+        plan = _sweep if strict else _resume_by_name if job.options.aligned else _resume_by_position
+        for in_runs, organisations, visit_log, stretches in plan(crawl, job):
+            stubs = _unknown_rows(crawl, job, organisations) if strict else crawl.stubs(organisations)
+            details = self._crawl(self.captures.where(in_runs), crawl.portals)
+            if not stretches:
+                yield organisations, details.follow(stubs, strict, carry=carry), visit_log
+            for linked, stretch in zip(details.follow_in_turn(stubs, stretches, strict, carry), stretches, strict=True):
+                yield organisations.where(F.col("stretch") == stretch), linked, visit_log
+
     def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
         return Crawl(captures, portals, self.templates, partial(pages.with_guarded_outline, prepare=self.prepare))
 
@@ -143,15 +152,19 @@ def default_extractors(
     return extractors
 
 
-class _Stretch(NamedTuple):
-    """The work of one commit: its runs, its organisations with their listings' cuts, and any visits to log."""
+class _Work(NamedTuple):
+    """Some runs, their organisations with their listings' cuts, and any visits to log.
+
+    It makes one commit, or one for each of ``stretches``, which are values of the organisations' column ``stretch``.
+    """
 
     in_runs: Column
     organisations: DataFrame
     visit_log: DataFrame | None = None
+    stretches: Sequence[int] = ()
 
 
-def _resume_by_position(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
+def _resume_by_position(crawl: Crawl, job: Job) -> Iterator[_Work]:
     """The pending organisations that this job has yet to do."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     pending = directories.pending_organisations(organisations, job.positions_at_start())
@@ -161,19 +174,19 @@ def _resume_by_position(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
         pending = _without_hours(pending).withColumn("stretch", F.floor(F.col("share_before") * job.options.commits))
     remaining = directories.not_yet_done(pending, job.workspace.progress.saves_of(job.name))
     visits = _cut(remaining, crawl.listing_pages, job)
-    for in_runs, stretch in _stretches(visits, job.options):
-        yield _Stretch(in_runs, visits.where(in_runs & (F.col("stretch") == stretch)))
+    for in_runs, stretches in _stretches(visits, job.options):
+        yield _Work(in_runs, visits.where(in_runs), stretches=stretches)
 
 
-def _stretches(visits: DataFrame, options: RunOptions) -> Iterator[tuple[Column, int]]:
-    """The runs and the stretch of each commit, in order. Even a job without work has one, for its rejects."""
+def _stretches(visits: DataFrame, options: RunOptions) -> Iterable[tuple[Column, range]]:
+    """The runs and their stretches, in the order of the commits. Even a job without work has one, for its rejects."""
     if not options.hourly or visits.isEmpty():
-        return ((F.lit(True), stretch) for stretch in range(options.commits))
+        return [(F.lit(True), range(options.commits))]
     runs = ascending_rows(visits.groupBy("run_id").agg(F.min("stretch"), F.max("stretch")), "run_id")
-    return ((F.col("run_id") == run_id, stretch) for run_id, first, last in runs for stretch in range(first, last + 1))
+    return ((F.col("run_id") == run_id, range(first, last + 1)) for run_id, first, last in runs)
 
 
-def _resume_by_name(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
+def _resume_by_name(crawl: Crawl, job: Job) -> Iterator[_Work]:
     """The due organisations of each run that is not logged yet. A run is planned from the written log alone."""
     log, positions = job.workspace.visits, job.positions_at_start()
     unplanned = rotation.not_yet_planned(crawl.organisations, log.read())
@@ -183,16 +196,16 @@ def _resume_by_name(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
         in_run = F.col("run_id") == run_id
         marked = materialise(rotation.mark_visited(organisations.where(in_run), log.read(), positions), "visited")
         planned = materialise(rotation.plan_run(marked, job.options.reach), "planned")
-        yield _Stretch(in_run, planned.where(F.col("status") == "processed"), planned.select(*rotation.VISIT_COLUMNS))
+        yield _Work(in_run, planned.where(F.col("status") == "processed"), planned.select(*rotation.VISIT_COLUMNS))
     if run_id is None:
-        yield _Stretch(F.lit(False), organisations)
+        yield _Work(F.lit(False), organisations)
 
 
-def _sweep(crawl: Crawl, job: Job) -> Iterator[_Stretch]:
+def _sweep(crawl: Crawl, job: Job) -> Iterator[_Work]:
     """Every organisation, with its listing uncut."""
     organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
     uncut = listings.visit(organisations, crawl.listing_pages).withColumn("hit_known", F.lit(False))
-    yield _Stretch(F.lit(True), materialise(_without_hours(uncut), "visits"))
+    yield _Work(F.lit(True), materialise(_without_hours(uncut), "visits"))
 
 
 def _without_hours(organisations: DataFrame) -> DataFrame:
