@@ -118,6 +118,10 @@ class Crawl:
         """One wide record per usable capture of a detail page, superseded ones included."""
         return details.widen(self.parse(["detail"], wanted, field_values=self._field_values(strict, fields)), fields)
 
+    def index_loads(self) -> DataFrame:
+        """``all_loads`` without the detail pages and their ``field_values``."""
+        return self.parse(INDEX_KINDS, **self._index_columns())
+
     def all_loads(self, strict: bool = False) -> DataFrame:
         """Every usable capture, parsed in one pass into ``entries``, ``tenders``, ``has_next`` and ``field_values``."""
         field_values = F.when(F.col("page_kind") == "detail", self._field_values(strict, DETAIL_FIELDS))
@@ -169,7 +173,7 @@ class Crawl:
     @cached_property
     def _index_pages(self) -> DataFrame:
         """Directory and listing pages, read in one pass over the captures."""
-        extracted = self.extract(INDEX_KINDS, **self._index_columns())
+        extracted = pages.latest_per_page(self.index_loads())
         # Without one of its directory pages, all later organisations of a portal would be misnumbered.
         is_broken = (F.col("page_kind") == "directory") & F.col("parse_error").isNotNull()
         entries = F.when(is_broken, F.raise_error(F.col("parse_error"))).otherwise(F.col("entries"))

@@ -34,9 +34,16 @@ class HtmlExtractor:
         return {template.template: self for template in self.templates}
 
     def parsed_once(self, portals: Sequence[Portal], strict: bool) -> "HtmlExtractor":
-        """An extractor over these portals' pages as parsed now and filed by run, for a series of jobs to share."""
-        loads = self._crawl(self.captures, portals).all_loads(strict)
-        return _ParsedExtractor(materialise(loads, "parsed-pages", partition_by="run_id"), self.templates)
+        """An extractor over these portals' pages as parsed now and filed by run, for a series of jobs to share.
+
+        Where listings are cut, detail pages are filed unparsed, since each run needs only those above its cuts.
+        """
+        crawl, by_run = self._crawl(self.captures, portals), partial(materialise, partition_by="run_id")
+        if strict:
+            return _ParsedExtractor(by_run(crawl.all_loads(strict), "parsed-pages"), self.templates)
+        details = pages.usable_captures(self.captures, portals, ["detail"]).select(*self.captures.columns)
+        unparsed = HtmlExtractor(by_run(details, "detail-pages"), self.templates, self.prepare)
+        return _ParsedIndexExtractor(by_run(crawl.index_loads(), "parsed-pages"), unparsed)
 
     def of_run(self, run_id: int) -> "HtmlExtractor":
         return type(self)(self.captures.where(F.col("run_id") == run_id), self.templates, self.prepare)
@@ -66,7 +73,7 @@ class HtmlExtractor:
         plan = _sweep if strict else _resume_by_name if job.options.aligned else _resume_by_position
         for in_runs, organisations, visit_log, stretches in plan(crawl, job):
             stubs = _unknown_rows(crawl, job, organisations) if strict else crawl.stubs(organisations)
-            details = self._crawl(self.captures.where(in_runs), crawl.portals)
+            details = self._detail_crawl(in_runs, crawl.portals)
             if not stretches:
                 yield organisations, details.follow(stubs, strict, carry=carry), visit_log
             for linked, stretch in zip(details.follow_in_turn(stubs, stretches, strict, carry), stretches, strict=True):
@@ -75,6 +82,9 @@ class HtmlExtractor:
     def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
         return Crawl(captures, portals, self.templates, partial(pages.with_guarded_outline, prepare=self.prepare))
 
+    def _detail_crawl(self, in_runs: Column, portals: Sequence[Portal]) -> Crawl:
+        return self._crawl(self.captures.where(in_runs), portals)
+
     def _runs(self, portals: Sequence[Portal]) -> DataFrame:
         """The runs in which a portal should have a directory: all, unless another portal's files are damaged."""
         runs = self.captures.select("run_id")
@@ -86,6 +96,26 @@ class _ParsedExtractor(HtmlExtractor):
         return ParsedCrawl(captures, portals, self.templates)
 
 
+class _ParsedIndexExtractor(_ParsedExtractor):
+    """Has directories and listings parsed, and leaves the detail pages to the extractor ``details``."""
+
+    def __init__(self, captures: DataFrame, details: HtmlExtractor):
+        super().__init__(captures, details.templates)
+        self.details = details
+
+    def of_run(self, run_id: int) -> HtmlExtractor:
+        return type(self)(self.captures.where(F.col("run_id") == run_id), self.details.of_run(run_id))
+
+    def can_read(self, portals: Sequence[Portal]) -> bool:
+        return super().can_read(portals) and self.details.can_read(portals)
+
+    def _detail_crawl(self, in_runs: Column, portals: Sequence[Portal]) -> Crawl:
+        return self.details._detail_crawl(in_runs, portals)
+
+    def _runs(self, portals: Sequence[Portal]) -> DataFrame:
+        return self.captures.select("run_id").union(self.details.captures.select("run_id"))
+
+
 class FeedExtractor:
     """Reads every bid of every response. Feeds have no directory, so nothing is cut and no progress is kept."""
 

@@ -90,7 +90,7 @@ def run_by_run(
     """Do one job per captured run, oldest first, each on the portals captured in it, and return the jobs.
 
     Each job sees what the earlier ones stored. Under the same ``name``, finished runs are not done again.
-    The pages of several runs are parsed in one pass, so the work does not grow with runs times captures.
+    The pages of several runs are first filed by run, so the work does not grow with runs times captures.
     ``skip`` names further crawls to leave out, by ``source`` and ``run_id``.
     """
     captures = crawl.captures.where(is_one_of(crawl.portals))
