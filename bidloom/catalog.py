@@ -96,9 +96,9 @@ class Template:
         return {name: value for name, value in vars(self).items() if not isinstance(value, tuple)}
 
 
-_RULEBOOK_TYPE = """struct<
-    rules array<struct<priority bigint, match_key string, field_name string, is_amount boolean, two_way boolean>>,
-    keys array<string>, unshadowed_keys array<string>>"""
+_RULE_TYPE = "struct<priority bigint, match_key string, field_name string, is_amount boolean, two_way boolean>"
+_RULEBOOK_TYPE = f"""struct<rules array<{_RULE_TYPE}>, keys array<string>, unshadowed_keys array<string>,
+    first_equal map<string, {_RULE_TYPE}>, first_matching map<string, {_RULE_TYPE}>>"""
 _SETTING_TYPES = {
     "rulebook": _RULEBOOK_TYPE,
     "sections": f"array<struct<section_no int, section_label string, rulebook {_RULEBOOK_TYPE}>>",
@@ -142,7 +142,17 @@ def _as_data(template: Template) -> dict:
 
 
 def _rulebook(rules: Sequence[Rule]) -> dict:
-    """The rules, and their keys for direct lookup. A key is shadowed if an earlier rule would take it as a caption."""
+    """The rules, and their keys for direct lookup. A key is shadowed if an earlier rule would take it as a caption.
+
+    The two maps give the rule for a caption that is a key. They hold only keys that cleaning would leave as they are.
+    """
     keys = [rule.match_key for rule in rules]
     unshadowed = [None if any(rule.matches(key) for rule in rules[:place]) else key for place, key in enumerate(keys)]
-    return {"rules": [asdict(rule) for rule in rules], "keys": keys, "unshadowed_keys": unshadowed}
+    clean = [key for key in keys if key == " ".join(key.split()) and not key.endswith(":")]
+    return {
+        "rules": [asdict(rule) for rule in rules],
+        "keys": keys,
+        "unshadowed_keys": unshadowed,
+        "first_equal": {key: asdict(rules[keys.index(key)]) for key in clean},
+        "first_matching": {key: asdict(next(rule for rule in rules if rule.matches(key))) for key in clean},
+    }

@@ -18,7 +18,8 @@ def struct_of(**fields: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start to its last step, and builds no array on the way.
+    return F.aggregate(F.array().cast("array<int>"), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def span(items: Column, first: Column, length: Column) -> Column:

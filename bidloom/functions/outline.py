@@ -38,9 +38,14 @@ def first_href(cell: Column) -> Column:
     return F.when(cell["n_anchors"] > 0, F.get(F.array_compact(anchors["href"]), 0))
 
 
+def text_at(position: Column) -> Column:
+    """The text nodes of the page's cell at this position, joined unchanged."""
+    return _raw_text(F.col("cells")[position])
+
+
 def cleaned_text(first_cell: Column, n_cells: Column | None = None) -> Column:
     """The cleaned text of one cell or a span of cells: text nodes are joined unchanged, and cells by a space."""
-    text = _raw_text(F.col("cells")[first_cell])
+    text = text_at(first_cell)
     if n_cells is not None:
         several = F.array_join(F.transform(span(F.col("cells"), first_cell, n_cells), _raw_text), " ")
         text = F.when(n_cells == 1, text).otherwise(several)

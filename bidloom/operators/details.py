@@ -82,8 +82,16 @@ def field_values(
     def value_of(pair: Column) -> Column:
         return let(_value_text(pair), lambda text: F.when(pair["rule"]["is_amount"], to_amount(text)).otherwise(text))
 
+    def fields_written(pairs: Column) -> Column:
+        """The pairs' fields as one text, which ``find_in_set`` searches much faster than an array can be."""
+        names = F.transform(pairs["rule"]["field_name"], lambda name: F.replace(name, F.lit(","), F.lit(";")))
+        return F.array_join(names, ",", "")
+
+    def last_pair(latest_first: Column, written: Column, field: Column) -> Column:
+        return F.get(latest_first, F.find_in_set(field, written) - 1)
+
     def last_write(latest_first: Column, written: Column, field: Column) -> Column:
-        return let(F.get(latest_first, index_of(written, field)), lambda pair: F.when(pair.isNotNull(), value_of(pair)))
+        return let(last_pair(latest_first, written, field), lambda pair: F.when(pair.isNotNull(), value_of(pair)))
 
     def may_be_filled(pair: Column) -> Column:
         """A value repeats its nested cells at every level, so one that is surely empty is not put together."""
@@ -92,12 +100,19 @@ def field_values(
         return F.when(pair["n_cells"] > 1, has_content).otherwise(True)
 
     def last_filled(latest_first: Column, written: Column, field: Column) -> Column:
+        """Only a field whose last write is empty has its other pairs gone through."""
+
         def try_next(found: Column, pair: Column) -> Column:
             value = F.when(may_be_filled(pair), value_of(pair))
             return F.when(found != "", found).when(pair["rule"]["field_name"] == field, value)
 
         found = F.aggregate(latest_first, F.lit(None).cast("string"), try_next, lambda last: F.when(last != "", last))
-        return F.when(F.array_contains(written, field), found)
+
+        def starting_at(pair: Column) -> Column:
+            value = F.when(may_be_filled(pair), value_of(pair))
+            return F.when(pair.isNotNull(), F.coalesce(let(value, lambda last: F.when(last != "", last)), found))
+
+        return let(last_pair(latest_first, written, field), starting_at)
 
     def record(latest_first: Column, written: Column) -> Column:
         def value(field: Column) -> Column:
@@ -110,7 +125,7 @@ def field_values(
     pairs = F.concat(_find_caption_pairs(templates, strict, repeats=False), F.flatten(sections["pairs"]))
     return let(
         F.reverse(pairs),
-        lambda latest_first: let(latest_first["rule"]["field_name"], lambda written: record(latest_first, written)),
+        lambda latest_first: let(fields_written(latest_first), lambda written: record(latest_first, written)),
     )
 
 
@@ -153,6 +168,7 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool, repeats:
 
     Nested tables meet a row once per table around it, and a pair once per row around it. Without ``repeats``
     each is kept only where it is met last, which spares a deeply nested page work that grows with the cube.
+    Such pairs serve only to fill a record, so they have no ``caption``.
     """
     setting = partial(template_setting, templates)
 
@@ -168,19 +184,27 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool, repeats:
         slots = F.array_repeat(row["first_cell"], row["n_cells"] + 1)
         return F.transform(slots, lambda first, at: F.when(at < row["n_cells"], first + at))
 
-    def letter(position: Column) -> Column:
-        cell = F.col("cells")[position]
+    def letter_of(cell: Column) -> Column:
         is_caption, is_value = (outline.has_class(cell, setting(name)) for name in ("caption_class", "value_class"))
         return F.when(is_caption, F.when(is_value, "b").otherwise("c")).when(is_value, "v").otherwise("-")
 
+    def letter(position: Column) -> Column:
+        """Most cells have just one of the two classes or none, and the letters for these fold to constants."""
+        cell = F.col("cells")[position]
+        known = F.when(position.isNull(), "-")
+        for sole_class in map(setting, ("caption_class", "value_class")):
+            known = known.when(cell["classes"] == sole_class, letter_of(struct_of(classes=sole_class)))
+        return known.when(cell["classes"].isNull(), "-").otherwise(letter_of(cell))
+
     def pair_code(position: Column, role: Column) -> Column:
         """Twice the caption's position, plus one if a value follows."""
-        return F.when(role.isin("P", "c", "b"), 2 * position + (role == "P").cast("int"))
+        return F.when(F.lit("Pcb").contains(role), 2 * position + (role == "P").cast("int"))
 
     def pairs_among(positions: Column) -> Column:
         roles = F.regexp_replace(F.array_join(F.transform(positions, letter), ""), "[cb][vb]", "P-")
         codes = as_met(F.array_compact(F.zip_with(positions, F.split(roles, ""), pair_code)))
-        return F.transform(codes, lambda code: _find_pair(F.shiftright(code, 1), code % 2, setting("rulebook"), strict))
+        find = _find_pair if repeats else _find_write
+        return F.transform(codes, lambda code: find(F.shiftright(code, 1), code % 2, setting("rulebook"), strict))
 
     tables = F.filter("tables", lambda table: outline.has_class(table, setting("table_class")))
     rows = as_met(F.flatten(F.transform(tables, row_numbers)))
@@ -189,8 +213,9 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool, repeats:
 
 @built_once
 def _find_section_pairs(templates: tuple[Template, ...], strict: bool, fields: tuple[str, ...] | None) -> Column:
-    """The sections that can fill any of ``fields``, or all sections, each with its found pairs."""
+    """All sections with their found pairs, or those that can fill any of ``fields``, with no ``caption`` in theirs."""
     setting = partial(template_setting, templates)
+    find = _find_pair if fields is None else _find_write
 
     def n_value_cells(row: Column) -> Column:
         if not strict:
@@ -203,7 +228,7 @@ def _find_section_pairs(templates: tuple[Template, ...], strict: bool, fields: t
         rows = let(outline.table_around(section["section_label"]), outline.rows_of)
         pairs = F.transform(
             F.filter(rows, lambda row: row["n_cells"] >= 2),
-            lambda row: _find_pair(row["first_cell"], n_value_cells(row), section["rulebook"]),
+            lambda row: find(row["first_cell"], n_value_cells(row), section["rulebook"]),
         )
         return struct_of(
             section_no=section["section_no"], section_label=section["section_label"], pairs=F.coalesce(pairs, F.array())
@@ -228,6 +253,13 @@ def _find_pair(caption_at: Column, n_value_cells: Column, rulebook: Column, stri
     )
 
 
+def _find_write(caption_at: Column, n_value_cells: Column, rulebook: Column, strict: bool = False) -> Column:
+    """``_find_pair`` without the caption. Most captions are a key as they stand, and then need no cleaning."""
+    of_key = rulebook["first_equal" if strict else "first_matching"][F.lower(outline.text_at(caption_at))]
+    rule = F.coalesce(of_key, matching_rule(outline.cleaned_text(caption_at), rulebook, strict))
+    return struct_of(rule=rule, first_cell=caption_at + 1, n_cells=n_value_cells)
+
+
 def _value_text(pair: Column) -> Column:
     return outline.cleaned_text(pair["first_cell"], pair["n_cells"])
 
