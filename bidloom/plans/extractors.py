@@ -80,7 +80,9 @@ class HtmlExtractor:
                 yield organisations.where(F.col("stretch") == stretch), linked, visit_log
 
     def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
-        return Crawl(captures, portals, self.templates, partial(pages.with_guarded_outline, prepare=self.prepare))
+        """The pages of one run or one stretch were fetched together, so they tend to lie in few files."""
+        outliner = partial(pages.with_guarded_outline, prepare=self.prepare)
+        return Crawl(captures, portals, self.templates, outliner, spread=True)
 
     def _detail_crawl(self, in_runs: Column, portals: Sequence[Portal]) -> Crawl:
         return self._crawl(self.captures.where(in_runs), portals)
