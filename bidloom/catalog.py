@@ -5,9 +5,10 @@ markers and two ordered lists of rules. Both are configuration, and enter a plan
 departs from its layout on one kind of page replaces just that step, with ``Stages``.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +97,12 @@ class Template:
         return {name: value for name, value in vars(self).items() if not isinstance(value, tuple)}
 
 
-_RULE_TYPE = "struct<priority bigint, match_key string, field_name string, is_amount boolean, two_way boolean>"
+_TARGET_TYPE = "struct<field_code string, is_amount boolean>"
+_RULE_TYPE = f"""struct<priority bigint, match_key string, field_name string, is_amount boolean, two_way boolean,
+    target {_TARGET_TYPE}>"""
 _RULEBOOK_TYPE = f"""struct<rules array<{_RULE_TYPE}>, keys array<string>, unshadowed_keys array<string>,
-    first_equal map<string, {_RULE_TYPE}>, first_matching map<string, {_RULE_TYPE}>>"""
+    by_length array<struct<key string, place int, two_way boolean>>, n_fitting array<int>, two_way_text string,
+    first_equal map<string, {_TARGET_TYPE}>, first_matching map<string, {_TARGET_TYPE}>>"""
 _SETTING_TYPES = {
     "rulebook": _RULEBOOK_TYPE,
     "sections": f"array<struct<section_no int, section_label string, rulebook {_RULEBOOK_TYPE}>>",
@@ -127,32 +131,59 @@ def template_setting(templates: Sequence[Template], setting: str) -> Column:
 
     One expression thus serves all layouts. With a single layout it folds to a constant.
     """
-    by_name = {template.template: _as_data(template)[setting] for template in templates}
+    return _per_template(templates, lambda template: _as_data(template)[setting], _SETTING_TYPES[setting])
+
+
+def field_codes(templates: Sequence[Template], fields: Sequence[str]) -> Column:
+    """The short codes by which the ``target`` of a rule names these fields, with "-" for one that no rule fills."""
+    return _per_template(templates, lambda each: [_codes(each).get(field, "-") for field in fields], "array<string>")
+
+
+def _per_template(templates: Sequence[Template], value_of: Callable[[Template], object], data_type: str) -> Column:
+    by_name = {template.template: value_of(template) for template in templates}
     name = F.lit(templates[0].template) if len(templates) == 1 else F.col("template")
-    return constant(by_name, f"map<string, {_SETTING_TYPES[setting]}>")[name]
+    return constant(by_name, f"map<string, {data_type}>")[name]
+
+
+@cache
+def _codes(template: Template) -> dict[str, str]:
+    rules = [*template.caption_rules, *(rule for section in template.sections for rule in section.rules)]
+    return {name: str(number) for number, name in enumerate(dict.fromkeys(rule.field_name for rule in rules))}
 
 
 @cache
 def _as_data(template: Template) -> dict:
+    rulebook = partial(_rulebook, codes=_codes(template))
     sections = [
-        {"section_no": section.section_no, "section_label": section.section_label, "rulebook": _rulebook(section.rules)}
+        {"section_no": section.section_no, "section_label": section.section_label, "rulebook": rulebook(section.rules)}
         for section in template.sections
     ]
-    return template.markers() | {"rulebook": _rulebook(template.caption_rules), "sections": sections}
+    return template.markers() | {"rulebook": rulebook(template.caption_rules), "sections": sections}
 
 
-def _rulebook(rules: Sequence[Rule]) -> dict:
+def _rulebook(rules: Sequence[Rule], codes: Mapping[str, str]) -> dict:
     """The rules, and their keys for direct lookup. A key is shadowed if an earlier rule would take it as a caption.
 
-    The two maps give the rule for a caption that is a key. They hold only keys that cleaning would leave as they are.
+    A rule's ``target`` is all that filling a record needs of it. The two maps give that for a caption that is a key.
+    They hold only keys that cleaning would leave as they are. A caption of n characters has room for the first
+    ``n_fitting[n]`` keys of ``by_length``, and can be part of a two-way key only if it is part of ``two_way_text``.
     """
+
+    def target(rule: Rule) -> dict:
+        return {"field_code": codes[rule.field_name], "is_amount": rule.is_amount}
+
     keys = [rule.match_key for rule in rules]
     unshadowed = [None if any(rule.matches(key) for rule in rules[:place]) else key for place, key in enumerate(keys)]
     clean = [key for key in keys if key == " ".join(key.split()) and not key.endswith(":")]
+    placed = [{"key": rule.match_key, "place": place, "two_way": rule.two_way} for place, rule in enumerate(rules)]
+    lengths = sorted(map(len, keys))
     return {
-        "rules": [asdict(rule) for rule in rules],
+        "rules": [asdict(rule) | {"target": target(rule)} for rule in rules],
         "keys": keys,
         "unshadowed_keys": unshadowed,
-        "first_equal": {key: asdict(rules[keys.index(key)]) for key in clean},
-        "first_matching": {key: asdict(next(rule for rule in rules if rule.matches(key))) for key in clean},
+        "by_length": sorted(placed, key=lambda each: len(each["key"])),
+        "n_fitting": [bisect_right(lengths, length) for length in range(max(lengths, default=0))],
+        "two_way_text": "\n".join(rule.match_key for rule in rules if rule.two_way),
+        "first_equal": {key: target(rules[keys.index(key)]) for key in clean},
+        "first_matching": {key: target(next(rule for rule in rules if rule.matches(key))) for key in clean},
     }

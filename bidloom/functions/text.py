@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 # Control white space and every Unicode separator. Spark's own \s and trim miss most, the no-break space included.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"\x09-\x0D\x1C-\x1F\x85\p{Z}"
-# Single-spaced ASCII that does not end in a colon. Most text is, and this test is much cheaper than cleaning.
-_ALREADY_CLEAN = r"^[!-~]++(?: [!-~]++)*+(?<!:)\z"
+# Ranges without any white space: ASCII, most alphabets, dashes and quotes, and symbols such as the rupee sign.
+_VISIBLE = r"!-~\xA1-\u167F\u2010-\u2027\u2060-\u2FFF"
+# Single-spaced text that does not end in a colon. Most text is, and this test is much cheaper than cleaning.
+_ALREADY_CLEAN = rf"^(?>[{_VISIBLE}]+)(?> [{_VISIBLE}]+)*+(?<!:)\z"
 _WORD = r"\p{L}\p{M}\p{Nd}"
 
 # Phrases that suggest a bot challenge when they occur in a page's text.

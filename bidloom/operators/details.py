@@ -18,14 +18,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.catalog import Template, template_setting
+from bidloom.catalog import Template, field_codes, template_setting
 from bidloom.functions import outline
-from bidloom.functions.arrays import constant, first_where, index_of, let, span, struct_of
+from bidloom.functions.arrays import constant, index_of, let, span, struct_of
 from bidloom.functions.reuse import built_once
 from bidloom.functions.text import is_blank
 from bidloom.functions.values import digits_and_dots, first_number
 from bidloom.schema import DETAIL_FIELDS
 
+# The pair codes of a row with one pair, with two, and with a heading; see ``_find_caption_pairs``.
+_USUAL_ROWS = {"cv": [1], "cvcv": [1, 5], "-": []}
+
 
 def field_names(fields: Sequence[str] = DETAIL_FIELDS) -> Column:
     return constant(tuple(fields))
@@ -56,15 +59,20 @@ def pairs_by_origin(templates: tuple[Template, ...], strict: bool = False) -> Co
 def matching_rule(caption: Column, rulebook: Column, strict: bool = False) -> Column:
     """The rule that takes a cleaned caption, or null. Most captions equal a key, which spares trying each rule."""
 
-    def matches(text: Column, rule: Column) -> Column:
-        contains_key = text.contains(rule["match_key"])
-        return contains_key if strict else contains_key | (rule["two_way"] & rule["match_key"].contains(text))
+    def search(text: Column) -> Column:
+        """Keys too long for the caption are tried only if it is part of one, which a single test tells."""
+        n_fitting = F.coalesce(F.get(rulebook["n_fitting"], F.length(text)), F.size(keys))
+        found = F.filter(F.slice(keys, 1, n_fitting), lambda each: text.contains(each["key"]))
+        if not strict:
+            around = F.filter(keys, lambda each: each["key"].contains(text) & each["two_way"])
+            found = F.concat(found, F.when(rulebook["two_way_text"].contains(text), around).otherwise(F.array()))
+        return F.get(rules, F.array_min(found["place"]))
 
     def choose(text: Column) -> Column:
         equal_key = index_of(rulebook["keys" if strict else "unshadowed_keys"], text)
-        return F.coalesce(F.get(rules, equal_key), first_where(rules, lambda rule: matches(text, rule)))
+        return F.coalesce(F.get(rules, equal_key), search(text))
 
-    rules = rulebook["rules"]
+    rules, keys = rulebook["rules"], rulebook["by_length"]
     return let(F.lower(caption), choose)
 
 
@@ -83,9 +91,8 @@ def field_values(
         return let(_value_text(pair), lambda text: F.when(pair["rule"]["is_amount"], to_amount(text)).otherwise(text))
 
     def fields_written(pairs: Column) -> Column:
-        """The pairs' fields as one text, which ``find_in_set`` searches much faster than an array can be."""
-        names = F.transform(pairs["rule"]["field_name"], lambda name: F.replace(name, F.lit(","), F.lit(";")))
-        return F.array_join(names, ",", "")
+        """The pairs' field codes as one text, which ``find_in_set`` searches much faster than an array can be."""
+        return F.array_join(pairs["rule"]["field_code"], ",", "")
 
     def last_pair(latest_first: Column, written: Column, field: Column) -> Column:
         return F.get(latest_first, F.find_in_set(field, written) - 1)
@@ -104,7 +111,7 @@ def field_values(
 
         def try_next(found: Column, pair: Column) -> Column:
             value = F.when(may_be_filled(pair), value_of(pair))
-            return F.when(found != "", found).when(pair["rule"]["field_name"] == field, value)
+            return F.when(found != "", found).when(pair["rule"]["field_code"] == field, value)
 
         found = F.aggregate(latest_first, F.lit(None).cast("string"), try_next, lambda last: F.when(last != "", last))
 
@@ -115,11 +122,11 @@ def field_values(
         return let(last_pair(latest_first, written, field), starting_at)
 
     def record(latest_first: Column, written: Column) -> Column:
-        def value(field: Column) -> Column:
-            unwritten = F.when(field == "tender_detail_url", F.col("url")).otherwise("")
+        def value(name: Column, field: Column) -> Column:
+            unwritten = F.when(name == "tender_detail_url", F.col("url")).otherwise("")
             return F.coalesce((last_filled if strict else last_write)(latest_first, written, field), unwritten)
 
-        return F.transform(field_names(fields), value)
+        return F.zip_with(field_names(fields), field_codes(templates, fields), value)
 
     sections = _find_section_pairs(templates, strict, fields)
     pairs = F.concat(_find_caption_pairs(templates, strict, repeats=False), F.flatten(sections["pairs"]))
@@ -164,7 +171,7 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool, repeats:
     """Pair up the cells of all rows of the caption tables.
 
     A cell may be a caption (c), a value (v) or both (b), and one that serves as a value starts no pair.
-    Spelling the cells as a word of these letters lets one left-to-right replacement mark the pairs (P).
+    Spelling a row's cells as a word of these letters lets one left-to-right replacement mark the pairs (P).
 
     Nested tables meet a row once per table around it, and a pair once per row around it. Without ``repeats``
     each is kept only where it is met last, which spares a deeply nested page work that grows with the cube.
@@ -178,37 +185,39 @@ def _find_caption_pairs(templates: tuple[Template, ...], strict: bool, repeats:
     def row_numbers(table: Column) -> Column:
         return F.transform(F.array_repeat(table["first_row"], table["n_rows"]), lambda first, at: first + at)
 
-    def positions_in(row_no: Column) -> Column:
-        """The positions of the row's cells, and a null that keeps pairs from reaching into the next row."""
-        row = F.col("rows")[row_no]
-        slots = F.array_repeat(row["first_cell"], row["n_cells"] + 1)
-        return F.transform(slots, lambda first, at: F.when(at < row["n_cells"], first + at))
-
     def letter_of(cell: Column) -> Column:
         is_caption, is_value = (outline.has_class(cell, setting(name)) for name in ("caption_class", "value_class"))
         return F.when(is_caption, F.when(is_value, "b").otherwise("c")).when(is_value, "v").otherwise("-")
 
-    def letter(position: Column) -> Column:
+    def letter(classes: Column) -> Column:
         """Most cells have just one of the two classes or none, and the letters for these fold to constants."""
-        cell = F.col("cells")[position]
-        known = F.when(position.isNull(), "-")
+        known = F.when(classes.isNull(), "-")
         for sole_class in map(setting, ("caption_class", "value_class")):
-            known = known.when(cell["classes"] == sole_class, letter_of(struct_of(classes=sole_class)))
-        return known.when(cell["classes"].isNull(), "-").otherwise(letter_of(cell))
+            known = known.when(classes == sole_class, letter_of(struct_of(classes=sole_class)))
+        return known.otherwise(letter_of(struct_of(classes=classes)))
 
-    def pair_code(position: Column, role: Column) -> Column:
+    def pair_code(role: Column, position: Column) -> Column:
         """Twice the caption's position, plus one if a value follows."""
-        return F.when(F.lit("Pcb").contains(role), 2 * position + (role == "P").cast("int"))
+        return F.when(role.isin("P", "c", "b"), 2 * position + (role == "P").cast("int"))
+
+    def codes_of(word: Column) -> Column:
+        roles = F.split(F.regexp_replace(word, "[cb][vb]", "P-"), "")
+        usual = constant(_USUAL_ROWS, "map<string, array<int>>")[word]
+        return F.coalesce(usual, F.array_compact(F.transform(roles, pair_code)))
 
-    def pairs_among(positions: Column) -> Column:
-        roles = F.regexp_replace(F.array_join(F.transform(positions, letter), ""), "[cb][vb]", "P-")
-        codes = as_met(F.array_compact(F.zip_with(positions, F.split(roles, ""), pair_code)))
+    def codes_in(row: Column, letters: Column) -> Column:
+        """``letters`` are bytes, since a text would be walked from its start for every row."""
+        word = F.substring(letters, row["first_cell"] + 1, row["n_cells"]).cast("string")
+        return F.transform(codes_of(word), lambda code: code + 2 * row["first_cell"])
+
+    def pairs_among(letters: Column) -> Column:
+        codes = as_met(F.flatten(F.transform(rows, lambda row_no: codes_in(F.col("rows")[row_no], letters))))
         find = _find_pair if repeats else _find_write
         return F.transform(codes, lambda code: find(F.shiftright(code, 1), code % 2, setting("rulebook"), strict))
 
     tables = F.filter("tables", lambda table: outline.has_class(table, setting("table_class")))
     rows = as_met(F.flatten(F.transform(tables, row_numbers)))
-    return let(F.flatten(F.transform(rows, positions_in)), pairs_among)
+    return let(F.array_join(F.transform(F.col("cells")["classes"], letter), "").cast("binary"), pairs_among)
 
 
 @built_once
@@ -254,9 +263,12 @@ def _find_pair(caption_at: Column, n_value_cells: Column, rulebook: Column, stri
 
 
 def _find_write(caption_at: Column, n_value_cells: Column, rulebook: Column, strict: bool = False) -> Column:
-    """``_find_pair`` without the caption. Most captions are a key as they stand, and then need no cleaning."""
+    """``_find_pair`` without the caption, and with just the rule's ``target``.
+
+    Most captions are a key as they stand, and then need no cleaning.
+    """
     of_key = rulebook["first_equal" if strict else "first_matching"][F.lower(outline.text_at(caption_at))]
-    rule = F.coalesce(of_key, matching_rule(outline.cleaned_text(caption_at), rulebook, strict))
+    rule = F.coalesce(of_key, matching_rule(outline.cleaned_text(caption_at), rulebook, strict)["target"])
     return struct_of(rule=rule, first_cell=caption_at + 1, n_cells=n_value_cells)
 
 

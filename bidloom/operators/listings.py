@@ -21,13 +21,16 @@ from bidloom.operators.keyed import look_up
 from bidloom.schema import LISTING_ORDER, RUN_KEY, TENDER_KEY
 
 LISTING_KEY = (*RUN_KEY, "org_url")
+# All that is read of a listing's row, and the part that it takes to cut the listing and follow its links.
+ROW_FIELDS = ("title", "published_text", "closing_text", "tender_id", "href", "detail_url")
+LINK_FIELDS = ("tender_id", "detail_url")
 
 _PAGES_PER_BLOCK = 256
 
 
 @built_once
-def tender_rows(templates: tuple[Template, ...]) -> Column:
-    """The data rows of an outlined listing page, as an array.
+def tender_rows(templates: tuple[Template, ...], fields: tuple[str, ...] = ROW_FIELDS) -> Column:
+    """The data rows of an outlined listing page, as an array of their ``fields``. Other fields are not read.
 
     ``detail_url`` is null unless the title's ``href`` carries the template's link marker.
     """
@@ -37,7 +40,7 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
         return outline.cell_at(row, setting("title_cell"))
 
     def tender(row: Column, title: Column, href: Column) -> Column:
-        return struct_of(
+        values = dict(
             title=title,
             published_text=or_empty(outline.spaced_text(outline.cell_at(row, 1))),
             closing_text=or_empty(outline.spaced_text(outline.cell_at(row, 2))),
@@ -45,6 +48,7 @@ def tender_rows(templates: tuple[Template, ...]) -> Column:
             href=href,
             detail_url=F.when(href.contains(setting("link_marker")), resolve_link(F.col("base_url"), href)),
         )
+        return struct_of(**{name: values[name] for name in fields})
 
     def read_row(row: Column) -> Column:
         title, href = or_empty(outline.spaced_text(title_cell(row))), outline.first_href(title_cell(row))

@@ -13,6 +13,7 @@ from bidloom.catalog import Portal
 from bidloom.functions.arrays import constant, struct_of
 from bidloom.functions.links import resolve_link
 from bidloom.functions.text import or_empty
+from bidloom.operators.listings import ROW_FIELDS
 from bidloom.schema import DETAIL_FIELDS
 
 # The values that a stage may give for each of its results.
@@ -59,12 +60,13 @@ class OwnStages:
 
         return self._or_standard(lambda: F.transform("own_results", entry), standard)
 
-    def tenders(self, standard: Column) -> Column:
+    def tenders(self, standard: Column, fields: Sequence[str] = ROW_FIELDS) -> Column:
         """In place of ``listings.tender_rows``."""
 
         def tender(result: Column) -> Column:
             texts = {name: or_empty(result[name]) for name in ("title", "published_text", "closing_text", "tender_id")}
-            return struct_of(**texts, href=result["href"], detail_url=resolve_link(F.col("base_url"), result["href"]))
+            values = dict(texts, href=result["href"], detail_url=resolve_link(F.col("base_url"), result["href"]))
+            return struct_of(**{name: values[name] for name in fields})
 
         return self._or_standard(lambda: F.transform("own_results", tender), standard)
 

@@ -16,6 +16,7 @@ from bidloom.sources.tables import Tables
 
 INDEX_KINDS = ("directory", "listing")
 
+_LOAD_COLUMNS = (*PAGE_KEY, "capture_id", "run_ts", "fetched_at")
 _LINK_COLUMNS = (*ROW_KEY, "org_name", "tender_count", "tender_id", "detail_url")
 _LINK_KEY = (*RUN_KEY, "url")
 # Filing pages reads, writes and reads them again, which only pays if it spares more scans than this.
@@ -27,7 +28,7 @@ class Crawl:
 
     By default a page that raises fails the query. With ``pages.with_guarded_outline`` as ``outliner``, its
     ``parse_error`` is passed on instead, for a job to report. With ``spread``, the pages to parse are first dealt out
-    to all cores, for captures that may lie in few files.
+    to all cores, for captures that may lie in few files. Of a listing's rows, only the ``row_fields`` are read.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class Crawl:
         templates: Sequence[Template] = (Template(),),
         outliner: Callable[[DataFrame], DataFrame] = pages.with_outline,
         spread: bool = False,
+        row_fields: Sequence[str] = listings.ROW_FIELDS,
     ):
         self.captures = captures
         self.portals = tuple(portals)
         self.templates = tuple(templates)
         self._outliner = outliner
         self._spread = spread
+        self._row_fields = tuple(row_fields)
 
     @classmethod
     def standard(cls, tables: Tables, kinds: Sequence[str] = PAGE_KINDS) -> "Crawl":
@@ -64,37 +67,53 @@ class Crawl:
         described = ("template", "capture_id", "run_ts", "fetched_at", F.length("html").alias("html_chars"))
         return pages.latest_per_page(usable.select(*PAGE_KEY, *described))
 
-    def parse(self, kinds: Sequence[str], wanted: DataFrame | None = None, **columns: Column) -> DataFrame:
+    def parse(
+        self, kinds: Sequence[str], wanted: DataFrame | None = None, current: bool = False, **columns: Column
+    ) -> DataFrame:
         """One row per usable capture of these kinds, with ``columns`` computed from its outline. Works on streams.
 
         ``wanted`` names links by ``source``, ``run_id`` and ``url``; other pages may then be left unparsed.
+        ``current`` keeps only each page's latest load. Where pages are dealt out anyway, no other load is parsed.
         """
         loads = pages.usable_captures(self.captures, self.portals, kinds)
         if wanted is not None:
             loads = narrow_towards(loads, wanted, [*RUN_KEY, "url"])
+        if self._spread:
+            loads = pages.latest_per_page(pages.spread(loads, PAGE_KEY)) if current else pages.spread(loads)
         extracted = (column.alias(name) for name, column in columns.items())
         own = OwnStages(self.portals, kinds)
-        outlined = self._outliner(own.apply(pages.spread(loads) if self._spread else loads))
+        outlined = self._outliner(own.apply(loads))
         error = own.error(F.expr("parse_error" if "parse_error" in outlined.columns else "string(NULL)"))
-        return outlined.select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", error.alias("parse_error"), *extracted)
+        parsed = outlined.select(*_LOAD_COLUMNS, error.alias("parse_error"), *extracted)
+        return pages.latest_per_page(parsed) if current and not self._spread else parsed
 
     def extract(self, kinds: Sequence[str], **columns: Column) -> DataFrame:
         """``parse``, keeping only each page's current version."""
-        return pages.latest_per_page(self.parse(kinds, **columns))
+        return self.parse(kinds, current=True, **columns)
 
     @cached_property
     def directory_pages(self) -> DataFrame:
-        return self._index_pages.where(F.col("page_kind") == "directory").drop("has_next", "tenders")
+        return _directories_among(self._index_pages)
 
     @cached_property
     def listing_pages(self) -> DataFrame:
-        listed = self._index_pages.where(F.col("page_kind") == "listing")
-        return listed.drop("page_kind", "entries").withColumnRenamed("url", "org_url")
+        return _listings_among(self._index_pages)
 
     @cached_property
     def organisations(self) -> DataFrame:
         return materialise(directories.number_organisations(self.directory_pages), "organisations")
 
+    def narrow_to(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``choose`` keeps of the ``organisations``. From now on, ``listing_pages`` may lack those of all others.
+
+        Call this before any other stage. It spares parsing the other listings, for one more pass over the captures.
+        """
+        self.directory_pages = _directories_among(self._current_index(["directory"]))
+        chosen = materialise(choose(self.organisations), "chosen")
+        wanted = chosen.withColumnRenamed("org_url", "url")
+        self.listing_pages = _listings_among(self._current_index(["listing"], wanted))
+        return chosen
+
     def visits(self, known_ids: DataFrame | None = None, positions: DataFrame | None = None) -> DataFrame:
         """Each organisation with the extent of its listing: cut by ``known_ids``, and pending by ``positions``."""
         organisations = self.organisations
@@ -113,10 +132,15 @@ class Crawl:
         return listings.linked(listings.rows_until_known(visits, self.listing_pages))
 
     def detail_loads(
-        self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS, wanted: DataFrame | None = None
+        self,
+        strict: bool = False,
+        fields: tuple[str, ...] = DETAIL_FIELDS,
+        wanted: DataFrame | None = None,
+        current: bool = False,
     ) -> DataFrame:
-        """One wide record per usable capture of a detail page, superseded ones included."""
-        return details.widen(self.parse(["detail"], wanted, field_values=self._field_values(strict, fields)), fields)
+        """One wide record per usable capture of a detail page, superseded ones included unless ``current`` is set."""
+        parsed = self.parse(["detail"], wanted, current, field_values=self._field_values(strict, fields))
+        return details.widen(parsed, fields)
 
     def index_loads(self) -> DataFrame:
         """``all_loads`` without the detail pages and their ``field_values``."""
@@ -129,15 +153,15 @@ class Crawl:
 
     def details(self, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
         """One wide record per current detail page."""
-        return pages.latest_per_page(self.detail_loads(strict, fields))
+        return self.detail_loads(strict, fields, current=True)
 
     def follow(
         self, stubs: DataFrame, strict: bool = False, fields: tuple[str, ...] = DETAIL_FIELDS, carry: Sequence[str] = ()
     ) -> DataFrame:
         """``records.follow_links`` for these listing rows, which keep their position and the columns in ``carry``."""
         links = materialise(stubs.select(*_LINK_COLUMNS, *carry), "links")
-        loads = self.detail_loads(strict, fields, wanted=links.withColumnRenamed("detail_url", "url"))
-        return records.follow_links(links, pages.latest_per_page(loads))
+        wanted = links.withColumnRenamed("detail_url", "url")
+        return records.follow_links(links, self.detail_loads(strict, fields, wanted, current=True))
 
     def follow_in_turn(
         self, stubs: DataFrame, stretches: Sequence[int], strict: bool = False, carry: Sequence[str] = ()
@@ -173,17 +197,20 @@ class Crawl:
     @cached_property
     def _index_pages(self) -> DataFrame:
         """Directory and listing pages, read in one pass over the captures."""
-        extracted = pages.latest_per_page(self.index_loads())
+        return self._current_index(INDEX_KINDS)
+
+    def _current_index(self, kinds: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        extracted = self.parse(kinds, wanted, current=True, **self._index_columns(kinds))
         # Without one of its directory pages, all later organisations of a portal would be misnumbered.
         is_broken = (F.col("page_kind") == "directory") & F.col("parse_error").isNotNull()
         entries = F.when(is_broken, F.raise_error(F.col("parse_error"))).otherwise(F.col("entries"))
         return materialise(extracted.withColumn("entries", entries), "index-pages")
 
-    def _index_columns(self) -> dict[str, Column]:
-        own, kind = OwnStages(self.portals, INDEX_KINDS), F.col("page_kind")
+    def _index_columns(self, kinds: Sequence[str] = INDEX_KINDS) -> dict[str, Column]:
+        own, kind, fields = OwnStages(self.portals, kinds), F.col("page_kind"), self._row_fields
         return {
             "entries": F.when(kind == "directory", own.entries(directories.directory_entries(self.templates))),
-            "tenders": F.when(kind == "listing", own.tenders(listings.tender_rows(self.templates))),
+            "tenders": F.when(kind == "listing", own.tenders(listings.tender_rows(self.templates, fields), fields)),
             "has_next": own.has_next(listings.has_next(self.templates)),
         }
 
@@ -195,8 +222,20 @@ class Crawl:
 class ParsedCrawl(Crawl):
     """A crawl whose ``captures`` are the saved rows of ``all_loads``, so that a job over it reads no HTML."""
 
-    def parse(self, kinds: Sequence[str], wanted: DataFrame | None = None, **columns: Column) -> DataFrame:
+    def parse(
+        self, kinds: Sequence[str], wanted: DataFrame | None = None, current: bool = False, **columns: Column
+    ) -> DataFrame:
         loads = self.captures.where(is_one_of(self.portals) & F.col("page_kind").isin(list(kinds)))
         if wanted is not None:
             loads = narrow_towards(loads, wanted, [*RUN_KEY, "url"])
-        return loads.select(*PAGE_KEY, "capture_id", "run_ts", "fetched_at", "parse_error", *columns)
+        parsed = loads.select(*_LOAD_COLUMNS, "parse_error", *columns)
+        return pages.latest_per_page(parsed) if current else parsed
+
+
+def _directories_among(index_pages: DataFrame) -> DataFrame:
+    return index_pages.where(F.col("page_kind") == "directory").drop("has_next", "tenders")
+
+
+def _listings_among(index_pages: DataFrame) -> DataFrame:
+    listed = index_pages.where(F.col("page_kind") == "listing")
+    return listed.drop("page_kind", "entries").withColumnRenamed("url", "org_url")

@@ -82,7 +82,7 @@ class HtmlExtractor:
     def _crawl(self, captures: DataFrame, portals: Sequence[Portal]) -> Crawl:
         """The pages of one run or one stretch were fetched together, so they tend to lie in few files."""
         outliner = partial(pages.with_guarded_outline, prepare=self.prepare)
-        return Crawl(captures, portals, self.templates, outliner, spread=True)
+        return Crawl(captures, portals, self.templates, outliner, spread=True, row_fields=listings.LINK_FIELDS)
 
     def _detail_crawl(self, in_runs: Column, portals: Sequence[Portal]) -> Crawl:
         return self._crawl(self.captures.where(in_runs), portals)
@@ -197,16 +197,24 @@ class _Work(NamedTuple):
 
 
 def _resume_by_position(crawl: Crawl, job: Job) -> Iterator[_Work]:
-    """The pending organisations that this job has yet to do."""
-    organisations = directories.first_organisations(crawl.organisations, job.options.max_orgs)
-    pending = directories.pending_organisations(organisations, job.positions_at_start())
-    if job.options.hourly:
-        pending = directories.with_crawl_hours(materialise(pending, "pending"), crawl.listing_pages)
-    else:
-        pending = _without_hours(pending).withColumn("stretch", F.floor(F.col("share_before") * job.options.commits))
-    remaining = directories.not_yet_done(pending, job.workspace.progress.saves_of(job.name))
+    """The pending organisations that this job has yet to do.
+
+    A restart leaves the listings of the finished ones unparsed, unless it needs them to tell the crawl hours.
+    """
+    options, saves = job.options, job.workspace.progress.saves_of(job.name)
+
+    def yet_to_do(listed: DataFrame) -> DataFrame:
+        organisations = directories.first_organisations(listed, options.max_orgs)
+        pending = directories.pending_organisations(organisations, job.positions_at_start())
+        if options.hourly:
+            pending = directories.with_crawl_hours(materialise(pending, "pending"), crawl.listing_pages)
+        else:
+            pending = _without_hours(pending).withColumn("stretch", F.floor(F.col("share_before") * options.commits))
+        return directories.not_yet_done(pending, saves)
+
+    remaining = yet_to_do(crawl.organisations) if options.hourly or saves.isEmpty() else crawl.narrow_to(yet_to_do)
     visits = _cut(remaining, crawl.listing_pages, job)
-    for in_runs, stretches in _stretches(visits, job.options):
+    for in_runs, stretches in _stretches(visits, options):
         yield _Work(in_runs, visits.where(in_runs), stretches=stretches)
 
 
